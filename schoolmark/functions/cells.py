@@ -9,6 +9,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from schoolmark.functions.columns import accepts_name
 from schoolmark.functions.numeric import finite
 
 CELL_TYPE = StructType([StructField("text", StringType()), StructField("kind", StringType())])
@@ -30,16 +31,19 @@ _DECIMAL = r"[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+"
 _NUMBER_PATTERN = rf"\A{_PADDING}{_DECIMAL}{_PADDING}\z"
 
 
+@accepts_name
 def read_number(text: Column) -> Column:
     """The finite ASCII decimal in a text, ignoring white space around it."""
     return finite(F.when(text.rlike(_NUMBER_PATTERN), F.btrim(text, F.lit(WHITE_SPACE)).cast("double")))
 
 
+@accepts_name
 def read_count(text: Column) -> Column:
     """A number cell truncated to an int; null beyond the range of an int."""
     return read_number(text).try_cast("int")
 
 
+@accepts_name
 def read_percent(cell: Column, trust_percent_sign: bool = False) -> Column:
     """A percent cell in percent points.
 
@@ -53,6 +57,7 @@ def read_percent(cell: Column, trust_percent_sign: bool = False) -> Column:
     return _scale_fraction(value, may_be_fraction)
 
 
+@accepts_name
 def read_score(cell: Column) -> Column:
     """A score of the rating history in percent points. Here it is float cells that hold fractions."""
     return _scale_fraction(read_number(cell["text"]), cell["kind"] == FLOAT)

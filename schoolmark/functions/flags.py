@@ -6,10 +6,12 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from schoolmark import labels
+from schoolmark.functions.columns import accepts_name
 from schoolmark.functions.numeric import flag, settled
 from schoolmark.rules import DEFAULT_RULES, Rules
 
 
+@accepts_name
 def small_n_flag(students: Column, rules: Rules = DEFAULT_RULES) -> Column:
     """Too few students were counted for a reliable result, or the count is unknown."""
     return flag(F.coalesce(students < rules.min_group_size, F.lit(True)))
@@ -30,6 +32,7 @@ def achievement_without_growth(growth: Column, percentile: Column, rules: Rules
     return flag((growth < rules.low_growth) & (percentile > rules.high_percentile))
 
 
+@accepts_name
 def missing_flag(value: Column) -> Column:
     """The value is null; 0 is a value."""
     return flag(value.isNull())
@@ -54,6 +57,7 @@ def large_gap_flag(subgroup: Column, gap: Column, limits: Mapping[str, float]) -
     return F.coalesce(*[F.when(subgroup == name, flag(gap > limit)) for name, limit in limits.items()])
 
 
+@accepts_name
 def anomaly_flag(zscore: Column, rules: Rules = DEFAULT_RULES) -> Column:
     """The z-score reaches the anomaly threshold on either side."""
     return flag(settled(F.abs(zscore)) >= rules.anomaly_z)

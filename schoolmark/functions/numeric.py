@@ -3,6 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from schoolmark.functions.columns import accepts_name
+
 # Digits beyond this are floating-point noise, which varies with the order in which rows are summed.
 SETTLED_DECIMALS = 9
 
@@ -17,6 +19,7 @@ def flag(condition: Column) -> Column:
     return F.when(condition, 1).otherwise(0)
 
 
+@accepts_name
 def finite(value: Column) -> Column:
     """The value, or null for NaN and the infinities, whose difference from themselves is NaN."""
     return F.when(value - value == 0, value)
@@ -32,6 +35,7 @@ def one_decimal(value: Column) -> Column:
     return F.round(settled(value), 1)
 
 
+@accepts_name
 def fraction_to_percent(fraction: Column) -> Column:
     """A fraction as a percent with one decimal."""
     return one_decimal(fraction * 100)

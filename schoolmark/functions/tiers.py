@@ -10,6 +10,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from schoolmark import labels
+from schoolmark.functions.columns import accepts_name
 
 TIER_RANKS = {tier: rank for rank, tier in enumerate(labels.TIERS, start=1)}
 _TIER_NAMES = {tier: tier for tier in labels.TIERS}
@@ -27,31 +28,37 @@ COUNT_COLUMNS = {
 }
 
 
+@accepts_name
 def mentions(rating: Column, phrase: str) -> Column:
     """Whether the rating contains the phrase, ignoring ASCII case only."""
     return rating.rlike(rf"(?i)\Q{phrase}\E")
 
 
+@accepts_name
 def tier_label(rating: Column) -> Column:
     """The tier, else 'Insufficient Data' if the rating says so, else 'Other'."""
     return _first_mention(rating, _TIER_NAMES | {"Insufficient": "Insufficient Data"}).otherwise("Other")
 
 
+@accepts_name
 def tier_bucket(rating: Column) -> Column:
     """The tier, with all other ratings in one bucket."""
     return _first_mention(rating, _TIER_NAMES).otherwise(labels.UNTIERED)
 
 
+@accepts_name
 def tier_rank(rating: Column) -> Column:
     """1 for the worst tier up to 4 for the best, else 0."""
     return _first_mention(rating, TIER_RANKS).otherwise(0)
 
 
+@accepts_name
 def tier_rank_nullable(rating: Column) -> Column:
     """The tier's rank, else 0 for insufficient data, else null."""
     return _first_mention(rating, TIER_RANKS | {"Insufficient": 0})
 
 
+@accepts_name
 def tier_position(bucket: Column) -> Column:
     """A bucket's place in the display order, from 1."""
     return F.array_position(F.lit(list(DISPLAY_ORDER)), bucket).cast("int")

@@ -4,9 +4,11 @@ from pyspark.sql import DataFrame
 
 from schoolmark.jobs.ingest import FACT_ANOMALY, open_star
 from schoolmark.jobs.run import Run
-from schoolmark.plans import anomalies, reports, trends
+from schoolmark.operators.filters import filter_year
+from schoolmark.plans import anomalies, equity, reports, trends
 from schoolmark.plans.star import Star
 from schoolmark.rules import DEFAULT_RULES, Rules
+from schoolmark.session import cut_lineage
 from schoolmark.sources.warehouse import Warehouse
 
 # Each report, and the name under which the dashboard expects its export.
@@ -32,27 +34,47 @@ def export_names(rules: Rules = DEFAULT_RULES) -> dict[str, str]:
 def analyze(warehouse: Warehouse, rules: Rules = DEFAULT_RULES, run: Run | None = None) -> DataFrame:
     """Replace the anomaly table and the nine exports, and return the exports' sizes as read back."""
     run = run or Run()
-    changes = anomalies.score_changes(open_star(warehouse, rules).school_history, rules)
-    run.write(warehouse.tables, {FACT_ANOMALY: anomalies.fact_anomaly(changes, rules)})
+    star = open_star(warehouse, rules)
+    if not run.has_written(warehouse.tables, FACT_ANOMALY):
+        changes = anomalies.score_changes(star.school_history, rules)
+        run.write(warehouse.tables, {FACT_ANOMALY: anomalies.fact_anomaly(changes, rules)})
 
     names = export_names(rules)
-    built = _reports(open_star(warehouse, rules))
+    built = _reports(star)
     run.write(warehouse.exports, {names[report]: rows for report, rows in built.items()})
     return warehouse.exports.sizes(names.values(), "export_name")
 
 
+def export_charts(warehouse: Warehouse, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Export the tables behind the trend, anomaly and equity charts, and return their sizes."""
+    star = open_star(warehouse, rules)
+    changes = cut_lineage(filter_year(anomalies.score_changes(star.school_history, rules), rules.year))
+    gaps = equity.equity_gaps(star)
+    charts = {
+        "chart_tier_share": trends.tier_share(star.school_history, rules),
+        "chart_concern_trend": trends.concern_trend(star.school_history, rules),
+        "chart_anomaly_points": anomalies.anomaly_points(changes, rules),
+        "chart_change_histogram": anomalies.change_histogram(changes, rules),
+        "chart_sigma_band": anomalies.sigma_band(changes, rules),
+        "chart_subgroup_means": equity.subgroup_means(gaps, rules),
+        "chart_gap_points": equity.gap_points(gaps, rules.gap_groups[0]),
+    }
+    Run().write(warehouse.exports, charts)
+    return warehouse.exports.sizes(charts, "export_name")
+
+
 def _reports(star: Star) -> dict[str, DataFrame]:
     schools = reports.school_report(star)
     flagged = reports.anomaly_report(star)
-    equity = reports.equity_report(star)
+    gaps = reports.equity_report(star)
     return {
         "tier_distribution": trends.tier_distribution(star.school_history, star.rules),
-        "equity_analysis": reports.equity_analysis(equity),
+        "equity_analysis": reports.equity_analysis(gaps),
         "school_report": schools,
         "district_report": reports.district_report(star),
         "ratings_report": reports.ratings_report(star),
         "anomaly_report": flagged,
-        "equity_report": equity,
+        "equity_report": gaps,
         "quality_report": reports.quality_report(star),
-        "summary_stats": reports.summary_stats(schools, flagged, equity, star.rules).toDF(*SUMMARY_HEADER),
+        "summary_stats": reports.summary_stats(schools, flagged, gaps, star.rules).toDF(*SUMMARY_HEADER),
     }

@@ -36,9 +36,10 @@ def load_feeds(inputs: InputFolder, warehouse: Warehouse) -> DataFrame:
     return union_all(_outcome_counts(name, loaded[name], warehouse.quarantine.read(name)) for name in raw)
 
 
-def store_school_years(school_indicators: DataFrame, warehouse: Warehouse) -> None:
-    """Replace the table of school-years by the feed's rows as they were first reported."""
+def store_school_years(school_indicators: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """Replace the table of school-years by the feed's rows as they were first reported, and return it."""
     warehouse.tables.replace(SCHOOL_YEARS, reported_school_years(school_indicators))
+    return warehouse.tables.read(SCHOOL_YEARS)
 
 
 def refresh_year(school_indicators: DataFrame, warehouse: Warehouse, year: int) -> DataFrame:

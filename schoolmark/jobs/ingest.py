@@ -9,7 +9,7 @@ from schoolmark.plans.anomalies import FACT_ANOMALY_SCHEMA
 from schoolmark.plans.star import SheetStar, StoredStar
 from schoolmark.rules import DEFAULT_RULES, Rules
 from schoolmark.sources.inputs import Sheets
-from schoolmark.sources.warehouse import UnfinishedError, Warehouse
+from schoolmark.sources.warehouse import Warehouse, WarehouseError
 
 FACT_ANOMALY = "fact_anomaly"
 SHEET_TABLES = (
@@ -36,13 +36,16 @@ def load_star(
 
     All sheets are opened before anything is written, so a missing column leaves the warehouse as it was.
     """
-    star = SheetStar(sheets, rules)
+    run, star = run or Run(), SheetStar(sheets, rules)
     tables = {name: getattr(star, name) for name in SHEET_TABLES + (RATED_TABLES if with_rated_facts else ())}
-    tables[FACT_ANOMALY] = empty_frame(warehouse.spark, FACT_ANOMALY_SCHEMA)
 
     warehouse.set_status("ingest", finished=False)
-    (run or Run()).write(warehouse.tables, tables)
-    warehouse.set_status("ingest", finished=True, tables=list(tables), year=rules.year, repair=rules.repair)
+    run.write(warehouse.tables, tables)
+    if not run.has_written(warehouse.tables, FACT_ANOMALY):
+        warehouse.tables.replace(FACT_ANOMALY, empty_frame(warehouse.spark, FACT_ANOMALY_SCHEMA))
+    warehouse.set_status(
+        "ingest", finished=True, tables=[*tables, FACT_ANOMALY], year=rules.year, repair=rules.repair
+    )
     return open_star(warehouse, rules)
 
 
@@ -50,22 +53,31 @@ def open_star(warehouse: Warehouse, rules: Rules = DEFAULT_RULES) -> StoredStar:
     """The tables of the last ingest, provided that it finished and was made for the same year and repairs."""
     status = warehouse.status("ingest")
     if not status.get("finished"):
-        raise UnfinishedError(f"{warehouse.folder} holds no finished ingest")
+        raise WarehouseError(f"{warehouse.folder} holds no finished ingest")
     if (status["year"], status["repair"]) != (rules.year, rules.repair):
-        raise ValueError(f"{warehouse.folder} was loaded with year={status['year']}, repair={status['repair']}")
+        raise WarehouseError(f"{warehouse.folder} was loaded with year={status['year']}, repair={status['repair']}")
     return StoredStar(warehouse.tables, status["tables"], rules)
 
 
+def publish_star(star: StoredStar) -> list[str]:
+    """Publish the stored tables, and the rule views if the rated facts are among them, else the core views.
+
+    Returns the names of the views.
+    """
+    tables = star.tables()
+    published = views.rule_views(star) if tables.keys() >= set(RATED_TABLES) else views.core_views(star)
+    views.publish(tables | published)
+    return list(published)
+
+
 def ingest(sheets: Sheets, warehouse: Warehouse, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Load the star schema, publish it with its core views, and return the stored tables' row counts."""
     star = load_star(sheets, warehouse, rules)
-    views.publish(star.tables() | views.core_views(star))
-    return warehouse.tables.sizes(AUDITED_TABLES, "table_name").drop("column_count")
+    publish_star(star)
+    return table_sizes({name: getattr(star, name) for name in AUDITED_TABLES}, "table_name").drop("column_count")
 
 
 def publish_rule_views(sheets: Sheets, warehouse: Warehouse, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Load the star schema with its rated facts, publish the six rule views, and return their sizes."""
-    star = load_star(sheets, warehouse, rules, with_rated_facts=True)
-    published = views.rule_views(star)
-    views.publish(star.tables() | published)
+    published = publish_star(load_star(sheets, warehouse, rules, with_rated_facts=True))
     return table_sizes({name: warehouse.spark.sql(f"SELECT * FROM {name}") for name in published}, "view_name")

@@ -19,7 +19,7 @@ def upsert(tables: TableStore, name: str, batch: DataFrame, keys: Sequence[str])
     """
     tables.recover(name)
     batch = cut_lineage(batch)
-    stored = _years_of(batch, tables.read(name))
+    stored = _partitions_of(batch, tables, name)
     values = F.struct(*[column for column in stored.columns if column not in keys])
     old, new = F.col("old"), F.col("new")
     merged = (
@@ -31,7 +31,7 @@ def upsert(tables: TableStore, name: str, batch: DataFrame, keys: Sequence[str])
             F.when(new.isNull(), "kept").when(old.isNull(), "inserted").otherwise("replaced").alias(ACTION),
         )
     )
-    saved = tables.rewrite_partitions(name, merged.select(*keys, "winner.*", ACTION))
+    saved = tables.replace_partitions(name, merged.select(*keys, "winner.*", ACTION))
     return _with_actions(tables.read(name), saved.where(F.col(ACTION) != "kept"), keys)
 
 
@@ -41,14 +41,16 @@ def insert_ignore(tables: TableStore, name: str, batch: DataFrame, keys: Sequenc
     Returns the table afterwards, with `merge_action`: 'inserted' or 'kept'.
     """
     batch = cut_lineage(batch)
-    added = cut_lineage(batch.join(_years_of(batch, tables.read(name)), list(keys), "left_anti"))
+    added = cut_lineage(batch.join(_partitions_of(batch, tables, name), list(keys), "left_anti"))
     tables.append(name, added)
     return _with_actions(tables.read(name), added.withColumn(ACTION, F.lit("inserted")), keys)
 
 
-def _years_of(batch: DataFrame, stored: DataFrame) -> DataFrame:
-    years = batch.agg(F.collect_set("academic_year")).first()[0]
-    return stored.where(F.col("academic_year").isin(years))
+def _partitions_of(batch: DataFrame, tables: TableStore, name: str) -> DataFrame:
+    stored, column = tables.read(name), tables.partition_by
+    if column not in stored.columns:
+        return stored
+    return stored.where(F.col(column).isin(batch.agg(F.collect_set(column)).first()[0]))
 
 
 def _with_actions(table: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:

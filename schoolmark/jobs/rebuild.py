@@ -1,5 +1,7 @@
 """Ingest and analysis as one job that picks up where it was stopped."""
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,7 +9,8 @@ from schoolmark.jobs.analysis import analyze
 from schoolmark.jobs.ingest import STAR_TABLES, load_star
 from schoolmark.jobs.run import Run
 from schoolmark.rules import DEFAULT_RULES, Rules
-from schoolmark.sources import files, layouts
+from schoolmark.sources import layouts
+from schoolmark.sources.files import fingerprint
 from schoolmark.sources.inputs import InputFolder
 from schoolmark.sources.warehouse import Warehouse
 
@@ -23,10 +26,10 @@ def rebuild(
     """
     inputs, warehouse = InputFolder(spark, source, rules), Warehouse(spark, target)
     sheet_paths = [inputs.path(name) for name in layouts.sheet_layouts(rules)]
-    task = f"{files.fingerprint(spark, sheet_paths)} {rules}"
+    task = f"{fingerprint(spark, sheet_paths)} {rules}"
 
     previous = warehouse.status("rebuild")
-    run = Run(previous["run_id"] if previous.get("unfinished_task") == task else None, max_outputs)
+    run = Run(previous["run_id"] if previous.get("unfinished_task") == task else uuid.uuid4().hex, max_outputs)
     warehouse.set_status("rebuild", run_id=run.id, unfinished_task=task)
     load_star(inputs, warehouse, rules, run=run)
     exports = analyze(warehouse, rules, run)

@@ -1,8 +1,6 @@
 """One run of a job, which may be spread over several attempts."""
 
-import uuid
 from collections.abc import Mapping
-from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -15,17 +13,20 @@ class RunPaused(Exception):
 
 
 class Run:
-    """Writes outputs and signs them, so that a later attempt with the same id skips the finished ones."""
+    """Writes outputs. A run with an id signs them, so that its later attempts skip the finished ones."""
 
     def __init__(self, run_id: str | None = None, max_outputs: int | None = None) -> None:
-        self.id = run_id or uuid.uuid4().hex
+        self.id = run_id
         self._allowance = max_outputs
 
+    def has_written(self, store: Store, name: str) -> bool:
+        return self.id is not None and store.written_by(name) == self.id
+
     def write(self, store: Store, outputs: Mapping[str, DataFrame]) -> None:
         """Replace the named datasets, side by side."""
-        pending = [name for name in outputs if store.written_by(name) != self.id]
+        pending = [name for name in outputs if not self.has_written(store, name)]
         allowed = pending[: self._allowance]
-        concurrently(store.spark, [partial(store.replace, name, outputs[name], self.id) for name in allowed])
+        concurrently(store.spark, lambda name: store.replace(name, outputs[name], self.id), allowed)
         if self._allowance is not None:
             self._allowance -= len(allowed)
         if allowed != pending:

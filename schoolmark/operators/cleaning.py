@@ -36,24 +36,24 @@ def conform_columns(
 
 def clean_number(rows: DataFrame, columns: Iterable[str]) -> DataFrame:
     """Replace number cells by doubles."""
-    return rows.withColumns({column: cells.read_number(F.col(column)) for column in columns})
+    return rows.withColumns({column: cells.read_number(column) for column in columns})
 
 
 def clean_count(rows: DataFrame, columns: Iterable[str]) -> DataFrame:
     """Replace number cells by ints."""
-    return rows.withColumns({column: cells.read_count(F.col(column)) for column in columns})
+    return rows.withColumns({column: cells.read_count(column) for column in columns})
 
 
 def clean_percent(rows: DataFrame, columns: Iterable[str], trust_percent_sign: bool = False) -> DataFrame:
     """Replace percent cells by percent points."""
     return rows.withColumns(
-        {column: cells.read_percent(F.col(column), trust_percent_sign) for column in columns}
+        {column: cells.read_percent(column, trust_percent_sign) for column in columns}
     )
 
 
 def rescale_fraction(rows: DataFrame, columns: Iterable[str]) -> DataFrame:
     """Replace the rating history's score cells by percent points."""
-    return rows.withColumns({column: cells.read_score(F.col(column)) for column in columns})
+    return rows.withColumns({column: cells.read_score(column) for column in columns})
 
 
 def _convert(value: Column, found: DataType, wanted: DataType) -> Column:

@@ -11,14 +11,14 @@ from schoolmark.session import cut_lineage
 MAX_BROADCAST_ROWS = 10_000
 
 
-def broadcast_if_small(table: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+def broadcast_if_small(table: DataFrame) -> DataFrame:
     """Compute a narrow table, and mark it for broadcast if it turns out to have few rows.
 
     That spares the other side of a join the shuffle that Spark would start before it learns the size.
     A larger table is checkpointed and joined like any other.
     """
-    head = table.limit(max_rows + 1).toArrow()
-    if head.num_rows > max_rows:
+    head = table.limit(MAX_BROADCAST_ROWS + 1).toArrow()
+    if head.num_rows > MAX_BROADCAST_ROWS:
         return cut_lineage(table)
     return F.broadcast(table.sparkSession.createDataFrame(head, table.schema))
 

@@ -41,7 +41,7 @@ def score_changes(school_history: DataFrame, rules: Rules = DEFAULT_RULES) -> Da
 
 def classify_anomalies(scored: DataFrame, change: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Add `is_anomaly` and `anomaly_direction` to rows that have a `zscore`."""
-    flagged = scored.withColumn("is_anomaly", anomaly_flag(F.col("zscore"), rules))
+    flagged = scored.withColumn("is_anomaly", anomaly_flag("zscore", rules))
     return flagged.withColumn("anomaly_direction", anomaly_direction(F.col("is_anomaly"), F.col(change)))
 
 
@@ -134,8 +134,8 @@ def clipped_anomaly_scores(changes: DataFrame, rules: Rules = DEFAULT_RULES) ->
     return clipped.select(
         *SCHOOL_YEAR,
         CHANGE,
-        anomaly_flag(F.col("zscore"), rules).alias("is_anomaly"),
+        anomaly_flag("zscore", rules).alias("is_anomaly"),
         "removed_round",
         "clipped_zscore",
-        anomaly_flag(F.col("clipped_zscore"), rules).alias("is_clipped_anomaly"),
+        anomaly_flag("clipped_zscore", rules).alias("is_clipped_anomaly"),
     )

@@ -18,7 +18,7 @@ def district_overview(school_history: DataFrame, district_ratings: DataFrame) ->
     counts = {"n_schools": F.count("*")}
     counts |= {COUNT_COLUMNS[tier]: F.count_if(F.col("tier") == tier) for tier in DISPLAY_ORDER}
     schools = (
-        school_history.withColumn("tier", tier_bucket(F.col("final_rating")))
+        school_history.withColumn("tier", tier_bucket("final_rating"))
         .groupBy(*DISTRICT_YEAR)
         .agg(*[count.alias(column) for column, count in counts.items()], F.avg("pct_pts_earned").alias("avg_score"))
     )

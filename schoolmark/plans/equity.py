@@ -8,7 +8,7 @@ from schoolmark.functions.flags import small_n_flag
 from schoolmark.functions.numeric import flag, percent_of
 from schoolmark.operators.filters import drop_missing, matches, slice_indicator
 from schoolmark.operators.reshape import one_row_each
-from schoolmark.plans.scorecards import join_dimensions
+from schoolmark.plans.scorecards import DISTRICT_YEAR, join_dimensions, with_district_name
 from schoolmark.plans.star import Star
 from schoolmark.rules import DEFAULT_RULES, GapGroup, Rules
 
@@ -65,6 +65,30 @@ def equity_gaps(star: Star) -> DataFrame:
     )
 
 
+def district_equity_gaps(star: Star) -> DataFrame:
+    """Per district and group, over the schools where the gap is known: its mean, and how often it is large."""
+    groups = one_row_each(
+        {"subgroup": group.code, "gap": F.col(group.gap_column), "is_large": F.col(group.flag_column)}
+        for group in star.rules.gap_groups
+    )
+    gaps = gap_flags(align_subgroups(star.fact_subgroup, star.rules), star.rules).select(*DISTRICT_YEAR, groups)
+    measures = {
+        "n_schools": F.count("*"),
+        "avg_gap": F.avg("gap"),
+        "max_gap": F.max("gap"),
+        "n_large": F.sum("is_large"),
+        "pct_large": percent_of(F.sum("is_large"), F.count("*")),
+    }
+    districts = (
+        drop_missing(gaps, ["gap"])
+        .groupBy(*DISTRICT_YEAR, "subgroup")
+        .agg(*[measure.alias(column) for column, measure in measures.items()])
+    )
+    return with_district_name(districts, star).select(
+        "district_code", "district_name", "academic_year", "subgroup", *measures
+    )
+
+
 def gap_counts(gaps: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """One row that counts the schools with an all-students score, and those with each large gap."""
     return drop_missing(gaps, ["ach_all"]).agg(
@@ -119,7 +143,7 @@ def growth_gaps(fact_subgroup: DataFrame, rules: Rules = DEFAULT_RULES) -> DataF
             F.col("gro_median_sgp").alias("mgp_subgroup"),
             (F.col("mgp_all") - F.col("gro_median_sgp")).alias("growth_gap"),
             "n_valid",
-            small_n_flag(F.col("n_valid"), rules).alias("n_size_flag"),
+            small_n_flag("n_valid", rules).alias("n_size_flag"),
         )
     )
 
@@ -135,7 +159,7 @@ def suppression_profile(fact_subgroup: DataFrame, rules: Rules = DEFAULT_RULES)
         .agg(
             F.count("*").alias("n_schools"),
             F.count_if(measure.isNull()).alias("n_missing"),
-            F.sum(small_n_flag(F.col("n_valid"), rules)).alias("n_small"),
+            F.sum(small_n_flag("n_valid", rules)).alias("n_small"),
         )
         .withColumn("pct_missing", percent_of(F.col("n_missing"), F.col("n_schools")))
     )

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from schoolmark import labels
-from schoolmark.functions.cells import read_count, read_number
+from schoolmark.functions.cells import read_number
 from schoolmark.functions.flags import count_for_indicator, small_n_flag
 from schoolmark.functions.numeric import null_of
 from schoolmark.operators.cleaning import clean_count, clean_number, clean_percent
@@ -107,7 +107,7 @@ def school_measures(detail: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFram
         .transform(clean_number, ["ach_mean_ss", "gro_median_sgp"])
         .transform(clean_count, ["ach_n_valid", "gro_n_valid"])
         .withColumns(
-            {"academic_year": F.lit(rules.year), "n_size_flag": small_n_flag(F.col("ach_n_valid"), rules)}
+            {"academic_year": F.lit(rules.year), "n_size_flag": small_n_flag("ach_n_valid", rules)}
         )
     )
 
@@ -173,7 +173,7 @@ def fact_subgroup(detail: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
         count_for_indicator(F.col("indicator"), F.col("ach_n_valid"), F.col("gro_n_valid")).alias("n_valid"),
         "rating_final",
     )
-    students = F.col("n_valid") if rules.repair else read_number(F.col("ach_n_valid"))
+    students = F.col("n_valid") if rules.repair else read_number("ach_n_valid")
     return (
         keep_first(candidates, ["school_code", "indicator", "subgroup"])
         .transform(clean_percent, ["ach_pct_pts", "ach_percentile"], rules.repair)
@@ -201,7 +201,7 @@ def _composite_aggregates() -> list[Column]:
         return earliest(cell, F.col(cell)["text"].isNotNull())
 
     def total(cell: str) -> Column:
-        return F.coalesce(F.sum(read_number(F.col(cell))), F.lit(0.0))
+        return F.coalesce(F.sum(read_number(cell)), F.lit(0.0))
 
     return [
         first_filled("pct_pts_earn").alias("pct_pts_earned"),

@@ -78,7 +78,7 @@ def weighted_composite(school_years: DataFrame, rules: Rules = DEFAULT_RULES) ->
         *[f"{indicator}_weighted" for indicator in FEED_INDICATORS],
         "composite_score",
         *[
-            missing_flag(F.col(FEED_INDICATORS[indicator])).alias(f"{indicator}_missing")
+            missing_flag(FEED_INDICATORS[indicator]).alias(f"{indicator}_missing")
             for indicator in ("achievement", "growth", "graduation")
         ],
     )
@@ -128,7 +128,7 @@ def indicator_anomalies(school_years: DataFrame, rules: Rules = DEFAULT_RULES) -
 def subgroup_gap_trend(subgroup_scores: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Each student group's achievement gap per school and year, and its change since last measured."""
     scores = deduplicate(subgroup_scores, CONSTRAINTS[layouts.SUBGROUP_SCORES])
-    achievement = finite(F.col("achievement_pts"))
+    achievement = finite("achievement_pts")
     is_baseline = matches(subgroup=labels.FEED_ALL_STUDENTS)
     school_year = ["school_code", "academic_year"]
 
@@ -150,7 +150,7 @@ def subgroup_gap_trend(subgroup_scores: DataFrame, rules: Rules = DEFAULT_RULES)
         "prior_year",
         (gap - F.col("prior_gap")).alias("gap_change"),
         large_gap_flag(F.col("subgroup"), gap, limits).alias("large_gap"),
-        small_n_flag(F.col("n_students"), rules).alias("n_size_flag"),
+        small_n_flag("n_students", rules).alias("n_size_flag"),
     )
 
 
@@ -186,7 +186,7 @@ def locale_breakdown(school_years: DataFrame, school_directory: DataFrame, distr
 
 
 def _finite_indicators(rows: DataFrame) -> DataFrame:
-    return rows.withColumns({column: finite(F.col(column)) for column in FEED_INDICATORS.values()})
+    return rows.withColumns({column: finite(column) for column in FEED_INDICATORS.values()})
 
 
 def _school_counts() -> list[Column]:

@@ -29,7 +29,7 @@ def rating_cut_points(school_history: DataFrame) -> DataFrame:
     rank = F.col("rank")
     scores = (
         drop_missing(school_history, ["pct_pts_earned"])
-        .withColumn("rank", tier_rank(F.col("final_rating")))
+        .withColumn("rank", tier_rank("final_rating"))
         .where(rank > 0)
         .groupBy("academic_year", F.round("pct_pts_earned", 6).alias("score"))
         .agg(F.count("*").alias("n"), *[F.count_if(rank < upper).alias(f"lower_{upper}") for upper in boundaries])
@@ -71,7 +71,8 @@ def district_peer_groups(fact_district_performance: DataFrame, groups: int = 8,
         grouped = districts.withColumn("peer_group", F.lit(1))
     else:
         points = districts.withColumn("features", array_to_vector(F.array(*standardized(districts, DEMOGRAPHICS))))
-        model = KMeans(k=groups, seed=seed, maxIter=100, tol=0.01).fit(points)
+        # The block solver fails when there are fewer distinct points than groups.
+        model = KMeans(k=groups, seed=seed, maxIter=100, tol=0.01, solver="row").fit(points)
         centres = [tuple(centre) for centre in model.clusterCenters()]
         numbers = [sorted(centres).index(centre) + 1 for centre in centres]
         grouped = model.transform(points).withColumn("peer_group", F.lit(numbers)[F.col("prediction")])

@@ -11,7 +11,7 @@ from schoolmark.operators.cleaning import clean_percent
 from schoolmark.operators.dedup import ROW_ORDER
 from schoolmark.operators.filters import drop_missing, filter_year, school_rows, slice_indicator
 from schoolmark.operators.joins import lookup
-from schoolmark.operators.reshape import one_row_each, union_all
+from schoolmark.operators.reshape import union_all
 from schoolmark.plans.dimensions import district_names
 from schoolmark.plans.facts import COMPOSITE_PERCENTS, READINESS
 from schoolmark.plans.scorecards import join_dimensions
@@ -48,7 +48,7 @@ def data_quality(star: Star) -> DataFrame:
 
 def rating_tiers(ratings: DataFrame) -> DataFrame:
     """Every distinct `final_rating` with how often it occurs and what each tier rule makes of it."""
-    rating = F.col("final_rating")
+    rating = "final_rating"
     return ratings.groupBy(rating).agg(
         F.count("*").alias("cell_count"),
         tiers.tier_label(rating).alias("tier_label"),

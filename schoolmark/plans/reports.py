@@ -67,7 +67,7 @@ def district_report(star: Star) -> DataFrame:
         "district_rating",
         "composite_score",
         "enrollment",
-        *[fraction_to_percent(F.col(column)).alias(column) for column in DEMOGRAPHICS],
+        *[fraction_to_percent(column).alias(column) for column in DEMOGRAPHICS],
     )
 
 
@@ -81,7 +81,7 @@ def ratings_report(star: Star) -> DataFrame:
         "academic_year",
         "final_rating",
         "pct_pts_earned",
-        tier_bucket(F.col("final_rating")).alias("tier"),
+        tier_bucket("final_rating").alias("tier"),
     )
 
 

@@ -60,7 +60,7 @@ def school_performance(star: Star) -> DataFrame:
     ratings = filter_year(star.school_history, star.rules.year).select(
         *keys, "final_rating", F.col("pct_pts_earned").alias("rot_pct_pts_earned")
     )
-    rating = F.col("final_rating")
+    rating = "final_rating"
     return (
         join_dimensions(star.fact_performance, star)
         .join(ratings, list(keys), "left")
@@ -77,7 +77,7 @@ def school_performance(star: Star) -> DataFrame:
 
 def school_performance_stored_rating(star: Star) -> DataFrame:
     """The scorecard with the rating stored on the repaired fact, and so exactly one row per school."""
-    rating = F.col("rating_final")
+    rating = "rating_final"
     return join_dimensions(star.fact_performance_repaired, star).select(
         *_SCORECARD,
         rating,
@@ -115,9 +115,8 @@ def district_summary(star: Star) -> DataFrame:
     The schools are aggregated before the join, so a district's size does not matter to it. The tier
     counts are independent of each other: a rating that mentions two tiers counts for both.
     """
-    rating = F.col("rating_final")
-    in_tier = {tier: mentions(rating, tier) for tier in labels.TIERS}
-    in_tier[labels.IMPROVEMENT] &= ~mentions(rating, "Priority")
+    in_tier = {tier: mentions("rating_final", tier) for tier in labels.TIERS}
+    in_tier[labels.IMPROVEMENT] &= ~mentions("rating_final", "Priority")
     counts = {"total_schools": F.count("*")}
     counts |= {COUNT_COLUMNS[tier]: F.count_if(condition) for tier, condition in in_tier.items()}
 
@@ -137,10 +136,10 @@ def district_summary(star: Star) -> DataFrame:
             "district_code",
             "district_name",
             "academic_year",
-            rating.alias("district_rating"),
+            F.col("rating_final").alias("district_rating"),
             F.col("pct_pts_earned_wtd").alias("composite_pct_wtd"),
             "enrollment",
-            *[fraction_to_percent(F.col(column)).alias(column) for column in DEMOGRAPHICS],
+            *[fraction_to_percent(column).alias(column) for column in DEMOGRAPHICS],
             *[F.coalesce(column, F.lit(0)).alias(column) for column in counts],
             *_DISTRICT_MEANS,
             one_decimal(at_performance).alias("pct_schools_at_performance"),

@@ -108,16 +108,16 @@ class StoredStar:
 
     def __init__(self, store: TableStore, names: Sequence[str], rules: Rules = DEFAULT_RULES) -> None:
         self.rules = rules
-        self._names = names
+        self.names = names
         self._read = cache(store.read)
 
     def __getattr__(self, name: str) -> DataFrame:
-        if name.startswith("_") or name not in self._names:
+        if name not in vars(self).get("names", ()):
             raise AttributeError(f"The stored star schema has no table {name}")
         return self._read(name)
 
     def tables(self) -> dict[str, DataFrame]:
-        return {name: self._read(name) for name in self._names}
+        return {name: self._read(name) for name in self.names}
 
     @property
     def school_history(self) -> DataFrame:

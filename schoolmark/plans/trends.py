@@ -34,7 +34,7 @@ def school_trend(school_history: DataFrame, nullable_rank: bool = False) -> Data
         "academic_year",
         "final_rating",
         "pct_pts_earned",
-        rank(F.col("final_rating")).alias("tier_numeric"),
+        rank("final_rating").alias("tier_numeric"),
         (F.col("pct_pts_earned") - F.col("prior_score")).alias("yoy_pct_change"),
         "prior_rating",
     )
@@ -44,7 +44,7 @@ def tier_counts(history: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The number of ratings per year and tier, as `n`."""
     return (
         filter_period(history, since=rules.first_rated_year)
-        .groupBy("academic_year", tiers.tier_bucket(F.col("final_rating")).alias("tier"))
+        .groupBy("academic_year", tiers.tier_bucket("final_rating").alias("tier"))
         .agg(F.count("*").alias("n"))
     )
 
@@ -72,7 +72,7 @@ def tier_share(history: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
         .select(
             "academic_year",
             "tier",
-            tiers.tier_position(F.col("tier")).alias("tier_position"),
+            tiers.tier_position("tier").alias("tier_position"),
             "n",
             percent_of(F.col("n"), F.col("year_total")).alias("pct_of_year"),
         )
@@ -86,8 +86,8 @@ def tier_transitions(trend: DataFrame) -> DataFrame:
         drop_missing(trend, ["prior_rating"])
         .groupBy(
             "academic_year",
-            tiers.tier_bucket(F.col("prior_rating")).alias("from_tier"),
-            tiers.tier_bucket(F.col("final_rating")).alias("to_tier"),
+            tiers.tier_bucket("prior_rating").alias("from_tier"),
+            tiers.tier_bucket("final_rating").alias("to_tier"),
         )
         .agg(F.count("*").alias("n"))
     )
@@ -95,19 +95,19 @@ def tier_transitions(trend: DataFrame) -> DataFrame:
     return moves.withColumn("pct_of_from", percent_of(F.col("n"), leaving))
 
 
-def concern_streaks(history: DataFrame, rules: Rules = DEFAULT_RULES, code: str = "school_code") -> DataFrame:
-    """Each unbroken run of years in which an entity had a Turnaround or Priority Improvement rating."""
-    tier = tiers.tier_bucket(F.col("final_rating"))
+def concern_streaks(history: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Each unbroken run of years in which a school had a Turnaround or Priority Improvement rating."""
+    tier = tiers.tier_bucket("final_rating")
     years = (
         history.where(tier.isin(*labels.CONCERN_TIERS))
-        .groupBy(code, "academic_year")
+        .groupBy("school_code", "academic_year")
         .agg(F.bool_or(tier == labels.TURNAROUND).alias("in_turnaround"))
     )
-    # Along a run, the year and its position among the entity's concern years rise in step.
-    run = F.col("academic_year") - F.row_number().over(Window.partitionBy(code).orderBy("academic_year"))
+    # Along a run, the year and its position among the school's concern years rise in step.
+    position = F.row_number().over(Window.partitionBy("school_code").orderBy("academic_year"))
     return (
-        years.withColumn("run", run)
-        .groupBy(code, "run")
+        years.withColumn("run", F.col("academic_year") - position)
+        .groupBy("school_code", "run")
         .agg(
             F.min("academic_year").alias("first_year"),
             F.max("academic_year").alias("last_year"),

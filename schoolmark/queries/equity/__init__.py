@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from schoolmark.plans import equity
 from schoolmark.plans.star import SheetStar
+from schoolmark.rules import REPAIRED_RULES
 
 
 def equity_gaps(spark: SparkSession, folder: str) -> DataFrame:
@@ -34,3 +35,13 @@ def growth_gaps(spark: SparkSession, folder: str) -> DataFrame:
 def suppression_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Per district and student group, how much is withheld or rests on small groups."""
     return equity.suppression_profile(SheetStar.open(spark, folder).fact_subgroup)
+
+
+def equity_gaps_repaired(spark: SparkSession, folder: str) -> DataFrame:
+    """The achievement gaps with '1%' read as one percent, and the school's growth from its growth row."""
+    return equity.equity_gaps(SheetStar.open(spark, folder, REPAIRED_RULES))
+
+
+def district_equity_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Per district and student group, its schools' mean gap and the share of them with a large one."""
+    return equity.district_equity_gaps(SheetStar.open(spark, folder))

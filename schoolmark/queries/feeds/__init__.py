@@ -64,5 +64,10 @@ def year_refresh(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def indicator_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Every yearly change of each indicator with its z-score, abnormal or not."""
+    return feeds.indicator_changes(_school_years(InputFolder(spark, folder)))
+
+
 def _school_years(inputs: InputFolder) -> DataFrame:
     return feeds.corrected_school_years(inputs.table(layouts.SCHOOL_INDICATORS))

@@ -5,13 +5,15 @@ from contextlib import suppress
 from pyspark.sql import DataFrame, SparkSession
 
 from schoolmark.jobs import ingest, merge, routing
-from schoolmark.jobs.analysis import analyze
+from schoolmark.jobs.analysis import analyze, export_charts
 from schoolmark.jobs.rebuild import rebuild
+from schoolmark.jobs.reissue import apply_reissue
 from schoolmark.jobs.run import RunPaused
 from schoolmark.plans import facts
 from schoolmark.queries.support import scratch_warehouse
 from schoolmark.sources import layouts
-from schoolmark.sources.inputs import InputFolder
+from schoolmark.sources.inputs import InputFolder, ReissueFolder
+from schoolmark.sources.warehouse import Warehouse
 
 
 def ingest_star_schema(spark: SparkSession, folder: str) -> DataFrame:
@@ -21,9 +23,7 @@ def ingest_star_schema(spark: SparkSession, folder: str) -> DataFrame:
 
 def analysis_run(spark: SparkSession, folder: str) -> DataFrame:
     """Run the yearly analysis on a stored star schema, and give the sizes of its nine exports."""
-    warehouse = scratch_warehouse(spark)
-    ingest.load_star(InputFolder(spark, folder), warehouse)
-    return analyze(warehouse)
+    return analyze(_loaded_warehouse(spark, folder))
 
 
 def publish_rule_views(spark: SparkSession, folder: str) -> DataFrame:
@@ -75,3 +75,19 @@ def split_by_level(spark: SparkSession, folder: str) -> DataFrame:
 def ingest_rejects(spark: SparkSession, folder: str) -> DataFrame:
     """Quarantine and list the raw rows that cannot be tied to a school or district."""
     return routing.quarantine_rejects(InputFolder(spark, folder), scratch_warehouse(spark))
+
+
+def chart_exports(spark: SparkSession, folder: str) -> DataFrame:
+    """Export the tables behind the charts from a stored star schema, and give their sizes."""
+    return export_charts(_loaded_warehouse(spark, folder))
+
+
+def reissue_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Apply a reissued detail sheet to a whole stored star schema, new schools included, and count changes."""
+    return apply_reissue(ReissueFolder(spark, folder), _loaded_warehouse(spark, folder))
+
+
+def _loaded_warehouse(spark: SparkSession, folder: str) -> Warehouse:
+    warehouse = scratch_warehouse(spark)
+    ingest.load_star(InputFolder(spark, folder), warehouse)
+    return warehouse

@@ -8,7 +8,7 @@ from schoolmark.jobs.analysis import SUMMARY_HEADER, export_names
 from schoolmark.plans import reports
 from schoolmark.plans.star import SheetStar
 from schoolmark.queries.support import scratch_warehouse
-from schoolmark.rules import DEFAULT_RULES
+from schoolmark.rules import REPAIRED_RULES
 from schoolmark.session import cut_lineage
 from schoolmark.sources import layouts
 from schoolmark.sources.csv_files import csv_scan
@@ -28,7 +28,7 @@ def district_report(spark: SparkSession, folder: str) -> DataFrame:
 
 def district_report_repaired(spark: SparkSession, folder: str) -> DataFrame:
     """The district report with each district exactly once and its own composite score."""
-    return reports.district_report(SheetStar.open(spark, folder, DEFAULT_RULES.repaired()))
+    return reports.district_report(SheetStar.open(spark, folder, REPAIRED_RULES))
 
 
 def ratings_report(spark: SparkSession, folder: str) -> DataFrame:

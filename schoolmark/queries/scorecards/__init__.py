@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from schoolmark.plans import scorecards
 from schoolmark.plans.star import SheetStar
+from schoolmark.rules import REPAIRED_RULES
 
 
 def school_performance(spark: SparkSession, folder: str) -> DataFrame:
@@ -24,3 +25,8 @@ def indicator_breakdown(spark: SparkSession, folder: str) -> DataFrame:
 def district_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Each district's demographics, with its schools' tier counts, mean scores and share at Performance."""
     return scorecards.district_summary(SheetStar.open(spark, folder))
+
+
+def school_performance_repaired(spark: SparkSession, folder: str) -> DataFrame:
+    """The scorecard with the history's rating and score under the school's own district, once per school."""
+    return scorecards.school_performance(SheetStar.open(spark, folder, REPAIRED_RULES))

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from schoolmark.plans import facts
 from schoolmark.plans.star import SheetStar
+from schoolmark.rules import REPAIRED_RULES
 from schoolmark.sources.inputs import InputFolder
 
 
@@ -45,3 +46,13 @@ def fact_subgroup(spark: SparkSession, folder: str) -> DataFrame:
 def fact_ratings_over_time(spark: SparkSession, folder: str) -> DataFrame:
     """The ratings of all schools and districts, one row per year."""
     return SheetStar.open(spark, folder).fact_ratings_over_time
+
+
+def fact_subgroup_repaired(spark: SparkSession, folder: str) -> DataFrame:
+    """The subgroup fact with each row judged small by its own count, and '1%' read as one percent."""
+    return SheetStar.open(spark, folder, REPAIRED_RULES).fact_subgroup
+
+
+def fact_ratings_over_time_repaired(spark: SparkSession, folder: str) -> DataFrame:
+    """The rating history with only the first rating of each district and year."""
+    return SheetStar.open(spark, folder, REPAIRED_RULES).fact_ratings_over_time

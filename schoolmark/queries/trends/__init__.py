@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from schoolmark.plans import families, trends
 from schoolmark.plans.star import SheetStar
+from schoolmark.rules import REPAIRED_RULES
 from schoolmark.sources.inputs import InputFolder
 
 
@@ -40,3 +41,8 @@ def concern_streaks(spark: SparkSession, folder: str) -> DataFrame:
 def linked_districts(spark: SparkSession, folder: str) -> DataFrame:
     """Families of districts that share schools, within which history adds up without double counting."""
     return families.linked_districts(InputFolder(spark, folder).school_ratings)
+
+
+def district_tier_distribution(spark: SparkSession, folder: str) -> DataFrame:
+    """The number of districts per year and tier, each district counted once."""
+    return trends.tier_distribution(SheetStar.open(spark, folder, REPAIRED_RULES).district_history)

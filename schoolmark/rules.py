@@ -87,3 +87,4 @@ class Rules:
 
 
 DEFAULT_RULES = Rules()
+REPAIRED_RULES = DEFAULT_RULES.repaired()

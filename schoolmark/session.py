@@ -7,30 +7,29 @@ from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
-from pyspark import SparkConf, SparkContext, inheritable_thread_target
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 SESSION_DEFAULTS = {
-    "spark.app.name": "schoolmark",
     "spark.ui.enabled": "false",
-    "spark.sql.session.timeZone": "UTC",
+    # Joins on hot keys rely on adaptive execution to split them.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Streams keep a row of state per school, which need not fit on the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start a session. `settings` outrank the cluster's configuration, which outranks our defaults."""
-    # A SparkConf sees spark-defaults.conf and the spark-submit options only once the JVM is up.
-    SparkContext._ensure_initialized(conf=SparkConf().setAll(list((settings or {}).items())))
-    conf = SparkConf().setAll(list((settings or {}).items()))
-    for key, value in SESSION_DEFAULTS.items():
-        conf.setIfMissing(key, value)
-    return SparkSession.builder.config(conf=conf).getOrCreate()
+    """Start a session with the defaults above, or whatever `settings` says instead."""
+    return SparkSession.builder.appName("schoolmark").config(map=SESSION_DEFAULTS | dict(settings or {})).getOrCreate()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -68,9 +67,8 @@ def persisted(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-def concurrently(spark: SparkSession, actions: Iterable[Callable[[], object]]) -> None:
-    """Run independent Spark actions side by side, so that none idles the cluster while it finishes."""
+def concurrently(spark: SparkSession, action: Callable[[str], object], names: Iterable[str]) -> list:
+    """Run a Spark action for each name side by side, so that none idles the cluster while it finishes."""
     with ThreadPoolExecutor() as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
-    for future in futures:
-        future.result()
+        futures = [pool.submit(inheritable_thread_target(spark)(action), name) for name in names]
+    return [future.result() for future in futures]

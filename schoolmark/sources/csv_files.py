@@ -30,10 +30,9 @@ _INFERABLE = {
 }
 
 
-def csv_export(rows: DataFrame, path: str) -> None:
-    """Replace the export at `path`, a folder of files with a header each. Null and empty text are blank."""
-    writer = rows.write.mode("overwrite").options(**_DIALECT, emptyValue="", maxRecordsPerFile=ROWS_PER_FILE)
-    writer.csv(path)
+def csv_export(rows: DataFrame, path: str, mode: str = "overwrite") -> None:
+    """Write an export: a folder of files with a header each. Null and empty text are both blank."""
+    rows.write.mode(mode).options(**_DIALECT, emptyValue="", maxRecordsPerFile=ROWS_PER_FILE).csv(path)
 
 
 def csv_scan(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:

@@ -1,72 +1,69 @@
 """Small file operations on whichever file system Spark reads from, be it local, HDFS or an object store."""
 
 import json
+import os
 from collections.abc import Sequence
+from contextlib import closing
+from functools import cached_property
 
+from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 
-def write_note(spark: SparkSession, path: str, note: dict) -> None:
-    """Write a few facts about a job as a JSON file."""
-    file_system, location = _locate(spark, path)
-    stream = file_system.create(location, True)
-    try:
-        stream.write(bytearray(json.dumps(note).encode()))
-    finally:
-        stream.close()
+class Folder:
+    """A folder, which need not exist yet. Notes are small JSON files in it."""
 
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self._spark = spark
+        self.path = path
 
-def read_note(spark: SparkSession, path: str) -> dict:
-    """Read a note; one that is absent or was cut off while it was written is empty."""
-    file_system, location = _locate(spark, path)
-    if not file_system.exists(location):
-        return {}
-    stream = file_system.open(location)
-    try:
-        return json.loads(stream.readAllBytes())
-    except json.JSONDecodeError:
-        return {}
-    finally:
-        stream.close()
+    def contains(self, name: str) -> bool:
+        return self._file_system.exists(self._locate(name))
 
+    def names(self) -> list[str]:
+        if not self.contains("."):
+            return []
+        return sorted(status.getPath().getName() for status in self._file_system.listStatus(self._locate(".")))
 
-def clear_note(spark: SparkSession, path: str) -> None:
-    """Empty a note if there is one."""
-    if read_note(spark, path):
-        write_note(spark, path, {})
+    def move(self, name: str, target: "Folder") -> None:
+        """Move an entry to another folder on the same file system."""
+        self._file_system.mkdirs(target._locate("."))
+        if not self._file_system.rename(self._locate(name), target._locate(name)):
+            raise OSError(f"Could not move {name} from {self.path} to {target.path}")
 
+    def write_note(self, name: str, note: dict) -> None:
+        with closing(self._file_system.create(self._locate(f"{name}.json"), True)) as stream:
+            stream.write(bytearray(json.dumps(note).encode()))
 
-def exists(spark: SparkSession, path: str) -> bool:
-    file_system, location = _locate(spark, path)
-    return file_system.exists(location)
+    def read_note(self, name: str) -> dict:
+        """A note that is absent, or was cut off while it was written, is empty."""
+        location = self._locate(f"{name}.json")
+        if not self._file_system.exists(location):
+            return {}
+        with closing(self._file_system.open(location)) as stream:
+            try:
+                return json.loads(stream.readAllBytes())
+            except json.JSONDecodeError:
+                return {}
 
+    def clear_note(self, name: str) -> None:
+        if self.contains(f"{name}.json"):
+            self.write_note(name, {})
 
-def list_names(spark: SparkSession, folder: str) -> list[str]:
-    """The sorted names in a folder; none if it does not exist."""
-    file_system, location = _locate(spark, folder)
-    if not file_system.exists(location):
-        return []
-    return sorted(status.getPath().getName() for status in file_system.listStatus(location))
+    def _locate(self, name: str) -> JavaObject:
+        return self._path_type(os.path.join(self.path, name))
 
+    @cached_property
+    def _path_type(self) -> JavaClass:
+        return getattr(self._spark._jvm, "org.apache.hadoop.fs.Path")
 
-def make_folder(spark: SparkSession, folder: str) -> None:
-    file_system, location = _locate(spark, folder)
-    file_system.mkdirs(location)
-
-
-def move(spark: SparkSession, source: str, target: str) -> None:
-    file_system, location = _locate(spark, source)
-    if not file_system.rename(location, _locate(spark, target)[1]):
-        raise OSError(f"Could not move {source} to {target}")
+    @cached_property
+    def _file_system(self) -> JavaObject:
+        return self._locate(".").getFileSystem(self._spark._jsc.hadoopConfiguration())
 
 
 def fingerprint(spark: SparkSession, paths: Sequence[str]) -> int:
     """A number that changes whenever a file under the paths is added, removed or rewritten."""
     listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(list(paths))
     return listing.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0]
-
-
-def _locate(spark: SparkSession, path: str) -> tuple:
-    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
-    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -76,3 +76,11 @@ class InputFolder:
             F.col("rating").alias("final_rating"),
             (~F.col("column").rlike(pattern + r"\z")).alias("is_annotated"),
         )
+
+
+class ReissueFolder(InputFolder):
+    """The same inputs, with the later issue of the detail sheet in place of the first."""
+
+    @property
+    def detail(self) -> DataFrame:
+        return self.table(layouts.REISSUE)

@@ -4,8 +4,8 @@
     exports/<name>/       CSV
     quarantine/<name>/    Parquet: input that could not be loaded, with the reason
 
-The data is plain files that any tool can read. Beside it, `_notes/<name>.json` is emptied before a
-dataset is replaced and filled in afterwards, so a dataset that was left half-written is never read.
+The data is plain files that any tool can read. Small notes beside it, in `_notes`, make sure that a dataset
+which a stopped job left half-written is never taken for a whole one.
 """
 
 import os
@@ -17,40 +17,47 @@ from pyspark.sql.types import StructType
 
 from schoolmark.operators.reshape import table_sizes
 from schoolmark.session import fresh_folder
-from schoolmark.sources import files
 from schoolmark.sources.csv_files import csv_export, csv_scan
+from schoolmark.sources.files import Folder
 
 
-class UnfinishedError(RuntimeError):
-    """What was asked for has not been written, or the job that wrote it stopped midway."""
+class WarehouseError(RuntimeError):
+    """What was asked for is not there, was left half-written, or was made under other rules."""
 
 
 class Store(ABC):
-    """A folder of named datasets in one format."""
+    """A folder of named datasets in one format.
+
+    A dataset has two notes. `<name>.schema` is emptied before the dataset is replaced and filled in
+    afterwards. `<name>.change` tells which run wrote it, or that a change to it is under way.
+    """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
         self.folder = folder
+        self._notes = Folder(spark, os.path.join(folder, "_notes"))
 
     def path(self, name: str) -> str:
         return os.path.join(self.folder, name)
 
     def replace(self, name: str, rows: DataFrame, run_id: str | None = None) -> None:
         """Make `rows` the whole content of the dataset."""
-        files.clear_note(self.spark, self._note_path(name))
+        self._notes.clear_note(f"{name}.schema")
+        self._notes.clear_note(f"{name}.change")
         self._write(rows, self.path(name))
-        self._mark_finished(name, rows.schema, run_id)
+        self._notes.write_note(f"{name}.schema", rows.schema.toNullable().jsonValue())
+        if run_id:
+            self._notes.write_note(f"{name}.change", {"run_id": run_id})
 
     def read(self, name: str) -> DataFrame:
         """The dataset with the columns and types that it was written with."""
-        note = self._note(name)
-        if not note.get("finished"):
-            raise UnfinishedError(f"{self.path(name)} is missing or half-written")
-        return self._read(self.path(name), StructType.fromJson(note["schema"]))
+        if "pending" in self._notes.read_note(f"{name}.change"):
+            raise WarehouseError(f"A change to {self.path(name)} was stopped midway; run it again")
+        return self._read(self.path(name), self._schema(name))
 
     def written_by(self, name: str) -> str | None:
-        """The run that finished the dataset, if any did."""
-        return self._note(name).get("run_id")
+        """The run that wrote the dataset, unless it has been changed since."""
+        return self._notes.read_note(f"{name}.change").get("run_id")
 
     def sizes(self, names: Iterable[str], name_column: str) -> DataFrame:
         """The number of rows and columns that reading each dataset back gives."""
@@ -62,15 +69,11 @@ class Store(ABC):
     @abstractmethod
     def _read(self, path: str, schema: StructType) -> DataFrame: ...
 
-    def _note_path(self, name: str) -> str:
-        return os.path.join(self.folder, "_notes", f"{name}.json")
-
-    def _note(self, name: str) -> dict:
-        return files.read_note(self.spark, self._note_path(name))
-
-    def _mark_finished(self, name: str, schema: StructType, run_id: str | None = None) -> None:
-        note = {"finished": True, "run_id": run_id, "schema": schema.jsonValue()}
-        files.write_note(self.spark, self._note_path(name), note)
+    def _schema(self, name: str) -> StructType:
+        note = self._notes.read_note(f"{name}.schema")
+        if not note:
+            raise WarehouseError(f"{self.path(name)} is missing or half-written")
+        return StructType.fromJson(note)
 
 
 class CsvStore(Store):
@@ -88,54 +91,44 @@ class TableStore(Store):
 
     def __init__(self, spark: SparkSession, folder: str, partition_by: str | None = None) -> None:
         super().__init__(spark, folder)
-        self._partition_by = partition_by
-
-    def replace_partitions(self, name: str, rows: DataFrame) -> None:
-        """Replace the partitions that occur in `rows`; the files of all others stay as they are."""
-        schema = self.read(name).schema
-        self._overwrite_partitions(name, rows.to(schema))
-        self._mark_finished(name, schema)
+        self.partition_by = partition_by
 
     def append(self, name: str, rows: DataFrame) -> None:
         """Add rows as new files."""
         schema = self.read(name).schema
+        self._notes.clear_note(f"{name}.change")
         self._writer(rows.to(schema)).mode("append").parquet(self.path(name))
-        self._mark_finished(name, schema)
 
-    def rewrite_partitions(self, name: str, rows: DataFrame) -> DataFrame:
-        """Like `replace_partitions`, for rows that are computed from the table itself.
+    def replace_partitions(self, name: str, rows: DataFrame) -> DataFrame:
+        """Replace the partitions that occur in `rows`; the files of all others stay as they are.
 
-        A stop in the middle of that would lose the only copy of the old rows. So the new ones are first
-        saved in the shared folder, from where `recover` can finish the job. Returns the saved rows, which
-        may have more columns than the table.
+        The rows may be computed from the table itself, and a stop midway would then lose the only copy.
+        So they are first saved in the shared folder, from where `recover` can finish the job. Returns the
+        saved rows, which may have more columns than the table.
         """
-        schema = self.read(name).schema
-        saved = fresh_folder(self.spark, f"{name}-rewrite")
+        self.recover(name)
+        saved = fresh_folder(self.spark, name)
         rows.write.parquet(saved)
-        files.write_note(self.spark, self._note_path(name), {"saved": saved, "schema": schema.jsonValue()})
+        self._notes.write_note(f"{name}.change", {"pending": saved})
         self.recover(name)
         return self._read(saved, rows.schema)
 
     def recover(self, name: str) -> None:
-        """Finish a rewrite that was stopped, if there is one."""
-        note = self._note(name)
-        if "saved" in note:
-            schema = StructType.fromJson(note["schema"])
-            self._overwrite_partitions(name, self._read(note["saved"], schema))
-            self._mark_finished(name, schema)
+        """Finish a replacement of partitions that was stopped, if there is one."""
+        schema = self._schema(name)
+        if saved := self._notes.read_note(f"{name}.change").get("pending"):
+            self._write(self._read(saved, schema), self.path(name), overwrite_mode="dynamic")
+            self._notes.clear_note(f"{name}.change")
 
-    def _overwrite_partitions(self, name: str, rows: DataFrame) -> None:
-        writer = self._writer(rows).mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        writer.parquet(self.path(name))
-
-    def _write(self, rows: DataFrame, path: str) -> None:
-        self._writer(rows).mode("overwrite").option("partitionOverwriteMode", "static").parquet(path)
+    def _write(self, rows: DataFrame, path: str, overwrite_mode: str = "static") -> None:
+        self._writer(rows).mode("overwrite").option("partitionOverwriteMode", overwrite_mode).parquet(path)
 
     def _read(self, path: str, schema: StructType) -> DataFrame:
+        # The reader moves a partition column to the end.
         return self.spark.read.schema(schema).parquet(path).to(schema.toNullable())
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        return rows.write.partitionBy(self._partition_by) if self._partition_by in rows.columns else rows.write
+        return rows.write.partitionBy(self.partition_by) if self.partition_by in rows.columns else rows.write
 
 
 class Warehouse:
@@ -147,13 +140,11 @@ class Warehouse:
         self.tables = TableStore(spark, os.path.join(folder, "tables"), partition_by="academic_year")
         self.exports = CsvStore(spark, os.path.join(folder, "exports"))
         self.quarantine = TableStore(spark, os.path.join(folder, "quarantine"))
+        self._notes = Folder(spark, os.path.join(folder, "_notes"))
 
     def status(self, job: str) -> dict:
         """What a job last recorded about itself."""
-        return files.read_note(self.spark, self._status_path(job))
+        return self._notes.read_note(job)
 
     def set_status(self, job: str, **status: object) -> None:
-        files.write_note(self.spark, self._status_path(job), status)
-
-    def _status_path(self, job: str) -> str:
-        return os.path.join(self.folder, "_notes", f"{job}.json")
+        self._notes.write_note(job, status)

@@ -48,7 +48,7 @@ class TierDistributionStream(StreamJob):
         return self.counts.read()
 
     def apply_batch(self, rows: DataFrame, batch_id: int) -> None:
-        tier = tier_bucket(F.col("final_rating")).alias("tier")
+        tier = tier_bucket("final_rating").alias("tier")
         with persisted(first_school_ratings(rows, self.rules).select(*SCHOOL_YEAR, ROW_ORDER, tier)) as arrived:
             counted = self.ratings.read(batch_id - 1, matching=arrived.select(*SCHOOL_YEAR)).withColumnsRenamed(
                 {ROW_ORDER: "counted_order", "tier": "counted_tier"}

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from schoolmark.operators.reshape import empty_frame
-from schoolmark.sources import files, layouts
+from schoolmark.sources import layouts
+from schoolmark.sources.files import Folder
 from schoolmark.sources.workbooks import SECTION, Workbooks, unpack
 from schoolmark.streaming.job import StreamJob
 
@@ -28,7 +29,7 @@ class WorkbookIntakeStream(StreamJob):
     def workbooks(self) -> Workbooks:
         """Everything that has arrived so far; it can be passed to `ingest` as its sheets."""
         records = unpack(empty_frame(self.spark, self.schema), self.rules)
-        if files.exists(self.spark, self.path("staged")):
+        if Folder(self.spark, self.folder).contains("staged"):
             records = self.spark.read.schema(records.schema).parquet(self.path("staged"))
         return Workbooks(records, self.rules)
 

@@ -9,7 +9,8 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from schoolmark.rules import DEFAULT_RULES, Rules
-from schoolmark.sources import files, layouts
+from schoolmark.sources import layouts
+from schoolmark.sources.files import Folder
 
 
 class StreamJob(ABC):
@@ -56,13 +57,12 @@ class StreamJob(ABC):
         Rows are dealt out by hash, which gives even batches. The job is started for each delivery and
         stops after it, just as it does when a scheduler runs it.
         """
-        waiting = self.path("backfill")
+        waiting, inbox = Folder(self.spark, self.path("backfill")), Folder(self.spark, self.inbox)
         delivery = F.pmod(F.xxhash64(self.columns[0]), F.lit(deliveries)).alias("delivery")
-        rows.select(*self.columns, delivery).write.partitionBy("delivery").parquet(waiting)
-        files.make_folder(self.spark, self.inbox)
-        for name in files.list_names(self.spark, waiting):
+        rows.select(*self.columns, delivery).write.partitionBy("delivery").parquet(waiting.path)
+        for name in waiting.names():
             if name.startswith("delivery="):
-                files.move(self.spark, os.path.join(waiting, name), os.path.join(self.inbox, name))
+                waiting.move(name, inbox)
                 self.start().awaitTermination()
         return self.result()
 

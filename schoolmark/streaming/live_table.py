@@ -5,10 +5,11 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from schoolmark.operators.dedup import keep_last
 from schoolmark.operators.reshape import empty_frame
-from schoolmark.sources import files
+from schoolmark.sources.files import Folder
 
 
 class LiveTable:
@@ -23,7 +24,7 @@ class LiveTable:
     def __init__(
         self, spark: SparkSession, folder: str, schema: str, keys: Sequence[str], snapshot_every: int = 32
     ) -> None:
-        self.columns = empty_frame(spark, schema).columns
+        self.columns = StructType.fromDDL(schema).names
         self._spark = spark
         self._folder = folder
         self._schema = schema
@@ -58,12 +59,9 @@ class LiveTable:
         return reader.option("basePath", self._folder).parquet(*map(self._directory, since_snapshot))
 
     def _last_finished(self) -> int:
-        names = files.list_names(self._spark, self._folder)
-        started = sorted(int(name.removeprefix("batch=")) for name in names if name.startswith("batch="))
-        for batch_id in reversed(started):
-            if files.exists(self._spark, os.path.join(self._directory(batch_id), "_SUCCESS")):
-                return batch_id
-        return -1
+        folder = Folder(self._spark, self._folder)
+        started = [int(name.removeprefix("batch=")) for name in folder.names() if name.startswith("batch=")]
+        return next((n for n in sorted(started, reverse=True) if folder.contains(f"batch={n}/_SUCCESS")), -1)
 
     def _directory(self, batch_id: int) -> str:
         return os.path.join(self._folder, f"batch={batch_id}")
