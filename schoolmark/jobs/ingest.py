@@ -43,19 +43,17 @@ def load_star(
     run.write(warehouse.tables, tables)
     if not run.has_written(warehouse.tables, FACT_ANOMALY):
         warehouse.tables.replace(FACT_ANOMALY, empty_frame(warehouse.spark, FACT_ANOMALY_SCHEMA))
-    warehouse.set_status(
-        "ingest", finished=True, tables=[*tables, FACT_ANOMALY], year=rules.year, repair=rules.repair
-    )
+    warehouse.set_status("ingest", finished=True, tables=[*tables, FACT_ANOMALY], rules=_load_rules(rules))
     return open_star(warehouse, rules)
 
 
 def open_star(warehouse: Warehouse, rules: Rules = DEFAULT_RULES) -> StoredStar:
-    """The tables of the last ingest, provided that it finished and was made for the same year and repairs."""
+    """The tables of the last ingest, provided that it finished and was made under the same rules."""
     status = warehouse.status("ingest")
     if not status.get("finished"):
         raise WarehouseError(f"{warehouse.folder} holds no finished ingest")
-    if (status["year"], status["repair"]) != (rules.year, rules.repair):
-        raise WarehouseError(f"{warehouse.folder} was loaded with year={status['year']}, repair={status['repair']}")
+    if status["rules"] != _load_rules(rules):
+        raise WarehouseError(f"{warehouse.folder} was loaded with {status['rules']}")
     return StoredStar(warehouse.tables, status["tables"], rules)
 
 
@@ -81,3 +79,9 @@ def publish_rule_views(sheets: Sheets, warehouse: Warehouse, rules: Rules = DEFA
     """Load the star schema with its rated facts, publish the six rule views, and return their sizes."""
     published = publish_star(load_star(sheets, warehouse, rules, with_rated_facts=True))
     return table_sizes({name: warehouse.spark.sql(f"SELECT * FROM {name}") for name in published}, "view_name")
+
+
+def _load_rules(rules: Rules) -> str:
+    """The rules that shape the stored tables. The others apply only when the tables are read."""
+    fields = ("year", "first_rated_year", "first_scored_year", "min_group_size", "repair")
+    return ", ".join(f"{field}={getattr(rules, field)}" for field in fields)

@@ -1,24 +1,25 @@
 """Take in a batch of workbooks."""
 
 import os
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame
 
 from schoolmark.rules import DEFAULT_RULES, Rules
 from schoolmark.sources import layouts
 from schoolmark.sources.warehouse import TableStore, Warehouse
-from schoolmark.sources.workbooks import SECTION, Workbooks, unpack
+from schoolmark.sources.workbooks import SECTION, Workbooks, tabulate
 
 
 def stage_workbooks(
-    files: DataFrame, warehouse: Warehouse, rules: Rules = DEFAULT_RULES, with_rows: bool = True
+    files: DataFrame, warehouse: Warehouse, rules: Rules = DEFAULT_RULES, tables: Collection[str] | None = None
 ) -> Workbooks:
     """Unpack the files once into the warehouse's staging area, and quarantine those that are refused.
 
-    The result can be passed to `ingest` as its sheets. Without rows, it serves only to validate the files.
+    The result can be passed to `ingest` as its sheets. With no `tables`, the files are only validated.
     """
     staging = TableStore(warehouse.spark, os.path.join(warehouse.folder, "staging"), partition_by=SECTION)
-    staging.replace(layouts.WORKBOOK_FILES, unpack(files, rules, with_rows))
+    staging.replace(layouts.WORKBOOK_FILES, tabulate(files, rules, tables))
     workbooks = Workbooks(staging.read(layouts.WORKBOOK_FILES), rules)
     warehouse.quarantine.replace(layouts.WORKBOOK_FILES, workbooks.refused())
     return workbooks

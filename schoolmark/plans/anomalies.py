@@ -26,7 +26,8 @@ FACT_ANOMALY_SCHEMA = """
 
 def score_changes(school_history: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The rows of the school trend that have a change in score, from the first scored year on."""
-    trend = filter_period(school_trend(school_history), since=rules.first_scored_year)
+    # Earlier years have no scores, so leaving them out before the lookback changes no result.
+    trend = school_trend(filter_period(school_history, since=rules.first_scored_year))
     return drop_missing(trend, [CHANGE]).select(
         "school_code",
         "school_name",

@@ -9,23 +9,23 @@ from schoolmark.plans.reports import school_report
 from schoolmark.queries.support import scratch_warehouse
 from schoolmark.sources import layouts
 from schoolmark.sources.inputs import InputFolder
-from schoolmark.sources.workbooks import Workbooks, unpack
+from schoolmark.sources.workbooks import Workbooks, scan_cells, tabulate
 
 
 def workbook_validation(spark: SparkSession, folder: str) -> DataFrame:
     """Check each workbook for readability, known sheets and required columns, and quarantine the refused."""
-    workbooks = stage_workbooks(_files(spark, folder), scratch_warehouse(spark), with_rows=False)
+    workbooks = stage_workbooks(_files(spark, folder), scratch_warehouse(spark), tables=[])
     return workbooks.verdicts().select("file_id", "file_path", "file_status", "data_rows")
 
 
 def workbook_scan(spark: SparkSession, folder: str) -> DataFrame:
     """Every cell of the accepted workbooks' known sheets, with its position and kind."""
-    return Workbooks(unpack(_files(spark, folder))).cells()
+    return scan_cells(_files(spark, folder))
 
 
 def workbook_district_history(spark: SparkSession, folder: str) -> DataFrame:
     """One long history from district rating sheets whose year columns differ between files."""
-    ratings = Workbooks(unpack(_files(spark, folder))).district_ratings
+    ratings = Workbooks(tabulate(_files(spark, folder), tables=[layouts.DISTRICT_RATINGS])).district_ratings
     return drop_missing(ratings, ["district_code"]).select(
         "row_order.*", "header", "academic_year", "district_code", "district_name", "final_rating"
     )

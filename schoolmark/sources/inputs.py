@@ -17,9 +17,7 @@ from schoolmark.sources import layouts
 class Sheets(Protocol):
     """The four raw sheets of the star schema, wherever they were read from.
 
-    The rating columns of the district sheet differ between issues, so it comes with one row per rating:
-    `row_order`, `district_code`, `district_name`, `academic_year`, `final_rating`, and `is_annotated`,
-    which tells that the column's name went on after 'final rating', as with ratings carried over.
+    The rating columns of the district sheet differ between issues, so it comes as `dated_ratings` gives it.
     """
 
     detail: DataFrame
@@ -28,6 +26,22 @@ class Sheets(Protocol):
     district_ratings: DataFrame
 
 
+def dated_ratings(ratings: DataFrame, pattern: str) -> DataFrame:
+    """District ratings, one per row, with the year that `pattern` finds in their `header`.
+
+    `is_annotated` tells that the header goes on after the pattern, as it does for ratings carried over.
+    """
+    return ratings.select(
+        ROW_ORDER,
+        "header",
+        F.regexp_extract("header", pattern, 1).try_cast("int").alias("academic_year"),
+        F.col("district_number").alias("district_code"),
+        "district_name",
+        "final_rating",
+        (~F.col("header").rlike(pattern + r"\z")).alias("is_annotated"),
+    )
+
+
 class InputFolder:
     """A folder with one Parquet file or directory per input, called `<name>.parquet`.
 
@@ -67,15 +81,8 @@ class InputFolder:
     def district_ratings(self) -> DataFrame:
         pattern = layouts.RATING_COLUMN_PATTERN
         ids = [ROW_ORDER, "district_number", "district_name"]
-        cells = unpivot_by_pattern(self.table(layouts.DISTRICT_RATINGS), ids, pattern, "column", "rating")
-        return cells.select(
-            ROW_ORDER,
-            F.col("district_number").alias("district_code"),
-            "district_name",
-            F.regexp_extract("column", pattern, 1).try_cast("int").alias("academic_year"),
-            F.col("rating").alias("final_rating"),
-            (~F.col("column").rlike(pattern + r"\z")).alias("is_annotated"),
-        )
+        ratings = unpivot_by_pattern(self.table(layouts.DISTRICT_RATINGS), ids, pattern, "header", "final_rating")
+        return dated_ratings(ratings, pattern)
 
 
 class ReissueFolder(InputFolder):

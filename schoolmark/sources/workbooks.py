@@ -5,6 +5,7 @@ file. Whether a file is accepted and what kind a cell has are therefore plain co
 bytes to typed rows, no cell is shuffled.
 """
 
+from collections.abc import Collection, Iterable
 from functools import cached_property, partial
 
 from pyspark import cloudpickle
@@ -19,12 +20,13 @@ from schoolmark.operators.filters import all_of
 from schoolmark.operators.ordered import with_row_numbers
 from schoolmark.rules import DEFAULT_RULES, Rules
 from schoolmark.sources import layouts, xlsx
+from schoolmark.sources.inputs import dated_ratings
 
 cloudpickle.register_pickle_by_value(xlsx)
 
 ACCEPTED = "ok"
 
-# Unpacked records are stored by section: these two hold one record per file, the others a sheet's rows.
+# Records are stored by section: these two hold one record per file, and each table's holds its rows.
 SECTION = "section"
 ACCEPTED_FILES = "accepted_files"
 REFUSED_FILES = "refused_files"
@@ -43,47 +45,56 @@ def read_inbox(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def unpack(files: DataFrame, rules: Rules = DEFAULT_RULES, with_rows: bool = True) -> DataFrame:
-    """Unpack and judge a table or stream of files; `Workbooks` reads the resulting records.
+def scan_cells(files: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """One row per non-blank cell in the known sheets of the accepted files, with its position and kind."""
+    cell, position = F.col("cell"), ["file_id", "sheet_name", "sheet_row"]
+    return (
+        _unpack(files, rules)
+        .select("file_id", "sheet_name", "float_headers", F.inline("rows"))
+        .select(*position, "float_headers", F.explode("cells").alias("header", "cell"))
+        .select(
+            *position,
+            "header",
+            cell["text"].alias("cell_text"),
+            cell["number"].alias("cell_number"),
+            _kind(F.col("header"), cell).alias("cell_kind"),
+        )
+    )
+
 
-    Refused files keep their bytes and lose their rows; for accepted files it is the other way round.
+def tabulate(files: DataFrame, rules: Rules = DEFAULT_RULES, tables: Collection[str] | None = None) -> DataFrame:
+    """Turn a table or stream of files into the records that `Workbooks` reads.
+
+    There is a record per file, and one per row of an accepted file's sheets with the declared columns of
+    its table. All known sheets are validated, but `tables` can narrow those whose rows are wanted.
     """
-    sheets = layouts.sheet_layouts(rules)
-    header_rows = {sheet.sheet_name: sheet.header_row for sheet in sheets.values()}
-    files = _spread(files).select(
-        "file_id", "file_path", "modified_at", "file_bytes", F.length("file_bytes").alias("n_bytes")
-    )
-    records = files.mapInArrow(
-        partial(xlsx.unpack_batches, header_rows=header_rows, with_rows=with_rows),
-        StructType(files.schema.toNullable().fields + from_arrow_schema(xlsx.RECORD).fields),
-    )
 
-    accepted = F.col("file_status") == ACCEPTED
-    section = F.when(~accepted, REFUSED_FILES)
-    for table, sheet in sheets.items():
-        section = section.when(F.col("sheet_name") == sheet.sheet_name, table)
-    data_rows = F.aggregate(
-        F.map_values("profile"), F.lit(0).cast("long"), lambda total, sheet: total + sheet["data_rows"]
+    def typed(header: Column, cell: Column) -> Column:
+        return cells.make_cell(F.coalesce(cell["text"], cells.number_as_text(cell["number"])), _kind(header, cell))
+
+    columns = {}
+    for sheet in layouts.sheet_layouts(rules).values():
+        for column, header in sheet.headers.items():
+            cell = F.try_element_at("cells", F.lit(header))
+            columns[column] = cell if sheet.types[column] == cells.CELL_TYPE else cell["text"]
+    columns["rating_cells"] = F.when(
+        F.col(SECTION) == layouts.DISTRICT_RATINGS,
+        F.map_filter("cells", lambda header, _: header.rlike(layouts.RATING_HEADER_PATTERN)),
     )
     return (
-        records.withColumn("file_status", _file_status(list(sheets.values())))
-        .where(F.col("sheet_name").isNull() | accepted)
-        .withColumns(
-            {
-                "file_bytes": F.when(~accepted, F.col("file_bytes")),
-                "data_rows": F.when(accepted, data_rows),
-                "float_headers": _float_headers(F.try_element_at("profile", F.col("sheet_name"))),
-                SECTION: section.otherwise(ACCEPTED_FILES),
-            }
-        )
-        .drop("profile")
+        _unpack(files, rules, tables)
+        .select("*", F.inline_outer("rows"))
+        .withColumn("cells", F.transform_values("cells", typed))
+        .withColumns(columns)
+        .drop("sheet_name", "float_headers", "rows", "cells")
     )
 
 
 class Workbooks:
-    """Unpacked workbooks as verdicts, as cells, or as the four sheets pooled over all accepted files.
+    """Tabulated workbooks: the verdict on each file, and the four sheets pooled over the accepted ones.
 
-    Store the records first if more than one of these is needed, or the files are unpacked for each.
+    A row's `row_order` is its file's id and then its row number, so a later file revises an earlier one.
+    Store the records first if more than one part is needed, or the files are unpacked for each.
     """
 
     def __init__(self, records: DataFrame, rules: Rules = DEFAULT_RULES) -> None:
@@ -102,22 +113,6 @@ class Workbooks:
             "file_id", "file_path", "modified_at", "file_bytes", "file_status"
         )
 
-    def cells(self) -> DataFrame:
-        """One row per non-blank cell of the known sheets, with its position and kind."""
-        cell = F.col("cell")
-        position = ["file_id", "sheet_name", "sheet_row"]
-        return (
-            self._rows(*self._layouts)
-            .select(*position, "float_headers", F.explode("cells").alias("header", "cell"))
-            .select(
-                *position,
-                "header",
-                cell["text"].alias("cell_text"),
-                cell["number"].alias("cell_number"),
-                _kind(cell, F.col("header")).alias("cell_kind"),
-            )
-        )
-
     @cached_property
     def detail(self) -> DataFrame:
         return self._table(layouts.DETAIL)
@@ -132,44 +127,51 @@ class Workbooks:
 
     @cached_property
     def district_ratings(self) -> DataFrame:
-        """One row per rating as `Sheets` describes, plus the `header` that it stood under."""
-        pattern = layouts.RATING_HEADER_PATTERN
-        header = F.col("header")
-        return (
-            self._rows(layouts.DISTRICT_RATINGS)
-            .select(
-                _row_order(),
-                _as_text(_cell("DISTRICT_NUMBER")).alias("district_code"),
-                _as_text(_cell("DISTRICT_NAME")).alias("district_name"),
-                F.explode("cells").alias("header", "cell"),
-            )
-            .where(header.rlike(pattern))
-            .withColumns(
-                {
-                    "academic_year": F.regexp_extract(header, pattern, 1).try_cast("int"),
-                    "final_rating": _as_text(F.col("cell")),
-                    "is_annotated": ~header.rlike(pattern + r"\z"),
-                }
-            )
-            .drop("cell")
-        )
+        ratings = self._table(layouts.DISTRICT_RATINGS, F.explode("rating_cells").alias("header", "cell"))
+        return dated_ratings(ratings.withColumn("final_rating", F.col("cell.text")), layouts.RATING_HEADER_PATTERN)
 
     def _section(self, *sections: str) -> DataFrame:
         return self._records.where(F.col(SECTION).isin(*sections))
 
-    def _rows(self, *tables: str) -> DataFrame:
-        return self._section(*tables).select("file_id", "sheet_name", "float_headers", F.inline("rows"))
+    def _table(self, table: str, *extra: Column) -> DataFrame:
+        position = F.struct("file_id", "sheet_row").alias(ROW_ORDER)
+        return self._section(table).select(position, *self._layouts[table].headers, *extra)
 
-    def _table(self, table: str) -> DataFrame:
-        layout = self._layouts[table]
-        found = [_cell(header).alias(column) for column, header in layout.headers.items()]
-        typed = []
-        for column, header in layout.headers.items():
-            value = _as_text(F.col(column))
-            if layout.types[column] == cells.CELL_TYPE:
-                value = cells.make_cell(value, _kind(F.col(column), F.lit(header)))
-            typed.append(value.alias(column))
-        return self._rows(table).select(_row_order(), "float_headers", *found).select(ROW_ORDER, *typed)
+
+def _unpack(files: DataFrame, rules: Rules, tables: Collection[str] | None = None) -> DataFrame:
+    """Unpack and judge the files. Refused ones keep their bytes and lose their rows; accepted ones the reverse."""
+    sheets = layouts.sheet_layouts(rules)
+    unpack_batches = partial(
+        xlsx.unpack_batches,
+        header_rows={sheet.sheet_name: sheet.header_row for sheet in sheets.values()},
+        rows_of={sheets[table].sheet_name for table in (sheets if tables is None else tables)},
+    )
+    files = _spread(files).select(
+        "file_id", "file_path", "modified_at", "file_bytes", F.length("file_bytes").alias("n_bytes")
+    )
+    schema = StructType(files.schema.toNullable().fields + from_arrow_schema(xlsx.RECORD).fields)
+
+    accepted = F.col("file_status") == ACCEPTED
+    section = F.when(~accepted, REFUSED_FILES)
+    for table, sheet in sheets.items():
+        section = section.when(F.col("sheet_name") == sheet.sheet_name, table)
+    data_rows = F.aggregate(
+        F.map_values("profile"), F.lit(0).cast("long"), lambda total, sheet: total + sheet["data_rows"]
+    )
+    return (
+        files.mapInArrow(unpack_batches, schema)
+        .withColumn("file_status", _file_status(sheets.values()))
+        .where(F.col("sheet_name").isNull() | accepted)
+        .withColumns(
+            {
+                "file_bytes": F.when(~accepted, F.col("file_bytes")),
+                "data_rows": F.when(accepted, data_rows),
+                "float_headers": _float_headers(F.try_element_at("profile", F.col("sheet_name"))),
+                SECTION: section.otherwise(ACCEPTED_FILES),
+            }
+        )
+        .drop("profile")
+    )
 
 
 def _spread(files: DataFrame) -> DataFrame:
@@ -180,7 +182,7 @@ def _spread(files: DataFrame) -> DataFrame:
     return files
 
 
-def _file_status(sheets: list[layouts.SheetLayout]) -> Column:
+def _file_status(sheets: Iterable[layouts.SheetLayout]) -> Column:
     def is_complete(sheet: layouts.SheetLayout) -> Column:
         headers = F.try_element_at("profile", F.lit(sheet.sheet_name))["columns"]["header"]
         return headers.isNull() | (F.size(F.array_except(F.lit(sheet.required_headers), headers)) == 0)
@@ -204,19 +206,7 @@ def _float_headers(sheet: Column) -> Column:
     return floats["header"]
 
 
-def _row_order() -> Column:
-    return F.struct("file_id", "sheet_row").alias(ROW_ORDER)
-
-
-def _cell(header: str) -> Column:
-    return F.try_element_at("cells", F.lit(header))
-
-
-def _as_text(cell: Column) -> Column:
-    return F.coalesce(cell["text"], cells.number_as_text(cell["number"]))
-
-
-def _kind(cell: Column, header: Column) -> Column:
+def _kind(header: Column, cell: Column) -> Column:
     number = cell["number"]
     is_float = (number != F.rint(number)) | F.array_contains("float_headers", header)
     return F.when(number.isNull(), cells.TEXT).when(is_float, cells.FLOAT).otherwise(cells.INT)

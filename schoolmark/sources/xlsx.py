@@ -7,52 +7,50 @@ import io
 import math
 import posixpath
 import re
-import zipfile
 import zlib
 from collections import Counter
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Collection, Iterable, Iterator, Mapping
+from functools import cache
 from itertools import islice
-from xml.etree import ElementTree
-from xml.etree.ElementTree import Element
+from xml.etree.ElementTree import Element, ParseError, TreeBuilder, XMLParser
+from zipfile import BadZipFile, ZipFile
 
 import pyarrow as pa
 
 ROWS_PER_CHUNK = 2_000
 BYTES_PER_BATCH = 8 << 20
+BYTES_PER_READ = 32 << 10
 
 _CELL = pa.struct([("text", pa.string()), ("number", pa.float64())])
 _ROWS = pa.list_(pa.struct([("sheet_row", pa.int32()), ("cells", pa.map_(pa.string(), _CELL))]))
 _COLUMN = pa.struct([("header", pa.string()), ("texts", pa.int64()), ("wholes", pa.int64())])
-_SHEET = pa.struct([("data_rows", pa.int64()), ("columns", pa.list_(_COLUMN))])
+_PROFILE = pa.map_(pa.string(), pa.struct([("data_rows", pa.int64()), ("columns", pa.list_(_COLUMN))]))
 
 # A file gives one record without a sheet name, then one per chunk of a sheet's rows. All of them carry the
 # profile of the whole file, which is null if it is unreadable, so Spark can judge each record on its own.
-RECORD = pa.schema([("profile", pa.map_(pa.string(), _SHEET)), ("sheet_name", pa.string()), ("rows", _ROWS)])
-
-_DAMAGE = (
-    zipfile.BadZipFile,
-    zlib.error,
-    ElementTree.ParseError,
-    EOFError,
-    LookupError,
-    OSError,
-    OverflowError,
-    RuntimeError,
-    ValueError,
-)
-_ESCAPED_CHARACTER = re.compile(r"_x(?![Dd][89A-Fa-f])([0-9A-Fa-f]{4})_")
+RECORD = pa.schema([("profile", _PROFILE), ("sheet_name", pa.string()), ("rows", _ROWS)])
+
+# What a damaged or encrypted archive, malformed XML or a dangling reference can raise.
+_DAMAGE = (BadZipFile, zlib.error, ParseError, EOFError, OSError, RuntimeError, LookupError, ValueError)
+
+# XLSX writes control characters as _x000D_ and the like. Surrogates are no characters and stay as they are.
+_ESCAPE = re.compile(r"_x(?![Dd][89A-Fa-f])([0-9A-Fa-f]{4})_")
 
 Value = str | float
+Row = tuple[int, dict[int, Value]]
 
 
 def unpack_batches(
-    batches: Iterable[pa.RecordBatch], header_rows: Mapping[str, int], with_rows: bool
+    batches: Iterable[pa.RecordBatch], header_rows: Mapping[str, int], rows_of: Collection[str]
 ) -> Iterator[pa.RecordBatch]:
-    """For `mapInArrow`: each file's columns and those of `RECORD`. Only its first record keeps the bytes."""
+    """For `mapInArrow`: profile the sheets in `header_rows`, and give the rows of those in `rows_of`.
+
+    Records have the file's own columns and those of `RECORD`. Only a file's first record keeps its bytes.
+    """
     pending, size = [], 0
     for batch in batches:
         for position in range(batch.num_rows):
-            for record in _records(batch.slice(position, 1), header_rows, with_rows):
+            for record in _records(batch.slice(position, 1), header_rows, rows_of):
                 pending.append(record)
                 size += record.nbytes
                 if size >= BYTES_PER_BATCH:
@@ -62,72 +60,69 @@ def unpack_batches(
         yield pa.concat_batches(pending)
 
 
-def _records(file: pa.RecordBatch, header_rows: Mapping[str, int], with_rows: bool) -> Iterator[pa.RecordBatch]:
+def _records(
+    file: pa.RecordBatch, header_rows: Mapping[str, int], rows_of: Collection[str]
+) -> Iterator[pa.RecordBatch]:
     profile, chunks = {}, []
     try:
         for name, rows in _sheets(file["file_bytes"][0].as_py() or b"", header_rows):
-            profile[name], sheet_chunks = _tabulate(rows, header_rows[name], with_rows)
+            profile[name], sheet_chunks = _under_headers(rows, header_rows[name], name in rows_of)
             chunks += [(name, chunk) for chunk in sheet_chunks]
     except _DAMAGE:
         profile, chunks = None, []
 
-    columns = dict(zip(file.schema.names, file.columns, strict=True))
-    columns["profile"] = pa.array([profile], RECORD.field("profile").type)
+    columns = dict(zip(file.schema.names, file.columns, strict=True), profile=pa.array([profile], _PROFILE))
     for name, chunk in [(None, pa.nulls(1, _ROWS)), *chunks]:
         yield pa.record_batch(columns | {"sheet_name": pa.array([name], pa.string()), "rows": chunk})
         columns["file_bytes"] = pa.nulls(1, file["file_bytes"].type)
 
 
-def _tabulate(
-    rows: Iterable[tuple[int, dict[int, Value]]], header_row: int, with_rows: bool
-) -> tuple[tuple, list[pa.Array]]:
+def _under_headers(rows: Iterable[Row], header_row: int, keep_rows: bool) -> tuple[tuple, list[pa.Array]]:
     """Key a sheet's cells by header. Returns its profile, and its rows packed into compact chunks."""
-    headers: dict[int, str] = {}
-    leftmost: dict[str, int] = {}
-    texts: Counter[str] = Counter()
-    wholes: Counter[str] = Counter()
-
-    def counted(header: str, value: Value) -> tuple[str, tuple]:
-        if isinstance(value, str):
-            texts[header] += 1
-            return header, (value, None)
-        wholes[header] += value.is_integer()
-        return header, (None, value)
+    headed, leftmost, texts, wholes = set(), {}, Counter(), Counter()
 
     def data_rows() -> Iterator[tuple[int, list]]:
         for number, values in rows:
             if number == header_row:
+                headed.update(values)
                 for column, value in sorted(values.items()):
-                    headers[column] = value if isinstance(value, str) else repr(value).removesuffix(".0")
-                    leftmost.setdefault(headers[column], column)
-            elif number > header_row and not headers.keys().isdisjoint(values):
-                yield number, [counted(header, values[at]) for header, at in leftmost.items() if at in values]
+                    leftmost.setdefault(value if isinstance(value, str) else f"{value:.15g}", column)
+            elif number > header_row and not headed.isdisjoint(values):
+                cells = [
+                    (header, (value, None) if isinstance(value, str) else (None, value))
+                    for header, column in leftmost.items()
+                    if (value := values.get(column)) is not None
+                ]
+                yield number, cells
 
     count, chunks, remaining = 0, [], data_rows()
     while chunk := list(islice(remaining, ROWS_PER_CHUNK)):
+        cells = [cell for _, row in chunk for cell in row]
+        texts.update([header for header, (text, _) in cells if text])
+        wholes.update([header for header, (text, number) in cells if not text and number.is_integer()])
         count += len(chunk)
-        if with_rows:
+        if keep_rows:
             chunks.append(pa.array([chunk], _ROWS))
     return (count, [(header, texts[header], wholes[header]) for header in leftmost]), chunks
 
 
-def _sheets(content: bytes, wanted: Mapping[str, int]) -> Iterator[tuple[str, Iterator]]:
+def _sheets(content: bytes, wanted: Collection[str]) -> Iterator[tuple[str, Iterator[Row]]]:
     """The rows of each wanted sheet. Other sheets are only checked to be present and well-formed."""
-    with zipfile.ZipFile(io.BytesIO(content)) as archive:
+    with ZipFile(io.BytesIO(content)) as archive:
         book = dict(_links(archive, "").values())["officeDocument"]
         links = _links(archive, book)
         strings_part = dict(links.values()).get("sharedStrings")
-        strings = [_text(item) for item in _elements(archive, strings_part, "si")] if strings_part else []
-        for sheet in _elements(archive, book, "sheet"):
-            attributes = {_local_name(key): value for key, value in sheet.items()}
-            rows = _elements(archive, links[attributes["id"]][1], "row")
+        strings = [_text(item) for item in _children(archive, strings_part)] if strings_part else []
+        for sheet in _children(archive, book, "{*}sheets"):
+            attributes = {key.rpartition("}")[2]: value for key, value in sheet.items()}
+            rows = _children(archive, links[attributes["id"]][1], "{*}sheetData")
             if attributes["name"] in wanted:
                 yield attributes["name"], _values(rows, strings)
             for _ in rows:
                 pass
 
 
-def _links(archive: zipfile.ZipFile, part: str) -> dict[str, tuple[str, str]]:
+def _links(archive: ZipFile, part: str) -> dict[str, tuple[str, str]]:
     """The type and path of each part that `part` refers to, by relationship id."""
     folder, name = posixpath.split(part)
     return {
@@ -135,61 +130,65 @@ def _links(archive: zipfile.ZipFile, part: str) -> dict[str, tuple[str, str]]:
             posixpath.basename(link.attrib["Type"]),
             posixpath.normpath(posixpath.join(folder, link.attrib["Target"])).lstrip("/"),
         )
-        for link in _elements(archive, posixpath.join(folder, "_rels", f"{name}.rels"), "Relationship")
+        for link in _children(archive, posixpath.join(folder, "_rels", f"{name}.rels"))
     }
 
 
-def _elements(archive: zipfile.ZipFile, part: str, name: str) -> Iterator[Element]:
+def _children(archive: ZipFile, part: str, path: str = ".") -> Iterator[Element]:
+    """Stream the children of the element at `path`. Unlike `iterparse`, this runs no Python per tag."""
+    builder = TreeBuilder()
+    document = builder.start("document", {})
+    parser = XMLParser(target=builder)
     with archive.open(part) as stream:
-        for _, element in ElementTree.iterparse(stream):
-            if _local_name(element.tag) == name:
-                yield element
-                element.clear()
-
-
-def _values(rows: Iterable[Element], strings: list[str]) -> Iterator[tuple[int, dict[int, Value]]]:
-    """Each row's number and non-blank values by column. Without a reference, an element is the next one."""
-    number = 0
+        while block := stream.read(BYTES_PER_READ):
+            parser.feed(block)
+            for parent in document.findall(f"*/{path}"):
+                # The last child may still be open.
+                yield from parent[:-1]
+                del parent[:-1]
+    parser.close()
+    yield from document.findall(f"*/{path}/*")
+
+
+def _values(rows: Iterable[Element], strings: list[str]) -> Iterator[Row]:
+    """Each row's number and non-blank values by column. Without an address, an element is the next one."""
+    number, column_number = 0, cache(_column_number)
     for row in rows:
         number = int(row.get("r") or number + 1)
-        column, values = 0, {}
+        if not 0 < number < 2**31:
+            raise ValueError(f"There is no row {number}")
+        column, values, value_tag = 0, {}, row.tag.removesuffix("row") + "v"
         for cell in row:
-            reference = cell.get("r")
-            column = _column_number(reference.rstrip("0123456789")) if reference else column + 1
-            if (value := _value(cell, strings)) != "":
+            address, cell_type, stored = cell.get("r"), cell.get("t", "n"), cell.findtext(value_tag)
+            column = column_number(address.rstrip("0123456789")) if address else column + 1
+            if cell_type == "inlineStr":
+                value = "".join(map(_text, cell))
+            elif not stored or cell_type == "e":
+                continue
+            elif cell_type == "s":
+                value = strings[int(stored)]
+            elif cell_type not in ("n", "b"):
+                value = _unescape(stored)
+            elif not math.isfinite(value := float(stored)):
+                continue
+            if value != "":
                 values[column] = value
         yield number, values
 
 
-def _value(cell: Element, strings: list[str]) -> Value:
-    """A cell's stored value; empty text if it is blank or an error."""
-    cell_type = cell.get("t", "n")
-    for child in cell:
-        name = _local_name(child.tag)
-        if name == "is":
-            return _text(child)
-        if name == "v" and child.text and cell_type != "e":
-            if cell_type == "s":
-                return strings[int(child.text)]
-            if cell_type not in ("n", "b"):
-                return _unescape(child.text)
-            if math.isfinite(number := float(child.text)):
-                return number
-    return ""
-
-
 def _text(item: Element) -> str:
     """A string with its runs joined, less any phonetic guides."""
-    runs = [item, *[child for child in item if _local_name(child.tag) == "r"]]
-    return _unescape("".join(t.text or "" for run in runs for t in run if _local_name(t.tag) == "t"))
+    text = ""
+    for child in item:
+        if child.tag.endswith("}t"):
+            text += _unescape(child.text or "")
+        elif child.tag.endswith("}r"):
+            text += _text(child)
+    return text
 
 
 def _unescape(text: str) -> str:
-    return _ESCAPED_CHARACTER.sub(lambda match: chr(int(match[1], 16)), text) if "_x" in text else text
-
-
-def _local_name(tag: str) -> str:
-    return tag.rpartition("}")[2]
+    return _ESCAPE.sub(lambda match: chr(int(match[1], 16)), text) if "_x" in text else text
 
 
 def _column_number(letters: str) -> int:

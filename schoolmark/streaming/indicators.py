@@ -6,17 +6,17 @@ district, and a batch emits only those that it touched.
 
 from functools import cached_property, partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from schoolmark import labels
-from schoolmark.functions.flags import large_gap_flag
 from schoolmark.operators.cleaning import clean_percent
 from schoolmark.operators.dedup import ROW_ORDER, earliest
 from schoolmark.operators.filters import filter_subgroups, matches, school_rows
-from schoolmark.operators.reshape import one_row_each
 from schoolmark.plans import facts
+from schoolmark.plans.equity import gap_flags
+from schoolmark.rules import GapGroup
 from schoolmark.sources import layouts
 from schoolmark.streaming.job import StreamJob
 from schoolmark.streaming.live_table import LiveTable
@@ -79,26 +79,38 @@ class EquityAlertStream(StreamJob):
 
     @cached_property
     def table(self) -> LiveTable:
-        schema = "school_code string, subgroup string, ach_all double, ach_subgroup double, ach_gap double"
-        return LiveTable(self.spark, self.path("alerts"), schema, ["school_code", "subgroup"])
+        alert = "struct<subgroup: string, ach_all: double, ach_subgroup: double, ach_gap: double>"
+        schema = f"school_code string, alerts array<{alert}>"
+        return LiveTable(self.spark, self.path("alerts"), schema, ["school_code"])
 
     def writer(self, rows: DataFrame) -> DataStreamWriter:
         groups = self.rules.gap_groups
-        scores = {"ach_all": labels.ALL_STUDENTS} | {group.score_column: group.subcategory for group in groups}
+        scores = {"ach_all": labels.ALL_STUDENTS}
+        scores |= {group.score_column: group.subcategory for group in groups}
+        first_cells = [
+            earliest("pct_pts_earn", matches(subcategory=subcategory)).alias(score)
+            for score, subcategory in scores.items()
+        ]
         schools = (
             filter_subgroups(school_rows(rows), scores.values(), [labels.ACHIEVEMENT])
             .groupBy(F.col("sch_number").alias("school_code"))
-            .agg(*[earliest("pct_pts_earn", matches(subcategory=label)).alias(name) for name, label in scores.items()])
+            .agg(*first_cells)
+            .transform(clean_percent, scores, self.rules.repair)
+            .transform(gap_flags, self.rules)
+            .withColumn("alerts", F.array_compact(F.array(*map(_alert, groups))))
         )
-        gaps = clean_percent(schools, scores, self.rules.repair).select(
-            "school_code",
-            "ach_all",
-            one_row_each({"subgroup": group.subcategory, "ach_subgroup": F.col(group.score_column)} for group in groups),
-        ).withColumn("ach_gap", F.col("ach_all") - F.col("ach_subgroup"))
-
-        limits = {group.subcategory: group.gap_limit for group in groups}
-        is_small = large_gap_flag(F.col("subgroup"), F.col("ach_gap"), limits) == 0
-        return gaps.writeStream.outputMode("update").foreachBatch(partial(self.table.upsert, remove=is_small))
+        replace_alerts = partial(self.table.upsert, remove=F.size("alerts") == 0)
+        return schools.writeStream.outputMode("update").foreachBatch(replace_alerts)
 
     def result(self) -> DataFrame:
-        return self.table.read()
+        return self.table.read().select("school_code", F.inline("alerts"))
+
+
+def _alert(group: GapGroup) -> Column:
+    details = F.struct(
+        F.lit(group.subcategory).alias("subgroup"),
+        "ach_all",
+        F.col(group.score_column).alias("ach_subgroup"),
+        F.col(group.gap_column).alias("ach_gap"),
+    )
+    return F.when(F.col(group.flag_column) == 1, details)

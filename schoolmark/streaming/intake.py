@@ -7,7 +7,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from schoolmark.operators.reshape import empty_frame
 from schoolmark.sources import layouts
 from schoolmark.sources.files import Folder
-from schoolmark.sources.workbooks import SECTION, Workbooks, unpack
+from schoolmark.sources.workbooks import SECTION, Workbooks, tabulate
 from schoolmark.streaming.job import StreamJob
 
 _SECONDS_PER_DAY = 24 * 60 * 60
@@ -23,12 +23,12 @@ class WorkbookIntakeStream(StreamJob):
     source = layouts.WORKBOOK_FILES
 
     def writer(self, rows: DataFrame) -> DataStreamWriter:
-        records = unpack(rows, self.rules)
+        records = tabulate(rows, self.rules)
         return records.writeStream.format("parquet").partitionBy(SECTION).option("path", self.path("staged"))
 
     def workbooks(self) -> Workbooks:
         """Everything that has arrived so far; it can be passed to `ingest` as its sheets."""
-        records = unpack(empty_frame(self.spark, self.schema), self.rules)
+        records = tabulate(empty_frame(self.spark, self.schema), self.rules)
         if Folder(self.spark, self.folder).contains("staged"):
             records = self.spark.read.schema(records.schema).parquet(self.path("staged"))
         return Workbooks(records, self.rules)

@@ -14,7 +14,7 @@ from schoolmark.jobs.intake import stage_workbooks
 from schoolmark.queries import workbooks as queries
 from schoolmark.queries.support import sql_definition
 from schoolmark.sources import layouts, xlsx
-from schoolmark.sources.workbooks import Workbooks, unpack
+from schoolmark.sources.workbooks import scan_cells
 from tests.helpers import assert_same_rows, duck, rows_of, sheet, write_inputs
 from tests.workbook_builder import inbox_rows, workbook, zipped
 
@@ -24,8 +24,8 @@ CODES = ["DISTRICT_NUMBER", "SCHOOL_NUMBER"]
 
 
 @pytest.fixture
-def unpacked(spark):
-    return lambda *contents: Workbooks(unpack(sheet(spark, layouts.WORKBOOK_FILES, inbox_rows(*contents))))
+def cells_of(spark):
+    return lambda content: scan_cells(sheet(spark, layouts.WORKBOOK_FILES, inbox_rows(content)))
 
 
 def detail_workbook(*rows):
@@ -63,10 +63,10 @@ def test_every_file_gets_a_verdict_and_refused_ones_are_kept(spark, warehouse):
     assert [row[1:] for row in rows_of(staged.verdicts(), "file_id", "file_status", "data_rows")] == [file[1:] for file in files]
     refused = warehouse.quarantine.read(layouts.WORKBOOK_FILES).select("file_bytes", "file_status")
     assert_same_rows(refused, [file[:2] for file in files[3:]])
-    assert {row.file_id for row in staged.cells().collect()} == {1, 2}
+    assert rows_of(staged.school_ratings, "row_order.*", "district_number") == [(1, 2, "1"), (1, 5, "x")]
 
 
-def test_every_way_to_store_a_cell(unpacked):
+def test_every_way_to_store_a_cell(cells_of):
     strings = "".join(f"<si><t>{text}</t></si>" for text in CODES) + (
         '<si><r><t xml:space="preserve">two </t></r><r><rPr><i/></rPr><t>runs</t></r><rPh><t>guide</t></rPh></si>'
         "<si><t>a_x000D_b_x005F_x0041_</t></si><si><t/></si>"
@@ -84,15 +84,15 @@ def test_every_way_to_store_a_cell(unpacked):
     header = '<c t="s"><v>0</v></c><c t="s"><v>1</v></c>'
     content = workbook({SCHOOLS: "".join(f"<row>{cells}</row>" for cells in [header, *stored, *blank])}, strings)
 
-    found = rows_of(unpacked(content).cells(), "sheet_row", "cell_text", "cell_number", "cell_kind")
+    found = rows_of(cells_of(content), "sheet_row", "cell_text", "cell_number", "cell_kind")
 
     assert found == [(row, *cell) for row, cell in enumerate(stored.values(), start=2)]
 
 
-def test_a_numeric_column_with_a_fraction_or_a_gap_is_all_floats(unpacked):
+def test_a_numeric_column_with_a_fraction_or_a_gap_is_all_floats(cells_of):
     rows = [[*CODES, "fraction", "gap", "mixed", "gap"], [1, 1, 1, 1, 1, 5], [], [2, None, 0.5, None, "-", 5]]
 
-    found = unpacked(workbook({SCHOOLS: rows})).cells().where("sheet_row = 2")
+    found = cells_of(workbook({SCHOOLS: rows})).where("sheet_row = 2")
 
     assert dict(rows_of(found, "header", "cell_kind")) == {
         "DISTRICT_NUMBER": "int",
@@ -103,10 +103,10 @@ def test_a_numeric_column_with_a_fraction_or_a_gap_is_all_floats(unpacked):
     }
 
 
-def test_a_long_sheet_is_judged_as_a_whole(unpacked):
+def test_a_long_sheet_is_judged_as_a_whole(cells_of):
     rows = [[1, number] for number in range(2 * xlsx.ROWS_PER_CHUNK)]
 
-    cells = unpacked(workbook({SCHOOLS: [CODES, *rows, [0.5, 1]]})).cells()
+    cells = cells_of(workbook({SCHOOLS: [CODES, *rows, [0.5, 1]]}))
 
     assert rows_of(cells.groupBy("header", "cell_kind").count()) == [
         ("DISTRICT_NUMBER", "float", len(rows) + 1),
