@@ -2,7 +2,7 @@
 
 import argparse
 from argparse import Namespace
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -52,7 +52,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     if options.output is None:
         result.show(options.show, truncate=60)
     elif options.format == "csv":
-        csv_export(result, options.output, mode="errorifexists")
+        csv_export(result, options.output)
     else:
         result.write.parquet(options.output)
 
@@ -143,7 +143,7 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="schoolmark", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
-    def command(name: str, run: object, *locations: str) -> argparse.ArgumentParser:
+    def command(name: str, run: Callable[..., DataFrame], *locations: str) -> argparse.ArgumentParser:
         added = commands.add_parser(name, parents=[common], help=run.__doc__, description=run.__doc__)
         added.set_defaults(run=run)
         for location in locations:

@@ -6,7 +6,6 @@ from schoolmark.jobs.ingest import FACT_ANOMALY, open_star
 from schoolmark.jobs.run import Run
 from schoolmark.operators.filters import filter_year
 from schoolmark.plans import anomalies, equity, reports, trends
-from schoolmark.plans.star import Star
 from schoolmark.rules import DEFAULT_RULES, Rules
 from schoolmark.session import cut_lineage
 from schoolmark.sources.warehouse import Warehouse
@@ -40,8 +39,28 @@ def analyze(warehouse: Warehouse, rules: Rules = DEFAULT_RULES, run: Run | None
         run.write(warehouse.tables, {FACT_ANOMALY: anomalies.fact_anomaly(changes, rules)})
 
     names = export_names(rules)
-    built = _reports(star)
-    run.write(warehouse.exports, {names[report]: rows for report, rows in built.items()})
+
+    def export(**built: DataFrame) -> None:
+        run.write(warehouse.exports, {names[report]: rows for report, rows in built.items()})
+
+    flagged = reports.anomaly_report(star)
+    export(
+        tier_distribution=trends.tier_distribution(star.school_history, rules),
+        school_report=reports.school_report(star),
+        district_report=reports.district_report(star),
+        ratings_report=reports.ratings_report(star),
+        anomaly_report=flagged,
+        equity_report=reports.equity_report(star),
+        quality_report=reports.quality_report(star),
+    )
+
+    # Reading two exports back spares their joins. A school always has a district, so blank was empty text.
+    schools = warehouse.exports.read(names["school_report"]).fillna({"district_code": ""})
+    gaps = warehouse.exports.read(names["equity_report"])
+    export(
+        equity_analysis=reports.equity_analysis(gaps),
+        summary_stats=reports.summary_stats(schools, flagged, gaps, rules).toDF(*SUMMARY_HEADER),
+    )
     return warehouse.exports.sizes(names.values(), "export_name")
 
 
@@ -61,20 +80,3 @@ def export_charts(warehouse: Warehouse, rules: Rules = DEFAULT_RULES) -> DataFra
     }
     Run().write(warehouse.exports, charts)
     return warehouse.exports.sizes(charts, "export_name")
-
-
-def _reports(star: Star) -> dict[str, DataFrame]:
-    schools = reports.school_report(star)
-    flagged = reports.anomaly_report(star)
-    gaps = reports.equity_report(star)
-    return {
-        "tier_distribution": trends.tier_distribution(star.school_history, star.rules),
-        "equity_analysis": reports.equity_analysis(gaps),
-        "school_report": schools,
-        "district_report": reports.district_report(star),
-        "ratings_report": reports.ratings_report(star),
-        "anomaly_report": flagged,
-        "equity_report": gaps,
-        "quality_report": reports.quality_report(star),
-        "summary_stats": reports.summary_stats(schools, flagged, gaps, star.rules).toDF(*SUMMARY_HEADER),
-    }

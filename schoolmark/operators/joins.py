@@ -9,6 +9,7 @@ from schoolmark.operators.filters import drop_missing
 from schoolmark.session import cut_lineage
 
 MAX_BROADCAST_ROWS = 10_000
+SALTS = 4096
 
 
 def broadcast_if_small(table: DataFrame) -> DataFrame:
@@ -35,3 +36,15 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
     left = rows.withColumn("_key", packed)
     right = drop_missing(table, keys).withColumn("_key", packed).drop(*keys)
     return left.join(right, "_key", how).drop("_key")
+
+
+def fan_out(rows: DataFrame, matches: DataFrame, keys: Sequence[str], spread_by: str) -> DataFrame:
+    """Left-join `rows`, which are unique on the keys, to any number of `matches` each.
+
+    Adaptive execution cannot split the right side of a left join, so this one is salted by the column
+    `spread_by`, which tells a key's matches apart and is not returned. A row is copied only to the salts
+    that its own matches have, which for most rows is one.
+    """
+    salted = matches.withColumn("_salt", F.pmod(F.xxhash64(spread_by), F.lit(SALTS))).drop(spread_by)
+    copies = rows.join(salted.select(*keys, "_salt").distinct(), list(keys), "left")
+    return copies.join(salted, [*keys, "_salt"], "left").drop("_salt")

@@ -84,7 +84,7 @@ def histogram(rows: DataFrame, value: str, bins: int) -> DataFrame:
     if low == high:
         low, high = (low or 0.0) - 0.5, (high or 0.0) + 0.5
 
-    index = F.least(F.floor(settled(bins * (number - low) / (high - low))), F.lit(bins - 1))
+    index = F.least(F.floor(settled(F.try_divide(bins * (number - low), F.lit(high - low)))), F.lit(bins - 1))
     counts = values.groupBy(index.alias("id")).count()
     width = (high - low) / bins
     return numbers.join(counts, "id", "left").select(

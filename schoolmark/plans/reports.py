@@ -9,12 +9,14 @@ from schoolmark import labels
 from schoolmark.functions.numeric import fraction_to_percent
 from schoolmark.functions.tiers import tier_bucket
 from schoolmark.operators.filters import drop_missing, filter_flagged, filter_period, filter_year, matches
+from schoolmark.operators.joins import fan_out
 from schoolmark.operators.reshape import union_all
 from schoolmark.plans.equity import equity_gaps
 from schoolmark.plans.quality import data_quality
 from schoolmark.plans.scorecards import school_performance, with_district_name
 from schoolmark.plans.star import Star
 from schoolmark.rules import DEFAULT_RULES, Rules
+from schoolmark.session import cut_lineage
 from schoolmark.sources.layouts import DEMOGRAPHICS
 
 
@@ -59,8 +61,10 @@ def district_report(star: Star) -> DataFrame:
             "district_code",
             F.col("final_rating").alias("district_rating"),
             F.col("pct_pts_earned").alias("composite_score"),
+            F.monotonically_increasing_id().alias("copy"),
         )
-        rated = districts.join(ratings, "district_code", "left")
+        # Repeated ratings differ in nothing but the number just given to them, which the checkpoint fixes.
+        rated = fan_out(districts, cut_lineage(ratings), ["district_code"], spread_by="copy")
     return rated.select(
         "district_code",
         "district_name",

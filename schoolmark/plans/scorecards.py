@@ -1,6 +1,6 @@
 """Scorecards of schools and districts: their measures together with names, ratings and tiers."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from schoolmark import labels
@@ -8,7 +8,7 @@ from schoolmark.functions import flags
 from schoolmark.functions.numeric import fraction_to_percent, one_decimal, percent_of
 from schoolmark.functions.tiers import COUNT_COLUMNS, mentions, tier_label, tier_rank
 from schoolmark.operators.filters import filter_year, matches
-from schoolmark.operators.joins import lookup
+from schoolmark.operators.joins import fan_out, lookup
 from schoolmark.plans.facts import COMPOSITE, PERFORMANCE_KEY
 from schoolmark.plans.history import SCHOOL_YEAR
 from schoolmark.plans.star import Star
@@ -56,35 +56,21 @@ def school_performance(star: Star) -> DataFrame:
 
     Without the repairs, the rating's district is ignored, so a school rated under two appears twice.
     """
-    keys = SCHOOL_YEAR if star.rules.repair else PERFORMANCE_KEY
+    schools = join_dimensions(star.fact_performance, star)
     ratings = filter_year(star.school_history, star.rules.year).select(
-        *keys, "final_rating", F.col("pct_pts_earned").alias("rot_pct_pts_earned")
-    )
-    rating = "final_rating"
-    return (
-        join_dimensions(star.fact_performance, star)
-        .join(ratings, list(keys), "left")
-        .select(
-            *_SCORECARD,
-            rating,
-            "rot_pct_pts_earned",
-            tier_label(rating).alias("performance_tier"),
-            tier_rank(rating).alias("tier_rank"),
-            "n_size_flag",
-        )
+        *SCHOOL_YEAR, "final_rating", F.col("pct_pts_earned").alias("rot_pct_pts_earned")
     )
+    if star.rules.repair:
+        rated = schools.join(ratings, list(SCHOOL_YEAR), "left")
+    else:
+        rated = fan_out(schools, ratings, PERFORMANCE_KEY, spread_by="district_code")
+    return rated.select(*_SCORECARD, "final_rating", "rot_pct_pts_earned", *_tier("final_rating"), "n_size_flag")
 
 
 def school_performance_stored_rating(star: Star) -> DataFrame:
     """The scorecard with the rating stored on the repaired fact, and so exactly one row per school."""
-    rating = "rating_final"
-    return join_dimensions(star.fact_performance_repaired, star).select(
-        *_SCORECARD,
-        rating,
-        tier_label(rating).alias("performance_tier"),
-        tier_rank(rating).alias("tier_rank"),
-        "n_size_flag",
-    )
+    schools = join_dimensions(star.fact_performance_repaired, star)
+    return schools.select(*_SCORECARD, "rating_final", *_tier("rating_final"), "n_size_flag")
 
 
 def indicator_breakdown(star: Star) -> DataFrame:
@@ -145,3 +131,7 @@ def district_summary(star: Star) -> DataFrame:
             one_decimal(at_performance).alias("pct_schools_at_performance"),
         )
     )
+
+
+def _tier(rating: str) -> list[Column]:
+    return [tier_label(rating).alias("performance_tier"), tier_rank(rating).alias("tier_rank")]

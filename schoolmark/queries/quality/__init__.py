@@ -14,7 +14,7 @@ def data_quality(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def rating_tiers(spark: SparkSession, folder: str) -> DataFrame:
-    """Every rating text in use and the tier that it is given, for a review of the tier rules."""
+    """Every rating text in use and the tier that it is given, to check the tier rules against."""
     inputs = InputFolder(spark, folder)
     sheets = [history.unpivot_school_ratings(inputs.school_ratings), inputs.district_ratings]
     return quality.rating_tiers(union_all(ratings.select("final_rating") for ratings in sheets))

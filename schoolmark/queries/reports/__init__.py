@@ -60,7 +60,9 @@ def quality_report(spark: SparkSession, folder: str) -> DataFrame:
 def summary_stats(spark: SparkSession, folder: str) -> DataFrame:
     """Export the twelve headline findings."""
     star = SheetStar.open(spark, folder)
-    findings = reports.summary_stats(reports.school_report(star), reports.anomaly_report(star), reports.equity_report(star))
+    findings = reports.summary_stats(
+        reports.school_report(star), reports.anomaly_report(star), reports.equity_report(star)
+    )
     return _exported("summary_stats", findings, SUMMARY_HEADER)
 
 

@@ -30,7 +30,7 @@ _INFERABLE = {
 }
 
 
-def csv_export(rows: DataFrame, path: str, mode: str = "overwrite") -> None:
+def csv_export(rows: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Write an export: a folder of files with a header each. Null and empty text are both blank."""
     rows.write.mode(mode).options(**_DIALECT, emptyValue="", maxRecordsPerFile=ROWS_PER_FILE).csv(path)
 

@@ -32,6 +32,9 @@ class Folder:
         if not self._file_system.rename(self._locate(name), target._locate(name)):
             raise OSError(f"Could not move {name} from {self.path} to {target.path}")
 
+    def has_note(self, name: str) -> bool:
+        return self.contains(f"{name}.json")
+
     def write_note(self, name: str, note: dict) -> None:
         with closing(self._file_system.create(self._locate(f"{name}.json"), True)) as stream:
             stream.write(bytearray(json.dumps(note).encode()))
@@ -48,7 +51,7 @@ class Folder:
                 return {}
 
     def clear_note(self, name: str) -> None:
-        if self.contains(f"{name}.json"):
+        if self.has_note(name):
             self.write_note(name, {})
 
     def _locate(self, name: str) -> JavaObject:

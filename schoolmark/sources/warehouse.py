@@ -22,7 +22,7 @@ from schoolmark.sources.files import Folder
 
 
 class WarehouseError(RuntimeError):
-    """What was asked for is not there, was left half-written, or was made under other rules."""
+    """The target folder is not in a state that allows what was asked for."""
 
 
 class Store(ABC):
@@ -35,14 +35,17 @@ class Store(ABC):
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
         self.folder = folder
+        self._datasets = Folder(spark, folder)
         self._notes = Folder(spark, os.path.join(folder, "_notes"))
 
     def path(self, name: str) -> str:
         return os.path.join(self.folder, name)
 
     def replace(self, name: str, rows: DataFrame, run_id: str | None = None) -> None:
-        """Make `rows` the whole content of the dataset."""
-        self._notes.clear_note(f"{name}.schema")
+        """Make `rows` the whole content of the dataset. A folder that no store made is never replaced."""
+        if not self._notes.has_note(f"{name}.schema") and self._datasets.contains(name):
+            raise WarehouseError(f"{self.path(name)} exists, but was not written by this library")
+        self._notes.write_note(f"{name}.schema", {})
         self._notes.clear_note(f"{name}.change")
         self._write(rows, self.path(name))
         self._notes.write_note(f"{name}.schema", rows.schema.toNullable().jsonValue())
@@ -80,7 +83,7 @@ class CsvStore(Store):
     """Named CSV exports."""
 
     def _write(self, rows: DataFrame, path: str) -> None:
-        csv_export(rows, path)
+        csv_export(rows, path, mode="overwrite")
 
     def _read(self, path: str, schema: StructType) -> DataFrame:
         return csv_scan(self.spark, path, schema)

@@ -30,7 +30,7 @@ _PROFILE = pa.map_(pa.string(), pa.struct([("data_rows", pa.int64()), ("columns"
 # profile of the whole file, which is null if it is unreadable, so Spark can judge each record on its own.
 RECORD = pa.schema([("profile", _PROFILE), ("sheet_name", pa.string()), ("rows", _ROWS)])
 
-# What a damaged or encrypted archive, malformed XML or a dangling reference can raise.
+# What a damaged or encrypted archive, malformed XML or a missing part or string can raise.
 _DAMAGE = (BadZipFile, zlib.error, ParseError, EOFError, OSError, RuntimeError, LookupError, ValueError)
 
 # XLSX writes control characters as _x000D_ and the like. Surrogates are no characters and stay as they are.

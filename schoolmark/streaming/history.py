@@ -49,14 +49,19 @@ class TierDistributionStream(StreamJob):
 
     def apply_batch(self, rows: DataFrame, batch_id: int) -> None:
         tier = tier_bucket("final_rating").alias("tier")
-        with persisted(first_school_ratings(rows, self.rules).select(*SCHOOL_YEAR, ROW_ORDER, tier)) as arrived:
-            counted = self.ratings.read(batch_id - 1, matching=arrived.select(*SCHOOL_YEAR)).withColumnsRenamed(
-                {ROW_ORDER: "counted_order", "tier": "counted_tier"}
-            )
-            wins = F.col("counted_order").isNull() | (F.col(ROW_ORDER) < F.col("counted_order"))
-            with persisted(arrived.join(counted, list(SCHOOL_YEAR), "left").where(wins)) as winners:
-                self.ratings.upsert(winners, batch_id)
-                self.counts.upsert(self._recount(winners, batch_id), batch_id, remove=F.col("n") == 0)
+        with (
+            persisted(first_school_ratings(rows, self.rules).select(*SCHOOL_YEAR, ROW_ORDER, tier)) as arrived,
+            persisted(self._winners(arrived, batch_id)) as winners,
+        ):
+            self.ratings.upsert(winners, batch_id)
+            self.counts.upsert(self._recount(winners, batch_id), batch_id, remove=F.col("n") == 0)
+
+    def _winners(self, arrived: DataFrame, batch_id: int) -> DataFrame:
+        """The ratings that count from now on, each with the `counted_tier` that it displaces, if any."""
+        counted = self.ratings.read(batch_id - 1, matching=arrived.select(*SCHOOL_YEAR))
+        counted = counted.withColumnsRenamed({ROW_ORDER: "counted_order", "tier": "counted_tier"})
+        comes_first = F.col("counted_order").isNull() | (F.col(ROW_ORDER) < F.col("counted_order"))
+        return arrived.join(counted, list(SCHOOL_YEAR), "left").where(comes_first)
 
     def _recount(self, winners: DataFrame, batch_id: int) -> DataFrame:
         moves = one_row_each([{"tier": F.col("tier"), "n": 1}, {"tier": F.col("counted_tier"), "n": -1}])
@@ -90,14 +95,20 @@ class AchievementChangeStream(StreamJob):
 
     def apply_batch(self, rows: DataFrame, batch_id: int) -> None:
         constraints = CONSTRAINTS[self.source]
-        score = F.col("achievement_pts")
-        winners = deduplicate(rows, constraints).select(*constraints.key, ROW_ORDER, finite(score).alias("achievement_pts"))
-        with persisted(winners) as arrived:
-            outcome = F.struct("prior_year", "yoy_change")
+        score = finite("achievement_pts").alias("achievement_pts")
+        with persisted(deduplicate(rows, constraints).select(*constraints.key, ROW_ORDER, score)) as arrived:
             stored = self.table.read(batch_id - 1, matching=arrived.select("school_code"))
-            # Both sides have one row per school and year, so no school brings more than twice its years.
-            candidates = union_all([stored.withColumn("stored_outcome", outcome), arrived]).repartition("school_code")
-            looks_back = {"prior_year": "academic_year", "prior_score": "achievement_pts"}
-            years = with_previous(keep_last(candidates, constraints.key), ["school_code"], ["academic_year"], looks_back)
-            revised = years.withColumn("yoy_change", score - F.col("prior_score"))
-            self.table.upsert(revised.where(~outcome.eqNullSafe(F.col("stored_outcome"))), batch_id)
+            self.table.upsert(self._revisions(stored, arrived), batch_id)
+
+    def _revisions(self, stored: DataFrame, arrived: DataFrame) -> DataFrame:
+        """The school-years that are new, corrected, or follow one that is."""
+        outcome = F.struct("prior_year", "yoy_change")
+        candidates = union_all([stored.withColumn("stored_outcome", outcome), arrived])
+        # Each side has one row per school and year, so one small group per school serves both steps below.
+        years = keep_last(candidates.repartition("school_code"), CONSTRAINTS[self.source].key)
+        looks_back = {"prior_year": "academic_year", "prior_score": "achievement_pts"}
+        return (
+            with_previous(years, ["school_code"], ["academic_year"], looks_back)
+            .withColumn("yoy_change", F.col("achievement_pts") - F.col("prior_score"))
+            .where(~outcome.eqNullSafe(F.col("stored_outcome")))
+        )

@@ -1,6 +1,8 @@
 """Builders for small inputs, and comparisons of results."""
 
+import itertools
 import math
+import statistics
 from collections.abc import Iterable, Mapping, Sequence
 from pathlib import Path
 
@@ -57,6 +59,20 @@ def duck(folder: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def clip_by_hand(values: Sequence[float], limit: float = 3) -> list[tuple]:
+    """Sigma clipping on one machine: the pass that removes each value, and its final z-score."""
+    remaining, removed = list(values), {}
+    for number in itertools.count(1):
+        if len(set(remaining)) == 1:
+            return [(removed.get(value), None) for value in values]
+        mean, deviation = statistics.fmean(remaining), statistics.pstdev(remaining)
+        outliers = {value for value in remaining if round(abs(value - mean) / deviation, 9) > limit}
+        if not outliers:
+            return [(removed.get(value), (value - mean) / deviation) for value in values]
+        removed |= dict.fromkeys(outliers, number)
+        remaining = [value for value in remaining if value not in outliers]
+
+
 def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
     """The result's rows, or some of their columns, in a fixed order."""
     return _sorted((result.select(*columns) if columns else result).collect())

@@ -42,9 +42,10 @@ def test_a_stream_drains_its_inbox_in_batches(spark, tmp_path, capsys):
     inbox.mkdir()
     for position in range(2):
         row = {"row_order": position, "dist_number": "d", "sch_number": "ALL", "subindicator": "TOTAL"}
-        pq.write_table(input_table(layouts.TOTALS, [row | {"pts_earn_weighted": "21.25"}]), inbox / f"{position}.parquet")
+        table = input_table(layouts.TOTALS, [row | {"pts_earn_weighted": "21.25"}])
+        pq.write_table(table, inbox / f"{position}.parquet")
 
-    main(["stream", "district-totals", "--inbox", str(inbox), "--target", str(tmp_path / "job"), "--files-per-batch", "1"])
+    main(["stream", "district-totals", f"--inbox={inbox}", f"--target={tmp_path}/job", "--files-per-batch=1"])
 
     assert "42.5" in capsys.readouterr().out
     assert (tmp_path / "job" / "district_totals" / "batch=1").exists()

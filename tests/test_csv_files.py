@@ -5,9 +5,9 @@ import csv
 from hypothesis import example, given
 from hypothesis import strategies as st
 
+from schoolmark.queries.reports import csv_inferred_scan, csv_round_trip
 from schoolmark.sources import csv_files
 from schoolmark.sources.csv_files import csv_export, csv_scan
-from schoolmark.queries.reports import csv_inferred_scan, csv_round_trip
 from tests.helpers import assert_same_rows, frame, rows_of
 
 AWKWARD = ["007", " padded\t", "a,b", '"', '""', 'say "hi"', "K\\8", "\\", '\\"', "a\nb", "a\r\nb", "a\rb", "\n"]
@@ -30,7 +30,7 @@ def test_text_comes_back_unchanged(spark, tmp_path, texts):
     rows = [(text, position, text) for position, text in enumerate(texts)]
     table = frame(spark, "first string, position int, last string", rows)
 
-    csv_export(table, str(tmp_path))
+    csv_export(table, str(tmp_path), mode="overwrite")
 
     assert_same_rows(csv_scan(spark, str(tmp_path), table.schema), [(a or None, n, b or None) for a, n, b in rows])
     records = [record for _, part in read_with_python(tmp_path) for record in part]
@@ -38,7 +38,7 @@ def test_text_comes_back_unchanged(spark, tmp_path, texts):
 
 
 def test_null_and_empty_text_are_blank_fields(spark, tmp_path):
-    csv_export(frame(spark, "a string, b string, c double", [(None, "", 0.1 + 0.2)]), str(tmp_path))
+    csv_export(frame(spark, "a string, b string, c double", [(None, "", 0.1 + 0.2)]), str(tmp_path), mode="overwrite")
 
     assert [file.read_bytes() for file in tmp_path.glob("*.csv")] == [b"a,b,c\n,,0.30000000000000004\n"]
 
@@ -46,10 +46,10 @@ def test_null_and_empty_text_are_blank_fields(spark, tmp_path):
 def test_every_file_has_a_header_and_a_new_export_replaces_the_old(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(csv_files, "ROWS_PER_FILE", 2)
 
-    csv_export(spark.range(3, numPartitions=1), str(tmp_path))
+    csv_export(spark.range(3, numPartitions=1), str(tmp_path), mode="overwrite")
     assert read_with_python(tmp_path) == [(["id"], [["0"], ["1"]]), (["id"], [["2"]])]
 
-    csv_export(spark.range(0), str(tmp_path))
+    csv_export(spark.range(0), str(tmp_path), mode="overwrite")
     assert read_with_python(tmp_path) == [(["id"], [])]
 
 
@@ -62,7 +62,7 @@ def test_inference_leaves_codes_alone(spark, tmp_path):
 
     table = csv_scan(spark, str(tmp_path))
 
-    assert [data_type for _, data_type in table.dtypes] == ["string", "int", "bigint", "double", "boolean", "string", "string"]
+    assert list(dict(table.dtypes).values()) == ["string", "int", "bigint", "double", "boolean", "string", "string"]
     assert rows_of(table) == [
         ("0070", 1, 1, 1.0, True, None, "1"),
         ("70", None, 12345678901, 0.0001, False, None, "1234567890123456789012"),

@@ -120,4 +120,4 @@ def test_halves_round_away_from_zero(check):
 
 def test_functions_take_names_as_well_as_columns(spark):
     rows = frame(spark, "a string, b string", [("1", "2")])
-    assert tuple(rows.select(cells.read_number("a"), cells.read_number("b"), cells.read_number("a")).first()) == (1, 2, 1)
+    assert tuple(rows.select(*map(cells.read_number, "aba")).first()) == (1, 2, 1)

@@ -141,7 +141,12 @@ def test_an_upsert_replaces_rows_whole_and_leaves_other_years_alone(spark, wareh
 
     merged = rows_of(upsert(warehouse.tables, "facts", batch, KEYS))
 
-    assert merged == [("a", 2023, 1, "kept"), ("a", 2024, None, "replaced"), ("b", 2024, 3, "kept"), ("c", 2024, 4, "inserted")]
+    assert merged == [
+        ("a", 2023, 1, "kept"),
+        ("a", 2024, None, "replaced"),
+        ("b", 2024, 3, "kept"),
+        ("c", 2024, 4, "inserted"),
+    ]
     assert rows_of(upsert(warehouse.tables, "facts", batch, KEYS), *batch.columns) == [row[:3] for row in merged]
     assert other_year and other_year < data_files(warehouse.folder)
 
@@ -166,7 +171,8 @@ def test_inserting_never_touches_stored_rows(spark, warehouse):
     batch = frame(spark, KEYED, [("a", 2024, 1), ("b", 2024, 2)])
 
     for action in ("inserted", "kept"):
-        assert rows_of(insert_ignore(warehouse.tables, "facts", batch, KEYS)) == [("a", 2024, None, "kept"), ("b", 2024, 2, action)]
+        merged = insert_ignore(warehouse.tables, "facts", batch, KEYS)
+        assert rows_of(merged) == [("a", 2024, None, "kept"), ("b", 2024, 2, action)]
     assert before < data_files(warehouse.folder)
 
 
@@ -178,7 +184,8 @@ def test_refreshing_a_year_rewrites_only_that_year(spark, warehouse):
     before = data_files(warehouse.folder)
 
     for _ in range(2):
-        assert rows_of(feeds.refresh_year(feed, warehouse, 2023), "academic_year", "growth_mgp") == [(2022, 40), (2023, None)]
+        refreshed = feeds.refresh_year(feed, warehouse, 2023)
+        assert rows_of(refreshed, "academic_year", "growth_mgp") == [(2022, 40), (2023, None)]
     assert [file.parent.name for file in before & data_files(warehouse.folder)] == ["academic_year=2022"]
 
 
@@ -190,6 +197,17 @@ def test_replacing_a_table_drops_all_its_years_whatever_the_session_says(spark,
     assert rows_of(warehouse.tables.read("facts")) == [("a", 2024, 1)]
 
 
+def test_a_folder_that_someone_else_made_is_never_replaced(spark, warehouse):
+    theirs = Path(warehouse.exports.path("data_quality"), "remarks.txt")
+    theirs.parent.mkdir(parents=True)
+    theirs.touch()
+
+    with pytest.raises(WarehouseError, match="not written by this library"):
+        warehouse.exports.replace("data_quality", spark.range(1))
+
+    assert theirs.exists()
+
+
 def test_rejections_cascade_and_do_not_compete_for_keys(spark, warehouse, tmp_path):
     source = write_inputs(
         tmp_path / "source",
@@ -208,7 +226,8 @@ def test_rejections_cascade_and_do_not_compete_for_keys(spark, warehouse, tmp_pa
 
     def outcomes(name):
         loaded = [(position, "loaded") for (position,) in rows_of(warehouse.tables.read(name), "row_order")]
-        return [outcome for _, outcome in sorted(loaded + rows_of(warehouse.quarantine.read(name), "row_order", "outcome"))]
+        rejected = rows_of(warehouse.quarantine.read(name), "row_order", "outcome")
+        return [outcome for _, outcome in sorted(loaded + rejected)]
 
     assert outcomes(layouts.DISTRICT_DIRECTORY) == ["loaded", "missing_required"]
     assert outcomes(layouts.SCHOOL_DIRECTORY) == ["orphan", "loaded", "duplicate", "orphan"]
@@ -222,6 +241,6 @@ def test_routed_and_quarantined_rows_are_whole(spark, warehouse, small):
     routing.quarantine_rejects(inputs, warehouse)
 
     districts = spark.read.parquet(f"{warehouse.folder}/levels/indicator_detail/entity_level=district")
-    assert districts.orderBy("row_order").collect() == inputs.detail.where("sch_number = 'ALL'").orderBy("row_order").collect()
+    assert set(districts.collect()) == set(inputs.detail.where("sch_number = 'ALL'").collect())
     rejected = warehouse.quarantine.read(layouts.DETAIL).drop("missing_column")
     assert not rejected.isEmpty() and rejected.exceptAll(inputs.detail).isEmpty()

@@ -13,9 +13,8 @@ from schoolmark.queries import anomalies, models, quality
 from schoolmark.queries.support import sql_definition
 from schoolmark.sources import layouts
 from schoolmark.sources.inputs import InputFolder
-from tests.helpers import assert_same_rows, duck, frame, rows_of, sheet
+from tests.helpers import assert_same_rows, clip_by_hand, duck, frame, rows_of, sheet
 from tests.hostile import write_hostile_inputs
-from tests.test_operators import clip_by_hand
 
 FRACTIONS = list(layouts.DEMOGRAPHICS)
 
@@ -70,7 +69,8 @@ def test_coverage_estimates_are_close(spark, data_root):
 
 def test_clipped_scores(spark, folder):
     expected = [
-        (row.school_code, row.district_code, year, row.yoy_pct_change, row.is_anomaly, removed, z, int(round(abs(z or 0), 9) >= 2))
+        (row.school_code, row.district_code, year, row.yoy_pct_change, row.is_anomaly)
+        + (removed, z, int(round(abs(z or 0), 9) >= 2))
         for year, scores in exact(folder, "anomaly_scores").groupby("academic_year")
         for row, (removed, z) in zip(scores.itertuples(), clip_by_hand(list(scores.yoy_pct_change)), strict=True)
     ]
@@ -146,7 +146,8 @@ def test_risk_beats_achievement_alone_on_the_held_out_year(spark, data_root, sca
 
     assert sorted(found.school_code) == sorted(last_year.school_code)
     assert found.risk.between(0, 1).all()
-    assert area_under_roc(judged.risk, judged.actual_concern) > area_under_roc(-judged.achievement_pts, judged.actual_concern)
+    baseline = area_under_roc(-judged.achievement_pts, judged.actual_concern)
+    assert area_under_roc(judged.risk, judged.actual_concern) > baseline
     assert judged.risk.mean() == pytest.approx(judged.actual_concern.mean(), abs=0.03)
 
 

@@ -2,7 +2,6 @@
 
 import itertools
 import random
-import statistics
 
 import numpy as np
 import pytest
@@ -19,7 +18,7 @@ from schoolmark.operators.graph import connected_components
 from schoolmark.operators.ordered import code_block, with_previous, with_row_numbers, with_running_totals
 from schoolmark.operators.reshape import pivot_counts, unpivot_by_pattern
 from schoolmark.operators.statistics import group_zscore, histogram, least_squares, sigma_clip
-from tests.helpers import assert_same_rows, frame, rows_of
+from tests.helpers import assert_same_rows, clip_by_hand, frame, rows_of
 
 
 def test_conforming_converts_types_and_adds_optional_columns(spark):
@@ -60,7 +59,9 @@ def test_lookup_is_an_ordinary_join(spark, how):
 def test_unpivoting_by_pattern(spark):
     wide = frame(spark, "id int, `y20 (a.b)` string, y21 int, note string", [(1, "x", None, "n"), (2, None, 4, "n")])
 
-    assert rows_of(unpivot_by_pattern(wide, ["id"], r"y\d\d", "name", "value")) == [(1, "y20 (a.b)", "x"), (2, "y21", "4")]
+    long = unpivot_by_pattern(wide, ["id"], r"y\d\d", "name", "value")
+
+    assert rows_of(long) == [(1, "y20 (a.b)", "x"), (2, "y21", "4")]
     assert rows_of(unpivot_by_pattern(wide, ["id"], "absent", "name", "value")) == []
 
 
@@ -103,20 +104,6 @@ def test_zscores(spark, monkeypatch, max_broadcast_rows):
     assert_same_rows(group_zscore(table, ["year"], "change"), expected)
 
 
-def clip_by_hand(values, limit=3):
-    """Each value's removal pass and final z-score."""
-    remaining, removed = list(values), {}
-    for number in itertools.count(1):
-        if len(set(remaining)) == 1:
-            return [(removed.get(value), None) for value in values]
-        mean, deviation = statistics.fmean(remaining), statistics.pstdev(remaining)
-        outliers = {value for value in remaining if round(abs(value - mean) / deviation, 9) > limit}
-        if not outliers:
-            return [(removed.get(value), (value - mean) / deviation) for value in values]
-        removed |= dict.fromkeys(outliers, number)
-        remaining = [value for value in remaining if value not in outliers]
-
-
 @pytest.mark.parametrize("max_broadcast_rows", [100, 1])
 def test_clipping(spark, monkeypatch, max_broadcast_rows):
     monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", max_broadcast_rows)

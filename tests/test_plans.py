@@ -24,7 +24,8 @@ def detail(school="s", indicator="ACH", group=labels.ALL_STUDENTS, score=None, *
 
 
 def total(school="s", score=None, **others):
-    return {"dist_number": "d", "sch_number": school, "subindicator": "TOTAL", "pct_pts_earn_weighted": cell(score)} | others
+    labelling = {"dist_number": "d", "sch_number": school, "subindicator": "TOTAL"}
+    return labelling | {"pct_pts_earn_weighted": cell(score)} | others
 
 
 def rated(years, school="s", district="d"):
@@ -49,7 +50,7 @@ def test_totals_pick_a_cell_before_reading_it(spark):
 
     result = facts.school_totals(sheet(spark, layouts.TOTALS, rows))
 
-    assert rows_of(result, "school_code", "pct_pts_earned_wtd", "pts_earned_wtd") == [("a", 60, 0), ("b", None, 0), ("c", None, 5)]
+    assert rows_of(result) == [("a", None, 60, 0, 0), ("b", None, None, 0, 0), ("c", None, None, 5, 0)]
 
 
 @pytest.mark.parametrize(
@@ -68,8 +69,13 @@ def test_what_the_repairs_change(star_of, rules, fact, growth_flag, growth, scho
             detail(indicator="PWR", group="4 YEAR", pwr_grad_rate_4yr=cell("90%")),
         ],
         indicator_totals=[total("ALL", 55)],
-        school_ratings_wide=[rated({2024: ("Closed", None)}, district="other"), rated({2024: ("Improvement Plan", None)})],
-        district_ratings_wide=[{"district_number": "d", "y2024_final_rating": text} for text in ("Accredited", "Revised")],
+        school_ratings_wide=[
+            rated({2024: ("Closed", None)}, district="other"),
+            rated({2024: ("Improvement Plan", None)}),
+        ],
+        district_ratings_wide=[
+            {"district_number": "d", "y2024_final_rating": text} for text in ("Accredited", "Revised")
+        ],
     )
 
     assert rows_of(star.fact_performance, "ach_pct_pts_earned", "grad_rate_4yr", "rating_final") == [fact]
@@ -84,7 +90,7 @@ def test_a_later_row_fills_only_unrated_years(spark):
 
     result = history.school_history(sheet(spark, layouts.SCHOOL_RATINGS, rows))
 
-    assert rows_of(result, "academic_year", "final_rating", "pct_pts_earned") == [(2022, "first", None), (2023, "second", 50)]
+    assert [(row[3], *row[5:]) for row in rows_of(result)] == [(2022, "first", None), (2023, "second", 50)]
 
 
 def test_a_change_spans_a_missing_year_but_not_an_unscored_one(star_of):
@@ -97,7 +103,8 @@ def test_a_change_spans_a_missing_year_but_not_an_unscored_one(star_of):
 
 
 def test_any_other_year_ends_a_streak(star_of):
-    ratings = {2019: "Turnaround", 2020: "Priority Improvement", 2022: "Turnaround", 2023: "Improvement", 2024: "turnaround"}
+    texts = ["Turnaround", "Priority Improvement", None, "Turnaround", "Improvement", "turnaround"]
+    ratings = dict(enumerate(texts, start=2019))
     star = star_of(school_ratings_wide=[rated({year: (text, None) for year, text in ratings.items()})])
 
     assert rows_of(trends.concern_streaks(star.school_history)) == [
@@ -108,7 +115,8 @@ def test_any_other_year_ends_a_streak(star_of):
 
 
 def test_tier_tables_are_sorted_and_zero_filled(star_of):
-    star = star_of(school_ratings_wide=[rated({2023: ("Closed", None), 2024: ("Performance", None)}), rated({2024: ("-", None)}, "t")])
+    schools = [rated({2023: ("Closed", None), 2024: ("Performance", None)}), rated({2024: ("-", None)}, "t")]
+    star = star_of(school_ratings_wide=schools)
 
     assert list(map(tuple, trends.tier_distribution(star.school_history).collect())) == [
         (2023, "Other/Insufficient", 1),
@@ -136,7 +144,11 @@ def test_zscores_use_the_population_and_the_band_the_sample(star_of):
 def test_gaps_must_exceed_their_limit(star_of):
     scores = {"at": (70, 50, 45), "over": (70, 49, 44), "ahead": (70, 95, None), "no baseline score": (None, 1, 1)}
     groups = [labels.ALL_STUDENTS, labels.LOW_INCOME, labels.DISABILITIES]
-    rows = [detail(school, group=group, score=values[at]) for school, values in scores.items() for at, group in enumerate(groups)]
+    rows = [
+        detail(school, group=group, score=score)
+        for school, values in scores.items()
+        for group, score in zip(groups, values, strict=True)
+    ]
     star = star_of(indicator_detail=[*rows, detail("no baseline row", group=labels.LOW_INCOME, score=5)])
 
     assert rows_of(equity.equity_gaps(star), "school_code", "ach_gap_frl", "large_gap_frl", "large_gap_iep") == [
@@ -153,7 +165,8 @@ def test_a_district_of_small_schools_has_counts_but_no_means(star_of):
 
     summary = scorecards.district_summary(star)
 
-    assert rows_of(summary, "total_schools", "n_performance", "avg_ach_pct", "pct_schools_at_performance") == [(0, 0, None, None)]
+    assert rows_of(summary, "total_schools", "n_performance") == [(0, 0)]
+    assert rows_of(summary, "avg_ach_pct", "pct_schools_at_performance") == [(None, None)]
 
 
 def test_summary_means_round_halves_to_even(spark):
@@ -168,7 +181,8 @@ def test_summary_means_round_halves_to_even(spark):
 
 def test_the_composite_rewards_a_low_dropout_rate(spark):
     values = dict(zip(layouts.FEED_INDICATORS.values(), [50.0, 60.0, 90.0, 4.0, 70.0], strict=True))
-    feed = sheet(spark, layouts.SCHOOL_INDICATORS, [{"school_code": "s", "district_code": "d", "academic_year": 1} | values])
+    school_year = {"school_code": "s", "district_code": "d", "academic_year": 2024}
+    feed = sheet(spark, layouts.SCHOOL_INDICATORS, [school_year | values])
     school_years = feeds.corrected_school_years(feed)
     dropout_only = Rules(weights=Weights(0, 0, 0, 1, 0))
 

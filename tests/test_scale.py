@@ -6,11 +6,12 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from schoolmark.operators.joins import lookup
+from schoolmark.operators.joins import fan_out, lookup
 from schoolmark.operators.ordered import with_row_numbers
 from schoolmark.plans.trends import school_trend
 from schoolmark.queries import anomalies, equity, scorecards, star, workbooks
 from schoolmark.session import fresh_folder, shared_folder
+from tests.helpers import assert_same_rows
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": -1}
 NO_COALESCING = {"spark.sql.adaptive.coalescePartitions.enabled": False}
@@ -29,7 +30,7 @@ def plan_of(capsys, configure):
 
 def largest_share(rows):
     """The share of the rows that the busiest task of the last stage produces."""
-    sizes = [row["count"] for row in rows.select(F.spark_partition_id().alias("task")).groupBy("task").count().collect()]
+    sizes = [size for _, size in rows.select(F.spark_partition_id().alias("task")).groupBy("task").count().collect()]
     return max(sizes) / sum(sizes)
 
 
@@ -79,6 +80,17 @@ def test_a_hot_key_is_split_even_against_a_freshly_grouped_table(spark, plan_of,
     assert "skew=true" in plan_of(joined)
 
 
+def test_one_row_with_very_many_matches_is_spread_over_tasks(spark, configure):
+    configure(NO_BROADCASTS | NO_COALESCING)
+    schools = spark.range(3).toDF("school")
+    ratings = spark.range(30_001).select(F.least("id", F.lit(1)).alias("school"), "id", F.col("id").alias("score"))
+
+    rated = fan_out(schools, ratings, ["school"], spread_by="id")
+
+    assert_same_rows(rated, schools.join(ratings.drop("id"), "school", "left"))
+    assert largest_share(rated) < 0.2
+
+
 def test_a_school_code_under_very_many_districts_is_spread_over_tasks(spark, configure):
     configure(NO_COALESCING)
     history = spark.range(60_000).select(

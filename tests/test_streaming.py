@@ -99,7 +99,8 @@ def test_a_late_year_revises_the_next_one(follow):
 
     first = ("s", 2019, 50, None, None)
     assert deliver(scored(5, 2019, 50), scored(6, 2024, 70)) == [first, ("s", 2024, 70, 2019, 20)]
-    assert deliver(scored(7, 2021, 65), scored(1, 2019, 0)) == [first, ("s", 2021, 65, 2019, 15), ("s", 2024, 70, 2021, 5)]
+    revised = deliver(scored(7, 2021, 65), scored(1, 2019, 0))
+    assert revised == [first, ("s", 2021, 65, 2019, 15), ("s", 2024, 70, 2021, 5)]
     assert deliver(scored(8, 2021, float("nan"))) == [first, ("s", 2021, None, 2019, None), ("s", 2024, 70, 2021, None)]
     assert rows_of(job.spark.read.parquet(job.path("changes/batch=1")), "academic_year") == [(2021,), (2024,)]
 
@@ -127,7 +128,8 @@ def test_workbooks_are_staged_once_and_logged_under_their_utc_day(follow, config
 def test_the_sample_intake_log_agrees_with_batch_validation(spark, medium):
     files = spark.read.parquet(f"{medium}/workbook_files.parquet").join(workbook_validation(spark, medium), "file_id")
     day = F.to_date(F.to_utc_timestamp("modified_at", F.current_timezone()))
-    expected = files.fillna(0).groupBy(day, "file_status").agg(F.count("*"), F.sum(F.length("file_bytes")), F.sum("data_rows"))
+    totals = [F.count("*"), F.sum(F.length("file_bytes")), F.sum("data_rows")]
+    expected = files.fillna(0).groupBy(day, "file_status").agg(*totals)
 
     assert_same_rows(stream_workbook_intake(spark, medium), expected)
 

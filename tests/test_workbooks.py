@@ -10,6 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from schoolmark import DEFAULT_RULES
+from schoolmark.functions.cells import CELL_TYPE
 from schoolmark.jobs.intake import stage_workbooks
 from schoolmark.queries import workbooks as queries
 from schoolmark.queries.support import sql_definition
@@ -31,7 +32,8 @@ def cells_of(spark):
 def detail_workbook(*rows):
     headers = SHEETS[layouts.DETAIL].required_headers
     defaults = {"DIST_NUMBER": 7, "INDICATOR": "ACH", "SUBCATEGORY": "All Students"}
-    return workbook({"INDICATOR_DETAIL": [headers, *[[(defaults | row).get(header) for header in headers] for row in rows]]})
+    values = [[(defaults | row).get(header) for header in headers] for row in rows]
+    return workbook({"INDICATOR_DETAIL": [headers, *values]})
 
 
 def test_headers_of_columns():
@@ -60,7 +62,8 @@ def test_every_file_gets_a_verdict_and_refused_ones_are_kept(spark, warehouse):
 
     staged = stage_workbooks(sheet(spark, layouts.WORKBOOK_FILES, inbox_rows(*[file[0] for file in files])), warehouse)
 
-    assert [row[1:] for row in rows_of(staged.verdicts(), "file_id", "file_status", "data_rows")] == [file[1:] for file in files]
+    verdicts = rows_of(staged.verdicts(), "file_id", "file_status", "data_rows")
+    assert [verdict[1:] for verdict in verdicts] == [file[1:] for file in files]
     refused = warehouse.quarantine.read(layouts.WORKBOOK_FILES).select("file_bytes", "file_status")
     assert_same_rows(refused, [file[:2] for file in files[3:]])
     assert rows_of(staged.school_ratings, "row_order.*", "district_number") == [(1, 2, "1"), (1, 5, "x")]
@@ -115,9 +118,11 @@ def test_a_long_sheet_is_judged_as_a_whole(cells_of):
 
 
 def test_district_rating_columns_are_found_per_file(spark, tmp_path):
-    first = [["title"], ["DISTRICT_NUMBER", "2020_FINAL_RATING (carried)", "2024_PRELIMINARY_RATING"], [70, "-", "x"], [None, "y"]]
-    second = [[], ["2018_FINAL_RATING", "2019_final_rating", "DISTRICT_NAME", "DISTRICT_NUMBER"], [3, "x", "Elm", "007"]]
-    folder = write_inputs(tmp_path, workbook_files=inbox_rows(workbook({DISTRICTS: first}), workbook({DISTRICTS: second})))
+    headers = ["DISTRICT_NUMBER", "2020_FINAL_RATING (carried)", "2024_PRELIMINARY_RATING"]
+    first = workbook({DISTRICTS: [["title"], headers, [70, "-", "x"], [None, "y"]]})
+    headers = ["2018_FINAL_RATING", "2019_final_rating", "DISTRICT_NAME", "DISTRICT_NUMBER"]
+    second = workbook({DISTRICTS: [[], headers, [3, "x", "Elm", "007"]]})
+    folder = write_inputs(tmp_path, workbook_files=inbox_rows(first, second))
 
     assert rows_of(queries.workbook_district_history(spark, folder)) == [
         (1, 3, "2020_FINAL_RATING (carried)", 2020, "70", None, "-"),
@@ -151,7 +156,8 @@ def read_plainly(content):
                 if (value := readers[cell.get("t")]("".join(cell.itertext()))) != "":
                     grid[int(row)][column] = value
             headers = grid[layout.header_row]
-            rows = {n: {headers[at]: value for at, value in row.items()} for n, row in grid.items() if n > layout.header_row}
+            below = [number for number in grid if number > layout.header_row]
+            rows = {number: {headers[at]: value for at, value in grid[number].items()} for number in below}
             found[table] = set(headers.values()), rows
     return found
 
@@ -198,10 +204,10 @@ def test_sample_workbooks_load_like_tables_of_the_same_rows(spark, medium, sampl
     tables = defaultdict(dict)
     for file_id, table, number, header, text, value, kind in sample_inbox[1]:
         columns = {header: column for column, header in SHEETS[table].headers.items()}
-        column = columns.get(header, "y2024_final_rating")
+        column = columns.get(header, f"y{header.lower()}")
         text = text or repr(value).removesuffix(".0")
         row = tables[table].setdefault((file_id, number), {"row_order": file_id * 10**6 + number})
-        row[column] = text if column not in columns.values() or SHEETS[table].types[column].typeName() == "string" else {"text": text, "kind": kind}
+        row[column] = {"text": text, "kind": kind} if SHEETS[table].types.get(column) == CELL_TYPE else text
     folder = write_inputs(tmp_path, **{table: rows.values() for table, rows in tables.items()})
 
     result = queries.ingest_workbooks(spark, medium)
