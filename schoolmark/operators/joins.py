@@ -46,5 +46,6 @@ def fan_out(rows: DataFrame, matches: DataFrame, keys: Sequence[str], spread_by:
     that its own matches have, which for most rows is one.
     """
     salted = matches.withColumn("_salt", F.pmod(F.xxhash64(spread_by), F.lit(SALTS))).drop(spread_by)
-    copies = rows.join(salted.select(*keys, "_salt").distinct(), list(keys), "left")
+    salts = salted.groupBy(*keys).agg(F.collect_set("_salt").alias("_salt"))
+    copies = rows.join(salts, list(keys), "left").withColumn("_salt", F.explode_outer("_salt"))
     return copies.join(salted, [*keys, "_salt"], "left").drop("_salt")

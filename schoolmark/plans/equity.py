@@ -27,6 +27,8 @@ def align_subgroups(fact_subgroup: DataFrame, rules: Rules = DEFAULT_RULES) -> D
     return (
         fact_subgroup.where(F.col("indicator").isin(labels.ACHIEVEMENT, growth_row))
         .where(F.col("subgroup").isin(subgroups))
+        # A school has a handful of rows per year here, and the join with its description reuses this shuffle.
+        .repartition("school_code")
         .groupBy("school_code", "academic_year")
         .agg(
             F.bool_or(matches(indicator=labels.ACHIEVEMENT, subgroup=labels.ALL_STUDENTS)).alias("has_baseline"),

@@ -146,10 +146,10 @@ def fact_district_performance(totals: DataFrame, rules: Rules = DEFAULT_RULES) -
     )
 
 
-def with_rating(fact: DataFrame, ratings: DataFrame) -> DataFrame:
-    """Fill a fact's `rating_final` from `ratings`, which is unique on its other columns."""
-    keys = [column for column in ratings.columns if column != "rating_final"]
-    return fact.drop("rating_final").join(ratings, keys, "left").select(*fact.columns)
+def with_rating(fact: DataFrame, ratings: DataFrame, keys: list[str]) -> DataFrame:
+    """Fill a fact's `rating_final` from `ratings`, which has one `final_rating` per key."""
+    found = ratings.select(*keys, F.col("final_rating").alias("rating_final"))
+    return fact.drop("rating_final").join(found, keys, "left").select(*fact.columns)
 
 
 def fact_subgroup(detail: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:

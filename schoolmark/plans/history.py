@@ -1,5 +1,7 @@
 """The rating history of schools and districts, taken from the two wide rating sheets."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -69,21 +71,17 @@ def district_history(district_ratings: DataFrame, rules: Rules = DEFAULT_RULES)
     )
 
 
-def current_school_ratings(school_ratings: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """The reporting year's first rating per school and district, as `rating_final`."""
-    rating = rating_column(rules.year)
-    return (
-        drop_missing(school_ratings, [rating])
-        .groupBy(F.col("school_number").alias("school_code"), F.col("district_number").alias("district_code"))
-        .agg(F.min_by(rating, ROW_ORDER).alias("rating_final"))
-    )
+def current_school_history(school_ratings: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """The school rows of the reporting year, for which the other years' columns need not be read."""
+    this_year = replace(rules, first_rated_year=rules.year, first_scored_year=max(rules.first_scored_year, rules.year))
+    return school_history(school_ratings, this_year)
 
 
 def current_district_ratings(district_ratings: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """The reporting year's first rating per district, as `rating_final`; annotated columns do not count."""
+    """The reporting year's first rating per district; annotated columns do not count."""
     return (
         filter_year(district_ratings, rules.year)
         .where(~F.col("is_annotated"))
         .groupBy("district_code")
-        .agg(F.min_by("final_rating", ROW_ORDER).alias("rating_final"))
+        .agg(F.min_by("final_rating", ROW_ORDER).alias("final_rating"))
     )

@@ -9,7 +9,7 @@ from schoolmark.functions.flags import data_status, missing_count, missing_flag
 from schoolmark.functions.numeric import flag, one_decimal, percent_of
 from schoolmark.operators.cleaning import clean_percent
 from schoolmark.operators.dedup import ROW_ORDER
-from schoolmark.operators.filters import drop_missing, filter_year, school_rows, slice_indicator
+from schoolmark.operators.filters import drop_missing, school_rows, slice_indicator
 from schoolmark.operators.joins import lookup
 from schoolmark.operators.reshape import union_all
 from schoolmark.plans.dimensions import district_names
@@ -95,14 +95,10 @@ def unmatched_history_codes(star: Star) -> DataFrame:
     )
 
 
-def composite_reconciliation(
-    school_totals: DataFrame, school_history: DataFrame, rules: Rules = DEFAULT_RULES
-) -> DataFrame:
+def composite_reconciliation(school_totals: DataFrame, current_school_history: DataFrame) -> DataFrame:
     """Each school's published composite against its own points and against its score in the history."""
-    in_history = (
-        filter_year(school_history, rules.year)
-        .groupBy("school_code")
-        .agg(F.min_by("pct_pts_earned", "district_code").alias("history_score"))
+    in_history = current_school_history.groupBy("school_code").agg(
+        F.min_by("pct_pts_earned", "district_code").alias("history_score")
     )
     published, eligible = F.col("pct_pts_earned_wtd"), F.col("pts_eligible_wtd")
     from_points = F.when(eligible > 0, percent_of(F.col("pts_earned_wtd"), eligible))

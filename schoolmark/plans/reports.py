@@ -22,7 +22,7 @@ from schoolmark.sources.layouts import DEMOGRAPHICS
 
 def school_report(star: Star) -> DataFrame:
     """The reporting year's scorecards. `composite_score` is the totals sheet's, not the history's."""
-    return filter_year(school_performance(star), star.rules.year).select(
+    return school_performance(star).select(
         "school_code",
         "school_name",
         "district_code",

@@ -9,8 +9,7 @@ from schoolmark.functions.numeric import fraction_to_percent, one_decimal, perce
 from schoolmark.functions.tiers import COUNT_COLUMNS, mentions, tier_label, tier_rank
 from schoolmark.operators.filters import filter_year, matches
 from schoolmark.operators.joins import fan_out, lookup
-from schoolmark.plans.facts import COMPOSITE, PERFORMANCE_KEY
-from schoolmark.plans.history import SCHOOL_YEAR
+from schoolmark.plans.facts import COMPOSITE
 from schoolmark.plans.star import Star
 from schoolmark.sources.layouts import DEMOGRAPHICS
 
@@ -46,25 +45,32 @@ def with_district_name(fact: DataFrame, star: Star) -> DataFrame:
     return lookup(fact, star.dim_district.select("district_code", "district_name"), ["district_code"])
 
 
+def with_school_description(fact: DataFrame, star: Star) -> DataFrame:
+    """Add the school's name and attributes; rows of unknown schools drop out."""
+    return fact.join(star.dim_school.drop("district_code"), "school_code")
+
+
 def join_dimensions(fact: DataFrame, star: Star) -> DataFrame:
-    """Add the school's description and the name of the fact's own district; orphans drop out."""
-    return with_district_name(fact.join(star.dim_school.drop("district_code"), "school_code"), star)
+    """Add both. The district is the fact's own, which need not be the one that the school was first seen in."""
+    return with_district_name(with_school_description(fact, star), star)
 
 
 def school_performance(star: Star) -> DataFrame:
-    """The scorecard with the rating that the history gives for its year.
+    """The reporting year's scorecard, with the rating and score that the history gives.
 
     Without the repairs, the rating's district is ignored, so a school rated under two appears twice.
     """
-    schools = join_dimensions(star.fact_performance, star)
-    ratings = filter_year(star.school_history, star.rules.year).select(
-        *SCHOOL_YEAR, "final_rating", F.col("pct_pts_earned").alias("rot_pct_pts_earned")
+    schools = with_school_description(filter_year(star.fact_performance, star.rules.year), star)
+    ratings = star.current_school_history.select(
+        "school_code", "district_code", "final_rating", F.col("pct_pts_earned").alias("rot_pct_pts_earned")
     )
     if star.rules.repair:
-        rated = schools.join(ratings, list(SCHOOL_YEAR), "left")
+        rated = schools.join(ratings, ["school_code", "district_code"], "left")
     else:
-        rated = fan_out(schools, ratings, PERFORMANCE_KEY, spread_by="district_code")
-    return rated.select(*_SCORECARD, "final_rating", "rot_pct_pts_earned", *_tier("final_rating"), "n_size_flag")
+        rated = fan_out(schools, ratings, ["school_code"], spread_by="district_code")
+    return with_district_name(rated, star).select(
+        *_SCORECARD, "final_rating", "rot_pct_pts_earned", *_tier("final_rating"), "n_size_flag"
+    )
 
 
 def school_performance_stored_rating(star: Star) -> DataFrame:

@@ -11,7 +11,7 @@ from typing import Protocol
 from pyspark.sql import DataFrame, SparkSession
 
 from schoolmark import labels
-from schoolmark.operators.filters import matches
+from schoolmark.operators.filters import filter_year, matches
 from schoolmark.plans import anomalies, dimensions, facts, history
 from schoolmark.rules import DEFAULT_RULES, Rules
 from schoolmark.sources.inputs import InputFolder, Sheets
@@ -31,8 +31,9 @@ class Star(Protocol):
     fact_ratings_over_time: DataFrame
     fact_anomaly: DataFrame
 
-    # The two halves of fact_ratings_over_time.
+    # Parts of fact_ratings_over_time: the schools' rows, those of the reporting year, and the districts'.
     school_history: DataFrame
+    current_school_history: DataFrame
     district_history: DataFrame
 
     # Facts that carry their rating, which the district summary and the indicator breakdown need.
@@ -69,7 +70,7 @@ class SheetStar:
     @cached_property
     def fact_performance_repaired(self) -> DataFrame:
         fact = facts.fact_performance(self._sheets.detail, self._sheets.totals, self.rules.repaired())
-        return facts.with_rating(fact, history.current_school_ratings(self._sheets.school_ratings, self.rules))
+        return facts.with_rating(fact, self.current_school_history, ["school_code", "district_code"])
 
     @cached_property
     def fact_district_performance(self) -> DataFrame:
@@ -80,7 +81,8 @@ class SheetStar:
     @cached_property
     def fact_district_rated(self) -> DataFrame:
         ratings = history.current_district_ratings(self._sheets.district_ratings, self.rules)
-        return facts.with_rating(facts.fact_district_performance(self._sheets.totals, self.rules), ratings)
+        fact = facts.fact_district_performance(self._sheets.totals, self.rules)
+        return facts.with_rating(fact, ratings, ["district_code"])
 
     @cached_property
     def fact_subgroup(self) -> DataFrame:
@@ -90,6 +92,10 @@ class SheetStar:
     def school_history(self) -> DataFrame:
         return history.school_history(self._sheets.school_ratings, self.rules)
 
+    @cached_property
+    def current_school_history(self) -> DataFrame:
+        return history.current_school_history(self._sheets.school_ratings, self.rules)
+
     @cached_property
     def district_history(self) -> DataFrame:
         return history.district_history(self._sheets.district_ratings, self.rules)
@@ -123,6 +129,10 @@ class StoredStar:
     def school_history(self) -> DataFrame:
         return self.fact_ratings_over_time.where(matches(entity_type=labels.SCHOOL))
 
+    @property
+    def current_school_history(self) -> DataFrame:
+        return filter_year(self.school_history, self.rules.year)
+
     @property
     def district_history(self) -> DataFrame:
         return self.fact_ratings_over_time.where(matches(entity_type=labels.DISTRICT))

@@ -97,11 +97,11 @@ def tier_transitions(trend: DataFrame) -> DataFrame:
 
 def concern_streaks(history: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Each unbroken run of years in which a school had a Turnaround or Priority Improvement rating."""
-    tier = tiers.tier_bucket("final_rating")
+    in_turnaround = tiers.mentions("final_rating", labels.TURNAROUND)
     years = (
-        history.where(tier.isin(*labels.CONCERN_TIERS))
+        history.where(in_turnaround | tiers.mentions("final_rating", labels.PRIORITY_IMPROVEMENT))
         .groupBy("school_code", "academic_year")
-        .agg(F.bool_or(tier == labels.TURNAROUND).alias("in_turnaround"))
+        .agg(F.bool_or(in_turnaround).alias("in_turnaround"))
     )
     # Along a run, the year and its position among the school's concern years rise in step.
     position = F.row_number().over(Window.partitionBy("school_code").orderBy("academic_year"))

@@ -38,7 +38,8 @@ def unmatched_history_codes(spark: SparkSession, folder: str) -> DataFrame:
 def composite_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     """Each school's published composite against its weighted points and its score in the history."""
     inputs = InputFolder(spark, folder)
-    return quality.composite_reconciliation(facts.school_totals(inputs.totals), SheetStar(inputs).school_history)
+    ratings = history.current_school_history(inputs.school_ratings)
+    return quality.composite_reconciliation(facts.school_totals(inputs.totals), ratings)
 
 
 def repair_impact(spark: SparkSession, folder: str) -> DataFrame:
