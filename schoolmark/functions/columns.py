@@ -1,12 +1,17 @@
-"""A convenience for column functions."""
+"""Conveniences for building expressions."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from functools import cache, wraps
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def aliased(columns: Mapping[str, Column]) -> list[Column]:
+    """The expressions under their names, for `select` and `agg`."""
+    return [column.alias(name) for name, column in columns.items()]
+
+
 def accepts_name(build: Callable[..., Column]) -> Callable[..., Column]:
     """Let a function of a column also take the column's name, and remember its result for each name.
 

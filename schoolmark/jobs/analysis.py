@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame
 
+from schoolmark.jobs import views
 from schoolmark.jobs.ingest import FACT_ANOMALY, open_star
 from schoolmark.jobs.run import Run
 from schoolmark.operators.filters import filter_year
@@ -37,6 +38,7 @@ def analyze(warehouse: Warehouse, rules: Rules = DEFAULT_RULES, run: Run | None
     if not run.has_written(warehouse.tables, FACT_ANOMALY):
         changes = anomalies.score_changes(star.school_history, rules)
         run.write(warehouse.tables, {FACT_ANOMALY: anomalies.fact_anomaly(changes, rules)})
+    views.publish({FACT_ANOMALY: star.fact_anomaly})
 
     names = export_names(rules)
 

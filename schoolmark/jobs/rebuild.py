@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from schoolmark.jobs.analysis import analyze
-from schoolmark.jobs.ingest import STAR_TABLES, load_star
+from schoolmark.jobs.ingest import STAR_TABLES, load_star, publish_star
 from schoolmark.jobs.run import Run
 from schoolmark.rules import DEFAULT_RULES, Rules
 from schoolmark.sources import layouts
@@ -31,7 +31,7 @@ def rebuild(
     previous = warehouse.status("rebuild")
     run = Run(previous["run_id"] if previous.get("unfinished_task") == task else uuid.uuid4().hex, max_outputs)
     warehouse.set_status("rebuild", run_id=run.id, unfinished_task=task)
-    load_star(inputs, warehouse, rules, run=run)
+    publish_star(load_star(inputs, warehouse, rules, run=run))
     exports = analyze(warehouse, rules, run)
     warehouse.set_status("rebuild", run_id=run.id)
 

@@ -4,15 +4,39 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from schoolmark import labels
+from schoolmark.functions.columns import aliased
+from schoolmark.functions.numeric import percent_of
 from schoolmark.functions.tiers import COUNT_COLUMNS, DISPLAY_ORDER, tier_bucket
 from schoolmark.operators.dedup import ROW_ORDER, keep_first
-from schoolmark.operators.filters import drop_missing, filter_year
+from schoolmark.operators.filters import drop_missing, filter_flagged, filter_year
 from schoolmark.operators.joins import lookup
 from schoolmark.operators.ordered import with_row_numbers
 from schoolmark.plans.scorecards import DISTRICT_YEAR
+from schoolmark.plans.star import Star
 from schoolmark.rules import DEFAULT_RULES, Rules
 
 
+def yearly_kpis(star: Star) -> DataFrame:
+    """Per year: the schools and districts with school ratings, and headline figures over those ratings."""
+    tier = F.col("tier")
+    measures = {
+        "n_schools": F.count_distinct("school_code"),
+        "n_districts": F.count_distinct("district_code"),
+        "avg_score": F.avg("pct_pts_earned"),
+        "pct_performance": percent_of(F.count_if(tier == labels.PERFORMANCE), F.count("*")),
+        "n_concern": F.count_if(tier.isin(*labels.CONCERN_TIERS)),
+    }
+    years = (
+        star.school_history.withColumn("tier", tier_bucket("final_rating"))
+        .groupBy("academic_year")
+        .agg(*aliased(measures))
+    )
+    flagged = filter_flagged(star.fact_anomaly).groupBy(F.col("year_to").alias("academic_year")).count()
+    return years.join(flagged, "academic_year", "left").select(
+        *years.columns, F.coalesce("count", F.lit(0)).alias("n_anomalies")
+    )
+
+
 def district_overview(school_history: DataFrame, district_ratings: DataFrame) -> DataFrame:
     """Per district and year: its own first rating, its schools by tier and their mean score."""
     counts = {"n_schools": F.count("*")}
@@ -20,7 +44,7 @@ def district_overview(school_history: DataFrame, district_ratings: DataFrame) ->
     schools = (
         school_history.withColumn("tier", tier_bucket("final_rating"))
         .groupBy(*DISTRICT_YEAR)
-        .agg(*[count.alias(column) for column, count in counts.items()], F.avg("pct_pts_earned").alias("avg_score"))
+        .agg(*aliased(counts), F.avg("pct_pts_earned").alias("avg_score"))
     )
     precedence = F.struct(ROW_ORDER, "is_annotated", "final_rating")
     own_ratings = (

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from schoolmark import labels
+from schoolmark.functions.columns import aliased
 from schoolmark.functions.flags import small_n_flag
 from schoolmark.functions.numeric import flag, percent_of
 from schoolmark.operators.filters import drop_missing, matches, slice_indicator
@@ -84,7 +85,7 @@ def district_equity_gaps(star: Star) -> DataFrame:
     districts = (
         drop_missing(gaps, ["gap"])
         .groupBy(*DISTRICT_YEAR, "subgroup")
-        .agg(*[measure.alias(column) for column, measure in measures.items()])
+        .agg(*aliased(measures))
     )
     return with_district_name(districts, star).select(
         "district_code", "district_name", "academic_year", "subgroup", *measures

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from schoolmark import labels
 from schoolmark.functions.cells import read_number
+from schoolmark.functions.columns import aliased
 from schoolmark.functions.flags import count_for_indicator, small_n_flag
 from schoolmark.functions.numeric import null_of
 from schoolmark.operators.cleaning import clean_count, clean_number, clean_percent
@@ -97,7 +98,7 @@ def school_measures(detail: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFram
             latest("ach_n_valid", achievement).alias("ach_n_valid"),
             latest("gro_median_sgp", growth).alias("gro_median_sgp"),
             latest("gro_n_valid", growth).alias("gro_n_valid"),
-            *[rate.alias(column) for column, rate in rates.items()],
+            *aliased(rates),
         )
         .where("was_tested")
         .drop("was_tested")

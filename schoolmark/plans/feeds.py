@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from schoolmark import labels
+from schoolmark.functions.columns import aliased
 from schoolmark.functions.flags import large_gap_flag, missing_flag, small_n_flag
 from schoolmark.functions.numeric import finite, percent_of
 from schoolmark.operators.constraints import Constraints, ForeignKey, deduplicate, violations
@@ -94,6 +95,17 @@ def district_rollup(school_years: DataFrame) -> DataFrame:
     )
 
 
+def district_composite(school_years: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Per district and year, the composite of its schools' mean indicators.
+
+    Averaging first lets schools without upper grades count, although they have no composite of their own.
+    """
+    means = school_years.groupBy("district_code", "academic_year").agg(
+        *[F.avg(column).alias(column) for column in FEED_INDICATORS.values()]
+    )
+    return with_composite(means, rules).drop(*FEED_INDICATORS.values())
+
+
 def indicator_changes(school_years: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Every change of an indicator since the school's previous tested year, scored within its year."""
     measures = {"composite": "composite_score"} | FEED_INDICATORS
@@ -178,7 +190,7 @@ def locale_breakdown(school_years: DataFrame, school_directory: DataFrame, distr
         .agg(
             F.lit(list(breakdowns))[F.grouping_id().cast("int")].alias("breakdown"),
             *_school_counts(),
-            *[measure.alias(column) for column, measure in measures.items()],
+            *aliased(measures),
         )
         .fillna("All", [locale, school_type])
         .select(year, "breakdown", locale, school_type, "n_schools", "n_schools_priority", *measures)

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from schoolmark import labels
 from schoolmark.functions import flags
+from schoolmark.functions.columns import aliased
 from schoolmark.functions.numeric import fraction_to_percent, one_decimal, percent_of
 from schoolmark.functions.tiers import COUNT_COLUMNS, mentions, tier_label, tier_rank
 from schoolmark.operators.filters import filter_year, matches
@@ -116,7 +117,7 @@ def district_summary(star: Star) -> DataFrame:
         star.fact_performance_repaired.where(matches(n_size_flag=0))
         .groupBy(*DISTRICT_YEAR)
         .agg(
-            *[count.alias(column) for column, count in counts.items()],
+            *aliased(counts),
             *[one_decimal(F.avg(measure)).alias(column) for column, measure in _DISTRICT_MEANS.items()],
         )
     )

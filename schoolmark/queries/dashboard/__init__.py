@@ -24,3 +24,8 @@ def anomaly_equity_watchlist(spark: SparkSession, folder: str) -> DataFrame:
     return dashboard.anomaly_equity_watchlist(
         reports.anomaly_report(star), equity.equity_gaps(star), quality.data_quality(star)
     )
+
+
+def dashboard_kpis(spark: SparkSession, folder: str) -> DataFrame:
+    """The headline cards for each year of the year slicer: schools, districts, scores, concern, anomalies."""
+    return dashboard.yearly_kpis(SheetStar.open(spark, folder))

@@ -69,5 +69,10 @@ def indicator_changes(spark: SparkSession, folder: str) -> DataFrame:
     return feeds.indicator_changes(_school_years(InputFolder(spark, folder)))
 
 
+def district_composite(spark: SparkSession, folder: str) -> DataFrame:
+    """Each district's yearly composite, from the same five weights as its schools'."""
+    return feeds.district_composite(_school_years(InputFolder(spark, folder)))
+
+
 def _school_years(inputs: InputFolder) -> DataFrame:
     return feeds.corrected_school_years(inputs.table(layouts.SCHOOL_INDICATORS))

@@ -1,6 +1,7 @@
 """From the bytes of XLSX files to the star schema."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from schoolmark.jobs.ingest import load_star
 from schoolmark.jobs.intake import stage_workbooks
@@ -9,7 +10,7 @@ from schoolmark.plans.reports import school_report
 from schoolmark.queries.support import scratch_warehouse
 from schoolmark.sources import layouts
 from schoolmark.sources.inputs import InputFolder
-from schoolmark.sources.workbooks import Workbooks, scan_cells, tabulate
+from schoolmark.sources.workbooks import Workbooks, copied_files, scan_cells, tabulate
 
 
 def workbook_validation(spark: SparkSession, folder: str) -> DataFrame:
@@ -50,5 +51,16 @@ def ingest_workbooks(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def workbook_missing_columns(spark: SparkSession, folder: str) -> DataFrame:
+    """Each required header that a refused workbook lacks, so that its office knows what to send again."""
+    refused = Workbooks(tabulate(_files(spark, folder), tables=[])).refused()
+    return refused.select("file_id", "file_path", F.inline("missing_headers"))
+
+
+def workbook_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """The files that were sent before, each with the first file of the same bytes."""
+    return copied_files(_files(spark, folder))
+
+
 def _files(spark: SparkSession, folder: str) -> DataFrame:
     return InputFolder(spark, folder).table(layouts.WORKBOOK_FILES)

@@ -6,6 +6,7 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from urllib.parse import urlparse
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -38,12 +39,16 @@ def shared_folder(spark: SparkSession) -> str:
     Only a local session may leave it unset; it then gets a temporary folder.
     """
     context = spark.sparkContext
-    configured = spark.conf.get(CHECKPOINT_SETTING, None)
-    if context.getCheckpointDir() is None:
-        if not configured and context.master.partition("[")[0] != "local":
+    configured, in_use = spark.conf.get(CHECKPOINT_SETTING, None), context.getCheckpointDir() or ""
+    if configured:
+        if os.path.normpath(urlparse(configured).path) not in in_use:
+            context.setCheckpointDir(configured)
+        return configured
+    if not in_use:
+        if context.master.partition("[")[0] != "local":
             raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")
-        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="schoolmark-"))
-    return configured or context.getCheckpointDir()
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="schoolmark-"))
+    return context.getCheckpointDir()
 
 
 def fresh_folder(spark: SparkSession, purpose: str) -> str:

@@ -5,7 +5,7 @@ file. Whether a file is accepted and what kind a cell has are therefore plain co
 bytes to typed rows, no cell is shuffled.
 """
 
-from collections.abc import Collection, Iterable
+from collections.abc import Collection, Mapping
 from functools import cached_property, partial
 
 from pyspark import cloudpickle
@@ -15,15 +15,18 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
 from schoolmark.functions import cells
-from schoolmark.operators.dedup import ROW_ORDER
-from schoolmark.operators.filters import all_of
+from schoolmark.operators.dedup import ROW_ORDER, keep_first
+from schoolmark.operators.joins import lookup
 from schoolmark.operators.ordered import with_row_numbers
 from schoolmark.rules import DEFAULT_RULES, Rules
+from schoolmark.session import cut_lineage
 from schoolmark.sources import layouts, xlsx
 from schoolmark.sources.inputs import dated_ratings
 
 cloudpickle.register_pickle_by_value(xlsx)
 
+SheetLayouts = Mapping[str, layouts.SheetLayout]
+
 ACCEPTED = "ok"
 
 # Records are stored by section: these two hold one record per file, and each table's holds its rows.
@@ -45,11 +48,21 @@ def read_inbox(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def scan_cells(files: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """One row per non-blank cell in the known sheets of the accepted files, with its position and kind."""
+def copied_files(files: DataFrame) -> DataFrame:
+    """The files that repeat an earlier one byte for byte. Loading a copy doubles its summed points."""
+    digests = cut_lineage(files.select("file_id", "file_path", F.sha2("file_bytes", 256).alias("digest")))
+    originals = keep_first(digests, ["digest"], "file_id").toDF("original_id", "original_path", "digest")
+    return lookup(digests, originals, ["digest"]).where(F.col("file_id") > F.col("original_id")).drop("digest")
+
+
+def scan_cells(files: DataFrame, sheets: SheetLayouts | None = None) -> DataFrame:
+    """One row per non-blank cell of the accepted files, with its position and kind.
+
+    `sheets` names the sheets to read and the headers that they need; by default, those of the star schema.
+    """
     cell, position = F.col("cell"), ["file_id", "sheet_name", "sheet_row"]
     return (
-        _unpack(files, rules)
+        _unpack(files, sheets or layouts.sheet_layouts(DEFAULT_RULES))
         .select("file_id", "sheet_name", "float_headers", F.inline("rows"))
         .select(*position, "float_headers", F.explode("cells").alias("header", "cell"))
         .select(
@@ -72,8 +85,8 @@ def tabulate(files: DataFrame, rules: Rules = DEFAULT_RULES, tables: Collection[
     def typed(header: Column, cell: Column) -> Column:
         return cells.make_cell(F.coalesce(cell["text"], cells.number_as_text(cell["number"])), _kind(header, cell))
 
-    columns = {}
-    for sheet in layouts.sheet_layouts(rules).values():
+    sheets, columns = layouts.sheet_layouts(rules), {}
+    for sheet in sheets.values():
         for column, header in sheet.headers.items():
             cell = F.try_element_at("cells", F.lit(header))
             columns[column] = cell if sheet.types[column] == cells.CELL_TYPE else cell["text"]
@@ -82,7 +95,7 @@ def tabulate(files: DataFrame, rules: Rules = DEFAULT_RULES, tables: Collection[
         F.map_filter("cells", lambda header, _: header.rlike(layouts.RATING_HEADER_PATTERN)),
     )
     return (
-        _unpack(files, rules, tables)
+        _unpack(files, sheets, tables)
         .select("*", F.inline_outer("rows"))
         .withColumn("cells", F.transform_values("cells", typed))
         .withColumns(columns)
@@ -108,9 +121,9 @@ class Workbooks:
         )
 
     def refused(self) -> DataFrame:
-        """The refused files, whole, with their status."""
+        """The refused files, whole, with their status and the required headers that they lack."""
         return self._section(REFUSED_FILES).select(
-            "file_id", "file_path", "modified_at", "file_bytes", "file_status"
+            "file_id", "file_path", "modified_at", "file_bytes", "file_status", "missing_headers"
         )
 
     @cached_property
@@ -138,9 +151,8 @@ class Workbooks:
         return self._section(table).select(position, *self._layouts[table].headers, *extra)
 
 
-def _unpack(files: DataFrame, rules: Rules, tables: Collection[str] | None = None) -> DataFrame:
+def _unpack(files: DataFrame, sheets: SheetLayouts, tables: Collection[str] | None = None) -> DataFrame:
     """Unpack and judge the files. Refused ones keep their bytes and lose their rows; accepted ones the reverse."""
-    sheets = layouts.sheet_layouts(rules)
     unpack_batches = partial(
         xlsx.unpack_batches,
         header_rows={sheet.sheet_name: sheet.header_row for sheet in sheets.values()},
@@ -160,7 +172,8 @@ def _unpack(files: DataFrame, rules: Rules, tables: Collection[str] | None = Non
     )
     return (
         files.mapInArrow(unpack_batches, schema)
-        .withColumn("file_status", _file_status(sheets.values()))
+        .withColumn("missing_headers", F.flatten(F.array_compact(F.array(*map(_missing_headers, sheets.values())))))
+        .withColumn("file_status", _file_status())
         .where(F.col("sheet_name").isNull() | accepted)
         .withColumns(
             {
@@ -182,15 +195,20 @@ def _spread(files: DataFrame) -> DataFrame:
     return files
 
 
-def _file_status(sheets: Iterable[layouts.SheetLayout]) -> Column:
-    def is_complete(sheet: layouts.SheetLayout) -> Column:
-        headers = F.try_element_at("profile", F.lit(sheet.sheet_name))["columns"]["header"]
-        return headers.isNull() | (F.size(F.array_except(F.lit(sheet.required_headers), headers)) == 0)
+def _missing_headers(sheet: layouts.SheetLayout) -> Column:
+    """The required headers that a sheet lacks, each with the sheet's name; null if the file has no such sheet."""
+    headers = F.try_element_at("profile", F.lit(sheet.sheet_name))["columns"]["header"]
+    return F.transform(
+        F.array_except(F.lit(sheet.required_headers).cast("array<string>"), headers),
+        lambda header: F.struct(F.lit(sheet.sheet_name).alias("sheet_name"), header.alias("header")),
+    )
+
 
+def _file_status() -> Column:
     return (
         F.when(F.col("profile").isNull(), "unreadable")
         .when(F.size("profile") == 0, "no_known_sheet")
-        .when(~all_of(map(is_complete, sheets)), "missing_column")
+        .when(F.size("missing_headers") > 0, "missing_column")
         .otherwise(ACCEPTED)
     )
 

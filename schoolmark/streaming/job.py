@@ -44,10 +44,11 @@ class StreamJob(ABC):
 
     def start(self, interval: str | None = None, files_per_batch: int | None = None) -> StreamingQuery:
         """Resume from the checkpoint. Without an interval, the query ends when the inbox is drained."""
-        reader = self.spark.readStream.schema(self.schema)
+        # By default, the file source skips files that are a week older than the newest it has seen.
+        reader = self.spark.readStream.schema(self.schema).options(recursiveFileLookup=True, maxFileAge="36500d")
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        writer = self.writer(reader.option("recursiveFileLookup", True).parquet(self.inbox))
+        writer = self.writer(reader.parquet(self.inbox))
         writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
         return writer.option("checkpointLocation", self.path("checkpoint")).start()
 

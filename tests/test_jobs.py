@@ -71,6 +71,7 @@ def test_ingest_and_analysis_replace_what_was_there(spark, warehouse, medium, sm
     analyze(warehouse)
 
     assert_complete(warehouse, small)
+    assert_same_rows(spark.table("fact_anomaly"), defined(small, "fact_anomaly"))
     (summary,) = data_files(warehouse.exports.path("summary_stats"))
     assert summary.read_text().startswith("Metric,Value\nTotal schools (2024),")
 

@@ -1,7 +1,9 @@
 """Streams with late rows, corrections, restarts and repeated batches."""
 
 import itertools
-from datetime import UTC, date, datetime
+import os
+import time
+from datetime import UTC, date, datetime, timedelta
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -23,7 +25,8 @@ from tests.workbook_builder import workbook
 def follow(spark, tmp_path):
     """Gives a job and a function that delivers rows to it and returns its result.
 
-    Every batch runs twice: its commit is taken back, as if the job had died just before making it.
+    Each file is dated a month before the previous one. Every batch runs twice: its commit is taken back,
+    as if the job had died just before making it.
     """
 
     def begin(job_type):
@@ -35,6 +38,8 @@ def follow(spark, tmp_path):
         def deliver(*rows):
             batch = next(batches)
             pq.write_table(input_table(job.source, rows), inbox / f"{batch}.parquet")
+            modified = time.time() - timedelta(days=30 * batch).total_seconds()
+            os.utime(inbox / f"{batch}.parquet", (modified, modified))
             job.start().awaitTermination()
             for commit in (f"{batch}", f".{batch}.crc"):
                 Path(job.path("checkpoint"), "commits", commit).unlink()

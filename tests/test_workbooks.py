@@ -117,6 +117,25 @@ def test_a_long_sheet_is_judged_as_a_whole(cells_of):
     ]
 
 
+def test_any_other_sheet_can_be_scanned(spark):
+    files = sheet(spark, layouts.WORKBOOK_FILES, inbox_rows(workbook({"Staff": [[], [], ["TEACHERS"], [12]]})))
+
+    cells = scan_cells(files, {"staff": layouts.SheetLayout({}, sheet_name="Staff", header_row=3)})
+
+    assert rows_of(cells) == [(1, "Staff", 4, "TEACHERS", None, 12, "int")]
+
+
+def test_missing_columns_and_copies_are_reported(spark, tmp_path):
+    good, draft = workbook({SCHOOLS: [CODES]}), workbook({SCHOOLS: [CODES[:1]], DISTRICTS: []})
+    folder = write_inputs(tmp_path, workbook_files=inbox_rows(good, draft, good, b"", good))
+
+    assert rows_of(queries.workbook_missing_columns(spark, folder)) == [
+        (2, "inbox/2.xlsx", DISTRICTS, "DISTRICT_NUMBER"),
+        (2, "inbox/2.xlsx", SCHOOLS, "SCHOOL_NUMBER"),
+    ]
+    assert rows_of(queries.workbook_copies(spark, folder), "file_id", "original_id") == [(3, 1), (5, 1)]
+
+
 def test_district_rating_columns_are_found_per_file(spark, tmp_path):
     headers = ["DISTRICT_NUMBER", "2020_FINAL_RATING (carried)", "2024_PRELIMINARY_RATING"]
     first = workbook({DISTRICTS: [["title"], headers, [70, "-", "x"], [None, "y"]]})
