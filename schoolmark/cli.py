@@ -6,7 +6,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from schoolmark.jobs import analysis, feeds, ingest, routing
+from schoolmark.jobs import analysis, feeds, ingest, routing, views
 from schoolmark.jobs.intake import stage_workbooks
 from schoolmark.jobs.rebuild import rebuild
 from schoolmark.jobs.reissue import apply_reissue
@@ -113,7 +113,7 @@ def _school_years(spark: SparkSession, options: Namespace, rules: Rules) -> Data
 
 def _sql(spark: SparkSession, options: Namespace, rules: Rules) -> DataFrame:
     """Query the stored tables and their views in Spark SQL."""
-    ingest.publish_star(ingest.open_star(Warehouse(spark, options.target), rules))
+    views.publish(spark, ingest.open_star(Warehouse(spark, options.target), rules))
     return spark.sql(options.statement)
 
 

@@ -1,12 +1,14 @@
 """The yearly analysis: score anomalies, write them back, and export the dashboard's tables as CSV."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 
-from schoolmark.jobs import views
-from schoolmark.jobs.ingest import FACT_ANOMALY, open_star
-from schoolmark.jobs.run import Run
+from schoolmark.jobs.ingest import open_star
+from schoolmark.jobs.run import Output, Run
 from schoolmark.operators.filters import filter_year
 from schoolmark.plans import anomalies, equity, reports, trends
+from schoolmark.plans.star import FACT_ANOMALY
 from schoolmark.rules import DEFAULT_RULES, Rules
 from schoolmark.session import cut_lineage
 from schoolmark.sources.warehouse import Warehouse
@@ -33,27 +35,24 @@ def export_names(rules: Rules = DEFAULT_RULES) -> dict[str, str]:
 
 def analyze(warehouse: Warehouse, rules: Rules = DEFAULT_RULES, run: Run | None = None) -> DataFrame:
     """Replace the anomaly table and the nine exports, and return the exports' sizes as read back."""
-    run = run or Run()
-    star = open_star(warehouse, rules)
-    if not run.has_written(warehouse.tables, FACT_ANOMALY):
-        changes = anomalies.score_changes(star.school_history, rules)
-        run.write(warehouse.tables, {FACT_ANOMALY: anomalies.fact_anomaly(changes, rules)})
-    views.publish({FACT_ANOMALY: star.fact_anomaly})
+    run, star, names = run or Run(), open_star(warehouse, rules), export_names(rules)
 
-    names = export_names(rules)
+    def export(**outputs: Output) -> None:
+        run.write(warehouse.exports, {names[report]: output for report, output in outputs.items()})
 
-    def export(**built: DataFrame) -> None:
-        run.write(warehouse.exports, {names[report]: rows for report, rows in built.items()})
+    changes = anomalies.score_changes(star.school_history, rules)
+    run.write(warehouse.tables, {FACT_ANOMALY: partial(anomalies.fact_anomaly, changes, rules)})
+    star.fact_anomaly.createOrReplaceTempView(FACT_ANOMALY)
 
     flagged = reports.anomaly_report(star)
     export(
-        tier_distribution=trends.tier_distribution(star.school_history, rules),
-        school_report=reports.school_report(star),
-        district_report=reports.district_report(star),
-        ratings_report=reports.ratings_report(star),
+        tier_distribution=partial(trends.tier_distribution, star.school_history, rules),
+        school_report=partial(reports.school_report, star),
+        district_report=partial(reports.district_report, star),
+        ratings_report=partial(reports.ratings_report, star),
         anomaly_report=flagged,
-        equity_report=reports.equity_report(star),
-        quality_report=reports.quality_report(star),
+        equity_report=partial(reports.equity_report, star),
+        quality_report=partial(reports.quality_report, star),
     )
 
     # Reading two exports back spares their joins. A school always has a district, so blank was empty text.
@@ -74,8 +73,8 @@ def export_charts(warehouse: Warehouse, rules: Rules = DEFAULT_RULES) -> DataFra
     charts = {
         "chart_tier_share": trends.tier_share(star.school_history, rules),
         "chart_concern_trend": trends.concern_trend(star.school_history, rules),
-        "chart_anomaly_points": anomalies.anomaly_points(changes, rules),
-        "chart_change_histogram": anomalies.change_histogram(changes, rules),
+        "chart_anomaly_points": partial(anomalies.anomaly_points, changes, rules),
+        "chart_change_histogram": partial(anomalies.change_histogram, changes, rules),
         "chart_sigma_band": anomalies.sigma_band(changes, rules),
         "chart_subgroup_means": equity.subgroup_means(gaps, rules),
         "chart_gap_points": equity.gap_points(gaps, rules.gap_groups[0]),

@@ -1,27 +1,19 @@
 """Load the four raw sheets into the star schema."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 
 from schoolmark.jobs import views
 from schoolmark.jobs.run import Run
 from schoolmark.operators.reshape import empty_frame, table_sizes
 from schoolmark.plans.anomalies import FACT_ANOMALY_SCHEMA
-from schoolmark.plans.star import SheetStar, StoredStar
+from schoolmark.plans.star import FACT_ANOMALY, RATED_TABLES, SHEET_TABLES, SheetStar, StoredStar
 from schoolmark.rules import DEFAULT_RULES, Rules
-from schoolmark.sources.inputs import Sheets
+from schoolmark.session import concurrently
+from schoolmark.sources.inputs import SHEET_NAMES, Sheets
 from schoolmark.sources.warehouse import Warehouse, WarehouseError
 
-FACT_ANOMALY = "fact_anomaly"
-SHEET_TABLES = (
-    "dim_district",
-    "dim_school",
-    "fact_performance",
-    "fact_district_performance",
-    "fact_subgroup",
-    "fact_ratings_over_time",
-)
-STAR_TABLES = (*SHEET_TABLES, FACT_ANOMALY)
-RATED_TABLES = ("fact_performance_repaired", "fact_district_rated")
 AUDITED_TABLES = ("dim_district", "dim_school", "fact_performance", "fact_subgroup", "fact_ratings_over_time")
 
 
@@ -37,13 +29,14 @@ def load_star(
     All sheets are opened before anything is written, so a missing column leaves the warehouse as it was.
     """
     run, star = run or Run(), SheetStar(sheets, rules)
-    tables = {name: getattr(star, name) for name in SHEET_TABLES + (RATED_TABLES if with_rated_facts else ())}
+    names = SHEET_TABLES + (RATED_TABLES if with_rated_facts else ())
+    concurrently(warehouse.spark, partial(getattr, sheets), SHEET_NAMES)
 
     warehouse.set_status("ingest", finished=False)
-    run.write(warehouse.tables, tables)
+    run.write(warehouse.tables, {name: partial(getattr, star, name) for name in names})
     if not run.has_written(warehouse.tables, FACT_ANOMALY):
         warehouse.tables.replace(FACT_ANOMALY, empty_frame(warehouse.spark, FACT_ANOMALY_SCHEMA))
-    warehouse.set_status("ingest", finished=True, tables=[*tables, FACT_ANOMALY], rules=_load_rules(rules))
+    warehouse.set_status("ingest", finished=True, tables=[*names, FACT_ANOMALY], rules=_load_rules(rules))
     return open_star(warehouse, rules)
 
 
@@ -57,28 +50,18 @@ def open_star(warehouse: Warehouse, rules: Rules = DEFAULT_RULES) -> StoredStar:
     return StoredStar(warehouse.tables, status["tables"], rules)
 
 
-def publish_star(star: StoredStar) -> list[str]:
-    """Publish the stored tables, and the rule views if the rated facts are among them, else the core views.
-
-    Returns the names of the views.
-    """
-    tables = star.tables()
-    published = views.rule_views(star) if tables.keys() >= set(RATED_TABLES) else views.core_views(star)
-    views.publish(tables | published)
-    return list(published)
-
-
 def ingest(sheets: Sheets, warehouse: Warehouse, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Load the star schema, publish it with its core views, and return the stored tables' row counts."""
     star = load_star(sheets, warehouse, rules)
-    publish_star(star)
+    views.publish(warehouse.spark, star)
     return table_sizes({name: getattr(star, name) for name in AUDITED_TABLES}, "table_name").drop("column_count")
 
 
 def publish_rule_views(sheets: Sheets, warehouse: Warehouse, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Load the star schema with its rated facts, publish the six rule views, and return their sizes."""
-    published = publish_star(load_star(sheets, warehouse, rules, with_rated_facts=True))
-    return table_sizes({name: warehouse.spark.sql(f"SELECT * FROM {name}") for name in published}, "view_name")
+    spark = warehouse.spark
+    views.publish(spark, load_star(sheets, warehouse, rules, with_rated_facts=True))
+    return table_sizes({name: spark.sql(f"SELECT * FROM {name}") for name in views.RULE_VIEWS}, "view_name")
 
 
 def _load_rules(rules: Rules) -> str:

@@ -5,9 +5,11 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from schoolmark.jobs import views
 from schoolmark.jobs.analysis import analyze
-from schoolmark.jobs.ingest import STAR_TABLES, load_star, publish_star
+from schoolmark.jobs.ingest import load_star
 from schoolmark.jobs.run import Run
+from schoolmark.plans.star import STAR_TABLES
 from schoolmark.rules import DEFAULT_RULES, Rules
 from schoolmark.sources import layouts
 from schoolmark.sources.files import fingerprint
@@ -31,7 +33,7 @@ def rebuild(
     previous = warehouse.status("rebuild")
     run = Run(previous["run_id"] if previous.get("unfinished_task") == task else uuid.uuid4().hex, max_outputs)
     warehouse.set_status("rebuild", run_id=run.id, unfinished_task=task)
-    publish_star(load_star(inputs, warehouse, rules, run=run))
+    views.publish(spark, load_star(inputs, warehouse, rules, run=run))
     exports = analyze(warehouse, rules, run)
     warehouse.set_status("rebuild", run_id=run.id)
 

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from schoolmark.jobs.ingest import open_star, publish_star
+from schoolmark.jobs import views
+from schoolmark.jobs.ingest import open_star
 from schoolmark.jobs.merge import ACTION, insert_ignore, upsert
 from schoolmark.operators.reshape import union_all
 from schoolmark.plans.facts import PERFORMANCE_KEY, SUBGROUP_KEY
@@ -36,5 +37,5 @@ def apply_reissue(sheets: Sheets, warehouse: Warehouse, rules: Rules = DEFAULT_R
         return merge(warehouse.tables, name, batches[name], keys).select(F.lit(name).alias("table_name"), ACTION)
 
     merged = concurrently(warehouse.spark, merge_into, batches)
-    publish_star(open_star(warehouse, rules))
+    views.publish(warehouse.spark, open_star(warehouse, rules))
     return union_all(merged).groupBy("table_name", ACTION).agg(F.count("*").alias("row_count"))

@@ -1,12 +1,15 @@
 """One run of a job, which may be spread over several attempts."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame
 
 from schoolmark.session import concurrently
 from schoolmark.sources.warehouse import Store
 
+# Rows, or a function that gives them and is called only if they have yet to be written.
+Output = DataFrame | Callable[[], DataFrame]
+
 
 class RunPaused(Exception):
     """The attempt wrote as many outputs as it was allowed to, and some are left for the next."""
@@ -22,11 +25,16 @@ class Run:
     def has_written(self, store: Store, name: str) -> bool:
         return self.id is not None and store.written_by(name) == self.id
 
-    def write(self, store: Store, outputs: Mapping[str, DataFrame]) -> None:
+    def write(self, store: Store, outputs: Mapping[str, Output]) -> None:
         """Replace the named datasets, side by side."""
+
+        def write_one(name: str) -> None:
+            output = outputs[name]
+            store.replace(name, output if isinstance(output, DataFrame) else output(), self.id)
+
         pending = [name for name in outputs if not self.has_written(store, name)]
         allowed = pending[: self._allowance]
-        concurrently(store.spark, lambda name: store.replace(name, outputs[name], self.id), allowed)
+        concurrently(store.spark, write_one, allowed)
         if self._allowance is not None:
             self._allowance -= len(allowed)
         if allowed != pending:

@@ -11,8 +11,8 @@ from schoolmark import labels
 
 
 def all_of(conditions: Iterable[Column]) -> Column:
-    """The conjunction of the conditions; true if there are none."""
-    return reduce(operator.and_, conditions, F.lit(True))
+    """The conjunction of one or more conditions."""
+    return reduce(operator.and_, conditions)
 
 
 def matches(**values: object) -> Column:
@@ -22,7 +22,7 @@ def matches(**values: object) -> Column:
 
 def present(columns: Iterable[str]) -> Column:
     """Whether none of the columns is null."""
-    return all_of(F.col(column).isNotNull() for column in columns)
+    return all_of(map(F.isnotnull, columns))
 
 
 def drop_missing(rows: DataFrame, columns: Iterable[str]) -> DataFrame:

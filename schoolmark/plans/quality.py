@@ -11,12 +11,13 @@ from schoolmark.operators.cleaning import clean_percent
 from schoolmark.operators.dedup import ROW_ORDER
 from schoolmark.operators.filters import drop_missing, school_rows, slice_indicator
 from schoolmark.operators.joins import lookup
-from schoolmark.operators.reshape import union_all
+from schoolmark.operators.reshape import union_all, unpivot_by_pattern
 from schoolmark.plans.dimensions import district_names
 from schoolmark.plans.facts import COMPOSITE_PERCENTS, READINESS
 from schoolmark.plans.scorecards import join_dimensions
 from schoolmark.plans.star import Star
 from schoolmark.rules import DEFAULT_RULES, Rules
+from schoolmark.sources.layouts import RATING_COLUMN_PATTERN
 
 # Scores closer than this are one value spelled in two ways.
 SCORE_TOLERANCE = 1e-6
@@ -46,9 +47,10 @@ def data_quality(star: Star) -> DataFrame:
     )
 
 
-def rating_tiers(ratings: DataFrame) -> DataFrame:
-    """Every distinct `final_rating` with how often it occurs and what each tier rule makes of it."""
+def rating_tiers(*wide_sheets: DataFrame) -> DataFrame:
+    """Every distinct final rating in the sheets, with how often it occurs and what each tier rule makes of it."""
     rating = "final_rating"
+    ratings = union_all(unpivot_by_pattern(sheet, [], RATING_COLUMN_PATTERN, "header", rating) for sheet in wide_sheets)
     return ratings.groupBy(rating).agg(
         F.count("*").alias("cell_count"),
         tiers.tier_label(rating).alias("tier_label"),

@@ -17,6 +17,18 @@ from schoolmark.rules import DEFAULT_RULES, Rules
 from schoolmark.sources.inputs import InputFolder, Sheets
 from schoolmark.sources.warehouse import TableStore
 
+FACT_ANOMALY = "fact_anomaly"
+SHEET_TABLES = (
+    "dim_district",
+    "dim_school",
+    "fact_performance",
+    "fact_district_performance",
+    "fact_subgroup",
+    "fact_ratings_over_time",
+)
+STAR_TABLES = (*SHEET_TABLES, FACT_ANOMALY)
+RATED_TABLES = ("fact_performance_repaired", "fact_district_rated")
+
 
 class Star(Protocol):
     """The tables of the star schema and the rules that apply to them."""
@@ -122,9 +134,6 @@ class StoredStar:
             raise AttributeError(f"The stored star schema has no table {name}")
         return self._read(name)
 
-    def tables(self) -> dict[str, DataFrame]:
-        return {name: self._read(name) for name in self.names}
-
     @property
     def school_history(self) -> DataFrame:
         return self.fact_ratings_over_time.where(matches(entity_type=labels.SCHOOL))

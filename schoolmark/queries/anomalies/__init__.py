@@ -2,9 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from schoolmark.jobs.ingest import FACT_ANOMALY
 from schoolmark.plans import anomalies
-from schoolmark.plans.star import SheetStar
+from schoolmark.plans.star import FACT_ANOMALY, SheetStar
 from schoolmark.queries.support import scratch_warehouse
 
 

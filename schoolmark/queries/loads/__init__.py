@@ -10,6 +10,7 @@ from schoolmark.jobs.rebuild import rebuild
 from schoolmark.jobs.reissue import apply_reissue
 from schoolmark.jobs.run import RunPaused
 from schoolmark.plans import facts
+from schoolmark.plans.star import STAR_TABLES
 from schoolmark.queries.support import scratch_warehouse
 from schoolmark.sources import layouts
 from schoolmark.sources.inputs import InputFolder, ReissueFolder
@@ -35,7 +36,7 @@ def full_rebuild_restart(spark: SparkSession, folder: str) -> DataFrame:
     """Rebuild everything in two sittings, the first of which stops halfway through the ingest."""
     target = scratch_warehouse(spark).folder
     with suppress(RunPaused):
-        rebuild(spark, folder, target, max_outputs=len(ingest.STAR_TABLES) // 2)
+        rebuild(spark, folder, target, max_outputs=len(STAR_TABLES) // 2)
     return rebuild(spark, folder, target)
 
 

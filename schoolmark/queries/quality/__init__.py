@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from schoolmark.operators.reshape import union_all
 from schoolmark.plans import facts, history, quality
 from schoolmark.plans.star import SheetStar
+from schoolmark.sources import layouts
 from schoolmark.sources.inputs import InputFolder
 
 
@@ -16,8 +16,7 @@ def data_quality(spark: SparkSession, folder: str) -> DataFrame:
 def rating_tiers(spark: SparkSession, folder: str) -> DataFrame:
     """Every rating text in use and the tier that it is given, to check the tier rules against."""
     inputs = InputFolder(spark, folder)
-    sheets = [history.unpivot_school_ratings(inputs.school_ratings), inputs.district_ratings]
-    return quality.rating_tiers(union_all(ratings.select("final_rating") for ratings in sheets))
+    return quality.rating_tiers(inputs.school_ratings, inputs.table(layouts.DISTRICT_RATINGS))
 
 
 def district_name_variants(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from schoolmark.session import fresh_folder
+from schoolmark.session import fresh_folder, shuffles_sized_for
 from schoolmark.sources.inputs import InputFolder
 from schoolmark.streaming.history import AchievementChangeStream, TierDistributionStream
 from schoolmark.streaming.indicators import DistrictTotalsStream, EquityAlertStream, PerformanceStream
@@ -42,4 +42,6 @@ def stream_achievement_changes(spark: SparkSession, folder: str) -> DataFrame:
 
 def _backfilled(job_type: type[StreamJob], spark: SparkSession, folder: str) -> DataFrame:
     job = job_type(spark, fresh_folder(spark, "inbox"), fresh_folder(spark, "stream"))
-    return job.backfill(InputFolder(spark, folder).table(job.source))
+    rows = InputFolder(spark, folder).table(job.source)
+    with shuffles_sized_for(rows):
+        return job.backfill(rows)

@@ -18,6 +18,9 @@ class Folder:
         self._spark = spark
         self.path = path
 
+    def create(self) -> None:
+        self._file_system.mkdirs(self._locate("."))
+
     def contains(self, name: str) -> bool:
         return self._file_system.exists(self._locate(name))
 
@@ -28,7 +31,6 @@ class Folder:
 
     def move(self, name: str, target: "Folder") -> None:
         """Move an entry to another folder on the same file system."""
-        self._file_system.mkdirs(target._locate("."))
         if not self._file_system.rename(self._locate(name), target._locate(name)):
             raise OSError(f"Could not move {name} from {self.path} to {target.path}")
 

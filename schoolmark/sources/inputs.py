@@ -13,6 +13,8 @@ from schoolmark.operators.reshape import unpivot_by_pattern
 from schoolmark.rules import DEFAULT_RULES, Rules
 from schoolmark.sources import layouts
 
+SHEET_NAMES = ("detail", "totals", "school_ratings", "district_ratings")
+
 
 class Sheets(Protocol):
     """The four raw sheets of the star schema, wherever they were read from.

@@ -88,8 +88,8 @@ def tabulate(files: DataFrame, rules: Rules = DEFAULT_RULES, tables: Collection[
     sheets, columns = layouts.sheet_layouts(rules), {}
     for sheet in sheets.values():
         for column, header in sheet.headers.items():
-            cell = F.try_element_at("cells", F.lit(header))
-            columns[column] = cell if sheet.types[column] == cells.CELL_TYPE else cell["text"]
+            cell = f"cells.`{header}`"
+            columns[column] = F.col(cell if sheet.types[column] == cells.CELL_TYPE else f"{cell}.text")
     columns["rating_cells"] = F.when(
         F.col(SECTION) == layouts.DISTRICT_RATINGS,
         F.map_filter("cells", lambda header, _: header.rlike(layouts.RATING_HEADER_PATTERN)),

@@ -8,12 +8,12 @@ import math
 import posixpath
 import re
 import zlib
-from collections import Counter
+from collections import Counter, deque
 from collections.abc import Collection, Iterable, Iterator, Mapping
 from functools import cache
 from itertools import islice
 from xml.etree.ElementTree import Element, ParseError, TreeBuilder, XMLParser
-from zipfile import BadZipFile, ZipFile
+from zipfile import ZIP_DEFLATED, ZIP_STORED, BadZipFile, ZipFile
 
 import pyarrow as pa
 
@@ -107,19 +107,25 @@ def _under_headers(rows: Iterable[Row], header_row: int, keep_rows: bool) -> tup
 
 
 def _sheets(content: bytes, wanted: Collection[str]) -> Iterator[tuple[str, Iterator[Row]]]:
-    """The rows of each wanted sheet. Other sheets are only checked to be present and well-formed."""
+    """The rows of each wanted sheet. The file's other parts are only checked to be present and well-formed."""
     with ZipFile(io.BytesIO(content)) as archive:
+        if any(entry.compress_type not in (ZIP_STORED, ZIP_DEFLATED) for entry in archive.infolist()):
+            raise BadZipFile("XLSX allows no other compression than deflate")
         book = dict(_links(archive, "").values())["officeDocument"]
         links = _links(archive, book)
         strings_part = dict(links.values()).get("sharedStrings")
         strings = [_text(item) for item in _children(archive, strings_part)] if strings_part else []
+        unread = {name for name in archive.namelist() if name.endswith(".xml")} - {book, strings_part}
         for sheet in _children(archive, book, "{*}sheets"):
             attributes = {key.rpartition("}")[2]: value for key, value in sheet.items()}
-            rows = _children(archive, links[attributes["id"]][1], "{*}sheetData")
+            _, part = links[attributes["id"]]
             if attributes["name"] in wanted:
-                yield attributes["name"], _values(rows, strings)
-            for _ in rows:
-                pass
+                unread.discard(part)
+                yield attributes["name"], _values(_children(archive, part, "{*}sheetData"), strings)
+            else:
+                unread.add(part)
+        for part in unread:
+            deque(_children(archive, part, "{*}sheetData"), maxlen=0)
 
 
 def _links(archive: ZipFile, part: str) -> dict[str, tuple[str, str]]:

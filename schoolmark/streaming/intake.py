@@ -28,10 +28,10 @@ class WorkbookIntakeStream(StreamJob):
 
     def workbooks(self) -> Workbooks:
         """Everything that has arrived so far; it can be passed to `ingest` as its sheets."""
-        records = tabulate(empty_frame(self.spark, self.schema), self.rules)
-        if Folder(self.spark, self.folder).contains("staged"):
-            records = self.spark.read.schema(records.schema).parquet(self.path("staged"))
-        return Workbooks(records, self.rules)
+        staged = Folder(self.spark, self.path("staged"))
+        if any(name.startswith(f"{SECTION}=") for name in staged.names()):
+            return Workbooks(self.spark.read.parquet(staged.path), self.rules)
+        return Workbooks(tabulate(empty_frame(self.spark, self.schema), self.rules), self.rules)
 
     def result(self) -> DataFrame:
         """The intake log: files, bytes and data rows per UTC day of modification and file status."""

@@ -44,13 +44,8 @@ class StreamJob(ABC):
 
     def start(self, interval: str | None = None, files_per_batch: int | None = None) -> StreamingQuery:
         """Resume from the checkpoint. Without an interval, the query ends when the inbox is drained."""
-        # By default, the file source skips files that are a week older than the newest it has seen.
-        reader = self.spark.readStream.schema(self.schema).options(recursiveFileLookup=True, maxFileAge="36500d")
-        if files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        writer = self.writer(reader.parquet(self.inbox))
-        writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
-        return writer.option("checkpointLocation", self.path("checkpoint")).start()
+        writer = self._checkpointed_writer(files_per_batch)
+        return (writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)).start()
 
     def backfill(self, rows: DataFrame, deliveries: int = 3) -> DataFrame:
         """Feed a stored table to a new job in several deliveries, and return the result.
@@ -61,11 +56,20 @@ class StreamJob(ABC):
         waiting, inbox = Folder(self.spark, self.path("backfill")), Folder(self.spark, self.inbox)
         delivery = F.pmod(F.xxhash64(self.columns[0]), F.lit(deliveries)).alias("delivery")
         rows.select(*self.columns, delivery).write.partitionBy("delivery").parquet(waiting.path)
+        writer = self._checkpointed_writer().trigger(availableNow=True)
         for name in waiting.names():
             if name.startswith("delivery="):
                 waiting.move(name, inbox)
-                self.start().awaitTermination()
+                writer.start().awaitTermination()
         return self.result()
 
     def path(self, name: str) -> str:
         return os.path.join(self.folder, name)
+
+    def _checkpointed_writer(self, files_per_batch: int | None = None) -> DataStreamWriter:
+        Folder(self.spark, self.inbox).create()
+        # By default, the file source skips files that are a week older than the newest it has seen.
+        reader = self.spark.readStream.schema(self.schema).options(recursiveFileLookup=True, maxFileAge="36500d")
+        if files_per_batch:
+            reader = reader.option("maxFilesPerTrigger", files_per_batch)
+        return self.writer(reader.parquet(self.inbox)).option("checkpointLocation", self.path("checkpoint"))

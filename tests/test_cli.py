@@ -9,7 +9,7 @@ from pyspark.errors import AnalysisException
 from schoolmark.cli import main
 from schoolmark.sources import layouts
 from schoolmark.sources.csv_files import csv_scan
-from tests.helpers import input_table, rows_of
+from tests.helpers import input_table, rows_of, write_inputs
 from tests.workbook_builder import workbook
 
 
@@ -24,6 +24,25 @@ def test_ingest_reissue_and_sql(spark, small, warehouse, tmp_path):
     assert rows_of(csv_scan(spark, str(tmp_path / "answer"))) == [(True, True)]
 
 
+@pytest.mark.parametrize(
+    ("commands", "shown"),
+    [
+        (["rebuild --source={source}", "charts"], "chart_sigma_band"),
+        (["quarantine --source={source}"], "missing_column"),
+        (["split --source={source}"], "entity_level"),
+        (["load-feeds --source={source}"], "orphan"),
+        (["school-years --source={source}", "school-years --source={source} --refresh=2023"], "growth_mgp"),
+    ],
+)
+def test_other_commands_run(warehouse, tmp_path, capsys, commands, shown):
+    source = write_inputs(tmp_path / "source")
+
+    for command in commands:
+        main([*[word.format(source=source) for word in command.split()], "--target", warehouse.folder])
+
+    assert shown in capsys.readouterr().out
+
+
 def test_workbooks_in_a_folder_are_taken_in_order_of_modification(warehouse, tmp_path):
     inbox = tmp_path / "inbox" / "office 1"
     inbox.mkdir(parents=True)

@@ -8,11 +8,12 @@ import pytest
 
 from schoolmark.jobs import feeds, routing
 from schoolmark.jobs.analysis import analyze, export_names
-from schoolmark.jobs.ingest import STAR_TABLES, ingest, load_star, open_star, publish_rule_views
+from schoolmark.jobs.ingest import ingest, load_star, open_star, publish_rule_views
 from schoolmark.jobs.merge import insert_ignore, upsert
 from schoolmark.jobs.rebuild import rebuild
 from schoolmark.jobs.run import RunPaused
 from schoolmark.operators.cleaning import MissingColumnError
+from schoolmark.plans.star import STAR_TABLES
 from schoolmark.queries.support import sql_definition
 from schoolmark.rules import REPAIRED_RULES
 from schoolmark.sources import layouts

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from schoolmark.plans import feeds
 from schoolmark.plans.models import concern_risk, district_peer_groups, rating_cut_points
+from schoolmark.plans.quality import coverage_counts
 from schoolmark.queries import anomalies, models, quality
 from schoolmark.queries.support import sql_definition
 from schoolmark.sources import layouts
@@ -67,6 +68,12 @@ def test_coverage_estimates_are_close(spark, data_root):
         assert estimate[3:] == pytest.approx(truth[3:], rel=0.02)
 
 
+def test_coverage_counts_empty_codes_but_not_nulls(spark):
+    rows = [{"sch_number": code, "indicator": "ach", "subcategory": ""} for code in ("", "1", "01", "1", "ALL", None)]
+
+    assert rows_of(coverage_counts(sheet(spark, layouts.DETAIL, rows))) == [("ach", "", 4, 3, 0)]
+
+
 def test_clipped_scores(spark, folder):
     expected = [
         (row.school_code, row.district_code, year, row.yoy_pct_change, row.is_anomaly)

@@ -1,11 +1,13 @@
 """Reading XLSX workbooks, on built files and against a plain single-machine reader."""
 
 import io
+import random
 import re
 import zipfile
 from collections import defaultdict
 from xml.etree import ElementTree
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
@@ -69,6 +71,28 @@ def test_every_file_gets_a_verdict_and_refused_ones_are_kept(spark, warehouse):
     assert rows_of(staged.school_ratings, "row_order.*", "district_number") == [(1, 2, "1"), (1, 5, "x")]
 
 
+def test_no_damage_to_a_file_raises():
+    # The damage is made up for the test: random bytes in the archive, or in the XML inside it.
+    rng = random.Random(0)
+    good = workbook({SCHOOLS: [CODES, [1, "x"], [2.5, None]], "Notes": [["hello"]]})
+    archive = zipfile.ZipFile(io.BytesIO(good))
+
+    def damaged(content, replacements):
+        changed = bytearray(content)
+        for _ in range(rng.randrange(3)):
+            changed[rng.randrange(len(changed))] = rng.choice(replacements)
+        return bytes(changed)
+
+    files = [damaged(good, [0, 1, 12, 14, 127, 255]) for _ in range(3000)]
+    for victim in archive.namelist() * 400:
+        parts = {name: archive.read(name) for name in archive.namelist()}
+        files.append(zipped(parts | {victim: damaged(parts[victim], b'-09Aes"<')}))
+
+    batches = xlsx.unpack_batches([pa.record_batch({"file_bytes": files})], {SCHOOLS: 1}, [SCHOOLS])
+
+    assert sum(batch["sheet_name"].null_count for batch in batches) == len(files)
+
+
 def test_every_way_to_store_a_cell(cells_of):
     strings = "".join(f"<si><t>{text}</t></si>" for text in CODES) + (
         '<si><r><t xml:space="preserve">two </t></r><r><rPr><i/></rPr><t>runs</t></r><rPh><t>guide</t></rPh></si>'
