@@ -1 +1,4 @@
-"""Column expressions. They use built-in functions only, so they run in the JVM."""
+"""Column expressions. They use built-in functions only, so they run in the JVM.
+
+Those marked `accepts_name` take their first column either as a Column or by its name.
+"""

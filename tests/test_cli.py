@@ -27,7 +27,7 @@ def test_ingest_reissue_and_sql(spark, small, warehouse, tmp_path):
 @pytest.mark.parametrize(
     ("commands", "shown"),
     [
-        (["rebuild --source={source}", "charts"], "chart_sigma_band"),
+        (["ingest --source={source}", "charts"], "chart_sigma_band"),
         (["quarantine --source={source}"], "missing_column"),
         (["split --source={source}"], "entity_level"),
         (["load-feeds --source={source}"], "orphan"),
@@ -75,6 +75,11 @@ def test_a_result_never_overwrites_a_folder(spark, small, tmp_path):
         main(["query", "dim_district", "--source", small, "--output", str(tmp_path)])
 
 
+def test_a_paused_rebuild_says_so(warehouse, small):
+    with pytest.raises(SystemExit, match="Paused before"):
+        main(["rebuild", "--source", small, "--target", warehouse.folder, "--max-outputs", "1"])
+
+
 def test_analysis_without_an_ingest_is_refused(warehouse):
     with pytest.raises(SystemExit, match="no finished ingest"):
         main(["analyze", "--target", warehouse.folder])
