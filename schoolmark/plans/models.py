@@ -119,7 +119,7 @@ def concern_risk(school_years: DataFrame, rules: Rules = DEFAULT_RULES) -> DataF
 
 
 def _risk_features(record: Window) -> list[Column]:
-    """For each signal: its latest known level, its mean so far, and whether it was never known."""
+    """For each signal: its level this year, its mean so far (which fills gaps), and whether it was never known."""
     tier = F.col("performance_tier")
     signals = [
         *[
