@@ -18,7 +18,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     edges = _simplify(edges.toDF("a", "b"))
     merges = []
     while not merges or not edges.isEmpty():
-        merge = _representatives(edges, seed=len(merges))
+        # Two steps by the same hashes collapse a star, which fresh hashes would only halve each time.
+        merge = _representatives(edges, seed=len(merges) // 2)
         merges.append(merge)
         edges = _simplify(_relabel(_relabel(edges, "a", merge), "b", merge))
 
