@@ -1,10 +1,11 @@
 """Identify languages by compression (Benedetto, Caglioti and Loreto, Physical Review Letters 88, 2002).
 
-Each language has a Zstandard raw-content dictionary, which is simply text in that language. A text is written in
+Each language has a Zstandard raw-content dictionary, which is simply words of that language. A text is written in
 the language whose dictionary compresses it best, provided that the second best is clearly worse.
 """
 
 import math
+import random
 from collections.abc import Callable, Mapping
 from functools import partial
 
@@ -23,7 +24,9 @@ UNDETERMINED = "und"
 PASSAGE_CHARS = 256
 # A long text is compressed in pieces, or it would soon serve as its own dictionary.
 PIECE_BYTES = 4096
-COMPRESSION_LEVEL = 3
+# Makes even a few words worth compressing; otherwise every dictionary would leave them as they are.
+PADDING = bytes(32)
+COMPRESSION_LEVEL = 6
 
 _NOT_LETTERS = bytes(code for code in range(128) if not chr(code).isalpha() and not chr(code).isspace())
 _SPACES = bytes.maketrans(b"\t\n\v\f\r", b"     ")
@@ -53,7 +56,7 @@ def build_dictionaries(
     if (found := contents.count()) > max_languages:
         raise ValueError(f"There are {found} languages, but max_languages is {max_languages}")
     contents = contents.toArrow()
-    return dict(sorted(zip(contents["lang"].to_pylist(), _letters(contents["content"]), strict=True)))
+    return dict(sorted(zip(contents["lang"].to_pylist(), map(_shuffled, _letters(contents["content"])), strict=True)))
 
 
 def identify_language(docs: DataFrame, dictionaries: Mapping[str, bytes], min_margin: float = 0.01) -> DataFrame:
@@ -75,6 +78,13 @@ def _letters(texts: pa.Array) -> list[bytes]:
     return [text.translate(_SPACES, _NOT_LETTERS) for text in pc.utf8_lower(texts).cast(pa.binary()).to_pylist()]
 
 
+def _shuffled(content: bytes) -> bytes:
+    """The words in random order, so that a passage which happens to be quoted in another language decides nothing."""
+    words = content.split()
+    random.Random(0).shuffle(words)
+    return b" ".join(words)
+
+
 def _compressor(content: bytes) -> Callable[[bytes], bytes]:
     dictionary = zstandard.ZstdCompressionDict(content, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
     dictionary.precompute_compress(level=COMPRESSION_LEVEL)
@@ -88,7 +98,7 @@ def _classifier(dictionaries: Mapping[str, bytes], min_margin: float) -> Callabl
     def classify(text: bytes, has_letter: bool) -> tuple[str, float, float, bool]:
         if not has_letter or not compressors:
             return UNDETERMINED, 0.0, 0.0, False
-        pieces = [text[start : start + PIECE_BYTES] for start in range(0, len(text), PIECE_BYTES)]
+        pieces = [b" %b %b" % (text[at : at + PIECE_BYTES], PADDING) for at in range(0, len(text), PIECE_BYTES)]
 
         def size(compress: Callable[[bytes], bytes]) -> int:
             return sum(len(compress(piece)) for piece in pieces)
