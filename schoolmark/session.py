@@ -12,7 +12,6 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
-PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
 
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
@@ -73,22 +72,6 @@ def persisted(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-@contextmanager
-def shuffles_sized_for(rows: DataFrame) -> Iterator[None]:
-    """For the length of a block, use no more shuffle partitions than `rows` has files or the cluster cores.
-
-    Batch jobs need none of this, but adaptive execution cannot merge the partitions of a stream's state.
-    """
-    spark = rows.sparkSession
-    configured = spark.conf.get(PARTITIONS_SETTING)
-    needed = max(len(rows.inputFiles()), spark.sparkContext.defaultParallelism)
-    spark.conf.set(PARTITIONS_SETTING, min(int(configured), needed))
-    try:
-        yield
-    finally:
-        spark.conf.set(PARTITIONS_SETTING, configured)
-
-
 def concurrently(spark: SparkSession, action: Callable[[str], object], names: Iterable[str]) -> list:
     """Run a Spark action for each name side by side, so that none idles the cluster while it finishes."""
     with ThreadPoolExecutor() as pool:

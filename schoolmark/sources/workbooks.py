@@ -1,10 +1,11 @@
 """Validate XLSX workbooks and read their sheets as tables.
 
-Files are unpacked in parallel, each exactly once, and every unpacked record carries the profile of its
+Files are unpacked in parallel, each by one task, and every unpacked record carries the profile of its
 file. Whether a file is accepted and what kind a cell has are therefore plain column expressions: from
 bytes to typed rows, no cell is shuffled.
 """
 
+import re
 from collections.abc import Collection, Mapping
 from functools import cached_property, partial
 
@@ -19,8 +20,9 @@ from schoolmark.operators.dedup import ROW_ORDER, keep_first
 from schoolmark.operators.joins import lookup
 from schoolmark.operators.ordered import with_row_numbers
 from schoolmark.rules import DEFAULT_RULES, Rules
-from schoolmark.session import cut_lineage
+from schoolmark.session import cut_lineage, fresh_folder
 from schoolmark.sources import layouts, xlsx
+from schoolmark.sources.files import Folder
 from schoolmark.sources.inputs import dated_ratings
 
 cloudpickle.register_pickle_by_value(xlsx)
@@ -34,17 +36,42 @@ SECTION = "section"
 ACCEPTED_FILES = "accepted_files"
 REFUSED_FILES = "refused_files"
 
+_FILE_COLUMNS = ("file_path", "modified_at", "file_bytes")
+_SKIPPED_NAME = re.compile(r"(^|/)[_.]|\._COPYING_($|/)")
+
 
 def read_inbox(spark: SparkSession, folder: str) -> DataFrame:
-    """The non-empty files under a folder as a table, numbered by modification time and then by path."""
-    inbox = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
-    arrival = ["modificationTime", "path"]
+    """Every file under a folder as a table, numbered by modification time and then by path."""
+    seen = _read_files(spark, folder)
+    overlooked = _overlooked_files(spark, folder)
+    inbox = seen.join(overlooked, "file_path", "left_anti").unionByName(overlooked)
+    arrival = ["modified_at", "file_path"]
     numbers = with_row_numbers(inbox.select(*arrival), [], arrival, "file_id")
-    return inbox.join(numbers, arrival).select(
-        "file_id",
-        F.col("path").alias("file_path"),
-        F.col("modificationTime").alias("modified_at"),
-        F.col("content").alias("file_bytes"),
+    return inbox.join(numbers, arrival).select("file_id", *_FILE_COLUMNS).repartition(_task_count(seen), "file_id")
+
+
+def _read_files(spark: SparkSession, folder: str) -> DataFrame:
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
+    return files.select("path", "modificationTime", "content").toDF(*_FILE_COLUMNS)
+
+
+def _overlooked_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The files that Spark's readers skip: empty ones, and those with names that it takes for bookkeeping.
+
+    Spark can read the latter only under another name, so they are copied to the shared folder.
+    """
+    inbox, copies, entries = Folder(spark, folder), Folder(spark, fresh_folder(spark, "inbox")), []
+    copies.create()
+    for file in inbox.files():
+        if not file.n_bytes or _SKIPPED_NAME.search(file.name):
+            inbox.copy(file.name, copies, str(len(entries)))
+            entries.append((str(len(entries)), file.path, file.modified_millis))
+    copy_name = F.substring_index("file_path", "/", -1).alias("copy")
+    return (
+        spark.createDataFrame(entries, "copy string, file_path string, modified_millis long")
+        .join(_read_files(spark, copies.path).select(copy_name, "file_bytes"), "copy", "left")
+        .select("file_path", F.timestamp_millis("modified_millis"), F.coalesce("file_bytes", F.lit(b"")))
+        .toDF(*_FILE_COLUMNS)
     )
 
 
@@ -158,9 +185,7 @@ def _unpack(files: DataFrame, sheets: SheetLayouts, tables: Collection[str] | No
         header_rows={sheet.sheet_name: sheet.header_row for sheet in sheets.values()},
         rows_of={sheets[table].sheet_name for table in (sheets if tables is None else tables)},
     )
-    files = _spread(files).select(
-        "file_id", "file_path", "modified_at", "file_bytes", F.length("file_bytes").alias("n_bytes")
-    )
+    files = _spread(files).select("file_id", *_FILE_COLUMNS, F.length("file_bytes").alias("n_bytes"))
     schema = StructType(files.schema.toNullable().fields + from_arrow_schema(xlsx.RECORD).fields)
 
     accepted = F.col("file_status") == ACCEPTED
@@ -188,11 +213,16 @@ def _unpack(files: DataFrame, sheets: SheetLayouts, tables: Collection[str] | No
 
 
 def _spread(files: DataFrame) -> DataFrame:
-    """Unpacking costs far more than moving zipped bytes, so a few input files are dealt out to all cores."""
-    cores = files.sparkSession.sparkContext.defaultParallelism
-    if files.isStreaming or len(files.inputFiles()) < cores:
-        return files.repartition(cores, "file_id")
-    return files
+    """Deal the files out evenly, since unpacking costs far more than moving zipped bytes.
+
+    A stream keeps the splits of each batch, whose number is not known beforehand.
+    """
+    return files if files.isStreaming else files.repartition(_task_count(files), "file_id")
+
+
+def _task_count(files: DataFrame) -> int:
+    """Enough tasks for all cores, and never fewer than read the files."""
+    return max(files.rdd.getNumPartitions(), files.sparkSession.sparkContext.defaultParallelism)
 
 
 def _missing_headers(sheet: layouts.SheetLayout) -> Column:

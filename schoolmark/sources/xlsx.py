@@ -38,6 +38,7 @@ _ESCAPE = re.compile(r"_x(?![Dd][89A-Fa-f])([0-9A-Fa-f]{4})_")
 
 Value = str | float
 Row = tuple[int, dict[int, Value]]
+Chunk = list[tuple[int, list]]
 
 
 def unpack_batches(
@@ -63,25 +64,44 @@ def unpack_batches(
 def _records(
     file: pa.RecordBatch, header_rows: Mapping[str, int], rows_of: Collection[str]
 ) -> Iterator[pa.RecordBatch]:
-    profile, chunks = {}, []
+    """A first pass checks and profiles the whole file, and a second streams the sheets longer than one chunk."""
+    content, profile, first_chunks = file["file_bytes"][0].as_py() or b"", {}, {}
     try:
-        for name, rows in _sheets(file["file_bytes"][0].as_py() or b"", header_rows):
-            profile[name], sheet_chunks = _under_headers(rows, header_rows[name], name in rows_of)
-            chunks += [(name, chunk) for chunk in sheet_chunks]
+        for name, rows in _sheets(content, header_rows):
+            profile[name], first_chunks[name] = _profile(rows, header_rows[name])
     except _DAMAGE:
-        profile, chunks = None, []
+        profile, first_chunks = None, {}
+
+    def record(name: str | None, chunk: Chunk | None) -> pa.RecordBatch:
+        sheet = {"sheet_name": pa.array([name], pa.string()), "rows": pa.array([chunk], _ROWS)}
+        return pa.record_batch(columns | sheet)
 
     columns = dict(zip(file.schema.names, file.columns, strict=True), profile=pa.array([profile], _PROFILE))
-    for name, chunk in [(None, pa.nulls(1, _ROWS)), *chunks]:
-        yield pa.record_batch(columns | {"sheet_name": pa.array([name], pa.string()), "rows": chunk})
-        columns["file_bytes"] = pa.nulls(1, file["file_bytes"].type)
+    yield record(None, None)
+    columns["file_bytes"] = pa.nulls(1, file["file_bytes"].type)
+    wanted = [name for name, chunk in first_chunks.items() if chunk and name in rows_of]
+    yield from (record(name, first_chunks[name]) for name in wanted)
+    if longer := [name for name in wanted if profile[name][0] > ROWS_PER_CHUNK]:
+        for name, rows in _sheets(content, longer):
+            yield from (record(name, chunk) for chunk in islice(_chunks(rows, header_rows[name], {}), 1, None))
+
+
+def _profile(rows: Iterable[Row], header_row: int) -> tuple[tuple, Chunk]:
+    """A sheet's number of data rows and the kinds of cells under each header, and its first chunk."""
+    leftmost, texts, wholes, count, first = {}, Counter(), Counter(), 0, []
+    for chunk in _chunks(rows, header_row, leftmost):
+        cells = [cell for _, row in chunk for cell in row]
+        texts.update([header for header, (text, _) in cells if text])
+        wholes.update([header for header, (text, number) in cells if not text and number.is_integer()])
+        count, first = count + len(chunk), first or chunk
+    return (count, [(header, texts[header], wholes[header]) for header in leftmost]), first
 
 
-def _under_headers(rows: Iterable[Row], header_row: int, keep_rows: bool) -> tuple[tuple, list[pa.Array]]:
-    """Key a sheet's cells by header. Returns its profile, and its rows packed into compact chunks."""
-    headed, leftmost, texts, wholes = set(), {}, Counter(), Counter()
+def _chunks(rows: Iterable[Row], header_row: int, leftmost: dict[str, int]) -> Iterator[Chunk]:
+    """A sheet's data rows with their cells keyed by header. Fills in the `leftmost` column of each header."""
 
     def data_rows() -> Iterator[tuple[int, list]]:
+        headed = set()
         for number, values in rows:
             if number == header_row:
                 headed.update(values)
@@ -95,15 +115,9 @@ def _under_headers(rows: Iterable[Row], header_row: int, keep_rows: bool) -> tup
                 ]
                 yield number, cells
 
-    count, chunks, remaining = 0, [], data_rows()
+    remaining = data_rows()
     while chunk := list(islice(remaining, ROWS_PER_CHUNK)):
-        cells = [cell for _, row in chunk for cell in row]
-        texts.update([header for header, (text, _) in cells if text])
-        wholes.update([header for header, (text, number) in cells if not text and number.is_integer()])
-        count += len(chunk)
-        if keep_rows:
-            chunks.append(pa.array([chunk], _ROWS))
-    return (count, [(header, texts[header], wholes[header]) for header in leftmost]), chunks
+        yield chunk
 
 
 def _sheets(content: bytes, wanted: Collection[str]) -> Iterator[tuple[str, Iterator[Row]]]:
@@ -115,10 +129,14 @@ def _sheets(content: bytes, wanted: Collection[str]) -> Iterator[tuple[str, Iter
         links = _links(archive, book)
         strings_part = dict(links.values()).get("sharedStrings")
         strings = [_text(item) for item in _children(archive, strings_part)] if strings_part else []
-        unread = {name for name in archive.namelist() if name.endswith(".xml")} - {book, strings_part}
+        parts = {"[Content_Types].xml", *(name for name in archive.namelist() if name.endswith(".xml"))}
+        unread, names = parts - {book, strings_part}, set()
         for sheet in _children(archive, book, "{*}sheets"):
             attributes = {key.rpartition("}")[2]: value for key, value in sheet.items()}
             _, part = links[attributes["id"]]
+            if attributes["name"] in names:
+                raise ValueError(f"Two sheets are called {attributes['name']}")
+            names.add(attributes["name"])
             if attributes["name"] in wanted:
                 unread.discard(part)
                 yield attributes["name"], _values(_children(archive, part, "{*}sheetData"), strings)
@@ -160,9 +178,9 @@ def _values(rows: Iterable[Element], strings: list[str]) -> Iterator[Row]:
     """Each row's number and non-blank values by column. Without an address, an element is the next one."""
     number, column_number = 0, cache(_column_number)
     for row in rows:
-        number = int(row.get("r") or number + 1)
-        if not 0 < number < 2**31:
-            raise ValueError(f"There is no row {number}")
+        previous, number = number, int(row.get("r") or number + 1)
+        if not previous < number < 2**31:
+            raise ValueError(f"Row {number} cannot follow row {previous}")
         column, values, value_tag = 0, {}, row.tag.removesuffix("row") + "v"
         for cell in row:
             address, cell_type, stored = cell.get("r"), cell.get("t", "n"), cell.findtext(value_tag)
@@ -172,7 +190,9 @@ def _values(rows: Iterable[Element], strings: list[str]) -> Iterator[Row]:
             elif not stored or cell_type == "e":
                 continue
             elif cell_type == "s":
-                value = strings[int(stored)]
+                if (index := int(stored)) < 0:
+                    raise IndexError(f"There is no shared string {index}")
+                value = strings[index]
             elif cell_type not in ("n", "b"):
                 value = _unescape(stored)
             elif not math.isfinite(value := float(stored)):

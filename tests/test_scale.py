@@ -10,7 +10,7 @@ from schoolmark.operators.joins import fan_out, lookup
 from schoolmark.operators.ordered import with_row_numbers
 from schoolmark.plans.trends import school_trend
 from schoolmark.queries import anomalies, equity, scorecards, star, workbooks
-from schoolmark.session import fresh_folder, shared_folder, shuffles_sized_for
+from schoolmark.session import fresh_folder, shared_folder
 from tests.helpers import assert_same_rows
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": -1}
@@ -116,13 +116,12 @@ def test_ranking_one_large_group_is_spread_over_tasks(spark, configure):
     assert largest_share(ranked.where("rank = id + 1")) < 0.2
 
 
-def test_shuffles_are_narrowed_only_for_a_while(spark, configure):
-    configure({"spark.sql.shuffle.partitions": 5000})
+def test_one_input_file_with_many_splits_keeps_its_parallelism(spark, medium, configure):
+    configure({"spark.sql.files.maxPartitionBytes": "2k"})
+    splits = spark.read.parquet(f"{medium}/workbook_files.parquet").rdd.getNumPartitions()
 
-    with shuffles_sized_for(spark.range(1)):
-        assert spark.conf.get("spark.sql.shuffle.partitions") == str(spark.sparkContext.defaultParallelism)
-
-    assert spark.conf.get("spark.sql.shuffle.partitions") == "5000"
+    assert splits > 50
+    assert workbooks.workbook_scan(spark, medium).rdd.getNumPartitions() >= splits
 
 
 def test_scratch_space_is_the_configured_checkpoint_folder(spark):

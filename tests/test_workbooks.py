@@ -17,7 +17,7 @@ from schoolmark.jobs.intake import stage_workbooks
 from schoolmark.queries import workbooks as queries
 from schoolmark.queries.support import sql_definition
 from schoolmark.sources import layouts, xlsx
-from schoolmark.sources.workbooks import scan_cells
+from schoolmark.sources.workbooks import read_inbox, scan_cells
 from tests.helpers import assert_same_rows, duck, rows_of, sheet, write_inputs
 from tests.workbook_builder import inbox_rows, workbook, zipped
 
@@ -46,6 +46,8 @@ def test_headers_of_columns():
 def test_every_file_gets_a_verdict_and_refused_ones_are_kept(spark, warehouse):
     good = workbook({"Notes": [["hello"]], SCHOOLS: [CODES, [1, 2], [None, ""], [None, None, "no header"], ["x"]]})
     # The damaged files are made up for the test.
+    archive = zipfile.ZipFile(io.BytesIO(good))
+    untyped = zipped({name: archive.read(name) for name in archive.namelist() if name != "[Content_Types].xml"})
     files = [
         (good, "ok", 2),
         (workbook({SCHOOLS: [CODES], DISTRICTS: [["title"], ["DISTRICT_NUMBER"], [1]]}), "ok", 1),
@@ -57,6 +59,9 @@ def test_every_file_gets_a_verdict_and_refused_ones_are_kept(spark, warehouse):
         (zipped({"readme.txt": "no workbook"}), "unreadable", None),
         (workbook({SCHOOLS: [CODES], "Notes": "<row>"}), "unreadable", None),
         (workbook({SCHOOLS: '<row><c t="s"><v>4</v></c></row>'}), "unreadable", None),
+        (workbook({SCHOOLS: '<row><c t="s"><v>-1</v></c></row>'}, "<si><t>last</t></si>"), "unreadable", None),
+        (workbook({SCHOOLS: '<row r="1"/><row r="2"/><row r="2"/>'}), "unreadable", None),
+        (untyped, "unreadable", None),
         (workbook({SCHOOLS.lower(): [CODES]}), "no_known_sheet", None),
         (workbook({SCHOOLS: []}), "missing_column", None),
         (workbook({SCHOOLS: [CODES, [1, 2]], DISTRICTS: [["DISTRICT_NUMBER"], [1]]}), "missing_column", None),
@@ -71,6 +76,36 @@ def test_every_file_gets_a_verdict_and_refused_ones_are_kept(spark, warehouse):
     assert rows_of(staged.school_ratings, "row_order.*", "district_number") == [(1, 2, "1"), (1, 5, "x")]
 
 
+def test_an_inbox_loses_no_file_for_its_name_or_size(spark, warehouse, tmp_path):
+    inbox = tmp_path / "_inbox"
+    names = ["a 100%.xlsx", "_revised.xlsx", ".hidden.xlsx", "_late/b.xlsx", "_year=2024/c.xlsx", "d.xlsx._COPYING_"]
+    for name in names:
+        (inbox / name).parent.mkdir(parents=True, exist_ok=True)
+        (inbox / name).write_bytes(workbook({SCHOOLS: [CODES, [1, name]]}))
+    (inbox / "empty.xlsx").touch()
+
+    staged = stage_workbooks(read_inbox(spark, str(inbox)), warehouse)
+
+    assert_same_rows(staged.school_ratings.select("school_number"), [(name,) for name in names])
+    assert rows_of(staged.verdicts(), "file_id") == [(number,) for number in range(1, 8)]
+    refused = warehouse.quarantine.read(layouts.WORKBOOK_FILES)
+    assert rows_of(refused, "file_path", "file_status") == [(f"file:{inbox}/empty.xlsx", "unreadable")]
+
+
+def test_a_long_sheet_is_never_held_whole(monkeypatch):
+    monkeypatch.setattr(xlsx, "ROWS_PER_CHUNK", 100)
+    monkeypatch.setattr(xlsx, "BYTES_PER_BATCH", 1)
+    files = pa.record_batch({"file_bytes": [workbook({SCHOOLS: [CODES, *([1, n] for n in range(10_000))]})]})
+    before, rows, sent, held = pa.total_allocated_bytes(), 0, 0, 0
+
+    for batch in xlsx.unpack_batches([files], {SCHOOLS: 1}, [SCHOOLS]):
+        rows, sent = rows + len(batch["rows"].flatten()), sent + batch.nbytes
+        held = max(held, pa.total_allocated_bytes() - before)
+
+    assert rows == 10_000
+    assert held < sent / 10
+
+
 def test_no_damage_to_a_file_raises():
     # The damage is made up for the test: random bytes in the archive, or in the XML inside it.
     rng = random.Random(0)

@@ -9,11 +9,16 @@ from xml.sax.saxutils import escape, quoteattr
 MAIN = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
 LINK = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
 PACKAGE = "http://schemas.openxmlformats.org/package/2006/relationships"
+CONTENT_TYPES = (
+    '<Types xmlns="http://schemas.openxmlformats.org/package/2006/content-types">'
+    '<Default Extension="xml" ContentType="application/xml"/></Types>'
+)
 
 
 def workbook(sheets: Mapping[str, Sequence[Sequence] | str], shared_strings: str = "") -> bytes:
     """A workbook. A sheet is given as rows of values, with None for a blank, or as the XML of its rows."""
     parts = {
+        "[Content_Types].xml": CONTENT_TYPES,
         "_rels/.rels": _links({"book": ("officeDocument", "xl/workbook.xml")}),
         "xl/strings.xml": f'<sst xmlns="{MAIN}">{shared_strings}</sst>',
     }
