@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 from schoolmark.session import cut_lineage
 
+MIN_SAMPLE, SAMPLE_PER_PARTITION, SAMPLE_PER_BLOCK = 1024, 16, 4
+
 
 def with_previous(
     rows: DataFrame,
@@ -47,12 +49,30 @@ def with_previous(
     ).drop("_block", "_opens", "_closes")
 
 
-def code_block(code: Column) -> Column:
-    """A block for `with_previous` over codes: those that agree up to their third significant digit.
+def range_blocks(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Column | None:
+    """A block for `with_previous` that cuts large groups into even ranges of `order`; None if all fit a task.
 
-    That gives hundreds of blocks of similar size, however wide the codes are padded.
+    The cuts are quantiles of a sample of a few rows per shuffle partition. They are constants of the plan, so it
+    keeps no rows of its own and stays exact even if the table changes. `keys` and `order` must identify a row.
     """
-    return F.regexp_extract(code, r"(?s)\A[^1-9]*+.{0,3}", 0)
+    position = F.struct(*keys, *order).alias("position")
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    sample_size = max(MIN_SAMPLE, SAMPLE_PER_PARTITION * partitions)
+    sample = rows.select(position, F.xxhash64(*keys, *order).alias("draw")).orderBy("draw").limit(sample_size)
+    groups = sample.groupBy(*(F.col("position")[key] for key in keys)).agg(F.collect_list("position").alias("sampled"))
+    large = groups.where(F.size("sampled") > SAMPLE_PER_PARTITION)
+    quantiles = F.filter(F.sort_array("sampled"), lambda _, i: i % SAMPLE_PER_BLOCK == 0)
+    found = large.agg(F.sort_array(F.flatten(F.collect_list(quantiles))).alias("cuts"))
+    count, cuts = found.select(F.size("cuts"), F.to_json("cuts")).first()
+    if not count:
+        return None
+
+    cuts = F.from_json(F.lit(cuts), found.dtypes[0][1])
+
+    def bisect(passed: Column, step: Column) -> Column:
+        return F.when(F.get(cuts, passed + step - 1) <= position, passed + step).otherwise(passed)
+
+    return F.aggregate(F.lit([1 << bit for bit in reversed(range(count.bit_length()))]), F.lit(0), bisect)
 
 
 def with_running_totals(

@@ -7,7 +7,7 @@ from schoolmark import labels
 from schoolmark.functions import tiers
 from schoolmark.functions.numeric import flag, percent_of
 from schoolmark.operators.filters import drop_missing, filter_period
-from schoolmark.operators.ordered import code_block, with_previous
+from schoolmark.operators.ordered import range_blocks, with_previous
 from schoolmark.operators.reshape import one_row_each, pivot_counts
 from schoolmark.rules import DEFAULT_RULES, Rules
 
@@ -18,14 +18,10 @@ def school_trend(school_history: DataFrame, nullable_rank: bool = False) -> Data
     The comparison is with the school's previous row by year and then district. That row may lie years
     back, or in the same year under another district, and it is not skipped if it has no score.
     """
+    school, order = ["school_code"], ["academic_year", "district_code"]
+    looks_back = {"prior_rating": "final_rating", "prior_score": "pct_pts_earned"}
     # A placeholder school code can occur under any number of districts, hence the blocks.
-    followed = with_previous(
-        school_history,
-        keys=["school_code"],
-        order=["academic_year", "district_code"],
-        columns={"prior_rating": "final_rating", "prior_score": "pct_pts_earned"},
-        block=F.concat_ws(":", "academic_year", code_block(F.col("district_code"))),
-    )
+    followed = with_previous(school_history, school, order, looks_back, range_blocks(school_history, school, order))
     rank = tiers.tier_rank_nullable if nullable_rank else tiers.tier_rank
     return followed.select(
         "school_code",

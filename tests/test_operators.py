@@ -15,7 +15,7 @@ from schoolmark.operators import filters, joins
 from schoolmark.operators.cleaning import MissingColumnError, clean_percent, conform_columns
 from schoolmark.operators.dedup import keep_first, keep_last
 from schoolmark.operators.graph import connected_components
-from schoolmark.operators.ordered import code_block, with_previous, with_row_numbers, with_running_totals
+from schoolmark.operators.ordered import range_blocks, with_previous, with_row_numbers, with_running_totals
 from schoolmark.operators.reshape import pivot_counts, unpivot_by_pattern
 from schoolmark.operators.statistics import group_zscore, histogram, least_squares, sigma_clip
 from tests.helpers import assert_same_rows, clip_by_hand, frame, rows_of
@@ -80,7 +80,10 @@ def test_blocks_never_change_the_previous_row(spark, rows):
     ]
     table = frame(spark, "key string, code string", rows)
 
-    assert_same_rows(with_previous(table, ["key"], ["code"], {"before": "code"}, code_block(F.col("code"))), expected)
+    blocks = range_blocks(table, ["key"], ["code"])
+
+    assert table.select(blocks).distinct().count() > 30
+    assert_same_rows(with_previous(table, ["key"], ["code"], {"before": "code"}, blocks), expected)
 
 
 @pytest.mark.parametrize("coalesce", [True, False])

@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 from schoolmark.operators.joins import fan_out, lookup
 from schoolmark.operators.ordered import with_row_numbers
 from schoolmark.plans.trends import school_trend
-from schoolmark.queries import anomalies, equity, scorecards, star, workbooks
+from schoolmark.queries import anomalies, equity, scorecards, star, trends, workbooks
 from schoolmark.session import fresh_folder, shared_folder
 from tests.helpers import assert_same_rows
 
+DIGITS = "0123456789"
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": -1}
 NO_COALESCING = {"spark.sql.adaptive.coalescePartitions.enabled": False}
 
@@ -91,11 +92,12 @@ def test_one_row_with_very_many_matches_is_spread_over_tasks(spark, configure):
     assert largest_share(rated) < 0.2
 
 
-def test_a_school_code_under_very_many_districts_is_spread_over_tasks(spark, configure):
+@pytest.mark.parametrize(("pattern", "digits"), [("%08d", DIGITS), ("801%05d", DIGITS), ("north-%05d", "abcdefghij")])
+def test_a_school_code_under_very_many_districts_is_spread_over_tasks(spark, configure, pattern, digits):
     configure(NO_COALESCING)
     history = spark.range(60_000).select(
         F.lit("0000").alias("school_code"),
-        F.format_string("%08d", "id").alias("district_code"),
+        F.translate(F.format_string(pattern, "id"), DIGITS, digits).alias("district_code"),
         F.lit(2024).alias("academic_year"),
         F.lit("name").alias("entity_name"),
         F.lit("rating").alias("final_rating"),
@@ -108,6 +110,10 @@ def test_a_school_code_under_very_many_districts_is_spread_over_tasks(spark, con
     assert largest_share(trend) < 0.2
 
 
+def test_ordinary_schools_pay_for_one_window_only(spark, medium, plan_of):
+    assert plan_of(trends.school_trend(spark, medium)).count("Window [") == 1
+
+
 def test_ranking_one_large_group_is_spread_over_tasks(spark, configure):
     configure(NO_COALESCING | {"spark.sql.shuffle.partitions": 32})
 
