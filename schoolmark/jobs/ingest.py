@@ -1,5 +1,7 @@
 """Load the four raw sheets into the star schema."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -41,7 +43,22 @@ def load_star(
 
 
 def open_star(warehouse: Warehouse, rules: Rules = DEFAULT_RULES) -> StoredStar:
-    """The tables of the last ingest, provided that it finished and was made under the same rules."""
+    """The stored tables, provided that their ingest and any reissue finished, under the same rules."""
+    if warehouse.status("ingest").get("under_reissue"):
+        raise WarehouseError(f"A reissue of {warehouse.folder} was stopped midway; run it again")
+    return _ingested_star(warehouse, rules)
+
+
+@contextmanager
+def reissuing(warehouse: Warehouse, rules: Rules = DEFAULT_RULES) -> Iterator[StoredStar]:
+    """Open the star for a change to several tables. It stays closed to others until such a block has succeeded."""
+    star, status = _ingested_star(warehouse, rules), warehouse.status("ingest")
+    warehouse.set_status("ingest", **status | {"under_reissue": True})
+    yield star
+    warehouse.set_status("ingest", **status | {"under_reissue": False})
+
+
+def _ingested_star(warehouse: Warehouse, rules: Rules) -> StoredStar:
     status = warehouse.status("ingest")
     if not status.get("finished"):
         raise WarehouseError(f"{warehouse.folder} holds no finished ingest")

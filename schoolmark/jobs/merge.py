@@ -20,19 +20,10 @@ def upsert(tables: TableStore, name: str, batch: DataFrame, keys: Sequence[str])
     tables.recover(name)
     batch = cut_lineage(batch)
     stored = _partitions_of(batch, tables, name)
-    values = F.struct(*[column for column in stored.columns if column not in keys])
-    old, new = F.col("old"), F.col("new")
-    merged = (
-        stored.select(*keys, values.alias("old"))
-        .join(batch.select(*keys, values.alias("new")), list(keys), "full")
-        .select(
-            *keys,
-            F.coalesce(new, old).alias("winner"),
-            F.when(new.isNull(), "kept").when(old.isNull(), "inserted").otherwise("replaced").alias(ACTION),
-        )
-    )
-    saved = tables.replace_partitions(name, merged.select(*keys, "winner.*", ACTION))
-    return _with_actions(tables.read(name), saved.where(F.col(ACTION) != "kept"), keys)
+    matched = stored.join(batch, list(keys), "left_semi").select(*keys, F.lit("replaced").alias(ACTION))
+    actions = cut_lineage(batch.select(*keys).join(matched, list(keys), "left").fillna({ACTION: "inserted"}))
+    tables.replace_partitions(name, stored.join(batch, list(keys), "left_anti").unionByName(batch))
+    return _with_actions(tables.read(name), actions, keys)
 
 
 def insert_ignore(tables: TableStore, name: str, batch: DataFrame, keys: Sequence[str]) -> DataFrame:

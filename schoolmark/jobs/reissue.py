@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from schoolmark.jobs import views
-from schoolmark.jobs.ingest import open_star
+from schoolmark.jobs.ingest import open_star, reissuing
 from schoolmark.jobs.merge import ACTION, insert_ignore, upsert
 from schoolmark.operators.reshape import union_all
 from schoolmark.plans.facts import PERFORMANCE_KEY, SUBGROUP_KEY
@@ -27,15 +27,17 @@ _MERGES = {
 def apply_reissue(sheets: Sheets, warehouse: Warehouse, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Merge `sheets`, whose detail sheet is the reissue, into every stored table that comes from it.
 
-    Returns the number of rows per table and merge action. Run the analysis again to renew the exports.
+    Returns the number of rows per table and merge action. Run the analysis again to renew the exports. If the
+    job is stopped, the tables disagree with each other, and no job reads them until this one is run again.
     """
-    stored, reissued = open_star(warehouse, rules), SheetStar(sheets, rules)
-    batches = {name: getattr(reissued, name) for name in _MERGES if name in stored.names}
+    reissued = SheetStar(sheets, rules)
+    batches = {name: getattr(reissued, name) for name in _MERGES}
 
     def merge_into(name: str) -> DataFrame:
         merge, keys = _MERGES[name]
         return merge(warehouse.tables, name, batches[name], keys).select(F.lit(name).alias("table_name"), ACTION)
 
-    merged = concurrently(warehouse.spark, merge_into, batches)
+    with reissuing(warehouse, rules) as stored:
+        merged = concurrently(warehouse.spark, merge_into, [name for name in batches if name in stored.names])
     views.publish(warehouse.spark, open_star(warehouse, rules))
     return union_all(merged).groupBy("table_name", ACTION).agg(F.count("*").alias("row_count"))

@@ -1,6 +1,7 @@
 """The target folder of the batch jobs.
 
     tables/<name>/        Parquet, one directory per academic year where the table has that column
+    tables/_changes/      years on their way into a table, and the superseded ones, which may be archived
     exports/<name>/       CSV
     quarantine/<name>/    Parquet: input that could not be loaded, with the reason
 
@@ -9,6 +10,7 @@ which a stopped job left half-written is never taken for a whole one.
 """
 
 import os
+import uuid
 from abc import ABC, abstractmethod
 from collections.abc import Iterable
 
@@ -16,7 +18,6 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
 from schoolmark.operators.reshape import table_sizes
-from schoolmark.session import fresh_folder
 from schoolmark.sources.csv_files import csv_export, csv_scan
 from schoolmark.sources.files import Folder
 
@@ -102,29 +103,36 @@ class TableStore(Store):
         self._notes.clear_note(f"{name}.change")
         self._writer(rows.to(schema)).mode("append").parquet(self.path(name))
 
-    def replace_partitions(self, name: str, rows: DataFrame) -> DataFrame:
+    def replace_partitions(self, name: str, rows: DataFrame) -> None:
         """Replace the partitions that occur in `rows`; the files of all others stay as they are.
 
-        The rows may be computed from the table itself, and a stop midway would then lose the only copy.
-        So they are first saved in the shared folder, from where `recover` can finish the job. Returns the
-        saved rows, which may have more columns than the table.
+        The rows may be computed from the table itself, so they are written beside it, once, and their
+        directories are then moved into place. All that `recover` needs after a stop is in the store.
         """
         self.recover(name)
-        saved = fresh_folder(self.spark, name)
-        rows.write.parquet(saved)
-        self._notes.write_note(f"{name}.change", {"pending": saved})
+        change = f"{name}-{uuid.uuid4().hex}"
+        self._write(rows.to(self._schema(name)), self._change_folder(change, "new").path)
+        self._notes.write_note(f"{name}.change", {"pending": change})
         self.recover(name)
-        return self._read(saved, rows.schema)
 
     def recover(self, name: str) -> None:
         """Finish a replacement of partitions that was stopped, if there is one."""
-        schema = self._schema(name)
-        if saved := self._notes.read_note(f"{name}.change").get("pending"):
-            self._write(self._read(saved, schema), self.path(name), overwrite_mode="dynamic")
+        if change := self._notes.read_note(f"{name}.change").get("pending"):
+            table = Folder(self.spark, self.path(name))
+            new, superseded = self._change_folder(change, "new"), self._change_folder(change, "superseded")
+            superseded.create()
+            for partition in new.names():
+                if partition.startswith(f"{self.partition_by}="):
+                    if table.contains(partition):
+                        table.move(partition, superseded)
+                    new.move(partition, table)
             self._notes.clear_note(f"{name}.change")
 
-    def _write(self, rows: DataFrame, path: str, overwrite_mode: str = "static") -> None:
-        self._writer(rows).mode("overwrite").option("partitionOverwriteMode", overwrite_mode).parquet(path)
+    def _change_folder(self, change: str, part: str) -> Folder:
+        return Folder(self.spark, os.path.join(self.folder, "_changes", change, part))
+
+    def _write(self, rows: DataFrame, path: str) -> None:
+        self._writer(rows).mode("overwrite").option("partitionOverwriteMode", "static").parquet(path)
 
     def _read(self, path: str, schema: StructType) -> DataFrame:
         # The reader moves a partition column to the end.

@@ -1,5 +1,6 @@
 """Batch jobs: what they leave on disk, and what happens when they are stopped or run again."""
 
+import itertools
 import shutil
 from pathlib import Path
 
@@ -11,14 +12,16 @@ from schoolmark.jobs.analysis import analyze, export_names
 from schoolmark.jobs.ingest import ingest, load_star, open_star, publish_rule_views
 from schoolmark.jobs.merge import insert_ignore, upsert
 from schoolmark.jobs.rebuild import rebuild
+from schoolmark.jobs.reissue import apply_reissue
 from schoolmark.jobs.run import RunPaused
 from schoolmark.operators.cleaning import MissingColumnError
 from schoolmark.plans.star import STAR_TABLES
 from schoolmark.queries.support import sql_definition
 from schoolmark.rules import REPAIRED_RULES
 from schoolmark.sources import layouts
-from schoolmark.sources.inputs import InputFolder
-from schoolmark.sources.warehouse import CsvStore, TableStore, WarehouseError
+from schoolmark.sources.files import Folder
+from schoolmark.sources.inputs import InputFolder, ReissueFolder
+from schoolmark.sources.warehouse import CsvStore, TableStore, Warehouse, WarehouseError
 from tests.helpers import assert_same_rows, duck, frame, rows_of, sheet, write_inputs
 
 KEYED = "code string, academic_year int, score int"
@@ -153,18 +156,65 @@ def test_an_upsert_replaces_rows_whole_and_leaves_other_years_alone(spark, wareh
     assert other_year and other_year < data_files(warehouse.folder)
 
 
-def test_a_stopped_upsert_loses_nothing(spark, warehouse, monkeypatch):
-    warehouse.tables.replace("facts", frame(spark, KEYED, [(code, 2024, 1) for code in "abc"]))
-    batch = frame(spark, KEYED, [("a", 2024, 2)])
+@pytest.mark.parametrize("moves_before_the_stop", [0, 1, 3])
+def test_a_stopped_upsert_needs_nothing_but_its_target(spark, warehouse, monkeypatch, tmp_path, moves_before_the_stop):
+    stored = [(code, year, 1) for code in "ab" for year in (2023, 2024)]
+    warehouse.tables.replace("facts", frame(spark, KEYED, stored))
+    move, moves = Folder.move, itertools.count()
+
+    def interrupted(*arguments):
+        if next(moves) == moves_before_the_stop:
+            raise Crash
+        move(*arguments)
+
     with monkeypatch.context() as patch, pytest.raises(Crash):
-        crash_while_writing(patch, TableStore, "facts")
-        upsert(warehouse.tables, "facts", batch, KEYS)
+        patch.setattr(Folder, "move", interrupted)
+        upsert(warehouse.tables, "facts", frame(spark, KEYED, [("a", 2023, 2), ("a", 2024, 2)]), KEYS)
+    notes = "".join(note.read_text() for note in Path(warehouse.folder).rglob("*.json"))
+    assert spark.conf.get("spark.checkpoint.dir") not in notes
+    tables = Warehouse(spark, str(shutil.copytree(warehouse.folder, tmp_path / "another machine"))).tables
     with pytest.raises(WarehouseError, match="stopped midway"):
-        warehouse.tables.read("facts")
+        tables.read("facts")
+
+    tables.recover("facts")
+
+    assert rows_of(tables.read("facts")) == [("a", 2023, 2), ("a", 2024, 2), *stored[2:]]
+
+
+def test_an_upsert_writes_its_year_once(spark, warehouse, monkeypatch):
+    warehouse.tables.replace("facts", frame(spark, KEYED, [("a", 2024, 1), ("b", 2024, 1)]))
+    write, written = TableStore._write, []
+
+    def noting(store, rows, path):
+        write(store, rows, path)
+        written.append({file.name for file in data_files(path)})
+
+    monkeypatch.setattr(TableStore, "_write", noting)
+    upsert(warehouse.tables, "facts", frame(spark, KEYED, [("a", 2024, 2)]), KEYS)
+
+    assert written == [{file.name for file in data_files(warehouse.tables.path("facts"))}]
+
+
+def test_a_half_applied_reissue_is_refused_until_it_is_run_again(spark, warehouse, small, monkeypatch):
+    load_star(InputFolder(spark, small), warehouse)
+    append = TableStore.append
+
+    def interrupted(store, name, rows):
+        if name == "dim_school":
+            raise Crash
+        append(store, name, rows)
+
+    with monkeypatch.context() as patch, pytest.raises(Crash):
+        patch.setattr(TableStore, "append", interrupted)
+        apply_reissue(ReissueFolder(spark, small), warehouse)
+    with pytest.raises(WarehouseError, match="reissue .* was stopped"):
+        analyze(warehouse)
 
-    upsert(warehouse.tables, "facts", batch, KEYS)
+    apply_reissue(ReissueFolder(spark, small), warehouse)
 
-    assert rows_of(warehouse.tables.read("facts")) == [("a", 2024, 2), ("b", 2024, 1), ("c", 2024, 1)]
+    star = open_star(warehouse)
+    described = star.fact_performance.join(star.dim_school, "school_code")
+    assert described.count() == len(defined(small, "performance_upsert"))
 
 
 def test_inserting_never_touches_stored_rows(spark, warehouse):
