@@ -5,12 +5,12 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from schoolmark.jobs.ingest import open_star
-from schoolmark.jobs.run import Output, Run
+from schoolmark.jobs.run import Run
 from schoolmark.operators.filters import filter_year
 from schoolmark.plans import anomalies, equity, reports, trends
 from schoolmark.plans.star import FACT_ANOMALY
 from schoolmark.rules import DEFAULT_RULES, Rules
-from schoolmark.session import cut_lineage
+from schoolmark.session import cut_lineage, persisted
 from schoolmark.sources.warehouse import Warehouse
 
 # Each report, and the name under which the dashboard expects its export.
@@ -37,31 +37,24 @@ def analyze(warehouse: Warehouse, rules: Rules = DEFAULT_RULES, run: Run | None
     """Replace the anomaly table and the nine exports, and return the exports' sizes as read back."""
     run, star, names = run or Run(), open_star(warehouse, rules), export_names(rules)
 
-    def export(**outputs: Output) -> None:
-        run.write(warehouse.exports, {names[report]: output for report, output in outputs.items()})
-
     changes = anomalies.score_changes(star.school_history, rules)
     run.write(warehouse.tables, {FACT_ANOMALY: partial(anomalies.fact_anomaly, changes, rules)})
     star.fact_anomaly.createOrReplaceTempView(FACT_ANOMALY)
 
     flagged = reports.anomaly_report(star)
-    export(
-        tier_distribution=partial(trends.tier_distribution, star.school_history, rules),
-        school_report=partial(reports.school_report, star),
-        district_report=partial(reports.district_report, star),
-        ratings_report=partial(reports.ratings_report, star),
-        anomaly_report=flagged,
-        equity_report=partial(reports.equity_report, star),
-        quality_report=partial(reports.quality_report, star),
-    )
-
-    # Reading two exports back spares their joins. A school always has a district, so blank was empty text.
-    schools = warehouse.exports.read(names["school_report"]).fillna({"district_code": ""})
-    gaps = warehouse.exports.read(names["equity_report"])
-    export(
-        equity_analysis=reports.equity_analysis(gaps),
-        summary_stats=reports.summary_stats(schools, flagged, gaps, rules).toDF(*SUMMARY_HEADER),
-    )
+    with persisted(reports.school_report(star)) as schools, persisted(reports.equity_report(star)) as gaps:
+        outputs = {
+            "school_report": schools,
+            "equity_report": gaps,
+            "tier_distribution": partial(trends.tier_distribution, star.school_history, rules),
+            "district_report": partial(reports.district_report, star),
+            "ratings_report": partial(reports.ratings_report, star),
+            "anomaly_report": flagged,
+            "quality_report": partial(reports.quality_report, star),
+            "equity_analysis": partial(reports.equity_analysis, gaps),
+            "summary_stats": lambda: reports.summary_stats(schools, flagged, gaps, rules).toDF(*SUMMARY_HEADER),
+        }
+        run.write(warehouse.exports, {names[report]: output for report, output in outputs.items()})
     return warehouse.exports.sizes(names.values(), "export_name")
 
 
@@ -69,7 +62,7 @@ def export_charts(warehouse: Warehouse, rules: Rules = DEFAULT_RULES) -> DataFra
     """Export the tables behind the trend, anomaly and equity charts, and return their sizes."""
     star = open_star(warehouse, rules)
     changes = cut_lineage(filter_year(anomalies.score_changes(star.school_history, rules), rules.year))
-    gaps = equity.equity_gaps(star)
+    gaps = equity.school_gaps(star)
     charts = {
         "chart_tier_share": trends.tier_share(star.school_history, rules),
         "chart_concern_trend": trends.concern_trend(star.school_history, rules),

@@ -9,10 +9,11 @@ from pyspark.sql import DataFrame
 from schoolmark.jobs import views
 from schoolmark.jobs.run import Run
 from schoolmark.operators.reshape import empty_frame, table_sizes
+from schoolmark.plans import dimensions
 from schoolmark.plans.anomalies import FACT_ANOMALY_SCHEMA
 from schoolmark.plans.star import FACT_ANOMALY, RATED_TABLES, SHEET_TABLES, SheetStar, StoredStar
 from schoolmark.rules import DEFAULT_RULES, Rules
-from schoolmark.session import concurrently
+from schoolmark.session import concurrently, persisted
 from schoolmark.sources.inputs import SHEET_NAMES, Sheets
 from schoolmark.sources.warehouse import Warehouse, WarehouseError
 
@@ -35,7 +36,12 @@ def load_star(
     concurrently(warehouse.spark, partial(getattr, sheets), SHEET_NAMES)
 
     warehouse.set_status("ingest", finished=False)
-    run.write(warehouse.tables, {name: partial(getattr, star, name) for name in names})
+    with persisted(dimensions.descriptions(sheets.detail)) as descriptions:
+        outputs = {name: partial(getattr, star, name) for name in names} | {
+            "dim_district": partial(dimensions.dim_district, descriptions),
+            "dim_school": partial(dimensions.dim_school, descriptions),
+        }
+        run.write(warehouse.tables, outputs)
     if not run.has_written(warehouse.tables, FACT_ANOMALY):
         warehouse.tables.replace(FACT_ANOMALY, empty_frame(warehouse.spark, FACT_ANOMALY_SCHEMA))
     warehouse.set_status("ingest", finished=True, tables=[*names, FACT_ANOMALY], rules=_load_rules(rules))

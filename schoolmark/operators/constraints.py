@@ -40,28 +40,22 @@ class Constraints:
 
 def violations(rows: DataFrame, constraints: Constraints, parents: Tables) -> DataFrame:
     """One row per broken rule: `row_order`, `rule_name` and `column_name`. Rules are independent."""
-
-    def report(offenders: DataFrame, rule: str, column: Column) -> DataFrame:
-        return offenders.select(ROW_ORDER, F.lit(rule).alias("rule_name"), column.alias("column_name"))
-
-    null_columns = F.array_compact(
-        F.array(*[F.when(F.col(column).isNull(), column) for column in constraints.required])
-    )
     repeated_keys = (
         rows.groupBy(*constraints.key)
         .agg(F.min(ROW_ORDER).alias("_first"), F.count("*").alias("_copies"))
         .where(F.col("_copies") > 1)
     )
-    repeats = lookup(rows, repeated_keys, constraints.key).where(F.col(ROW_ORDER) > F.col("_first"))
-
-    found = [
-        report(rows.where(~present(constraints.required)), "not_null", F.explode(null_columns)),
-        report(repeats, "unique", F.lit(",".join(constraints.key))),
+    marked, orphaned = _with_parents(lookup(rows, repeated_keys, constraints.key, "left"), constraints, parents)
+    checks = [
+        *(("not_null", column, F.isnull(column)) for column in constraints.required),
+        ("unique", ",".join(constraints.key), F.col(ROW_ORDER) > F.col("_first")),
+        *(("foreign_key", column, is_orphan) for column, is_orphan in orphaned.items()),
     ]
-    for link in constraints.foreign_keys:
-        orphans = lookup(drop_missing(rows, [link.column]), _known(link, parents), [link.column], "left_anti")
-        found.append(report(orphans, "foreign_key", F.lit(link.column)))
-    return union_all(found)
+    broken = [
+        F.when(fails, F.struct(F.lit(rule).alias("rule_name"), F.lit(column).alias("column_name")))
+        for rule, column, fails in checks
+    ]
+    return marked.select(ROW_ORDER, F.inline(F.array_compact(F.array(*broken))))
 
 
 def deduplicate(rows: DataFrame, constraints: Constraints) -> DataFrame:
@@ -80,13 +74,21 @@ def enforce(rows: DataFrame, constraints: Constraints, parents: Tables) -> DataF
 def rejections(rows: DataFrame, loaded: DataFrame, constraints: Constraints, parents: Tables) -> DataFrame:
     """The rows that `enforce` left out of `loaded`, whole, with the first reason that applies as `outcome`."""
     rejected = rows.join(loaded.select(ROW_ORDER), ROW_ORDER, "left_anti")
+    rejected, orphaned = _with_parents(rejected, constraints, parents)
     outcome = F.when(~present(constraints.required), MISSING_REQUIRED)
+    for is_orphan in orphaned.values():
+        outcome = outcome.when(is_orphan, ORPHAN)
+    return rejected.select(*rows.columns, outcome.otherwise(DUPLICATE).alias("outcome"))
+
+
+def _with_parents(rows: DataFrame, constraints: Constraints, parents: Tables) -> tuple[DataFrame, dict[str, Column]]:
+    """Look up each row's parents. Also returns, by column, the condition that its value has none."""
+    orphaned = {}
     for link in constraints.foreign_keys:
         marker = f"_found_{link.column}"
-        known = _known(link, parents).withColumn(marker, F.lit(True))
-        rejected = lookup(rejected, known, [link.column], "left")
-        outcome = outcome.when(F.col(marker).isNull(), ORPHAN)
-    return rejected.select(*rows.columns, outcome.otherwise(DUPLICATE).alias("outcome"))
+        rows = lookup(rows, _known(link, parents).withColumn(marker, F.lit(True)), [link.column], "left")
+        orphaned[link.column] = F.isnotnull(link.column) & F.isnull(marker)
+    return rows, orphaned
 
 
 def _known(link: ForeignKey, parents: Tables) -> DataFrame:

@@ -5,15 +5,17 @@ from pyspark.sql import functions as F
 
 from schoolmark import labels
 from schoolmark.functions.columns import aliased
+from schoolmark.functions.flags import data_status
 from schoolmark.functions.numeric import percent_of
 from schoolmark.functions.tiers import COUNT_COLUMNS, DISPLAY_ORDER, tier_bucket
 from schoolmark.operators.dedup import ROW_ORDER, keep_first
 from schoolmark.operators.filters import drop_missing, filter_flagged, filter_year
 from schoolmark.operators.joins import lookup
 from schoolmark.operators.ordered import with_row_numbers
+from schoolmark.plans.equity import school_gaps
+from schoolmark.plans.reports import anomaly_report
 from schoolmark.plans.scorecards import DISTRICT_YEAR
 from schoolmark.plans.star import Star
-from schoolmark.rules import DEFAULT_RULES, Rules
 
 
 def yearly_kpis(star: Star) -> DataFrame:
@@ -79,20 +81,21 @@ def high_risk_schools(school_rows: DataFrame) -> DataFrame:
     return ranked.withColumn("risk_rank", F.col("risk_rank").cast("int")).drop("tier_rank")
 
 
-def anomaly_equity_watchlist(
-    anomaly_rows: DataFrame, gaps: DataFrame, quality: DataFrame, rules: Rules = DEFAULT_RULES
-) -> DataFrame:
+def anomaly_equity_watchlist(star: Star) -> DataFrame:
     """The reporting year's anomalies with each school's gaps and data status, and its district's count."""
-    flagged = filter_year(anomaly_rows, rules.year).select(
+    rules = star.rules
+    flagged = filter_year(anomaly_report(star), rules.year).select(
         "school_code", "district_code", "school_name", "yoy_change", "zscore", "anomaly_direction"
     )
-    school_gaps = filter_year(gaps, rules.year).select(
+    gaps = filter_year(school_gaps(star), rules.year).select(
         "school_code",
         rules.gap_groups[0].gap_column,
         sum(F.col(group.flag_column) for group in rules.gap_groups).alias("n_large_gaps"),
     )
-    status = filter_year(quality, rules.year).select("school_code", "data_status")
+    status = star.of_known_schools(filter_year(star.fact_performance, rules.year)).select(
+        "school_code", data_status(F.col("pct_pts_earned_wtd"), F.col("n_size_flag")).alias("data_status")
+    )
     per_district = flagged.groupBy("district_code").agg(F.count("*").alias("district_anomalies"))
 
-    background = school_gaps.join(status, "school_code", "full")
+    background = gaps.join(status, "school_code", "full")
     return lookup(lookup(flagged, background, ["school_code"], "left"), per_district, ["district_code"])

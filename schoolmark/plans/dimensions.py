@@ -7,6 +7,17 @@ from schoolmark.functions.numeric import null_of
 from schoolmark.operators.dedup import ROW_ORDER, keep_first
 from schoolmark.operators.filters import drop_missing, school_rows
 
+_ATTRIBUTES = ("emh_type", "charter_yn", "online_yn", "aec_yn")
+
+
+def descriptions(detail: DataFrame) -> DataFrame:
+    """The first of the school-level rows that describe a school and its district alike.
+
+    A school's rows mostly repeat one description, so this is a small stand-in for the sheet in both dimensions.
+    """
+    columns = ["sch_number", "sch_name", "dist_number", "dist_name", *_ATTRIBUTES]
+    return school_rows(detail, keep_uncoded=True).groupBy(*columns).agg(F.min(ROW_ORDER).alias(ROW_ORDER))
+
 
 def district_names(detail: DataFrame) -> DataFrame:
     """Every distinct district code and name on school-level rows, with how often and where it first occurs."""
@@ -30,17 +41,14 @@ def dim_district(detail: DataFrame) -> DataFrame:
 def dim_school(detail: DataFrame) -> DataFrame:
     """One row per school, with the name, district and attributes on its first row."""
     # A school's rows mostly repeat one description. Folding them by hash first leaves few rows to sort.
-    descriptions = (
+    folded = (
         school_rows(detail)
         .groupBy(
             F.col("sch_number").alias("school_code"),
             F.col("sch_name").alias("school_name"),
             F.col("dist_number").alias("district_code"),
-            "emh_type",
-            "charter_yn",
-            "online_yn",
-            "aec_yn",
+            *_ATTRIBUTES,
         )
         .agg(F.min(ROW_ORDER).alias(ROW_ORDER))
     )
-    return keep_first(descriptions, ["school_code"]).drop(ROW_ORDER)
+    return keep_first(folded, ["school_code"]).drop(ROW_ORDER)

@@ -9,7 +9,7 @@ from schoolmark.functions.flags import small_n_flag
 from schoolmark.functions.numeric import flag, percent_of
 from schoolmark.operators.filters import drop_missing, matches, slice_indicator
 from schoolmark.operators.reshape import one_row_each
-from schoolmark.plans.scorecards import DISTRICT_YEAR, join_dimensions, with_district_name
+from schoolmark.plans.scorecards import DISTRICT_YEAR, join_dimensions, name_districts
 from schoolmark.plans.star import Star
 from schoolmark.rules import DEFAULT_RULES, GapGroup, Rules
 
@@ -52,6 +52,11 @@ def gap_flags(scores: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     return scores.withColumns(columns)
 
 
+def school_gaps(star: Star) -> DataFrame:
+    """The rows of `equity_gaps` without names, for results that do not show them."""
+    return gap_flags(star.of_known_schools(align_subgroups(star.fact_subgroup, star.rules)), star.rules)
+
+
 def equity_gaps(star: Star) -> DataFrame:
     """Each school's achievement gaps and large-gap flags, with its names."""
     groups = star.rules.gap_groups
@@ -87,7 +92,7 @@ def district_equity_gaps(star: Star) -> DataFrame:
         .groupBy(*DISTRICT_YEAR, "subgroup")
         .agg(*aliased(measures))
     )
-    return with_district_name(districts, star).select(
+    return name_districts(districts, star).select(
         "district_code", "district_name", "academic_year", "subgroup", *measures
     )
 

@@ -13,7 +13,7 @@ from schoolmark.operators.joins import fan_out
 from schoolmark.operators.reshape import union_all
 from schoolmark.plans.equity import equity_gaps
 from schoolmark.plans.quality import data_quality
-from schoolmark.plans.scorecards import school_performance, with_district_name
+from schoolmark.plans.scorecards import name_districts, school_performance
 from schoolmark.plans.star import Star
 from schoolmark.rules import DEFAULT_RULES, Rules
 from schoolmark.session import cut_lineage
@@ -51,7 +51,7 @@ def district_report(star: Star) -> DataFrame:
     appears twice, and the composite is null, because the history has no district scores.
     """
     year = star.rules.year
-    districts = with_district_name(filter_year(star.fact_district_performance, year), star)
+    districts = name_districts(filter_year(star.fact_district_performance, year), star)
     if star.rules.repair:
         rated = districts.withColumnsRenamed(
             {"rating_final": "district_rating", "pct_pts_earned_wtd": "composite_score"}

@@ -46,6 +46,11 @@ def with_district_name(fact: DataFrame, star: Star) -> DataFrame:
     return lookup(fact, star.dim_district.select("district_code", "district_name"), ["district_code"])
 
 
+def name_districts(districts: DataFrame, star: Star) -> DataFrame:
+    """The same for a table with few rows per district, which has no hot key and can keep its partitioning."""
+    return districts.join(star.dim_district.select("district_code", "district_name"), "district_code")
+
+
 def with_school_description(fact: DataFrame, star: Star) -> DataFrame:
     """Add the school's name and attributes; rows of unknown schools drop out."""
     return fact.join(star.dim_school.drop("district_code"), "school_code")
@@ -62,18 +67,20 @@ def school_performance(star: Star) -> DataFrame:
     Without the repairs, the rating's district is ignored, so a school rated under two appears twice.
     """
     schools = with_school_description(filter_year(star.fact_performance, star.rules.year), star)
-    ratings = star.current_school_history.select(
-        "school_code", "district_code", "final_rating", F.col("pct_pts_earned").alias("rot_pct_pts_earned")
-    )
-    if star.rules.repair:
-        rated = schools.join(ratings, ["school_code", "district_code"], "left")
-    else:
-        rated = fan_out(schools, ratings, ["school_code"], spread_by="district_code")
-    return with_district_name(rated, star).select(
+    return with_district_name(_with_history_rating(schools, star), star).select(
         *_SCORECARD, "final_rating", "rot_pct_pts_earned", *_tier("final_rating"), "n_size_flag"
     )
 
 
+def school_results(star: Star) -> DataFrame:
+    """The rows of `school_performance` with only their headline measures, for which no name is looked up."""
+    schools = star.of_known_schools(filter_year(star.fact_performance, star.rules.year))
+    composite = F.col("pct_pts_earned_wtd").alias("composite_score")
+    return _with_history_rating(schools, star).select(
+        "school_code", "district_code", "gro_median_sgp", composite, *_tier("final_rating")
+    )
+
+
 def school_performance_stored_rating(star: Star) -> DataFrame:
     """The scorecard with the rating stored on the repaired fact, and so exactly one row per school."""
     schools = join_dimensions(star.fact_performance_repaired, star)
@@ -123,7 +130,7 @@ def district_summary(star: Star) -> DataFrame:
     )
     at_performance = percent_of(F.col("n_performance"), F.col("total_schools"))
     return (
-        with_district_name(star.fact_district_rated, star)
+        name_districts(star.fact_district_rated, star)
         .join(schools, list(DISTRICT_YEAR), "left")
         .select(
             "district_code",
@@ -140,5 +147,14 @@ def district_summary(star: Star) -> DataFrame:
     )
 
 
+def _with_history_rating(schools: DataFrame, star: Star) -> DataFrame:
+    ratings = star.current_school_history.select(
+        "school_code", "district_code", "final_rating", F.col("pct_pts_earned").alias("rot_pct_pts_earned")
+    )
+    if star.rules.repair:
+        return schools.join(ratings, ["school_code", "district_code"], "left")
+    return fan_out(schools, ratings, ["school_code"], spread_by="district_code")
+
+
 def _tier(rating: str) -> list[Column]:
     return [tier_label(rating).alias("performance_tier"), tier_rank(rating).alias("tier_rank")]

@@ -5,13 +5,16 @@ opens only the inputs that it needs.
 """
 
 from collections.abc import Sequence
+from dataclasses import replace
 from functools import cache, cached_property
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from schoolmark import labels
-from schoolmark.operators.filters import filter_year, matches
+from schoolmark.operators.dedup import ROW_ORDER, keep_first
+from schoolmark.operators.filters import drop_missing, filter_year, matches
 from schoolmark.plans import anomalies, dimensions, facts, history
 from schoolmark.rules import DEFAULT_RULES, Rules
 from schoolmark.sources.inputs import InputFolder, Sheets
@@ -52,6 +55,12 @@ class Star(Protocol):
     fact_performance_repaired: DataFrame
     fact_district_rated: DataFrame
 
+    # The districts' ratings, one per district and year.
+    district_ratings: DataFrame
+
+    def of_known_schools(self, fact: DataFrame) -> DataFrame:
+        """The rows of a school-level fact whose school and district are in the dimensions."""
+
 
 class SheetStar:
     """A star schema computed from the sheets whenever it is used."""
@@ -120,6 +129,14 @@ class SheetStar:
     def fact_anomaly(self) -> DataFrame:
         return anomalies.fact_anomaly(anomalies.score_changes(self.school_history, self.rules), self.rules)
 
+    @cached_property
+    def district_ratings(self) -> DataFrame:
+        return history.district_history(self._sheets.district_ratings, self.rules.repaired())
+
+    def of_known_schools(self, fact: DataFrame) -> DataFrame:
+        """Facts and dimensions come from the same rows, so every code is known without a join."""
+        return drop_missing(fact, ["district_code"])
+
 
 class StoredStar:
     """A star schema whose tables are the named ones in a store."""
@@ -127,6 +144,7 @@ class StoredStar:
     def __init__(self, store: TableStore, names: Sequence[str], rules: Rules = DEFAULT_RULES) -> None:
         self.rules = rules
         self.names = names
+        self._store = store
         self._read = cache(store.read)
 
     def __getattr__(self, name: str) -> DataFrame:
@@ -145,3 +163,17 @@ class StoredStar:
     @property
     def district_history(self) -> DataFrame:
         return self.fact_ratings_over_time.where(matches(entity_type=labels.DISTRICT))
+
+    @property
+    def district_ratings(self) -> DataFrame:
+        """The history does not record the order of a district's repeated ratings, so the first by text counts."""
+        ratings = self.district_history.withColumn(ROW_ORDER, F.struct("final_rating", "entity_name"))
+        return keep_first(ratings, ["district_code", "academic_year"]).drop(ROW_ORDER)
+
+    def of_known_schools(self, fact: DataFrame) -> DataFrame:
+        schools = fact.join(self.dim_school, "school_code", "left_semi")
+        return lookup(schools, self.dim_district, ["district_code"], "left_semi")
+
+    def for_year(self, year: int) -> "StoredStar":
+        """The same tables, with reports made for another year. Facts of other years never stand in for it."""
+        return StoredStar(self._store, self.names, replace(self.rules, year=year))

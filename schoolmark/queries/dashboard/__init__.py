@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from schoolmark.plans import dashboard, equity, quality, reports
+from schoolmark.plans import dashboard, reports
 from schoolmark.plans.star import SheetStar
 from schoolmark.sources.inputs import InputFolder
 
@@ -20,10 +20,7 @@ def high_risk_schools(spark: SparkSession, folder: str) -> DataFrame:
 
 def anomaly_equity_watchlist(spark: SparkSession, folder: str) -> DataFrame:
     """The reporting year's anomalies beside each school's gaps and data quality."""
-    star = SheetStar.open(spark, folder)
-    return dashboard.anomaly_equity_watchlist(
-        reports.anomaly_report(star), equity.equity_gaps(star), quality.data_quality(star)
-    )
+    return dashboard.anomaly_equity_watchlist(SheetStar.open(spark, folder))
 
 
 def dashboard_kpis(spark: SparkSession, folder: str) -> DataFrame:

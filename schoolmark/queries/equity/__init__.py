@@ -14,17 +14,17 @@ def equity_gaps(spark: SparkSession, folder: str) -> DataFrame:
 
 def gap_counts(spark: SparkSession, folder: str) -> DataFrame:
     """The number of schools with a large gap for each student group."""
-    return equity.gap_counts(equity_gaps(spark, folder))
+    return equity.gap_counts(equity.school_gaps(SheetStar.open(spark, folder)))
 
 
 def subgroup_means(spark: SparkSession, folder: str) -> DataFrame:
     """Mean achievement of all students and of three student groups."""
-    return equity.subgroup_means(equity_gaps(spark, folder))
+    return equity.subgroup_means(equity.school_gaps(SheetStar.open(spark, folder)))
 
 
 def gap_points(spark: SparkSession, folder: str) -> DataFrame:
     """The points of the equity scatter chart: overall achievement against the low-income gap."""
-    return equity.gap_points(equity_gaps(spark, folder))
+    return equity.gap_points(equity.school_gaps(SheetStar.open(spark, folder)))
 
 
 def growth_gaps(spark: SparkSession, folder: str) -> DataFrame:

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from schoolmark.jobs.analysis import SUMMARY_HEADER, export_names
 from schoolmark.plans import reports
+from schoolmark.plans.equity import school_gaps
+from schoolmark.plans.scorecards import school_results
 from schoolmark.plans.star import SheetStar
 from schoolmark.queries.support import scratch_warehouse
 from schoolmark.rules import REPAIRED_RULES
@@ -60,9 +62,7 @@ def quality_report(spark: SparkSession, folder: str) -> DataFrame:
 def summary_stats(spark: SparkSession, folder: str) -> DataFrame:
     """Export the twelve headline findings."""
     star = SheetStar.open(spark, folder)
-    findings = reports.summary_stats(
-        reports.school_report(star), reports.anomaly_report(star), reports.equity_report(star)
-    )
+    findings = reports.summary_stats(school_results(star), reports.anomaly_report(star), school_gaps(star), star.rules)
     return _exported("summary_stats", findings, SUMMARY_HEADER)
 
 

@@ -1,16 +1,21 @@
 """Properties of the physical plans that decide whether the jobs hold up on a cluster."""
 
 import re
+from threading import Lock
 from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
+from schoolmark.jobs.analysis import analyze
+from schoolmark.jobs.ingest import load_star
 from schoolmark.operators.joins import fan_out, lookup
 from schoolmark.operators.ordered import with_row_numbers
 from schoolmark.plans.trends import school_trend
-from schoolmark.queries import anomalies, equity, scorecards, star, trends, workbooks
+from schoolmark.queries import anomalies, dashboard, equity, feeds, reports, scorecards, star, trends, workbooks
 from schoolmark.session import fresh_folder, shared_folder
+from schoolmark.sources.inputs import InputFolder
+from schoolmark.sources.warehouse import Store
 from tests.helpers import assert_same_rows
 
 DIGITS = "0123456789"
@@ -50,6 +55,38 @@ def test_the_school_fact_shuffles_each_sheet_once(spark, small, plan_of, configu
     assert (plan.count("FileScan"), plan.count("Exchange")) == (2, 2)
 
 
+@pytest.mark.parametrize(
+    ("query", "scans"), [(equity.gap_counts, 1), (reports.summary_stats, 2), (dashboard.anomaly_equity_watchlist, 2)]
+)
+def test_results_without_names_never_derive_the_dimensions(spark, small, plan_of, monkeypatch, query, scans):
+    monkeypatch.setattr(reports, "_exported", lambda report, rows, *_: rows)
+
+    assert plan_of(query(spark, small)).count("indicator_detail.parquet") == scans
+
+
+def test_the_audit_marks_each_row_once(spark, small, plan_of):
+    assert plan_of(feeds.constraint_audit(spark, small)).count("FileScan") == 12
+
+
+def test_the_ingest_takes_both_dimensions_from_one_scan_and_the_analysis_parses_no_csv(
+    spark, small, warehouse, plan_of, monkeypatch
+):
+    replace, plans, one_at_a_time = Store.replace, {}, Lock()
+
+    def noting(store, name, rows, *others):
+        with one_at_a_time:
+            plans[name] = plan_of(rows)
+        replace(store, name, rows, *others)
+
+    monkeypatch.setattr(Store, "replace", noting)
+    load_star(InputFolder(spark, small), warehouse)
+    analyze(warehouse)
+
+    for name in ("dim_district", "dim_school"):
+        assert "FileScan" not in plans[name].partition("InMemoryRelation")[0]
+    assert "FileScan csv" not in "".join(plans.values())
+
+
 @pytest.mark.parametrize("query", [scorecards.school_performance, scorecards.district_summary, equity.equity_gaps])
 def test_scorecards_need_no_windows_loops_or_python(spark, small, plan_of, query):
     assert not re.search("Window|NestedLoop|Cartesian|Python|Arrow", plan_of(query(spark, small)))
