@@ -1,4 +1,4 @@
-"""Unpack XLSX bytes into Arrow batches of cells. This is the only code that runs in Python workers.
+"""Unpack XLSX bytes into Arrow batches of cells.
 
 It is sent to the executors by value, so it must import nothing from this package.
 """

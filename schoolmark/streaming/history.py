@@ -1,76 +1,82 @@
 """Streams over the yearly history, in which a late row revises results that were already stored.
 
-A revision needs the value that it replaces, so these jobs use their stored table as their state. A batch
-is reduced to one row per key, merged with the stored rows of the keys that it touches, and only what
-changed is written. A batch always reads the table as of the batch before, so repeating it is harmless.
+A revision needs the value that it replaces. Spark's state store holds each school's winning row per year, and
+a batch emits the years of the schools that it changed, as they were before and as they are now. The cost of a
+batch therefore follows its own size, not that of the stored result.
 """
 
+from collections.abc import Iterator, Sequence
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+import pandas as pd
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from schoolmark.functions.numeric import finite
 from schoolmark.functions.tiers import tier_bucket
-from schoolmark.operators.constraints import deduplicate
-from schoolmark.operators.dedup import ROW_ORDER, keep_last
+from schoolmark.operators.dedup import ROW_ORDER
 from schoolmark.operators.filters import drop_missing
 from schoolmark.operators.ordered import with_previous
-from schoolmark.operators.reshape import one_row_each, union_all
 from schoolmark.plans.feeds import CONSTRAINTS
-from schoolmark.plans.history import SCHOOL_YEAR, first_school_ratings
-from schoolmark.session import persisted
+from schoolmark.plans.history import SCHOOL_YEAR, unpivot_school_ratings
 from schoolmark.sources import layouts
 from schoolmark.streaming.job import StreamJob
 from schoolmark.streaming.live_table import LiveTable
 
 
+def yearly_revisions(rows: DataFrame, keys: Sequence[str], value: Column, last_wins: bool) -> DataFrame:
+    """Keep the `value` of each key's first or last row per year, over a stream.
+
+    For every key that a batch changes, emits the keys, `academic_year` and `value` of all its years: once as they
+    were, and once with `is_current`.
+    """
+    inputs = rows.select(*keys, "academic_year", ROW_ORDER, value.alias("value"))
+    output = inputs.drop(ROW_ORDER).withColumn("is_current", F.lit(True)).schema.toNullable()
+    state_schema = f"years array<int>, positions array<long>, yearly_values array<{inputs.dtypes[-1][1]}>"
+
+    def update(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        before = {row[0]: row for row in zip(*state.get, strict=True)} if state.exists else {}
+        after, pick = dict(before), max if last_wins else min
+        for chunk in chunks:
+            columns = (chunk[name].tolist() for name in ("academic_year", ROW_ORDER, "value"))
+            for year, position, found in zip(*columns, strict=True):
+                row = (year, position, None if pd.isna(found) else found)
+                after[year] = pick(after.get(year, row), row, key=lambda candidate: candidate[1])
+        if after != before:
+            state.update(tuple(map(list, zip(*after.values(), strict=True))))
+            both = [(*key, year, row[2], years is after) for years in (before, after) for year, row in years.items()]
+            yield pd.DataFrame(both, columns=output.names)
+
+    by_key = inputs.groupBy(*keys)
+    return by_key.applyInPandasWithState(update, output, state_schema, "update", GroupStateTimeout.NoTimeout)
+
+
 class TierDistributionStream(StreamJob):
     """The number of schools per year and tier. A rating that displaces another moves one count."""
 
     source = layouts.SCHOOL_RATINGS
 
-    @cached_property
-    def ratings(self) -> LiveTable:
-        schema = "school_code string, district_code string, academic_year int, row_order bigint, tier string"
-        return LiveTable(self.spark, self.path("ratings"), schema, SCHOOL_YEAR)
-
     @cached_property
     def counts(self) -> LiveTable:
         schema = "academic_year int, tier string, n bigint"
         return LiveTable(self.spark, self.path("counts"), schema, ["academic_year", "tier"])
 
     def writer(self, rows: DataFrame) -> DataStreamWriter:
-        return rows.writeStream.foreachBatch(self.apply_batch)
+        ratings = drop_missing(unpivot_school_ratings(rows, self.rules), SCHOOL_YEAR)
+        school = ["school_code", "district_code"]
+        tiers = yearly_revisions(ratings, school, tier_bucket("final_rating"), last_wins=False)
+        return tiers.writeStream.outputMode("update").foreachBatch(self.apply_batch)
 
     def result(self) -> DataFrame:
         return self.counts.read()
 
-    def apply_batch(self, rows: DataFrame, batch_id: int) -> None:
-        tier = tier_bucket("final_rating").alias("tier")
-        with (
-            persisted(first_school_ratings(rows, self.rules).select(*SCHOOL_YEAR, ROW_ORDER, tier)) as arrived,
-            persisted(self._winners(arrived, batch_id)) as winners,
-        ):
-            self.ratings.upsert(winners, batch_id)
-            self.counts.upsert(self._recount(winners, batch_id), batch_id, remove=F.col("n") == 0)
-
-    def _winners(self, arrived: DataFrame, batch_id: int) -> DataFrame:
-        """The ratings that count from now on, each with the `counted_tier` that it displaces, if any."""
-        counted = self.ratings.read(batch_id - 1, matching=arrived.select(*SCHOOL_YEAR))
-        counted = counted.withColumnsRenamed({ROW_ORDER: "counted_order", "tier": "counted_tier"})
-        comes_first = F.col("counted_order").isNull() | (F.col(ROW_ORDER) < F.col("counted_order"))
-        return arrived.join(counted, list(SCHOOL_YEAR), "left").where(comes_first)
-
-    def _recount(self, winners: DataFrame, batch_id: int) -> DataFrame:
-        moves = one_row_each([{"tier": F.col("tier"), "n": 1}, {"tier": F.col("counted_tier"), "n": -1}])
-        changes = drop_missing(winners.select("academic_year", moves), ["tier"])
-        return (
-            union_all([self.counts.read(batch_id - 1), changes])
-            .groupBy("academic_year", "tier")
-            .agg(F.sum("n").alias("n"))
-        )
+    def apply_batch(self, tiers: DataFrame, batch_id: int) -> None:
+        """Counts are read as of the batch before, so repeating a batch is harmless."""
+        moves = tiers.select("academic_year", "value", F.when(F.col("is_current"), 1).otherwise(-1))
+        counts = self.counts.read(batch_id - 1).union(moves).groupBy("academic_year", "tier").agg(F.sum("n").alias("n"))
+        self.counts.upsert(counts, batch_id, remove=F.col("n") == 0)
 
 
 class AchievementChangeStream(StreamJob):
@@ -81,34 +87,25 @@ class AchievementChangeStream(StreamJob):
 
     @cached_property
     def table(self) -> LiveTable:
-        schema = """
-            school_code string, academic_year int, row_order bigint, achievement_pts double, prior_year int,
-            yoy_change double
-        """
+        schema = "school_code string, academic_year int, achievement_pts double, prior_year int, yoy_change double"
         return LiveTable(self.spark, self.path("changes"), schema, CONSTRAINTS[self.source].key)
 
     def writer(self, rows: DataFrame) -> DataStreamWriter:
-        return rows.writeStream.foreachBatch(self.apply_batch)
+        complete = drop_missing(rows, CONSTRAINTS[self.source].required)
+        scores = yearly_revisions(complete, ["school_code"], finite("achievement_pts"), last_wins=True)
+        return scores.writeStream.outputMode("update").foreachBatch(self.apply_batch)
 
     def result(self) -> DataFrame:
-        return self.table.read().drop(ROW_ORDER)
-
-    def apply_batch(self, rows: DataFrame, batch_id: int) -> None:
-        constraints = CONSTRAINTS[self.source]
-        score = finite("achievement_pts").alias("achievement_pts")
-        with persisted(deduplicate(rows, constraints).select(*constraints.key, ROW_ORDER, score)) as arrived:
-            stored = self.table.read(batch_id - 1, matching=arrived.select("school_code"))
-            self.table.upsert(self._revisions(stored, arrived), batch_id)
-
-    def _revisions(self, stored: DataFrame, arrived: DataFrame) -> DataFrame:
-        """The school-years that are new, corrected, or follow one that is."""
-        outcome = F.struct("prior_year", "yoy_change")
-        candidates = union_all([stored.withColumn("stored_outcome", outcome), arrived])
-        # Each side has one row per school and year, so one small group per school serves both steps below.
-        years = keep_last(candidates.repartition("school_code"), CONSTRAINTS[self.source].key)
-        looks_back = {"prior_year": "academic_year", "prior_score": "achievement_pts"}
-        return (
-            with_previous(years, ["school_code"], ["academic_year"], looks_back)
-            .withColumn("yoy_change", F.col("achievement_pts") - F.col("prior_score"))
-            .where(~outcome.eqNullSafe(F.col("stored_outcome")))
+        return self.table.read()
+
+    def apply_batch(self, scores: DataFrame, batch_id: int) -> None:
+        """Store the school-years that are new, corrected, or follow one that is."""
+        looks_back = {"prior_year": "academic_year", "prior_score": "value"}
+        by_school = scores.repartition("school_code")
+        revised = (
+            with_previous(by_school, ["school_code", "is_current"], ["academic_year"], looks_back)
+            .withColumns({"achievement_pts": F.col("value"), "yoy_change": F.col("value") - F.col("prior_score")})
+            .groupBy(*self.table.columns)
+            .agg(F.bool_and("is_current").alias("is_new"))
         )
+        self.table.upsert(revised.where("is_new"), batch_id)

@@ -40,18 +40,12 @@ class LiveTable:
         writer = rows.write.mode("overwrite").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
         writer.parquet(self._directory(batch_id))
 
-    def read(self, as_of: int | None = None, matching: DataFrame | None = None) -> DataFrame:
-        """The table after batch `as_of`, by default the last finished one.
-
-        `matching` holds some of the key columns and narrows the table before its versions are merged.
-        """
+    def read(self, as_of: int | None = None) -> DataFrame:
+        """The table after batch `as_of`, by default the last finished one."""
         batch_id = self._last_finished() if as_of is None else as_of
         if batch_id < 0:
             return empty_frame(self._spark, self._schema)
-        log = self._log(batch_id)
-        if matching is not None:
-            log = log.join(matching, matching.columns, "left_semi").select(*log.columns)
-        return keep_last(log, self._keys, "batch").where(~F.col("_removed")).drop("_removed", "batch")
+        return keep_last(self._log(batch_id), self._keys, "batch").where(~F.col("_removed")).drop("_removed", "batch")
 
     def _log(self, batch_id: int) -> DataFrame:
         since_snapshot = range(batch_id - batch_id % self._snapshot_every, batch_id + 1)

@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from schoolmark import labels
-from schoolmark.queries.streams import stream_workbook_intake
+from schoolmark.queries.streams import stream_achievement_changes, stream_tier_distribution, stream_workbook_intake
 from schoolmark.queries.workbooks import workbook_validation
 from schoolmark.streaming.history import AchievementChangeStream, TierDistributionStream
 from schoolmark.streaming.indicators import DistrictTotalsStream, EquityAlertStream, PerformanceStream
@@ -110,6 +110,21 @@ def test_a_late_year_revises_the_next_one(follow):
     assert rows_of(job.spark.read.parquet(job.path("changes/batch=1")), "academic_year") == [(2021,), (2024,)]
 
 
+def test_a_batch_never_reads_a_stored_row_per_school(spark, small, monkeypatch):
+    log, tables_read = LiveTable._log, set()
+
+    def noting(table, batch_id):
+        tables_read.add(tuple(table.columns))
+        return log(table, batch_id)
+
+    monkeypatch.setattr(LiveTable, "_log", noting)
+    monkeypatch.setattr(AchievementChangeStream, "result", lambda job: None)
+    stream_tier_distribution(spark, small)
+    stream_achievement_changes(spark, small)
+
+    assert tables_read == {("academic_year", "tier", "n")}
+
+
 def test_workbooks_are_staged_once_and_logged_under_their_utc_day(follow, configure):
     configure({"spark.sql.session.timeZone": "Pacific/Auckland"})
     job, deliver = follow(WorkbookIntakeStream)
