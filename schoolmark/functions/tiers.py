@@ -14,6 +14,7 @@ from schoolmark.functions.columns import accepts_name
 
 TIER_RANKS = {tier: rank for rank, tier in enumerate(labels.TIERS, start=1)}
 _TIER_NAMES = {tier: tier for tier in labels.TIERS}
+_TIER_LABELS = _TIER_NAMES | {"Insufficient": "Insufficient Data"}
 
 # Buckets in the order in which charts stack them.
 DISPLAY_ORDER = (*reversed(labels.TIERS), labels.UNTIERED)
@@ -37,7 +38,16 @@ def mentions(rating: Column, phrase: str) -> Column:
 @accepts_name
 def tier_label(rating: Column) -> Column:
     """The tier, else 'Insufficient Data' if the rating says so, else 'Other'."""
-    return _first_mention(rating, _TIER_NAMES | {"Insufficient": "Insufficient Data"}).otherwise("Other")
+    return _first_mention(rating, _TIER_LABELS).otherwise("Other")
+
+
+@accepts_name
+def accreditation_class(rating: Column) -> Column:
+    """The tier label, except that an 'Other' rating which begins by naming an accreditation gets that name."""
+    classes = _first_mention(rating, _TIER_LABELS)
+    for name in labels.ACCREDITED:
+        classes = classes.when(rating.rlike(rf"(?i)\A *\Q{name}\E"), name)
+    return classes.otherwise("Other")
 
 
 @accepts_name

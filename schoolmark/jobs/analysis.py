@@ -8,7 +8,7 @@ from schoolmark.jobs.ingest import open_star
 from schoolmark.jobs.run import Run
 from schoolmark.operators.filters import filter_year
 from schoolmark.plans import anomalies, equity, reports, trends
-from schoolmark.plans.star import FACT_ANOMALY
+from schoolmark.plans.star import FACT_ANOMALY, StoredStar
 from schoolmark.rules import DEFAULT_RULES, Rules
 from schoolmark.session import cut_lineage, persisted
 from schoolmark.sources.warehouse import Warehouse
@@ -33,13 +33,20 @@ def export_names(rules: Rules = DEFAULT_RULES) -> dict[str, str]:
     return {report: name.format(year=rules.year) for report, name in _EXPORT_NAMES.items()}
 
 
+def score_anomalies(star: StoredStar, warehouse: Warehouse, run: Run | None = None) -> None:
+    """Replace the anomaly table of a warehouse's star by the scored changes of its history."""
+
+    def scored() -> DataFrame:
+        return anomalies.fact_anomaly(anomalies.score_changes(star.school_history, star.rules), star.rules)
+
+    (run or Run()).write(warehouse.tables, {FACT_ANOMALY: scored})
+    star.fact_anomaly.createOrReplaceTempView(FACT_ANOMALY)
+
+
 def analyze(warehouse: Warehouse, rules: Rules = DEFAULT_RULES, run: Run | None = None) -> DataFrame:
     """Replace the anomaly table and the nine exports, and return the exports' sizes as read back."""
     run, star, names = run or Run(), open_star(warehouse, rules), export_names(rules)
-
-    changes = anomalies.score_changes(star.school_history, rules)
-    run.write(warehouse.tables, {FACT_ANOMALY: partial(anomalies.fact_anomaly, changes, rules)})
-    star.fact_anomaly.createOrReplaceTempView(FACT_ANOMALY)
+    score_anomalies(star, warehouse, run)
 
     flagged = reports.anomaly_report(star)
     with persisted(reports.school_report(star)) as schools, persisted(reports.equity_report(star)) as gaps:

@@ -1,12 +1,13 @@
 """Apply a reissued detail sheet to a stored star schema, without rebuilding it."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from schoolmark.jobs import views
 from schoolmark.jobs.ingest import open_star, reissuing
 from schoolmark.jobs.merge import ACTION, insert_ignore, upsert
 from schoolmark.operators.reshape import union_all
+from schoolmark.plans.errata import errata
 from schoolmark.plans.facts import PERFORMANCE_KEY, SUBGROUP_KEY
 from schoolmark.plans.star import SheetStar
 from schoolmark.rules import DEFAULT_RULES, Rules
@@ -41,3 +42,8 @@ def apply_reissue(sheets: Sheets, warehouse: Warehouse, rules: Rules = DEFAULT_R
         merged = concurrently(warehouse.spark, merge_into, [name for name in batches if name in stored.names])
     views.publish(warehouse.spark, open_star(warehouse, rules))
     return union_all(merged).groupBy("table_name", ACTION).agg(F.count("*").alias("row_count"))
+
+
+def compare_loads(spark: SparkSession, before: str, after: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """The errata between the star schemas in two warehouses, neither of which is changed."""
+    return errata(*(open_star(Warehouse(spark, folder), rules) for folder in (before, after)))

@@ -33,9 +33,12 @@ PERFORMANCE = "Performance"
 TIERS = (TURNAROUND, PRIORITY_IMPROVEMENT, IMPROVEMENT, PERFORMANCE)
 UNTIERED = "Other/Insufficient"
 
+# What a district without a tier is rated, from best down.
+ACCREDITED = ("Accredited w/ Distinction", "Accredited")
+
 # Tiers that call for intervention, and tiers that meet expectations.
 CONCERN_TIERS = (TURNAROUND, PRIORITY_IMPROVEMENT)
-MEETING_TIERS = (PERFORMANCE, "Accredited", "Accredited w/ Distinction")
+MEETING_TIERS = (PERFORMANCE, *ACCREDITED)
 
 # Directions of an abnormal change.
 SPIKE = "spike"

@@ -1,15 +1,15 @@
 """The tables behind the dashboard's three pages."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from schoolmark import labels
 from schoolmark.functions.columns import aliased
 from schoolmark.functions.flags import data_status
 from schoolmark.functions.numeric import percent_of
-from schoolmark.functions.tiers import COUNT_COLUMNS, DISPLAY_ORDER, tier_bucket
-from schoolmark.operators.dedup import ROW_ORDER, keep_first
-from schoolmark.operators.filters import drop_missing, filter_flagged, filter_year
+from schoolmark.functions.tiers import COUNT_COLUMNS, DISPLAY_ORDER, accreditation_class, tier_bucket
+from schoolmark.operators.dedup import keep_first
+from schoolmark.operators.filters import filter_period, filter_year
 from schoolmark.operators.joins import lookup
 from schoolmark.operators.ordered import with_row_numbers
 from schoolmark.plans.equity import school_gaps
@@ -19,41 +19,60 @@ from schoolmark.plans.star import Star
 
 
 def yearly_kpis(star: Star) -> DataFrame:
-    """Per year: the schools and districts with school ratings, and headline figures over those ratings."""
+    """Per year: the rated schools and districts, and headline figures over the schools.
+
+    A school counts once under each district that rates it, on every card, as it does in the tier chart.
+    """
     tier = F.col("tier")
     measures = {
-        "n_schools": F.count_distinct("school_code"),
-        "n_districts": F.count_distinct("district_code"),
+        "n_schools": F.count("*"),
         "avg_score": F.avg("pct_pts_earned"),
         "pct_performance": percent_of(F.count_if(tier == labels.PERFORMANCE), F.count("*")),
         "n_concern": F.count_if(tier.isin(*labels.CONCERN_TIERS)),
     }
-    years = (
-        star.school_history.withColumn("tier", tier_bucket("final_rating"))
-        .groupBy("academic_year")
-        .agg(*aliased(measures))
+    ratings = star.school_history.withColumn("tier", tier_bucket("final_rating"))
+    schools = ratings.groupBy("academic_year").agg(*aliased(measures))
+    districts = district_classes(star).groupBy("academic_year").agg(F.sum("n").alias("n_districts"))
+    flagged = anomaly_report(star).groupBy("academic_year").agg(F.count("*").alias("n_anomalies"))
+    return (
+        schools.join(districts, "academic_year", "full")
+        .join(flagged, "academic_year", "left")
+        .fillna(0, ["n_schools", "n_districts", "n_concern", "n_anomalies"])
+        .select("academic_year", "n_schools", "n_districts", "avg_score", "pct_performance", "n_concern", "n_anomalies")
     )
-    flagged = filter_flagged(star.fact_anomaly).groupBy(F.col("year_to").alias("academic_year")).count()
-    return years.join(flagged, "academic_year", "left").select(
-        *years.columns, F.coalesce("count", F.lit(0)).alias("n_anomalies")
+
+
+def district_classes(star: Star) -> DataFrame:
+    """The slices of the district donut: per year and accreditation class, as `tier`, the number of districts."""
+    ratings = filter_period(star.district_ratings, since=star.rules.first_rated_year)
+    return _class_counts(ratings).toDF("academic_year", "tier", "n").orderBy("academic_year", "tier")
+
+
+def district_accreditation(district_ratings: DataFrame) -> DataFrame:
+    """Each district's yearly accreditation class, with that class's number and share of the year's districts."""
+    year_total = F.sum("class_districts").over(Window.partitionBy("academic_year"))
+    share = percent_of(F.col("class_districts"), year_total)
+    classes = _class_counts(district_ratings).withColumn("pct_of_year", share)
+    districts = district_ratings.select(
+        *DISTRICT_YEAR,
+        F.col("entity_name").alias("district_name"),
+        "final_rating",
+        accreditation_class("final_rating").alias("accreditation_class"),
     )
+    shares = lookup(districts, classes, ["academic_year", "accreditation_class"])
+    return shares.select(*districts.columns, "class_districts", "pct_of_year")
 
 
-def district_overview(school_history: DataFrame, district_ratings: DataFrame) -> DataFrame:
-    """Per district and year: its own first rating, its schools by tier and their mean score."""
+def district_overview(star: Star) -> DataFrame:
+    """Per district and year: its own rating, its schools by tier and their mean score."""
     counts = {"n_schools": F.count("*")}
     counts |= {COUNT_COLUMNS[tier]: F.count_if(F.col("tier") == tier) for tier in DISPLAY_ORDER}
     schools = (
-        school_history.withColumn("tier", tier_bucket("final_rating"))
+        star.school_history.withColumn("tier", tier_bucket("final_rating"))
         .groupBy(*DISTRICT_YEAR)
         .agg(*aliased(counts), F.avg("pct_pts_earned").alias("avg_score"))
     )
-    precedence = F.struct(ROW_ORDER, "is_annotated", "final_rating")
-    own_ratings = (
-        drop_missing(district_ratings, ["district_code"])
-        .groupBy(*DISTRICT_YEAR)
-        .agg(F.min_by("final_rating", precedence).alias("district_rating"))
-    )
+    own_ratings = star.district_ratings.select(*DISTRICT_YEAR, F.col("final_rating").alias("district_rating"))
     return own_ratings.join(schools, list(DISTRICT_YEAR), "full").select(
         *DISTRICT_YEAR,
         "district_rating",
@@ -83,19 +102,25 @@ def high_risk_schools(school_rows: DataFrame) -> DataFrame:
 
 def anomaly_equity_watchlist(star: Star) -> DataFrame:
     """The reporting year's anomalies with each school's gaps and data status, and its district's count."""
-    rules = star.rules
-    flagged = filter_year(anomaly_report(star), rules.year).select(
-        "school_code", "district_code", "school_name", "yoy_change", "zscore", "anomaly_direction"
-    )
-    gaps = filter_year(school_gaps(star), rules.year).select(
-        "school_code",
-        rules.gap_groups[0].gap_column,
-        sum(F.col(group.flag_column) for group in rules.gap_groups).alias("n_large_gaps"),
+    return filter_year(yearly_watchlist(star), star.rules.year).drop("academic_year")
+
+
+def yearly_watchlist(star: Star) -> DataFrame:
+    """The same for every year. Gaps and status are null in the years for which the star has no facts."""
+    groups, school_year = star.rules.gap_groups, ["school_code", "academic_year"]
+    flagged = anomaly_report(star).select(
+        *school_year, "district_code", "school_name", "yoy_change", "zscore", "anomaly_direction"
     )
-    status = star.of_known_schools(filter_year(star.fact_performance, rules.year)).select(
-        "school_code", data_status(F.col("pct_pts_earned_wtd"), F.col("n_size_flag")).alias("data_status")
+    n_large_gaps = sum(F.col(group.flag_column) for group in groups).alias("n_large_gaps")
+    gaps = school_gaps(star).select(*school_year, groups[0].gap_column, n_large_gaps)
+    status = star.of_known_schools(star.fact_performance).select(
+        *school_year, data_status(F.col("pct_pts_earned_wtd"), F.col("n_size_flag")).alias("data_status")
     )
-    per_district = flagged.groupBy("district_code").agg(F.count("*").alias("district_anomalies"))
+    background = gaps.join(status, school_year, "full")
+    per_district = flagged.groupBy(*DISTRICT_YEAR).agg(F.count("*").alias("district_anomalies"))
+    return lookup(lookup(flagged, background, school_year, "left"), per_district, DISTRICT_YEAR)
+
 
-    background = gaps.join(status, "school_code", "full")
-    return lookup(lookup(flagged, background, ["school_code"], "left"), per_district, ["district_code"])
+def _class_counts(district_ratings: DataFrame) -> DataFrame:
+    found = accreditation_class("final_rating").alias("accreditation_class")
+    return district_ratings.groupBy("academic_year", found).agg(F.count("*").alias("class_districts"))

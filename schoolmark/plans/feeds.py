@@ -52,13 +52,13 @@ def constraint_audit(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 def corrected_school_years(school_indicators: DataFrame) -> DataFrame:
     """The feed's last complete row per school and year, with NaN and infinities as null."""
-    return _finite_indicators(deduplicate(school_indicators, CONSTRAINTS[layouts.SCHOOL_INDICATORS]))
+    return finite_indicators(deduplicate(school_indicators, CONSTRAINTS[layouts.SCHOOL_INDICATORS]))
 
 
 def reported_school_years(school_indicators: DataFrame) -> DataFrame:
     """The same as it was first reported, before any correction."""
     constraints = CONSTRAINTS[layouts.SCHOOL_INDICATORS]
-    return _finite_indicators(keep_first(drop_missing(school_indicators, constraints.required), constraints.key))
+    return finite_indicators(keep_first(drop_missing(school_indicators, constraints.required), constraints.key))
 
 
 def with_composite(school_years: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -78,13 +78,16 @@ def weighted_composite(school_years: DataFrame, rules: Rules = DEFAULT_RULES) ->
         "district_code",
         *[f"{indicator}_weighted" for indicator in FEED_INDICATORS],
         "composite_score",
-        *[
-            missing_flag(FEED_INDICATORS[indicator]).alias(f"{indicator}_missing")
-            for indicator in ("achievement", "growth", "graduation")
-        ],
+        *missing_flags(),
     )
 
 
+def missing_flags() -> list[Column]:
+    """For each of the main indicators, whether a school-year lacks it."""
+    main = ("achievement", "growth", "graduation")
+    return [missing_flag(FEED_INDICATORS[indicator]).alias(f"{indicator}_missing") for indicator in main]
+
+
 def district_rollup(school_years: DataFrame) -> DataFrame:
     """Per district and year: its schools' mean indicators, and how many are of concern or meet the bar."""
     meeting = F.count_if(F.col("performance_tier").isin(*labels.MEETING_TIERS))
@@ -197,7 +200,8 @@ def locale_breakdown(school_years: DataFrame, school_directory: DataFrame, distr
     )
 
 
-def _finite_indicators(rows: DataFrame) -> DataFrame:
+def finite_indicators(rows: DataFrame) -> DataFrame:
+    """Feed rows with NaN and infinities as null."""
     return rows.withColumns({column: finite(column) for column in FEED_INDICATORS.values()})
 
 

@@ -55,10 +55,14 @@ def school_history(school_ratings: DataFrame, rules: Rules = DEFAULT_RULES) -> D
 
 
 def district_history(district_ratings: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """The district rows of the history. Without the repairs, a repeated district keeps all its rows."""
+    """The district rows of the history.
+
+    Without the repairs, a repeated district keeps all its rows. With them, the first row that rates a year counts,
+    and on that row a plain column before an annotated one.
+    """
     ratings = drop_missing(district_ratings, ["district_code"])
     if rules.repair:
-        precedence = F.struct("is_annotated", ROW_ORDER, "final_rating")
+        precedence = F.struct(ROW_ORDER, "is_annotated", "final_rating")
         ratings = keep_first(ratings.withColumn(ROW_ORDER, precedence), ["district_code", "academic_year"])
     return ratings.select(
         F.lit(labels.DISTRICT).alias("entity_type"),

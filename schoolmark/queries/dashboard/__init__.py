@@ -4,13 +4,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from schoolmark.plans import dashboard, reports
 from schoolmark.plans.star import SheetStar
-from schoolmark.sources.inputs import InputFolder
 
 
 def district_overview(spark: SparkSession, folder: str) -> DataFrame:
     """Each district's rating, school tiers and mean score for every year."""
-    inputs = InputFolder(spark, folder)
-    return dashboard.district_overview(SheetStar(inputs).school_history, inputs.district_ratings)
+    return dashboard.district_overview(SheetStar.open(spark, folder))
+
+
+def district_accreditation(spark: SparkSession, folder: str) -> DataFrame:
+    """Each district's yearly accreditation class, and the share of all districts that are in it."""
+    return dashboard.district_accreditation(SheetStar.open(spark, folder).district_ratings)
 
 
 def high_risk_schools(spark: SparkSession, folder: str) -> DataFrame:

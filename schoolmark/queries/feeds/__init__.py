@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from schoolmark.jobs.feeds import load_feeds, refresh_year, store_school_years
+from schoolmark.jobs.yearly_facts import YEARLY_ANOMALY, build_yearly_facts
 from schoolmark.plans import feeds
 from schoolmark.queries.support import scratch_warehouse
 from schoolmark.rules import DEFAULT_RULES
@@ -65,8 +66,17 @@ def year_refresh(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def indicator_changes(spark: SparkSession, folder: str) -> DataFrame:
-    """Every yearly change of each indicator with its z-score, abnormal or not."""
-    return feeds.indicator_changes(_school_years(InputFolder(spark, folder)))
+    """Store every yearly change of each indicator with its z-score, abnormal or not, and read the table back."""
+    tables = scratch_warehouse(spark).tables
+    tables.replace(YEARLY_ANOMALY, feeds.indicator_changes(_school_years(InputFolder(spark, folder))))
+    return tables.read(YEARLY_ANOMALY)
+
+
+def declared_facts_build(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the feeds, store the four yearly facts that follow from them, and give each school-year's standing."""
+    inputs, warehouse = InputFolder(spark, folder), scratch_warehouse(spark)
+    load_feeds(inputs, warehouse)
+    return build_yearly_facts(inputs.district_ratings, warehouse)
 
 
 def district_composite(spark: SparkSession, folder: str) -> DataFrame:

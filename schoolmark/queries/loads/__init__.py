@@ -5,9 +5,10 @@ from contextlib import suppress
 from pyspark.sql import DataFrame, SparkSession
 
 from schoolmark.jobs import ingest, merge, routing
-from schoolmark.jobs.analysis import analyze, export_charts
+from schoolmark.jobs.analysis import analyze, export_charts, score_anomalies
+from schoolmark.jobs.dashboard import publish_dashboard
 from schoolmark.jobs.rebuild import rebuild
-from schoolmark.jobs.reissue import apply_reissue
+from schoolmark.jobs.reissue import apply_reissue, compare_loads
 from schoolmark.jobs.run import RunPaused
 from schoolmark.plans import facts
 from schoolmark.plans.star import STAR_TABLES
@@ -88,6 +89,20 @@ def reissue_load(spark: SparkSession, folder: str) -> DataFrame:
     return apply_reissue(ReissueFolder(spark, folder), _loaded_warehouse(spark, folder))
 
 
+def reissue_errata(spark: SparkSession, folder: str) -> DataFrame:
+    """Every published school figure that the reissued detail sheet adds, withdraws or revises."""
+    before, after = _loaded_warehouse(spark, folder), _loaded_warehouse(spark, folder)
+    apply_reissue(ReissueFolder(spark, folder), after)
+    return compare_loads(spark, before.folder, after.folder)
+
+
+def dashboard_run(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish the dashboard's pages for all years from a stored star schema, and sum them up by district."""
+    warehouse = _loaded_warehouse(spark, folder)
+    score_anomalies(ingest.open_star(warehouse), warehouse)
+    return publish_dashboard(spark, warehouse.folder, scratch_warehouse(spark).folder)
+
+
 def _loaded_warehouse(spark: SparkSession, folder: str) -> Warehouse:
     warehouse = scratch_warehouse(spark)
     ingest.load_star(InputFolder(spark, folder), warehouse)

@@ -2,9 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from schoolmark.plans import families, trends
+from schoolmark.plans import dashboard, families, trends
 from schoolmark.plans.star import SheetStar
-from schoolmark.rules import REPAIRED_RULES
 from schoolmark.sources.inputs import InputFolder
 
 
@@ -44,5 +43,5 @@ def linked_districts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def district_tier_distribution(spark: SparkSession, folder: str) -> DataFrame:
-    """The number of districts per year and tier, each district counted once."""
-    return trends.tier_distribution(SheetStar.open(spark, folder, REPAIRED_RULES).district_history)
+    """The number of districts per year and accreditation class, each district counted once."""
+    return dashboard.district_classes(SheetStar.open(spark, folder))

@@ -1,7 +1,6 @@
--- Uses: fact_ratings_over_time_repaired, rating_tiers
-SELECT academic_year, tier_bucket AS tier, count(*) AS n
-FROM fact_ratings_over_time_repaired
-JOIN rating_tiers USING (final_rating)
-WHERE entity_type = 'DISTRICT' AND academic_year >= 2019
+-- Uses: district_accreditation
+SELECT academic_year, accreditation_class AS tier, count(*) AS n
+FROM district_accreditation
+WHERE academic_year >= 2019
 GROUP BY ALL
 ORDER BY ALL

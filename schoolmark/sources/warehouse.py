@@ -59,6 +59,10 @@ class Store(ABC):
             raise WarehouseError(f"A change to {self.path(name)} was stopped midway; run it again")
         return self._read(self.path(name), self._schema(name))
 
+    def holds(self, name: str) -> bool:
+        """Whether the dataset has been written whole."""
+        return bool(self._notes.read_note(f"{name}.schema"))
+
     def written_by(self, name: str) -> str | None:
         """The run that wrote the dataset, unless it has been changed since."""
         return self._notes.read_note(f"{name}.change").get("run_id")
@@ -103,15 +107,18 @@ class TableStore(Store):
         self._notes.clear_note(f"{name}.change")
         self._writer(rows.to(schema)).mode("append").parquet(self.path(name))
 
-    def replace_partitions(self, name: str, rows: DataFrame) -> None:
-        """Replace the partitions that occur in `rows`; the files of all others stay as they are.
+    def replace_partitions(self, name: str, rows: DataFrame, emptied: Iterable[int] = ()) -> None:
+        """Replace the partitions that occur in `rows` or in `emptied`; the files of all others stay as they are.
 
         The rows may be computed from the table itself, so they are written beside it, once, and their
         directories are then moved into place. All that `recover` needs after a stop is in the store.
         """
         self.recover(name)
         change = f"{name}-{uuid.uuid4().hex}"
-        self._write(rows.to(self._schema(name)), self._change_folder(change, "new").path)
+        new = self._change_folder(change, "new").path
+        self._write(rows.to(self._schema(name)), new)
+        for value in emptied:
+            Folder(self.spark, os.path.join(new, f"{self.partition_by}={value}")).create()
         self._notes.write_note(f"{name}.change", {"pending": change})
         self.recover(name)
 
