@@ -7,10 +7,12 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from schoolmark.jobs import analysis, feeds, ingest, routing, views
+from schoolmark.jobs.dashboard import publish_dashboard
 from schoolmark.jobs.intake import stage_workbooks
 from schoolmark.jobs.rebuild import rebuild
-from schoolmark.jobs.reissue import apply_reissue
+from schoolmark.jobs.reissue import apply_reissue, compare_loads
 from schoolmark.jobs.run import RunPaused
+from schoolmark.jobs.yearly_facts import build_yearly_facts
 from schoolmark.operators.cleaning import MissingColumnError
 from schoolmark.queries.catalog import all_queries
 from schoolmark.rules import DEFAULT_RULES, Rules
@@ -37,6 +39,9 @@ _LOCATIONS = {
     "source": "folder with the raw inputs as <name>.parquet",
     "inbox": "folder in which files arrive",
     "target": "folder that holds the job's tables and exports",
+    "warehouse": "target folder of an earlier ingest, which is only read",
+    "before": "warehouse with the earlier load",
+    "after": "warehouse with the later load",
 }
 
 
@@ -87,6 +92,16 @@ def _reissue(spark: SparkSession, options: Namespace, rules: Rules) -> DataFrame
     return apply_reissue(ReissueFolder(spark, options.source, rules), Warehouse(spark, options.target), rules)
 
 
+def _errata(spark: SparkSession, options: Namespace, rules: Rules) -> DataFrame:
+    """List the published school figures that differ between two stored loads."""
+    return compare_loads(spark, options.before, options.after, rules)
+
+
+def _dashboard(spark: SparkSession, options: Namespace, rules: Rules) -> DataFrame:
+    """Publish the dashboard's three page tables from a stored and analyzed star schema."""
+    return publish_dashboard(spark, options.warehouse, options.target, options.years, rules)
+
+
 def _quarantine(spark: SparkSession, options: Namespace, rules: Rules) -> DataFrame:
     """Set aside the raw rows that lack the code of their school or district."""
     return routing.quarantine_rejects(InputFolder(spark, options.source, rules), Warehouse(spark, options.target))
@@ -102,6 +117,12 @@ def _load_feeds(spark: SparkSession, options: Namespace, rules: Rules) -> DataFr
     return feeds.load_feeds(InputFolder(spark, options.source, rules), Warehouse(spark, options.target))
 
 
+def _yearly_facts(spark: SparkSession, options: Namespace, rules: Rules) -> DataFrame:
+    """Store the yearly facts of schools, districts, student groups and anomalies from the loaded feeds."""
+    ratings = InputFolder(spark, options.source, rules).district_ratings
+    return build_yearly_facts(ratings, Warehouse(spark, options.target), rules)
+
+
 def _school_years(spark: SparkSession, options: Namespace, rules: Rules) -> DataFrame:
     """Store the yearly feed as first reported, or replace one stored year by its corrected rows."""
     feed = InputFolder(spark, options.source, rules).table(layouts.SCHOOL_INDICATORS)
@@ -125,10 +146,8 @@ def _stream(spark: SparkSession, options: Namespace, rules: Rules) -> DataFrame:
 
 
 def _query(spark: SparkSession, options: Namespace, rules: Rules) -> DataFrame:
-    """Compute one named result straight from the raw inputs."""
-    if rules != DEFAULT_RULES:
-        raise SystemExit("schoolmark: named queries always apply the default rules")
-    return all_queries()[options.name](spark, options.source)
+    """Compute one named result from the raw inputs, or from a warehouse if it rests on the star schema."""
+    return all_queries()[options.name](spark, options.source, rules)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -158,9 +177,13 @@ def _parser() -> argparse.ArgumentParser:
     rebuilding = command("rebuild", _rebuild, "source", "target")
     rebuilding.add_argument("--max-outputs", type=int, help="pause after writing this many outputs")
     command("reissue", _reissue, "source", "target")
+    command("errata", _errata, "before", "after")
+    publishing = command("dashboard", _dashboard, "warehouse", "target")
+    publishing.add_argument("--years", type=int, nargs="+", help="the years to replace, by default all")
     command("quarantine", _quarantine, "source", "target")
     command("split", _split, "source", "target")
     command("load-feeds", _load_feeds, "source", "target")
+    command("yearly-facts", _yearly_facts, "source", "target")
     yearly = command("school-years", _school_years, "source", "target")
     yearly.add_argument("--refresh", type=int, metavar="YEAR", help="the year to replace")
     command("sql", _sql, "target").add_argument("statement")

@@ -1,8 +1,8 @@
 """Every result as one call: `query(spark, folder)`, where `folder` holds the raw inputs as Parquet.
 
-Queries apply the default rules. Those that store tables or exports do so in a fresh warehouse inside the
-session's checkpoint folder; to choose the target or the rules, use `schoolmark.jobs` and
-`schoolmark.plans` directly.
+Queries over the star schema also accept a warehouse as the folder, and then read its stored tables. All take
+other `rules` than the default ones as a third argument. Those that store tables or exports do so in a fresh
+warehouse inside the session's checkpoint folder; to choose the target, use `schoolmark.jobs` directly.
 
 Beside most queries lies a .sql file of the same name that states its result in DuckDB's SQL, written
 independently of the Spark code. The tests hold each query to it.

@@ -3,51 +3,52 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from schoolmark.plans import anomalies
-from schoolmark.plans.star import FACT_ANOMALY, SheetStar
-from schoolmark.queries.support import scratch_warehouse
+from schoolmark.plans.star import FACT_ANOMALY
+from schoolmark.queries.support import scratch_warehouse, star_in
+from schoolmark.rules import DEFAULT_RULES, Rules
 
 
-def anomaly_scores(spark: SparkSession, folder: str) -> DataFrame:
+def anomaly_scores(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Every change in a school's score, with its z-score within the year and whether that is abnormal."""
-    return anomalies.anomaly_scores(_changes(spark, folder))
+    return anomalies.anomaly_scores(_changes(spark, folder, rules), rules)
 
 
-def fact_anomaly(spark: SparkSession, folder: str) -> DataFrame:
+def fact_anomaly(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Store every scored change as the anomaly table, and read it back."""
     tables = scratch_warehouse(spark).tables
-    tables.replace(FACT_ANOMALY, anomalies.fact_anomaly(_changes(spark, folder)))
+    tables.replace(FACT_ANOMALY, anomalies.fact_anomaly(_changes(spark, folder, rules), rules))
     return tables.read(FACT_ANOMALY)
 
 
-def anomaly_counts(spark: SparkSession, folder: str) -> DataFrame:
+def anomaly_counts(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The number of anomalies, spikes and drops, over all years and in the reporting year."""
-    return anomalies.anomaly_counts(_changes(spark, folder))
+    return anomalies.anomaly_counts(_changes(spark, folder, rules), rules)
 
 
-def anomaly_points(spark: SparkSession, folder: str) -> DataFrame:
+def anomaly_points(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The points of the anomaly scatter chart: score and change, classed as normal, spike or drop."""
-    return anomalies.anomaly_points(_changes(spark, folder))
+    return anomalies.anomaly_points(_changes(spark, folder, rules), rules)
 
 
-def sigma_band(spark: SparkSession, folder: str) -> DataFrame:
+def sigma_band(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The reporting year's mean change, give or take two standard deviations."""
-    return anomalies.sigma_band(_changes(spark, folder))
+    return anomalies.sigma_band(_changes(spark, folder, rules), rules)
 
 
-def change_histogram(spark: SparkSession, folder: str) -> DataFrame:
+def change_histogram(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The reporting year's changes in 40 bins of equal width."""
-    return anomalies.change_histogram(_changes(spark, folder))
+    return anomalies.change_histogram(_changes(spark, folder, rules), rules)
 
 
-def approx_change_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+def approx_change_quantiles(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Each year's estimated quartiles of change, and the cut-offs of the top and bottom five percent."""
-    return anomalies.change_quantiles(_changes(spark, folder))
+    return anomalies.change_quantiles(_changes(spark, folder, rules))
 
 
-def clipped_anomaly_scores(spark: SparkSession, folder: str) -> DataFrame:
+def clipped_anomaly_scores(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Changes rescored without the extreme outliers, which reveals the anomalies that those mask."""
-    return anomalies.clipped_anomaly_scores(_changes(spark, folder))
+    return anomalies.clipped_anomaly_scores(_changes(spark, folder, rules), rules)
 
 
-def _changes(spark: SparkSession, folder: str) -> DataFrame:
-    return anomalies.score_changes(SheetStar.open(spark, folder).school_history)
+def _changes(spark: SparkSession, folder: str, rules: Rules) -> DataFrame:
+    return anomalies.score_changes(star_in(spark, folder, rules).school_history, rules)

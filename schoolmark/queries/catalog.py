@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 import schoolmark.queries
 
-Query = Callable[[SparkSession, str], DataFrame]
+Query = Callable[..., DataFrame]
 
 
 def all_queries() -> dict[str, Query]:

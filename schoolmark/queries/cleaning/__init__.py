@@ -4,25 +4,25 @@ from pyspark.sql import DataFrame, SparkSession
 
 from schoolmark.operators.cleaning import clean_number, clean_percent, rescale_fraction
 from schoolmark.operators.dedup import ROW_ORDER
-from schoolmark.rules import DEFAULT_RULES
+from schoolmark.rules import DEFAULT_RULES, Rules
 from schoolmark.sources import layouts
 from schoolmark.sources.inputs import InputFolder
 
 
-def clean_number_cells(spark: SparkSession, folder: str) -> DataFrame:
+def clean_number_cells(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The detail sheet's number cells as doubles, with withheld values and junk as null."""
-    columns = layouts.detail_number_cells(DEFAULT_RULES.year)
-    return clean_number(InputFolder(spark, folder).detail.select(ROW_ORDER, *columns), columns)
+    columns = layouts.detail_number_cells(rules.year)
+    return clean_number(InputFolder(spark, folder, rules).detail.select(ROW_ORDER, *columns), columns)
 
 
-def clean_percent_cells(spark: SparkSession, folder: str) -> DataFrame:
+def clean_percent_cells(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The detail sheet's percent cells, be they text or numbers, as percent points."""
     columns = layouts.DETAIL_PERCENT_CELLS
-    return clean_percent(InputFolder(spark, folder).detail.select(ROW_ORDER, *columns), columns)
+    return clean_percent(InputFolder(spark, folder, rules).detail.select(ROW_ORDER, *columns), columns, rules.repair)
 
 
-def rescale_history_scores(spark: SparkSession, folder: str) -> DataFrame:
+def rescale_history_scores(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The school rating sheet's scores, be they fractions or percents, as percent points."""
-    names = {layouts.score_column(year): f"score_{year}" for year in DEFAULT_RULES.scored_years}
-    scores = InputFolder(spark, folder).school_ratings.select(ROW_ORDER, *names)
+    names = {layouts.score_column(year): f"score_{year}" for year in rules.scored_years}
+    scores = InputFolder(spark, folder, rules).school_ratings.select(ROW_ORDER, *names)
     return rescale_fraction(scores, names).withColumnsRenamed(names)

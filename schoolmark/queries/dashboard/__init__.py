@@ -3,29 +3,30 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from schoolmark.plans import dashboard, reports
-from schoolmark.plans.star import SheetStar
+from schoolmark.queries.support import star_in
+from schoolmark.rules import DEFAULT_RULES, Rules
 
 
-def district_overview(spark: SparkSession, folder: str) -> DataFrame:
+def district_overview(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Each district's rating, school tiers and mean score for every year."""
-    return dashboard.district_overview(SheetStar.open(spark, folder))
+    return dashboard.district_overview(star_in(spark, folder, rules))
 
 
-def district_accreditation(spark: SparkSession, folder: str) -> DataFrame:
+def district_accreditation(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Each district's yearly accreditation class, and the share of all districts that are in it."""
-    return dashboard.district_accreditation(SheetStar.open(spark, folder).district_ratings)
+    return dashboard.district_accreditation(star_in(spark, folder, rules).district_ratings)
 
 
-def high_risk_schools(spark: SparkSession, folder: str) -> DataFrame:
+def high_risk_schools(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Each district's Turnaround and Priority Improvement schools, worst first."""
-    return dashboard.high_risk_schools(reports.school_report(SheetStar.open(spark, folder)))
+    return dashboard.high_risk_schools(reports.school_report(star_in(spark, folder, rules)))
 
 
-def anomaly_equity_watchlist(spark: SparkSession, folder: str) -> DataFrame:
+def anomaly_equity_watchlist(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The reporting year's anomalies beside each school's gaps and data quality."""
-    return dashboard.anomaly_equity_watchlist(SheetStar.open(spark, folder))
+    return dashboard.anomaly_equity_watchlist(star_in(spark, folder, rules))
 
 
-def dashboard_kpis(spark: SparkSession, folder: str) -> DataFrame:
+def dashboard_kpis(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The headline cards for each year of the year slicer: schools, districts, scores, concern, anomalies."""
-    return dashboard.yearly_kpis(SheetStar.open(spark, folder))
+    return dashboard.yearly_kpis(star_in(spark, folder, rules))

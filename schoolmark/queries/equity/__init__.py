@@ -3,45 +3,45 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from schoolmark.plans import equity
-from schoolmark.plans.star import SheetStar
-from schoolmark.rules import REPAIRED_RULES
+from schoolmark.queries.support import star_in
+from schoolmark.rules import DEFAULT_RULES, Rules
 
 
-def equity_gaps(spark: SparkSession, folder: str) -> DataFrame:
+def equity_gaps(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Each school's achievement gaps for low-income, multilingual and disabled students."""
-    return equity.equity_gaps(SheetStar.open(spark, folder))
+    return equity.equity_gaps(star_in(spark, folder, rules))
 
 
-def gap_counts(spark: SparkSession, folder: str) -> DataFrame:
+def gap_counts(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The number of schools with a large gap for each student group."""
-    return equity.gap_counts(equity.school_gaps(SheetStar.open(spark, folder)))
+    return equity.gap_counts(equity.school_gaps(star_in(spark, folder, rules)), rules)
 
 
-def subgroup_means(spark: SparkSession, folder: str) -> DataFrame:
+def subgroup_means(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Mean achievement of all students and of three student groups."""
-    return equity.subgroup_means(equity.school_gaps(SheetStar.open(spark, folder)))
+    return equity.subgroup_means(equity.school_gaps(star_in(spark, folder, rules)), rules)
 
 
-def gap_points(spark: SparkSession, folder: str) -> DataFrame:
+def gap_points(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The points of the equity scatter chart: overall achievement against the low-income gap."""
-    return equity.gap_points(equity.school_gaps(SheetStar.open(spark, folder)))
+    return equity.gap_points(equity.school_gaps(star_in(spark, folder, rules)), rules.gap_groups[0])
 
 
-def growth_gaps(spark: SparkSession, folder: str) -> DataFrame:
+def growth_gaps(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Each student group's growth against that of its school."""
-    return equity.growth_gaps(SheetStar.open(spark, folder).fact_subgroup)
+    return equity.growth_gaps(star_in(spark, folder, rules).fact_subgroup, rules)
 
 
-def suppression_profile(spark: SparkSession, folder: str) -> DataFrame:
+def suppression_profile(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Per district and student group, how much is withheld or rests on small groups."""
-    return equity.suppression_profile(SheetStar.open(spark, folder).fact_subgroup)
+    return equity.suppression_profile(star_in(spark, folder, rules).fact_subgroup, rules)
 
 
-def equity_gaps_repaired(spark: SparkSession, folder: str) -> DataFrame:
+def equity_gaps_repaired(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The achievement gaps with '1%' read as one percent, and the school's growth from its growth row."""
-    return equity.equity_gaps(SheetStar.open(spark, folder, REPAIRED_RULES))
+    return equity.equity_gaps(star_in(spark, folder, rules.repaired()))
 
 
-def district_equity_gaps(spark: SparkSession, folder: str) -> DataFrame:
+def district_equity_gaps(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Per district and student group, its schools' mean gap and the share of them with a large one."""
-    return equity.district_equity_gaps(SheetStar.open(spark, folder))
+    return equity.district_equity_gaps(star_in(spark, folder, rules))

@@ -6,55 +6,55 @@ from schoolmark.jobs.feeds import load_feeds, refresh_year, store_school_years
 from schoolmark.jobs.yearly_facts import YEARLY_ANOMALY, build_yearly_facts
 from schoolmark.plans import feeds
 from schoolmark.queries.support import scratch_warehouse
-from schoolmark.rules import DEFAULT_RULES
+from schoolmark.rules import DEFAULT_RULES, Rules
 from schoolmark.sources import layouts
 from schoolmark.sources.inputs import InputFolder
 
 
-def weighted_composite(spark: SparkSession, folder: str) -> DataFrame:
+def weighted_composite(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Each school's yearly composite from five weighted indicators."""
-    return feeds.weighted_composite(_school_years(InputFolder(spark, folder)))
+    return feeds.weighted_composite(_school_years(InputFolder(spark, folder, rules)), rules)
 
 
-def district_rollup(spark: SparkSession, folder: str) -> DataFrame:
+def district_rollup(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The five indicators and the school tiers rolled up to districts, year by year."""
-    return feeds.district_rollup(_school_years(InputFolder(spark, folder)))
+    return feeds.district_rollup(_school_years(InputFolder(spark, folder, rules)))
 
 
-def indicator_anomalies(spark: SparkSession, folder: str) -> DataFrame:
+def indicator_anomalies(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Abnormal yearly changes of each indicator, with the prior and the current value."""
-    return feeds.indicator_anomalies(_school_years(InputFolder(spark, folder)))
+    return feeds.indicator_anomalies(_school_years(InputFolder(spark, folder, rules)), rules)
 
 
-def subgroup_gap_trend(spark: SparkSession, folder: str) -> DataFrame:
+def subgroup_gap_trend(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Every student group's achievement gap through the years, to see where gaps widen or close."""
-    return feeds.subgroup_gap_trend(InputFolder(spark, folder).table(layouts.SUBGROUP_SCORES))
+    return feeds.subgroup_gap_trend(InputFolder(spark, folder, rules).table(layouts.SUBGROUP_SCORES), rules)
 
 
-def locale_breakdown(spark: SparkSession, folder: str) -> DataFrame:
+def locale_breakdown(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Yearly results by district locale and school type, with subtotals."""
-    inputs = InputFolder(spark, folder)
+    inputs = InputFolder(spark, folder, rules)
     return feeds.locale_breakdown(
         _school_years(inputs), inputs.table(layouts.SCHOOL_DIRECTORY), inputs.table(layouts.DISTRICT_DIRECTORY)
     )
 
 
-def constraint_audit(spark: SparkSession, folder: str) -> DataFrame:
+def constraint_audit(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Every violation of the not-null, unique and foreign-key constraints."""
-    inputs = InputFolder(spark, folder)
+    inputs = InputFolder(spark, folder, rules)
     return feeds.constraint_audit({name: inputs.table(name) for name in feeds.CONSTRAINTS})
 
 
-def declared_schema_load(spark: SparkSession, folder: str) -> DataFrame:
+def declared_schema_load(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Load the directories and feeds under their constraints, and count the rows by outcome."""
-    return load_feeds(InputFolder(spark, folder), scratch_warehouse(spark))
+    return load_feeds(InputFolder(spark, folder, rules), scratch_warehouse(spark))
 
 
-def year_refresh(spark: SparkSession, folder: str) -> DataFrame:
+def year_refresh(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Store the school-years as first reported, then replace last year alone by its corrected rows."""
-    feed, warehouse = InputFolder(spark, folder).table(layouts.SCHOOL_INDICATORS), scratch_warehouse(spark)
+    feed, warehouse = InputFolder(spark, folder, rules).table(layouts.SCHOOL_INDICATORS), scratch_warehouse(spark)
     store_school_years(feed, warehouse)
-    return refresh_year(feed, warehouse, DEFAULT_RULES.year - 1).select(
+    return refresh_year(feed, warehouse, rules.year - 1).select(
         "school_code",
         "academic_year",
         "district_code",
@@ -65,23 +65,23 @@ def year_refresh(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def indicator_changes(spark: SparkSession, folder: str) -> DataFrame:
+def indicator_changes(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Store every yearly change of each indicator with its z-score, abnormal or not, and read the table back."""
     tables = scratch_warehouse(spark).tables
-    tables.replace(YEARLY_ANOMALY, feeds.indicator_changes(_school_years(InputFolder(spark, folder))))
+    tables.replace(YEARLY_ANOMALY, feeds.indicator_changes(_school_years(InputFolder(spark, folder, rules)), rules))
     return tables.read(YEARLY_ANOMALY)
 
 
-def declared_facts_build(spark: SparkSession, folder: str) -> DataFrame:
+def declared_facts_build(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Load the feeds, store the four yearly facts that follow from them, and give each school-year's standing."""
-    inputs, warehouse = InputFolder(spark, folder), scratch_warehouse(spark)
+    inputs, warehouse = InputFolder(spark, folder, rules), scratch_warehouse(spark)
     load_feeds(inputs, warehouse)
-    return build_yearly_facts(inputs.district_ratings, warehouse)
+    return build_yearly_facts(inputs.district_ratings, warehouse, rules)
 
 
-def district_composite(spark: SparkSession, folder: str) -> DataFrame:
+def district_composite(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Each district's yearly composite, from the same five weights as its schools'."""
-    return feeds.district_composite(_school_years(InputFolder(spark, folder)))
+    return feeds.district_composite(_school_years(InputFolder(spark, folder, rules)), rules)
 
 
 def _school_years(inputs: InputFolder) -> DataFrame:

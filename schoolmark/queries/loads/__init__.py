@@ -11,41 +11,42 @@ from schoolmark.jobs.rebuild import rebuild
 from schoolmark.jobs.reissue import apply_reissue, compare_loads
 from schoolmark.jobs.run import RunPaused
 from schoolmark.plans import facts
-from schoolmark.plans.star import STAR_TABLES
+from schoolmark.plans.star import STAR_TABLES, SheetStar
 from schoolmark.queries.support import scratch_warehouse
+from schoolmark.rules import DEFAULT_RULES, Rules
 from schoolmark.sources import layouts
 from schoolmark.sources.inputs import InputFolder, ReissueFolder
 from schoolmark.sources.warehouse import Warehouse
 
 
-def ingest_star_schema(spark: SparkSession, folder: str) -> DataFrame:
+def ingest_star_schema(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Rebuild the star schema and its views from the raw sheets, and count the stored rows."""
-    return ingest.ingest(InputFolder(spark, folder), scratch_warehouse(spark))
+    return ingest.ingest(InputFolder(spark, folder, rules), scratch_warehouse(spark), rules)
 
 
-def analysis_run(spark: SparkSession, folder: str) -> DataFrame:
+def analysis_run(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Run the yearly analysis on a stored star schema, and give the sizes of its nine exports."""
-    return analyze(_loaded_warehouse(spark, folder))
+    return analyze(_loaded_warehouse(spark, folder, rules), rules)
 
 
-def publish_rule_views(spark: SparkSession, folder: str) -> DataFrame:
+def publish_rule_views(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Publish the six business-rule views for use in SQL, and give their sizes."""
-    return ingest.publish_rule_views(InputFolder(spark, folder), scratch_warehouse(spark))
+    return ingest.publish_rule_views(InputFolder(spark, folder, rules), scratch_warehouse(spark), rules)
 
 
-def full_rebuild_restart(spark: SparkSession, folder: str) -> DataFrame:
+def full_rebuild_restart(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Rebuild everything in two sittings, the first of which stops halfway through the ingest."""
     target = scratch_warehouse(spark).folder
     with suppress(RunPaused):
-        rebuild(spark, folder, target, max_outputs=len(STAR_TABLES) // 2)
-    return rebuild(spark, folder, target)
+        rebuild(spark, folder, target, rules, max_outputs=len(STAR_TABLES) // 2)
+    return rebuild(spark, folder, target, rules)
 
 
-def performance_upsert(spark: SparkSession, folder: str) -> DataFrame:
+def performance_upsert(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Merge a reissued detail sheet into the stored school facts; a new row replaces the old one."""
-    inputs, tables = InputFolder(spark, folder), scratch_warehouse(spark).tables
-    tables.replace("fact_performance", facts.fact_performance(inputs.detail, inputs.totals))
-    batch = facts.fact_performance(inputs.table(layouts.REISSUE), inputs.totals)
+    tables = scratch_warehouse(spark).tables
+    tables.replace("fact_performance", SheetStar.open(spark, folder, rules).fact_performance)
+    batch = SheetStar(ReissueFolder(spark, folder, rules), rules).fact_performance
     return merge.upsert(tables, "fact_performance", batch, facts.PERFORMANCE_KEY).select(
         *facts.PERFORMANCE_KEY,
         "district_code",
@@ -61,49 +62,49 @@ def performance_upsert(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def subgroup_insert_ignore(spark: SparkSession, folder: str) -> DataFrame:
+def subgroup_insert_ignore(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Add a reissued detail sheet to the stored subgroup facts; existing rows are never overwritten."""
-    inputs, tables = InputFolder(spark, folder), scratch_warehouse(spark).tables
-    tables.replace("fact_subgroup", facts.fact_subgroup(inputs.detail))
-    batch = facts.fact_subgroup(inputs.table(layouts.REISSUE))
+    inputs, tables = InputFolder(spark, folder, rules), scratch_warehouse(spark).tables
+    tables.replace("fact_subgroup", facts.fact_subgroup(inputs.detail, rules))
+    batch = facts.fact_subgroup(inputs.table(layouts.REISSUE), rules)
     return merge.insert_ignore(tables, "fact_subgroup", batch, facts.SUBGROUP_KEY)
 
 
-def split_by_level(spark: SparkSession, folder: str) -> DataFrame:
+def split_by_level(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Route the indicator sheets' rows to school and district outputs, and account for every row."""
-    return routing.split_by_level(InputFolder(spark, folder), scratch_warehouse(spark))
+    return routing.split_by_level(InputFolder(spark, folder, rules), scratch_warehouse(spark))
 
 
-def ingest_rejects(spark: SparkSession, folder: str) -> DataFrame:
+def ingest_rejects(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Quarantine and list the raw rows that cannot be tied to a school or district."""
-    return routing.quarantine_rejects(InputFolder(spark, folder), scratch_warehouse(spark))
+    return routing.quarantine_rejects(InputFolder(spark, folder, rules), scratch_warehouse(spark))
 
 
-def chart_exports(spark: SparkSession, folder: str) -> DataFrame:
+def chart_exports(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Export the tables behind the charts from a stored star schema, and give their sizes."""
-    return export_charts(_loaded_warehouse(spark, folder))
+    return export_charts(_loaded_warehouse(spark, folder, rules), rules)
 
 
-def reissue_load(spark: SparkSession, folder: str) -> DataFrame:
+def reissue_load(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Apply a reissued detail sheet to a whole stored star schema, new schools included, and count changes."""
-    return apply_reissue(ReissueFolder(spark, folder), _loaded_warehouse(spark, folder))
+    return apply_reissue(ReissueFolder(spark, folder, rules), _loaded_warehouse(spark, folder, rules), rules)
 
 
-def reissue_errata(spark: SparkSession, folder: str) -> DataFrame:
+def reissue_errata(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Every published school figure that the reissued detail sheet adds, withdraws or revises."""
-    before, after = _loaded_warehouse(spark, folder), _loaded_warehouse(spark, folder)
-    apply_reissue(ReissueFolder(spark, folder), after)
-    return compare_loads(spark, before.folder, after.folder)
+    before, after = _loaded_warehouse(spark, folder, rules), _loaded_warehouse(spark, folder, rules)
+    apply_reissue(ReissueFolder(spark, folder, rules), after, rules)
+    return compare_loads(spark, before.folder, after.folder, rules)
 
 
-def dashboard_run(spark: SparkSession, folder: str) -> DataFrame:
+def dashboard_run(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Publish the dashboard's pages for all years from a stored star schema, and sum them up by district."""
-    warehouse = _loaded_warehouse(spark, folder)
-    score_anomalies(ingest.open_star(warehouse), warehouse)
-    return publish_dashboard(spark, warehouse.folder, scratch_warehouse(spark).folder)
+    warehouse = _loaded_warehouse(spark, folder, rules)
+    score_anomalies(ingest.open_star(warehouse, rules), warehouse)
+    return publish_dashboard(spark, warehouse.folder, scratch_warehouse(spark).folder, rules=rules)
 
 
-def _loaded_warehouse(spark: SparkSession, folder: str) -> Warehouse:
+def _loaded_warehouse(spark: SparkSession, folder: str, rules: Rules) -> Warehouse:
     warehouse = scratch_warehouse(spark)
-    ingest.load_star(InputFolder(spark, folder), warehouse)
+    ingest.load_star(InputFolder(spark, folder, rules), warehouse, rules)
     return warehouse

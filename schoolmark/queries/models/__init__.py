@@ -3,27 +3,28 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from schoolmark.plans import feeds, models
-from schoolmark.plans.star import SheetStar
+from schoolmark.queries.support import star_in
+from schoolmark.rules import DEFAULT_RULES, Rules
 from schoolmark.sources import layouts
 from schoolmark.sources.inputs import InputFolder
 
 
-def rating_cut_points(spark: SparkSession, folder: str) -> DataFrame:
+def rating_cut_points(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The score thresholds that best separate the published tiers in each year."""
-    return models.rating_cut_points(SheetStar.open(spark, folder).school_history)
+    return models.rating_cut_points(star_in(spark, folder, rules).school_history)
 
 
-def expected_district_score(spark: SparkSession, folder: str) -> DataFrame:
+def expected_district_score(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The composite to expect from each district's demographics, to see which districts beat it."""
-    return models.expected_district_score(SheetStar.open(spark, folder).fact_district_performance)
+    return models.expected_district_score(star_in(spark, folder, rules).fact_district_performance)
 
 
-def district_peer_groups(spark: SparkSession, folder: str) -> DataFrame:
+def district_peer_groups(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Eight groups of districts with similar students, and each group's mean score."""
-    return models.district_peer_groups(SheetStar.open(spark, folder).fact_district_performance)
+    return models.district_peer_groups(star_in(spark, folder, rules).fact_district_performance)
 
 
-def concern_risk_model(spark: SparkSession, folder: str) -> DataFrame:
+def concern_risk_model(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """From earlier years alone, each school's chance of Priority Improvement or Turnaround this year."""
-    feed = InputFolder(spark, folder).table(layouts.SCHOOL_INDICATORS)
-    return models.concern_risk(feeds.corrected_school_years(feed))
+    feed = InputFolder(spark, folder, rules).table(layouts.SCHOOL_INDICATORS)
+    return models.concern_risk(feeds.corrected_school_years(feed), rules)

@@ -1,52 +1,55 @@
 """Checks on the data and on the rules that are applied to it."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
 from schoolmark.plans import facts, history, quality
-from schoolmark.plans.star import SheetStar
+from schoolmark.queries.support import star_in
+from schoolmark.rules import DEFAULT_RULES, Rules
 from schoolmark.sources import layouts
 from schoolmark.sources.inputs import InputFolder
 
 
-def data_quality(spark: SparkSession, folder: str) -> DataFrame:
+def data_quality(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Each school's missing indicators, small-group flag and completeness status."""
-    return quality.data_quality(SheetStar.open(spark, folder))
+    return quality.data_quality(star_in(spark, folder, rules))
 
 
-def rating_tiers(spark: SparkSession, folder: str) -> DataFrame:
+def rating_tiers(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Every rating text in use and the tier that it is given, to check the tier rules against."""
-    inputs = InputFolder(spark, folder)
+    inputs = InputFolder(spark, folder, rules)
     return quality.rating_tiers(inputs.school_ratings, inputs.table(layouts.DISTRICT_RATINGS))
 
 
-def district_name_variants(spark: SparkSession, folder: str) -> DataFrame:
+def district_name_variants(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Every spelling of each district's name, and which one the dimension keeps."""
-    return quality.district_name_variants(InputFolder(spark, folder).detail)
+    return quality.district_name_variants(InputFolder(spark, folder, rules).detail)
 
 
-def duplicate_score_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+def duplicate_score_conflicts(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Schools whose score differs between scorecard and equity report because repeated rows disagree."""
-    return quality.duplicate_score_conflicts(InputFolder(spark, folder).detail)
+    return quality.duplicate_score_conflicts(InputFolder(spark, folder, rules).detail, rules)
 
 
-def unmatched_history_codes(spark: SparkSession, folder: str) -> DataFrame:
+def unmatched_history_codes(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Codes in the rating history that match no school or district, with the likely match."""
-    return quality.unmatched_history_codes(SheetStar.open(spark, folder))
+    return quality.unmatched_history_codes(star_in(spark, folder, rules))
 
 
-def composite_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+def composite_reconciliation(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Each school's published composite against its weighted points and its score in the history."""
-    inputs = InputFolder(spark, folder)
-    ratings = history.current_school_history(inputs.school_ratings)
-    return quality.composite_reconciliation(facts.school_totals(inputs.totals), ratings)
+    inputs = InputFolder(spark, folder, rules)
+    ratings = history.current_school_history(inputs.school_ratings, rules)
+    return quality.composite_reconciliation(facts.school_totals(inputs.totals, rules), ratings)
 
 
-def repair_impact(spark: SparkSession, folder: str) -> DataFrame:
+def repair_impact(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Column by column, how many school facts change when the repairs are switched on."""
-    star = SheetStar.open(spark, folder)
+    star = star_in(spark, folder, replace(rules, repair=False))
     return quality.repair_impact(star.fact_performance, star.fact_performance_repaired)
 
 
-def approx_coverage_counts(spark: SparkSession, folder: str) -> DataFrame:
+def approx_coverage_counts(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Roughly how many schools and districts report each indicator and student group."""
-    return quality.coverage_counts(InputFolder(spark, folder).detail)
+    return quality.coverage_counts(InputFolder(spark, folder, rules).detail)

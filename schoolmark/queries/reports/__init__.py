@@ -8,9 +8,8 @@ from schoolmark.jobs.analysis import SUMMARY_HEADER, export_names
 from schoolmark.plans import reports
 from schoolmark.plans.equity import school_gaps
 from schoolmark.plans.scorecards import school_results
-from schoolmark.plans.star import SheetStar
-from schoolmark.queries.support import scratch_warehouse
-from schoolmark.rules import REPAIRED_RULES
+from schoolmark.queries.support import scratch_warehouse, star_in
+from schoolmark.rules import DEFAULT_RULES, Rules
 from schoolmark.session import cut_lineage
 from schoolmark.sources import layouts
 from schoolmark.sources.csv_files import csv_scan
@@ -18,73 +17,73 @@ from schoolmark.sources.inputs import InputFolder
 from schoolmark.sources.warehouse import CsvStore
 
 
-def school_report(spark: SparkSession, folder: str) -> DataFrame:
+def school_report(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Export the schools' measures, composite score, rating and tier."""
-    return _exported("school_report", reports.school_report(SheetStar.open(spark, folder)))
+    return _exported("school_report", reports.school_report(star_in(spark, folder, rules)), rules)
 
 
-def district_report(spark: SparkSession, folder: str) -> DataFrame:
+def district_report(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Export the districts' rating, enrollment and demographic percents."""
-    return _exported("district_report", reports.district_report(SheetStar.open(spark, folder)))
+    return _exported("district_report", reports.district_report(star_in(spark, folder, rules)), rules)
 
 
-def district_report_repaired(spark: SparkSession, folder: str) -> DataFrame:
+def district_report_repaired(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The district report with each district exactly once and its own composite score."""
-    return reports.district_report(SheetStar.open(spark, folder, REPAIRED_RULES))
+    return reports.district_report(star_in(spark, folder, rules.repaired()))
 
 
-def ratings_report(spark: SparkSession, folder: str) -> DataFrame:
+def ratings_report(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Export the rating history of schools and districts, each rating with its tier."""
-    return _exported("ratings_report", reports.ratings_report(SheetStar.open(spark, folder)))
+    return _exported("ratings_report", reports.ratings_report(star_in(spark, folder, rules)), rules)
 
 
-def anomaly_report(spark: SparkSession, folder: str) -> DataFrame:
+def anomaly_report(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Export the score changes that are flagged as abnormal."""
-    return _exported("anomaly_report", reports.anomaly_report(SheetStar.open(spark, folder)))
+    return _exported("anomaly_report", reports.anomaly_report(star_in(spark, folder, rules)), rules)
 
 
-def equity_report(spark: SparkSession, folder: str) -> DataFrame:
+def equity_report(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Export every school's subgroup scores, gaps and large-gap flags."""
-    return _exported("equity_report", reports.equity_report(SheetStar.open(spark, folder)))
+    return _exported("equity_report", reports.equity_report(star_in(spark, folder, rules)), rules)
 
 
-def equity_analysis(spark: SparkSession, folder: str) -> DataFrame:
+def equity_analysis(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Export the achievement gaps, by name, of the schools that have an all-students score."""
-    equity = reports.equity_report(SheetStar.open(spark, folder))
-    return _exported("equity_analysis", reports.equity_analysis(equity))
+    equity = reports.equity_report(star_in(spark, folder, rules))
+    return _exported("equity_analysis", reports.equity_analysis(equity), rules)
 
 
-def quality_report(spark: SparkSession, folder: str) -> DataFrame:
+def quality_report(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Export every school's missing-data flags and completeness status."""
-    return _exported("quality_report", reports.quality_report(SheetStar.open(spark, folder)))
+    return _exported("quality_report", reports.quality_report(star_in(spark, folder, rules)), rules)
 
 
-def summary_stats(spark: SparkSession, folder: str) -> DataFrame:
+def summary_stats(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Export the twelve headline findings."""
-    star = SheetStar.open(spark, folder)
-    findings = reports.summary_stats(school_results(star), reports.anomaly_report(star), school_gaps(star), star.rules)
-    return _exported("summary_stats", findings, SUMMARY_HEADER)
+    star = star_in(spark, folder, rules)
+    findings = reports.summary_stats(school_results(star), reports.anomaly_report(star), school_gaps(star), rules)
+    return _exported("summary_stats", findings, rules, SUMMARY_HEADER)
 
 
-def csv_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+def csv_round_trip(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Export the school directory and read it back with its schema; only empty text changes, to null."""
-    return _directory_export(spark, folder).read(layouts.SCHOOL_DIRECTORY)
+    return _directory_export(spark, folder, rules).read(layouts.SCHOOL_DIRECTORY)
 
 
-def csv_inferred_scan(spark: SparkSession, folder: str) -> DataFrame:
+def csv_inferred_scan(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Export the school directory and read it back with types inferred from its values."""
-    return csv_scan(spark, _directory_export(spark, folder).path(layouts.SCHOOL_DIRECTORY))
+    return csv_scan(spark, _directory_export(spark, folder, rules).path(layouts.SCHOOL_DIRECTORY))
 
 
-def _exported(report: str, rows: DataFrame, header: Sequence[str] = ()) -> DataFrame:
+def _exported(report: str, rows: DataFrame, rules: Rules, header: Sequence[str] = ()) -> DataFrame:
     """Compute a report once, both to export it and to return it; CSV would turn empty text into null."""
     rows = cut_lineage(rows)
     exports = scratch_warehouse(rows.sparkSession).exports
-    exports.replace(export_names()[report], rows.toDF(*header) if header else rows)
+    exports.replace(export_names(rules)[report], rows.toDF(*header) if header else rows)
     return rows
 
 
-def _directory_export(spark: SparkSession, folder: str) -> CsvStore:
+def _directory_export(spark: SparkSession, folder: str, rules: Rules) -> CsvStore:
     exports = scratch_warehouse(spark).exports
-    exports.replace(layouts.SCHOOL_DIRECTORY, InputFolder(spark, folder).table(layouts.SCHOOL_DIRECTORY))
+    exports.replace(layouts.SCHOOL_DIRECTORY, InputFolder(spark, folder, rules).table(layouts.SCHOOL_DIRECTORY))
     return exports

@@ -3,30 +3,30 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from schoolmark.plans import scorecards
-from schoolmark.plans.star import SheetStar
-from schoolmark.rules import REPAIRED_RULES
+from schoolmark.queries.support import star_in
+from schoolmark.rules import DEFAULT_RULES, Rules
 
 
-def school_performance(spark: SparkSession, folder: str) -> DataFrame:
+def school_performance(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Each school's measures and names, with its published rating and that rating's tier."""
-    return scorecards.school_performance(SheetStar.open(spark, folder))
+    return scorecards.school_performance(star_in(spark, folder, rules))
 
 
-def school_performance_stored_rating(spark: SparkSession, folder: str) -> DataFrame:
+def school_performance_stored_rating(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The scorecard over the repaired fact, with exactly one row per school."""
-    return scorecards.school_performance_stored_rating(SheetStar.open(spark, folder))
+    return scorecards.school_performance_stored_rating(star_in(spark, folder, rules))
 
 
-def indicator_breakdown(spark: SparkSession, folder: str) -> DataFrame:
+def indicator_breakdown(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Each school's indicators side by side, flagging bright spots and achievement without growth."""
-    return scorecards.indicator_breakdown(SheetStar.open(spark, folder))
+    return scorecards.indicator_breakdown(star_in(spark, folder, rules))
 
 
-def district_summary(spark: SparkSession, folder: str) -> DataFrame:
+def district_summary(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Each district's demographics, with its schools' tier counts, mean scores and share at Performance."""
-    return scorecards.district_summary(SheetStar.open(spark, folder))
+    return scorecards.district_summary(star_in(spark, folder, rules))
 
 
-def school_performance_repaired(spark: SparkSession, folder: str) -> DataFrame:
+def school_performance_repaired(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The scorecard with the history's rating and score under the school's own district, once per school."""
-    return scorecards.school_performance(SheetStar.open(spark, folder, REPAIRED_RULES))
+    return scorecards.school_performance(star_in(spark, folder, rules.repaired()))

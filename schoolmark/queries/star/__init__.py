@@ -3,56 +3,56 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from schoolmark.plans import facts
-from schoolmark.plans.star import SheetStar
-from schoolmark.rules import REPAIRED_RULES
+from schoolmark.queries.support import star_in
+from schoolmark.rules import DEFAULT_RULES, Rules
 from schoolmark.sources.inputs import InputFolder
 
 
-def dim_district(spark: SparkSession, folder: str) -> DataFrame:
+def dim_district(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Each district under the first name seen for it."""
-    return SheetStar.open(spark, folder).dim_district
+    return star_in(spark, folder, rules).dim_district
 
 
-def dim_school(spark: SparkSession, folder: str) -> DataFrame:
+def dim_school(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Each school with the name, district and attributes on its first row."""
-    return SheetStar.open(spark, folder).dim_school
+    return star_in(spark, folder, rules).dim_school
 
 
-def school_totals(spark: SparkSession, folder: str) -> DataFrame:
+def school_totals(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Each school's composite percents and summed weighted points."""
-    return facts.school_totals(InputFolder(spark, folder).totals)
+    return facts.school_totals(InputFolder(spark, folder, rules).totals, rules)
 
 
-def fact_performance(spark: SparkSession, folder: str) -> DataFrame:
+def fact_performance(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Each school's all-students achievement, growth and composite."""
-    return SheetStar.open(spark, folder).fact_performance
+    return star_in(spark, folder, rules).fact_performance
 
 
-def fact_performance_repaired(spark: SparkSession, folder: str) -> DataFrame:
+def fact_performance_repaired(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The school fact with graduation rates and ratings filled in, and '1%' read as one percent."""
-    return SheetStar.open(spark, folder).fact_performance_repaired
+    return star_in(spark, folder, rules).fact_performance_repaired
 
 
-def fact_district_performance(spark: SparkSession, folder: str) -> DataFrame:
+def fact_district_performance(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Each district's composite, points, enrollment and demographics."""
-    return SheetStar.open(spark, folder).fact_district_performance
+    return star_in(spark, folder, rules).fact_district_performance
 
 
-def fact_subgroup(spark: SparkSession, folder: str) -> DataFrame:
+def fact_subgroup(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Achievement and growth per school for five student groups."""
-    return SheetStar.open(spark, folder).fact_subgroup
+    return star_in(spark, folder, rules).fact_subgroup
 
 
-def fact_ratings_over_time(spark: SparkSession, folder: str) -> DataFrame:
+def fact_ratings_over_time(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The ratings of all schools and districts, one row per year."""
-    return SheetStar.open(spark, folder).fact_ratings_over_time
+    return star_in(spark, folder, rules).fact_ratings_over_time
 
 
-def fact_subgroup_repaired(spark: SparkSession, folder: str) -> DataFrame:
+def fact_subgroup_repaired(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The subgroup fact with each row judged small by its own count, and '1%' read as one percent."""
-    return SheetStar.open(spark, folder, REPAIRED_RULES).fact_subgroup
+    return star_in(spark, folder, rules.repaired()).fact_subgroup
 
 
-def fact_ratings_over_time_repaired(spark: SparkSession, folder: str) -> DataFrame:
+def fact_ratings_over_time_repaired(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The rating history with only the first rating of each district and year."""
-    return SheetStar.open(spark, folder, REPAIRED_RULES).fact_ratings_over_time
+    return star_in(spark, folder, rules.repaired()).fact_ratings_over_time

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from schoolmark.rules import DEFAULT_RULES, Rules
 from schoolmark.session import fresh_folder
 from schoolmark.sources.inputs import InputFolder
 from schoolmark.streaming.history import AchievementChangeStream, TierDistributionStream
@@ -10,36 +11,36 @@ from schoolmark.streaming.intake import WorkbookIntakeStream
 from schoolmark.streaming.job import StreamJob
 
 
-def stream_workbook_intake(spark: SparkSession, folder: str) -> DataFrame:
+def stream_workbook_intake(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The daily intake log of workbooks that are validated and staged as they arrive."""
-    return _backfilled(WorkbookIntakeStream, spark, folder)
+    return _backfilled(WorkbookIntakeStream, spark, folder, rules)
 
 
-def stream_performance_upsert(spark: SparkSession, folder: str) -> DataFrame:
+def stream_performance_upsert(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Each school's latest achievement and growth, kept current as rows and corrections arrive."""
-    return _backfilled(PerformanceStream, spark, folder)
+    return _backfilled(PerformanceStream, spark, folder, rules)
 
 
-def stream_district_totals(spark: SparkSession, folder: str) -> DataFrame:
+def stream_district_totals(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Each district's composite and summed points, kept current as totals rows arrive."""
-    return _backfilled(DistrictTotalsStream, spark, folder)
+    return _backfilled(DistrictTotalsStream, spark, folder, rules)
 
 
-def stream_equity_alerts(spark: SparkSession, folder: str) -> DataFrame:
+def stream_equity_alerts(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The large achievement gaps, kept current as baseline and subgroup rows arrive separately."""
-    return _backfilled(EquityAlertStream, spark, folder)
+    return _backfilled(EquityAlertStream, spark, folder, rules)
 
 
-def stream_tier_distribution(spark: SparkSession, folder: str) -> DataFrame:
+def stream_tier_distribution(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The yearly tier counts, kept current as rating rows arrive, without counting repeats."""
-    return _backfilled(TierDistributionStream, spark, folder)
+    return _backfilled(TierDistributionStream, spark, folder, rules)
 
 
-def stream_achievement_changes(spark: SparkSession, folder: str) -> DataFrame:
+def stream_achievement_changes(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Year-over-year changes in achievement, kept current when years arrive late or are corrected."""
-    return _backfilled(AchievementChangeStream, spark, folder)
+    return _backfilled(AchievementChangeStream, spark, folder, rules)
 
 
-def _backfilled(job_type: type[StreamJob], spark: SparkSession, folder: str) -> DataFrame:
-    job = job_type(spark, fresh_folder(spark, "inbox"), fresh_folder(spark, "stream"))
-    return job.backfill(InputFolder(spark, folder).table(job.source))
+def _backfilled(job_type: type[StreamJob], spark: SparkSession, folder: str, rules: Rules) -> DataFrame:
+    job = job_type(spark, fresh_folder(spark, "inbox"), fresh_folder(spark, "stream"), rules)
+    return job.backfill(InputFolder(spark, folder, rules).table(job.source))

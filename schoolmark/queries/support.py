@@ -1,16 +1,25 @@
-"""What the queries share: a warehouse to write to, and their SQL definitions."""
+"""What the queries share: a star schema to read, a warehouse to write to, and their SQL definitions."""
 
 import re
 from importlib import resources
 
 from pyspark.sql import SparkSession
 
+from schoolmark.jobs.ingest import open_star
+from schoolmark.plans.star import SheetStar, Star
+from schoolmark.rules import Rules
 from schoolmark.session import fresh_folder
 from schoolmark.sources.warehouse import Warehouse
 
 _USES = re.compile(r"^-- Uses: (.+)$", re.MULTILINE)
 
 
+def star_in(spark: SparkSession, folder: str, rules: Rules) -> Star:
+    """The stored star schema if `folder` is a warehouse, and otherwise that of the raw inputs in it."""
+    warehouse = Warehouse(spark, folder)
+    return open_star(warehouse, rules) if warehouse.status("ingest") else SheetStar.open(spark, folder, rules)
+
+
 def scratch_warehouse(spark: SparkSession) -> Warehouse:
     """A new, empty warehouse in the shared folder."""
     return Warehouse(spark, fresh_folder(spark, "warehouse"))

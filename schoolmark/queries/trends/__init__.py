@@ -3,45 +3,46 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from schoolmark.plans import dashboard, families, trends
-from schoolmark.plans.star import SheetStar
+from schoolmark.queries.support import star_in
+from schoolmark.rules import DEFAULT_RULES, Rules
 from schoolmark.sources.inputs import InputFolder
 
 
-def school_trend(spark: SparkSession, folder: str) -> DataFrame:
+def school_trend(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Each school through the years, with its tier, change in score and prior rating."""
-    return trends.school_trend(SheetStar.open(spark, folder).school_history)
+    return trends.school_trend(star_in(spark, folder, rules).school_history)
 
 
-def tier_distribution(spark: SparkSession, folder: str) -> DataFrame:
+def tier_distribution(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The number of schools per year and tier."""
-    return trends.tier_distribution(SheetStar.open(spark, folder).school_history)
+    return trends.tier_distribution(star_in(spark, folder, rules).school_history, rules)
 
 
-def tier_share(spark: SparkSession, folder: str) -> DataFrame:
+def tier_share(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Each tier's percent of the year's rated schools, in the order of the stacked chart."""
-    return trends.tier_share(SheetStar.open(spark, folder).school_history)
+    return trends.tier_share(star_in(spark, folder, rules).school_history, rules)
 
 
-def concern_trend(spark: SparkSession, folder: str) -> DataFrame:
+def concern_trend(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Schools per tier with a row per year, to follow Turnaround and Priority Improvement."""
-    return trends.concern_trend(SheetStar.open(spark, folder).school_history)
+    return trends.concern_trend(star_in(spark, folder, rules).school_history, rules)
 
 
-def tier_transitions(spark: SparkSession, folder: str) -> DataFrame:
+def tier_transitions(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """How schools move between tiers from one rating to the next."""
-    return trends.tier_transitions(school_trend(spark, folder))
+    return trends.tier_transitions(school_trend(spark, folder, rules))
 
 
-def concern_streaks(spark: SparkSession, folder: str) -> DataFrame:
+def concern_streaks(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Each school's unbroken runs of years in Turnaround or Priority Improvement."""
-    return trends.concern_streaks(SheetStar.open(spark, folder).school_history)
+    return trends.concern_streaks(star_in(spark, folder, rules).school_history, rules)
 
 
-def linked_districts(spark: SparkSession, folder: str) -> DataFrame:
+def linked_districts(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Families of districts that share schools, within which history adds up without double counting."""
-    return families.linked_districts(InputFolder(spark, folder).school_ratings)
+    return families.linked_districts(InputFolder(spark, folder, rules).school_ratings)
 
 
-def district_tier_distribution(spark: SparkSession, folder: str) -> DataFrame:
+def district_tier_distribution(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The number of districts per year and accreditation class, each district counted once."""
-    return dashboard.district_classes(SheetStar.open(spark, folder))
+    return dashboard.district_classes(star_in(spark, folder, rules))

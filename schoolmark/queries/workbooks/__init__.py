@@ -8,34 +8,35 @@ from schoolmark.jobs.intake import stage_workbooks
 from schoolmark.operators.filters import drop_missing
 from schoolmark.plans.reports import school_report
 from schoolmark.queries.support import scratch_warehouse
+from schoolmark.rules import DEFAULT_RULES, Rules
 from schoolmark.sources import layouts
 from schoolmark.sources.inputs import InputFolder
 from schoolmark.sources.workbooks import Workbooks, copied_files, scan_cells, tabulate
 
 
-def workbook_validation(spark: SparkSession, folder: str) -> DataFrame:
+def workbook_validation(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Check each workbook for readability, known sheets and required columns, and quarantine the refused."""
-    workbooks = stage_workbooks(_files(spark, folder), scratch_warehouse(spark), tables=[])
+    workbooks = stage_workbooks(_files(spark, folder, rules), scratch_warehouse(spark), rules, tables=[])
     return workbooks.verdicts().select("file_id", "file_path", "file_status", "data_rows")
 
 
-def workbook_scan(spark: SparkSession, folder: str) -> DataFrame:
+def workbook_scan(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Every cell of the accepted workbooks' known sheets, with its position and kind."""
-    return scan_cells(_files(spark, folder))
+    return scan_cells(_files(spark, folder, rules), layouts.sheet_layouts(rules))
 
 
-def workbook_district_history(spark: SparkSession, folder: str) -> DataFrame:
+def workbook_district_history(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """One long history from district rating sheets whose year columns differ between files."""
-    ratings = Workbooks(tabulate(_files(spark, folder), tables=[layouts.DISTRICT_RATINGS])).district_ratings
+    ratings = Workbooks(tabulate(_files(spark, folder, rules), rules, [layouts.DISTRICT_RATINGS])).district_ratings
     return drop_missing(ratings, ["district_code"]).select(
         "row_order.*", "header", "academic_year", "district_code", "district_name", "final_rating"
     )
 
 
-def ingest_workbooks(spark: SparkSession, folder: str) -> DataFrame:
+def ingest_workbooks(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Load all accepted workbooks into the star schema, and give each school's result."""
     warehouse = scratch_warehouse(spark)
-    star = load_star(stage_workbooks(_files(spark, folder), warehouse), warehouse)
+    star = load_star(stage_workbooks(_files(spark, folder, rules), warehouse, rules), warehouse, rules)
     return school_report(star).select(
         "school_code",
         "school_name",
@@ -51,16 +52,16 @@ def ingest_workbooks(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def workbook_missing_columns(spark: SparkSession, folder: str) -> DataFrame:
+def workbook_missing_columns(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Each required header that a refused workbook lacks, so that its office knows what to send again."""
-    refused = Workbooks(tabulate(_files(spark, folder), tables=[])).refused()
+    refused = Workbooks(tabulate(_files(spark, folder, rules), rules, tables=[])).refused()
     return refused.select("file_id", "file_path", F.inline("missing_headers"))
 
 
-def workbook_copies(spark: SparkSession, folder: str) -> DataFrame:
+def workbook_copies(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The files that were sent before, each with the first file of the same bytes."""
-    return copied_files(_files(spark, folder))
+    return copied_files(_files(spark, folder, rules))
 
 
-def _files(spark: SparkSession, folder: str) -> DataFrame:
-    return InputFolder(spark, folder).table(layouts.WORKBOOK_FILES)
+def _files(spark: SparkSession, folder: str, rules: Rules) -> DataFrame:
+    return InputFolder(spark, folder, rules).table(layouts.WORKBOOK_FILES)

@@ -6,6 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import AnalysisException
 
+from schoolmark import Rules
 from schoolmark.cli import main
 from schoolmark.sources import layouts
 from schoolmark.sources.csv_files import csv_scan
@@ -28,9 +29,11 @@ def test_ingest_reissue_and_sql(spark, small, warehouse, tmp_path):
     ("commands", "shown"),
     [
         (["ingest --source={source}", "charts"], "chart_sigma_band"),
+        (["ingest --source={source}", "dashboard --warehouse={target} --years=2024"], "worst_school_code"),
         (["quarantine --source={source}"], "missing_column"),
         (["split --source={source}"], "entity_level"),
         (["load-feeds --source={source}"], "orphan"),
+        (["load-feeds --source={source}", "yearly-facts --source={source}"], "data_complete"),
         (["school-years --source={source}", "school-years --source={source} --refresh=2023"], "growth_mgp"),
     ],
 )
@@ -38,7 +41,8 @@ def test_other_commands_run(warehouse, tmp_path, capsys, commands, shown):
     source = write_inputs(tmp_path / "source")
 
     for command in commands:
-        main([*[word.format(source=source) for word in command.split()], "--target", warehouse.folder])
+        words = [word.format(source=source, target=warehouse.folder) for word in command.split()]
+        main([*words, "--target", warehouse.folder])
 
     assert shown in capsys.readouterr().out
 
@@ -70,6 +74,27 @@ def test_a_stream_drains_its_inbox_in_batches(spark, tmp_path, capsys):
     assert (tmp_path / "job" / "district_totals" / "batch=1").exists()
 
 
+@pytest.mark.parametrize("options", [[], ["--repair"]])
+def test_a_named_query_gives_the_same_from_a_warehouse_as_from_the_sheets(spark, small, warehouse, tmp_path, options):
+    main(["ingest", "--source", small, "--target", warehouse.folder, *options])
+
+    for name, source in [("sheets", small), ("stored", warehouse.folder)]:
+        output = [f"--output={tmp_path / name}", "--format=parquet"]
+        main(["query", "high_risk_schools", "--source", source, *output, *options])
+
+    from_sheets, from_store = (rows_of(spark.read.parquet(str(tmp_path / name))) for name in ("sheets", "stored"))
+    assert from_sheets and from_sheets == from_store
+
+
+def test_a_named_query_takes_another_year(spark, tmp_path):
+    school = {"school_number": "s", "district_number": "d", "y2025_final_rating": "Turnaround Plan"}
+    source = write_inputs(tmp_path / "source", Rules(year=2025), school_ratings_wide=[school])
+
+    main(["query", "concern_streaks", "--source", source, "--year=2025", "--output", str(tmp_path / "streaks")])
+
+    assert rows_of(csv_scan(spark, str(tmp_path / "streaks")), "last_year", "is_current") == [(2025, 1)]
+
+
 def test_a_result_never_overwrites_a_folder(spark, small, tmp_path):
     with pytest.raises(AnalysisException, match="already exists"):
         main(["query", "dim_district", "--source", small, "--output", str(tmp_path)])
