@@ -253,7 +253,7 @@ HINTS = {
 
 
 def _rules(signatures: dict, priority: int, confidence: float) -> list[Rule]:
-    return [Rule(label, pattern, priority, confidence) for label, patterns in signatures.items() for pattern in patterns]
+    return [Rule(label, pattern, priority, confidence) for label in signatures for pattern in signatures[label]]
 
 
 RULES = (

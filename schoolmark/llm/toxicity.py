@@ -134,8 +134,9 @@ def _labelled_sample(docs: DataFrame, labels: DataFrame, limit: int) -> DataFram
     toxic = F.col("toxic").cast("int")
     labels = labels.where(F.isnotnull("doc_id") & toxic.isin(0, 1)).groupBy("doc_id").agg(F.max(toxic).alias("toxic"))
     chosen = settle(sample_per_class(labels, "toxic", limit, F.xxhash64("doc_id")))
-    texts = docs.select("doc_id", F.make_valid_utf8(whole_text()).alias("text")).join(broadcast_if_few(chosen), "doc_id")
-    return settle(texts.groupBy("doc_id", "toxic").agg(F.max("text").alias("text")).select("text", "toxic").distinct())
+    texts = docs.select("doc_id", F.make_valid_utf8(whole_text()).alias("text"))
+    sample = texts.join(broadcast_if_few(chosen), "doc_id").groupBy("doc_id", "toxic").agg(F.max("text").alias("text"))
+    return settle(sample.select("text", "toxic").distinct())
 
 
 def _select_features(sample: DataFrame, training: Training) -> ToxicityModel:
