@@ -9,6 +9,7 @@ once and never shuffled, and one huge file is spread as well as many small ones.
 import math
 from collections.abc import Iterator
 from functools import partial
+from urllib.parse import quote
 
 import numpy as np
 import pyarrow as pa
@@ -28,10 +29,8 @@ def list_token_files(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.format("binaryFile").load(path).select("path", "length")
 
 
-def count_tokens(
-    files: DataFrame, separator: int, token_type: str = "<u2", block_tokens: int = 1 << 22
-) -> DataFrame:
-    """Find the documents in `files` (`path`, a URI that PyArrow can open, and `length` in bytes).
+def count_tokens(files: DataFrame, separator: int, token_type: str = "<u2", block_tokens: int = 1 << 22) -> DataFrame:
+    """Find the documents in `files` (`path`, on a file system that PyArrow can open, and `length` in bytes).
 
     `token_type` is the NumPy type of a token id. `block_tokens` bounds a task's memory and has no effect on the
     result. Returns a row per document: `path`, `doc_index` and `first_token` (from 0 within the file),
@@ -58,11 +57,16 @@ def count_tokens(
     return _stitch(numbered)
 
 
+def locate(path: str) -> tuple[FileSystem, str]:
+    """PyArrow's file system and path for a path as Spark writes it, which is a URI without escapes."""
+    return FileSystem.from_uri(path if path.startswith("/") else quote(path.replace("s3a://", "s3://", 1), safe="/:@"))
+
+
 def _find_separators(separator: int, token_type: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     width = np.dtype(token_type).itemsize
     for batch in batches:
         for row, block in enumerate(batch.to_pylist()):
-            file_system, path = FileSystem.from_uri(block["path"].replace("s3a://", "s3://", 1))
+            file_system, path = locate(block["path"])
             with file_system.open_input_file(path) as file:
                 content = file.read_at(block["length"] * width, block["first"] * width)
             found = np.flatnonzero(np.frombuffer(content, token_type, block["length"]) == separator)
