@@ -80,7 +80,7 @@ def link_similar(
         "n_links": F.when(text["size"] > 0, text["links"]).otherwise(0),
         "component_id": F.when(text["size"] > 0, text["keeper"]["doc_id"]).otherwise(F.col("doc_id")),
     }
-    return lookup(docs.withColumn(key, digest(whole_text())), results, [key]).withColumns(added).drop(key, found)
+    return docs.withColumn(key, digest(whole_text())).join(results, key).withColumns(added).drop(key, found)
 
 
 def drop_near_duplicates(
