@@ -140,16 +140,16 @@ def _labelled_sample(docs: DataFrame, labels: DataFrame, limit: int) -> DataFram
 
 
 def _select_features(sample: DataFrame, training: Training) -> ToxicityModel:
-    """The features that are most surely more frequent in toxic text, weighted by the log of how much more."""
-    counts = settle(
+    """The features that are most surely more frequent in toxic documents, weighted by the log of how much more."""
+    all_toxic, all_clean = sample.agg(F.sum("toxic"), F.sum(1 - F.col("toxic"))).first()
+    if not all_toxic or not all_clean:
+        return ToxicityModel([], np.empty(0), -3.0, training.passage_words)
+
+    counts = (
         sample.mapInArrow(_count_features, "feature string, toxic long, clean long, toxic_docs long")
         .groupBy("feature")
         .agg(*(F.sum(name).alias(name) for name in ("toxic", "clean", "toxic_docs")))
     )
-    all_toxic, all_clean = counts.agg(F.sum("toxic"), F.sum("clean")).first()
-    if not all_toxic or not all_clean:
-        return ToxicityModel([], np.empty(0), -3.0, training.passage_words)
-
     toxic, clean = F.col("toxic"), F.col("clean")
     rate = (toxic + clean) / (all_toxic + all_clean)
     g_statistic = 2 * (toxic * F.log(toxic / all_toxic / rate) + F.zeroifnull(clean * F.log(clean / all_clean / rate)))
