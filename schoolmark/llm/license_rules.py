@@ -244,7 +244,7 @@ FAMILY_NAMES = {
 HINTS = {
     "copyright": (r"@copyright( c| ©)? (19|20)\d\d", "@copyrighted (material|work|content)"),
     "unknown-license": (
-        "@spdx license identifier",
+        r"@spdx license identifier \w+",
         r"@(licensed|licenced) under( the terms of)?( the| an?)? \w+",
         "see( the)?( file)? @(license|licence|copying)( file| txt| md)? for",
         "some rights @reserved",

@@ -63,7 +63,7 @@ CHARACTER_CLASSES = (
 
 # Whole candidates that vary like secrets but are none.
 ALLOW_LIST = (
-    r"(?:[A-Z]?[a-z]{3,}+|[A-Z]{3,}(?![a-z])|[a-z]{1,2}(?=[-_/])|\d++|[-_/+=])++",  # words, identifiers, paths, numbers
+    r"(?:[A-Za-z][a-z]{2,}+|[A-Z]{3,}(?![a-z])|[a-z]{1,2}(?=[-_/])|\d++|[-_/+=])++",  # words, names, paths, numbers
     r"(?i)[0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12}",  # UUIDs
     r"(?i).*(?:example|sample|dummy|placeholder|changeme|xxxxx).*",  # placeholders
     r"(?i).*(?:abcdefgh|01234567|12345678).*",  # alphabets
