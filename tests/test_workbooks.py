@@ -95,15 +95,16 @@ def test_an_inbox_loses_no_file_for_its_name_or_size(spark, warehouse, tmp_path)
 def test_a_long_sheet_is_never_held_whole(monkeypatch):
     monkeypatch.setattr(xlsx, "ROWS_PER_CHUNK", 100)
     monkeypatch.setattr(xlsx, "BYTES_PER_BATCH", 1)
-    files = pa.record_batch({"file_bytes": [workbook({SCHOOLS: [CODES, *([1, n] for n in range(10_000))]})]})
-    before, rows, sent, held = pa.total_allocated_bytes(), 0, 0, 0
 
-    for batch in xlsx.unpack_batches([files], {SCHOOLS: 1}, [SCHOOLS]):
-        rows, sent = rows + len(batch["rows"].flatten()), sent + batch.nbytes
-        held = max(held, pa.total_allocated_bytes() - before)
+    def most_memory_held(length):
+        files = pa.record_batch({"file_bytes": [workbook({SCHOOLS: [CODES, *([1, n] for n in range(length))]})]})
+        before, rows, held = pa.total_allocated_bytes(), 0, 0
+        for batch in xlsx.unpack_batches([files], {SCHOOLS: 1}, [SCHOOLS]):
+            rows, held = rows + len(batch["rows"].flatten()), max(held, pa.total_allocated_bytes() - before)
+        assert rows == length
+        return held
 
-    assert rows == 10_000
-    assert held < sent / 10
+    assert most_memory_held(20_000) <= 1.1 * most_memory_held(1_000)
 
 
 def test_no_damage_to_a_file_raises():
