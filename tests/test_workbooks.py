@@ -5,6 +5,7 @@ import random
 import re
 import zipfile
 from collections import defaultdict
+from itertools import islice
 from xml.etree import ElementTree
 
 import pyarrow as pa
@@ -99,7 +100,8 @@ def test_a_long_sheet_is_never_held_whole(monkeypatch):
     def most_memory_held(length):
         files = pa.record_batch({"file_bytes": [workbook({SCHOOLS: [CODES, *([1, n] for n in range(length))]})]})
         before, rows, held = pa.total_allocated_bytes(), 0, 0
-        for batch in xlsx.unpack_batches([files], {SCHOOLS: 1}, [SCHOOLS]):
+        # The first record is the zipped file itself.
+        for batch in islice(xlsx.unpack_batches([files], {SCHOOLS: 1}, [SCHOOLS]), 1, None):
             rows, held = rows + len(batch["rows"].flatten()), max(held, pa.total_allocated_bytes() - before)
         assert rows == length
         return held
