@@ -8,7 +8,7 @@ so the suffixes are dealt into buckets that can be sorted on their own:
    travel together as one piece of text.
 2. Anchors are counted over the corpus. A piece that is alone in its bucket and does not repeat its own anchor
    has nothing to be compared with and stays where it is.
-3. Tasks sort the other buckets, a few megabytes at a time, with a difference cover.
+3. Tasks sort the other buckets, about a megabyte at a time, with a difference cover.
 4. A bucket too large for that is a small corpus of its own: equal pieces merge, and the rest is dealt again by
    longer anchors. When the anchor is the whole string, a bucket holds a single distinct piece.
 
@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from schoolmark.llm.batches import flat_bytes, offsets_of, opens_group, spread, whole_groups
+from schoolmark.llm.batches import flat_bytes, offsets_of, opens_group, sliced, spread, whole_groups
 from schoolmark.llm.columns import digest, let, merge_spans, whole_text
 from schoolmark.llm.corpus_counts import magnitude, map_with_counts
 from schoolmark.llm.difference_cover import SuffixSorter, has_equal
@@ -33,6 +33,7 @@ from schoolmark.llm.words import GOLDEN_RATIO, scramble
 
 STRIDE = 1 << 15
 MAX_PIECE_SUFFIXES = 512
+SORT_BYTES = 1 << 19
 
 
 class Pieces(NamedTuple):
@@ -182,7 +183,7 @@ def _pieces_to_sort(max_pieces: float, rows: pa.RecordBatch, pieces: Pieces, mag
 
 def _sort_buckets(depth: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Sort the suffixes of whole buckets and report the bytes that the repeated ones cover."""
-    for pieces in whole_groups(batches, "anchor"):
+    for pieces in whole_groups(sliced(batches, "content", SORT_BYTES), "anchor"):
         encoded = pieces["content"].dictionary_encode()
         distinct = encoded.indices.to_numpy()
         text, offsets = flat_bytes(encoded.dictionary)
