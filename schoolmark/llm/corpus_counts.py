@@ -4,10 +4,14 @@ Exploding the keys, counting them and joining the counts back would shuffle some
 texts rest in compressed blocks. Each block sends its distinct keys to the shards that own them, and each shard
 answers with the counts in the order in which it was asked. That takes about five bytes a key, and a frequent key
 is no heavier than any other, since a block mentions it once.
+
+No block asks more than `MAX_FAN_OUT` others. Where there are more shards, questions pass through a tree of relays,
+each of which merges those of some blocks about a range of keys and asks on their behalf. Messages therefore stay
+long and every group bounded at any size, for about ten more bytes a key per thousandfold growth.
 """
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from functools import partial
 
 import numpy as np
@@ -16,13 +20,17 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from schoolmark.llm.batches import binary_array, flat_bytes, sliced
+from schoolmark.llm.batches import binary_array, flat_bytes, offsets_of, sliced
 from schoolmark.llm.frames import settle
 
 BLOCK_BYTES = 4 << 20
 KEYS_PER_SHARD = 1 << 20
+MAX_FAN_OUT = 1024
 MAX_MAGNITUDE = 127
 
+_QUESTIONS = "asker long, owner long, keys binary, counts binary"
+_ANSWERS = "asker long, owner long, magnitudes binary"
+
 
 def magnitude(counts: np.ndarray | int) -> np.ndarray:
     """Counts on a logarithmic scale of seven bits, with three steps per doubling. Only a count of 1 gives 0."""
@@ -49,16 +57,22 @@ def map_with_counts(
     n_bytes = blocks.agg(F.sum("n_bytes")).first()[0] or 0
     cores = texts.sparkSession.sparkContext.defaultParallelism
     shards = max(4 * cores, math.ceil(n_bytes / bytes_per_key / KEYS_PER_SHARD))
+    hops = math.ceil(math.log(shards, MAX_FAN_OUT))
+    route = [round(shards ** (hop / hops)) for hop in range(1, hops + 1)]
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for block, content in zip(batch["block"].to_pylist(), batch["packed"], strict=True):
+                keys = extract(_unpack(content)["content"]).keys
+                yield _questions(block, *np.unique(keys, return_counts=True), route)
 
     def finish_block(block: pa.Table, answers: pa.Table) -> pa.Table:
         rows = _unpack(block["packed"][0])
         extracted = extract(rows["content"])
-        magnitudes = np.frombuffer(b"".join(answers.sort_by("shard")["magnitudes"].to_pylist()), np.uint8)
-        return finish(rows, extracted, magnitudes[np.unique(extracted.keys, return_inverse=True)[1]])
+        return finish(rows, extracted, _by_key(answers)[np.unique(extracted.keys, return_inverse=True)[1]])
 
-    questions = blocks.mapInArrow(partial(_ask, extract, shards), "block long, shard long, keys binary, counts binary")
-    answers = questions.groupBy("shard").applyInArrow(_answer, "block long, shard long, magnitudes binary")
-    return settle(blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(finish_block, schema))
+    answers = _answers(blocks.mapInArrow(ask, _QUESTIONS), route)
+    return settle(blocks.groupBy("block").cogroup(answers.groupBy("asker")).applyInArrow(finish_block, schema))
 
 
 def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -75,28 +89,54 @@ def _unpack(packed: pa.BinaryScalar) -> pa.RecordBatch:
     return pa.ipc.open_stream(packed.as_py(), options=pa.ipc.IpcReadOptions(use_threads=False)).read_next_batch()
 
 
-def _ask(
-    extract: Callable[[pa.Array], tuple], shards: int, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for block, packed in zip(batch["block"].to_pylist(), batch["packed"], strict=True):
-            keys, counts = np.unique(extract(_unpack(packed)["content"]).keys, return_counts=True)
-            # Shards own ranges of keys, so their answers line up with the sorted keys.
-            owners, firsts = np.unique((keys >> 32) * np.uint64(shards) >> 32, return_index=True)
-            offsets = np.append(firsts, len(keys))
-            yield pa.record_batch(
-                {
-                    "block": np.full(len(owners), block),
-                    "shard": owners.astype(np.int64),
-                    "keys": binary_array(keys.astype(np.uint32), offsets),
-                    "counts": binary_array(counts.astype(np.uint32), offsets),
-                }
-            )
-
-
-def _answer(questions: pa.Table) -> pa.Table:
-    keys, offsets = flat_bytes(questions["keys"].combine_chunks())
-    counts, _ = flat_bytes(questions["counts"].combine_chunks())
-    slots = np.unique(keys.view(np.uint32), return_inverse=True)[1]
-    magnitudes = magnitude(np.bincount(slots, counts.view(np.uint32)))[slots]
-    return questions.select(["block", "shard"]).append_column("magnitudes", binary_array(magnitudes, offsets // 4))
+def _answers(questions: DataFrame, route: Sequence[int]) -> DataFrame:
+    """Answer each question. `route` is the number of ranges of keys on this hop and on each that follows."""
+
+    def count(asked: pa.Table) -> pa.Table:
+        _, counts, slots = _merge(asked, np.uint32)
+        return _reply(asked, magnitude(counts)[slots])
+
+    def pass_on(asked: pa.Table) -> pa.Table:
+        keys, counts, _ = _merge(asked, np.uint64)
+        return pa.table(_questions(asked["relay"][0].as_py(), keys, counts, route[1:]))
+
+    def pass_back(asked: pa.Table, answers: pa.Table) -> pa.Table:
+        return _reply(asked, _by_key(answers)[_merge(asked, np.uint64)[2]])
+
+    if len(route) == 1:
+        return questions.groupBy("owner").applyInArrow(count, _ANSWERS)
+    relays = math.ceil(route[-1] / route[0])
+    relayed = settle(questions.withColumn("relay", F.col("owner") * relays + F.pmod(F.xxhash64("asker"), relays)))
+    answers = _answers(relayed.groupBy("relay").applyInArrow(pass_on, _QUESTIONS), route[1:])
+    return relayed.groupBy("relay").cogroup(answers.groupBy("asker")).applyInArrow(pass_back, _ANSWERS)
+
+
+def _questions(asker: int, keys: np.ndarray, counts: np.ndarray, route: Sequence[int]) -> pa.RecordBatch:
+    """Divide sorted, distinct keys among the owners of their ranges. The last hop needs only their lower half."""
+    owners, firsts = np.unique((keys >> 32) * np.uint64(route[0]) >> 32, return_index=True)
+    offsets = np.append(firsts, len(keys))
+    return pa.record_batch(
+        {
+            "asker": np.full(len(owners), asker),
+            "owner": owners.astype(np.int64),
+            "keys": binary_array(keys.astype(np.uint32) if len(route) == 1 else keys, offsets),
+            "counts": binary_array(np.minimum(counts, 2**32 - 1).astype(np.uint32), offsets),
+        }
+    )
+
+
+def _merge(questions: pa.Table, key_type: type) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct keys of the questions, their summed counts, and the place among them of every key asked."""
+    keys, counts = (flat_bytes(questions[name].combine_chunks())[0] for name in ("keys", "counts"))
+    distinct, slots = np.unique(keys.view(key_type), return_inverse=True)
+    return distinct, np.bincount(slots, counts.view(np.uint32)), slots
+
+
+def _reply(questions: pa.Table, magnitudes: np.ndarray) -> pa.Table:
+    offsets = offsets_of(pc.binary_length(questions["counts"]).to_numpy() // 4)
+    return questions.select(["asker", "owner"]).append_column("magnitudes", binary_array(magnitudes, offsets))
+
+
+def _by_key(answers: pa.Table) -> np.ndarray:
+    """One asker's magnitudes. Owners have ranges of keys, so their answers line up with its sorted keys."""
+    return flat_bytes(answers.sort_by("owner")["magnitudes"].combine_chunks())[0]

@@ -75,6 +75,6 @@ def test_only_contaminated_rows_are_dropped(spark):
     assert_same_rows(kept.select("doc_id", "text"), clean)
 
 
-@pytest.mark.parametrize(("rows", "items"), [([], [(1, "an item")]), ([(1, "a text")], [])])
-def test_an_empty_table(spark, rows, items):
+@pytest.mark.parametrize(("rows", "items"), [([], [(1, "an item")]), ([(1, "a text")], []), ([(1, None)], [(1, "")])])
+def test_a_table_without_words(spark, rows, items):
     assert_as_by_hand(spark, rows, items)

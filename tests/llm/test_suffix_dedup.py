@@ -87,5 +87,6 @@ def test_crowded_buckets_are_split_without_changing_the_result(spark):
     assert_as_by_hand(spark, rows, 72, max_bucket_pieces=2)
 
 
-def test_an_empty_corpus(spark):
-    assert_as_by_hand(spark, [], 200)
+@pytest.mark.parametrize("rows", [[], [(1, None)], [(1, "short"), (2, "short")]])
+def test_a_corpus_without_a_suffix_to_sort(spark, rows):
+    assert_as_by_hand(spark, rows, 200)
