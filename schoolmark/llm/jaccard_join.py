@@ -2,13 +2,14 @@
 
 1. Copies merge. Shingles are counted over all distinct texts, and each set is ordered from rare to frequent.
 2. Two similar sets share a token among the first few of each, their prefixes. A set whose prefix holds only
-   shingles of its own, as most do, is finished here.
+   shingles of its own, as most do, is finished here. Twins, which differ only in shingles of their own, as pages
+   made from one template do, go on as one set.
 3. Each prefix token is led by one of the sets that have it. A set goes to the cells of its tokens' leaders, so a
    family of near copies meets in a few cells instead of once per token. A crowded cell is cut into chunks.
 4. A task stores one chunk in a prefix tree and sends another through it. A pair counts in the cell that has its
    first common token, and so exactly once. Tasks return a count and a group for each set, never the pairs.
 
-Comparisons grow with the square of the number of different texts that share a prefix token; copies add none.
+Comparisons grow with the square of the number of sets that share a prefix token; copies and twins add none.
 Shingles are compared by 56-bit hashes.
 """
 
@@ -38,7 +39,7 @@ from schoolmark.llm.batches import (
 from schoolmark.llm.columns import NON_SPACE, digest, whole_text
 from schoolmark.llm.corpus_counts import map_with_counts
 from schoolmark.llm.frames import settle, spare_name
-from schoolmark.llm.prefix_tree import OrderedSet, PrefixTree
+from schoolmark.llm.prefix_tree import OrderedSet, PrefixTree, reaches
 from schoolmark.llm.words import shingle_hashes, split_words
 from schoolmark.operators.graph import connected_components
 from schoolmark.operators.joins import lookup
@@ -48,6 +49,11 @@ HASH_BITS = 56
 # A set weighs this many tokens at least, which bounds the number of sets in a chunk.
 LEAST_SET_WEIGHT = 256
 
+_ORDERED_SETS = """
+    digest binary, doc_id long, copies long, size long, fingerprint binary, twins_link boolean, prefix array<long>,
+    tokens binary
+"""
+
 
 class ShingleSets(NamedTuple):
     """The distinct shingles of several texts end to end, and how many each text has."""
@@ -77,7 +83,7 @@ def link_similar(
     text = F.col(found)
     added = {
         "n_shingles": text["size"],
-        "n_links": F.when(text["size"] > 0, text["links"]).otherwise(0),
+        "n_links": text["links"],
         "component_id": F.when(text["size"] > 0, text["keeper"]["doc_id"]).otherwise(F.col("doc_id")),
     }
     return docs.withColumn(key, digest(whole_text())).join(results, key).withColumns(added).drop(key, found)
@@ -115,25 +121,31 @@ def _link_texts(docs: DataFrame, shingle_words: int, similarity: float, chunk_to
         distinct,
         partial(shingle_sets, width=shingle_words),
         partial(_order_sets, threshold),
-        "digest binary, doc_id long, copies long, size long, fingerprint binary, prefix array<long>, tokens binary",
+        _ORDERED_SETS,
         BYTES_PER_WORD,
     )
     sets = settle(
         texts.where(F.size("prefix") > 0)
-        .groupBy("fingerprint")
-        .agg(F.sum("copies").alias("copies"), *(F.first(name).alias(name) for name in ("size", "prefix", "tokens")))
+        .groupBy("fingerprint", "size", "twins_link")
+        .agg(F.sum("copies").alias("copies"), F.first("prefix").alias("prefix"), F.first("tokens").alias("tokens"))
         .withColumn("set_id", F.monotonically_increasing_id())
     )
     tasks = _deal_to_tasks(sets, chunk_tokens).repartition("task").sortWithinPartitions("task")
     met = tasks.mapInArrow(partial(_join_chunks, threshold), "fingerprint binary, root long, links long")
-    linked = _components(met.union(sets.select("fingerprint", "set_id", F.col("copies") - 1)))
-
-    texts = lookup(texts.drop("prefix", "tokens"), linked, ["fingerprint"], "left")
-    texts = settle(texts.withColumn("keeper", F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "digest")))
+    among_twins = sets.where(F.col("twins_link") & (F.col("copies") > 1))
+    linked = _components(met.union(among_twins.select("fingerprint", "set_id", F.col("copies") - 1)))
+
+    to_own_copies = F.when(F.col("twins_link"), 0).otherwise(F.col("copies") - 1)
+    texts = settle(
+        lookup(texts, linked, ["fingerprint"], "left").select(
+            *("digest", "size", "component"),
+            (F.zeroifnull("links") + to_own_copies).alias("links"),
+            F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "digest").alias("keeper"),
+        )
+    )
     keepers = texts.groupBy("component").agg(F.min("keeper").alias("keeper"))
     in_components = lookup(texts.where(F.isnotnull("component")).drop("keeper"), keepers, ["component"])
-    alone = texts.where(F.isnull("component")).withColumn("links", F.col("copies") - 1)
-    return in_components.unionByName(alone).select("digest", "size", "links", "keeper")
+    return in_components.unionByName(texts.where(F.isnull("component"))).drop("component")
 
 
 def shingle_sets(contents: pa.Array, width: int) -> ShingleSets:
@@ -154,7 +166,10 @@ def _sort_each(values: np.ndarray, sizes: np.ndarray) -> None:
 
 
 def _order_sets(threshold: Fraction, rows: pa.RecordBatch, sets: ShingleSets, magnitudes: np.ndarray) -> pa.Table:
-    """Turn shingles into tokens that sort by frequency. Sets that can have no partner are left without tokens."""
+    """Turn shared shingles into tokens that sort by frequency. Sets that can have no partner are left without any.
+
+    Twins get one `fingerprint`. They overlap any other set alike, and each other in just their tokens.
+    """
     text = np.repeat(np.arange(len(sets.sizes)), sets.sizes)
     shared = np.bincount(text[magnitudes > 0], minlength=len(sets.sizes))
     least_overlap = -(-sets.sizes * threshold.numerator // threshold.denominator)
@@ -165,14 +180,16 @@ def _order_sets(threshold: Fraction, rows: pa.RecordBatch, sets: ShingleSets, ma
     tokens = magnitudes[needed].astype(np.int64) << HASH_BITS | (sets.keys[needed] >> 64 - HASH_BITS).view(np.int64)
     _sort_each(tokens, lengths)
     owner, place = spread(prefix_sizes)
-    bounds = pairwise(offsets_of(sets.sizes).tolist())
+    packed = binary_array(tokens, offsets_of(lengths))
+    identities = zip(packed.to_pylist(), sets.sizes.tolist(), rows["digest"].to_pylist(), strict=True)
     return pa.table(
         {
             **{name: rows[name] for name in ("digest", "doc_id", "copies")},
             "size": sets.sizes,
-            "fingerprint": [xxhash.xxh3_128_digest(sets.keys[first:last]) for first, last in bounds],
+            "fingerprint": [xxhash.xxh3_128_digest(content or own, size) for content, size, own in identities],
+            "twins_link": reaches(threshold, shared, 2 * sets.sizes),
             "prefix": list_array(tokens[offsets_of(lengths)[owner] + place], prefix_sizes),
-            "tokens": binary_array(tokens, offsets_of(lengths)),
+            "tokens": packed,
         }
     )
 

@@ -14,6 +14,11 @@ class OrderedSet(NamedTuple):
     size: int
 
 
+def reaches(threshold: Fraction, overlap: np.ndarray, both_sizes: np.ndarray) -> np.ndarray:
+    """Whether two sets with this overlap and this sum of sizes have a Jaccard similarity of at least `threshold`."""
+    return (threshold.numerator + threshold.denominator) * overlap >= threshold.numerator * both_sizes
+
+
 class Node:
     """A run of tokens that the sets below share, with the most tokens and the smallest size among those sets."""
 
@@ -62,10 +67,6 @@ class PrefixTree:
         holds = np.zeros((len(may_lead), len(probes)), bool)
         holds[tokens, owners] = True
         places, ends = owners * len(may_lead) + tokens, np.cumsum(lengths)
-        part, whole = threshold.as_integer_ratio()
-
-        def enough(overlap: np.ndarray, both_sizes: np.ndarray) -> np.ndarray:
-            return (part + whole) * overlap >= part * both_sizes
 
         pending = [(node, 0, np.arange(len(probes)), np.zeros(len(probes), int)) for node in self._roots.values()]
         while pending:
@@ -73,7 +74,8 @@ class PrefixTree:
             common = holds[node.edge].take(alive, axis=1)
             overlap, depth = before + common.sum(axis=0, dtype=np.int32), depth + len(node.edge)
             remaining = ends[alive] - np.searchsorted(places, alive * len(may_lead) + node.edge[-1], "right")
-            stays = enough(overlap + np.minimum(remaining, node.longest - depth), sizes[alive] + node.smallest)
+            at_best = overlap + np.minimum(remaining, node.longest - depth)
+            stays = reaches(threshold, at_best, sizes[alive] + node.smallest)
 
             meeting = np.flatnonzero(stays & (before == 0) & (overlap > 0))
             stays[meeting] = may_lead[node.edge[common.take(meeting, axis=1).argmax(axis=0)]]
@@ -81,5 +83,5 @@ class PrefixTree:
             alive, overlap = alive[stays], overlap[stays]
             if len(alive):
                 for index, size in node.ending_here:
-                    yield index, alive[enough(overlap, sizes[alive] + size)]
+                    yield index, alive[reaches(threshold, overlap, sizes[alive] + size)]
                 pending += [(child, depth, alive, overlap) for child in node.children.values()]

@@ -5,6 +5,7 @@ from fractions import Fraction
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from schoolmark.llm.jaccard_join import drop_near_duplicates, link_similar
 from schoolmark.llm.prefix_tree import OrderedSet, PrefixTree
@@ -68,6 +69,22 @@ def test_crowded_cells_are_chunked_without_changing_the_result(spark):
     assert_as_by_hand(spark, list(enumerate(reversed(texts))), 5, 0.8, chunk_tokens=4000)
 
 
+def test_twins_are_linked_with_each_other_through_a_third_or_not_at_all(spark):
+    def filled(template, count):
+        return [f"{template} number{number}" for number in range(count)]
+
+    close, bridged, apart = prose(1, 30), prose(2, 9), prose(3, 9)
+    texts = [*filled(close, 5), *filled(close, 2), *filled(bridged, 4), bridged, *filled(apart, 4), *filled(apart, 1)]
+
+    assert_as_by_hand(spark, list(enumerate(texts)), 5, 0.8)
+
+
+def test_very_many_pages_from_one_template_cost_no_comparisons(spark):
+    pages = spark.range(50_000).select(F.col("id").alias("doc_id"), F.concat(F.lit(prose(1, 30)), "id").alias("text"))
+
+    assert rows_of(link_similar(pages).groupBy("n_links", "component_id").count()) == [(49_999, 0, 50_000)]
+
+
 def test_one_row_of_each_group_stays(spark):
     text = prose(1, 200)
     rows = [(7, text), (3, text + " More."), (3, text + " More."), (None, text), (None, prose(2)), (None, prose(2))]
@@ -81,5 +98,6 @@ def test_one_row_of_each_group_stays(spark):
     )
 
 
-def test_an_empty_corpus(spark):
-    assert rows_of(link_similar(corpus(spark, []))) == []
+@pytest.mark.parametrize("rows", [[], [(1, None), (2, " ")], [(1, "alone")]])
+def test_a_corpus_with_nothing_to_compare(spark, rows):
+    assert_as_by_hand(spark, rows, 5, 0.8)
