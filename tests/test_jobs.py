@@ -14,6 +14,7 @@ from schoolmark.jobs.merge import insert_ignore, upsert
 from schoolmark.jobs.rebuild import rebuild
 from schoolmark.jobs.reissue import apply_reissue
 from schoolmark.jobs.run import RunPaused
+from schoolmark.jobs.yearly_facts import build_yearly_facts
 from schoolmark.operators.cleaning import MissingColumnError
 from schoolmark.plans.star import STAR_TABLES
 from schoolmark.queries.support import sql_definition
@@ -23,6 +24,7 @@ from schoolmark.sources.files import Folder
 from schoolmark.sources.inputs import InputFolder, ReissueFolder
 from schoolmark.sources.warehouse import CsvStore, TableStore, Warehouse, WarehouseError
 from tests.helpers import assert_same_rows, duck, frame, rows_of, sheet, write_inputs
+from tests.hostile import write_hostile_inputs
 
 KEYED = "code string, academic_year int, score int"
 KEYS = ["code", "academic_year"]
@@ -286,6 +288,25 @@ def test_rejections_cascade_and_do_not_compete_for_keys(spark, warehouse, tmp_pa
     assert outcomes(layouts.SCHOOL_INDICATORS) == ["duplicate", "loaded", "orphan", "orphan", "missing_required"]
 
 
+def test_yearly_facts_follow_from_the_loaded_rows_alone(spark, warehouse, tmp_path):
+    inputs = InputFolder(spark, write_hostile_inputs(tmp_path / "source", seed=1))
+    feeds.load_feeds(inputs, warehouse)
+    loaded = warehouse.tables.read(layouts.SCHOOL_INDICATORS).toArrow().to_pylist()
+    folder = write_inputs(tmp_path / "loaded", school_indicators=loaded)
+
+    standing = build_yearly_facts(inputs.district_ratings, warehouse)
+
+    assert standing.count() == len(loaded) > 0
+    for table, name in [
+        ("yearly_school_performance", "weighted_composite"),
+        ("yearly_district_performance", "district_rollup"),
+        ("yearly_anomaly", "indicator_changes"),
+    ]:
+        expected = duck(folder).execute(sql_definition(name))
+        columns = [column[0] for column in expected.description]
+        assert_same_rows(warehouse.tables.read(table).select(*columns), expected.fetchall())
+
+
 def test_routed_and_quarantined_rows_are_whole(spark, warehouse, small):
     inputs = InputFolder(spark, small)
 
