@@ -36,6 +36,11 @@ def yearly_revisions(rows: DataFrame, keys: Sequence[str], value: Column, last_w
     output = inputs.drop(ROW_ORDER).withColumn("is_current", F.lit(True)).schema.toNullable()
     state_schema = f"years array<int>, positions array<long>, yearly_values array<{inputs.dtypes[-1][1]}>"
 
+    def thin(chunks: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        """Shrink a key that is repeated very often before it is shuffled."""
+        for chunk in chunks:
+            yield chunk.sort_values(ROW_ORDER, ascending=not last_wins).drop_duplicates([*keys, "academic_year"])
+
     def update(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         before = {row[0]: row for row in zip(*state.get, strict=True)} if state.exists else {}
         after, pick = dict(before), max if last_wins else min
@@ -49,7 +54,7 @@ def yearly_revisions(rows: DataFrame, keys: Sequence[str], value: Column, last_w
             both = [(*key, year, row[2], years is after) for years in (before, after) for year, row in years.items()]
             yield pd.DataFrame(both, columns=output.names)
 
-    by_key = inputs.groupBy(*keys)
+    by_key = inputs.mapInPandas(thin, inputs.schema.toNullable()).groupBy(*keys)
     return by_key.applyInPandasWithState(update, output, state_schema, "update", GroupStateTimeout.NoTimeout)
 
 
