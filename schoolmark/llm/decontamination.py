@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from schoolmark.llm.batches import list_array, sliced, spread
 from schoolmark.llm.columns import ALPHANUMERIC, digest, merge_spans, whole_text
-from schoolmark.llm.frames import broadcast_if_few, settle, spare_name
+from schoolmark.llm.frames import broadcast_if_light, settle, spare_name
 from schoolmark.llm.words import Words, shingle_hashes, split_words
 from schoolmark.operators.joins import lookup
 
@@ -83,7 +83,7 @@ def find_contamination(
 
     holders = settle(windows.select("words", "item_id").distinct())
     found = (
-        occurrences.join(broadcast_if_few(holders), "words")
+        occurrences.join(broadcast_if_light(holders), "words")
         .groupBy("digest")
         .agg(F.collect_set(F.struct("start", "end")).alias("hits"), F.collect_set("item_id").alias("item_ids"))
     )
@@ -97,7 +97,7 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window_words: int =
     key = spare_name(docs, "_digest")
     report = find_contamination(docs, benchmark, window_words, min(window_words, 3))
     contaminated = settle(report.where(F.size("hits") > 0).select(F.col("digest").alias(key)).distinct())
-    return docs.withColumn(key, digest(whole_text())).join(broadcast_if_few(contaminated), key, "anti").drop(key)
+    return docs.withColumn(key, digest(whole_text())).join(broadcast_if_light(contaminated), key, "anti").drop(key)
 
 
 def _screen(shingles: DataFrame, shingle_words: int) -> Screen:
@@ -132,7 +132,7 @@ def _verify(probes: DataFrame, prefixes: DataFrame) -> DataFrame:
     aligned = F.slice("context", (start - F.col("context_start") + 1).cast("int"), F.size("words"))
     changed = F.size(F.array_remove(F.zip_with(aligned, "words", lambda found, wanted: found == wanted), True))
     return (
-        probes.join(broadcast_if_few(prefixes), "shingle")
+        probes.join(broadcast_if_light(prefixes), "shingle")
         .where(F.when(fits, changed <= F.col("changes")))
         .select("digest", "words", start.alias("start"), end.alias("end"))
     )

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from schoolmark.session import cut_lineage
 
-MAX_BROADCAST_ROWS = 100_000
+MAX_BROADCAST_BYTES = 8 << 20
 
 
 def spare_name(rows: DataFrame, name: str) -> str:
@@ -49,9 +49,10 @@ def settle(rows: DataFrame) -> DataFrame:
     return stored
 
 
-def broadcast_if_few(stored: DataFrame) -> DataFrame:
-    """Mark a narrow, checkpointed table for broadcast if it has few rows. A larger one is joined by shuffle."""
-    return F.broadcast(stored) if stored.count() <= MAX_BROADCAST_ROWS else stored
+def broadcast_if_light(stored: DataFrame) -> DataFrame:
+    """Mark a checkpointed table for broadcast if it takes few bytes, even as JSON. Others are joined by shuffle."""
+    n_bytes = stored.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
+    return F.broadcast(stored) if n_bytes <= MAX_BROADCAST_BYTES else stored
 
 
 def lowest_per_class(rows: DataFrame, label: str, limit: int, order: Column) -> DataFrame:
@@ -65,7 +66,7 @@ def sample_per_class(rows: DataFrame, label: str, limit: int, draw: Column) -> D
 
     Each class is thinned to about twice the limit as it is read, so a large one is never shuffled or sorted.
     """
-    sizes = broadcast_if_few(cut_lineage(rows.groupBy(label).agg(F.count("*").alias("_class_size"))))
+    sizes = broadcast_if_light(cut_lineage(rows.groupBy(label).agg(F.count("*").alias("_class_size"))))
     uniform = F.shiftrightunsigned(draw, 11) / 2**53
     thinned = rows.join(sizes, label).where(uniform * F.col("_class_size") < 2 * limit).drop("_class_size")
     return lowest_per_class(thinned, label, limit, uniform)

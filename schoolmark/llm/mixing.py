@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from schoolmark.llm.columns import whole_text, word_count
-from schoolmark.llm.frames import broadcast_if_few, spare_name
+from schoolmark.llm.frames import broadcast_if_light, spare_name
 from schoolmark.operators.ordered import with_row_numbers, with_running_totals
 from schoolmark.session import cut_lineage
 
@@ -119,7 +119,7 @@ def _plan(sizes: DataFrame, recipe: Recipe, budgets: Sequence[float]) -> DataFra
 
     wanted = F.col("target") - F.col("epochs") * F.col("source_size")
     thresholds = _thresholds(sizes, targets.select("key", "budget", wanted.alias("wanted")), recipe.bucket_bits)
-    return broadcast_if_few(cut_lineage(targets.join(thresholds, ["key", "budget"], "left").fillna({"threshold": 0})))
+    return broadcast_if_light(cut_lineage(targets.join(thresholds, ["key", "budget"], "left").fillna({"threshold": 0})))
 
 
 def _targets(sources: DataFrame, max_repeats: int, budgets: Sequence[float]) -> DataFrame:
@@ -154,7 +154,7 @@ def _thresholds(sizes: DataFrame, searches: DataFrame, bucket_bits: int) -> Data
     while True:
         search = [name for name in ("key", "budget") if name in rows.columns]
         rows = rows.withColumn("bucket", F.shiftright("draw", shift))
-        rows = rows.join(broadcast_if_few(searches), [*search, "bucket"])
+        rows = rows.join(broadcast_if_light(searches), [*search, "bucket"])
         if found:
             rows = cut_lineage(rows)
         shift = max(shift - bucket_bits, 0)

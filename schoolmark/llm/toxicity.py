@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from schoolmark.llm.batches import list_array, map_texts, opens_group, sliced, spread
 from schoolmark.llm.columns import ALPHANUMERIC, whole_text
-from schoolmark.llm.frames import broadcast_if_few, sample_per_class, settle, with_fields
+from schoolmark.llm.frames import broadcast_if_light, sample_per_class, settle, with_fields
 from schoolmark.llm.words import Words, split_words
 
 # Terms of a group can stand in for each other.
@@ -135,7 +135,7 @@ def _labelled_sample(docs: DataFrame, labels: DataFrame, limit: int) -> DataFram
     labels = labels.where(F.isnotnull("doc_id") & toxic.isin(0, 1)).groupBy("doc_id").agg(F.max(toxic).alias("toxic"))
     chosen = settle(sample_per_class(labels, "toxic", limit, F.xxhash64("doc_id")))
     texts = docs.select("doc_id", F.make_valid_utf8(whole_text()).alias("text"))
-    sample = texts.join(broadcast_if_few(chosen), "doc_id").groupBy("doc_id", "toxic").agg(F.max("text").alias("text"))
+    sample = texts.join(broadcast_if_light(chosen), "doc_id").groupBy("doc_id", "toxic").agg(F.max("text").alias("text"))
     return settle(sample.select("text", "toxic").distinct())
 
 

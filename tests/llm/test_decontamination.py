@@ -45,7 +45,7 @@ def test_windows_among_odd_rows(spark):
 @pytest.mark.parametrize("shingle_words", [1, 4])
 def test_a_benchmark_too_large_to_screen_or_broadcast_gives_the_same(spark, monkeypatch, configure, shingle_words):
     monkeypatch.setattr(decontamination, "BITMAP_BITS", 64)
-    monkeypatch.setattr(frames, "MAX_BROADCAST_ROWS", 0)
+    monkeypatch.setattr(frames, "MAX_BROADCAST_BYTES", 0)
     configure({"spark.sql.autoBroadcastJoinThreshold": -1})
     rng = random.Random(0)
 

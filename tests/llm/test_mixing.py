@@ -63,7 +63,7 @@ def test_the_threshold_is_where_sorting_by_hash_would_stop(docs, mix):
 
 
 def test_the_corpus_repeats_rows_as_decided_however_it_is_planned(docs, mix, monkeypatch):
-    monkeypatch.setattr(frames, "MAX_BROADCAST_ROWS", 0)
+    monkeypatch.setattr(frames, "MAX_BROADCAST_BYTES", 0)
 
     mixed = mixed_corpus(docs, replace(RECIPE, bucket_bits=3))
 
