@@ -8,7 +8,7 @@ from schoolmark.jobs.ingest import open_star
 from schoolmark.jobs.run import Run
 from schoolmark.operators.filters import filter_year
 from schoolmark.plans import anomalies, equity, reports, trends
-from schoolmark.plans.star import FACT_ANOMALY, StoredStar
+from schoolmark.plans.star import FACT_ANOMALY, StoredStar, scored_changes
 from schoolmark.rules import DEFAULT_RULES, Rules
 from schoolmark.session import cut_lineage, persisted
 from schoolmark.sources.warehouse import Warehouse
@@ -35,11 +35,7 @@ def export_names(rules: Rules = DEFAULT_RULES) -> dict[str, str]:
 
 def score_anomalies(star: StoredStar, warehouse: Warehouse, run: Run | None = None) -> None:
     """Replace the anomaly table of a warehouse's star by the scored changes of its history."""
-
-    def scored() -> DataFrame:
-        return anomalies.fact_anomaly(anomalies.score_changes(star.school_history, star.rules), star.rules)
-
-    (run or Run()).write(warehouse.tables, {FACT_ANOMALY: scored})
+    (run or Run()).write(warehouse.tables, {FACT_ANOMALY: partial(scored_changes, star)})
     star.fact_anomaly.createOrReplaceTempView(FACT_ANOMALY)
 
 

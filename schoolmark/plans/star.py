@@ -127,7 +127,7 @@ class SheetStar:
 
     @cached_property
     def fact_anomaly(self) -> DataFrame:
-        return anomalies.fact_anomaly(anomalies.score_changes(self.school_history, self.rules), self.rules)
+        return scored_changes(self)
 
     @cached_property
     def district_ratings(self) -> DataFrame:
@@ -172,3 +172,17 @@ class StoredStar:
     def of_known_schools(self, fact: DataFrame) -> DataFrame:
         schools = fact.join(self.dim_school, "school_code", "left_semi")
         return lookup(schools, self.dim_district, ["district_code"], "left_semi")
+
+
+class ScoredStar(StoredStar):
+    """A stored star that scores its anomalies on demand as long as no analysis has stored any."""
+
+    @cached_property
+    def fact_anomaly(self) -> DataFrame:
+        stored = self._read(FACT_ANOMALY)
+        return scored_changes(self) if stored.isEmpty() else stored
+
+
+def scored_changes(star: Star) -> DataFrame:
+    """The rows of the anomaly table, as they follow from a star's history."""
+    return anomalies.fact_anomaly(anomalies.score_changes(star.school_history, star.rules), star.rules)

@@ -6,7 +6,7 @@ from importlib import resources
 from pyspark.sql import SparkSession
 
 from schoolmark.jobs.ingest import open_star
-from schoolmark.plans.star import SheetStar, Star
+from schoolmark.plans.star import ScoredStar, SheetStar, Star
 from schoolmark.rules import Rules
 from schoolmark.session import fresh_folder
 from schoolmark.sources.warehouse import Warehouse
@@ -17,7 +17,9 @@ _USES = re.compile(r"^-- Uses: (.+)$", re.MULTILINE)
 def star_in(spark: SparkSession, folder: str, rules: Rules) -> Star:
     """The stored star schema if `folder` is a warehouse, and otherwise that of the raw inputs in it."""
     warehouse = Warehouse(spark, folder)
-    return open_star(warehouse, rules) if warehouse.status("ingest") else SheetStar.open(spark, folder, rules)
+    if not warehouse.status("ingest"):
+        return SheetStar.open(spark, folder, rules)
+    return ScoredStar(warehouse.tables, open_star(warehouse, rules).names, rules)
 
 
 def scratch_warehouse(spark: SparkSession) -> Warehouse:

@@ -74,13 +74,13 @@ def test_a_stream_drains_its_inbox_in_batches(spark, tmp_path, capsys):
     assert (tmp_path / "job" / "district_totals" / "batch=1").exists()
 
 
-@pytest.mark.parametrize("options", [[], ["--repair"]])
-def test_a_named_query_gives_the_same_from_a_warehouse_as_from_the_sheets(spark, small, warehouse, tmp_path, options):
+@pytest.mark.parametrize(("query", "options"), [("high_risk_schools", []), ("anomaly_equity_watchlist", ["--repair"])])
+def test_a_query_gives_the_same_from_a_warehouse_as_from_the_sheets(spark, small, warehouse, tmp_path, query, options):
     main(["ingest", "--source", small, "--target", warehouse.folder, *options])
 
     for name, source in [("sheets", small), ("stored", warehouse.folder)]:
         output = [f"--output={tmp_path / name}", "--format=parquet"]
-        main(["query", "high_risk_schools", "--source", source, *output, *options])
+        main(["query", query, "--source", source, *output, *options])
 
     from_sheets, from_store = (rows_of(spark.read.parquet(str(tmp_path / name))) for name in ("sheets", "stored"))
     assert from_sheets and from_sheets == from_store
