@@ -1,8 +1,8 @@
 """Line-first quality filtering, made of built-in functions only.
 
-Lines that are navigation, boilerplate or not punctuated like prose are removed. A document is then rejected if
-that cost it too much of its text, or if it was too short or too repetitive to begin with. Each document is
-judged within its row, so nothing is shuffled.
+Lines that are navigation or boilerplate, are not punctuated like prose, or stutter are removed. A document is then
+rejected if that cost it too much of its text, or if it was too short or too repetitive to begin with. Each
+document is judged within its row, so nothing is shuffled.
 """
 
 from dataclasses import dataclass
@@ -18,6 +18,7 @@ MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words
 SYMBOL = r"[#*$%&|<>]"
 SENTENCE_END = r"""[.!?…:;]["'”’»)\]]*+(?!\S)|[。！？؟।]"""
 EMPHATIC_MARKS = r"[!?]{2,}"
+STUTTER = r" (\S++)(?: \1){3}(?!\S)"
 MENU_SEPARATOR = r" [|»›•·>](?!\S)"
 MENU_ENTRIES = (
     "home", "menu", "search", "about( us)?", "contact( us)?", "(log|sign) ?(in|out|up)", "register", "share( this)?",
@@ -42,10 +43,11 @@ class QualityRules:
     max_lost_percent: int = 30
     # Phrases mark a line as boilerplate only up to this length; a longer one is prose that mentions them.
     max_boilerplate_chars: int = 200
-    # A line may have one separator, symbol or run of emphatic marks for so many characters.
+    # A line may have one separator, symbol, run of emphatic marks or word said four times for so many characters.
     chars_per_separator: int = 30
     chars_per_symbol: int = 8
     chars_per_emphasis: int = 30
+    chars_per_stutter: int = 120
 
 
 DEFAULT_RULES = QualityRules()
@@ -89,6 +91,7 @@ def broken_rule(line: Column, rules: QualityRules = DEFAULT_RULES) -> Column:
             F.when(menu_entry | crowded(MENU_SEPARATOR, rules.chars_per_separator), "navigation")
             .when(notice, "boilerplate")
             .when(noisy | ~line.rlike(SENTENCE_END), "punctuation")
+            .when(crowded(STUTTER, rules.chars_per_stutter), "stutter")
         )
 
     return F.when(line.rlike(NON_SPACE), let(F.length(line), judge))

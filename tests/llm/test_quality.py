@@ -41,6 +41,8 @@ def test_line_rules(spark):
         "garden tools cheap garden tools buy": "punctuation",
         "BUY!! NOW!! CHEAP!!": "punctuation",
         "win$$$ big### now***.": "punctuation",
+        "Buy seeds seeds seeds seeds seeds here.": "stutter",
+        "It was very very very cold.": None,
     }
 
     judged = frame(spark, "line string", zip(lines)).select("line", broken_rule(F.col("line")))
