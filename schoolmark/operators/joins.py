@@ -41,11 +41,12 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
 def fan_out(rows: DataFrame, matches: DataFrame, keys: Sequence[str], spread_by: str) -> DataFrame:
     """Left-join `rows`, which are unique on the keys, to any number of `matches` each.
 
-    Adaptive execution cannot split the right side of a left join, so this one is salted by the column
-    `spread_by`, which tells a key's matches apart and is not returned. A row is copied only to the salts
+    Adaptive execution cannot split the right side of a left join, so this one is salted. The column
+    `spread_by` tells a key's matches apart and is not returned. A row is copied only to the salts
     that its own matches have, which for most rows is one.
     """
-    salted = matches.withColumn("_salt", F.pmod(F.xxhash64(spread_by), F.lit(SALTS))).drop(spread_by)
+    # Hashing all columns makes both uses of the matches alike, so that Spark computes them only once.
+    salted = matches.withColumn("_salt", F.pmod(F.xxhash64(*matches.columns), F.lit(SALTS))).drop(spread_by)
     salts = salted.groupBy(*keys).agg(F.collect_set("_salt").alias("_salt"))
     copies = rows.join(salts, list(keys), "left").withColumn("_salt", F.explode_outer("_salt"))
     return copies.join(salted, [*keys, "_salt"], "left").drop("_salt")

@@ -64,6 +64,16 @@ def test_results_without_names_never_derive_the_dimensions(spark, small, plan_of
     assert plan_of(query(spark, small)).count("indicator_detail.parquet") == scans
 
 
+def test_the_scorecard_reads_the_ratings_once(spark, small, plan_of, configure):
+    configure(NO_BROADCASTS)
+    scorecard = scorecards.school_performance(spark, small)
+    scorecard.collect()
+
+    executed, _ = plan_of(scorecard).split("== Initial Plan ==")
+
+    assert executed.count("school_ratings_wide.parquet") == 1
+
+
 def test_the_audit_marks_each_row_once(spark, small, plan_of):
     assert plan_of(feeds.constraint_audit(spark, small)).count("FileScan") == 12
 
