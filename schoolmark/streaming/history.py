@@ -1,11 +1,10 @@
 """Streams over the yearly history, in which a late row revises results that were already stored.
 
-A revision needs the value that it replaces. Spark's state store holds each school's winning row per year, and
-a batch emits the years of the schools that it changed, as they were before and as they are now. The cost of a
-batch therefore follows its own size, not that of the stored result.
+Spark's state store holds each school's winning row per year, and a batch emits only what it changed. Its cost
+therefore follows its own size, not that of the stored result.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from functools import cached_property
 
 import pandas as pd
@@ -18,44 +17,14 @@ from schoolmark.functions.numeric import finite
 from schoolmark.functions.tiers import tier_bucket
 from schoolmark.operators.dedup import ROW_ORDER
 from schoolmark.operators.filters import drop_missing
-from schoolmark.operators.ordered import with_previous
 from schoolmark.plans.feeds import CONSTRAINTS
 from schoolmark.plans.history import SCHOOL_YEAR, unpivot_school_ratings
 from schoolmark.sources import layouts
 from schoolmark.streaming.job import StreamJob
 from schoolmark.streaming.live_table import LiveTable
 
-
-def yearly_revisions(rows: DataFrame, keys: Sequence[str], value: Column, last_wins: bool) -> DataFrame:
-    """Keep the `value` of each key's first or last row per year, over a stream.
-
-    For every key that a batch changes, emits the keys, `academic_year` and `value` of all its years: once as they
-    were, and once with `is_current`.
-    """
-    inputs = rows.select(*keys, "academic_year", ROW_ORDER, value.alias("value"))
-    output = inputs.drop(ROW_ORDER).withColumn("is_current", F.lit(True)).schema.toNullable()
-    state_schema = f"years array<int>, positions array<long>, yearly_values array<{inputs.dtypes[-1][1]}>"
-
-    def thin(chunks: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        """Shrink a key that is repeated very often before it is shuffled."""
-        for chunk in chunks:
-            yield chunk.sort_values(ROW_ORDER, ascending=not last_wins).drop_duplicates([*keys, "academic_year"])
-
-    def update(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        before = {row[0]: row for row in zip(*state.get, strict=True)} if state.exists else {}
-        after, pick = dict(before), max if last_wins else min
-        for chunk in chunks:
-            columns = (chunk[name].tolist() for name in ("academic_year", ROW_ORDER, "value"))
-            for year, position, found in zip(*columns, strict=True):
-                row = (year, position, None if pd.isna(found) else found)
-                after[year] = pick(after.get(year, row), row, key=lambda candidate: candidate[1])
-        if after != before:
-            state.update(tuple(map(list, zip(*after.values(), strict=True))))
-            both = [(*key, year, row[2], years is after) for years in (before, after) for year, row in years.items()]
-            yield pd.DataFrame(both, columns=output.names)
-
-    by_key = inputs.mapInPandas(thin, inputs.schema.toNullable()).groupBy(*keys)
-    return by_key.applyInPandasWithState(update, output, state_schema, "update", GroupStateTimeout.NoTimeout)
+# A school's state has one slot for each of so many years from the first rated one. Of other years it keeps all rows.
+YEAR_SLOTS = 16
 
 
 class TierDistributionStream(StreamJob):
@@ -70,16 +39,14 @@ class TierDistributionStream(StreamJob):
 
     def writer(self, rows: DataFrame) -> DataStreamWriter:
         ratings = drop_missing(unpivot_school_ratings(rows, self.rules), SCHOOL_YEAR)
-        school = ["school_code", "district_code"]
-        tiers = yearly_revisions(ratings, school, tier_bucket("final_rating"), last_wins=False)
-        return tiers.writeStream.outputMode("update").foreachBatch(self.apply_batch)
+        moves = _count_moves(ratings.select(*SCHOOL_YEAR, ROW_ORDER, tier_bucket("final_rating").alias("tier")))
+        return moves.writeStream.outputMode("update").foreachBatch(self.apply_batch)
 
     def result(self) -> DataFrame:
         return self.counts.read()
 
-    def apply_batch(self, tiers: DataFrame, batch_id: int) -> None:
+    def apply_batch(self, moves: DataFrame, batch_id: int) -> None:
         """Counts are read as of the batch before, so repeating a batch is harmless."""
-        moves = tiers.select("academic_year", "value", F.when(F.col("is_current"), 1).otherwise(-1))
         counts = self.counts.read(batch_id - 1).union(moves).groupBy("academic_year", "tier").agg(F.sum("n").alias("n"))
         self.counts.upsert(counts, batch_id, remove=F.col("n") == 0)
 
@@ -96,21 +63,77 @@ class AchievementChangeStream(StreamJob):
         return LiveTable(self.spark, self.path("changes"), schema, CONSTRAINTS[self.source].key)
 
     def writer(self, rows: DataFrame) -> DataStreamWriter:
-        complete = drop_missing(rows, CONSTRAINTS[self.source].required)
-        scores = yearly_revisions(complete, ["school_code"], finite("achievement_pts"), last_wins=True)
-        return scores.writeStream.outputMode("update").foreachBatch(self.apply_batch)
+        year, slots = F.col("academic_year"), [self.rules.first_rated_year + slot for slot in range(YEAR_SLOTS)]
+        # In a stream, the current timestamp is that of the batch, and stays the same if the batch is repeated.
+        row = F.struct(year, ROW_ORDER, finite("achievement_pts").alias("score"), F.current_timestamp().alias("batch"))
+        latest = F.array_compact(F.array(*(F.max(F.when(year == slot, F.col("row"))) for slot in slots)))
+        strays = F.collect_list(F.when(~year.isin(slots), F.col("row")))
+        schools = (
+            drop_missing(rows, CONSTRAINTS[self.source].required)
+            .withColumn("row", row)
+            .groupBy("school_code")
+            .agg(F.sort_array(F.concat(latest, strays)).alias("rows"))
+        )
+        revised = schools.select("school_code", _last_per_year(F.col("rows")).alias("years")).select(
+            "school_code", F.inline(_revisions(F.col("years")))
+        )
+        return revised.writeStream.outputMode("update").foreachBatch(self.table.upsert)
 
     def result(self) -> DataFrame:
         return self.table.read()
 
-    def apply_batch(self, scores: DataFrame, batch_id: int) -> None:
-        """Store the school-years that are new, corrected, or follow one that is."""
-        looks_back = {"prior_year": "academic_year", "prior_score": "value"}
-        by_school = scores.repartition("school_code")
-        revised = (
-            with_previous(by_school, ["school_code", "is_current"], ["academic_year"], looks_back)
-            .withColumns({"achievement_pts": F.col("value"), "yoy_change": F.col("value") - F.col("prior_score")})
-            .groupBy(*self.table.columns)
-            .agg(F.bool_and("is_current").alias("is_new"))
+
+def _count_moves(ratings: DataFrame) -> DataFrame:
+    """For each rating that counts from now on, `n` is 1 for its tier, and -1 for any tier that it displaces.
+
+    An aggregate cannot tell what it held before a batch, so this state is kept by hand.
+    """
+
+    def thin(chunks: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        """Shrink a school that is repeated very often before it is shuffled."""
+        for chunk in chunks:
+            yield chunk.sort_values(ROW_ORDER).drop_duplicates(list(SCHOOL_YEAR))
+
+    def update(_: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        counted, moves = {row[0]: row for row in zip(*state.get, strict=True)} if state.exists else {}, []
+        for chunk in chunks:
+            for row in zip(*(chunk[name].tolist() for name in ("academic_year", ROW_ORDER, "tier")), strict=True):
+                year, _, tier = row
+                if (displaced := counted.get(year)) is None or row < displaced:
+                    moves += [(year, tier, 1), (year, displaced[2], -1)] if displaced else [(year, tier, 1)]
+                    counted[year] = row
+        if moves:
+            state.update(tuple(map(list, zip(*counted.values(), strict=True))))
+            yield pd.DataFrame(moves, columns=["academic_year", "tier", "n"])
+
+    return (
+        ratings.mapInPandas(thin, ratings.schema.toNullable())
+        .groupBy("school_code", "district_code")
+        .applyInPandasWithState(
+            update,
+            "academic_year int, tier string, n bigint",
+            "years array<int>, positions array<bigint>, tiers array<string>",
+            "update",
+            GroupStateTimeout.NoTimeout,
         )
-        self.table.upsert(revised.where("is_new"), batch_id)
+    )
+
+
+def _last_per_year(rows: Column) -> Column:
+    return F.filter(rows, lambda row, i: ~row["academic_year"].eqNullSafe(F.get(rows, i + 1)["academic_year"]))
+
+
+def _revisions(years: Column) -> Column:
+    """The changes of a school's years that this batch brought or corrected, and of those that follow one."""
+
+    def revision(row: Column, i: Column) -> Column:
+        prior = F.get(years, i - 1)
+        change = F.struct(
+            row["academic_year"].alias("academic_year"),
+            row["score"].alias("achievement_pts"),
+            prior["academic_year"].alias("prior_year"),
+            (row["score"] - prior["score"]).alias("yoy_change"),
+        )
+        return F.when(F.current_timestamp().isin(row["batch"], prior["batch"]), change)
+
+    return F.array_compact(F.transform(years, revision))

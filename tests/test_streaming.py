@@ -108,6 +108,8 @@ def test_a_late_year_revises_the_next_one(follow):
     assert revised == [first, ("s", 2021, 65, 2019, 15), ("s", 2024, 70, 2021, 5)]
     assert deliver(scored(8, 2021, float("nan"))) == [first, ("s", 2021, None, 2019, None), ("s", 2024, 70, 2021, None)]
     assert rows_of(job.spark.read.parquet(job.path("changes/batch=1")), "academic_year") == [(2021,), (2024,)]
+    long_ago = deliver(scored(10, 1990, 20), scored(9, 1990, 0))
+    assert long_ago[:2] == [("s", 1990, 20, None, None), ("s", 2019, 50, 1990, 30)]
 
 
 def test_a_batch_never_reads_a_stored_row_per_school(spark, small, monkeypatch):
