@@ -49,16 +49,18 @@ def with_previous(
     ).drop("_block", "_opens", "_closes")
 
 
-def range_blocks(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Column | None:
+def range_blocks(rows: DataFrame, keys: Sequence[str], order: Sequence[str], one_in: int = 64) -> Column | None:
     """A block for `with_previous` that cuts large groups into even ranges of `order`; None if all fit a task.
 
     The cuts are quantiles of a sample of a few rows per shuffle partition. They are constants of the plan, so it
     keeps no rows of its own and stays exact even if the table changes. `keys` and `order` must identify a row.
+    The sample is drawn from `one_in` so many rows, by a filter that Spark applies before any grouping by them.
     """
     position = F.struct(*keys, *order).alias("position")
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     sample_size = max(MIN_SAMPLE, SAMPLE_PER_PARTITION * partitions)
-    sample = rows.select(position, F.xxhash64(*keys, *order).alias("draw")).orderBy("draw").limit(sample_size)
+    drawn = rows.select(position, F.xxhash64(*keys, *order).alias("draw")).where(F.col("draw") % one_in == 0)
+    sample = drawn.orderBy("draw").limit(sample_size)
     groups = sample.groupBy(*(F.col("position")[key] for key in keys)).agg(F.collect_list("position").alias("sampled"))
     large = groups.where(F.size("sampled") > SAMPLE_PER_PARTITION)
     quantiles = F.filter(F.sort_array("sampled"), lambda _, i: i % SAMPLE_PER_BLOCK == 0)

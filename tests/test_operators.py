@@ -80,7 +80,7 @@ def test_blocks_never_change_the_previous_row(spark, rows):
     ]
     table = frame(spark, "key string, code string", rows)
 
-    blocks = range_blocks(table, ["key"], ["code"])
+    blocks = range_blocks(table, ["key"], ["code"], one_in=1)
 
     assert table.select(blocks).distinct().count() > 30
     assert_same_rows(with_previous(table, ["key"], ["code"], {"before": "code"}, blocks), expected)
