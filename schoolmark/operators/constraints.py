@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from schoolmark.operators.dedup import ROW_ORDER, keep_first, keep_last
 from schoolmark.operators.filters import drop_missing, present
 from schoolmark.operators.joins import lookup
-from schoolmark.operators.reshape import union_all
 
 Tables = Mapping[str, DataFrame]
 
