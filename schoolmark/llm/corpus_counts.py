@@ -12,7 +12,6 @@ long and every group bounded at any size, for about ten more bytes a key per tho
 
 import math
 from collections.abc import Callable, Iterator, Sequence
-from functools import partial
 
 import numpy as np
 import pyarrow as pa

@@ -129,7 +129,7 @@ def find_secrets(
                 report(kind, match)
     for characters, window, min_bits in classes:
         for match in re.finditer(f"{characters}{{{window},}}", text):
-            if known.find(0, *match.span()) < 0 or max(window_entropies(match[0], window)) < min_bits:
+            if known.find(0, *match.span()) < 0 or all(bits < min_bits for bits in window_entropies(match[0], window)):
                 continue
             if any(re.fullmatch(allowed, match[0]) for allowed in allow_list):
                 known[match.start() : match.end()] = b"\1" * len(match[0])
