@@ -43,8 +43,7 @@ _SKIPPED_NAME = re.compile(r"(^|/)[_.]|\._COPYING_($|/)")
 def read_inbox(spark: SparkSession, folder: str) -> DataFrame:
     """Every file under a folder as a table, numbered by modification time and then by path."""
     seen = _read_files(spark, folder)
-    overlooked = _overlooked_files(spark, folder)
-    inbox = seen.join(overlooked, "file_path", "left_anti").unionByName(overlooked)
+    inbox = seen.unionByName(_overlooked_files(spark, folder).join(seen, "file_path", "left_anti"))
     arrival = ["modified_at", "file_path"]
     numbers = with_row_numbers(inbox.select(*arrival), [], arrival, "file_id")
     return inbox.join(numbers, arrival).select("file_id", *_FILE_COLUMNS).repartition(_task_count(seen), "file_id")
@@ -222,7 +221,8 @@ def _spread(files: DataFrame) -> DataFrame:
 
 def _task_count(files: DataFrame) -> int:
     """Enough tasks for all cores, and never fewer than read the files."""
-    return max(files.rdd.getNumPartitions(), files.sparkSession.sparkContext.defaultParallelism)
+    reading = files.drop("file_bytes").rdd.getNumPartitions()
+    return max(reading, files.sparkSession.sparkContext.defaultParallelism)
 
 
 def _missing_headers(sheet: layouts.SheetLayout) -> Column:
