@@ -150,6 +150,17 @@ def _repeated_words(words: Column, width: int) -> Column:
         windows = F.transform(hashes, lambda value, i: F.struct(value.alias("hash"), i.alias("start")))
         return F.when(F.size(F.array_distinct(hashes)) < F.size(hashes), let(F.sort_array(windows), covered_by_repeats))
 
-    starts = F.sequence(F.lit(1), F.size(words) - width + 1)
-    hashes = F.transform(starts, lambda start: F.xxhash64(F.concat_ws(" ", F.slice(words, start, width))))
-    return F.coalesce(F.when(F.size(words) > width, let(hashes, count)), F.lit(0))
+    return F.coalesce(F.when(F.size(words) > width, let(_window_hashes(words, width), count)), F.lit(0))
+
+
+def _window_hashes(words: Column, width: int) -> Column:
+    """A hash of every window, made from those of its two halves, so that each word is hashed only once."""
+    if width == 1:
+        return F.transform(words, lambda word: F.xxhash64(word))
+    step = width // 2
+
+    def combine(halves: Column) -> Column:
+        count = F.size(halves) - step
+        return F.zip_with(F.slice(halves, 1, count), F.slice(halves, step + 1, count), lambda a, b: F.xxhash64(a, b))
+
+    return let(_window_hashes(words, width - step), combine)
