@@ -7,7 +7,7 @@ is no heavier than any other, since a block mentions it once.
 
 No block asks more than `MAX_FAN_OUT` others. Where there are more shards, questions pass through a tree of relays,
 each of which merges those of some blocks about a range of keys and asks on their behalf. Messages therefore stay
-long and every group bounded at any size, for about ten more bytes a key per thousandfold growth.
+long and every group bounded at any size, for about ten more bytes a key. One level of relays serves petabytes.
 """
 
 import math
@@ -24,7 +24,7 @@ from schoolmark.llm.frames import settle
 
 BLOCK_BYTES = 4 << 20
 KEYS_PER_SHARD = 1 << 20
-MAX_FAN_OUT = 1024
+MAX_FAN_OUT = 1 << 15
 MAX_MAGNITUDE = 127
 
 _QUESTIONS = "asker long, owner long, keys binary, counts binary"
@@ -105,7 +105,8 @@ def _answers(questions: DataFrame, route: Sequence[int]) -> DataFrame:
     if len(route) == 1:
         return questions.groupBy("owner").applyInArrow(count, _ANSWERS)
     relays = math.ceil(route[-1] / route[0])
-    relayed = settle(questions.withColumn("relay", F.col("owner") * relays + F.pmod(F.xxhash64("asker"), relays)))
+    relay = F.col("owner") * relays + F.pmod(F.xxhash64("asker"), relays)
+    relayed = questions.withColumn("relay", relay).repartition("relay")
     answers = _answers(relayed.groupBy("relay").applyInArrow(pass_on, _QUESTIONS), route[1:])
     return relayed.groupBy("relay").cogroup(answers.groupBy("asker")).applyInArrow(pass_back, _ANSWERS)
 
