@@ -22,8 +22,9 @@ from pyspark.sql import functions as F
 
 from schoolmark.llm.batches import list_array, map_texts, opens_group, sliced, spread
 from schoolmark.llm.columns import ALPHANUMERIC, whole_text
-from schoolmark.llm.frames import broadcast_if_light, sample_per_class, settle, with_fields
+from schoolmark.llm.frames import broadcast_if_light, settle, with_fields
 from schoolmark.llm.words import Words, split_words
+from schoolmark.operators.reshape import union_all
 
 # Terms of a group can stand in for each other.
 IDENTITY_TERMS = (
@@ -133,10 +134,11 @@ def counterfactuals(passages: Sequence[str], identity_terms: Sequence[Sequence[s
 def _labelled_sample(docs: DataFrame, labels: DataFrame, limit: int) -> DataFrame:
     toxic = F.col("toxic").cast("int")
     labels = labels.where(F.isnotnull("doc_id") & toxic.isin(0, 1)).groupBy("doc_id").agg(F.max(toxic).alias("toxic"))
-    chosen = settle(sample_per_class(labels, "toxic", limit, F.xxhash64("doc_id")))
+    classes = (labels.where(toxic == label).orderBy(F.xxhash64("doc_id")).limit(limit) for label in (0, 1))
+    chosen = settle(union_all(classes))
     texts = docs.select("doc_id", F.make_valid_utf8(whole_text()).alias("text"))
-    sample = texts.join(broadcast_if_light(chosen), "doc_id").groupBy("doc_id", "toxic").agg(F.max("text").alias("text"))
-    return settle(sample.select("text", "toxic").distinct())
+    by_id = texts.join(broadcast_if_light(chosen), "doc_id").groupBy("doc_id", "toxic")
+    return settle(by_id.agg(F.max("text").alias("text")).select("text", "toxic").distinct())
 
 
 def _select_features(sample: DataFrame, training: Training) -> ToxicityModel:
