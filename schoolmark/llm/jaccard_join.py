@@ -4,12 +4,14 @@
 2. Two similar sets share a token among the first few of each, their prefixes. A set whose prefix holds only
    shingles of its own, as most do, is finished here. Twins, which differ only in shingles of their own, as pages
    made from one template do, go on as one set.
-3. Each prefix token is led by one of the sets that have it. A set goes to the cells of its tokens' leaders, so a
-   family of near copies meets in a few cells instead of once per token. A crowded cell is cut into chunks.
+3. The smaller of two similar sets has that token even earlier, among those that it indexes (Xiao et al., WWW
+   2008). Each token is led by one of the sets that index it. A set goes to the cells of its prefix's leaders, so a
+   family of near copies meets in a few cells instead of once per token. A crowded cell is cut into chunks, and
+   two chunks of sets that index nothing there never meet.
 4. A task stores one chunk in a prefix tree and sends another through it. A pair counts in the cell that has its
    first common token, and so exactly once. Tasks return a count and a group for each set, never the pairs.
 
-Comparisons grow with the square of the number of sets that share a prefix token; copies and twins add none.
+Comparisons grow with the square of the number of sets that index one token; copies and twins add none.
 Shingles are compared by 56-bit hashes.
 """
 
@@ -39,7 +41,7 @@ from schoolmark.llm.batches import (
 from schoolmark.llm.columns import NON_SPACE, digest, whole_text
 from schoolmark.llm.corpus_counts import map_with_counts
 from schoolmark.llm.frames import settle, spare_name
-from schoolmark.llm.prefix_tree import OrderedSet, PrefixTree, reaches
+from schoolmark.llm.prefix_tree import OrderedSet, PrefixTree
 from schoolmark.llm.words import shingle_hashes, split_words
 from schoolmark.operators.graph import connected_components
 from schoolmark.operators.joins import lookup
@@ -50,7 +52,7 @@ HASH_BITS = 56
 LEAST_SET_WEIGHT = 256
 
 _ORDERED_SETS = """
-    digest binary, doc_id long, copies long, size long, fingerprint binary, twins_link boolean, prefix array<long>,
+    digest binary, doc_id long, copies long, size long, fingerprint binary, prefix array<long>, n_indexed long,
     tokens binary
 """
 
@@ -126,16 +128,18 @@ def _link_texts(docs: DataFrame, shingle_words: int, similarity: float, chunk_to
     )
     sets = settle(
         texts.where(F.size("prefix") > 0)
-        .groupBy("fingerprint", "size", "twins_link")
+        .groupBy("fingerprint", "size", "n_indexed")
         .agg(F.sum("copies").alias("copies"), F.first("prefix").alias("prefix"), F.first("tokens").alias("tokens"))
         .withColumn("set_id", F.monotonically_increasing_id())
     )
     tasks = _deal_to_tasks(sets, chunk_tokens).repartition("task").sortWithinPartitions("task")
     met = tasks.mapInArrow(partial(_join_chunks, threshold), "fingerprint binary, root long, links long")
-    among_twins = sets.where(F.col("twins_link") & (F.col("copies") > 1))
+    # A set indexes a token exactly if its tokens suffice to link it with one of its own size.
+    twins_link = F.col("n_indexed") > 0
+    among_twins = sets.where(twins_link & (F.col("copies") > 1))
     linked = _components(met.union(among_twins.select("fingerprint", "set_id", F.col("copies") - 1)))
 
-    to_own_copies = F.when(F.col("twins_link"), 0).otherwise(F.col("copies") - 1)
+    to_own_copies = F.when(twins_link | (F.col("size") == 0), 0).otherwise(F.col("copies") - 1)
     texts = settle(
         lookup(texts, linked, ["fingerprint"], "left").select(
             *("digest", "size", "component"),
@@ -172,8 +176,13 @@ def _order_sets(threshold: Fraction, rows: pa.RecordBatch, sets: ShingleSets, ma
     """
     text = np.repeat(np.arange(len(sets.sizes)), sets.sizes)
     shared = np.bincount(text[magnitudes > 0], minlength=len(sets.sizes))
-    least_overlap = -(-sets.sizes * threshold.numerator // threshold.denominator)
-    prefix_sizes = np.clip(shared - least_overlap + 1, 0, shared)
+
+    def first_few(share: Fraction) -> np.ndarray:
+        """How many of a set's first tokens are sure to include one of any overlap with that share of the set."""
+        least_overlap = -(-sets.sizes * share.numerator // share.denominator)
+        return np.clip(shared - least_overlap + 1, 0, shared)
+
+    prefix_sizes = first_few(threshold)
     lengths = np.where(prefix_sizes > 0, shared, 0)
 
     needed = (magnitudes > 0) & (prefix_sizes > 0)[text]
@@ -187,8 +196,8 @@ def _order_sets(threshold: Fraction, rows: pa.RecordBatch, sets: ShingleSets, ma
             **{name: rows[name] for name in ("digest", "doc_id", "copies")},
             "size": sets.sizes,
             "fingerprint": [xxhash.xxh3_128_digest(content or own, size) for content, size, own in identities],
-            "twins_link": reaches(threshold, shared, 2 * sets.sizes),
             "prefix": list_array(tokens[offsets_of(lengths)[owner] + place], prefix_sizes),
+            "n_indexed": first_few(2 * threshold / (1 + threshold)),
             "tokens": packed,
         }
     )
@@ -197,25 +206,33 @@ def _order_sets(threshold: Fraction, rows: pa.RecordBatch, sets: ShingleSets, ma
 def _deal_to_tasks(sets: DataFrame, chunk_tokens: int) -> DataFrame:
     """Copy each set to the tasks of its cells, with its prefix tokens that the cell `leads`."""
     weight = F.least(F.greatest(F.length("tokens") / 8, F.lit(LEAST_SET_WEIGHT)), F.lit(chunk_tokens)).cast("long")
-    prefixes = sets.select("set_id", weight.alias("weight"), F.explode("prefix").alias("token"))
+    weighed = sets.select("set_id", weight.alias("weight"), "n_indexed", F.posexplode("prefix").alias("place", "token"))
+    prefixes = weighed.select("set_id", "weight", "token", (F.col("place") < F.col("n_indexed")).alias("indexes"))
+    indexes = F.col("indexes")
     leaders = (
         prefixes.groupBy("token")
-        .agg(F.min(F.xxhash64("set_id")).alias("cell"), F.count("*").alias("holders"))
-        .where(F.col("holders") > 1)
+        .agg(F.min(F.when(indexes, F.xxhash64("set_id"))).alias("cell"), F.count("*").alias("holders"))
+        .where(F.isnotnull("cell") & (F.col("holders") > 1))
         .drop("holders")
     )
     members = settle(
         lookup(prefixes, leaders, ["token"])
         .groupBy("cell", "set_id", "weight")
-        .agg(F.collect_list("token").alias("leads"))
+        .agg(F.collect_list("token").alias("leads"), F.bool_or(indexes).alias("indexes"))
     )
-    cells = members.groupBy("cell").agg(F.ceil(F.sum("weight") / chunk_tokens).alias("chunks"))
 
-    chunk, other = F.pmod(F.xxhash64("set_id", "cell"), "chunks"), F.col("other")
+    # Sets that index a token fill a cell's first chunks. The others join them if they weigh less than a chunk.
+    cells = members.groupBy("cell").agg(
+        F.ceil(F.sum(F.when(indexes, F.col("weight"))) / chunk_tokens).alias("indexing"),
+        (F.sum(F.when(~indexes, F.col("weight"))) / chunk_tokens).alias("rest"),
+    )
+    indexing, rest = F.col("indexing"), F.when(F.col("rest") > 1, F.ceil("rest")).otherwise(0)
+    is_first, draw, other = indexes | (rest == 0), F.xxhash64("set_id", "cell"), F.col("other")
+    chunk = F.when(is_first, F.pmod(draw, indexing)).otherwise(indexing + F.pmod(draw, rest))
     return (
         lookup(members, cells, ["cell"])
         .join(sets.drop("prefix"), "set_id")
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), indexing + F.when(is_first, rest).otherwise(0) - 1)))
         .select(
             F.xxhash64("cell", F.least(chunk, other), F.greatest(chunk, other)).alias("task"),
             (chunk <= other).alias("is_stored"),

@@ -14,7 +14,7 @@ class OrderedSet(NamedTuple):
     size: int
 
 
-def reaches(threshold: Fraction, overlap: np.ndarray, both_sizes: np.ndarray) -> np.ndarray:
+def _reaches(threshold: Fraction, overlap: np.ndarray, both_sizes: np.ndarray) -> np.ndarray:
     """Whether two sets with this overlap and this sum of sizes have a Jaccard similarity of at least `threshold`."""
     return (threshold.numerator + threshold.denominator) * overlap >= threshold.numerator * both_sizes
 
@@ -75,7 +75,7 @@ class PrefixTree:
             overlap, depth = before + common.sum(axis=0, dtype=np.int32), depth + len(node.edge)
             remaining = ends[alive] - np.searchsorted(places, alive * len(may_lead) + node.edge[-1], "right")
             at_best = overlap + np.minimum(remaining, node.longest - depth)
-            stays = reaches(threshold, at_best, sizes[alive] + node.smallest)
+            stays = _reaches(threshold, at_best, sizes[alive] + node.smallest)
 
             meeting = np.flatnonzero(stays & (before == 0) & (overlap > 0))
             stays[meeting] = may_lead[node.edge[common.take(meeting, axis=1).argmax(axis=0)]]
@@ -83,5 +83,5 @@ class PrefixTree:
             alive, overlap = alive[stays], overlap[stays]
             if len(alive):
                 for index, size in node.ending_here:
-                    yield index, alive[reaches(threshold, overlap, sizes[alive] + size)]
+                    yield index, alive[_reaches(threshold, overlap, sizes[alive] + size)]
                 pending += [(child, depth, alive, overlap) for child in node.children.values()]

@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from schoolmark.llm import jaccard_join
 from schoolmark.llm.jaccard_join import drop_near_duplicates, link_similar
 from schoolmark.llm.prefix_tree import OrderedSet, PrefixTree
 from tests.helpers import assert_same_rows, rows_of
@@ -63,10 +64,11 @@ def test_links_among_odd_rows(spark):
     assert_as_by_hand(spark, rows, 3, 0.9)
 
 
-def test_crowded_cells_are_chunked_without_changing_the_result(spark):
+@pytest.mark.parametrize(("width", "similarity", "chunk_tokens"), [(5, 0.8, 4000), (2, 0.7, 1000)])
+def test_crowded_cells_are_chunked_without_changing_the_result(spark, width, similarity, chunk_tokens):
     texts = drifting_copies(1, 150, 60) + drifting_copies(2, 40, 25) + drifting_copies(1, 1, 60) * 100
 
-    assert_as_by_hand(spark, list(enumerate(reversed(texts))), 5, 0.8, chunk_tokens=4000)
+    assert_as_by_hand(spark, list(enumerate(reversed(texts))), width, similarity, chunk_tokens=chunk_tokens)
 
 
 def test_twins_are_linked_with_each_other_through_a_third_or_not_at_all(spark):
@@ -85,6 +87,22 @@ def test_very_many_pages_from_one_template_cost_no_comparisons(spark):
     assert rows_of(link_similar(pages).groupBy("n_links", "component_id").count()) == [(49_999, 0, 50_000)]
 
 
+def test_extended_copies_that_resemble_only_their_original_are_dealt_out_once(spark, monkeypatch):
+    rng, original = random.Random(0), prose(1, 300).split()
+    texts = [" ".join(original)]
+    for number in range(4000):
+        edits = {rng.randrange(start, start + 140): f"edit{number}" for start in (5, 155)}
+        comment = [f"comment{number}-{at}" for at in range(14)]
+        texts.append(" ".join([*(edits.get(at, word) for at, word in enumerate(original)), *comment]))
+    deal, dealt = jaccard_join._deal_to_tasks, []
+    monkeypatch.setattr(jaccard_join, "_deal_to_tasks", lambda *arguments: dealt.append(deal(*arguments)) or dealt[0])
+
+    linked = link_similar(corpus(spark, enumerate(texts)), 3, 0.9, chunk_tokens=10_000)
+
+    assert rows_of(linked.groupBy("n_links", "component_id").count()) == [(1, 0, 4000), (4000, 0, 1)]
+    assert dealt[0].count() < 4200
+
+
 def test_one_row_of_each_group_stays(spark):
     text = prose(1, 200)
     rows = [(7, text), (3, text + " More."), (3, text + " More."), (None, text), (None, prose(2)), (None, prose(2))]
