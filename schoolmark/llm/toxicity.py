@@ -156,8 +156,10 @@ def _select_features(sample: DataFrame, training: Training) -> ToxicityModel:
     rate = (toxic + clean) / (all_toxic + all_clean)
     g_statistic = 2 * (toxic * F.log(toxic / all_toxic / rate) + F.zeroifnull(clean * F.log(clean / all_clean / rate)))
     ratio = (toxic / all_toxic) / ((clean + 0.5) / all_clean)
+    # A handful of examples cannot give much evidence for anything.
+    is_sure = g_statistic >= min(MIN_G_STATISTIC, 2 * all_toxic)
     best = (
-        counts.where((F.col("toxic_docs") > 1) & (ratio >= MIN_RATE_RATIO) & (g_statistic >= MIN_G_STATISTIC))
+        counts.where((F.col("toxic_docs") > 1) & (ratio >= MIN_RATE_RATIO) & is_sure)
         .orderBy(g_statistic.desc(), "feature")
         .limit(training.max_features)
         .select("feature", F.log(ratio).alias("weight"))

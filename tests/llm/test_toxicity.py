@@ -59,6 +59,14 @@ def test_a_bounded_sample_gives_the_same_model_every_time(spark, biased):
     assert scores(spark, first, [prose(2, 100_000) + " GROBNIK!"])[0] > 0.9
 
 
+def test_a_handful_of_examples_is_enough_for_a_plain_case(spark):
+    docs = corpus(spark, [(seed, sentence(seed, *["snerk"] * (seed < 4))) for seed in range(12)])
+
+    model = train_toxicity(docs, labels(spark, [(seed, int(seed < 4)) for seed in range(12)]))
+
+    assert [score > 0.7 for score in scores(spark, model, ["what a snerk", "what a day"])] == [True, False]
+
+
 def test_counterfactuals_swap_within_a_group():
     variants = set(counterfactuals(["no terms", "a cat or owl cats"], [("cat", "dog"), ("owl", "hen")]))
 
