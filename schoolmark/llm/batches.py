@@ -28,15 +28,19 @@ def sliced(batches: Iterable[pa.RecordBatch], column: str, size: int = SLICE_BYT
             yield batch[part]
 
 
-def map_texts(text: Column, prepare: Callable[[], Callable[[pa.Array], pa.Array]], result: pa.DataType) -> Column:
-    """Apply the function that `prepare` builds once per task to a non-null text column, a slice at a time."""
+def map_texts(
+    text: Column, prepare: Callable[[], Callable[..., pa.Array]], result: pa.DataType, *others: Column
+) -> Column:
+    """Apply the function that `prepare` builds once per task to non-null texts and any `others`, a slice at a time."""
 
-    def over_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    def over_texts(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
         function = prepare()
-        for texts in batches:
-            yield pa.concat_arrays([pa.array([], result), *(function(texts[part]) for part in slices(texts))])
+        for batch in batches:
+            columns = batch if isinstance(batch, tuple) else (batch,)
+            results = (function(*(column[part] for column in columns)) for part in slices(columns[0]))
+            yield pa.concat_arrays([pa.array([], result), *results])
 
-    return F.arrow_udf(over_texts, from_arrow_type(result))(F.make_valid_utf8(text))
+    return F.arrow_udf(over_texts, from_arrow_type(result))(F.make_valid_utf8(text), *others)
 
 
 def whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:

@@ -19,10 +19,10 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from schoolmark.llm.batches import binary_array, flat_bytes, offsets_of, sliced
+from schoolmark.llm.batches import binary_array, flat_bytes, offsets_of
+from schoolmark.llm.blocks import BLOCK_BYTES, each_block, store_blocks, unpack
 from schoolmark.llm.frames import settle
 
-BLOCK_BYTES = 4 << 20
 KEYS_PER_SHARD = 1 << 20
 MAX_FAN_OUT = 1 << 15
 MAX_MAGNITUDE = 127
@@ -51,22 +51,18 @@ def map_with_counts(
     Equal keys always get equal counts, and a count is never too low. About one key in 4,000 is counted
     together with another, because a shard tells keys apart by 32 bits.
     """
-    packed = texts.mapInArrow(_pack, "n_bytes long, packed binary")
-    blocks = settle(packed.withColumn("block", F.monotonically_increasing_id()))
-    n_bytes = blocks.agg(F.sum("n_bytes")).first()[0] or 0
+    blocks, n_bytes = store_blocks(texts, BLOCK_BYTES)
     cores = texts.sparkSession.sparkContext.defaultParallelism
     shards = max(4 * cores, math.ceil(n_bytes / bytes_per_key / KEYS_PER_SHARD))
     hops = math.ceil(math.log(shards, MAX_FAN_OUT))
     route = [round(shards ** (hop / hops)) for hop in range(1, hops + 1)]
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for block, content in zip(batch["block"].to_pylist(), batch["packed"], strict=True):
-                keys = extract(_unpack(content)["content"]).keys
-                yield _questions(block, *np.unique(keys, return_counts=True), route)
+        for block, rows in each_block(batches):
+            yield _questions(block, *np.unique(extract(rows["content"]).keys, return_counts=True), route)
 
     def finish_block(block: pa.Table, answers: pa.Table) -> pa.Table:
-        rows = _unpack(block["packed"][0])
+        rows = unpack(block["packed"][0])
         extracted = extract(rows["content"])
         return finish(rows, extracted, _by_key(answers)[np.unique(extracted.keys, return_inverse=True)[1]])
 
@@ -74,20 +70,6 @@ def map_with_counts(
     return settle(blocks.groupBy("block").cogroup(answers.groupBy("asker")).applyInArrow(finish_block, schema))
 
 
-def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    options = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
-    for rows in sliced(batches, "content", BLOCK_BYTES):
-        sink = pa.BufferOutputStream()
-        with pa.ipc.new_stream(sink, rows.schema, options=options) as writer:
-            writer.write_batch(rows)
-        n_bytes = pc.sum(pc.binary_length(rows["content"])).as_py()
-        yield pa.record_batch({"n_bytes": [n_bytes], "packed": [sink.getvalue().to_pybytes()]})
-
-
-def _unpack(packed: pa.BinaryScalar) -> pa.RecordBatch:
-    return pa.ipc.open_stream(packed.as_py(), options=pa.ipc.IpcReadOptions(use_threads=False)).read_next_batch()
-
-
 def _answers(questions: DataFrame, route: Sequence[int]) -> DataFrame:
     """Answer each question. `route` is the number of ranges of keys on this hop and on each that follows."""
 

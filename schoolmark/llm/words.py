@@ -34,8 +34,8 @@ class Words(NamedTuple):
         return np.fromiter(map(xxhash.xxh3_64_intdigest, self.vocabulary.to_numpy(False)), np.uint64)[self.ids]
 
 
-def split_words(texts: pa.Array, letter: str) -> Words:
-    """Lower-case A to Z and take the runs of `letter`, a character class that holds everything beyond ASCII."""
+def split_words(texts: pa.Array, letter: str, fold_case: bool = True) -> Words:
+    """The runs of `letter`, a character class that holds everything beyond ASCII, by default with A to Z lowered."""
     is_letter = bytes(bool(re.match(letter, chr(code))) for code in range(256))
     separators = bytes(code for code in range(256) if not is_letter[code])
     content, offsets = flat_bytes(texts)
@@ -46,7 +46,7 @@ def split_words(texts: pa.Array, letter: str) -> Words:
     continues[offsets] = False
     starts, ends = np.flatnonzero(inside[1:] > continues), np.flatnonzero(inside[:-1] > continues)
 
-    letters = np.frombuffer(content.translate(bytes(range(256)).lower(), separators), np.uint8)
+    letters = np.frombuffer(content.translate(bytes(range(256)).lower() if fold_case else None, separators), np.uint8)
     encoded = binary_array(letters, offsets_of(ends - starts)).dictionary_encode()
     return Words(encoded.dictionary, encoded.indices.to_numpy(), np.searchsorted(starts, offsets))
 
@@ -64,3 +64,11 @@ def shingle_hashes(word_hashes: np.ndarray, width: int) -> np.ndarray:
     for step in range(1, width):
         hashes = scramble(hashes) + word_hashes[step : step + count]
     return hashes
+
+
+def window_hashes(word_hashes: np.ndarray, width: int) -> np.ndarray:
+    """Another such hash for long runs, each made from those of its two halves."""
+    if width == 1:
+        return word_hashes
+    halves, step = window_hashes(word_hashes, width - width // 2), width // 2
+    return scramble(scramble(halves[:-step]) + halves[step:])
