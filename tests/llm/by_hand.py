@@ -1,5 +1,6 @@
 """The operators' definitions, computed the slow and obvious way on lists of texts."""
 
+import hashlib
 import re
 import string
 from collections import Counter, defaultdict
@@ -109,3 +110,31 @@ def signature_spans(text: str | None) -> list[tuple[str, int, int]]:
         if len(match[group]) >= length
     ]
     return sorted(spans, key=lambda span: span[1])
+
+
+def seen_before(texts: Iterable[str | None], width: int) -> list[tuple[list, list[str]]]:
+    """For texts in order of precedence: the runs of words in windows that start earlier too, and the other words."""
+    seen, found = set(), []
+    for text in texts:
+        words, removed = tuple(spaced_words(text)), set()
+        for start, window in enumerate(windows(words, width)):
+            if window in seen:
+                removed.update(range(start, start + width))
+            seen.add(window)
+        found.append((runs(removed), [word for place, word in enumerate(words) if place not in removed]))
+    return found
+
+
+def infilled(doc_id: int | None, text: str | None, unit: str, seed: int, percent: int) -> tuple:
+    """The number of units, the form, the lengths of prefix and middle, and the output."""
+    text = text or ""
+    units = re.findall(r"[^\n]*\n|[^\n]+", text) if unit == "line" else list(text)
+    hashed = hashlib.sha256(f"{seed}:{'' if doc_id is None else doc_id}".encode()).hexdigest()
+    *draws, chosen, order = (int(hashed[at : at + 8], 16) for at in range(0, 32, 8))
+    if not text or re.search("<[PSM]>", text) or chosen % 100 >= percent:
+        return len(units), "plain", None, None, text
+    first, second = sorted(draw % (len(units) + 1) for draw in draws)
+    prefix, middle, suffix = map("".join, (units[:first], units[first:second], units[second:]))
+    if order % 100 < 50:
+        return len(units), "spm", len(prefix), len(middle), f"<S>{suffix}<P>{prefix}<M>{middle}"
+    return len(units), "psm", len(prefix), len(middle), f"<P>{prefix}<S>{suffix}<M>{middle}"
