@@ -1,7 +1,7 @@
 """A report per operator, as one call: `query(spark, folder)`, where `folder` holds the inputs as Parquet.
 
-Each runs its operator over all of `documents` and returns a row per document, with digests in place of long
-texts and lists. To get those, or to choose other parameters, call the operator itself.
+Each runs its operator over all of `documents` or `embeddings` and reports on every row, with digests in place of
+long texts and lists. To get those, or to choose other parameters, call the operator itself.
 """
 
 import os
@@ -9,8 +9,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from schoolmark.llm.columns import covered, whole_text
+from schoolmark.llm.columns import covered, whole_text, words_of
 from schoolmark.llm.decontamination import find_contamination
+from schoolmark.llm.fill_in_middle import Infilling, rearrange, restore
 from schoolmark.llm.jaccard_join import link_similar
 from schoolmark.llm.language import build_dictionaries, identify_language
 from schoolmark.llm.license_rules import Rule
@@ -18,8 +19,10 @@ from schoolmark.llm.licenses import scan_licenses
 from schoolmark.llm.mixing import Recipe, cyclic_weights, mix_sources
 from schoolmark.llm.quality import MEASURES, assess_quality
 from schoolmark.llm.secret_scan import scan_secrets
+from schoolmark.llm.substring_dedup import remove_seen_passages
 from schoolmark.llm.suffix_dedup import remove_repeats
 from schoolmark.llm.toxicity import score_toxicity, train_toxicity
+from schoolmark.llm.whitening import Whitening, fit_whitening, identity_error, whiten
 
 # Phrases of which the license report counts every place, whatever else is detected there.
 BASE_LICENSE_PHRASES = (
@@ -29,6 +32,9 @@ BASE_LICENSE_PHRASES = (
 )
 STANDARD_MIX = Recipe(cyclic_weights([1, 2, 3]), max_repeats=3)
 TOXIC_FROM = 0.7
+LINE_INFILLING = Infilling(unit="line", seed=7, percent=100, suffix_first_percent=50)
+# Embeddings are reported on a grid of so many steps per unit, shifted so far from zero.
+GRID_STEPS, GRID_SHIFT = 64, 1_000_000
 
 
 def read_table(spark: SparkSession, folder: str, name: str = "documents") -> DataFrame:
@@ -138,6 +144,71 @@ def contamination_report(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def whitening_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Whiten the embeddings, rounded down to a grid of integers, and list each along its first 32 components.
+
+    Vectors that cannot be whitened have no rows. An entry too large for the grid counts as infinite.
+    """
+
+    def on_grid(entry: Column) -> Column:
+        return F.when(F.abs(entry) < 2.0**62 / GRID_STEPS, F.floor(entry * GRID_STEPS) + GRID_SHIFT)
+
+    grid = F.transform(F.col("embedding").cast("array<double>"), on_grid).alias("embedding")
+    vectors = read_table(spark, folder, "embeddings").select("vec_id", grid)
+    whitening = fit_whitening(vectors, n_components=32)
+    return (
+        whiten(vectors, whitening)
+        .select("vec_id", _exact_deviation(F.col("embedding"), whitening).alias("deviation"), "whitened")
+        .select("vec_id", "deviation", F.posexplode("whitened").alias("place", "whitened"))
+        .select(
+            "vec_id",
+            (F.col("place") + 1).alias("component"),
+            F.lit(whitening.n).cast("long").alias("n"),
+            "deviation",
+            "whitened",
+            F.get(F.lit(whitening.explained), "place").alias("explained"),
+            F.lit(identity_error(vectors, whitening)).alias("identity_error"),
+        )
+    )
+
+
+def seen_passage_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Say how many words each document loses to twenty-word windows that occur earlier, and digest the rest."""
+    cleaned = remove_seen_passages(read_table(spark, folder), window_words=20).select(
+        "doc_id", covered(F.col("removed")).alias("n_removed"), words_of(F.col("kept_text")).alias("kept")
+    )
+    n_words = (F.size("kept") + F.col("n_removed")).alias("n_words")
+    return cleaned.select("doc_id", n_words, "n_removed", F.sha2(F.array_join("kept", " "), 256).alias("kept_sha256"))
+
+
+def infilling_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Move a random run of each document's lines to its end, and digest the output and the text rebuilt from it."""
+    restored = restore(F.col("output"), F.col("form"), LINE_INFILLING)
+    return rearrange(read_table(spark, folder), LINE_INFILLING).select(
+        "doc_id",
+        F.col("n_units").alias("n"),
+        "form",
+        "prefix_chars",
+        "middle_chars",
+        F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(restored, 256).alias("restored_sha256"),
+    )
+
+
+def _exact_deviation(vector: Column, whitening: Whitening) -> Column:
+    """An integer vector's squared distance from the mean, times n squared to keep it whole; null beyond a long."""
+    origin, excess = (F.lit(part.astype("int64")) for part in (whitening.origin, whitening.excess))
+
+    def from_mean(entry: Column, i: Column) -> Column:
+        scaled = F.try_multiply(F.try_subtract(entry, F.get(origin, i)), F.lit(whitening.n))
+        return F.try_subtract(scaled, F.get(excess, i))
+
+    def add_square(so_far: Column, distance: Column) -> Column:
+        return F.try_add(so_far, F.try_multiply(distance, distance))
+
+    return F.aggregate(F.transform(vector, from_mean), F.lit(0).cast("long"), add_square)
+
+
 def _fold(folds: int) -> Column:
     """A document's fold by its id. A null id is in fold 0."""
     return F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit(""))) % folds

@@ -6,12 +6,13 @@ import zlib
 from collections import Counter
 from pathlib import Path
 
+import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
 from schoolmark.llm import queries
-from tests.helpers import assert_same_rows, rows_of
+from tests.helpers import assert_same_rows, frame, rows_of
 from tests.llm import by_hand
 from tests.llm.corpora import corpus, odd_rows, prose
 
@@ -128,8 +129,57 @@ def test_contamination_report(spark, medium, sample, texts):
     assert_same_rows(queries.contamination_report(spark, medium), expected)
 
 
+def test_whitening_report(spark, sample, tmp_path):
+    vectors = sample("embeddings", "vec_id", "embedding")
+    spoilt = [None, [], [1.0], *([0.0] * 63 + [entry] for entry in (None, float("nan"), float("-inf"), 3e38))]
+    rows = [*vectors.items(), *((-1, vector) for vector in spoilt)]
+    frame(spark, "vec_id long, embedding array<float>", rows).write.parquet(str(tmp_path / "embeddings.parquet"))
+    grid = np.floor(64 * np.array([vectors[key] for key in sorted(vectors)])).astype(int) + 1_000_000
+    variances, components = (part[..., ::-1] for part in np.linalg.eigh(np.cov(grid.T, bias=True)))
+    whitened = (grid - grid.mean(axis=0)) @ components[:, :32] / np.sqrt(variances[:32])
+
+    report = queries.whitening_report(spark, str(tmp_path)).orderBy("vec_id", "component").toArrow()
+
+    found = {name: report[name].to_numpy().reshape(len(grid), 32) for name in report.column_names}
+    assert (found["vec_id"].T == sorted(vectors)).all() and (found["component"] == np.arange(1, 33)).all()
+    assert (found["n"] == len(grid)).all() and (found["identity_error"] < 1e-12).all()
+    assert (found["deviation"].T == np.square(len(grid) * grid - grid.sum(axis=0)).sum(axis=1)).all()
+    assert np.allclose(found["whitened"] * np.sign(found["whitened"][0] * whitened[0]), whitened, rtol=0, atol=1e-9)
+    assert np.allclose(found["explained"], variances[:32] / variances.sum(), rtol=1e-12, atol=0)
+
+
+@pytest.mark.parametrize("rows", [[], [(1, None)], [(1, [1.0, 2.0]), (2, [1.0, 2.0])]])
+def test_nothing_to_whiten_gives_an_empty_report(spark, tmp_path, rows):
+    frame(spark, "vec_id long, embedding array<float>", rows).write.parquet(str(tmp_path / "embeddings.parquet"))
+
+    assert queries.whitening_report(spark, str(tmp_path)).collect() == []
+
+
+def test_seen_passage_report(spark, medium, texts):
+    found = zip(sorted(texts), by_hand.seen_before((texts[key] for key in sorted(texts)), 20), strict=True)
+    sizes = {doc_id: len(by_hand.spaced_words(text)) for doc_id, text in texts.items()}
+    expected = [(key, sizes[key], sizes[key] - len(kept), sha256([" ".join(kept)])) for key, (_, kept) in found]
+
+    assert_same_rows(queries.seen_passage_report(spark, medium), expected)
+
+
+def test_infilling_report(spark, medium, texts):
+    expected = []
+    for doc_id, text in texts.items():
+        *measures, output = by_hand.infilled(doc_id, text, "line", seed=7, percent=100)
+        expected.append((doc_id, *measures, sha256([output]), sha256([text])))
+
+    assert_same_rows(queries.infilling_report(spark, medium), expected)
+
+
 @pytest.mark.parametrize(
-    ("report", "python_steps"), [(queries.quality_report, 0), (queries.license_report, 0), (queries.secret_report, 1)]
+    ("report", "python_steps"),
+    [
+        (queries.quality_report, 0),
+        (queries.license_report, 0),
+        (queries.secret_report, 1),
+        (queries.infilling_report, 1),
+    ],
 )
 def test_row_by_row_reports_read_two_columns_once_and_shuffle_nothing(spark, small, capsys, report, python_steps):
     report(spark, small).explain()
