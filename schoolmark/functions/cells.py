@@ -28,13 +28,13 @@ WHITE_SPACE = "\t\n\v\f\r " + "".join(
 # Its quantifiers are possessive, which keeps the match linear on long remarks.
 _PADDING = r"\p{IsWhite_Space}*+"
 _DECIMAL = r"[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+"
-_NUMBER_PATTERN = rf"\A{_PADDING}{_DECIMAL}{_PADDING}\z"
+NUMBER_PATTERN = rf"\A{_PADDING}({_DECIMAL}){_PADDING}\z"
 
 
 @accepts_name
 def read_number(text: Column) -> Column:
     """The finite ASCII decimal in a text, ignoring white space around it."""
-    return finite(F.when(text.rlike(_NUMBER_PATTERN), F.btrim(text, F.lit(WHITE_SPACE)).cast("double")))
+    return finite(F.when(text.rlike(NUMBER_PATTERN), F.btrim(text, F.lit(WHITE_SPACE)).cast("double")))
 
 
 @accepts_name

@@ -13,8 +13,9 @@ from schoolmark import labels
 from schoolmark.functions.columns import accepts_name
 
 TIER_RANKS = {tier: rank for rank, tier in enumerate(labels.TIERS, start=1)}
-_TIER_NAMES = {tier: tier for tier in labels.TIERS}
-_TIER_LABELS = _TIER_NAMES | {"Insufficient": "Insufficient Data"}
+NULLABLE_RANKS = TIER_RANKS | {"Insufficient": 0}
+TIER_NAMES = {tier: tier for tier in labels.TIERS}
+TIER_LABELS = TIER_NAMES | {"Insufficient": "Insufficient Data"}
 
 # Buckets in the order in which charts stack them.
 DISPLAY_ORDER = (*reversed(labels.TIERS), labels.UNTIERED)
@@ -29,22 +30,26 @@ COUNT_COLUMNS = {
 }
 
 
+def mention_pattern(phrase: str) -> str:
+    return rf"(?i)\Q{phrase}\E"
+
+
 @accepts_name
 def mentions(rating: Column, phrase: str) -> Column:
     """Whether the rating contains the phrase, ignoring ASCII case only."""
-    return rating.rlike(rf"(?i)\Q{phrase}\E")
+    return rating.rlike(mention_pattern(phrase))
 
 
 @accepts_name
 def tier_label(rating: Column) -> Column:
     """The tier, else 'Insufficient Data' if the rating says so, else 'Other'."""
-    return _first_mention(rating, _TIER_LABELS).otherwise("Other")
+    return _first_mention(rating, TIER_LABELS).otherwise("Other")
 
 
 @accepts_name
 def accreditation_class(rating: Column) -> Column:
     """The tier label, except that an 'Other' rating which begins by naming an accreditation gets that name."""
-    classes = _first_mention(rating, _TIER_LABELS)
+    classes = _first_mention(rating, TIER_LABELS)
     for name in labels.ACCREDITED:
         classes = classes.when(rating.rlike(rf"(?i)\A *\Q{name}\E"), name)
     return classes.otherwise("Other")
@@ -53,7 +58,7 @@ def accreditation_class(rating: Column) -> Column:
 @accepts_name
 def tier_bucket(rating: Column) -> Column:
     """The tier, with all other ratings in one bucket."""
-    return _first_mention(rating, _TIER_NAMES).otherwise(labels.UNTIERED)
+    return _first_mention(rating, TIER_NAMES).otherwise(labels.UNTIERED)
 
 
 @accepts_name
@@ -65,7 +70,7 @@ def tier_rank(rating: Column) -> Column:
 @accepts_name
 def tier_rank_nullable(rating: Column) -> Column:
     """The tier's rank, else 0 for insufficient data, else null."""
-    return _first_mention(rating, TIER_RANKS | {"Insufficient": 0})
+    return _first_mention(rating, NULLABLE_RANKS)
 
 
 @accepts_name

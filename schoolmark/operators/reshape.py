@@ -31,7 +31,7 @@ def one_row_each(records: Iterable[Mapping[str, object]]) -> Column:
 def unpivot_by_pattern(wide: DataFrame, ids: Sequence[str], pattern: str, name: str, value: str) -> DataFrame:
     """One row per non-null cell, as text, of the columns whose names start with a match of `pattern`."""
     matching = [column for column in wide.columns if re.match(pattern, column)]
-    cells = [{name: column, value: _literal_column(column).cast("string")} for column in matching]
+    cells = [{name: column, value: literal_column(column).cast("string")} for column in matching]
     no_cell = {name: "", value: F.lit(None).cast("string")}
     return wide.select(*ids, one_row_each(cells or [no_cell])).where(F.col(value).isNotNull())
 
@@ -60,6 +60,10 @@ def table_sizes(tables: Mapping[str, DataFrame], name: str) -> DataFrame:
     )
 
 
-def _literal_column(name: str) -> Column:
+def quoted(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
+def literal_column(name: str) -> Column:
     """The column of that name, even if the name holds dots or backticks."""
-    return F.col("`" + name.replace("`", "``") + "`")
+    return F.col(quoted(name))

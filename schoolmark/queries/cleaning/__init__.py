@@ -1,9 +1,11 @@
-"""The raw sheets' cells as numbers, row for row."""
+"""The raw sheets' cells as numbers, row for row, and what becomes of each column."""
 
 from pyspark.sql import DataFrame, SparkSession
 
+from schoolmark.functions.sql import publish_functions
 from schoolmark.operators.cleaning import clean_number, clean_percent, rescale_fraction
 from schoolmark.operators.dedup import ROW_ORDER
+from schoolmark.plans.cell_audit import audit_sheets
 from schoolmark.rules import DEFAULT_RULES, Rules
 from schoolmark.sources import layouts
 from schoolmark.sources.inputs import InputFolder
@@ -26,3 +28,9 @@ def rescale_history_scores(spark: SparkSession, folder: str, rules: Rules = DEFA
     names = {layouts.score_column(year): f"score_{year}" for year in rules.scored_years}
     scores = InputFolder(spark, folder, rules).school_ratings.select(ROW_ORDER, *names)
     return rescale_fraction(scores, names).withColumnsRenamed(names)
+
+
+def sql_cell_audit(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Publish the rules for SQL, and count with them the cells of each column that are read, rescaled or lost."""
+    publish_functions(spark, rules)
+    return audit_sheets(spark, InputFolder(spark, folder, rules), rules)

@@ -34,6 +34,7 @@ SUBGROUP_SCORES = "subgroup_scores"
 # How a final-rating column starts, in a table and in a workbook. The group is the academic year.
 RATING_COLUMN_PATTERN = r"^y(20[0-9]{2})_final_rating"
 RATING_HEADER_PATTERN = r"^(20[0-9]{2})_FINAL_RATING"
+RATING_HEADER_GLOB = "20[0-9][0-9]_FINAL_RATING*"
 
 DEMOGRAPHICS = ("pct_frl", "pct_minority", "pct_el", "pct_iep")
 DETAIL_PERCENT_CELLS = (
@@ -98,6 +99,11 @@ def detail_number_cells(year: int) -> tuple[str, ...]:
     return ("ach_n_valid", "ach_mean_ss", "gro_n_valid", "gro_median_sgp", enrollment_column(year))
 
 
+def totals_number_cells(year: int) -> tuple[str, ...]:
+    fractions = (f"{column}_{year}" for column in DEMOGRAPHICS)
+    return ("pts_earn_weighted", "pts_elig_weighted", enrollment_column(year), *fractions)
+
+
 def header_of(column: str) -> str:
     """A column's workbook header: 'PCT_FRL.2024' for pct_frl_2024, '2023_…' for y2023_…."""
     return re.sub(r"_(?=\d{4}$)", ".", re.sub(r"^y(?=\d{4}_)", "", column)).upper()
@@ -121,8 +127,7 @@ def sheet_layouts(rules: Rules) -> dict[str, SheetLayout]:
         TOTALS: SheetLayout(
             _labelled("dist_number", "sch_number", "subindicator")
             | _typed(CELL_TYPE, "pct_pts_earn", "pct_pts_earn_weighted")
-            | _typed(StringType(), "pts_earn_weighted", "pts_elig_weighted", enrollment_column(rules.year))
-            | _typed(StringType(), *[f"{column}_{rules.year}" for column in DEMOGRAPHICS]),
+            | _typed(StringType(), *totals_number_cells(rules.year)),
             sheet_name="INDICATOR_TTLS_ALL_LEVELS",
         ),
         SCHOOL_RATINGS: SheetLayout(

@@ -4,8 +4,11 @@ from pathlib import Path
 import pytest
 from hypothesis import HealthCheck, settings
 
+from schoolmark.jobs.ingest import load_star
 from schoolmark.session import build_session
+from schoolmark.sources.inputs import InputFolder
 from schoolmark.sources.warehouse import Warehouse
+from tests.hostile import write_hostile_inputs
 
 # Every example runs Spark jobs, so there are few of them, each with many rows.
 settings.register_profile(
@@ -68,6 +71,19 @@ def medium(data_root):
     return str(data_root / "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def hostile(tmp_path_factory):
+    return write_hostile_inputs(tmp_path_factory.mktemp("hostile"), seed=1)
+
+
+@pytest.fixture(scope="session")
+def loaded(spark, hostile, tmp_path_factory):
+    """A warehouse after one ordinary load of the hostile inputs. Tests must leave its tables as they are."""
+    target = Warehouse(spark, str(tmp_path_factory.mktemp("loaded") / "it's 100% full"))
+    load_star(InputFolder(spark, hostile), target)
+    return target
+
+
 @pytest.fixture
 def warehouse(spark, tmp_path):
     return Warehouse(spark, str(tmp_path / "warehouse"))
@@ -89,3 +105,14 @@ def configure(spark):
             spark.conf.unset(key)
         else:
             spark.conf.set(key, value)
+
+
+@pytest.fixture
+def plan_of(capsys, configure):
+    configure({"spark.sql.maxMetadataStringLength": 10_000})
+
+    def explain(rows):
+        rows.explain()
+        return capsys.readouterr().out
+
+    return explain

@@ -10,12 +10,17 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from schoolmark import DEFAULT_RULES, Rules
+from schoolmark.queries.support import sql_definition
 from schoolmark.sources.layouts import input_layouts
 
+NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": -1}
+NO_COALESCING = {"spark.sql.adaptive.coalescePartitions.enabled": False}
+
 
 def frame(spark: SparkSession, schema: str, rows: Iterable[Sequence]) -> DataFrame:
     """A DataFrame of literal rows, passed as Arrow so that using it starts no Python workers."""
@@ -59,6 +64,21 @@ def duck(folder: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def defined(folder: str, name: str) -> list[tuple]:
+    """The rows that a SQL definition gives on the folder's inputs."""
+    return duck(folder).execute(sql_definition(name)).fetchall()
+
+
+def data_files(folder: str) -> set[Path]:
+    return set(Path(folder).rglob("part-*"))
+
+
+def largest_share(rows: DataFrame) -> float:
+    """The share of the rows that the busiest task of the last stage produces."""
+    sizes = [size for _, size in rows.select(F.spark_partition_id().alias("task")).groupBy("task").count().collect()]
+    return max(sizes) / sum(sizes)
+
+
 def clip_by_hand(values: Sequence[float], limit: float = 3) -> list[tuple]:
     """Sigma clipping on one machine: the pass that removes each value, and its final z-score."""
     remaining, removed = list(values), {}
