@@ -1,17 +1,18 @@
 """Streams over the yearly history, in which a late row revises results that were already stored.
 
-Spark's state store holds each school's winning row per year, and a batch emits only what it changed. Its cost
-therefore follows its own size, not that of the stored result.
+Streaming aggregates hold each school's winning row per year in Spark's state store, and a batch emits only what it
+changed. No Python runs on the executors, and no key's state grows with its rows. Beside its own rows a batch reads only
+a table of rare exceptions, never the stored result of every school.
+
+In a stream, the current timestamp is that of the batch and stays the same if the batch is repeated. Rows carry it to
+tell when they arrived, which presumes that the clock does not run backwards from one batch to the next.
 """
 
-from collections.abc import Iterator
 from functools import cached_property
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from schoolmark.functions.numeric import finite
 from schoolmark.functions.tiers import tier_bucket
@@ -23,12 +24,16 @@ from schoolmark.sources import layouts
 from schoolmark.streaming.job import StreamJob
 from schoolmark.streaming.live_table import LiveTable
 
-# A school's state has one slot for each of so many years from the first rated one. Of other years it keeps all rows.
+# A school's state has one slot for each of so many years from the first rated one. Other years are strays.
 YEAR_SLOTS = 16
 
 
 class TierDistributionStream(StreamJob):
-    """The number of schools per year and tier. A rating that displaces another moves one count."""
+    """The number of schools per year and tier. A rating that displaces another moves one count.
+
+    An aggregate forgets the rating that it has just replaced, so the state also keeps each key's opening rating: the
+    one that counted after the key's first batch. That is the one to retract, unless `revisions` has a later one.
+    """
 
     source = layouts.SCHOOL_RATINGS
 
@@ -37,22 +42,53 @@ class TierDistributionStream(StreamJob):
         schema = "academic_year int, tier string, n bigint"
         return LiveTable(self.spark, self.path("counts"), schema, ["academic_year", "tier"])
 
+    @cached_property
+    def revisions(self) -> LiveTable:
+        """The school years that a late rating has moved out of the tier in which they were first counted."""
+        schema = "school_code string, district_code string, academic_year int, opening_tier string, tier string"
+        return LiveTable(self.spark, self.path("revisions"), schema, SCHOOL_YEAR)
+
     def writer(self, rows: DataFrame) -> DataStreamWriter:
-        ratings = drop_missing(unpivot_school_ratings(rows, self.rules), SCHOOL_YEAR)
-        moves = _count_moves(ratings.select(*SCHOOL_YEAR, ROW_ORDER, tier_bucket("final_rating").alias("tier")))
-        return moves.writeStream.outputMode("update").foreachBatch(self.apply_batch)
+        counted, opening = F.col("counted"), F.col("opening")
+        changes = (
+            drop_missing(unpivot_school_ratings(rows, self.rules), SCHOOL_YEAR)
+            .withColumns({"tier": tier_bucket("final_rating"), "arrived": F.current_timestamp()})
+            .groupBy(*SCHOOL_YEAR)
+            .agg(
+                F.min(F.struct(ROW_ORDER, "arrived", "tier")).alias("counted"),
+                F.min(F.struct("arrived", ROW_ORDER, "tier")).alias("opening"),
+            )
+            .where(counted["arrived"] == F.current_timestamp())
+            .withColumn("opening_tier", F.when(opening["arrived"] < counted["arrived"], opening["tier"]))
+            .select(*SCHOOL_YEAR, "opening_tier", "counted.tier")
+        )
+        return changes.writeStream.outputMode("update").foreachBatch(self.apply_batch)
 
     def result(self) -> DataFrame:
         return self.counts.read()
 
-    def apply_batch(self, moves: DataFrame, batch_id: int) -> None:
-        """Counts are read as of the batch before, so repeating a batch is harmless."""
-        counts = self.counts.read(batch_id - 1).union(moves).groupBy("academic_year", "tier").agg(F.sum("n").alias("n"))
+    def apply_batch(self, changes: DataFrame, batch_id: int) -> None:
+        """Both tables are read as of the batch before, so repeating a batch is harmless."""
+        changes = self.spooled(changes)
+        late = drop_missing(changes, ["opening_tier"])
+        self.revisions.upsert(late, batch_id, remove=F.col("tier") == F.col("opening_tier"))
+
+        displaced = late.drop("tier").join(self.revisions.read(batch_id - 1), [*SCHOOL_YEAR, "opening_tier"], "left")
+        counts = (
+            self.counts.read(batch_id - 1)
+            .union(changes.select("academic_year", "tier", F.lit(1)))
+            .union(displaced.select("academic_year", F.coalesce("tier", "opening_tier"), F.lit(-1)))
+            .groupBy("academic_year", "tier")
+            .agg(F.sum("n").alias("n"))
+        )
         self.counts.upsert(counts, batch_id, remove=F.col("n") == 0)
 
 
 class AchievementChangeStream(StreamJob):
-    """Each school's change in achievement since its previous year. A late year also revises the next one."""
+    """Each school's change in achievement since its previous year. A late year also revises the next one.
+
+    A stray year has a row of state to itself, and meets the school's other years through the table `strays`.
+    """
 
     source = layouts.SCHOOL_INDICATORS
     columns = [ROW_ORDER, "school_code", "district_code", "academic_year", "achievement_pts"]
@@ -62,68 +98,44 @@ class AchievementChangeStream(StreamJob):
         schema = "school_code string, academic_year int, achievement_pts double, prior_year int, yoy_change double"
         return LiveTable(self.spark, self.path("changes"), schema, CONSTRAINTS[self.source].key)
 
+    @cached_property
+    def strays(self) -> LiveTable:
+        schema = "school_code string, academic_year int, row_order bigint, score double, arrived timestamp"
+        return LiveTable(self.spark, self.path("strays"), schema, CONSTRAINTS[self.source].key)
+
     def writer(self, rows: DataFrame) -> DataStreamWriter:
         year, slots = F.col("academic_year"), [self.rules.first_rated_year + slot for slot in range(YEAR_SLOTS)]
-        # In a stream, the current timestamp is that of the batch, and stays the same if the batch is repeated.
-        row = F.struct(year, ROW_ORDER, finite("achievement_pts").alias("score"), F.current_timestamp().alias("batch"))
-        latest = F.array_compact(F.array(*(F.max(F.when(year == slot, F.col("row"))) for slot in slots)))
-        strays = F.collect_list(F.when(~year.isin(slots), F.col("row")))
-        schools = (
+        score, arrived = finite("achievement_pts").alias("score"), F.current_timestamp().alias("arrived")
+        latest = [F.max(F.when(year == slot, F.col("row"))) for slot in [*slots, F.col("stray")]]
+        groups = (
             drop_missing(rows, CONSTRAINTS[self.source].required)
-            .withColumn("row", row)
-            .groupBy("school_code")
-            .agg(F.sort_array(F.concat(latest, strays)).alias("rows"))
+            .withColumn("row", F.struct(year, ROW_ORDER, score, arrived))
+            # A stray also visits the school's slots, where it changes nothing, so that the batch emits them.
+            .withColumn("stray", F.explode(F.array_distinct(F.array(F.lit(None), F.when(~year.isin(slots), year)))))
+            .groupBy("school_code", "stray")
+            .agg(F.array_compact(F.array(*latest)).alias("years"))
+            .withColumn("now", F.current_timestamp())
         )
-        revised = schools.select("school_code", _last_per_year(F.col("rows")).alias("years")).select(
-            "school_code", F.inline(_revisions(F.col("years")))
-        )
-        return revised.writeStream.outputMode("update").foreachBatch(self.table.upsert)
+        return groups.writeStream.outputMode("update").foreachBatch(self.apply_batch)
 
     def result(self) -> DataFrame:
         return self.table.read()
 
+    def apply_batch(self, groups: DataFrame, batch_id: int) -> None:
+        groups = self.spooled(groups)
+        self.strays.upsert(drop_missing(groups, ["stray"]).select("school_code", F.inline("years")), batch_id)
 
-def _count_moves(ratings: DataFrame) -> DataFrame:
-    """For each rating that counts from now on, `n` is 1 for its tier, and -1 for any tier that it displaces.
-
-    An aggregate cannot tell what it held before a batch, so this state is kept by hand.
-    """
-
-    def thin(chunks: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        """Shrink a school that is repeated very often before it is shuffled."""
-        for chunk in chunks:
-            yield chunk.sort_values(ROW_ORDER).drop_duplicates(list(SCHOOL_YEAR))
-
-    def update(_: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        counted, moves = {row[0]: row for row in zip(*state.get, strict=True)} if state.exists else {}, []
-        for chunk in chunks:
-            for row in zip(*(chunk[name].tolist() for name in ("academic_year", ROW_ORDER, "tier")), strict=True):
-                year, _, tier = row
-                if (displaced := counted.get(year)) is None or row < displaced:
-                    moves += [(year, tier, 1), (year, displaced[2], -1)] if displaced else [(year, tier, 1)]
-                    counted[year] = row
-        if moves:
-            state.update(tuple(map(list, zip(*counted.values(), strict=True))))
-            yield pd.DataFrame(moves, columns=["academic_year", "tier", "n"])
-
-    return (
-        ratings.mapInPandas(thin, ratings.schema.toNullable())
-        .groupBy("school_code", "district_code")
-        .applyInPandasWithState(
-            update,
-            "academic_year int, tier string, n bigint",
-            "years array<int>, positions array<bigint>, tiers array<string>",
-            "update",
-            GroupStateTimeout.NoTimeout,
+        stray_years = F.collect_list(F.struct(*self.strays.columns[1:])).alias("strays")
+        revised = (
+            groups.where(F.isnull("stray"))
+            .join(self.strays.read(batch_id).groupBy("school_code").agg(stray_years), "school_code", "left")
+            .withColumn("years", F.sort_array(F.concat("years", F.coalesce("strays", F.array()))))
+            .select("school_code", F.inline(_revisions(F.col("years"), F.col("now"))))
         )
-    )
-
-
-def _last_per_year(rows: Column) -> Column:
-    return F.filter(rows, lambda row, i: ~row["academic_year"].eqNullSafe(F.get(rows, i + 1)["academic_year"]))
+        self.table.upsert(revised, batch_id)
 
 
-def _revisions(years: Column) -> Column:
+def _revisions(years: Column, now: Column) -> Column:
     """The changes of a school's years that this batch brought or corrected, and of those that follow one."""
 
     def revision(row: Column, i: Column) -> Column:
@@ -134,6 +146,6 @@ def _revisions(years: Column) -> Column:
             prior["academic_year"].alias("prior_year"),
             (row["score"] - prior["score"]).alias("yoy_change"),
         )
-        return F.when(F.current_timestamp().isin(row["batch"], prior["batch"]), change)
+        return F.when(now.isin(row["arrived"], prior["arrived"]), change)
 
     return F.array_compact(F.transform(years, revision))

@@ -63,6 +63,11 @@ class StreamJob(ABC):
                 writer.start().awaitTermination()
         return self.result()
 
+    def spooled(self, batch: DataFrame) -> DataFrame:
+        """Compute a batch once, in place of the one before, so that using it twice does not update the state twice."""
+        batch.write.mode("overwrite").parquet(self.path("spool"))
+        return self.spark.read.schema(batch.schema).parquet(self.path("spool"))
+
     def path(self, name: str) -> str:
         return os.path.join(self.folder, name)
 

@@ -2,6 +2,7 @@
 
 import itertools
 import os
+import re
 import time
 from datetime import UTC, date, datetime, timedelta
 from pathlib import Path
@@ -17,7 +18,7 @@ from schoolmark.streaming.history import AchievementChangeStream, TierDistributi
 from schoolmark.streaming.indicators import DistrictTotalsStream, EquityAlertStream, PerformanceStream
 from schoolmark.streaming.intake import WorkbookIntakeStream
 from schoolmark.streaming.live_table import LiveTable
-from tests.helpers import assert_same_rows, cell, frame, input_table, rows_of
+from tests.helpers import assert_same_rows, cell, defined, frame, input_table, rows_of
 from tests.workbook_builder import workbook
 
 
@@ -85,7 +86,7 @@ def test_a_late_row_withdraws_an_alert(follow):
 
 
 def test_a_late_rating_displaces_the_one_counted(follow):
-    _, deliver = follow(TierDistributionStream)
+    job, deliver = follow(TierDistributionStream)
 
     def rated(position, rating):
         return {"row_order": position, "school_number": "s", "district_number": "d", "y2024_final_rating": rating}
@@ -93,6 +94,28 @@ def test_a_late_rating_displaces_the_one_counted(follow):
     assert deliver(rated(5, "Turnaround"), rated(6, "Turnaround")) == [(2024, "Turnaround", 1)]
     assert deliver(rated(9, "Improvement"), rated(1, None)) == [(2024, "Turnaround", 1)]
     assert deliver(rated(2, "Performance")) == [(2024, "Performance", 1)]
+    assert rows_of(job.revisions.read()) == [("s", "d", 2024, "Turnaround", "Performance")]
+    assert deliver(rated(0, "Improvement"), rated(-1, "Turnaround Plan")) == [(2024, "Turnaround", 1)]
+    assert rows_of(job.revisions.read()) == []
+    assert deliver(rated(-2, "-")) == [(2024, "Other/Insufficient", 1)]
+
+
+@pytest.mark.parametrize("job_type", [TierDistributionStream, AchievementChangeStream])
+def test_state_is_native_and_does_not_grow_with_the_rows_of_a_key(spark, tmp_path, capsys, job_type):
+    job = job_type(spark, str(tmp_path / "inbox"), str(tmp_path / "job"))
+    rated = {"school_number": "s", "district_number": "d", "y2024_final_rating": "Turnaround"}
+    stray = {"school_code": "s", "district_code": "d", "academic_year": 1990}
+    Path(job.inbox).mkdir()
+    rows = [rated if job_type is TierDistributionStream else stray] * 10_000
+    pq.write_table(input_table(job.source, rows), Path(job.inbox, "rows.parquet"))
+
+    query = job.start()
+    query.awaitTermination()
+    query.explain()
+
+    plan = capsys.readouterr().out
+    assert "StateStoreSave" in plan and not re.search("Python|Pandas|Arrow", plan)
+    assert len(str(spark.read.format("statestore").load(job.path("checkpoint")).collect())) < 2000
 
 
 def test_a_late_year_revises_the_next_one(follow):
@@ -113,10 +136,10 @@ def test_a_late_year_revises_the_next_one(follow):
 
 
 def test_a_batch_never_reads_a_stored_row_per_school(spark, small, monkeypatch):
-    log, tables_read = LiveTable._log, set()
+    log, tables_read = LiveTable._log, {}
 
     def noting(table, batch_id):
-        tables_read.add(tuple(table.columns))
+        tables_read[Path(table._folder).name] = table
         return log(table, batch_id)
 
     monkeypatch.setattr(LiveTable, "_log", noting)
@@ -124,7 +147,9 @@ def test_a_batch_never_reads_a_stored_row_per_school(spark, small, monkeypatch):
     stream_tier_distribution(spark, small)
     stream_achievement_changes(spark, small)
 
-    assert tables_read == {("academic_year", "tier", "n")}
+    n_ratings = len(defined(small, "school_history"))
+    assert tables_read.keys() == {"counts", "revisions", "strays"}
+    assert tables_read["strays"].read().isEmpty() and log(tables_read["revisions"], 2).count() < 0.05 * n_ratings
 
 
 def test_workbooks_are_staged_once_and_logged_under_their_utc_day(follow, configure):
