@@ -4,6 +4,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
+from schoolmark.jobs import views
 from schoolmark.jobs.ingest import open_star
 from schoolmark.jobs.run import Run
 from schoolmark.operators.filters import filter_year
@@ -36,7 +37,7 @@ def export_names(rules: Rules = DEFAULT_RULES) -> dict[str, str]:
 def score_anomalies(star: StoredStar, warehouse: Warehouse, run: Run | None = None) -> None:
     """Replace the anomaly table of a warehouse's star by the scored changes of its history."""
     (run or Run()).write(warehouse.tables, {FACT_ANOMALY: partial(scored_changes, star)})
-    star.fact_anomaly.createOrReplaceTempView(FACT_ANOMALY)
+    views.publish(warehouse, [FACT_ANOMALY])
 
 
 def analyze(warehouse: Warehouse, rules: Rules = DEFAULT_RULES, run: Run | None = None) -> DataFrame:

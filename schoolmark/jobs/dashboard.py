@@ -6,7 +6,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from schoolmark.jobs.ingest import open_star
+from schoolmark.jobs.ingest import open_scored_star
 from schoolmark.operators.filters import matches
 from schoolmark.plans import dashboard
 from schoolmark.plans.reports import school_report
@@ -24,10 +24,10 @@ def publish_dashboard(
 ) -> DataFrame:
     """Replace `years`, by default all that the history has, in the page tables under `target`.
 
-    `source` is a warehouse whose anomalies have been scored; it is only read. Other years of the pages stay as they
-    are. Returns a row per year and district that sums up the stored pages.
+    The warehouse `source` is only read; if it has not been analyzed, its anomalies are scored here. Other years of
+    the pages stay as they are. Returns a row per year and district that sums up the stored pages.
     """
-    star, tables = open_star(Warehouse(spark, source), rules), Warehouse(spark, target).tables
+    star, tables = open_scored_star(Warehouse(spark, source), rules), Warehouse(spark, target).tables
     if years is None:
         years = star.fact_ratings_over_time.agg(F.collect_set("academic_year")).first()[0]
     pages = {

@@ -9,82 +9,83 @@ from pyspark.sql import DataFrame
 from schoolmark.jobs import views
 from schoolmark.jobs.run import Run
 from schoolmark.operators.reshape import empty_frame, table_sizes
-from schoolmark.plans import dimensions
 from schoolmark.plans.anomalies import FACT_ANOMALY_SCHEMA
-from schoolmark.plans.star import FACT_ANOMALY, RATED_TABLES, SHEET_TABLES, SheetStar, StoredStar
+from schoolmark.plans.star import FACT_ANOMALY, RATED_TABLES, SHEET_TABLES, ScoredStar, SheetStar, StoredStar
 from schoolmark.rules import DEFAULT_RULES, Rules
-from schoolmark.session import concurrently, persisted
+from schoolmark.session import concurrently
+from schoolmark.sources.file_layouts import Buckets
 from schoolmark.sources.inputs import SHEET_NAMES, Sheets
 from schoolmark.sources.warehouse import Warehouse, WarehouseError
+from schoolmark.views import RULE_VIEWS, analyst_views, export_views
 
 AUDITED_TABLES = ("dim_district", "dim_school", "fact_performance", "fact_subgroup", "fact_ratings_over_time")
 
+# A school has few rows in each of these tables, so they are stored in the same buckets and meet without a shuffle.
+# In the history one code can have any number of rows.
+BUCKETED_TABLES = ("dim_school", "fact_performance", "fact_performance_repaired", "fact_subgroup")
+DETAIL_ROWS_PER_BUCKET = 1 << 21
 
-def load_star(
-    sheets: Sheets,
-    warehouse: Warehouse,
-    rules: Rules = DEFAULT_RULES,
-    with_rated_facts: bool = False,
-    run: Run | None = None,
-) -> StoredStar:
-    """Replace the seven tables, leaving the anomaly table empty for the analysis to fill.
 
-    All sheets are opened before anything is written, so a missing column leaves the warehouse as it was.
+def load_star(sheets: Sheets, warehouse: Warehouse, rules: Rules = DEFAULT_RULES, run: Run | None = None) -> StoredStar:
+    """Replace the seven tables, leaving the anomaly table empty for the analysis, and keep all that the views need.
+
+    All sheets are opened before anything is written, so a missing column leaves the warehouse as it was. The load
+    is finished only when each table gives back as many rows as were written to it.
     """
-    run, star = run or Run(), SheetStar(sheets, rules)
-    names = SHEET_TABLES + (RATED_TABLES if with_rated_facts else ())
+    run, star, names = run or Run(), SheetStar(sheets, rules), (*SHEET_TABLES, *RATED_TABLES)
     concurrently(warehouse.spark, partial(getattr, sheets), SHEET_NAMES)
+    buckets = Buckets.sized_for("school_code", sheets.detail.count(), DETAIL_ROWS_PER_BUCKET)
 
     warehouse.set_status("ingest", finished=False)
-    with persisted(dimensions.descriptions(sheets.detail)) as descriptions:
-        outputs = {name: partial(getattr, star, name) for name in names} | {
-            "dim_district": partial(dimensions.dim_district, descriptions),
-            "dim_school": partial(dimensions.dim_school, descriptions),
-        }
-        run.write(warehouse.tables, outputs)
+    outputs = {name: partial(getattr, star, name) for name in names}
+    run.write(warehouse.tables, outputs, **dict.fromkeys(BUCKETED_TABLES, buckets))
     if not run.has_written(warehouse.tables, FACT_ANOMALY):
         warehouse.tables.replace(FACT_ANOMALY, empty_frame(warehouse.spark, FACT_ANOMALY_SCHEMA))
+    concurrently(warehouse.spark, warehouse.tables.verify, names)
+    views.keep_definitions(warehouse, [*names, FACT_ANOMALY], rules)
     warehouse.set_status("ingest", finished=True, tables=[*names, FACT_ANOMALY], rules=_load_rules(rules))
     return open_star(warehouse, rules)
 
 
 def open_star(warehouse: Warehouse, rules: Rules = DEFAULT_RULES) -> StoredStar:
     """The stored tables, provided that their ingest and any reissue finished, under the same rules."""
-    if warehouse.status("ingest").get("under_reissue"):
-        raise WarehouseError(f"A reissue of {warehouse.folder} was stopped midway; run it again")
-    return _ingested_star(warehouse, rules)
+    return _ingested_star(warehouse, warehouse.finished_load(), rules)
+
+
+def open_scored_star(warehouse: Warehouse, rules: Rules = DEFAULT_RULES) -> ScoredStar:
+    """The same for results that need the anomalies, whether or not an analysis has stored them."""
+    return ScoredStar(warehouse.tables, open_star(warehouse, rules).names, rules)
 
 
 @contextmanager
 def reissuing(warehouse: Warehouse, rules: Rules = DEFAULT_RULES) -> Iterator[StoredStar]:
     """Open the star for a change to several tables. It stays closed to others until such a block has succeeded."""
-    star, status = _ingested_star(warehouse, rules), warehouse.status("ingest")
+    status = warehouse.finished_load(allow_reissue=True)
+    star = _ingested_star(warehouse, status, rules)
     warehouse.set_status("ingest", **status | {"under_reissue": True})
     yield star
     warehouse.set_status("ingest", **status | {"under_reissue": False})
 
 
-def _ingested_star(warehouse: Warehouse, rules: Rules) -> StoredStar:
-    status = warehouse.status("ingest")
-    if not status.get("finished"):
-        raise WarehouseError(f"{warehouse.folder} holds no finished ingest")
+def _ingested_star(warehouse: Warehouse, status: dict, rules: Rules) -> StoredStar:
+    if not set(RATED_TABLES) <= set(status["tables"]):
+        raise WarehouseError(f"{warehouse.folder} was loaded by an earlier version of this library; ingest it again")
     if status["rules"] != _load_rules(rules):
         raise WarehouseError(f"{warehouse.folder} was loaded with {status['rules']}")
     return StoredStar(warehouse.tables, status["tables"], rules)
 
 
 def ingest(sheets: Sheets, warehouse: Warehouse, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Load the star schema, publish it with its core views, and return the stored tables' row counts."""
+    """Load the star schema, publish it with the exports' views, and return the stored tables' row counts."""
     star = load_star(sheets, warehouse, rules)
-    views.publish(warehouse.spark, star)
+    views.publish(warehouse, star.names, export_views(rules))
     return table_sizes({name: getattr(star, name) for name in AUDITED_TABLES}, "table_name").drop("column_count")
 
 
 def publish_rule_views(sheets: Sheets, warehouse: Warehouse, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Load the star schema with its rated facts, publish the six rule views, and return their sizes."""
-    spark = warehouse.spark
-    views.publish(spark, load_star(sheets, warehouse, rules, with_rated_facts=True))
-    return table_sizes({name: spark.sql(f"SELECT * FROM {name}") for name in views.RULE_VIEWS}, "view_name")
+    """Load the star schema, publish it with the analysts' views, and return the sizes of the six rule views."""
+    views.publish(warehouse, load_star(sheets, warehouse, rules).names, analyst_views(rules))
+    return table_sizes({name: warehouse.spark.sql(f"SELECT * FROM {name}") for name in RULE_VIEWS}, "view_name")
 
 
 def _load_rules(rules: Rules) -> str:

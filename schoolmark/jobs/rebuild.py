@@ -15,6 +15,7 @@ from schoolmark.sources import layouts
 from schoolmark.sources.files import fingerprint
 from schoolmark.sources.inputs import InputFolder
 from schoolmark.sources.warehouse import Warehouse
+from schoolmark.views import export_views
 
 
 def rebuild(
@@ -33,7 +34,7 @@ def rebuild(
     previous = warehouse.status("rebuild")
     run = Run(previous["run_id"] if previous.get("unfinished_task") == task else uuid.uuid4().hex, max_outputs)
     warehouse.set_status("rebuild", run_id=run.id, unfinished_task=task)
-    views.publish(spark, load_star(inputs, warehouse, rules, run=run))
+    views.publish(warehouse, load_star(inputs, warehouse, rules, run).names, export_views(rules))
     exports = analyze(warehouse, rules, run)
     warehouse.set_status("rebuild", run_id=run.id)
 

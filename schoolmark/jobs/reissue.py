@@ -9,7 +9,7 @@ from schoolmark.jobs.merge import ACTION, insert_ignore, upsert
 from schoolmark.operators.reshape import union_all
 from schoolmark.plans.errata import errata
 from schoolmark.plans.facts import PERFORMANCE_KEY, SUBGROUP_KEY
-from schoolmark.plans.star import SheetStar
+from schoolmark.plans.star import STAR_TABLES, SheetStar
 from schoolmark.rules import DEFAULT_RULES, Rules
 from schoolmark.session import concurrently
 from schoolmark.sources.inputs import Sheets
@@ -28,8 +28,8 @@ _MERGES = {
 def apply_reissue(sheets: Sheets, warehouse: Warehouse, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Merge `sheets`, whose detail sheet is the reissue, into every stored table that comes from it.
 
-    Returns the number of rows per table and merge action. Run the analysis again to renew the exports. If the
-    job is stopped, the tables disagree with each other, and no job reads them until this one is run again.
+    Returns the number of rows per star table and merge action. Run the analysis again to renew the exports. If
+    the job is stopped, the tables disagree with each other, and no job reads them until this one is run again.
     """
     reissued = SheetStar(sheets, rules)
     batches = {name: getattr(reissued, name) for name in _MERGES}
@@ -39,9 +39,10 @@ def apply_reissue(sheets: Sheets, warehouse: Warehouse, rules: Rules = DEFAULT_R
         return merge(warehouse.tables, name, batches[name], keys).select(F.lit(name).alias("table_name"), ACTION)
 
     with reissuing(warehouse, rules) as stored:
-        merged = concurrently(warehouse.spark, merge_into, [name for name in batches if name in stored.names])
-    views.publish(warehouse.spark, open_star(warehouse, rules))
-    return union_all(merged).groupBy("table_name", ACTION).agg(F.count("*").alias("row_count"))
+        merged = dict(zip(batches, concurrently(warehouse.spark, merge_into, batches), strict=True))
+    views.publish(warehouse, stored.names)
+    actions = union_all(merged[name] for name in merged if name in STAR_TABLES)
+    return actions.groupBy("table_name", ACTION).agg(F.count("*").alias("row_count"))
 
 
 def compare_loads(spark: SparkSession, before: str, after: str, rules: Rules = DEFAULT_RULES) -> DataFrame:

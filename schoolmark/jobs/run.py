@@ -5,6 +5,7 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import DataFrame
 
 from schoolmark.session import concurrently
+from schoolmark.sources.file_layouts import FileLayout
 from schoolmark.sources.warehouse import Store
 
 # Rows, or a function that gives them and is called only if they have yet to be written.
@@ -25,12 +26,12 @@ class Run:
     def has_written(self, store: Store, name: str) -> bool:
         return self.id is not None and store.written_by(name) == self.id
 
-    def write(self, store: Store, outputs: Mapping[str, Output]) -> None:
-        """Replace the named datasets, side by side."""
+    def write(self, store: Store, outputs: Mapping[str, Output], **layouts: FileLayout) -> None:
+        """Replace the named datasets, side by side, each in its layout if one is given."""
 
         def write_one(name: str) -> None:
             output = outputs[name]
-            store.replace(name, output if isinstance(output, DataFrame) else output(), self.id)
+            store.replace(name, output if isinstance(output, DataFrame) else output(), self.id, layouts.get(name))
 
         pending = [name for name in outputs if not self.has_written(store, name)]
         allowed = pending[: self._allowance]

@@ -10,15 +10,6 @@ from schoolmark.operators.filters import drop_missing, school_rows
 _ATTRIBUTES = ("emh_type", "charter_yn", "online_yn", "aec_yn")
 
 
-def descriptions(detail: DataFrame) -> DataFrame:
-    """The first of the school-level rows that describe a school and its district alike.
-
-    A school's rows mostly repeat one description, so this is a small stand-in for the sheet in both dimensions.
-    """
-    columns = ["sch_number", "sch_name", "dist_number", "dist_name", *_ATTRIBUTES]
-    return school_rows(detail, keep_uncoded=True).groupBy(*columns).agg(F.min(ROW_ORDER).alias(ROW_ORDER))
-
-
 def district_names(detail: DataFrame) -> DataFrame:
     """Every distinct district code and name on school-level rows, with how often and where it first occurs."""
     return (

@@ -28,8 +28,6 @@ def align_subgroups(fact_subgroup: DataFrame, rules: Rules = DEFAULT_RULES) -> D
     return (
         fact_subgroup.where(F.col("indicator").isin(labels.ACHIEVEMENT, growth_row))
         .where(F.col("subgroup").isin(subgroups))
-        # A school has a handful of rows per year here, and the join with its description reuses this shuffle.
-        .repartition("school_code")
         .groupBy("school_code", "academic_year")
         .agg(
             F.bool_or(matches(indicator=labels.ACHIEVEMENT, subgroup=labels.ALL_STUDENTS)).alias("has_baseline"),
@@ -54,13 +52,13 @@ def gap_flags(scores: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
 
 def school_gaps(star: Star) -> DataFrame:
     """The rows of `equity_gaps` without names, for results that do not show them."""
-    return gap_flags(star.of_known_schools(align_subgroups(star.fact_subgroup, star.rules)), star.rules)
+    return gap_flags(star.of_known_schools(align_subgroups(star.subgroups_by_school, star.rules)), star.rules)
 
 
 def equity_gaps(star: Star) -> DataFrame:
     """Each school's achievement gaps and large-gap flags, with its names."""
     groups = star.rules.gap_groups
-    scores = join_dimensions(align_subgroups(star.fact_subgroup, star.rules), star)
+    scores = join_dimensions(align_subgroups(star.subgroups_by_school, star.rules), star)
     return gap_flags(scores, star.rules).select(
         "school_code",
         "school_name",
@@ -79,7 +77,7 @@ def district_equity_gaps(star: Star) -> DataFrame:
         {"subgroup": group.code, "gap": F.col(group.gap_column), "is_large": F.col(group.flag_column)}
         for group in star.rules.gap_groups
     )
-    gaps = gap_flags(align_subgroups(star.fact_subgroup, star.rules), star.rules).select(*DISTRICT_YEAR, groups)
+    gaps = gap_flags(align_subgroups(star.subgroups_by_school, star.rules), star.rules).select(*DISTRICT_YEAR, groups)
     measures = {
         "n_schools": F.count("*"),
         "avg_gap": F.avg("gap"),

@@ -16,11 +16,7 @@ from schoolmark.sources.layouts import DEMOGRAPHICS
 
 DISTRICT_YEAR = ("district_code", "academic_year")
 
-_IDENTITY = ("school_code", "district_code", "school_name", "district_name", "emh_type")
-_SCORECARD = (
-    *_IDENTITY,
-    "charter_yn",
-    "academic_year",
+SCORECARD_MEASURES = (
     "ach_pct_pts_earned",
     "ach_mean_ss",
     "ach_percentile",
@@ -31,9 +27,25 @@ _SCORECARD = (
     "pwr_rate",
     *COMPOSITE,
 )
+_IDENTITY = ("school_code", "district_code", "school_name", "district_name", "emh_type")
+_SCORECARD = (*_IDENTITY, "charter_yn", "academic_year", *SCORECARD_MEASURES)
+
+# The indicator breakdown's columns, and the school measures that they show.
+BREAKDOWN_MEASURES = {
+    "ach_score": "ach_pct_pts_earned",
+    "ach_mean_scale_score": "ach_mean_ss",
+    "ach_percentile": "ach_percentile",
+    "ach_students_tested": "ach_n_valid",
+    "growth_mgp": "gro_median_sgp",
+    "growth_n_valid": "gro_n_valid",
+    "graduation_rate_4yr": "grad_rate_4yr",
+    "graduation_rate_5yr": "grad_rate_5yr",
+    "postsecondary_rate": "pwr_rate",
+    "composite_pct_wtd": "pct_pts_earned_wtd",
+}
 
 # The district summary's means, and the school measures that they are taken over.
-_DISTRICT_MEANS = {
+DISTRICT_MEANS = {
     "avg_ach_pct": "ach_pct_pts_earned",
     "avg_mgp": "gro_median_sgp",
     "avg_grad_rate": "grad_rate_4yr",
@@ -93,16 +105,7 @@ def indicator_breakdown(star: Star) -> DataFrame:
     return join_dimensions(star.fact_performance_repaired, star).select(
         *_IDENTITY,
         "academic_year",
-        F.col("ach_pct_pts_earned").alias("ach_score"),
-        F.col("ach_mean_ss").alias("ach_mean_scale_score"),
-        percentile,
-        F.col("ach_n_valid").alias("ach_students_tested"),
-        growth.alias("growth_mgp"),
-        F.col("gro_n_valid").alias("growth_n_valid"),
-        F.col("grad_rate_4yr").alias("graduation_rate_4yr"),
-        F.col("grad_rate_5yr").alias("graduation_rate_5yr"),
-        F.col("pwr_rate").alias("postsecondary_rate"),
-        F.col("pct_pts_earned_wtd").alias("composite_pct_wtd"),
+        *[F.col(measure).alias(column) for column, measure in BREAKDOWN_MEASURES.items()],
         "rating_final",
         flags.growth_bright_spot(growth, percentile, star.rules).alias("growth_bright_spot"),
         flags.achievement_without_growth(growth, percentile, star.rules).alias("achievement_without_growth"),
@@ -125,7 +128,7 @@ def district_summary(star: Star) -> DataFrame:
         .groupBy(*DISTRICT_YEAR)
         .agg(
             *aliased(counts),
-            *[one_decimal(F.avg(measure)).alias(column) for column, measure in _DISTRICT_MEANS.items()],
+            *[one_decimal(F.avg(measure)).alias(column) for column, measure in DISTRICT_MEANS.items()],
         )
     )
     at_performance = percent_of(F.col("n_performance"), F.col("total_schools"))
@@ -141,7 +144,7 @@ def district_summary(star: Star) -> DataFrame:
             "enrollment",
             *[fraction_to_percent(column).alias(column) for column in DEMOGRAPHICS],
             *[F.coalesce(column, F.lit(0)).alias(column) for column in counts],
-            *_DISTRICT_MEANS,
+            *DISTRICT_MEANS,
             one_decimal(at_performance).alias("pct_schools_at_performance"),
         )
     )

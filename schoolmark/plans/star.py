@@ -9,10 +9,8 @@ from functools import cache, cached_property
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from schoolmark import labels
-from schoolmark.operators.dedup import ROW_ORDER, keep_first
 from schoolmark.operators.filters import drop_missing, filter_year, matches
 from schoolmark.operators.joins import lookup
 from schoolmark.plans import anomalies, dimensions, facts, history
@@ -30,7 +28,8 @@ SHEET_TABLES = (
     "fact_ratings_over_time",
 )
 STAR_TABLES = (*SHEET_TABLES, FACT_ANOMALY)
-RATED_TABLES = ("fact_performance_repaired", "fact_district_rated")
+# What some views need of the sheets but cannot derive from the tables above.
+RATED_TABLES = ("fact_performance_repaired", "fact_district_rated", "district_ratings")
 
 
 class Star(Protocol):
@@ -51,6 +50,9 @@ class Star(Protocol):
     current_school_history: DataFrame
     district_history: DataFrame
 
+    # fact_subgroup with each school's few rows together, so that grouping them and naming the school share a shuffle.
+    subgroups_by_school: DataFrame
+
     # Facts that carry their rating, which the district summary and the indicator breakdown need.
     fact_performance_repaired: DataFrame
     fact_district_rated: DataFrame
@@ -109,6 +111,10 @@ class SheetStar:
     def fact_subgroup(self) -> DataFrame:
         return facts.fact_subgroup(self._sheets.detail, self.rules)
 
+    @cached_property
+    def subgroups_by_school(self) -> DataFrame:
+        return self.fact_subgroup.repartition("school_code")
+
     @cached_property
     def school_history(self) -> DataFrame:
         return history.school_history(self._sheets.school_ratings, self.rules)
@@ -151,6 +157,10 @@ class StoredStar:
             raise AttributeError(f"The stored star schema has no table {name}")
         return self._read(name)
 
+    @property
+    def subgroups_by_school(self) -> DataFrame:
+        return self.fact_subgroup
+
     @property
     def school_history(self) -> DataFrame:
         return self.fact_ratings_over_time.where(matches(entity_type=labels.SCHOOL))
@@ -163,12 +173,6 @@ class StoredStar:
     def district_history(self) -> DataFrame:
         return self.fact_ratings_over_time.where(matches(entity_type=labels.DISTRICT))
 
-    @property
-    def district_ratings(self) -> DataFrame:
-        """The history does not record the order of a district's repeated ratings, so the first by text counts."""
-        ratings = self.district_history.withColumn(ROW_ORDER, F.struct("final_rating", "entity_name"))
-        return keep_first(ratings, ["district_code", "academic_year"]).drop(ROW_ORDER)
-
     def of_known_schools(self, fact: DataFrame) -> DataFrame:
         schools = fact.join(self.dim_school, "school_code", "left_semi")
         return lookup(schools, self.dim_district, ["district_code"], "left_semi")

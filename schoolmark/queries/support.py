@@ -5,8 +5,8 @@ from importlib import resources
 
 from pyspark.sql import SparkSession
 
-from schoolmark.jobs.ingest import open_star
-from schoolmark.plans.star import ScoredStar, SheetStar, Star
+from schoolmark.jobs.ingest import open_scored_star
+from schoolmark.plans.star import SheetStar, Star
 from schoolmark.rules import Rules
 from schoolmark.session import fresh_folder
 from schoolmark.sources.warehouse import Warehouse
@@ -19,7 +19,7 @@ def star_in(spark: SparkSession, folder: str, rules: Rules) -> Star:
     warehouse = Warehouse(spark, folder)
     if not warehouse.status("ingest"):
         return SheetStar.open(spark, folder, rules)
-    return ScoredStar(warehouse.tables, open_star(warehouse, rules).names, rules)
+    return open_scored_star(warehouse, rules)
 
 
 def scratch_warehouse(spark: SparkSession) -> Warehouse:

@@ -33,6 +33,15 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     return SparkSession.builder.appName("schoolmark").config(map=SESSION_DEFAULTS | dict(settings or {})).getOrCreate()
 
 
+def fresh_session(spark: SparkSession) -> SparkSession:
+    """Another session on the same cluster and catalog, with the same SQL settings but no temporary views."""
+    session = spark.newSession()
+    for key, value in spark.conf.getAll.items() - session.conf.getAll.items():
+        if session.conf.isModifiable(key):
+            session.conf.set(key, value)
+    return session
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The checkpoint folder, which every executor can reach and which outlives any of them.
 

@@ -2,25 +2,15 @@
 
 import json
 import os
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from contextlib import closing
 from functools import cached_property
-from typing import NamedTuple
 
 from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 
-class FileEntry(NamedTuple):
-    """A file's full path, its path within the folder that was listed, and its size and modification time."""
-
-    path: str
-    name: str
-    n_bytes: int
-    modified_millis: int
-
-
 class Folder:
     """A folder, which need not exist yet. Notes are small JSON files in it."""
 
@@ -28,6 +18,11 @@ class Folder:
         self._spark = spark
         self.path = path
 
+    @cached_property
+    def uri(self) -> str:
+        """The path with the file system that Spark takes it to be on, so that it means the same on every machine."""
+        return self._file_system.makeQualified(self._locate(".")).toString()
+
     def create(self) -> None:
         self._file_system.mkdirs(self._locate("."))
 
@@ -39,21 +34,6 @@ class Folder:
             return []
         return sorted(status.getPath().getName() for status in self._file_system.listStatus(self._locate(".")))
 
-    def files(self) -> Iterator[FileEntry]:
-        """Every file at any depth, whatever its name or size."""
-        prefix = self._file_system.makeQualified(self._locate(".")).toString()
-        listing = self._file_system.listFiles(self._locate("."), True)
-        while listing.hasNext():
-            status = listing.next()
-            path = status.getPath().toString()
-            yield FileEntry(path, path.removeprefix(prefix).lstrip("/"), status.getLen(), status.getModificationTime())
-
-    def copy(self, name: str, target: "Folder", new_name: str) -> None:
-        """Copy a file to a folder on any file system."""
-        utilities = getattr(self._spark._jvm, "org.apache.hadoop.fs.FileUtil")
-        ends = self._file_system, self._locate(name), target._file_system, target._locate(new_name)
-        utilities.copy(*ends, False, self._file_system.getConf())
-
     def move(self, name: str, target: "Folder") -> None:
         """Move an entry to another folder on the same file system."""
         if not self._file_system.rename(self._locate(name), target._locate(name)):

@@ -2,6 +2,8 @@
 
     tables/<name>/        Parquet, one directory per academic year where the table has that column
     tables/_changes/      years on their way into a table, and the superseded ones, which may be archived
+    lookups/<name>/       Parquet, sorted for finding a district or a school
+    lineage/<name>/       Parquet: the file, sheet and row that each row of a table came from
     exports/<name>/       CSV
     quarantine/<name>/    Parquet: input that could not be loaded, with the reason
 
@@ -13,12 +15,16 @@ import os
 import uuid
 from abc import ABC, abstractmethod
 from collections.abc import Iterable
+from dataclasses import asdict
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from schoolmark.operators.reshape import table_sizes
+from schoolmark.operators.reshape import quoted, table_sizes
 from schoolmark.sources.csv_files import csv_export, csv_scan
+from schoolmark.sources.database import Database
+from schoolmark.sources.file_layouts import Buckets, FileLayout
 from schoolmark.sources.files import Folder
 
 
@@ -30,7 +36,8 @@ class Store(ABC):
     """A folder of named datasets in one format.
 
     A dataset has two notes. `<name>.schema` is emptied before the dataset is replaced and filled in
-    afterwards. `<name>.change` tells which run wrote it, or that a change to it is under way.
+    afterwards, with a version that is new whenever the files are. `<name>.change` tells which run wrote it, or that
+    a change to it is under way.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
@@ -42,22 +49,38 @@ class Store(ABC):
     def path(self, name: str) -> str:
         return os.path.join(self.folder, name)
 
-    def replace(self, name: str, rows: DataFrame, run_id: str | None = None) -> None:
+    def replace(self, name: str, rows: DataFrame, run_id: str | None = None, layout: FileLayout | None = None) -> None:
         """Make `rows` the whole content of the dataset. A folder that no store made is never replaced."""
         if not self._notes.has_note(f"{name}.schema") and self._datasets.contains(name):
             raise WarehouseError(f"{self.path(name)} exists, but was not written by this library")
-        self._notes.write_note(f"{name}.schema", {})
+        self._describe(name, {})
         self._notes.clear_note(f"{name}.change")
-        self._write(rows, self.path(name))
-        self._notes.write_note(f"{name}.schema", rows.schema.toNullable().jsonValue())
+        # Rows are counted in the stage that writes them, where Spark counts a retried task only once.
+        written, arranged = Observation(), layout.arrange(rows) if layout else rows
+        self._write(arranged.observe(written, F.count("*").alias("rows")), self.path(name), layout=layout)
+        buckets = {"buckets": asdict(layout)} if isinstance(layout, Buckets) else {}
+        self._describe(name, rows.schema.toNullable().jsonValue() | buckets | {"rows": written.get["rows"]})
         if run_id:
             self._notes.write_note(f"{name}.change", {"run_id": run_id})
 
     def read(self, name: str) -> DataFrame:
         """The dataset with the columns and types that it was written with."""
-        if "pending" in self._notes.read_note(f"{name}.change"):
-            raise WarehouseError(f"A change to {self.path(name)} was stopped midway; run it again")
-        return self._read(self.path(name), self._schema(name))
+        self._require_settled(name)
+        return self._read(name, self._description(name))
+
+    def rows_written(self, name: str) -> int | None:
+        """The number of rows that Spark saw while it wrote the dataset, unless that has been changed since."""
+        return self._description(name).get("rows")
+
+    def verify(self, name: str) -> int:
+        """Count the rows that reading the dataset gives, and raise `WarehouseError` if others were written."""
+        written, found = self.rows_written(name), self.read(name).count()
+        if written not in (None, found):
+            raise WarehouseError(f"{written} rows were written to {name}, but {found} are in {self.path(name)}")
+        return found
+
+    def version(self, name: str) -> str | None:
+        return self._notes.read_note(f"{name}.schema").get("version")
 
     def holds(self, name: str) -> bool:
         """Whether the dataset has been written whole."""
@@ -72,40 +95,61 @@ class Store(ABC):
         return table_sizes({name: self.read(name) for name in names}, name_column)
 
     @abstractmethod
-    def _write(self, rows: DataFrame, path: str) -> None: ...
+    def _write(self, rows: DataFrame, path: str, layout: FileLayout | None) -> None: ...
 
     @abstractmethod
-    def _read(self, path: str, schema: StructType) -> DataFrame: ...
+    def _read(self, name: str, description: dict) -> DataFrame: ...
 
-    def _schema(self, name: str) -> StructType:
-        note = self._notes.read_note(f"{name}.schema")
-        if not note:
+    def _description(self, name: str) -> dict:
+        if not (description := self._notes.read_note(f"{name}.schema")):
             raise WarehouseError(f"{self.path(name)} is missing or half-written")
-        return StructType.fromJson(note)
+        return description
+
+    def _describe(self, name: str, description: dict) -> None:
+        self._notes.write_note(f"{name}.schema", description and description | {"version": uuid.uuid4().hex})
+
+    def _require_settled(self, name: str) -> None:
+        if "pending" in self._notes.read_note(f"{name}.change"):
+            raise WarehouseError(f"A change to {self.path(name)} was stopped midway; run it again")
 
 
 class CsvStore(Store):
     """Named CSV exports."""
 
-    def _write(self, rows: DataFrame, path: str) -> None:
+    def _write(self, rows: DataFrame, path: str, layout: FileLayout | None) -> None:
         csv_export(rows, path, mode="overwrite")
 
-    def _read(self, path: str, schema: StructType) -> DataFrame:
-        return csv_scan(self.spark, path, schema)
+    def _read(self, name: str, description: dict) -> DataFrame:
+        return csv_scan(self.spark, self.path(name), StructType.fromJson(description))
 
 
 class TableStore(Store):
-    """Named Parquet tables. Those that have the column `partition_by` are divided by it."""
+    """Named Parquet tables. Those that have the column `partition_by` are divided by it.
+
+    Changes keep a table's buckets. Spark knows of buckets only through its catalog, so each version of such a table
+    is entered into the store's `database`. A session remembers a catalog table's files, hence a name per version.
+    """
 
     def __init__(self, spark: SparkSession, folder: str, partition_by: str | None = None) -> None:
         super().__init__(spark, folder)
         self.partition_by = partition_by
+        self.database = Database(spark, self._datasets)
+
+    def expose(self, name: str) -> None:
+        """Give the table its plain name in the database, which follows it through all changes from then on."""
+        self._require_settled(name)
+        self._point_name(name, self._description(name))
 
     def append(self, name: str, rows: DataFrame) -> None:
         """Add rows as new files."""
-        schema = self.read(name).schema
+        rows, description = rows.to(self.read(name).schema), self._description(name)
         self._notes.clear_note(f"{name}.change")
-        self._writer(rows.to(schema)).mode("append").parquet(self.path(name))
+        if buckets := _buckets(description):
+            writer = self._writer(buckets.arrange(rows), buckets)
+            writer.saveAsTable(self._entered(name, description), "parquet", "append")
+        else:
+            self._writer(rows, None).mode("append").parquet(self.path(name))
+        self._describe(name, description | {"rows": None})
 
     def replace_partitions(self, name: str, rows: DataFrame, emptied: Iterable[int] = ()) -> None:
         """Replace the partitions that occur in `rows` or in `emptied`; the files of all others stay as they are.
@@ -114,9 +158,10 @@ class TableStore(Store):
         directories are then moved into place. All that `recover` needs after a stop is in the store.
         """
         self.recover(name)
-        change = f"{name}-{uuid.uuid4().hex}"
-        new = self._change_folder(change, "new").path
-        self._write(rows.to(self._schema(name)), new)
+        change, description = f"{name}-{uuid.uuid4().hex}", self._description(name)
+        new, buckets = self._change_folder(change, "new").path, _buckets(description)
+        rows = rows.to(StructType.fromJson(description))
+        self._write(buckets.arrange(rows) if buckets else rows, new, layout=buckets)
         for value in emptied:
             Folder(self.spark, os.path.join(new, f"{self.partition_by}={value}")).create()
         self._notes.write_note(f"{name}.change", {"pending": change})
@@ -133,20 +178,48 @@ class TableStore(Store):
                     if table.contains(partition):
                         table.move(partition, superseded)
                     new.move(partition, table)
+            self._describe(name, self._description(name) | {"rows": None})
             self._notes.clear_note(f"{name}.change")
 
     def _change_folder(self, change: str, part: str) -> Folder:
         return Folder(self.spark, os.path.join(self.folder, "_changes", change, part))
 
-    def _write(self, rows: DataFrame, path: str) -> None:
-        self._writer(rows).mode("overwrite").option("partitionOverwriteMode", "static").parquet(path)
-
-    def _read(self, path: str, schema: StructType) -> DataFrame:
+    def _describe(self, name: str, description: dict) -> None:
+        outdated = self.version(name)
+        super()._describe(name, description)
+        if description and self.database.holds(name):
+            self._point_name(name, self._description(name))
+        if outdated:
+            self.database.drop_table(f"{name}_{outdated}")
+
+    def _point_name(self, name: str, description: dict) -> None:
+        columns = ", ".join(map(quoted, StructType.fromJson(description).names))
+        self.database.replace_view(name, f"SELECT {columns} FROM {self._entered(name, description)}")
+
+    def _entered(self, name: str, description: dict) -> str:
+        schema, table = StructType.fromJson(description), f"{name}_{description['version']}"
+        partition_by = self.partition_by if self.partition_by in schema.names else None
+        return self.database.enter_table(table, name, schema, partition_by, _buckets(description))
+
+    def _write(self, rows: DataFrame, path: str, layout: FileLayout | None) -> None:
+        writer = self._writer(rows, layout).mode("overwrite").option("partitionOverwriteMode", "static")
+        if isinstance(layout, Buckets):
+            self.database.write_buckets(writer, path)
+        else:
+            writer.parquet(path)
+
+    def _read(self, name: str, description: dict) -> DataFrame:
+        schema = StructType.fromJson(description)
+        if _buckets(description):
+            rows = self.spark.table(self._entered(name, description))
+        else:
+            rows = self.spark.read.schema(schema).parquet(self.path(name))
         # The reader moves a partition column to the end.
-        return self.spark.read.schema(schema).parquet(path).to(schema.toNullable())
+        return rows.to(schema)
 
-    def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        return rows.write.partitionBy(self.partition_by) if self.partition_by in rows.columns else rows.write
+    def _writer(self, rows: DataFrame, layout: FileLayout | None) -> DataFrameWriter:
+        writer = rows.write.partitionBy(self.partition_by) if self.partition_by in rows.columns else rows.write
+        return layout.configure(writer) if layout else writer
 
 
 class Warehouse:
@@ -156,6 +229,8 @@ class Warehouse:
         self.spark = spark
         self.folder = folder
         self.tables = TableStore(spark, os.path.join(folder, "tables"), partition_by="academic_year")
+        self.lookups = TableStore(spark, os.path.join(folder, "lookups"))
+        self.lineage = TableStore(spark, os.path.join(folder, "lineage"))
         self.exports = CsvStore(spark, os.path.join(folder, "exports"))
         self.quarantine = TableStore(spark, os.path.join(folder, "quarantine"))
         self._notes = Folder(spark, os.path.join(folder, "_notes"))
@@ -166,3 +241,26 @@ class Warehouse:
 
     def set_status(self, job: str, **status: object) -> None:
         self._notes.write_note(job, status)
+
+    def finished_load(self, allow_reissue: bool = False) -> dict:
+        """The status of the ingest, provided that it has finished, as has any reissue."""
+        status = self.status("ingest")
+        if status.get("under_reissue") and not allow_reissue:
+            raise WarehouseError(f"A reissue of {self.folder} was stopped midway; run it again")
+        if not status.get("finished"):
+            raise WarehouseError(f"{self.folder} holds no finished ingest")
+        return status
+
+    def record_basis(self, job: str, tables: Iterable[str]) -> None:
+        """Note that a job's output rests on these tables as they are now."""
+        self.set_status(job, basis={name: self.tables.version(name) for name in tables})
+
+    def require_basis(self, job: str) -> None:
+        """Raise `WarehouseError` unless the job has run since its tables last changed."""
+        basis = self.status(job).get("basis")
+        if not basis or any(self.tables.version(name) != version for name, version in basis.items()):
+            raise WarehouseError(f"The {job} in {self.folder} is missing or older than the tables; build it again")
+
+
+def _buckets(description: dict) -> Buckets | None:
+    return Buckets(**description["buckets"]) if "buckets" in description else None

@@ -23,7 +23,7 @@ from schoolmark.sources import layouts
 from schoolmark.sources.files import Folder
 from schoolmark.sources.inputs import InputFolder, ReissueFolder
 from schoolmark.sources.warehouse import CsvStore, TableStore, Warehouse, WarehouseError
-from tests.helpers import assert_same_rows, duck, frame, rows_of, sheet, write_inputs
+from tests.helpers import assert_same_rows, data_files, defined, duck, frame, rows_of, sheet, write_inputs
 from tests.hostile import write_hostile_inputs
 
 KEYED = "code string, academic_year int, score int"
@@ -47,14 +47,6 @@ def crash_while_writing(patch, store_type, name):
     patch.setattr(store_type, "_write", interrupted)
 
 
-def data_files(folder):
-    return set(Path(folder).rglob("part-*"))
-
-
-def defined(folder, name):
-    return duck(folder).execute(sql_definition(name)).fetchall()
-
-
 def assert_complete(warehouse, source):
     for table in STAR_TABLES:
         assert_same_rows(warehouse.tables.read(table), defined(source, table))
@@ -187,8 +179,8 @@ def test_an_upsert_writes_its_year_once(spark, warehouse, monkeypatch):
     warehouse.tables.replace("facts", frame(spark, KEYED, [("a", 2024, 1), ("b", 2024, 1)]))
     write, written = TableStore._write, []
 
-    def noting(store, rows, path):
-        write(store, rows, path)
+    def noting(store, rows, path, **options):
+        write(store, rows, path, **options)
         written.append({file.name for file in data_files(path)})
 
     monkeypatch.setattr(TableStore, "_write", noting)

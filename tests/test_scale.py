@@ -16,28 +16,9 @@ from schoolmark.queries import anomalies, dashboard, equity, feeds, reports, sco
 from schoolmark.session import fresh_folder, shared_folder
 from schoolmark.sources.inputs import InputFolder
 from schoolmark.sources.warehouse import Store
-from tests.helpers import assert_same_rows
+from tests.helpers import NO_BROADCASTS, NO_COALESCING, assert_same_rows, largest_share
 
 DIGITS = "0123456789"
-NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": -1}
-NO_COALESCING = {"spark.sql.adaptive.coalescePartitions.enabled": False}
-
-
-@pytest.fixture
-def plan_of(capsys, configure):
-    configure({"spark.sql.maxMetadataStringLength": 10_000})
-
-    def explain(rows):
-        rows.explain()
-        return capsys.readouterr().out
-
-    return explain
-
-
-def largest_share(rows):
-    """The share of the rows that the busiest task of the last stage produces."""
-    sizes = [size for _, size in rows.select(F.spark_partition_id().alias("task")).groupBy("task").count().collect()]
-    return max(sizes) / sum(sizes)
 
 
 def test_filters_and_columns_reach_the_scan(spark, small, plan_of):
@@ -78,7 +59,7 @@ def test_the_audit_marks_each_row_once(spark, small, plan_of):
     assert plan_of(feeds.constraint_audit(spark, small)).count("FileScan") == 12
 
 
-def test_the_ingest_takes_both_dimensions_from_one_scan_and_the_analysis_parses_no_csv(
+def test_the_ingest_reads_no_measures_for_the_dimensions_and_the_analysis_parses_no_csv(
     spark, small, warehouse, plan_of, monkeypatch
 ):
     replace, plans, one_at_a_time = Store.replace, {}, Lock()
@@ -93,7 +74,7 @@ def test_the_ingest_takes_both_dimensions_from_one_scan_and_the_analysis_parses_
     analyze(warehouse)
 
     for name in ("dim_district", "dim_school"):
-        assert "FileScan" not in plans[name].partition("InMemoryRelation")[0]
+        assert plans[name].count("FileScan") == 1 and "pct_pts_earn" not in plans[name]
     assert "FileScan csv" not in "".join(plans.values())
 
 
