@@ -3,16 +3,14 @@
 import os
 from collections.abc import Collection
 
-from pyspark.sql import DataFrame
-
 from schoolmark.rules import DEFAULT_RULES, Rules
 from schoolmark.sources import layouts
 from schoolmark.sources.warehouse import TableStore, Warehouse
-from schoolmark.sources.workbooks import SECTION, Workbooks, tabulate
+from schoolmark.sources.workbooks import SECTION, Files, Workbooks, tabulate
 
 
 def stage_workbooks(
-    files: DataFrame, warehouse: Warehouse, rules: Rules = DEFAULT_RULES, tables: Collection[str] | None = None
+    files: Files, warehouse: Warehouse, rules: Rules = DEFAULT_RULES, tables: Collection[str] | None = None
 ) -> Workbooks:
     """Unpack the files once into the warehouse's staging area, and quarantine those that are refused.
 

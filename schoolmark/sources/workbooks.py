@@ -5,11 +5,11 @@ file. Whether a file is accepted and what kind a cell has are therefore plain co
 bytes to typed rows, no cell is shuffled.
 """
 
-import re
+import json
 from collections.abc import Collection, Mapping
+from dataclasses import dataclass
 from functools import cached_property, partial
 
-from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
@@ -18,14 +18,12 @@ from pyspark.sql.types import StructType
 from schoolmark.functions import cells
 from schoolmark.operators.dedup import ROW_ORDER, keep_first
 from schoolmark.operators.joins import lookup
-from schoolmark.operators.ordered import with_row_numbers
 from schoolmark.rules import DEFAULT_RULES, Rules
-from schoolmark.session import cut_lineage, fresh_folder
+from schoolmark.session import cut_lineage
 from schoolmark.sources import layouts, xlsx
 from schoolmark.sources.files import Folder
 from schoolmark.sources.inputs import dated_ratings
-
-cloudpickle.register_pickle_by_value(xlsx)
+from schoolmark.sources.workbook_source import BY_MODIFICATION, WorkbookSource
 
 SheetLayouts = Mapping[str, layouts.SheetLayout]
 
@@ -37,41 +35,25 @@ ACCEPTED_FILES = "accepted_files"
 REFUSED_FILES = "refused_files"
 
 _FILE_COLUMNS = ("file_path", "modified_at", "file_bytes")
-_SKIPPED_NAME = re.compile(r"(^|/)[_.]|\._COPYING_($|/)")
-
 
-def read_inbox(spark: SparkSession, folder: str) -> DataFrame:
-    """Every file under a folder as a table, numbered by modification time and then by path."""
-    seen = _read_files(spark, folder)
-    inbox = seen.unionByName(_overlooked_files(spark, folder).join(seen, "file_path", "left_anti"))
-    arrival = ["modified_at", "file_path"]
-    numbers = with_row_numbers(inbox.select(*arrival), [], arrival, "file_id")
-    return inbox.join(numbers, arrival).select("file_id", *_FILE_COLUMNS).repartition(_task_count(seen), "file_id")
 
+@dataclass(frozen=True)
+class Inbox:
+    """A folder of workbook files, which can stand wherever a table of files can. `order` says how they are numbered."""
 
-def _read_files(spark: SparkSession, folder: str) -> DataFrame:
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
-    return files.select("path", "modificationTime", "content").toDF(*_FILE_COLUMNS)
+    spark: SparkSession
+    folder: str
+    order: str = BY_MODIFICATION
 
+    def unpacked(self, header_rows: Mapping[str, int], rows_of: list[str], headers: list[str]) -> DataFrame:
+        self.spark.dataSource.register(WorkbookSource)
+        wanted = {"sheets": header_rows, "rows_of": rows_of, "columns": headers}
+        options = {name: json.dumps(value) for name, value in wanted.items()}
+        options |= {"order": self.order, "min_tasks": self.spark.sparkContext.defaultParallelism}
+        return self.spark.read.load(Folder(self.spark, self.folder).uri, WorkbookSource.name(), **options)
 
-def _overlooked_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The files that Spark's readers skip: empty ones, and those with names that it takes for bookkeeping.
 
-    Spark can read the latter only under another name, so they are copied to the shared folder.
-    """
-    inbox, copies, entries = Folder(spark, folder), Folder(spark, fresh_folder(spark, "inbox")), []
-    copies.create()
-    for file in inbox.files():
-        if not file.n_bytes or _SKIPPED_NAME.search(file.name):
-            inbox.copy(file.name, copies, str(len(entries)))
-            entries.append((str(len(entries)), file.path, file.modified_millis))
-    copy_name = F.substring_index("file_path", "/", -1).alias("copy")
-    return (
-        spark.createDataFrame(entries, "copy string, file_path string, modified_millis long")
-        .join(_read_files(spark, copies.path).select(copy_name, "file_bytes"), "copy", "left")
-        .select("file_path", F.timestamp_millis("modified_millis"), F.coalesce("file_bytes", F.lit(b"")))
-        .toDF(*_FILE_COLUMNS)
-    )
+Files = DataFrame | Inbox
 
 
 def copied_files(files: DataFrame) -> DataFrame:
@@ -81,14 +63,15 @@ def copied_files(files: DataFrame) -> DataFrame:
     return lookup(digests, originals, ["digest"]).where(F.col("file_id") > F.col("original_id")).drop("digest")
 
 
-def scan_cells(files: DataFrame, sheets: SheetLayouts | None = None) -> DataFrame:
+def scan_cells(files: Files, sheets: SheetLayouts | None = None, headers: Collection[str] = ("*",)) -> DataFrame:
     """One row per non-blank cell of the accepted files, with its position and kind.
 
     `sheets` names the sheets to read and the headers that they need; by default, those of the star schema.
+    `headers` are shell patterns for the columns whose cells are wanted.
     """
     cell, position = F.col("cell"), ["file_id", "sheet_name", "sheet_row"]
     return (
-        _unpack(files, sheets or layouts.sheet_layouts(DEFAULT_RULES))
+        _unpack(files, sheets or layouts.sheet_layouts(DEFAULT_RULES), headers)
         .select("file_id", "sheet_name", "float_headers", F.inline("rows"))
         .select(*position, "float_headers", F.explode("cells").alias("header", "cell"))
         .select(
@@ -101,7 +84,7 @@ def scan_cells(files: DataFrame, sheets: SheetLayouts | None = None) -> DataFram
     )
 
 
-def tabulate(files: DataFrame, rules: Rules = DEFAULT_RULES, tables: Collection[str] | None = None) -> DataFrame:
+def tabulate(files: Files, rules: Rules = DEFAULT_RULES, tables: Collection[str] | None = None) -> DataFrame:
     """Turn a table or stream of files into the records that `Workbooks` reads.
 
     There is a record per file, and one per row of an accepted file's sheets with the declared columns of
@@ -120,8 +103,9 @@ def tabulate(files: DataFrame, rules: Rules = DEFAULT_RULES, tables: Collection[
         F.col(SECTION) == layouts.DISTRICT_RATINGS,
         F.map_filter("cells", lambda header, _: header.rlike(layouts.RATING_HEADER_PATTERN)),
     )
+    headers = {layouts.RATING_HEADER_GLOB}.union(*(sheet.headers.values() for sheet in sheets.values()))
     return (
-        _unpack(files, sheets, tables)
+        _unpack(files, sheets, headers, tables)
         .select("*", F.inline_outer("rows"))
         .withColumn("cells", F.transform_values("cells", typed))
         .withColumns(columns)
@@ -177,15 +161,13 @@ class Workbooks:
         return self._section(table).select(position, *self._layouts[table].headers, *extra)
 
 
-def _unpack(files: DataFrame, sheets: SheetLayouts, tables: Collection[str] | None = None) -> DataFrame:
+def _unpack(
+    files: Files, sheets: SheetLayouts, headers: Collection[str], tables: Collection[str] | None = None
+) -> DataFrame:
     """Unpack and judge the files. Refused ones keep their bytes and lose their rows; accepted ones the reverse."""
-    unpack_batches = partial(
-        xlsx.unpack_batches,
-        header_rows={sheet.sheet_name: sheet.header_row for sheet in sheets.values()},
-        rows_of={sheets[table].sheet_name for table in (sheets if tables is None else tables)},
-    )
-    files = _spread(files).select("file_id", *_FILE_COLUMNS, F.length("file_bytes").alias("n_bytes"))
-    schema = StructType(files.schema.toNullable().fields + from_arrow_schema(xlsx.RECORD).fields)
+    unpacked = files.unpacked if isinstance(files, Inbox) else partial(_unpacked_table, files)
+    header_rows = {sheet.sheet_name: sheet.header_row for sheet in sheets.values()}
+    rows_of = [sheets[table].sheet_name for table in (sheets if tables is None else tables)]
 
     accepted = F.col("file_status") == ACCEPTED
     section = F.when(~accepted, REFUSED_FILES)
@@ -195,7 +177,7 @@ def _unpack(files: DataFrame, sheets: SheetLayouts, tables: Collection[str] | No
         F.map_values("profile"), F.lit(0).cast("long"), lambda total, sheet: total + sheet["data_rows"]
     )
     return (
-        files.mapInArrow(unpack_batches, schema)
+        unpacked(header_rows, rows_of, sorted(headers))
         .withColumn("missing_headers", F.flatten(F.array_compact(F.array(*map(_missing_headers, sheets.values())))))
         .withColumn("file_status", _file_status())
         .where(F.col("sheet_name").isNull() | accepted)
@@ -211,6 +193,15 @@ def _unpack(files: DataFrame, sheets: SheetLayouts, tables: Collection[str] | No
     )
 
 
+def _unpacked_table(
+    files: DataFrame, header_rows: Mapping[str, int], rows_of: list[str], headers: list[str]
+) -> DataFrame:
+    files = _spread(files).select("file_id", *_FILE_COLUMNS, F.length("file_bytes").alias("n_bytes"))
+    unpack_batches = partial(xlsx.unpack_batches, header_rows=header_rows, rows_of=rows_of, headers=headers)
+    schema = StructType(files.schema.toNullable().fields + from_arrow_schema(xlsx.RECORD).fields)
+    return files.mapInArrow(unpack_batches, schema)
+
+
 def _spread(files: DataFrame) -> DataFrame:
     """Deal the files out evenly, since unpacking costs far more than moving zipped bytes.
 

@@ -10,6 +10,7 @@ import re
 import zlib
 from collections import Counter, deque
 from collections.abc import Collection, Iterable, Iterator, Mapping
+from fnmatch import fnmatchcase
 from functools import cache
 from itertools import islice
 from xml.etree.ElementTree import Element, ParseError, TreeBuilder, XMLParser
@@ -42,16 +43,20 @@ Chunk = list[tuple[int, list]]
 
 
 def unpack_batches(
-    batches: Iterable[pa.RecordBatch], header_rows: Mapping[str, int], rows_of: Collection[str]
+    batches: Iterable[pa.RecordBatch],
+    header_rows: Mapping[str, int],
+    rows_of: Collection[str],
+    headers: Collection[str] = ("*",),
 ) -> Iterator[pa.RecordBatch]:
     """For `mapInArrow`: profile the sheets in `header_rows`, and give the rows of those in `rows_of`.
 
-    Records have the file's own columns and those of `RECORD`. Only a file's first record keeps its bytes.
+    Rows hold only the cells whose header matches a shell pattern in `headers`. Records have the file's own columns
+    and those of `RECORD`. Only a file's first record keeps its bytes.
     """
     pending, size = [], 0
     for batch in batches:
         for position in range(batch.num_rows):
-            for record in _records(batch.slice(position, 1), header_rows, rows_of):
+            for record in _records(batch.slice(position, 1), header_rows, rows_of, headers):
                 pending.append(record)
                 size += record.nbytes
                 if size >= BYTES_PER_BATCH:
@@ -62,7 +67,7 @@ def unpack_batches(
 
 
 def _records(
-    file: pa.RecordBatch, header_rows: Mapping[str, int], rows_of: Collection[str]
+    file: pa.RecordBatch, header_rows: Mapping[str, int], rows_of: Collection[str], headers: Collection[str]
 ) -> Iterator[pa.RecordBatch]:
     """A first pass checks and profiles the whole file, and a second streams the sheets longer than one chunk."""
     content, profile, first_chunks = file["file_bytes"][0].as_py() or b"", {}, {}
@@ -73,6 +78,9 @@ def _records(
         profile, first_chunks = None, {}
 
     def record(name: str | None, chunk: Chunk | None) -> pa.RecordBatch:
+        found = [header for header, *_ in profile[name][1]] if chunk else []
+        if unwanted := {header for header in found if not any(fnmatchcase(header, pattern) for pattern in headers)}:
+            chunk = [(number, [cell for cell in cells if cell[0] not in unwanted]) for number, cells in chunk]
         sheet = {"sheet_name": pa.array([name], pa.string()), "rows": pa.array([chunk], _ROWS)}
         return pa.record_batch(columns | sheet)
 

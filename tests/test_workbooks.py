@@ -18,7 +18,7 @@ from schoolmark.jobs.intake import stage_workbooks
 from schoolmark.queries import workbooks as queries
 from schoolmark.queries.support import sql_definition
 from schoolmark.sources import layouts, xlsx
-from schoolmark.sources.workbooks import read_inbox, scan_cells
+from schoolmark.sources.workbooks import Inbox, scan_cells
 from tests.helpers import assert_same_rows, duck, rows_of, sheet, write_inputs
 from tests.workbook_builder import inbox_rows, workbook, zipped
 
@@ -85,7 +85,7 @@ def test_an_inbox_loses_no_file_for_its_name_or_size(spark, warehouse, tmp_path)
         (inbox / name).write_bytes(workbook({SCHOOLS: [CODES, [1, name]]}))
     (inbox / "empty.xlsx").touch()
 
-    staged = stage_workbooks(read_inbox(spark, str(inbox)), warehouse)
+    staged = stage_workbooks(Inbox(spark, str(inbox)), warehouse)
 
     assert_same_rows(staged.school_ratings.select("school_number"), [(name,) for name in names])
     assert rows_of(staged.verdicts(), "file_id") == [(number,) for number in range(1, 8)]
