@@ -4,13 +4,17 @@ Spark's defaults differ from it: they escape quotes with a backslash, trim white
 cannot read a line break inside a value.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
+
+from schoolmark.session import cut_lineage
 
 # A file with line breaks inside its values cannot be split, so large exports are cut into many files.
 ROWS_PER_FILE = 1_000_000
 
+SOUND = "ok"
+
 _DIALECT = {
     "header": True,
     "encoding": "UTF-8",
@@ -20,6 +24,10 @@ _DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 
+_QUOTED_FIELD = r'(?<![^,])(?:"[^"]*+")++'
+# Spark's parser gives up on a record with more fields than this, and sets memory aside for as many.
+_MAX_FIELDS = 1 << 20
+
 # The types that a column can be inferred to have, narrowest first, each with the text that it covers.
 # Padded digits and whole numbers too long for their type stay text, since a number would damage them.
 _INFERABLE = {
@@ -41,6 +49,40 @@ def csv_scan(spark: SparkSession, path: str, schema: StructType | str | None = N
     return reader.schema(schema).csv(path) if schema else _with_inferred_types(reader.csv(path))
 
 
+def screen_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+    """Judge every record of an export: `record`, `record_status`, `file_name`, and `record_text` unless it is sound.
+
+    The status is the first that applies of 'too_few_fields', 'too_many_fields', 'bad_value' (a field that does not
+    fit its type) and 'ok'. A damaged `record` has the fields that could be read. Headers and empty lines are no records.
+    A quote that is never closed takes the following lines into its record, as it must in this format.
+    """
+    fields = (StructType.fromDDL(schema) if isinstance(schema, str) else schema).fields
+    # Fields go by position, so that none can clash with the other columns.
+    numbered = [StructField(f"field_{position}", field.dataType) for position, field in enumerate(fields)]
+    reader = spark.read.options(**_DIALECT, multiLine=True, maxColumns=_MAX_FIELDS, columnNameOfCorruptRecord="text")
+    parsed = reader.schema(StructType([*numbered, StructField("text", StringType())])).csv(path, mode="PERMISSIVE")
+
+    text = F.btrim("text", F.lit("\n"))
+    judged = parsed.select(
+        F.struct(*(F.col(place.name).alias(field.name) for place, field in zip(numbered, fields, strict=True))),
+        _record_status(text, len(fields)),
+        "_metadata.file_name",
+        text,
+    )
+    # Spark finds damage only in the columns that a query reads, so all are read once, before any query.
+    return cut_lineage(judged.toDF("record", "record_status", "file_name", "record_text"))
+
+
+def _record_status(corrupt_text: Column, n_fields: int) -> Column:
+    found = F.regexp_count(F.regexp_replace(corrupt_text, _QUOTED_FIELD, ""), F.lit(",")) + 1
+    return (
+        F.when(corrupt_text.isNull(), SOUND)
+        .when(found < n_fields, "too_few_fields")
+        .when(found > n_fields, "too_many_fields")
+        .otherwise("bad_value")
+    )
+
+
 def _with_inferred_types(text: DataFrame) -> DataFrame:
     """Like Spark's `inferSchema`, but a column of codes such as '0070' keeps its zeros."""
     fields = text.toDF(*[f"field_{position}" for position in range(len(text.columns))])
