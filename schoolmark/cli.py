@@ -6,10 +6,13 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from schoolmark.jobs import analysis, feeds, ingest, routing, views
+from schoolmark.jobs import analysis, feeds, ingest, lineage, routing, views
+from schoolmark.jobs.csv_intake import load_export
 from schoolmark.jobs.dashboard import publish_dashboard
 from schoolmark.jobs.intake import stage_workbooks
+from schoolmark.jobs.lookup import look_up, store_lookup
 from schoolmark.jobs.rebuild import rebuild
+from schoolmark.jobs.reconciliation import reconcile
 from schoolmark.jobs.reissue import apply_reissue, compare_loads
 from schoolmark.jobs.run import RunPaused
 from schoolmark.jobs.yearly_facts import build_yearly_facts
@@ -21,7 +24,8 @@ from schoolmark.sources import layouts
 from schoolmark.sources.csv_files import csv_export
 from schoolmark.sources.inputs import InputFolder, ReissueFolder
 from schoolmark.sources.warehouse import Warehouse, WarehouseError
-from schoolmark.sources.workbooks import read_inbox
+from schoolmark.sources.workbook_source import BY_NAME, ORDERS
+from schoolmark.sources.workbooks import Inbox
 from schoolmark.streaming.history import AchievementChangeStream, TierDistributionStream
 from schoolmark.streaming.indicators import DistrictTotalsStream, EquityAlertStream, PerformanceStream
 from schoolmark.streaming.intake import WorkbookIntakeStream
@@ -38,6 +42,7 @@ STREAMS = {
 _LOCATIONS = {
     "source": "folder with the raw inputs as <name>.parquet",
     "inbox": "folder in which files arrive",
+    "export": "file or folder of CSV files with a header each",
     "target": "folder that holds the job's tables and exports",
     "warehouse": "target folder of an earlier ingest, which is only read",
     "before": "warehouse with the earlier load",
@@ -66,10 +71,41 @@ def _ingest(spark: SparkSession, options: Namespace, rules: Rules) -> DataFrame:
     """Load the raw sheets, from Parquet or from XLSX workbooks, into the star schema."""
     warehouse = Warehouse(spark, options.target)
     if options.workbooks:
-        sheets = stage_workbooks(read_inbox(spark, options.source), warehouse, rules)
+        sheets = stage_workbooks(Inbox(spark, options.source), warehouse, rules)
     else:
         sheets = InputFolder(spark, options.source, rules)
-    return (ingest.publish_rule_views if options.rule_views else ingest.ingest)(sheets, warehouse, rules)
+    return ingest.ingest(sheets, warehouse, rules)
+
+
+def _load_inbox(spark: SparkSession, options: Namespace, rules: Rules) -> DataFrame:
+    """Load a folder of workbooks, record where each row came from, and show what each file contributed."""
+    return lineage.load_inbox(spark, options.inbox, options.target, rules, options.order)
+
+
+def _trace(spark: SparkSession, options: Namespace, rules: Rules) -> DataFrame:
+    """Show the file, sheet and row that the rows of a table came from, after load-inbox."""
+    return lineage.trace(Warehouse(spark, options.target), options.table).where(options.where)
+
+
+def _reconcile(spark: SparkSession, options: Namespace, rules: Rules) -> DataFrame:
+    """Balance the stored star schema against its raw sheets, and fail if rows are missing."""
+    return reconcile(InputFolder(spark, options.source, rules), Warehouse(spark, options.target), rules)
+
+
+def _load_csv(spark: SparkSession, options: Namespace, rules: Rules) -> DataFrame:
+    """Store the sound records of a CSV export, quarantine the damaged ones, and count both."""
+    records = load_export(options.export, options.schema, Warehouse(spark, options.target), options.name)
+    return records.groupBy("record_status").count()
+
+
+def _store_lookup(spark: SparkSession, options: Namespace, rules: Rules) -> DataFrame:
+    """Store every school's years, sorted for the lookup."""
+    return store_lookup(Warehouse(spark, options.target), rules)
+
+
+def _lookup(spark: SparkSession, options: Namespace, rules: Rules) -> DataFrame:
+    """Show the yearly ratings, results and anomaly flags of some districts or schools."""
+    return look_up(spark, options.target, options.districts, options.schools)
 
 
 def _analyze(spark: SparkSession, options: Namespace, rules: Rules) -> DataFrame:
@@ -98,7 +134,7 @@ def _errata(spark: SparkSession, options: Namespace, rules: Rules) -> DataFrame:
 
 
 def _dashboard(spark: SparkSession, options: Namespace, rules: Rules) -> DataFrame:
-    """Publish the dashboard's three page tables from a stored and analyzed star schema."""
+    """Publish the dashboard's three page tables from a stored star schema."""
     return publish_dashboard(spark, options.warehouse, options.target, options.years, rules)
 
 
@@ -133,8 +169,8 @@ def _school_years(spark: SparkSession, options: Namespace, rules: Rules) -> Data
 
 
 def _sql(spark: SparkSession, options: Namespace, rules: Rules) -> DataFrame:
-    """Query the stored tables and their views in Spark SQL."""
-    views.publish(spark, ingest.open_star(Warehouse(spark, options.target), rules))
+    """Query the stored tables and their views in Spark SQL, with the cleaning and tier rules as functions."""
+    views.attach(spark, options.target)
     return spark.sql(options.statement)
 
 
@@ -171,7 +207,19 @@ def _parser() -> argparse.ArgumentParser:
 
     loading = command("ingest", _ingest, "source", "target")
     loading.add_argument("--workbooks", action="store_true", help="the source holds XLSX files")
-    loading.add_argument("--rule-views", action="store_true", help="also store what the six rule views need")
+    numbering = command("load-inbox", _load_inbox, "inbox", "target")
+    numbering.add_argument("--order", choices=ORDERS, default=BY_NAME, help="what makes one file later than another")
+    tracing = command("trace", _trace, "target")
+    tracing.add_argument("table", choices=lineage.TRACED)
+    tracing.add_argument("--where", default="true", help="a SQL condition on the table's key")
+    command("reconcile", _reconcile, "source", "target")
+    screening = command("load-csv", _load_csv, "export", "target")
+    screening.add_argument("name", help="the table to replace")
+    screening.add_argument("--schema", required=True, help="the export's columns, as in 'code string, score int'")
+    command("store-lookup", _store_lookup, "target")
+    codes = command("lookup", _lookup, "target").add_mutually_exclusive_group(required=True)
+    for kind in ("--districts", "--schools"):
+        codes.add_argument(kind, nargs="+", metavar="CODE")
     command("analyze", _analyze, "target")
     command("charts", _charts, "target")
     rebuilding = command("rebuild", _rebuild, "source", "target")

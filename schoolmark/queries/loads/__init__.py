@@ -4,19 +4,23 @@ from contextlib import suppress
 
 from pyspark.sql import DataFrame, SparkSession
 
-from schoolmark.jobs import ingest, merge, routing
+from schoolmark.jobs import ingest, merge, routing, views
 from schoolmark.jobs.analysis import analyze, export_charts, score_anomalies
 from schoolmark.jobs.dashboard import publish_dashboard
+from schoolmark.jobs.lookup import look_up, store_lookup
 from schoolmark.jobs.rebuild import rebuild
+from schoolmark.jobs.reconciliation import load_and_reconcile
 from schoolmark.jobs.reissue import apply_reissue, compare_loads
 from schoolmark.jobs.run import RunPaused
 from schoolmark.plans import facts
 from schoolmark.plans.star import STAR_TABLES, SheetStar
 from schoolmark.queries.support import scratch_warehouse
 from schoolmark.rules import DEFAULT_RULES, Rules
+from schoolmark.session import fresh_session
 from schoolmark.sources import layouts
 from schoolmark.sources.inputs import InputFolder, ReissueFolder
 from schoolmark.sources.warehouse import Warehouse
+from schoolmark.views import BRIEFING_VIEW
 
 
 def ingest_star_schema(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -104,6 +108,24 @@ def dashboard_run(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES
     return publish_dashboard(spark, warehouse.folder, scratch_warehouse(spark).folder, rules=rules)
 
 
+def warehouse_catalog(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Brief every district from the six rule views, in SQL, in a session that knows only where the load is."""
+    location, analyst = _loaded_warehouse(spark, folder, rules).folder, fresh_session(spark)
+    views.attach(analyst, location)
+    return analyst.sql(f"SELECT * FROM {BRIEFING_VIEW}")
+
+
+def school_lookup(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Store each school's yearly ratings, results and anomaly flags for the slicers, and look up every district."""
+    warehouse = _loaded_warehouse(spark, folder, rules)
+    return look_up(spark, warehouse.folder, districts=store_lookup(warehouse, rules).select("district_code"))
+
+
+def load_reconciliation(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Load the star schema, and account for each table's inputs: out of scope, without a code, repeated or stored."""
+    return load_and_reconcile(InputFolder(spark, folder, rules), scratch_warehouse(spark), rules)
+
+
 def _loaded_warehouse(spark: SparkSession, folder: str, rules: Rules) -> Warehouse:
     warehouse = scratch_warehouse(spark)
     ingest.load_star(InputFolder(spark, folder, rules), warehouse, rules)

@@ -14,7 +14,8 @@ from tests.helpers import input_table, rows_of, write_inputs
 from tests.workbook_builder import workbook
 
 
-def test_ingest_reissue_and_sql(spark, small, warehouse, tmp_path):
+def test_ingest_reissue_and_sql(spark, small, warehouse, tmp_path, request):
+    request.addfinalizer(lambda: spark.catalog.setCurrentDatabase("default"))
     common = ["--target", warehouse.folder, "--repair"]
     statement = "SELECT count(*) = count(DISTINCT school_code), count(grad_rate_4yr) > 0 FROM v_school_performance"
 
@@ -30,6 +31,8 @@ def test_ingest_reissue_and_sql(spark, small, warehouse, tmp_path):
     [
         (["ingest --source={source}", "charts"], "chart_sigma_band"),
         (["ingest --source={source}", "dashboard --warehouse={target} --years=2024"], "worst_school_code"),
+        (["ingest --source={source}", "reconcile --source={source}", "store-lookup", "lookup --schools 1"], "rating_score"),
+        (["load-inbox --inbox={source}", "trace dim_school --where=school_code='1'"], "sheet_row"),
         (["quarantine --source={source}"], "missing_column"),
         (["split --source={source}"], "entity_level"),
         (["load-feeds --source={source}"], "orphan"),
@@ -60,6 +63,15 @@ def test_workbooks_in_a_folder_are_taken_in_order_of_modification(warehouse, tmp
     assert rows_of(warehouse.tables.read("fact_ratings_over_time"), "final_rating") == [("rating of b",)]
 
 
+def test_a_csv_export_is_loaded_and_counted(spark, warehouse, tmp_path):
+    (tmp_path / "scores.csv").write_text("code,score\n01,5\n02\n")
+    locations = [f"--export={tmp_path}/scores.csv", f"--target={warehouse.folder}", f"--output={tmp_path}/counts"]
+
+    main(["load-csv", "scores", "--schema=code string, score int", *locations])
+
+    assert rows_of(csv_scan(spark, str(tmp_path / "counts"))) == [("ok", 1), ("too_few_fields", 1)]
+
+
 def test_a_stream_drains_its_inbox_in_batches(spark, tmp_path, capsys):
     inbox = tmp_path / "inbox"
     inbox.mkdir()
