@@ -4,9 +4,10 @@ Abuse often names its targets, so a plain classifier learns that the names of gr
 labelled passage that has an identity term is also seen with that term swapped, and training pays for any
 difference between the two scores.
 
-The model is logistic in words and their stems. A document is as toxic as its worst passage, so abuse is not
-diluted by a long text, and harmless words do not add up in one. Spark selects the features and each sampled
-document's most telling passage; only those passages, a bounded sample, reach the optimiser.
+The model is logistic in words and their character n-grams, all hashed into one fixed space. A document is as toxic as
+its worst passage, so abuse is not diluted by a long text, and harmless words do not add up in one. Spark weighs the
+evidence for every feature and finds each sampled document's most telling passage; only those passages reach the
+optimiser. It shrinks a weight the more, the less evidence its feature has (Wang and Manning, ACL 2012).
 """
 
 from collections.abc import Callable, Iterator, Sequence
@@ -20,10 +21,10 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from schoolmark.llm.batches import list_array, map_texts, opens_group, sliced, spread
+from schoolmark.llm.batches import flat_bytes, list_array, map_texts, offsets_of, opens_group, sliced, spread
 from schoolmark.llm.columns import ALPHANUMERIC, whole_text
 from schoolmark.llm.frames import broadcast_if_light, settle, with_fields
-from schoolmark.llm.words import Words, split_words
+from schoolmark.llm.words import Words, scramble, split_words
 from schoolmark.operators.reshape import union_all
 
 # Terms of a group can stand in for each other.
@@ -41,11 +42,11 @@ IDENTITY_TERMS = (
 # Also stands in for every term, so that naming any group scores like naming none.
 NEUTRAL_TERM = "other"
 
-STEM_LENGTHS = (4, 5, 6, 7)
-# A feature counts so often at most in one document when features are selected.
+FEATURE_BITS = 24
+# N-grams are taken of a word's UTF-8 bytes with a space on either side.
+GRAM_BYTES = (5, 6, 7, 8)
+# A feature counts so often at most in one document when its evidence is weighed.
 MAX_COUNT_PER_DOCUMENT = 4
-MIN_RATE_RATIO = 5
-MIN_G_STATISTIC = 15
 COUNTERFACTUALS_PER_PASSAGE = 3
 STEPS, STEP_SIZE = 600, 0.1
 
@@ -58,7 +59,6 @@ class Training:
 
     sample_docs: int = 5000
     passage_words: int = 128
-    max_features: int = 4096
     pairing_weight: float = 1.0
     shrinkage: float = 0.02
     identity_terms: Sequence[Sequence[str]] = IDENTITY_TERMS
@@ -68,9 +68,12 @@ DEFAULT_TRAINING = Training()
 
 
 class ToxicityModel(NamedTuple):
-    """A passage's logit is the bias plus the weights of its distinct words and their stems, which end in "*"."""
+    """A passage's logit is the bias plus, for each distinct word, the weights of the word's `features_of`.
 
-    features: list[str]
+    `features` are ascending, and all others weigh nothing.
+    """
+
+    features: np.ndarray
     weights: np.ndarray
     bias: float
     passage_words: int
@@ -90,6 +93,34 @@ class _Design(NamedTuple):
         return np.bincount(self.features, errors[self.passages], self.shape[1])
 
 
+class Objective:
+    """The class-balanced log loss, plus the mean squared logit gap of counterfactual pairs, plus the shrinkage.
+
+    Its parameters are a factor for each feature, which times the feature's evidence is its weight, and the bias.
+    """
+
+    def __init__(self, evidence: ToxicityModel, passages: Sequence[str], toxic: np.ndarray, training: Training) -> None:
+        pairs = list(counterfactuals(passages, training.identity_terms))
+        self._originals = np.array([index for index, _ in pairs], np.int64)
+        self._design = _design(passages, evidence.features)
+        self._swapped = _design([text for _, text in pairs], evidence.features)
+        self._evidence, self._toxic, self._shares = evidence.weights, toxic, 0.5 / np.bincount(toxic)[toxic]
+        self._pairing = training.pairing_weight / max(len(pairs), 1)
+        self._shrinkage = training.shrinkage / len(passages)
+
+    def loss_and_gradient(self, parameters: np.ndarray) -> tuple[float, np.ndarray]:
+        factors, bias = parameters[:-1], parameters[-1]
+        weights = factors * self._evidence
+        logits = self._design.logits(weights) + bias
+        gaps = logits[self._originals] - self._swapped.logits(weights) - bias
+        loss = self._shares @ (np.logaddexp(0, logits) - self._toxic * logits) + self._pairing * gaps @ gaps
+
+        errors, pulls = self._shares * (0.5 + 0.5 * np.tanh(logits / 2) - self._toxic), 2 * self._pairing * gaps
+        slopes = self._design.gradient(errors + np.bincount(self._originals, pulls, len(logits)))
+        slopes = (slopes - self._swapped.gradient(pulls)) * self._evidence + self._shrinkage * (1 + factors)
+        return loss + self._shrinkage * (factors + factors**2 / 2).sum(), np.append(slopes, errors.sum())
+
+
 def train_toxicity(docs: DataFrame, labels: DataFrame, training: Training = DEFAULT_TRAINING) -> ToxicityModel:
     """Fit the model on a repeatable sample of the documents that `labels` (`doc_id`, `toxic` 0 or 1) covers.
 
@@ -97,12 +128,12 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, training: Training = DEFA
     counts, and equal texts count once. Without examples of both classes every text gets the same low score.
     """
     sample = _labelled_sample(docs, labels, training.sample_docs)
-    model = _select_features(sample, training)
+    model = evidence = _weigh_evidence(sample, training)
     # The first passages are chosen by each feature's evidence alone, the second by the model fitted to the first.
-    for _ in range(2 if model.features else 0):
+    for _ in range(2 if len(evidence.features) else 0):
         passage = map_texts(F.col("text"), partial(_worst_passages, model), _WORST)["passage"]
         examples = sample.select(passage.alias("passage"), "toxic").toArrow()
-        model = _fit(model, examples.sort_by([("passage", "ascending"), ("toxic", "ascending")]), training)
+        model = _fit(evidence, examples.sort_by([("passage", "ascending"), ("toxic", "ascending")]), training)
     return model
 
 
@@ -119,6 +150,20 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     return with_fields(docs, F.struct(toxicity.alias("toxicity"), worst["passage"].alias("worst_passage")))
 
 
+def features_of(vocabulary: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs of a word, by its place among binary words, and a feature: its own hash, or that of one of its n-grams."""
+    content, offsets = flat_bytes(pc.binary_join_element_wise(b"", vocabulary, b"", b" "))
+    word, place = spread(np.diff(offsets))
+    room, each = np.diff(offsets)[word] - place, np.arange(len(vocabulary))
+    eight_bytes = np.ndarray(len(content), "<u8", np.append(content, np.zeros(8, np.uint8)), strides=1)
+
+    owners, hashes = [each], [Words(vocabulary, each, offsets).hashes()]
+    for size in GRAM_BYTES:
+        owners.append(word[room >= size])
+        hashes.append(scramble(scramble(eight_bytes[room >= size] << 64 - 8 * size)))
+    return np.concatenate(owners), (np.concatenate(hashes) >> 64 - FEATURE_BITS).view(np.int64)
+
+
 def counterfactuals(passages: Sequence[str], identity_terms: Sequence[Sequence[str]]) -> Iterator[tuple[int, str]]:
     """Variants of the passages that have identity terms, by index: one neutral, the others with terms swapped."""
     random = np.random.default_rng(0)
@@ -141,78 +186,57 @@ def _labelled_sample(docs: DataFrame, labels: DataFrame, limit: int) -> DataFram
     return settle(by_id.agg(F.max("text").alias("text")).select("text", "toxic").distinct())
 
 
-def _select_features(sample: DataFrame, training: Training) -> ToxicityModel:
-    """The features that are most surely more frequent in toxic documents, weighted by the log of how much more."""
+def _weigh_evidence(sample: DataFrame, training: Training) -> ToxicityModel:
+    """A feature's evidence is the log of how many times more frequent it surely is in toxic documents, or else 0.
+
+    The square root of a count varies by about one half, so each count is moved by two such errors against the feature.
+    """
     all_toxic, all_clean = sample.agg(F.sum("toxic"), F.sum(1 - F.col("toxic"))).first()
     if not all_toxic or not all_clean:
-        return ToxicityModel([], np.empty(0), -3.0, training.passage_words)
-
-    counts = (
-        sample.mapInArrow(_count_features, "feature string, toxic long, clean long, toxic_docs long")
-        .groupBy("feature")
-        .agg(*(F.sum(name).alias(name) for name in ("toxic", "clean", "toxic_docs")))
-    )
-    toxic, clean = F.col("toxic"), F.col("clean")
-    rate = (toxic + clean) / (all_toxic + all_clean)
-    g_statistic = 2 * (toxic * F.log(toxic / all_toxic / rate) + F.zeroifnull(clean * F.log(clean / all_clean / rate)))
-    ratio = (toxic / all_toxic) / ((clean + 0.5) / all_clean)
-    # A handful of examples cannot give much evidence for anything.
-    is_sure = g_statistic >= min(MIN_G_STATISTIC, 2 * all_toxic)
-    best = (
-        counts.where((F.col("toxic_docs") > 1) & (ratio >= MIN_RATE_RATIO) & is_sure)
-        .orderBy(g_statistic.desc(), "feature")
-        .limit(training.max_features)
-        .select("feature", F.log(ratio).alias("weight"))
-        .toArrow()
-    )
-    return ToxicityModel(best["feature"].to_pylist(), best["weight"].to_numpy(), -3.0, training.passage_words)
-
-
-def _words(texts: pa.Array) -> Words:
-    words = split_words(pc.utf8_lower(texts), ALPHANUMERIC)
-    return words._replace(vocabulary=words.vocabulary.cast(pa.string()))
+        return ToxicityModel(np.empty(0, np.int64), np.empty(0), -3.0, training.passage_words)
 
+    ratio = ((F.sqrt(F.sum("toxic")) - 1) / (F.sqrt(F.sum("clean")) + 1)) * (all_clean / all_toxic) ** 0.5
+    counts = sample.mapInArrow(_count_features, "feature long, toxic long, clean long").groupBy("feature")
+    telling = counts.agg(ratio.alias("root")).where(F.col("root") > 1).toArrow().sort_by("feature")
+    evidence = 2 * np.log(telling["root"].to_numpy())
+    return ToxicityModel(telling["feature"].to_numpy(), evidence, -3.0, training.passage_words)
 
-def _features_of(vocabulary: pa.Array) -> list[pa.Array]:
-    """The words themselves, and for each stem length the stem of the words that are longer, else null."""
-    lengths = pc.utf8_length(vocabulary)
-    stems = [pc.binary_join_element_wise(pc.utf8_slice_codeunits(vocabulary, 0, n), "*", "") for n in STEM_LENGTHS]
-    return [vocabulary, *(pc.if_else(pc.greater(lengths, n), stem, None) for n, stem in zip(STEM_LENGTHS, stems))]
 
-
-def _feature_indexes(vocabulary: pa.Array, features: Sequence[str]) -> np.ndarray:
-    """A row per word with the places of its features among `features`, or -1."""
-    known = pa.array(features, pa.string())
-    return np.stack([pc.index_in(names, known).fill_null(-1).to_numpy() for names in _features_of(vocabulary)], axis=1)
+def _words(texts: pa.Array) -> Words:
+    return split_words(pc.utf8_lower(texts), ALPHANUMERIC)
 
 
-def _distinct_words(words: Words) -> tuple[np.ndarray, np.ndarray]:
-    """Each pair of a text and a word that it has, once."""
+def _features_in_texts(words: Words, word: np.ndarray, feature: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Turn pairs of a word and a feature into pairs of a text and a feature, for each distinct word of each text."""
     pairs = np.sort(spread(words.counts)[0] << 32 | words.ids)
-    return np.divmod(pairs[opens_group(pairs)], 1 << 32)
+    text, used = np.divmod(pairs[opens_group(pairs)], 1 << 32)
+    sizes = np.bincount(word, minlength=len(words.vocabulary))
+    pair, place = spread(sizes[used])
+    return text[pair], feature[np.argsort(word, kind="stable")][offsets_of(sizes)[used][pair] + place]
 
 
 def _count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """In how many distinct words of toxic and of clean documents each feature occurs."""
     for docs in sliced(batches, "text"):
-        words, labels = _words(docs["text"]), docs["toxic"].to_numpy()
-        text, word = _distinct_words(words)
-        for names in _features_of(words.vocabulary):
-            encoded = names.dictionary_encode()
-            feature = encoded.indices.fill_null(-1).to_numpy()[word]
-            pairs, counts = np.unique((text << 32 | feature)[feature >= 0], return_counts=True)
-            toxic, counts = labels[pairs >> 32], np.minimum(counts, MAX_COUNT_PER_DOCUMENT)
-            amounts = {"toxic": counts * toxic, "clean": counts * (1 - toxic), "toxic_docs": toxic}
-            sums = {name: np.bincount(pairs % (1 << 32), amount).astype(np.int64) for name, amount in amounts.items()}
-            yield pa.record_batch({"feature": encoded.dictionary, **sums})
+        words = _words(docs["text"])
+        text, feature = _features_in_texts(words, *features_of(words.vocabulary))
+        pairs, counts = np.unique(feature << 32 | text, return_counts=True)
+        feature, text = np.divmod(pairs, 1 << 32)
+        toxic, counts = docs["toxic"].to_numpy()[text], np.minimum(counts, MAX_COUNT_PER_DOCUMENT)
+        bounds = np.append(np.flatnonzero(opens_group(feature)), len(feature))
+        sums = [np.diff(offsets_of(counts * share)[bounds]) for share in (toxic, 1 - toxic)]
+        yield pa.record_batch([feature[bounds[:-1]], *sums], names=["feature", "toxic", "clean"])
 
 
 def _worst_passages(model: ToxicityModel) -> Callable[[pa.Array], pa.Array]:
-    weights, reach = np.append(model.weights, 0.0), model.passage_words
+    # Whole numbers add up exactly, so a score does not depend on the other texts of its batch.
+    weights, reach = np.zeros(1 << FEATURE_BITS, np.int32), model.passage_words
+    weights[model.features] = np.rint(model.weights * 2**20)
 
     def find(texts: pa.Array) -> pa.Array:
         words = _words(texts)
-        # Whole numbers add up exactly, so a score does not depend on the other texts of its batch.
-        word_weights = np.rint(weights[_feature_indexes(words.vocabulary, model.features)].sum(axis=1) * 2**20)
+        owner, feature = features_of(words.vocabulary)
+        word_weights = np.bincount(owner, weights[feature], len(words.vocabulary))
         at = np.flatnonzero(word_weights[words.ids])
         text, word = words.text_at(at), words.ids[at]
         apart = at + text * reach
@@ -233,41 +257,30 @@ def _worst_passages(model: ToxicityModel) -> Callable[[pa.Array], pa.Array]:
         starts[text[best]] = at[best]
         sizes = np.minimum(words.offsets[1:] - starts, reach)
         owner, place = spread(sizes)
-        passages = pc.binary_join(list_array(words.spelled(starts[owner] + place), sizes), " ")
+        passages = pc.binary_join(list_array(words.spelled(starts[owner] + place).cast(pa.string()), sizes), " ")
         return pa.StructArray.from_arrays([logits, passages], fields=list(_WORST))
 
     return find
 
 
-def _design(passages: Sequence[str], features: Sequence[str]) -> _Design:
+def _design(passages: Sequence[str], features: np.ndarray) -> _Design:
     words = _words(pa.array(passages, pa.string()))
-    passage, word = _distinct_words(words)
-    indexes = _feature_indexes(words.vocabulary, features)[word]
-    return _Design(passage[np.nonzero(indexes >= 0)[0]], indexes[indexes >= 0], (len(passages), len(features)))
-
+    word, feature = features_of(words.vocabulary)
+    known = np.isin(feature, features)
+    cells = _features_in_texts(words, word[known], np.searchsorted(features, feature[known]))
+    return _Design(*cells, (len(passages), len(features)))
 
-def _fit(model: ToxicityModel, examples: pa.Table, training: Training) -> ToxicityModel:
-    """Minimise, by Adam, the class-balanced log loss plus the mean squared logit gap of counterfactual pairs.
 
-    Weights are kept from going negative, so no word can excuse another.
-    """
-    passages, toxic = examples["passage"].to_pylist(), examples["toxic"].to_numpy()
-    pairs = list(counterfactuals(passages, training.identity_terms))
-    originals = np.array([index for index, _ in pairs], np.int64)
-    design, swapped = _design(passages, model.features), _design([text for _, text in pairs], model.features)
-    shares = 0.5 / np.bincount(toxic)[toxic]
-
-    parameters, momentum, energy = np.zeros((3, len(model.features) + 1))
-    weights = parameters[:-1]
+def _fit(evidence: ToxicityModel, examples: pa.Table, training: Training) -> ToxicityModel:
+    """Minimise the objective by Adam. Weights are kept from going negative, so no word can excuse another."""
+    objective = Objective(evidence, examples["passage"].to_pylist(), examples["toxic"].to_numpy(), training)
+    parameters, momentum, energy = np.zeros((3, len(evidence.features) + 1))
+    factors = parameters[:-1]
     for step in range(1, STEPS + 1):
-        logits = design.logits(weights)
-        errors = shares * (0.5 + 0.5 * np.tanh((logits + parameters[-1]) / 2) - toxic)
-        gaps = 2 * training.pairing_weight * (logits[originals] - swapped.logits(weights)) / max(len(pairs), 1)
-        slopes = design.gradient(errors + np.bincount(originals, gaps, len(passages))) - swapped.gradient(gaps)
-        gradient = np.append(slopes + training.shrinkage * (1 + weights) / len(passages), errors.sum())
-
+        _, gradient = objective.loss_and_gradient(parameters)
         momentum, energy = 0.9 * momentum + 0.1 * gradient, 0.99 * energy + 0.01 * gradient**2
         direction = momentum / (1 - 0.9**step) / (np.sqrt(energy / (1 - 0.99**step)) + 1e-12)
         parameters -= STEP_SIZE * (1 - step / STEPS) * direction
-        np.maximum(weights, 0, out=weights)
-    return model._replace(weights=weights, bias=float(parameters[-1]))
+        np.maximum(factors, 0, out=factors)
+    weights = factors * evidence.weights
+    return ToxicityModel(evidence.features[weights > 0], weights[weights > 0], parameters[-1], evidence.passage_words)
