@@ -6,11 +6,14 @@ joins documents to windows on those necessary shingles alone. Where a shingle si
 would lie in the document; if it fits there, the words are compared.
 
 The benchmark may be of any size. Only a bitmap of fixed size goes to every task, where it spares the join most
-shingles that have no partner.
+shingles that have no partner. A document's shingles that pass, its probes, travel in stretches of bounded size, and
+its hits are merged within each stretch first. Items are looked up last, once per document and set of items that own
+a window, so neither a repeated window nor a template that many items share multiplies the work.
 """
 
 from collections.abc import Iterator
 from functools import partial
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -18,13 +21,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from schoolmark.llm.batches import list_array, sliced, spread
+from schoolmark.llm.batches import group_bounds, list_array, offsets_of, sliced, spread
 from schoolmark.llm.columns import ALPHANUMERIC, digest, merge_spans, whole_text
 from schoolmark.llm.frames import broadcast_if_light, settle, spare_name
 from schoolmark.llm.words import Words, shingle_hashes, split_words
 from schoolmark.operators.joins import lookup
 
 BITMAP_BITS = 1 << 25
+PROBES_PER_STRETCH, PROBES_PER_BATCH = 1 << 10, 1 << 15
 PROBES = "array<struct<shingle:long,position:long,context_start:long,context:array<binary>>>"
 
 
@@ -61,9 +65,9 @@ def find_contamination(
     Returns a row per row of `docs`: `doc_id`, the `digest` of its text, `n_words`, `hits` (the maximal runs of
     words inside occurrences) and `item_ids` (distinct and sorted).
 
-    Null and empty texts have no words, on either side. Repeated documents and null ids each get their row.
-    Repeated items count once; an item with a null id causes hits but is not listed. An empty benchmark hits
-    nothing, and an empty corpus gives no rows. Other columns are ignored.
+    Null and empty texts have no words, on either side. Long ones are read whole, however many hits they have.
+    Repeated documents and null ids each get their row. Repeated items count once; an item with a null id causes hits
+    but is not listed. An empty benchmark hits nothing, and an empty corpus gives no rows. Other columns are ignored.
     """
     if not 1 <= shingle_words <= window_words or max_changes < 0:
         raise ValueError("shingle_words must be from 1 to window_words, and max_changes not negative")
@@ -73,22 +77,27 @@ def find_contamination(
 
     cut = partial(_cut_windows, window_words, shingle_words)
     windows = settle(items.mapInArrow(cut, f"item_id {item_type}, words array<binary>, shingles array<long>"))
-    shingles = windows.drop("item_id").distinct().select("words", F.posexplode("shingles").alias("offset", "shingle"))
+    distinct, owning_items = _distinct_windows(windows)
+    shingles = distinct.select("words", "owners", F.posexplode("shingles").alias("offset", "shingle"))
     counted = texts.select("text").mapInArrow(partial(_count, _screen(shingles, shingle_words)), "shingle long, n long")
     prefixes = settle(_necessary_prefixes(shingles, counted, shingle_words, max_changes))
 
     probe = partial(_probe, _screen(prefixes, shingle_words), window_words)
-    scanned = settle(texts.mapInArrow(probe, f"doc_id {id_type}, digest binary, n_words long, probes {PROBES}"))
-    occurrences = _verify(scanned.select("digest", "n_words", F.inline("probes")), prefixes)
-
-    holders = settle(windows.select("words", "item_id").distinct())
-    found = (
-        occurrences.join(broadcast_if_light(holders), "words")
+    schema = f"doc_id {id_type}, digest binary, n_words long, stretch long, probes {PROBES}"
+    stretches = settle(texts.mapInArrow(probe, schema))
+    found = settle(_verify(stretches.select("digest", "n_words", "stretch", F.inline("probes")), prefixes))
+
+    hits = found.groupBy("digest").agg(F.flatten(F.collect_list("hits")).alias("hits"))
+    item_ids = (
+        found.select("digest", F.explode("owners").alias("owners"))
+        .distinct()
+        .join(broadcast_if_light(owning_items), "owners")
         .groupBy("digest")
-        .agg(F.collect_set(F.struct("start", "end")).alias("hits"), F.collect_set("item_id").alias("item_ids"))
+        .agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
     )
-    return lookup(scanned.drop("probes"), found, ["digest"], "left").withColumns(
-        {"hits": merge_spans(F.col("hits")), "item_ids": F.coalesce(F.sort_array("item_ids"), F.array())}
+    rows = stretches.where(F.col("stretch") == 0).drop("stretch", "probes")
+    return lookup(rows, hits.join(item_ids, "digest"), ["digest"], "left").withColumns(
+        {"hits": merge_spans(F.col("hits")), "item_ids": F.coalesce("item_ids", F.array())}
     )
 
 
@@ -100,6 +109,14 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window_words: int =
     return docs.withColumn(key, digest(whole_text())).join(broadcast_if_light(contaminated), key, "anti").drop(key)
 
 
+def _distinct_windows(windows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The windows with `owners`, a 128-bit hash of the set of items that have them; and each such set's `item_id`s."""
+    halves = [F.bit_xor(F.xxhash64(F.lit(half), "item_id")).alias(half) for half in ("high", "low")]
+    distinct = settle(windows.distinct().groupBy("words", "shingles").agg(F.struct(*halves).alias("owners")))
+    one_per_set = distinct.groupBy("owners").agg(F.min("words").alias("words"))
+    return distinct, settle(lookup(windows, one_per_set, ["words"]).select("owners", "item_id").distinct())
+
+
 def _screen(shingles: DataFrame, shingle_words: int) -> Screen:
     """Build the bitmap from an aggregate with at most a row for every 64 of its bits."""
     bit = F.pmod("shingle", F.lit(BITMAP_BITS))
@@ -117,15 +134,16 @@ def _necessary_prefixes(shingles: DataFrame, counted: DataFrame, shingle_words:
     frequencies = counted.groupBy("shingle").agg(F.sum("n").alias("frequency"))
     ordered = (
         lookup(shingles, frequencies, ["shingle"], "left")
-        .groupBy("words")
+        .groupBy("words", "owners")
         .agg(F.sort_array(F.collect_list(F.struct("frequency", "shingle", "offset"))).alias("by_rarity"))
         .withColumn("changes", F.least(F.lit(max_changes), F.floor((F.size("by_rarity") - 1) / shingle_words)))
     )
     prefix = F.slice("by_rarity", 1, (F.col("changes") * shingle_words + 1).cast("int"))
-    return ordered.select("words", "changes", F.inline(prefix)).where(F.col("frequency") > 0).drop("frequency")
+    return ordered.select("words", "owners", "changes", F.inline(prefix)).where(F.col("frequency") > 0).drop("frequency")
 
 
 def _verify(probes: DataFrame, prefixes: DataFrame) -> DataFrame:
+    """For each stretch in which windows occur: its `digest`, its merged `hits` and the windows' distinct `owners`."""
     start = F.col("position") - F.col("offset")
     end = start + F.size("words")
     fits = (start >= 0) & (end <= F.col("n_words"))
@@ -134,7 +152,10 @@ def _verify(probes: DataFrame, prefixes: DataFrame) -> DataFrame:
     return (
         probes.join(broadcast_if_light(prefixes), "shingle")
         .where(F.when(fits, changed <= F.col("changes")))
-        .select("digest", "words", start.alias("start"), end.alias("end"))
+        .select("digest", "stretch", "owners", F.struct(start.alias("start"), end.alias("end")).alias("hit"))
+        .groupBy("digest", "stretch")
+        .agg(F.collect_set("hit").alias("hits"), F.collect_set("owners").alias("owners"))
+        .select("digest", merge_spans(F.col("hits")).alias("hits"), "owners")
     )
 
 
@@ -162,19 +183,31 @@ def _count(screen: Screen, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Rec
 
 
 def _probe(screen: Screen, window_words: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each document's shingles that pass the screen, with the words that a window around them can reach."""
+    """Each document's shingles that pass the screen, in numbered stretches. Every document has a first stretch."""
     for docs in sliced(batches, "text"):
         words = split_words(docs["text"], ALPHANUMERIC)
         hashes, positions = screen.passing(words)
-        doc = words.text_at(positions)
-        firsts = np.maximum(positions - window_words + 1, words.offsets[doc])
-        sizes = np.minimum(positions + window_words, words.offsets[doc + 1]) - firsts
-        probe, place = spread(sizes)
-        fields = {
-            "shingle": hashes,
-            "position": positions - words.offsets[doc],
-            "context_start": firsts - words.offsets[doc],
-            "context": list_array(words.spelled(firsts[probe] + place), sizes),
-        }
-        probes = list_array(pa.record_batch(fields).to_struct_array(), np.bincount(doc, minlength=docs.num_rows))
-        yield docs.drop_columns(["text"]).append_column("n_words", words.counts).append_column("probes", probes)
+        counts = np.bincount(words.text_at(positions), minlength=docs.num_rows)
+        doc, stretch = spread(counts // PROBES_PER_STRETCH + 1)
+        sizes = np.minimum(counts[doc] - stretch * PROBES_PER_STRETCH, PROBES_PER_STRETCH)
+        rows, offsets = docs.drop_columns(["text"]).append_column("n_words", words.counts), offsets_of(sizes)
+        rows = rows.take(doc).append_column("stretch", stretch)
+        for first, last in pairwise(group_bounds(offsets[:-1] // PROBES_PER_BATCH)):
+            part = slice(offsets[first], offsets[last])
+            probes = _with_context(words, hashes[part], positions[part], window_words)
+            yield rows[first:last].append_column("probes", list_array(probes, sizes[first:last]))
+
+
+def _with_context(words: Words, hashes: np.ndarray, positions: np.ndarray, window_words: int) -> pa.Array:
+    """Shingles with the words that a window around them can reach."""
+    doc = words.text_at(positions)
+    firsts = np.maximum(positions - window_words + 1, words.offsets[doc])
+    sizes = np.minimum(positions + window_words, words.offsets[doc + 1]) - firsts
+    probe, place = spread(sizes)
+    fields = {
+        "shingle": hashes,
+        "position": positions - words.offsets[doc],
+        "context_start": firsts - words.offsets[doc],
+        "context": list_array(words.spelled(firsts[probe] + place), sizes),
+    }
+    return pa.record_batch(fields).to_struct_array()

@@ -3,6 +3,7 @@
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from schoolmark.llm import decontamination, frames
 from schoolmark.llm.decontamination import drop_contaminated, find_contamination
@@ -45,6 +46,8 @@ def test_windows_among_odd_rows(spark):
 @pytest.mark.parametrize("shingle_words", [1, 4])
 def test_a_benchmark_too_large_to_screen_or_broadcast_gives_the_same(spark, monkeypatch, configure, shingle_words):
     monkeypatch.setattr(decontamination, "BITMAP_BITS", 64)
+    monkeypatch.setattr(decontamination, "PROBES_PER_STRETCH", 4)
+    monkeypatch.setattr(decontamination, "PROBES_PER_BATCH", 50)
     monkeypatch.setattr(frames, "MAX_BROADCAST_BYTES", 0)
     configure({"spark.sql.autoBroadcastJoinThreshold": -1})
     rng = random.Random(0)
@@ -55,6 +58,28 @@ def test_a_benchmark_too_large_to_screen_or_broadcast_gives_the_same(spark, monk
     assert_as_by_hand(spark, texts(80, 0, 40), texts(12, 3, 10), 6, shingle_words=shingle_words)
 
 
+def test_a_long_text_that_is_all_hits(spark):
+    docs = spark.range(1).select(F.col("id").alias("doc_id"), F.repeat(F.lit("0 "), 2_000_000).alias("text"))
+    items = [(number, "0 " * 10) for number in range(500)]
+
+    found = find_contamination(docs, benchmark(spark, items))
+
+    assert rows_of(found, "n_words", "hits", "item_ids") == [(2_000_000, [(0, 2_000_000)], list(range(500)))]
+
+
+def test_the_windows_of_a_template_share_one_list_of_items(spark, monkeypatch):
+    template = prose(1, 40)
+    items = [(number, f"{template} question{number}") for number in range(50)]
+    rows = [(number, f"{template} question{number} " * 3) for number in range(40, 60)]
+    group, grouped = decontamination._distinct_windows, []
+    monkeypatch.setattr(decontamination, "_distinct_windows", lambda rows: grouped.extend(group(rows)) or grouped)
+
+    assert_as_by_hand(spark, rows, items)
+
+    windows, owning_items = grouped
+    assert (windows.count(), owning_items.count()) == (31 + 50, 50 + 50)
+
+
 def test_a_window_may_differ_in_as_many_words_as_allowed(spark):
     words = prose(1, 10).split()
     once = [(at, " ".join([*words[:at], "changed", *words[at + 1 :]])) for at in range(10)]
