@@ -2,22 +2,25 @@
 
 Each language has a Zstandard raw-content dictionary, which is simply words of that language. A text is written in
 the language whose dictionary compresses it best, provided that the second best is clearly worse.
+
+The dictionaries are a table, so there may be any number of them. They go to the tasks one group after another, and
+each text carries its two smallest sizes from group to group.
 """
 
 import math
 import random
-from collections.abc import Callable, Mapping
+from collections.abc import Callable
 from functools import partial
 
 import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from schoolmark.llm.batches import map_texts
-from schoolmark.llm.columns import whole_text
-from schoolmark.llm.frames import lowest_per_class, sample_per_class, with_fields
+from schoolmark.llm.columns import let, whole_text
+from schoolmark.llm.frames import lowest_per_class, sample_per_class, spare_name, with_fields
 from schoolmark.session import cut_lineage
 
 UNDETERMINED = "und"
@@ -27,39 +30,33 @@ PIECE_BYTES = 4096
 # Makes even a few words worth compressing; otherwise every dictionary would leave them as they are.
 PADDING = bytes(32)
 COMPRESSION_LEVEL = 6
+# A task holds about so many dictionaries at a time, each with some megabytes of tables.
+DICTIONARIES_PER_GROUP = 64
 
 _NOT_LETTERS = bytes(code for code in range(128) if not chr(code).isalpha() and not chr(code).isspace())
 _SPACES = bytes.maketrans(b"\t\n\v\f\r", b"     ")
-_RESULT = pa.struct(
-    [("best_lang", pa.string()), ("margin", pa.float64()), ("score", pa.float64()), ("accepted", pa.bool_())]
-)
+_RANKING = pa.list_(pa.struct([("size", pa.int64()), ("lang", pa.string())]))
 
 
-def build_dictionaries(
-    docs: DataFrame, sample_docs: int = 1000, passages: int = 512, max_languages: int = 256
-) -> dict[str, bytes]:
-    """Learn a dictionary for each non-null `lang`, from a bounded, repeatable sample.
+def build_dictionaries(docs: DataFrame, sample_docs: int = 1000, passages: int = 512) -> DataFrame:
+    """Learn a `dictionary` for each non-null `lang`, however many there are, from a bounded, repeatable sample.
 
     At most `sample_docs` whole texts of a language are cut into passages of `PASSAGE_CHARS` characters, and at
-    most `passages` distinct ones make its dictionary. A language whose sampled texts have no letter is not
-    learned. More than `max_languages` languages raise an error, which bounds the model that tasks receive.
+    most `passages` distinct ones make its dictionary. A language whose sampled texts have no letter is not learned.
     """
     labelled = docs.where(F.isnotnull("lang")).select(F.col("lang").cast("string"), "doc_id", "text")
     sample = sample_per_class(labelled, "lang", sample_docs, F.xxhash64("doc_id", "text"))
     cut = F.regexp_extract_all(whole_text(), F.lit(f"(?s).{{1,{PASSAGE_CHARS}}}"), 0)
     candidates = sample.select("lang", F.explode(cut).alias("passage")).where(F.col("passage").rlike(r"\p{L}"))
-    contents = cut_lineage(
+    return cut_lineage(
         lowest_per_class(candidates.distinct(), "lang", passages, F.xxhash64("passage"))
         .groupBy("lang")
         .agg(F.concat_ws(" ", F.sort_array(F.collect_list("passage"))).alias("content"))
+        .select("lang", map_texts(F.col("content"), lambda: _shuffled, pa.binary()).alias("dictionary"))
     )
-    if (found := contents.count()) > max_languages:
-        raise ValueError(f"There are {found} languages, but max_languages is {max_languages}")
-    contents = contents.toArrow()
-    return dict(sorted(zip(contents["lang"].to_pylist(), map(_shuffled, _letters(contents["content"])), strict=True)))
 
 
-def identify_language(docs: DataFrame, dictionaries: Mapping[str, bytes], min_margin: float = 0.01) -> DataFrame:
+def identify_language(docs: DataFrame, dictionaries: DataFrame, min_margin: float = 0.01) -> DataFrame:
     """Name the language of every whole text.
 
     Adds `best_lang`; `margin`, the share of the second best size that the best dictionary saves; `score`, which
@@ -70,7 +67,30 @@ def identify_language(docs: DataFrame, dictionaries: Mapping[str, bytes], min_ma
     Rows are judged one by one, so repeated rows and null ids are nothing special, and an empty corpus gives no
     rows. Columns with the added names are replaced.
     """
-    return with_fields(docs, map_texts(whole_text(), partial(_classifier, dict(dictionaries), min_margin), _RESULT))
+    n_languages, so_far = dictionaries.count(), spare_name(docs, "_ranking")
+    n_groups = max(1, math.ceil(n_languages / DICTIONARIES_PER_GROUP))
+
+    def best_two_of(group: int) -> Column:
+        chosen = dictionaries.where(F.pmod(F.xxhash64("lang"), F.lit(n_groups)) == group).toArrow()
+        return map_texts(whole_text(), partial(_ranker, chosen, n_languages == 1), _RANKING)
+
+    ranking = best_two_of(0)
+    for group in range(1, n_groups):
+        docs = cut_lineage(docs.withColumn(so_far, ranking))
+        ranking = F.slice(F.sort_array(F.concat(so_far, best_two_of(group))), 1, 2)
+    return with_fields(docs, let(ranking, lambda best_two: _verdict(best_two, min_margin))).drop(so_far)
+
+
+def _verdict(best_two: Column, min_margin: float) -> Column:
+    best, second = F.get(best_two, 0), F.get(best_two, 1)
+    saved = second["size"] - best["size"]
+    return F.struct(
+        F.coalesce(best["lang"], F.lit(UNDETERMINED)).alias("best_lang"),
+        F.zeroifnull(saved / second["size"]).alias("margin"),
+        # Chance differences between sizes grow with the square root of the size.
+        F.zeroifnull(F.tanh(saved / F.sqrt(second["size"]))).alias("score"),
+        F.coalesce(saved / second["size"] >= min_margin, F.lit(False)).alias("accepted"),
+    )
 
 
 def _letters(texts: pa.Array) -> list[bytes]:
@@ -78,11 +98,12 @@ def _letters(texts: pa.Array) -> list[bytes]:
     return [text.translate(_SPACES, _NOT_LETTERS) for text in pc.utf8_lower(texts).cast(pa.binary()).to_pylist()]
 
 
-def _shuffled(content: bytes) -> bytes:
+def _shuffled(texts: pa.Array) -> pa.Array:
     """The words in random order, so that a passage which happens to be quoted in another language decides nothing."""
-    words = content.split()
-    random.Random(0).shuffle(words)
-    return b" ".join(words)
+    contents = [content.split() for content in _letters(texts)]
+    for words in contents:
+        random.Random(0).shuffle(words)
+    return pa.array(map(b" ".join, contents), pa.binary())
 
 
 def _compressor(content: bytes) -> Callable[[bytes], bytes]:
@@ -91,26 +112,24 @@ def _compressor(content: bytes) -> Callable[[bytes], bytes]:
     return zstandard.ZstdCompressor(COMPRESSION_LEVEL, dictionary, write_content_size=False).compress
 
 
-def _classifier(dictionaries: Mapping[str, bytes], min_margin: float) -> Callable[[pa.Array], pa.Array]:
-    compressors = {lang: _compressor(content) for lang, content in dictionaries.items()}
+def _ranker(dictionaries: pa.Table, is_alone: bool) -> Callable[[pa.Array], pa.Array]:
+    """A function that gives each text's two smallest sizes with their languages, or none if it has no letter."""
+    compressors = {row["lang"]: _compressor(row["dictionary"]) for row in dictionaries.to_pylist()}
     plain = _compressor(b"")
 
-    def classify(text: bytes, has_letter: bool) -> tuple[str, float, float, bool]:
-        if not has_letter or not compressors:
-            return UNDETERMINED, 0.0, 0.0, False
+    def rank(text: bytes, has_letter: bool) -> list[tuple[int, str]]:
+        if not has_letter:
+            return []
         pieces = [b" %b %b" % (text[at : at + PIECE_BYTES], PADDING) for at in range(0, len(text), PIECE_BYTES)]
 
         def size(compress: Callable[[bytes], bytes]) -> int:
             return sum(len(compress(piece)) for piece in pieces)
 
-        (best, lang), *others = sorted((size(compress), lang) for lang, compress in compressors.items())
-        second = others[0][0] if others else max(size(plain), best)
-        margin = (second - best) / second
-        # Chance differences between sizes grow with the square root of the size.
-        return lang, margin, math.tanh((second - best) / math.sqrt(second)), margin >= min_margin
+        ranking = sorted((size(compress), lang) for lang, compress in compressors.items())[:2]
+        return ranking + [(max(size(plain), best), lang) for best, lang in ranking if is_alone]
 
-    def classify_all(texts: pa.Array) -> pa.Array:
+    def rank_all(texts: pa.Array) -> pa.Array:
         have_letters = pc.match_substring_regex(texts, r"\pL").to_pylist()
-        return pa.array(list(map(classify, _letters(texts), have_letters)), _RESULT)
+        return pa.array(list(map(rank, _letters(texts), have_letters)), _RANKING)
 
-    return classify_all
+    return rank_all

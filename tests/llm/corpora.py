@@ -13,7 +13,7 @@ from tests.helpers import frame
 CLASHING = (
     "_result _digest _spans _found _identity _stays _key _rule _class_size _place digest key size copies draw "
     "content words score kept n_words secrets licenses removed n_shingles toxic toxicity margin epoch target a.b "
-    "form output n_units prefix_chars kept_text text_hash whitened vector part"
+    "form output n_units prefix_chars kept_text text_hash whitened vector part _ranking row path"
 ).split()
 
 

@@ -1,9 +1,12 @@
 """Language identification on languages that are made up for the test."""
 
+import math
 import random
 
 import pytest
+import zstandard
 
+from schoolmark.llm import language
 from schoolmark.llm.language import PASSAGE_CHARS, build_dictionaries, identify_language
 from tests.helpers import assert_same_rows, rows_of
 from tests.llm.corpora import corpus, random_words
@@ -31,11 +34,43 @@ def dictionaries(training):
 
 
 def test_dictionaries_are_bounded_and_repeatable(training, dictionaries):
-    assert list(dictionaries) == ["aa", "bb", "cc"]
-    assert all(len(content.decode()) <= 50 * (PASSAGE_CHARS + 1) for content in dictionaries.values())
-    assert build_dictionaries(training.repartition(5), sample_docs=100, passages=50) == dictionaries
-    with pytest.raises(ValueError, match="max_languages"):
-        build_dictionaries(training, max_languages=2)
+    contents = dict(rows_of(dictionaries))
+
+    assert list(contents) == ["aa", "bb", "cc"]
+    assert all(len(content.decode()) <= 50 * (PASSAGE_CHARS + 1) for content in contents.values())
+    assert dict(rows_of(build_dictionaries(training.repartition(5), sample_docs=100, passages=50))) == contents
+
+
+@pytest.mark.parametrize("per_group", [1, 64])
+def test_verdicts_are_those_of_a_plain_compression_loop(spark, monkeypatch, dictionaries, per_group):
+    monkeypatch.setattr(language, "DICTIONARIES_PER_GROUP", per_group)
+    texts = [f"{written_in(lang, n, n)} {written_in('bb', n, 9)}" for lang in VOCABULARIES for n in (1, 9, 60, 2000)]
+    contents, expected = dict(rows_of(dictionaries)), [(None, "und", 0, 0, False)]
+
+    def size(text, content):
+        dictionary = zstandard.ZstdCompressionDict(content, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
+        dictionary.precompute_compress(level=6)
+        pieces = [b" " + text[at : at + 4096] + b" " + bytes(32) for at in range(0, len(text), 4096)]
+        return sum(len(zstandard.ZstdCompressor(6, dictionary, write_content_size=False).compress(p)) for p in pieces)
+
+    for text in texts:
+        (best, lang), (second, _), _ = sorted((size(text.encode(), contents[lang]), lang) for lang in contents)
+        margin = (second - best) / second
+        expected.append((text, lang, margin, math.tanh((second - best) / second**0.5), margin >= 0.05))
+
+    found = identify_language(corpus(spark, enumerate([*texts, None])), dictionaries, min_margin=0.05)
+
+    assert_same_rows(found.select("text", "best_lang", "margin", "score", "accepted"), expected)
+
+
+def test_hundreds_of_languages(spark):
+    vocabularies = {f"l{number}": random_words(random.Random(number), 30) for number in range(300)}
+    labelled = corpus(spark, [(0, " ".join(words), lang) for lang, words in vocabularies.items()], "lang string")
+    unseen = corpus(spark, [(0, " ".join(words[::-2]), lang) for lang, words in vocabularies.items()], "lang string")
+
+    found = identify_language(unseen, build_dictionaries(labelled))
+
+    assert_same_rows(found.select("lang", "best_lang"), [(lang, lang) for lang in vocabularies])
 
 
 def test_unseen_and_odd_texts(spark, dictionaries):
@@ -54,7 +89,7 @@ def test_unseen_and_odd_texts(spark, dictionaries):
 
 def test_a_narrow_margin_is_rejected(spark, dictionaries):
     docs = corpus(spark, [(1, " ".join(random_words(random.Random(0), 2000, "bcdfghjklvwxyz")))])
-    twins = {"zz": dictionaries["aa"], "aa": dictionaries["aa"]}
+    twins = dictionaries.where("lang = 'aa'").selectExpr("explode(array('zz', 'aa')) AS lang", "dictionary")
 
     assert rows_of(identify_language(docs, dictionaries), "accepted") == [(False,)]
     assert rows_of(identify_language(docs, twins), "best_lang", "margin", "accepted") == [("aa", 0, False)]
@@ -63,6 +98,6 @@ def test_a_narrow_margin_is_rejected(spark, dictionaries):
 def test_one_language_or_none(spark, dictionaries):
     docs, empty = corpus(spark, [(1, written_in("aa", 5000))]), corpus(spark, [], "lang string")
 
-    assert rows_of(identify_language(docs, {"aa": dictionaries["aa"]}), "best_lang", "accepted") == [("aa", True)]
+    assert rows_of(identify_language(docs, dictionaries.where("lang = 'aa'")), "best_lang", "accepted") == [("aa", True)]
     assert rows_of(identify_language(docs, build_dictionaries(empty)), "best_lang") == [("und",)]
     assert rows_of(identify_language(empty, dictionaries)) == []
