@@ -2,7 +2,7 @@
 
 Signatures catch assignments to telling names, access key ids and long hexadecimal numbers. Beyond them, every
 long run of one character class is a candidate, and it is a secret if some window of it has the Shannon entropy
-of random characters of that class, unless the allow-list explains it.
+of random characters of that class. Stretches that the allow-list explains are left out of it first.
 """
 
 import math
@@ -54,20 +54,27 @@ SIGNATURES = (
     Signature("hex", r"(?P<value>[0-9a-f]{16,})", 16),
 )
 
-# From wide to narrow, so that a secret is reported whole: base64, letters and digits, hexadecimal.
+# From wide to narrow, so that a secret is reported whole: base64, base62, base36 in either case, base32, hexadecimal.
 CHARACTER_CLASSES = (
     CharacterClass(r"[A-Za-z0-9+/_=-]", 32, 4.3),
     CharacterClass(r"[A-Za-z0-9]", 20, 3.7),
+    CharacterClass(r"[a-z0-9]", 20, 3.5),
+    CharacterClass(r"[A-Z0-9]", 20, 3.5),
+    CharacterClass(r"[A-Z2-7]", 20, 3.4),
     CharacterClass(r"[0-9A-Fa-f]", 24, 3.0),
 )
 
-# Whole candidates that vary like secrets but are none.
+# What varies like a secret but is none.
 ALLOW_LIST = (
-    r"(?:[A-Za-z][a-z]{2,}+|[A-Z]{3,}(?![a-z])|[a-z]{1,2}(?=[-_/])|\d++|[-_/+=])++",  # words, names, paths, numbers
-    r"(?i)[0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12}",  # UUIDs
-    r"(?i).*(?:example|sample|dummy|placeholder|changeme|xxxxx).*",  # placeholders
-    r"(?i).*(?:abcdefgh|01234567|12345678).*",  # alphabets
-    r"sha(?:256|384|512)-.*",  # integrity checksums of web resources
+    # Candidates made of words, names, paths and numbers. Six capital consonants in a row are no word.
+    r"^(?!.*[B-DF-HJ-NP-TV-XZ]{6})(?:[A-Za-z][a-z]{2,}+|[A-Z]{3,}(?![a-z])|[a-z]{1,2}(?=[-_/])|\d++|[-_/+=])++$",
+    # UUIDs.
+    r"(?i)[0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12}",
+    # Runs of letters and digits that hold a placeholder, or a piece of an alphabet.
+    r"(?i)(?<![a-z0-9])(?=[a-z0-9]*?(?:example|sample|dummy|placeholder|changeme|xxxxx))[a-z0-9]+",
+    r"(?i)(?<![a-z0-9])(?=[a-z0-9]*?(?:abcdefgh|01234567|12345678))[a-z0-9]+",
+    # Integrity checksums of web resources.
+    r"^sha(?:256|384|512)-.*",
 )
 
 REDACTION = "[REDACTED]"
@@ -82,8 +89,8 @@ def scan_secrets(
     """Find the secrets in every whole text.
 
     Adds `secrets`, each a `kind` (a signature's, or "entropy") and its `start` and `end` in code points, by start
-    and then in that order of kinds; and `redacted_text`, which is null if there are none. The allow-list holds
-    patterns for whole candidates and never overrules a signature.
+    and then in that order of kinds; and `redacted_text`, which is null if there are none. The allow-list's patterns are
+    searched for in each candidate. They clear only what they match, and never overrule a signature.
 
     Null and empty texts have no secrets. Rows are scanned one by one, so repeated rows and null ids are nothing
     special, and an empty corpus gives no rows. Columns with the added names are replaced.
@@ -107,7 +114,8 @@ def window_entropies(candidate: str, window: int) -> Iterator[float]:
         counts[entering] += 1
         weights += weight[counts[entering]] - weight[counts[entering] - 1]
         if end >= window:
-            yield math.log2(window) - weights / window
+            # Rounding errors must not decide a window that is right on a threshold.
+            yield round(math.log2(window) - weights / window, 9)
             leaving = candidate[end - window]
             weights -= weight[counts[leaving]] - weight[counts[leaving] - 1]
             counts[leaving] -= 1
@@ -116,25 +124,29 @@ def window_entropies(candidate: str, window: int) -> Iterator[float]:
 def find_secrets(
     text: str, classes: Sequence[CharacterClass] = CHARACTER_CLASSES, allow_list: Sequence[str] = ALLOW_LIST
 ) -> list[Secret]:
-    """The secrets of one text. A candidate that lies within secrets already found is not reported again."""
+    """The secrets of one text. A candidate that a wider one has settled, either way, is not judged again."""
     secrets, known = [], bytearray(len(text))
 
-    def report(kind: str, match: re.Match) -> None:
-        secrets.append(Secret(kind, *match.span()))
-        known[match.start() : match.end()] = b"\1" * len(match[0])
+    def report(kind: str, start: int, end: int) -> None:
+        secrets.append(Secret(kind, start, end))
+        known[start:end] = b"\1" * (end - start)
 
     for kind, pattern, min_length in SIGNATURES:
         for match in re.finditer(pattern, text, re.ASCII):
             if len(match["value"]) >= min_length:
-                report(kind, match)
+                report(kind, *match.span())
+    allowed = bytearray(len(text))
     for characters, window, min_bits in classes:
-        for match in re.finditer(f"{characters}{{{window},}}", text):
-            if known.find(0, *match.span()) < 0 or all(bits < min_bits for bits in window_entropies(match[0], window)):
-                continue
-            if any(re.fullmatch(allowed, match[0]) for allowed in allow_list):
-                known[match.start() : match.end()] = b"\1" * len(match[0])
-            else:
-                report("entropy", match)
+        for candidate in re.finditer(f"{characters}{{{window},}}", text):
+            first, last = candidate.span()
+            for pattern in allow_list:
+                for match in re.finditer(pattern, candidate[0]):
+                    allowed[first + match.start() : first + match.end()] = b"\1" * len(match[0])
+            for rest in re.finditer(b"\0+", allowed[first:last]):
+                start, end = first + rest.start(), first + rest.end()
+                entropies = window_entropies(text[start:end], window)
+                if known.find(0, start, end) >= 0 and any(bits >= min_bits for bits in entropies):
+                    report("entropy", start, end)
     return sorted(secrets, key=lambda secret: secret.start)
 
 

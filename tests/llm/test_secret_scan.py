@@ -2,33 +2,83 @@
 
 import math
 import random
+import re
 import string
 from collections import Counter
 
 import pytest
 
-from schoolmark.llm.secret_scan import find_secrets, redact_secrets, scan_secrets, window_entropies
+from schoolmark.llm.secret_scan import (
+    ALLOW_LIST,
+    CHARACTER_CLASSES,
+    find_secrets,
+    redact_secrets,
+    scan_secrets,
+    window_entropies,
+)
 from tests.helpers import assert_same_rows, rows_of
-from tests.llm.by_hand import signature_spans, windows
+from tests.llm.by_hand import runs, signature_spans, windows
 from tests.llm.corpora import corpus, odd_rows, prose
 
 KEY = "q7Zt2LxV9mKd4RbW8nYc3HfJ"
 UUID = "3f2b8c1e-9d47-4a60-b5e3-7c0d1a94f86e"
 
 
+def entropy(characters):
+    shares = [count / len(characters) for count in Counter(characters).values()]
+    return round(-sum(share * math.log2(share) for share in shares), 9)
+
+
 def test_incremental_entropy_equals_counting_each_window():
     candidate = "".join(random.Random(0).choices("aaabbc01+/", k=500))
-    expected = [-sum(n / 20 * math.log2(n / 20) for n in Counter(part).values()) for part in windows(candidate, 20)]
+    expected = list(map(entropy, windows(candidate, 20)))
 
     assert list(window_entropies(candidate, 20)) == pytest.approx(expected)
 
 
-@pytest.mark.parametrize("alphabet", [string.ascii_letters + string.digits + "+/", string.digits + "ABCDEF"])
-def test_nearly_all_random_keys_are_found(alphabet):
+@pytest.mark.parametrize(
+    ("alphabet", "length", "least_share"),
+    [
+        (string.ascii_letters + string.digits + "+/", 40, 0.98),
+        (string.ascii_letters + string.digits, 24, 0.98),
+        (string.ascii_lowercase + string.digits, 24, 0.9),
+        (string.ascii_uppercase + string.digits, 24, 0.9),
+        (string.ascii_uppercase + "234567", 32, 0.9),
+        (string.digits + "ABCDEF", 40, 0.98),
+    ],
+)
+def test_nearly_all_random_keys_are_found(alphabet, length, least_share):
     rng = random.Random(0)
-    keys = ["".join(rng.choices(alphabet, k=40)) for _ in range(500)]
+    keys = ["".join(rng.choices(alphabet, k=length)) for _ in range(500)]
 
-    assert sum(bool(find_secrets(f"use {key} here")) for key in keys) >= 490
+    assert sum(bool(find_secrets(f"use {key} here")) for key in keys) >= 500 * least_share
+
+
+@pytest.mark.parametrize("before", ["/v1/keys/", "/v1/samples/", "MY_AUTH=", "SAMPLE_AUTH=", f"{UUID}/", "12345678-"])
+def test_a_harmless_neighbour_does_not_hide_a_key(before):
+    [(kind, start, end)] = find_secrets(before + KEY)
+
+    assert kind == "entropy" and start <= len(before) and end == len(before + KEY)
+
+
+def test_entropy_spans_are_those_of_judging_every_window_afresh():
+    rng = random.Random(0)
+    pieces = [KEY[:9], KEY[9:], "MFRG2ZDF", "x3k9w7qz", "A1B9F0C4", UUID, "sample", "words", "z" * 9, "/", "_", " "]
+    n_found = 0
+    for text in ("".join(rng.choices(pieces, k=14)) for _ in range(400)):
+        expected, allowed = signature_spans(text), set()
+        for characters, width, min_bits in CHARACTER_CLASSES:
+            for first, last in runs(at for at, character in enumerate(text) if re.match(characters, character)):
+                matches = [m for p in ALLOW_LIST for m in re.finditer(p, text[first:last]) if last - first >= width]
+                allowed.update(first + at for match in matches for at in range(*match.span()))
+                for start, end in runs(set(range(first, last)) - allowed):
+                    is_new = set(range(start, end)).difference(*(range(*span) for _, *span in expected))
+                    if is_new and any(entropy(part) >= min_bits for part in windows(text[start:end], width)):
+                        expected.append(("entropy", start, end))
+        n_found += len(expected)
+
+        assert find_secrets(text) == sorted(expected, key=lambda secret: secret[1])
+    assert n_found > 200
 
 
 def test_a_key_is_found_within_dull_padding():
