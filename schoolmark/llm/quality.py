@@ -16,6 +16,7 @@ from schoolmark.llm.frames import with_fields, with_result, with_text
 MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
 SYMBOL = r"[#*$%&|<>]"
+IN_WORD, BETWEEN_WORDS = r"[\p{L}\p{N}]", r"[^\p{L}\p{N}]"
 SENTENCE_END = r"""[.!?…:;]["'”’»)\]]*+(?!\S)|[。！？؟।]"""
 EMPHATIC_MARKS = r"[!?]{2,}"
 STUTTER = r" (\S++)(?: \1){3}(?!\S)"
@@ -26,8 +27,8 @@ MENU_ENTRIES = (
     r"page \d+ of \d+",
 )
 BOILERPLATE_PHRASES = (
-    "all rights reserved", "privacy policy", "terms of (use|service)", "cookie (policy|settings)", "uses? cookies",
-    "accept (all )?cookies", "enable javascript", "javascript is (disabled|required)", "lorem ipsum",
+    "all rights reserved", "privacy policy", "(?<!in )terms of (use|service)", "cookie (policy|settings)",
+    "uses? cookies", "accept (all )?cookies", "enable javascript", "javascript is (disabled|required)", "lorem ipsum",
     "subscribe to our newsletter", "follow us on", "alle rechte vorbehalten", "tous droits réservés",
     "todos los derechos reservados",
 )
@@ -70,10 +71,15 @@ def assess_quality(docs: DataFrame, rules: QualityRules = DEFAULT_RULES) -> Data
 
 def filter_quality(docs: DataFrame, rules: QualityRules = DEFAULT_RULES) -> DataFrame:
     """The rows that `assess_quality` keeps, without their failing lines. No column is added or lost."""
-    docs, name = with_result(docs, _assessment(whole_text(), rules))
+
+    def fails_base(words: Column) -> Column:
+        return _fails_base(F.size(words).cast("long"), _repeated_words(words, rules.repeat_window), rules)
+
+    text = whole_text()
+    docs, name = with_result(docs, F.when(~let(words_of(text), fails_base), _cleaning(text, rules)))
     result = F.col(name)
     changed_text = F.when(F.size(result["removed_lines"]) > 0, result["clean_text"])
-    return with_text(docs.where(result["kept"]), changed_text).drop(name)
+    return with_text(docs.where(result["keeps_enough"]), changed_text).drop(name)
 
 
 def broken_rule(line: Column, rules: QualityRules = DEFAULT_RULES) -> Column:
@@ -84,8 +90,8 @@ def broken_rule(line: Column, rules: QualityRules = DEFAULT_RULES) -> Column:
             return count_matches(line, pattern) * chars_per_match > length
 
         short = length <= rules.max_boilerplate_chars
-        menu_entry = short & line.rlike(rf"(?i)^\W*+({'|'.join(MENU_ENTRIES)})\W*+$")
-        notice = short & F.lower(line).rlike("|".join(BOILERPLATE_PHRASES))
+        menu_entry = short & line.rlike(f"(?i)^{BETWEEN_WORDS}*+({'|'.join(MENU_ENTRIES)}){BETWEEN_WORDS}*+$")
+        notice = short & F.lower(line).rlike(f"(?<!{IN_WORD})({'|'.join(BOILERPLATE_PHRASES)})(?!{IN_WORD})")
         noisy = crowded(SYMBOL, rules.chars_per_symbol) | crowded(EMPHATIC_MARKS, rules.chars_per_emphasis)
         return (
             F.when(menu_entry | crowded(MENU_SEPARATOR, rules.chars_per_separator), "navigation")
@@ -98,16 +104,21 @@ def broken_rule(line: Column, rules: QualityRules = DEFAULT_RULES) -> Column:
 
 
 def _assessment(text: Column, rules: QualityRules) -> Column:
-    lines = F.split(text, "\n")
-    measures = let(words_of(text), lambda words: _measures(text, words, lines, rules))
-    judged = F.transform(
-        lines, lambda line, i: F.struct(i.alias("number"), line.alias("line"), broken_rule(line, rules).alias("rule"))
-    )
-    return let(measures, lambda found: let(judged, lambda lines: _verdict(text, found, lines, rules)))
+    def verdict(measures: Column, cleaning: Column) -> Column:
+        base_failed = _fails_base(measures["n_words"], measures["n_repeat_words"], rules)
+        return F.struct(
+            *(measures[name].alias(name) for name in MEASURES),
+            base_failed.alias("base_failed"),
+            *(cleaning[name].alias(name) for name in ("removed_lines", "clean_text", "lost_chars")),
+            (~base_failed & cleaning["keeps_enough"]).alias("kept"),
+        )
+
+    measures = let(words_of(text), lambda words: _measures(text, words, rules))
+    return let(measures, lambda found: let(_cleaning(text, rules), lambda cleaning: verdict(found, cleaning)))
 
 
-def _measures(text: Column, words: Column, lines: Column, rules: QualityRules) -> Column:
-    with_words = F.filter(lines, lambda line: line.rlike(NON_SPACE))
+def _measures(text: Column, words: Column, rules: QualityRules) -> Column:
+    with_words = F.filter(F.split(text, "\n"), lambda line: line.rlike(NON_SPACE))
     duplicates = let(with_words, lambda lines: F.size(lines) - F.size(F.array_distinct(lines)))
     return F.struct(
         F.size(words).cast("long").alias("n_words"),
@@ -118,20 +129,25 @@ def _measures(text: Column, words: Column, lines: Column, rules: QualityRules) -
     )
 
 
-def _verdict(text: Column, measures: Column, lines: Column, rules: QualityRules) -> Column:
-    n_words, repeated = measures["n_words"], measures["n_repeat_words"]
-    base_failed = (n_words < rules.min_words) | (100 * repeated > rules.max_repeat_percent * n_words)
-    removed = F.filter(lines, lambda line: line["rule"].isNotNull())
-    lost_chars = total(F.transform(removed, lambda line: F.length(line["line"])))
-    lost_too_much = 100 * lost_chars > rules.max_lost_percent * F.length(text).cast("long")
-    return F.struct(
-        *(measures[name].alias(name) for name in MEASURES),
-        base_failed.alias("base_failed"),
-        F.transform(removed, lambda line: line.dropFields("line")).alias("removed_lines"),
-        F.concat_ws("\n", F.filter(lines, lambda line: line["rule"].isNull())["line"]).alias("clean_text"),
-        lost_chars.alias("lost_chars"),
-        (~base_failed & ~lost_too_much).alias("kept"),
-    )
+def _fails_base(n_words: Column, n_repeat_words: Column, rules: QualityRules) -> Column:
+    return (n_words < rules.min_words) | (100 * n_repeat_words > rules.max_repeat_percent * n_words)
+
+
+def _cleaning(text: Column, rules: QualityRules) -> Column:
+    def judge(line: Column, i: Column) -> Column:
+        return F.struct(i.alias("number"), line.alias("line"), broken_rule(line, rules).alias("rule"))
+
+    def outcome(lines: Column) -> Column:
+        removed = F.filter(lines, lambda line: line["rule"].isNotNull())
+        lost_chars = total(F.transform(removed, lambda line: F.length(line["line"])))
+        return F.struct(
+            F.transform(removed, lambda line: line.dropFields("line")).alias("removed_lines"),
+            F.concat_ws("\n", F.filter(lines, lambda line: line["rule"].isNull())["line"]).alias("clean_text"),
+            lost_chars.alias("lost_chars"),
+            (100 * lost_chars <= rules.max_lost_percent * F.length(text).cast("long")).alias("keeps_enough"),
+        )
+
+    return let(F.transform(F.split(text, "\n"), judge), outcome)
 
 
 def _repeated_words(words: Column, width: int) -> Column:

@@ -8,6 +8,8 @@ from collections.abc import Iterable, Mapping, Sequence
 from fractions import Fraction
 from itertools import combinations
 
+from schoolmark.llm import quality
+
 LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 
 
@@ -49,6 +51,24 @@ def quality_measures(text: str | None) -> tuple:
     return len(words), sum(map(len, words)), symbols, len(lines) - len(set(lines)), repeated, failed
 
 
+def line_rule(line: str) -> str | None:
+    """The first of the default quality rules that a line breaks."""
+
+    def crowded(pattern: str, chars_per_match: int) -> bool:
+        return len(re.findall(pattern, line, re.ASCII)) * chars_per_match > len(line)
+
+    short = line.lower() if len(line) <= 200 else ""
+    is_entry = any(re.fullmatch(rf"\W*({entry})\W*", short) for entry in quality.MENU_ENTRIES)
+    is_noisy = crowded(quality.SYMBOL, 8) or crowded(quality.EMPHATIC_MARKS, 30)
+    broken = {
+        "navigation": is_entry or crowded(quality.MENU_SEPARATOR, 30),
+        "boilerplate": any(re.search(rf"\b({phrase})\b", short) for phrase in quality.BOILERPLATE_PHRASES),
+        "punctuation": is_noisy or not re.search(quality.SENTENCE_END, line, re.ASCII),
+        "stutter": crowded(quality.STUTTER, 120),
+    }
+    return next((rule for rule in broken if broken[rule] and spaced_words(line)), None)
+
+
 def similarity_links(rows: Sequence[tuple], width: int, threshold: float) -> list[tuple]:
     """For rows of id and text: the id, the number of shingles and links, and the smallest id within reach."""
     sets = []

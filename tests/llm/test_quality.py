@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from schoolmark.llm.quality import MEASURES, assess_quality, broken_rule, filter_quality
 from tests.helpers import assert_same_rows, frame, rows_of
-from tests.llm.by_hand import quality_measures
+from tests.llm.by_hand import line_rule, quality_measures
 from tests.llm.corpora import corpus, odd_rows, prose
 
 
@@ -33,6 +33,11 @@ def test_line_rules(spark):
         "今日は晴れです。": None,
         "  ": None,
         "Our privacy policy changed. " + prose(1).replace("\n", " "): None,
+        "The firm did well in terms of user growth last year.": None,
+        "The hotel leads in terms of service.": None,
+        "The dough spreads because cookies need butter.": None,
+        "Нажмите клавишу Home.": None,
+        "画面の Search を押してください。": None,
         "Home | News | Sport | Weather.": "navigation",
         "Shop » Garden » Tools": "navigation",
         "Read more...": "navigation",
@@ -50,6 +55,29 @@ def test_line_rules(spark):
     assert dict(rows_of(judged)) == lines
 
 
+def test_verdicts_are_those_of_judging_each_line_by_hand(spark):
+    rng = random.Random(0)
+    pieces = ["Home", "log in", " | ", "$#", "!!", ".", " ", "Privacy Policy", "é", " so so so so ", "word", "\r"]
+
+    def line():
+        return prose(rng.random(), 10) * (rng.random() < 0.7) + "".join(rng.choices(pieces, k=rng.randrange(5)))
+
+    texts, expected = ["\n".join(line() for _ in range(rng.randrange(9))) for _ in range(300)], []
+    for doc_id, text in enumerate(texts):
+        judged = [(line, line_rule(line)) for line in text.split("\n")]
+        lost = sum(len(line) for line, rule in judged if rule)
+        removed = [(number, rule) for number, (_, rule) in enumerate(judged) if rule]
+        kept = not quality_measures(text)[-1] and 10 * lost <= 3 * len(text)
+        expected.append((doc_id, "\n".join(line for line, rule in judged if not rule), removed, lost, kept))
+    docs = corpus(spark, enumerate(texts))
+
+    assessed = assess_quality(docs).select("doc_id", "clean_text", "removed_lines", "lost_chars", "kept")
+
+    assert len({rule for row in expected for _, rule in row[2]}) == 4
+    assert_same_rows(assessed, expected)
+    assert_same_rows(filter_quality(docs).select("doc_id", "text"), [row[:2] for row in expected if row[-1]])
+
+
 def test_a_document_may_lose_up_to_three_tenths(spark):
     body = prose(1)[:138] + "."
     texts = [body + "\n" + "x" * 60, body + "\n" + "x" * 61, prose(2, 20), prose(2, 19), None]
