@@ -33,14 +33,16 @@ _GNU = f"general public {_LICENSE}( as published by the free software foundation
 _CC = "creativecommons org licenses"
 _NC, _SA, _ND = "non ?commercial", "share ?alike", "no ?deriv(s|atives|ative works)"
 _UNDER = "(licen[sc]ed|released|distributed|published|available|provided) under( the terms of)?( the| an?)?"
+_NOT = "(not|never|no longer|(is|are|was|were)n t)"
 
 DENIALS = (
-    f"(not|never) {_UNDER} @(mit|bsd|apache|gpl|lgpl|agpl)( {_LICENSE})?( {_VERSION}[1-3]( [01])?)?",
-    f"(not|never) {_UNDER} @gnu( lesser| affero)? {_GNU}( {_VERSION}[1-3]( [01])?)?",
+    f"{_NOT} {_UNDER} @(mit|bsd|apache|gpl|lgpl|agpl)( {_LICENSE})?( {_VERSION}[1-3]( [01])?)?",
+    f"{_NOT} {_UNDER} @gnu( lesser| affero)? {_GNU}( {_VERSION}[1-3]( [01])?)?",
     "not( yet)? in the public @domain",
     "(is )?in the public @domain (name|names|registry)",
     "@(licensed|licenced) under( the)? (state|federal|local|national) laws?",
     "@apache 2 0 (web |http )?server",
+    r"@apache 2 0 \d\d?",
 )
 
 # Sentences from the licenses themselves.

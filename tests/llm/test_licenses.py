@@ -1,5 +1,6 @@
-"""License rules on hand-written notices."""
+"""License rules on hand-written notices, and on texts that are spelled out from their patterns."""
 
+import random
 import re
 
 import pytest
@@ -27,10 +28,68 @@ NOTICES = {
     "Copyright © 2020 Someone. Tous droits réservés.": ["copyright", "proprietary"],
     "Licensed under the Homemade Terms.": ["unknown-license"],
     "This is not licensed under the MIT license.": [],
+    "It is no longer licensed under the GPL.": [],
+    "This isn't released under the BSD license.": [],
+    "Running Apache 2.0.63 on port 80": [],
+    "Apache 2.0, 2004": ["apache-2"],
     "Sie kam mit dem Zug. The apache flew over a gnu, cc by mistake.": [],
 }
 
 
+def spelled_out(pattern, rng):
+    """A random text that a rule's pattern matches."""
+
+    def choose(group):
+        least, most = (0, 1) if group[2] == "?" else map(int, re.findall(r"\d", group[2] or "{1,1}"))
+        return "".join(rng.choices(group[1].split("|"), k=rng.randint(least, most)))
+
+    text = pattern.replace("@", "").replace(r"\w+", "word").replace(r"\d", "7")
+    text = re.sub(r"\[.*?\]", lambda found: rng.choice(re.findall(found[0], "0123456789cs")), text)
+    text = re.sub(r"([^)])\?", r"(\1)?", text)
+    while "(" in text:
+        text = re.sub(r"\(([^()]*)\)(\?|\{\d,\d\})?", choose, text)
+    return text
+
+
+def detections_without_the_gate(text):
+    """Try every rule at every word, and every match against every other."""
+    words, matches = plain_words(text), []
+    patterns = [re.compile(f" ({rule.pattern}) ", re.ASCII) for rule in RULES]
+    for at in range(len(words)):
+        marked = " ".join(["", *words[:at], f"@{words[at]}", *words[at + 1 :], ""])
+        for order, pattern in enumerate(patterns):
+            if found := pattern.search(marked):
+                before, after = (part.count(" ") for part in found[1].split("@"))
+                matches.append((set(range(at - before, at + after + 1)), order))
+
+    def beats(winner, winner_order, loser, loser_order):
+        if RULES[winner_order].priority == RULES[loser_order].priority and (winner < loser or winner > loser):
+            return winner > loser
+        return bool(winner & loser) and winner_order < loser_order
+
+    surviving = [match for match in matches if not any(beats(*other, *match) for other in matches)]
+    return [(RULES[i].label, min(at), max(at), RULES[i].confidence, False) for at, i in surviving if RULES[i].label]
+
+
+def test_every_rule_detects_its_own_examples(spark):
+    rng = random.Random(0)
+    examples = [(number, spelled_out(rule.pattern, rng)) for number, rule in enumerate(RULES) for _ in range(4)]
+
+    found = rows_of(scan_licenses(corpus(spark, examples)), "doc_id", "text", "licenses")
+
+    assert [row for row in found if row[2] != [label for label in [RULES[row[0]].label] if label]] == []
+
+
+def test_the_keyword_gate_loses_no_detection(spark):
+    rng = random.Random(1)
+    texts = [" ".join(spelled_out(rule.pattern, rng) for rule in rng.choices(RULES, k=4)) for _ in range(200)]
+    rows = list(enumerate([*texts, *NOTICES]))
+
+    found = scan_licenses(corpus(spark, rows)).select("doc_id", "detections")
+
+    assert_same_rows(found, [(doc_id, detections_without_the_gate(text)) for doc_id, text in rows])
+
+
 def test_every_rule_is_well_formed():
     assert len({rule.pattern for rule in RULES}) == len(RULES) > 200
     for rule in RULES:
