@@ -3,9 +3,18 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from schoolmark.llm.toxicity import ToxicityModel, Training, counterfactuals, score_toxicity, train_toxicity
+from schoolmark.llm.toxicity import (
+    Objective,
+    ToxicityModel,
+    Training,
+    counterfactuals,
+    features_of,
+    score_toxicity,
+    train_toxicity,
+)
 from tests.helpers import assert_same_rows, frame, rows_of
 from tests.llm.by_hand import plain_words
 from tests.llm.corpora import corpus, odd_rows, prose, random_words
@@ -29,6 +38,15 @@ def scores(spark, model, texts):
     return [score for _, score in rows_of(score_toxicity(corpus(spark, enumerate(texts)), model), "doc_id", "toxicity")]
 
 
+def features(*words):
+    return features_of(pa.array(words, pa.binary()))[1]
+
+
+def logit(model, words):
+    weights = dict(zip(model.features, model.weights, strict=True))
+    return model.bias + sum(weights.get(feature, 0) for word in set(words) for feature in features(word))
+
+
 @pytest.fixture(scope="module")
 def biased(spark):
     """Examples in which one group is named only in abuse, some of it without any of the known insults."""
@@ -55,7 +73,7 @@ def test_a_bounded_sample_gives_the_same_model_every_time(spark, biased):
 
     first, second = (train_toxicity(docs.repartition(n), marks, Training(sample_docs=100)) for n in (2, 5))
 
-    assert first.features == second.features and np.array_equal(first.weights, second.weights)
+    assert np.array_equal(first.features, second.features) and np.array_equal(first.weights, second.weights)
     assert scores(spark, first, [prose(2, 100_000) + " GROBNIK!"])[0] > 0.9
 
 
@@ -67,6 +85,43 @@ def test_a_handful_of_examples_is_enough_for_a_plain_case(spark):
     assert [score > 0.7 for score in scores(spark, model, ["what a snerk", "what a day"])] == [True, False]
 
 
+def test_every_insult_is_learned_however_many_features_that_takes(spark):
+    rng = random.Random(1)
+    insults = ["".join(random_words(rng, 2)) for _ in range(300)]
+    docs = corpus(spark, [(seed, sentence(seed, *[insults[seed % 300]] * (seed < 2400))) for seed in range(4800)])
+
+    model = train_toxicity(docs, labels(spark, [(seed, int(seed < 2400)) for seed in range(4800)]))
+
+    assert len(model.features) > 5000
+    assert min(scores(spark, model, [sentence(5000, insult) for insult in insults])) > 0.7
+
+
+def test_an_unseen_form_of_an_insult_is_known_by_its_letters(spark, biased):
+    unseen, harmless = scores(spark, train_toxicity(*biased), [sentence(1003, "blorgfaced"), sentence(1003)])
+
+    assert harmless < 0.2 and unseen > 0.5
+
+
+def test_the_loss_is_as_defined_and_the_gradient_matches_finite_differences():
+    rng, training = np.random.default_rng(0), Training(pairing_weight=0.7, shrinkage=0.3)
+    passages, toxic = ["gay snerk", "snerk snerks", "straight road", "other road", ""], np.array([1, 1, 0, 0, 0])
+    known = np.unique(features("gay", "straight", "snerk", "road"))
+    evidence = ToxicityModel(known, rng.uniform(0.1, 1, len(known)), 0.0, 8)
+    *factors, bias = parameters = rng.uniform(0, 0.5, len(known) + 1)
+    model = evidence._replace(weights=factors * evidence.weights, bias=bias)
+    logits = np.array([logit(model, passage.split()) for passage in passages])
+    gaps = [logits[at] - logit(model, text.split()) for at, text in counterfactuals(passages, training.identity_terms)]
+    log_loss = (np.log1p(np.exp(-logits[:2])).mean() + np.log1p(np.exp(logits[2:])).mean()) / 2
+    shrinkage = sum(factor + factor**2 / 2 for factor in factors) / len(passages)
+    evaluate, steps = Objective(evidence, passages, toxic, training).loss_and_gradient, 1e-6 * np.eye(len(parameters))
+
+    loss, gradient = evaluate(parameters)
+
+    assert loss == pytest.approx(log_loss + 0.7 * np.mean(np.square(gaps)) + 0.3 * shrinkage)
+    slopes = [(evaluate(parameters + step)[0] - evaluate(parameters - step)[0]) / 2e-6 for step in steps]
+    assert gradient == pytest.approx(slopes, abs=1e-7)
+
+
 def test_counterfactuals_swap_within_a_group():
     variants = set(counterfactuals(["no terms", "a cat or owl cats"], [("cat", "dog"), ("owl", "hen")]))
 
@@ -75,8 +130,9 @@ def test_counterfactuals_swap_within_a_group():
 
 def test_a_score_is_that_of_the_worst_passage_among_odd_rows(spark):
     rng = random.Random(0)
-    model = ToxicityModel(["a", "b", "long*", "longer"], np.array([1, 2, 0.25, 0.5]), -2.0, passage_words=4)
-    weights = {"a": 1, "b": 2, "longer": 0.75, "longs": 0.25, "long": 0, "x": 0, "y": 0}
+    weighed = np.array([*features("a", "b", "longer")[:3], *np.intersect1d(features("longer"), features("longs"))])
+    model = ToxicityModel(np.sort(weighed), np.array([1, 2, 0.5, 0.25])[np.argsort(weighed)], -2.0, passage_words=4)
+    weights = {"a": 1, "b": 2, "longer": 0.75, "longs": 0.25, "along": 0, "x": 0, "y": 0}
     texts = [" ".join(rng.choices(list(weights), k=rng.randrange(12))) for _ in range(200)]
     rows, expected = [*enumerate(texts), *odd_rows("b b b b", "x " * 100_000 + "a")], []
     for doc_id, text in rows:
