@@ -4,14 +4,12 @@
 2. Two similar sets share a token among the first few of each, their prefixes. A set whose prefix holds only
    shingles of its own, as most do, is finished here. Twins, which differ only in shingles of their own, as pages
    made from one template do, go on as one set.
-3. The smaller of two similar sets has that token even earlier, among those that it indexes (Xiao et al., WWW
-   2008). Each token is led by one of the sets that index it. A set goes to the cells of its prefix's leaders, so a
-   family of near copies meets in a few cells instead of once per token. A crowded cell is cut into chunks, and
-   two chunks of sets that index nothing there never meet.
+3. Sets that may be similar are dealt to common cells, in chunks of bounded size (see `meetings`).
 4. A task stores one chunk in a prefix tree and sends another through it. A pair counts in the cell that has its
    first common token, and so exactly once. Tasks return a count and a group for each set, never the pairs.
+5. At first a chunk meets only a few neighbours, which unites a family of near copies in linear time. Then only
+   sets that are still in different components meet, so no link that matters is lost.
 
-Comparisons grow with the square of the number of sets that index one token; copies and twins add none.
 Shingles are compared by 56-bit hashes.
 """
 
@@ -41,6 +39,7 @@ from schoolmark.llm.batches import (
 from schoolmark.llm.columns import NON_SPACE, digest, whole_text
 from schoolmark.llm.corpus_counts import map_with_counts
 from schoolmark.llm.frames import settle, spare_name
+from schoolmark.llm.meetings import all_meetings, cell_members, deal_to_tasks, first_meetings
 from schoolmark.llm.prefix_tree import OrderedSet, PrefixTree
 from schoolmark.llm.words import shingle_hashes, split_words
 from schoolmark.operators.graph import connected_components
@@ -48,13 +47,13 @@ from schoolmark.operators.joins import lookup
 
 BYTES_PER_WORD = 6
 HASH_BITS = 56
-# A set weighs this many tokens at least, which bounds the number of sets in a chunk.
-LEAST_SET_WEIGHT = 256
+CHUNK_TOKENS = 1 << 17
 
 _ORDERED_SETS = """
     digest binary, doc_id long, copies long, size long, fingerprint binary, prefix array<long>, n_indexed long,
     tokens binary
 """
+_MET = "fingerprint binary, set_id long, root long, links long"
 
 
 class ShingleSets(NamedTuple):
@@ -65,52 +64,66 @@ class ShingleSets(NamedTuple):
 
 
 def link_similar(
-    docs: DataFrame, shingle_words: int = 5, similarity: float = 0.8, chunk_tokens: int = 1 << 17
+    docs: DataFrame,
+    shingle_words: int = 5,
+    similarity: float = 0.8,
+    chunk_tokens: int = CHUNK_TOKENS,
+    count_links: bool = False,
 ) -> DataFrame:
     """Link documents whose sets of word shingles have at least the given Jaccard similarity.
 
     Words are separated by ASCII white space, with A to Z lower-cased. A text of fewer than `shingle_words` words
-    is one shingle. `chunk_tokens` bounds a task's memory and has no effect on the result.
+    is one shingle. A task holds about twice `chunk_tokens` shingles, or the few texts that have more on their own;
+    that has no effect on the result.
 
-    Adds `n_shingles`; `n_links`, the number of other rows that a row is linked with; and `component_id`, the
-    smallest `doc_id` that it reaches by links, its own included.
+    Adds `n_shingles` and `component_id`, the smallest `doc_id` that a row reaches by links, its own included.
+    `count_links` also adds `n_links`, the number of other rows that it is linked with. That needs every link to be
+    seen, so its cost grows with the square of a family of near copies.
 
     A null, empty or blank text is linked with nothing. Repeated rows are linked like other copies. Null ids take
     part, and `component_id` is null only if all ids of the component are. A similarity right on the threshold
     links. An empty corpus gives no rows. Columns with the added names are replaced.
     """
     key, found = spare_name(docs, "_digest"), spare_name(docs, "_found")
-    texts = _link_texts(docs, shingle_words, similarity, chunk_tokens)
+    texts = _link_texts(docs, shingle_words, similarity, chunk_tokens, count_links)
     results = texts.select(F.col("digest").alias(key), F.struct("size", "links", "keeper").alias(found))
     text = F.col(found)
     added = {
         "n_shingles": text["size"],
-        "n_links": text["links"],
+        **({"n_links": text["links"]} if count_links else {}),
         "component_id": F.when(text["size"] > 0, text["keeper"]["doc_id"]).otherwise(F.col("doc_id")),
     }
     return docs.withColumn(key, digest(whole_text())).join(results, key).withColumns(added).drop(key, found)
 
 
 def drop_near_duplicates(
-    docs: DataFrame, shingle_words: int = 5, similarity: float = 0.8, chunk_tokens: int = 1 << 17
+    docs: DataFrame, shingle_words: int = 5, similarity: float = 0.8, chunk_tokens: int = CHUNK_TOKENS
 ) -> DataFrame:
     """Keep one row, unchanged, of each component that `link_similar` finds: the one with the smallest `doc_id`.
 
     Null ids come last, and a hash of the text breaks ties between equal ids. Documents without words all stay.
-    Of rows that agree in both id and text, one stays.
+    Of rows that agree in both id and text, the one stays whose other columns come first as JSON.
     """
-    texts = _link_texts(docs, shingle_words, similarity, chunk_tokens)
+    texts = _link_texts(docs, shingle_words, similarity, chunk_tokens, count_links=False)
     key = spare_name(docs, "_identity")
     has_words = whole_text().rlike(NON_SPACE)
-    rows = docs.withColumn(key, F.struct(F.col("doc_id").cast("long"), digest(whole_text()).alias("digest")))
+    identity = F.struct(F.col("doc_id").cast("long").alias("doc_id"), digest(whole_text()).alias("digest"))
+    rows = (
+        docs.select(identity.alias(key), F.struct("*").alias("row"))
+        .groupBy(key)
+        .agg(F.min_by("row", F.to_json(F.col("row").dropFields("text"))).alias("row"))
+        .select(key, "row.*")
+    )
     keepers = texts.where(F.col("digest") == F.col("keeper.digest"))
     stays = spare_name(docs, "_stays")
     marks = keepers.select(F.struct("keeper.doc_id", "digest").alias(key), F.lit(True).alias(stays))
-    return rows.dropDuplicates([key]).join(marks, key, "left").where(F.col(stays) | ~has_words).drop(key, stays)
+    return rows.join(marks, key, "left").where(F.col(stays) | ~has_words).drop(key, stays)
 
 
-def _link_texts(docs: DataFrame, shingle_words: int, similarity: float, chunk_tokens: int) -> DataFrame:
-    """A row per distinct text: its `digest`, `size` and `links`, and the `keeper` of its component."""
+def _link_texts(
+    docs: DataFrame, shingle_words: int, similarity: float, chunk_tokens: int, count_links: bool
+) -> DataFrame:
+    """A row per distinct text: its `digest` and `size`, the `keeper` of its component, and its `links` if counted."""
     if shingle_words < 1 or not 0 < similarity <= 1:
         raise ValueError("shingle_words must be positive, and similarity above 0 and at most 1")
     threshold = Fraction(similarity).limit_denominator(1_000_000)
@@ -132,12 +145,11 @@ def _link_texts(docs: DataFrame, shingle_words: int, similarity: float, chunk_to
         .agg(F.sum("copies").alias("copies"), F.first("prefix").alias("prefix"), F.first("tokens").alias("tokens"))
         .withColumn("set_id", F.monotonically_increasing_id())
     )
-    tasks = _deal_to_tasks(sets, chunk_tokens).repartition("task").sortWithinPartitions("task")
-    met = tasks.mapInArrow(partial(_join_chunks, threshold), "fingerprint binary, root long, links long")
     # A set indexes a token exactly if its tokens suffice to link it with one of its own size.
     twins_link = F.col("n_indexed") > 0
     among_twins = sets.where(twins_link & (F.col("copies") > 1))
-    linked = _components(met.union(among_twins.select("fingerprint", "set_id", F.col("copies") - 1)))
+    known = among_twins.select("fingerprint", "set_id", F.col("set_id").alias("root"), F.col("copies") - 1)
+    linked = _link_sets(sets, known, threshold, chunk_tokens, count_links)
 
     to_own_copies = F.when(twins_link | (F.col("size") == 0), 0).otherwise(F.col("copies") - 1)
     texts = settle(
@@ -203,43 +215,23 @@ def _order_sets(threshold: Fraction, rows: pa.RecordBatch, sets: ShingleSets, ma
     )
 
 
-def _deal_to_tasks(sets: DataFrame, chunk_tokens: int) -> DataFrame:
-    """Copy each set to the tasks of its cells, with its prefix tokens that the cell `leads`."""
-    weight = F.least(F.greatest(F.length("tokens") / 8, F.lit(LEAST_SET_WEIGHT)), F.lit(chunk_tokens)).cast("long")
-    weighed = sets.select("set_id", weight.alias("weight"), "n_indexed", F.posexplode("prefix").alias("place", "token"))
-    prefixes = weighed.select("set_id", "weight", "token", (F.col("place") < F.col("n_indexed")).alias("indexes"))
-    indexes = F.col("indexes")
-    leaders = (
-        prefixes.groupBy("token")
-        .agg(F.min(F.when(indexes, F.xxhash64("set_id"))).alias("cell"), F.count("*").alias("holders"))
-        .where(F.isnotnull("cell") & (F.col("holders") > 1))
-        .drop("holders")
-    )
-    members = settle(
-        lookup(prefixes, leaders, ["token"])
-        .groupBy("cell", "set_id", "weight")
-        .agg(F.collect_list("token").alias("leads"), F.bool_or(indexes).alias("indexes"))
-    )
+def _link_sets(
+    sets: DataFrame, known: DataFrame, threshold: Fraction, chunk_tokens: int, count_links: bool
+) -> DataFrame:
+    """The `_components` of the sets that have a link. `known` holds, like a task's result, links found before."""
 
-    # Sets that index a token fill a cell's first chunks. The others join them if they weigh less than a chunk.
-    cells = members.groupBy("cell").agg(
-        F.ceil(F.sum(F.when(indexes, F.col("weight"))) / chunk_tokens).alias("indexing"),
-        (F.sum(F.when(~indexes, F.col("weight"))) / chunk_tokens).alias("rest"),
-    )
-    indexing, rest = F.col("indexing"), F.when(F.col("rest") > 1, F.ceil("rest")).otherwise(0)
-    is_first, draw, other = indexes | (rest == 0), F.xxhash64("set_id", "cell"), F.col("other")
-    chunk = F.when(is_first, F.pmod(draw, indexing)).otherwise(indexing + F.pmod(draw, rest))
-    return (
-        lookup(members, cells, ["cell"])
-        .join(sets.drop("prefix"), "set_id")
-        .withColumn("other", F.explode(F.sequence(F.lit(0), indexing + F.when(is_first, rest).otherwise(0) - 1)))
-        .select(
-            F.xxhash64("cell", F.least(chunk, other), F.greatest(chunk, other)).alias("task"),
-            (chunk <= other).alias("is_stored"),
-            (chunk >= other).alias("is_probe"),
-            *("set_id", "fingerprint", "copies", "size", "tokens", "leads"),
-        )
-    )
+    def hold(meetings: DataFrame, so_far: DataFrame) -> DataFrame:
+        tasks = deal_to_tasks(meetings, sets).repartition("task").sortWithinPartitions("task")
+        return _components(tasks.mapInArrow(partial(_join_chunks, threshold), _MET).union(so_far))
+
+    members = cell_members(sets, chunk_tokens)
+    if count_links:
+        return hold(all_meetings(members.withColumn("component", F.lit(None).cast("long")), chunk_tokens), known)
+    meetings, crowded = first_meetings(members, chunk_tokens)
+    linked = hold(meetings, known)
+    placed = lookup(crowded, linked.select("set_id", "component"), ["set_id"], "left")
+    remaining = settle(all_meetings(placed, chunk_tokens))
+    return linked if remaining.isEmpty() else hold(remaining, linked)
 
 
 def _join_chunks(threshold: Fraction, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -248,7 +240,8 @@ def _join_chunks(threshold: Fraction, batches: Iterator[pa.RecordBatch]) -> Iter
         bounds = pairwise(group_bounds(rows["task"].to_numpy()))
         tasks = [_join_task(threshold, rows[first:last]) for first, last in bounds]
         roots, links = (np.concatenate(parts) for parts in zip(*tasks, strict=True))
-        yield pa.record_batch({"fingerprint": rows["fingerprint"], "root": roots, "links": links}).filter(links > 0)
+        met = rows.select(["fingerprint", "set_id"]).append_column("root", roots).append_column("links", links)
+        yield met.filter(links > 0)
 
 
 def _join_task(threshold: Fraction, rows: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
@@ -276,10 +269,10 @@ def _join_task(threshold: Fraction, rows: pa.RecordBatch) -> tuple[np.ndarray, n
 
 
 def _components(met: DataFrame) -> DataFrame:
-    """Unite the groups of all tasks: each set's `fingerprint`, `links` and `component`."""
-    sets = met.groupBy("fingerprint").agg(F.sum("links").alias("links"), F.collect_set("root").alias("roots"))
+    """Unite the groups of all tasks: each set's `fingerprint`, `set_id`, `component` and `links`."""
+    sets = met.groupBy("fingerprint", "set_id").agg(F.sum("links").alias("links"), F.collect_set("root").alias("roots"))
     sets = settle(sets.withColumn("node", F.array_min("roots")))
     components = connected_components(sets.select("node", F.explode("roots")))
     return lookup(sets, components, ["node"], "left").select(
-        "fingerprint", "links", F.coalesce("component", "node").alias("component")
+        "fingerprint", "set_id", F.coalesce("component", "node").alias("component"), "links"
     )

@@ -6,6 +6,9 @@ from typing import NamedTuple
 
 import numpy as np
 
+# A traversal has a flag for each token and probe. Probes take turns where there would be more.
+MAX_FLAGS = 1 << 25
+
 
 class OrderedSet(NamedTuple):
     """A set's ascending `tokens`, less those that no other set has, and its `size` with them."""
@@ -61,6 +64,14 @@ class PrefixTree:
         An edge's overlap with a probe is counted once for all sets below it. A probe leaves a subtree as soon as
         the tokens that remain on either side cannot give the overlap that the subtree's smallest set needs.
         """
+        together = max(1, MAX_FLAGS // len(may_lead))
+        for first in range(0, len(probes), together):
+            for index, found in self._traverse(probes[first : first + together], threshold, may_lead):
+                yield index, first + found
+
+    def _traverse(
+        self, probes: Sequence[OrderedSet], threshold: Fraction, may_lead: np.ndarray
+    ) -> Iterator[tuple[int, np.ndarray]]:
         sizes = np.array([probe.size for probe in probes])
         lengths = np.array([len(probe.tokens) for probe in probes])
         tokens, owners = np.concatenate([probe.tokens for probe in probes]), np.repeat(np.arange(len(probes)), lengths)

@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from schoolmark.llm import jaccard_join
+from schoolmark.llm import jaccard_join, prefix_tree
 from schoolmark.llm.jaccard_join import drop_near_duplicates, link_similar
 from schoolmark.llm.prefix_tree import OrderedSet, PrefixTree
 from tests.helpers import assert_same_rows, rows_of
@@ -27,17 +27,34 @@ def drifting_copies(seed, count, length):
     return [" ".join(words) for words in texts]
 
 
+def variants(seed, count, changes, length=400):
+    """Copies of a text, each with a few random places changed to that place's own alternative."""
+    rng, words = random.Random(seed), prose(seed, length).split()
+    changed = (set(rng.sample(range(length), changes)) for _ in range(count))
+    return [" ".join(f"other{at}" if at in places else word for at, word in enumerate(words)) for places in changed]
+
+
 def assert_as_by_hand(spark, rows, width, similarity, **options):
-    linked = link_similar(corpus(spark, rows), width, similarity, **options)
+    expected, untouched = similarity_links(rows, width, similarity), "_digest = 'extra' AND _key = 'extra'"
 
-    assert_same_rows(
-        linked.where("_digest = 'extra' AND _key = 'extra'").select("doc_id", "n_shingles", "n_links", "component_id"),
-        similarity_links(rows, width, similarity),
-    )
+    grouped = link_similar(corpus(spark, rows), width, similarity, **options).where(untouched)
+    counted = link_similar(corpus(spark, rows), width, similarity, count_links=True, **options).where(untouched)
+
+    assert_same_rows(grouped.select("doc_id", "n_shingles", "component_id"), [(*row[:2], row[3]) for row in expected])
+    assert_same_rows(counted.select("doc_id", "n_shingles", "n_links", "component_id"), expected)
+
+
+@pytest.fixture
+def dealt(monkeypatch):
+    """The tables of sets that are sent to tasks."""
+    deal, tables = jaccard_join.deal_to_tasks, []
+    monkeypatch.setattr(jaccard_join, "deal_to_tasks", lambda *arguments: tables.append(deal(*arguments)) or tables[-1])
+    return tables
 
 
 @pytest.mark.parametrize("threshold", [Fraction(1, 3), Fraction(4, 5), Fraction(1)])
-def test_the_tree_finds_the_similar_pairs_whose_first_common_token_may_lead(threshold):
+def test_the_tree_finds_the_similar_pairs_whose_first_common_token_may_lead(monkeypatch, threshold):
+    monkeypatch.setattr(prefix_tree, "MAX_FLAGS", 450)
     rng = random.Random(0)
     tokens = [sorted(rng.sample(range(9), rng.randint(1, 8))) for _ in range(200)]
     sets = [OrderedSet(np.array(own), len(own) + rng.randrange(2)) for own in tokens]
@@ -84,20 +101,38 @@ def test_twins_are_linked_with_each_other_through_a_third_or_not_at_all(spark):
 def test_very_many_pages_from_one_template_cost_no_comparisons(spark):
     pages = spark.range(50_000).select(F.col("id").alias("doc_id"), F.concat(F.lit(prose(1, 30)), "id").alias("text"))
 
-    assert rows_of(link_similar(pages).groupBy("n_links", "component_id").count()) == [(49_999, 0, 50_000)]
+    linked = link_similar(pages, count_links=True)
+
+    assert rows_of(linked.groupBy("n_links", "component_id").count()) == [(49_999, 0, 50_000)]
+
 
+def test_a_family_that_fills_a_hundred_chunks_is_united_by_a_few_meetings_each(spark, dealt):
+    linked = link_similar(corpus(spark, enumerate(variants(1, 2000, 3))), 3, 0.9, chunk_tokens=8000)
 
-def test_extended_copies_that_resemble_only_their_original_are_dealt_out_once(spark, monkeypatch):
+    assert rows_of(linked.groupBy("component_id").count()) == [(0, 2000)]
+    assert sum(table.count() for table in dealt) < 20 * 2000
+
+
+def test_links_that_neighbouring_chunks_miss_are_found_between_components(spark, dealt):
+    texts = variants(1, 250, 3, 60) + [f"{text} {prose(2, 12)}" for text in variants(1, 200, 2, 60)]
+    rows = list(enumerate(texts))
+
+    linked = link_similar(corpus(spark, rows), 2, 0.85, chunk_tokens=1500)
+
+    expected = [(doc_id, component) for doc_id, *_, component in similarity_links(rows, 2, 0.85)]
+    assert_same_rows(linked.select("doc_id", "component_id"), expected)
+    assert len(dealt) == 2 and 2 < len({component for _, component in expected}) < 250
+
+
+def test_extended_copies_that_resemble_only_their_original_are_dealt_out_once(spark, dealt):
     rng, original = random.Random(0), prose(1, 300).split()
     texts = [" ".join(original)]
     for number in range(4000):
         edits = {rng.randrange(start, start + 140): f"edit{number}" for start in (5, 155)}
         comment = [f"comment{number}-{at}" for at in range(14)]
         texts.append(" ".join([*(edits.get(at, word) for at, word in enumerate(original)), *comment]))
-    deal, dealt = jaccard_join._deal_to_tasks, []
-    monkeypatch.setattr(jaccard_join, "_deal_to_tasks", lambda *arguments: dealt.append(deal(*arguments)) or dealt[0])
 
-    linked = link_similar(corpus(spark, enumerate(texts)), 3, 0.9, chunk_tokens=10_000)
+    linked = link_similar(corpus(spark, enumerate(texts)), 3, 0.9, chunk_tokens=10_000, count_links=True)
 
     assert rows_of(linked.groupBy("n_links", "component_id").count()) == [(1, 0, 4000), (4000, 0, 1)]
     assert dealt[0].count() < 4200
@@ -116,6 +151,12 @@ def test_one_row_of_each_group_stays(spark):
     )
 
 
+def test_other_columns_decide_between_rows_that_agree_in_id_and_text(spark):
+    docs = corpus(spark, [(1, prose(1), source) for source in "mzaq"], "source string")
+
+    assert rows_of(drop_near_duplicates(docs), "source") == [("a",)]
+
+
 @pytest.mark.parametrize("rows", [[], [(1, None), (2, " ")], [(1, "alone")]])
 def test_a_corpus_with_nothing_to_compare(spark, rows):
     assert_as_by_hand(spark, rows, 5, 0.8)
