@@ -21,8 +21,11 @@ from schoolmark.llm.quality import MEASURES, assess_quality
 from schoolmark.llm.secret_scan import scan_secrets
 from schoolmark.llm.substring_dedup import remove_seen_passages
 from schoolmark.llm.suffix_dedup import remove_repeats
+from schoolmark.llm.token_counts import count_tokens
+from schoolmark.llm.token_files import Vocabulary, write_token_files
 from schoolmark.llm.toxicity import score_toxicity, train_toxicity
 from schoolmark.llm.whitening import Whitening, fit_whitening, identity_error, whiten
+from schoolmark.session import fresh_folder
 
 # Phrases of which the license report counts every place, whatever else is detected there.
 BASE_LICENSE_PHRASES = (
@@ -30,6 +33,7 @@ BASE_LICENSE_PHRASES = (
     Rule("apache-2", "@apache license version 2", 0, 0.9),
     Rule("cc-by-nc", "@cc by nc", 0, 0.9),
 )
+MULTILINGUAL_VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 STANDARD_MIX = Recipe(cyclic_weights([1, 2, 3]), max_repeats=3)
 TOXIC_FROM = 0.7
 LINE_INFILLING = Infilling(unit="line", seed=7, percent=100, suffix_first_percent=50)
@@ -61,6 +65,17 @@ def secret_report(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def token_count_report(spark: SparkSession, folder: str, vocabulary_path: str | None = None) -> DataFrame:
+    """Tokenize the corpus into flat files, and count each document's tokens as they stand there.
+
+    The vocabulary is by default the multilingual one in the folder that the environment variable TOKENIZER_DIR names.
+    """
+    vocabulary = Vocabulary.read(vocabulary_path or os.path.join(os.environ["TOKENIZER_DIR"], MULTILINGUAL_VOCABULARY))
+    places = write_token_files(read_table(spark, folder), fresh_folder(spark, "tokens"), vocabulary)
+    counts = count_tokens(places, vocabulary.separator, vocabulary.token_type)
+    return places.join(counts, ["path", "doc_index"]).select("doc_id", "n_tokens", "terminated")
+
+
 def license_report(spark: SparkSession, folder: str) -> DataFrame:
     """List each document's licenses, and where the base phrases start."""
     base = F.filter("detections", lambda detection: detection["pinned"])
@@ -127,7 +142,7 @@ def language_report(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_report(spark: SparkSession, folder: str) -> DataFrame:
     """Group the documents that are linked by sharing nine tenths of their three-word shingles."""
     linked = link_similar(read_table(spark, folder), shingle_words=3, similarity=0.9)
-    return linked.select("doc_id", "n_shingles", "component_id", "n_links")
+    return linked.select("doc_id", "n_shingles", "component_id")
 
 
 def contamination_report(spark: SparkSession, folder: str) -> DataFrame:

@@ -9,17 +9,16 @@ once and never shuffled, and one huge file is spread as well as many small ones.
 import math
 from collections.abc import Iterator
 from functools import partial
-from urllib.parse import quote
 
 import numpy as np
 import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from schoolmark.llm.batches import list_array
 from schoolmark.operators.ordered import with_running_totals
 from schoolmark.session import cut_lineage
+from schoolmark.sources.arrow_files import locate
 
 BLOCKS_PER_TASK = 32
 
@@ -30,7 +29,7 @@ def list_token_files(spark: SparkSession, path: str) -> DataFrame:
 
 
 def count_tokens(files: DataFrame, separator: int, token_type: str = "<u2", block_tokens: int = 1 << 22) -> DataFrame:
-    """Find the documents in `files` (`path`, on a file system that PyArrow can open, and `length` in bytes).
+    """Find the documents in `files` (`path`, a URI with a scheme that PyArrow can open, and `length` in bytes).
 
     `token_type` is the NumPy type of a token id. `block_tokens` bounds a task's memory and has no effect on the
     result. Returns a row per document: `path`, `doc_index` and `first_token` (from 0 within the file),
@@ -57,11 +56,6 @@ def count_tokens(files: DataFrame, separator: int, token_type: str = "<u2", bloc
     return _stitch(numbered)
 
 
-def locate(path: str) -> tuple[FileSystem, str]:
-    """PyArrow's file system and path for a path as Spark writes it, which is a URI without escapes."""
-    return FileSystem.from_uri(path if path.startswith("/") else quote(path.replace("s3a://", "s3://", 1), safe="/:@"))
-
-
 def _find_separators(separator: int, token_type: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     width = np.dtype(token_type).itemsize
     for batch in batches:

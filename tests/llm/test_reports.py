@@ -114,9 +114,10 @@ def test_language_report(spark, medium, sample):
 
 
 def test_near_duplicate_report(spark, medium, texts):
-    report = queries.near_duplicate_report(spark, medium).select("doc_id", "n_shingles", "n_links", "component_id")
+    linked = by_hand.similarity_links(list(texts.items()), 3, 0.9)
+    expected = [(doc_id, size, component) for doc_id, size, _, component in linked]
 
-    assert_same_rows(report, by_hand.similarity_links(list(texts.items()), 3, 0.9))
+    assert_same_rows(queries.near_duplicate_report(spark, medium), expected)
 
 
 def test_contamination_report(spark, medium, sample, texts):
@@ -219,3 +220,18 @@ def test_the_pipeline_on_odd_rows_and_on_none(spark, tmp_path, rows, kept):
 
     assert mixed.columns == docs.columns
     assert rows_of(mixed, "doc_id", "epoch") == kept
+
+
+@pytest.mark.parametrize(
+    ("stage", "dropped"),
+    [("jaccard_join", [5, 6]), ("benchmark_decontamination", [9]), ("secret_scan", []), ("source_mix", [])],
+)
+def test_the_later_stages_on_odd_rows_that_no_cleaning_has_removed(spark, tmp_path, stage, dropped):
+    rows = odd_rows(prose(1), prose(2, 30_000) + " some item")
+    docs = corpus(spark, [(*row, None) for row in rows], "source string")
+    spark.sql("SELECT 1L AS item_id, 'some item' AS text").write.parquet(str(tmp_path / "benchmark.parquet"))
+
+    result = dict(corpus_pipeline.STAGES)[stage](spark, docs, str(tmp_path))
+
+    assert result.columns == docs.columns
+    assert_same_rows(result.select("doc_id", "text"), [row for at, row in enumerate(rows) if at not in dropped])

@@ -1,16 +1,32 @@
 """The separator scan, by writing documents of known lengths and reading them back."""
 
+import os
 import random
 
 import numpy as np
 import pytest
 
+from schoolmark.llm.queries import MULTILINGUAL_VOCABULARY, token_count_report
 from schoolmark.llm.token_counts import count_tokens, list_token_files
+from schoolmark.llm.token_files import SPLIT_PATTERN, Vocabulary, tokenizer
 from tests.helpers import assert_same_rows, frame, rows_of
+from tests.llm.corpora import corpus, odd_rows, prose
 
 SEPARATOR = 0x0102
 
 
+@pytest.fixture(scope="module")
+def vocabulary():
+    return Vocabulary.read(os.path.join(os.environ["TOKENIZER_DIR"], MULTILINGUAL_VOCABULARY))
+
+
+@pytest.fixture(scope="module")
+def encode(vocabulary):
+    """The tokenizer as its own package applies it."""
+    encoding = pytest.importorskip("tiktoken").Encoding
+    return encoding("plain", pat_str=SPLIT_PATTERN, mergeable_ranks=vocabulary.ranks, special_tokens={}).encode_ordinary
+
+
 @pytest.mark.parametrize(("token_type", "block_tokens"), [("<u2", 1), ("<u2", 7), (">u4", 64), ("<u4", 1 << 20)])
 def test_lengths_survive_the_round_trip_whatever_the_blocks(spark, tmp_path, token_type, block_tokens):
     rng, expected = random.Random(0), []
@@ -30,9 +46,35 @@ def test_lengths_survive_the_round_trip_whatever_the_blocks(spark, tmp_path, tok
 
 def test_odd_listings(spark, tmp_path):
     np.array([7, 8, 9], "<u2").tofile(tmp_path / "open")
-    path = str(tmp_path / "open")
+    path = f"file:{tmp_path}/open"
     listed = [(path, 6, 0), (path, 6, 1), (None, 6, 2), (f"{path}-unsized", None, 3), (f"{path}-empty", 0, 4)]
     files = frame(spark, "path string, length long, first int", listed)
 
     assert rows_of(count_tokens(files, SEPARATOR)) == [(path, 0, 0, 3, False)]
     assert rows_of(count_tokens(files.limit(0), SEPARATOR)) == []
+
+
+@pytest.mark.parametrize("unit", ["information\n", "international,", "unbroken", " it's  12\x1c\x85é🦉 \t\n\n"])
+def test_long_texts_get_the_tokens_of_the_tokenizer(vocabulary, encode, unit):
+    assert tokenizer(vocabulary)(unit * 30_000).tolist() == encode(unit * 30_000)
+
+
+def test_a_run_that_the_tokenizer_cannot_split_survives_the_round_trip(vocabulary):
+    text, spelling = "a" + " " * 1_500_000 + "b", {rank: token for token, rank in vocabulary.ranks.items()}
+
+    assert b"".join(spelling[token] for token in tokenizer(vocabulary)(text)).decode() == text
+
+
+@pytest.mark.parametrize("rows", [[(1, "<|endoftext|>"), *odd_rows(prose(1), "information\n" * 30_000)], []])
+def test_the_report_on_odd_rows_and_on_none(spark, tmp_path, encode, rows):
+    corpus(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
+
+    counts = token_count_report(spark, str(tmp_path))
+
+    assert_same_rows(counts, [(doc_id, len(encode(text or "")), True) for doc_id, text in rows])
+
+
+def test_the_report_on_the_sample_corpus(spark, medium, encode):
+    docs = rows_of(spark.read.parquet(f"{medium}/documents.parquet"), "doc_id", "text")
+
+    assert_same_rows(token_count_report(spark, medium), [(doc_id, len(encode(text)), True) for doc_id, text in docs])
