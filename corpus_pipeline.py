@@ -19,27 +19,42 @@ from schoolmark.session import fresh_folder
 
 
 def clean(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove failing lines, and the documents that the quality rules reject, null and empty ones among them."""
+    """Remove failing lines, and the documents that the quality rules reject, null and empty ones among them.
+
+    A long text is judged whole, and repeated rows each on their own.
+    """
     return filter_quality(docs)
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row of each group of near copies, repeated rows included: that with the lowest id, nulls last."""
+    """Keep one row of each group of near copies, repeated rows included: that with the lowest id, nulls last.
+
+    Texts are compared whole, however long. Null and empty ones resemble nothing, and stay.
+    """
     return drop_near_duplicates(docs, shingle_words=5, similarity=0.8)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold ten consecutive words of a benchmark item. Those without text stay."""
+    """Drop the documents that hold ten consecutive words of a benchmark item, anywhere in a text of any length.
+
+    Null and empty texts stay, and repeated rows share their fate.
+    """
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"), window_words=10)
 
 
 def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace every secret by a marker. All documents stay, and those without secrets are unchanged."""
+    """Replace every secret by a marker, anywhere in a text of any length.
+
+    All rows stay, repeated ones too, and those without secrets, null and empty texts among them, are unchanged.
+    """
     return redact_secrets(docs)
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop or repeat documents until each source, null being one, has its share. Adds the number of the `epoch`."""
+    """Drop or repeat documents until each source, null being one, has its share. Adds the number of the `epoch`.
+
+    A long text is taken whole or not at all. Null and empty ones weigh nothing, and repeated rows share their fate.
+    """
     return mixed_corpus(docs, STANDARD_MIX)
 
 
