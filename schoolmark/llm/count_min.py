@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 
 from schoolmark.llm.batches import binary_array, flat_bytes, group_bounds, offsets_of
 from schoolmark.llm.blocks import BLOCK_BYTES, each_block, store_blocks, unpack
+from schoolmark.llm.frames import settle
 from schoolmark.llm.words import GOLDEN_RATIO, scramble
 
 
@@ -35,6 +36,8 @@ class Sketching:
 
 DEFAULT_SKETCHING = Sketching()
 
+_ANSWERS = "sender long, shard long, n_counters long, is_full binary"
+
 
 def map_with_estimates(
     texts: DataFrame,
@@ -62,12 +65,12 @@ def map_with_estimates(
     def finish_block(block: pa.Table, answers: pa.Table) -> pa.Table:
         rows = unpack(block["packed"][0])
         extracted = extract(rows["content"])
-        is_full = flat_bytes(answers.sort_by("shard")["is_full"].combine_chunks())[0].view(bool)
+        is_full = _read_answers(answers.sort_by("shard"))
         _, asked = np.unique(counters_of(extracted.keys, sketching.depth, width), return_inverse=True)
         return finish(rows, extracted, is_full[asked].reshape(sketching.depth, -1).all(axis=0))
 
     sketches = blocks.mapInArrow(sketch_blocks, "sender long, shard long, n_counters long, counters binary")
-    answers = sketches.groupBy("shard").applyInArrow(merge_shard, "sender long, shard long, is_full binary")
+    answers = settle(sketches.groupBy("shard").applyInArrow(merge_shard, _ANSWERS))
     return blocks.groupBy("block").cogroup(answers.groupBy("sender")).applyInArrow(finish_block, schema)
 
 
@@ -95,7 +98,7 @@ def _by_shard(block: int, counters: np.ndarray, counts: np.ndarray, shard_counte
 
 
 def _merge(sketches: pa.Table, shard_counters: int) -> pa.Table:
-    """Add up one shard of all sketches, and answer each with which of its counters have reached two."""
+    """Add up one shard of all sketches, and answer each with a bit per counter: whether it has reached two."""
     coded = _from_varints(flat_bytes(sketches["counters"].combine_chunks())[0])
     sizes = sketches["n_counters"].to_numpy()
     bounds, passed = offsets_of(sizes), offsets_of(coded >> 1)
@@ -104,7 +107,22 @@ def _merge(sketches: pa.Table, shard_counters: int) -> pa.Table:
     merged, ordered = np.zeros(shard_counters, np.uint8), np.sort(places)
     merged[places] = 1 + (coded & 1)
     merged[ordered[1:][ordered[1:] == ordered[:-1]]] = 2
-    return sketches.select(["sender", "shard"]).append_column("is_full", binary_array(merged[places] >> 1, bounds))
+
+    bits, offsets = _bit_places(sizes)
+    is_full = np.zeros(8 * offsets[-1], np.uint8)
+    is_full[bits] = merged[places] >> 1
+    return sketches.drop_columns("counters").append_column("is_full", binary_array(np.packbits(is_full), offsets))
+
+
+def _read_answers(answers: pa.Table) -> np.ndarray:
+    bits, _ = _bit_places(answers["n_counters"].to_numpy())
+    return np.unpackbits(flat_bytes(answers["is_full"].combine_chunks())[0]).view(bool)[bits]
+
+
+def _bit_places(sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where the bits of messages of these sizes lie if each message starts a byte, and the offsets of those bytes."""
+    offsets = offsets_of((sizes + 7) // 8)
+    return np.arange(sizes.sum()) + np.repeat((8 * offsets - offsets_of(sizes))[:-1], sizes), offsets
 
 
 def _to_varints(numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

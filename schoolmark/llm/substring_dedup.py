@@ -2,8 +2,8 @@
 
 1. The count-min sketches of all blocks are merged. They never underestimate, so a window of words that they
    count once is unique, and most windows are finished with that.
-2. The other windows, the suspects, are grouped by their words to find the first place of each. That is a minimum,
-   which shrinks a passage that is shared by any number of documents before it is shuffled.
+2. The other windows, the suspects, are grouped by their words to find the first place of each. A block sends only
+   its own first place of a window, so a passage that any number of documents share shrinks before it is shuffled.
 3. What a document repeats is its suspects less those that are first, so no window is ever joined to its group.
 
 Suspects are grouped by a 128-bit hash of their words.
@@ -26,7 +26,7 @@ from schoolmark.llm.frames import settle, spare_name
 from schoolmark.llm.words import Words, split_words, window_hashes
 
 _SUSPECTS = """
-    doc_id long, text_hash long, starts array<int>, ends array<int>, windows array<struct<high:long,low:long,start:int>>
+    doc_id long, text_hash long, starts array<int>, ends array<int>, high array<long>, low array<long>, start array<int>
 """
 _WORD_WITH_SPACE = rf"\G\s*+{NON_SPACE}++\s*+"
 
@@ -78,7 +78,7 @@ def windows_of(contents: pa.Array, width: int) -> Windows:
 
 
 def _list_suspects(width: int, rows: pa.RecordBatch, windows: Windows, suspected: np.ndarray) -> pa.Table:
-    """Per text with suspects: their runs, from `starts` up to `ends`, and the `windows` that lead in this block."""
+    """Per text with suspects: their runs, from `starts` up to `ends`, and hash and start of the block's first ones."""
     text, start = windows.text[suspected], windows.start[suspected].astype(np.int32)
     opens = opens_group(text) | opens_group(start - np.arange(len(start)))
     n_runs = np.bincount(text[opens], minlength=rows.num_rows)
@@ -87,13 +87,13 @@ def _list_suspects(width: int, rows: pa.RecordBatch, windows: Windows, suspected
     precedence = np.argsort(pc.sort_indices(rows, [("doc_id", "ascending"), ("text_hash", "ascending")]).to_numpy())
     order = np.lexsort((precedence[text], low, high))
     first = np.sort(order[opens_group(high[order]) | opens_group(low[order])])
-    firsts = pa.record_batch({"high": high[first], "low": low[first], "start": start[first]}).to_struct_array()
+    fields, n_firsts = {"high": high, "low": low, "start": start}, np.bincount(text[first], minlength=rows.num_rows)
     return pa.table(
         {
             **{name: rows[name] for name in ("doc_id", "text_hash")},
             "starts": list_array(start[opens], n_runs),
             "ends": list_array(start[np.roll(opens, -1)] + 1, n_runs),
-            "windows": list_array(firsts, np.bincount(text[first], minlength=rows.num_rows)),
+            **{name: list_array(values[first], n_firsts) for name, values in fields.items()},
         }
     ).filter(n_runs > 0)
 
@@ -115,8 +115,10 @@ def _document(doc_id: Column, text_hash: Column) -> Column:
 def _repeats(suspects: DataFrame, width: int) -> DataFrame:
     """The `document`s that repeat anything, with the `spans` of words that they lose."""
     suspects = suspects.withColumn("document", _document(F.col("doc_id"), F.col("text_hash")))
+    # The blocks have aggregated already. Shuffled as they lie, a document's windows compress to little but their hash.
     firsts = (
-        suspects.select("document", F.inline("windows"))
+        suspects.select("document", F.inline(F.arrays_zip("high", "low", "start")))
+        .repartition("high", "low")
         .groupBy("high", "low")
         .agg(F.min(F.struct("document", "start")).alias("first"))
         .groupBy("first.document")
