@@ -42,13 +42,16 @@ IDENTITY_TERMS = (
 # Also stands in for every term, so that naming any group scores like naming none.
 NEUTRAL_TERM = "other"
 
+# The size of the hashed space bounds the model, whatever the corpus.
 FEATURE_BITS = 24
 # N-grams are taken of a word's UTF-8 bytes with a space on either side.
 GRAM_BYTES = (5, 6, 7, 8)
 # A feature counts so often at most in one document when its evidence is weighed.
 MAX_COUNT_PER_DOCUMENT = 4
+# How quickly the evidence fades for features that are not surely more frequent in toxic documents.
+EVIDENCE_SHARPNESS = 4
 COUNTERFACTUALS_PER_PASSAGE = 3
-STEPS, STEP_SIZE = 600, 0.1
+STEPS, STEP_SIZE = 300, 0.1
 
 _WORST = pa.struct([("logit", pa.float64()), ("passage", pa.string())])
 
@@ -79,18 +82,31 @@ class ToxicityModel(NamedTuple):
     passage_words: int
 
 
-class _Design(NamedTuple):
-    """A sparse matrix of passages by features, with a 1 for each listed cell."""
+class _Sparse(NamedTuple):
+    """A matrix with a 1 for each listed cell."""
 
-    passages: np.ndarray
-    features: np.ndarray
+    rows: np.ndarray
+    columns: np.ndarray
     shape: tuple[int, int]
 
+    def times(self, values: np.ndarray) -> np.ndarray:
+        return np.bincount(self.rows, values[self.columns], self.shape[0])
+
+    def transposed_times(self, values: np.ndarray) -> np.ndarray:
+        return np.bincount(self.columns, values[self.rows], self.shape[1])
+
+
+class _Design(NamedTuple):
+    """Passages by features, as the far smaller factors: passages by words, and words by features."""
+
+    wording: _Sparse
+    spelling: _Sparse
+
     def logits(self, weights: np.ndarray) -> np.ndarray:
-        return np.bincount(self.passages, weights[self.features], self.shape[0])
+        return self.wording.times(self.spelling.times(weights))
 
     def gradient(self, errors: np.ndarray) -> np.ndarray:
-        return np.bincount(self.features, errors[self.passages], self.shape[1])
+        return self.spelling.transposed_times(self.wording.transposed_times(errors))
 
 
 class Objective:
@@ -117,8 +133,8 @@ class Objective:
 
         errors, pulls = self._shares * (0.5 + 0.5 * np.tanh(logits / 2) - self._toxic), 2 * self._pairing * gaps
         slopes = self._design.gradient(errors + np.bincount(self._originals, pulls, len(logits)))
-        slopes = (slopes - self._swapped.gradient(pulls)) * self._evidence + self._shrinkage * (1 + factors)
-        return loss + self._shrinkage * (factors + factors**2 / 2).sum(), np.append(slopes, errors.sum())
+        slopes = (slopes - self._swapped.gradient(pulls)) * self._evidence + self._shrinkage * factors
+        return loss + self._shrinkage * factors @ factors / 2, np.append(slopes, errors.sum())
 
 
 def train_toxicity(docs: DataFrame, labels: DataFrame, training: Training = DEFAULT_TRAINING) -> ToxicityModel:
@@ -187,29 +203,37 @@ def _labelled_sample(docs: DataFrame, labels: DataFrame, limit: int) -> DataFram
 
 
 def _weigh_evidence(sample: DataFrame, training: Training) -> ToxicityModel:
-    """A feature's evidence is the log of how many times more frequent it surely is in toxic documents, or else 0.
+    """A feature's evidence is the softplus of the log of how many times more frequent it surely is in toxic documents.
 
-    The square root of a count varies by about one half, so each count is moved by two such errors against the feature.
+    For that, each count is taken at the end of its score interval of two standard errors that is against the feature.
+    Every feature of a toxic document has some evidence. No other could get a weight, since none is negative.
     """
     all_toxic, all_clean = sample.agg(F.sum("toxic"), F.sum(1 - F.col("toxic"))).first()
     if not all_toxic or not all_clean:
         return ToxicityModel(np.empty(0, np.int64), np.empty(0), -3.0, training.passage_words)
 
-    ratio = ((F.sqrt(F.sum("toxic")) - 1) / (F.sqrt(F.sum("clean")) + 1)) * (all_clean / all_toxic) ** 0.5
     counts = sample.mapInArrow(_count_features, "feature long, toxic long, clean long").groupBy("feature")
-    telling = counts.agg(ratio.alias("root")).where(F.col("root") > 1).toArrow().sort_by("feature")
-    evidence = 2 * np.log(telling["root"].to_numpy())
-    return ToxicityModel(telling["feature"].to_numpy(), evidence, -3.0, training.passage_words)
+    counts = counts.sum("toxic", "clean").toDF("feature", "toxic", "clean").where(F.col("toxic") > 0)
+    features, toxic, clean = (column.to_numpy() for column in counts.toArrow().sort_by("feature").columns)
+    ratio = ((np.sqrt(toxic + 1) - 1) / (np.sqrt(clean + 1) + 1)) ** 2 * (all_clean / all_toxic)
+    evidence = np.log1p(ratio**EVIDENCE_SHARPNESS)
+    # The shrinkage already allows for the number of examples, so the evidence only compares features.
+    return ToxicityModel(features, evidence / evidence.max(initial=0), -3.0, training.passage_words)
 
 
 def _words(texts: pa.Array) -> Words:
     return split_words(pc.utf8_lower(texts), ALPHANUMERIC)
 
 
+def _distinct_words(words: Words) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs of a text and a word that it has."""
+    pairs = np.sort(spread(words.counts)[0] << 32 | words.ids)
+    return np.divmod(pairs[opens_group(pairs)], 1 << 32)
+
+
 def _features_in_texts(words: Words, word: np.ndarray, feature: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Turn pairs of a word and a feature into pairs of a text and a feature, for each distinct word of each text."""
-    pairs = np.sort(spread(words.counts)[0] << 32 | words.ids)
-    text, used = np.divmod(pairs[opens_group(pairs)], 1 << 32)
+    text, used = _distinct_words(words)
     sizes = np.bincount(word, minlength=len(words.vocabulary))
     pair, place = spread(sizes[used])
     return text[pair], feature[np.argsort(word, kind="stable")][offsets_of(sizes)[used][pair] + place]
@@ -266,9 +290,9 @@ def _worst_passages(model: ToxicityModel) -> Callable[[pa.Array], pa.Array]:
 def _design(passages: Sequence[str], features: np.ndarray) -> _Design:
     words = _words(pa.array(passages, pa.string()))
     word, feature = features_of(words.vocabulary)
-    known = np.isin(feature, features)
-    cells = _features_in_texts(words, word[known], np.searchsorted(features, feature[known]))
-    return _Design(*cells, (len(passages), len(features)))
+    known, n_words = np.isin(feature, features), len(words.vocabulary)
+    spelling = _Sparse(word[known], np.searchsorted(features, feature[known]), (n_words, len(features)))
+    return _Design(_Sparse(*_distinct_words(words), (len(passages), n_words)), spelling)
 
 
 def _fit(evidence: ToxicityModel, examples: pa.Table, training: Training) -> ToxicityModel:

@@ -96,6 +96,7 @@ def test_toxicity_report(spark, medium, sample, texts):
     assert {row.doc_id: row.held_out for row in report} == {doc_id: fold(doc_id, 3) == 1 for doc_id in texts}
     assert outcomes[1, 1] >= 3 * outcomes[1, 0]
     assert outcomes[0, 0] >= 30 * outcomes[0, 1]
+    assert len({row.score for row in report}) > 0.8 * len(report)
 
 
 def test_quality_report(spark, medium, sample, texts):

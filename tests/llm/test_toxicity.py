@@ -112,7 +112,7 @@ def test_the_loss_is_as_defined_and_the_gradient_matches_finite_differences():
     logits = np.array([logit(model, passage.split()) for passage in passages])
     gaps = [logits[at] - logit(model, text.split()) for at, text in counterfactuals(passages, training.identity_terms)]
     log_loss = (np.log1p(np.exp(-logits[:2])).mean() + np.log1p(np.exp(logits[2:])).mean()) / 2
-    shrinkage = sum(factor + factor**2 / 2 for factor in factors) / len(passages)
+    shrinkage = sum(factor**2 / 2 for factor in factors) / len(passages)
     evaluate, steps = Objective(evidence, passages, toxic, training).loss_and_gradient, 1e-6 * np.eye(len(parameters))
 
     loss, gradient = evaluate(parameters)
