@@ -5,15 +5,19 @@ the corpus, so it is never broadcast or held in one place. Each block of texts m
 empty and travels as the gaps between its non-zero counters, two to four bytes each. A task adds up one shard of all
 those sketches, and tells each block what has become of its counters. Counters stop at two, and a block mentions
 each once, so a frequent key weighs no more than any other.
+
+Where there are so many shards that a block would have hardly a counter for each, sketches are merged in a tree: a
+relay adds up a wide range of some blocks' sketches, and sends the sum on as if it were a block itself.
 """
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from schoolmark.llm.batches import binary_array, flat_bytes, group_bounds, offsets_of
 from schoolmark.llm.blocks import BLOCK_BYTES, each_block, store_blocks, unpack
@@ -25,17 +29,20 @@ from schoolmark.llm.words import GOLDEN_RATIO, scramble
 class Sketching:
     """The sketch has `depth` rows, each with `counters_per_byte` for every byte of text.
 
-    These decide only how many single keys are overestimated. The other two bound a task's memory.
+    These decide only how many single keys are overestimated. The next two bound a task's memory, and `max_fan_out`
+    the number of pieces that a sketch is cut into at once.
     """
 
     depth: int = 2
     counters_per_byte: float = 2.5
     shard_counters: int = 1 << 25
     block_bytes: int = BLOCK_BYTES
+    max_fan_out: int = 1 << 15
 
 
 DEFAULT_SKETCHING = Sketching()
 
+_SKETCHES = "sender long, shard long, n_counters long, counters binary"
 _ANSWERS = "sender long, shard long, n_counters long, is_full binary"
 
 
@@ -52,25 +59,24 @@ def map_with_estimates(
     each key whether its estimated count in all texts is above one. No estimate is too low.
     """
     blocks, n_bytes = store_blocks(texts, sketching.block_bytes)
-    width, shard_counters = max(1, math.ceil(n_bytes * sketching.counters_per_byte)), sketching.shard_counters
+    width = max(1, math.ceil(n_bytes * sketching.counters_per_byte))
+    shards = math.ceil(sketching.depth * width / sketching.shard_counters)
+    hops = max(1, math.ceil(math.log(shards, sketching.max_fan_out)))
+    route = [sketching.shard_counters * math.ceil(shards ** (1 / hops)) ** hop for hop in reversed(range(hops))]
 
     def sketch_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block, rows in each_block(batches):
             counters = counters_of(extract(rows["content"]).keys, sketching.depth, width)
-            yield _by_shard(block, *np.unique(counters, return_counts=True), shard_counters)
-
-    def merge_shard(sketches: pa.Table) -> pa.Table:
-        return _merge(sketches, shard_counters)
+            yield _by_shard(block, *np.unique(counters, return_counts=True), route[0])
 
     def finish_block(block: pa.Table, answers: pa.Table) -> pa.Table:
         rows = unpack(block["packed"][0])
         extracted = extract(rows["content"])
-        is_full = _read_answers(answers.sort_by("shard"))
+        is_full = _read_answers(answers)
         _, asked = np.unique(counters_of(extracted.keys, sketching.depth, width), return_inverse=True)
         return finish(rows, extracted, is_full[asked].reshape(sketching.depth, -1).all(axis=0))
 
-    sketches = blocks.mapInArrow(sketch_blocks, "sender long, shard long, n_counters long, counters binary")
-    answers = settle(sketches.groupBy("shard").applyInArrow(merge_shard, _ANSWERS))
+    answers = settle(_answers(blocks.mapInArrow(sketch_blocks, _SKETCHES), route))
     return blocks.groupBy("block").cogroup(answers.groupBy("sender")).applyInArrow(finish_block, schema)
 
 
@@ -80,8 +86,35 @@ def counters_of(keys: np.ndarray, depth: int, width: int) -> np.ndarray:
     return (scramble(keys + rows * GOLDEN_RATIO) % np.uint64(width) + rows * np.uint64(width)).view(np.int64)
 
 
-def _by_shard(block: int, counters: np.ndarray, counts: np.ndarray, shard_counters: int) -> pa.RecordBatch:
-    """Cut a block's sketch into shards. A counter is its gap from the one before, and a bit if it is above one."""
+def _answers(sketches: DataFrame, route: Sequence[int]) -> DataFrame:
+    """Answer each piece of a sketch. `route` has the counters per shard on this hop and on each that follows."""
+
+    def merge(pieces: pa.Table) -> pa.Table:
+        places, counts = _decode(pieces)
+        merged, ordered = np.zeros(route[0], np.uint8), np.sort(places)
+        merged[places] = counts
+        merged[ordered[1:][ordered[1:] == ordered[:-1]]] = 2
+        return _reply(pieces, merged[places] > 1)
+
+    def pass_on(pieces: pa.Table) -> pa.Table:
+        places, counts = _decode(pieces)
+        counters, slots = np.unique(pieces["shard"][0].as_py() * route[0] + places, return_inverse=True)
+        return pa.table(_by_shard(pieces["relay"][0].as_py(), counters, np.bincount(slots, counts), route[1]))
+
+    def pass_back(pieces: pa.Table, answers: pa.Table) -> pa.Table:
+        return _reply(pieces, _read_answers(answers)[np.unique(_decode(pieces)[0], return_inverse=True)[1]])
+
+    if len(route) == 1:
+        return sketches.groupBy("shard").applyInArrow(merge, _ANSWERS)
+    relays = route[0] // route[-1]
+    relay = F.col("shard") * relays + F.pmod(F.xxhash64("sender"), relays)
+    relayed = sketches.withColumn("relay", relay).repartition("relay")
+    answers = _answers(relayed.groupBy("relay").applyInArrow(pass_on, _SKETCHES), route[1:])
+    return relayed.groupBy("relay").cogroup(answers.groupBy("sender")).applyInArrow(pass_back, _ANSWERS)
+
+
+def _by_shard(sender: int, counters: np.ndarray, counts: np.ndarray, shard_counters: int) -> pa.RecordBatch:
+    """Cut a sketch into shards. A counter is its gap from the one before, and a bit if it is above one."""
     shards, places = np.divmod(counters, shard_counters)
     bounds = np.array(group_bounds(shards))
     gaps = np.diff(places, prepend=0)
@@ -89,7 +122,7 @@ def _by_shard(block: int, counters: np.ndarray, counts: np.ndarray, shard_counte
     content, offsets = _to_varints(2 * gaps + (counts > 1))
     return pa.record_batch(
         {
-            "sender": np.full(len(bounds) - 1, block),
+            "sender": np.full(len(bounds) - 1, sender),
             "shard": shards[bounds[:-1]],
             "n_counters": np.diff(bounds),
             "counters": binary_array(content, offsets[bounds]),
@@ -97,26 +130,27 @@ def _by_shard(block: int, counters: np.ndarray, counts: np.ndarray, shard_counte
     )
 
 
-def _merge(sketches: pa.Table, shard_counters: int) -> pa.Table:
-    """Add up one shard of all sketches, and answer each with a bit per counter: whether it has reached two."""
-    coded = _from_varints(flat_bytes(sketches["counters"].combine_chunks())[0])
-    sizes = sketches["n_counters"].to_numpy()
-    bounds, passed = offsets_of(sizes), offsets_of(coded >> 1)
-    places = passed[1:] - np.repeat(passed[bounds[:-1]], sizes)
+def _decode(pieces: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """The places within their shard and the values of all counters in these pieces."""
+    coded = _from_varints(flat_bytes(pieces["counters"].combine_chunks())[0])
+    sizes, passed = pieces["n_counters"].to_numpy(), offsets_of(coded >> 1)
+    return passed[1:] - np.repeat(passed[offsets_of(sizes)[:-1]], sizes), 1 + (coded & 1)
 
-    merged, ordered = np.zeros(shard_counters, np.uint8), np.sort(places)
-    merged[places] = 1 + (coded & 1)
-    merged[ordered[1:][ordered[1:] == ordered[:-1]]] = 2
 
-    bits, offsets = _bit_places(sizes)
-    is_full = np.zeros(8 * offsets[-1], np.uint8)
-    is_full[bits] = merged[places] >> 1
-    return sketches.drop_columns("counters").append_column("is_full", binary_array(np.packbits(is_full), offsets))
+def _reply(pieces: pa.Table, is_full: np.ndarray) -> pa.Table:
+    """Answer each piece with a bit for each of its counters: whether that has reached two."""
+    places, offsets = _bit_places(pieces["n_counters"].to_numpy())
+    bits = np.zeros(8 * offsets[-1], bool)
+    bits[places] = is_full
+    answer = binary_array(np.packbits(bits), offsets)
+    return pieces.select(["sender", "shard", "n_counters"]).append_column("is_full", answer)
 
 
 def _read_answers(answers: pa.Table) -> np.ndarray:
-    bits, _ = _bit_places(answers["n_counters"].to_numpy())
-    return np.unpackbits(flat_bytes(answers["is_full"].combine_chunks())[0]).view(bool)[bits]
+    """One sender's bits, in the order of its counters."""
+    answers = answers.sort_by("shard")
+    places, _ = _bit_places(answers["n_counters"].to_numpy())
+    return np.unpackbits(flat_bytes(answers["is_full"].combine_chunks())[0]).view(bool)[places]
 
 
 def _bit_places(sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
