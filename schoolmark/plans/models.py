@@ -2,7 +2,7 @@
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -100,7 +100,7 @@ def concern_risk(school_years: DataFrame, rules: Rules = DEFAULT_RULES) -> DataF
             "school_code",
             "district_code",
             "academic_year",
-            array_to_vector(F.array(*_risk_features(record))).alias("features"),
+            F.array(*_risk_features(record)).alias("signals"),
             F.max(is_concern).over(record.rangeBetween(1, 1)).alias("label"),
         )
     )
@@ -108,8 +108,11 @@ def concern_risk(school_years: DataFrame, rules: Rules = DEFAULT_RULES) -> DataF
 
     known, concerns = training.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
     if 0 < concerns < known:
-        model = LogisticRegression(regParam=1 / known, tol=1e-4).fit(training)
-        scored = model.transform(latest).withColumn("risk", vector_to_array(F.col("probability"))[1])
+        vectors = training.withColumn("features", array_to_vector(F.col("signals")))
+        model = LogisticRegression(regParam=1 / known, tol=1e-4).fit(vectors)
+        # The model itself cannot be sent to tasks from a session that has observed metrics, as every load does.
+        terms = (weight * F.col("signals")[place] for place, weight in enumerate(model.coefficients.toArray().tolist()))
+        scored = latest.withColumn("risk", 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept)))))
     else:
         # With nothing to tell schools apart by, all get the smoothed overall rate.
         scored = latest.withColumn("risk", F.lit((concerns + 1) / (known + 2)))

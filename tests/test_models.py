@@ -158,6 +158,12 @@ def test_risk_beats_achievement_alone_on_the_held_out_year(spark, data_root, sca
     assert judged.risk.mean() == pytest.approx(judged.actual_concern.mean(), abs=0.03)
 
 
+def test_risk_is_scored_in_a_session_that_has_stored_a_table(spark, small, warehouse):
+    warehouse.tables.replace("anything", spark.range(1))
+
+    assert all(0 < risk < 1 for (risk,) in rows_of(models.concern_risk_model(spark, small), "risk"))
+
+
 def test_the_reporting_year_does_not_leak_into_risk(spark, small):
     feed = InputFolder(spark, small).table(layouts.SCHOOL_INDICATORS)
     tier = F.when(F.col("academic_year") > 2023, "Turnaround").otherwise(F.col("performance_tier"))
