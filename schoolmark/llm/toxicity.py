@@ -44,6 +44,7 @@ NEUTRAL_TERM = "other"
 
 # The size of the hashed space bounds the model, whatever the corpus.
 FEATURE_BITS = 24
+WEIGHT_UNIT = 2**-20
 # N-grams are taken of a word's UTF-8 bytes with a space on either side.
 GRAM_BYTES = (5, 6, 7, 8)
 # A feature counts so often at most in one document when its evidence is weighed.
@@ -51,7 +52,7 @@ MAX_COUNT_PER_DOCUMENT = 4
 # How quickly the evidence fades for features that are not surely more frequent in toxic documents.
 EVIDENCE_SHARPNESS = 4
 COUNTERFACTUALS_PER_PASSAGE = 3
-STEPS, STEP_SIZE = 300, 0.1
+ROUGH_STEPS, FINAL_STEPS, STEP_SIZE = 30, 150, 0.1
 
 _WORST = pa.struct([("logit", pa.float64()), ("passage", pa.string())])
 
@@ -82,31 +83,36 @@ class ToxicityModel(NamedTuple):
     passage_words: int
 
 
-class _Sparse(NamedTuple):
+class _Sparse:
     """A matrix with a 1 for each listed cell."""
 
-    rows: np.ndarray
-    columns: np.ndarray
-    shape: tuple[int, int]
+    def __init__(self, rows: np.ndarray, columns: np.ndarray, n_rows: int) -> None:
+        rows, self._columns = np.divmod(np.sort(rows << 32 | columns), 1 << 32)
+        self._starts = np.flatnonzero(opens_group(rows))
+        self._filled, self._terms, self._n_rows = rows[self._starts], np.empty(len(rows)), n_rows
 
-    def times(self, values: np.ndarray) -> np.ndarray:
-        return np.bincount(self.rows, values[self.columns], self.shape[0])
+    def __matmul__(self, values: np.ndarray) -> np.ndarray:
+        sums = np.zeros(self._n_rows)
+        sums[self._filled] = np.add.reduceat(values.take(self._columns, out=self._terms, mode="clip"), self._starts)
+        return sums
 
-    def transposed_times(self, values: np.ndarray) -> np.ndarray:
-        return np.bincount(self.columns, values[self.rows], self.shape[1])
 
-
-class _Design(NamedTuple):
+class _Design:
     """Passages by features, as the far smaller factors: passages by words, and words by features."""
 
-    wording: _Sparse
-    spelling: _Sparse
+    def __init__(self, passages: Sequence[str], features: np.ndarray) -> None:
+        words = _words(pa.array(passages, pa.string()))
+        (passage, used), (word, feature) = _distinct_words(words), features_of(words.vocabulary)
+        known, n_words = np.isin(feature, features), len(words.vocabulary)
+        word, feature = word[known], np.searchsorted(features, feature[known])
+        self._factors = _Sparse(passage, used, len(passages)), _Sparse(word, feature, n_words)
+        self._transposed = _Sparse(feature, word, len(features)), _Sparse(used, passage, n_words)
 
     def logits(self, weights: np.ndarray) -> np.ndarray:
-        return self.wording.times(self.spelling.times(weights))
+        return self._factors[0] @ (self._factors[1] @ weights)
 
     def gradient(self, errors: np.ndarray) -> np.ndarray:
-        return self.spelling.transposed_times(self.wording.transposed_times(errors))
+        return self._transposed[0] @ (self._transposed[1] @ errors)
 
 
 class Objective:
@@ -118,8 +124,8 @@ class Objective:
     def __init__(self, evidence: ToxicityModel, passages: Sequence[str], toxic: np.ndarray, training: Training) -> None:
         pairs = list(counterfactuals(passages, training.identity_terms))
         self._originals = np.array([index for index, _ in pairs], np.int64)
-        self._design = _design(passages, evidence.features)
-        self._swapped = _design([text for _, text in pairs], evidence.features)
+        self._design = _Design(passages, evidence.features)
+        self._swapped = _Design([text for _, text in pairs], evidence.features)
         self._evidence, self._toxic, self._shares = evidence.weights, toxic, 0.5 / np.bincount(toxic)[toxic]
         self._pairing = training.pairing_weight / max(len(pairs), 1)
         self._shrinkage = training.shrinkage / len(passages)
@@ -145,11 +151,11 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, training: Training = DEFA
     """
     sample = _labelled_sample(docs, labels, training.sample_docs)
     model = evidence = _weigh_evidence(sample, training)
-    # The first passages are chosen by each feature's evidence alone, the second by the model fitted to the first.
-    for _ in range(2 if len(evidence.features) else 0):
+    # The first passages are chosen by each feature's evidence alone, the second by a rough fit to the first.
+    for steps in (ROUGH_STEPS, FINAL_STEPS) if len(evidence.features) else ():
         passage = map_texts(F.col("text"), partial(_worst_passages, model), _WORST)["passage"]
         examples = sample.select(passage.alias("passage"), "toxic").toArrow()
-        model = _fit(evidence, examples.sort_by([("passage", "ascending"), ("toxic", "ascending")]), training)
+        model = _fit(evidence, examples.sort_by([("passage", "ascending"), ("toxic", "ascending")]), training, steps)
     return model
 
 
@@ -212,13 +218,19 @@ def _weigh_evidence(sample: DataFrame, training: Training) -> ToxicityModel:
     if not all_toxic or not all_clean:
         return ToxicityModel(np.empty(0, np.int64), np.empty(0), -3.0, training.passage_words)
 
+    toxic, clean = F.sum("toxic"), F.sum("clean")
+    ratio = ((F.sqrt(toxic + 1) - 1) / (F.sqrt(clean + 1) + 1)) ** 2 * (all_clean / all_toxic)
     counts = sample.mapInArrow(_count_features, "feature long, toxic long, clean long").groupBy("feature")
-    counts = counts.sum("toxic", "clean").toDF("feature", "toxic", "clean").where(F.col("toxic") > 0)
-    features, toxic, clean = (column.to_numpy() for column in counts.toArrow().sort_by("feature").columns)
-    ratio = ((np.sqrt(toxic + 1) - 1) / (np.sqrt(clean + 1) + 1)) ** 2 * (all_clean / all_toxic)
-    evidence = np.log1p(ratio**EVIDENCE_SHARPNESS)
+    weighed = counts.agg(toxic.alias("toxic"), F.log1p(ratio**EVIDENCE_SHARPNESS).alias("evidence"))
+    weighed = settle(weighed.where(F.col("toxic") > 0))
     # The shrinkage already allows for the number of examples, so the evidence only compares features.
-    return ToxicityModel(features, evidence / evidence.max(initial=0), -3.0, training.passage_words)
+    evidence = F.col("evidence") / (weighed.agg(F.max("evidence")).first()[0] or 1)
+
+    # Most features are so rare that their weight would round to 0 even if all their examples were misjudged.
+    steepest_slope = F.col("toxic") / (2 * all_toxic)
+    may_count = evidence**2 * steepest_slope >= WEIGHT_UNIT / 2 * training.shrinkage / (all_toxic + all_clean)
+    found = weighed.where(may_count).select("feature", evidence).toArrow().sort_by("feature")
+    return ToxicityModel(found[0].to_numpy(), found[1].to_numpy(), -3.0, training.passage_words)
 
 
 def _words(texts: pa.Array) -> Words:
@@ -255,7 +267,7 @@ def _count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 def _worst_passages(model: ToxicityModel) -> Callable[[pa.Array], pa.Array]:
     # Whole numbers add up exactly, so a score does not depend on the other texts of its batch.
     weights, reach = np.zeros(1 << FEATURE_BITS, np.int32), model.passage_words
-    weights[model.features] = np.rint(model.weights * 2**20)
+    weights[model.features] = np.rint(model.weights / WEIGHT_UNIT)
 
     def find(texts: pa.Array) -> pa.Array:
         words = _words(texts)
@@ -277,7 +289,7 @@ def _worst_passages(model: ToxicityModel) -> Callable[[pa.Array], pa.Array]:
         order = np.lexsort((-sums, text))
         best = order[opens_group(text[order])]
         logits, starts = np.full(len(texts), model.bias), words.offsets[1:].copy()
-        logits[text[best]] += sums[best] / 2**20
+        logits[text[best]] += sums[best] * WEIGHT_UNIT
         starts[text[best]] = at[best]
         sizes = np.minimum(words.offsets[1:] - starts, reach)
         owner, place = spread(sizes)
@@ -287,24 +299,16 @@ def _worst_passages(model: ToxicityModel) -> Callable[[pa.Array], pa.Array]:
     return find
 
 
-def _design(passages: Sequence[str], features: np.ndarray) -> _Design:
-    words = _words(pa.array(passages, pa.string()))
-    word, feature = features_of(words.vocabulary)
-    known, n_words = np.isin(feature, features), len(words.vocabulary)
-    spelling = _Sparse(word[known], np.searchsorted(features, feature[known]), (n_words, len(features)))
-    return _Design(_Sparse(*_distinct_words(words), (len(passages), n_words)), spelling)
-
-
-def _fit(evidence: ToxicityModel, examples: pa.Table, training: Training) -> ToxicityModel:
+def _fit(evidence: ToxicityModel, examples: pa.Table, training: Training, steps: int) -> ToxicityModel:
     """Minimise the objective by Adam. Weights are kept from going negative, so no word can excuse another."""
     objective = Objective(evidence, examples["passage"].to_pylist(), examples["toxic"].to_numpy(), training)
     parameters, momentum, energy = np.zeros((3, len(evidence.features) + 1))
     factors = parameters[:-1]
-    for step in range(1, STEPS + 1):
+    for step in range(1, steps + 1):
         _, gradient = objective.loss_and_gradient(parameters)
         momentum, energy = 0.9 * momentum + 0.1 * gradient, 0.99 * energy + 0.01 * gradient**2
         direction = momentum / (1 - 0.9**step) / (np.sqrt(energy / (1 - 0.99**step)) + 1e-12)
-        parameters -= STEP_SIZE * (1 - step / STEPS) * direction
+        parameters -= STEP_SIZE * (1 - step / steps) * direction
         np.maximum(factors, 0, out=factors)
-    weights = factors * evidence.weights
+    weights = np.rint(factors * evidence.weights / WEIGHT_UNIT) * WEIGHT_UNIT
     return ToxicityModel(evidence.features[weights > 0], weights[weights > 0], parameters[-1], evidence.passage_words)
