@@ -13,6 +13,7 @@ from schoolmark.jobs.intake import stage_workbooks
 from schoolmark.jobs.lookup import look_up, store_lookup
 from schoolmark.jobs.rebuild import rebuild
 from schoolmark.jobs.reconciliation import reconcile
+from schoolmark.jobs.refresh import refresh_inbox
 from schoolmark.jobs.reissue import apply_reissue, compare_loads
 from schoolmark.jobs.run import RunPaused
 from schoolmark.jobs.yearly_facts import build_yearly_facts
@@ -82,6 +83,11 @@ def _load_inbox(spark: SparkSession, options: Namespace, rules: Rules) -> DataFr
     return lineage.load_inbox(spark, options.inbox, options.target, rules, options.order)
 
 
+def _refresh_inbox(spark: SparkSession, options: Namespace, rules: Rules) -> DataFrame:
+    """Like load-inbox, but unpack only the workbooks that are new or have changed since the last refresh."""
+    return refresh_inbox(spark, options.inbox, options.target, rules, options.order)
+
+
 def _trace(spark: SparkSession, options: Namespace, rules: Rules) -> DataFrame:
     """Show the file, sheet and row that the rows of a table came from, after load-inbox."""
     return lineage.trace(Warehouse(spark, options.target), options.table).where(options.where)
@@ -207,8 +213,9 @@ def _parser() -> argparse.ArgumentParser:
 
     loading = command("ingest", _ingest, "source", "target")
     loading.add_argument("--workbooks", action="store_true", help="the source holds XLSX files")
-    numbering = command("load-inbox", _load_inbox, "inbox", "target")
-    numbering.add_argument("--order", choices=ORDERS, default=BY_NAME, help="what makes one file later than another")
+    for name, run in {"load-inbox": _load_inbox, "refresh-inbox": _refresh_inbox}.items():
+        numbering = command(name, run, "inbox", "target")
+        numbering.add_argument("--order", choices=ORDERS, default=BY_NAME, help="what makes a file later than another")
     tracing = command("trace", _trace, "target")
     tracing.add_argument("table", choices=lineage.TRACED)
     tracing.add_argument("--where", default="true", help="a SQL condition on the table's key")

@@ -43,7 +43,7 @@ def load_star(sheets: Sheets, warehouse: Warehouse, rules: Rules = DEFAULT_RULES
         warehouse.tables.replace(FACT_ANOMALY, empty_frame(warehouse.spark, FACT_ANOMALY_SCHEMA))
     concurrently(warehouse.spark, warehouse.tables.verify, names)
     views.keep_definitions(warehouse, [*names, FACT_ANOMALY], rules)
-    warehouse.set_status("ingest", finished=True, tables=[*names, FACT_ANOMALY], rules=_load_rules(rules))
+    warehouse.set_status("ingest", finished=True, tables=[*names, FACT_ANOMALY], rules=load_rules(rules))
     return open_star(warehouse, rules)
 
 
@@ -70,7 +70,7 @@ def reissuing(warehouse: Warehouse, rules: Rules = DEFAULT_RULES) -> Iterator[St
 def _ingested_star(warehouse: Warehouse, status: dict, rules: Rules) -> StoredStar:
     if not set(RATED_TABLES) <= set(status["tables"]):
         raise WarehouseError(f"{warehouse.folder} was loaded by an earlier version of this library; ingest it again")
-    if status["rules"] != _load_rules(rules):
+    if status["rules"] != load_rules(rules):
         raise WarehouseError(f"{warehouse.folder} was loaded with {status['rules']}")
     return StoredStar(warehouse.tables, status["tables"], rules)
 
@@ -88,7 +88,7 @@ def publish_rule_views(sheets: Sheets, warehouse: Warehouse, rules: Rules = DEFA
     return table_sizes({name: warehouse.spark.sql(f"SELECT * FROM {name}") for name in RULE_VIEWS}, "view_name")
 
 
-def _load_rules(rules: Rules) -> str:
+def load_rules(rules: Rules) -> str:
     """The rules that shape the stored tables. The others apply only when the tables are read."""
     fields = ("year", "first_rated_year", "first_scored_year", "min_group_size", "repair")
     return ", ".join(f"{field}={getattr(rules, field)}" for field in fields)

@@ -3,6 +3,8 @@
 import os
 from collections.abc import Collection
 
+from pyspark.sql import DataFrame
+
 from schoolmark.rules import DEFAULT_RULES, Rules
 from schoolmark.sources import layouts
 from schoolmark.sources.warehouse import TableStore, Warehouse
@@ -16,8 +18,17 @@ def stage_workbooks(
 
     The result can be passed to `ingest` as its sheets. With no `tables`, the files are only validated.
     """
-    staging = TableStore(warehouse.spark, os.path.join(warehouse.folder, "staging"), partition_by=SECTION)
-    staging.replace(layouts.WORKBOOK_FILES, tabulate(files, rules, tables))
-    workbooks = Workbooks(staging.read(layouts.WORKBOOK_FILES), rules)
+    return stage_records(layouts.WORKBOOK_FILES, tabulate(files, rules, tables), warehouse, rules)
+
+
+def staging_area(warehouse: Warehouse) -> TableStore:
+    return TableStore(warehouse.spark, os.path.join(warehouse.folder, "staging"), partition_by=SECTION)
+
+
+def stage_records(name: str, records: DataFrame, warehouse: Warehouse, rules: Rules = DEFAULT_RULES) -> Workbooks:
+    """Store tabulated workbooks under a name in the staging area, and replace the quarantine by their refused files."""
+    staging = staging_area(warehouse)
+    staging.replace(name, records)
+    workbooks = Workbooks(staging.read(name), rules)
     warehouse.quarantine.replace(layouts.WORKBOOK_FILES, workbooks.refused())
     return workbooks

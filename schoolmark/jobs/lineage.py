@@ -18,7 +18,7 @@ from schoolmark.rules import DEFAULT_RULES, Rules
 from schoolmark.sources import layouts
 from schoolmark.sources.warehouse import Warehouse, WarehouseError
 from schoolmark.sources.workbook_source import BY_NAME
-from schoolmark.sources.workbooks import Inbox
+from schoolmark.sources.workbooks import Inbox, Workbooks
 
 FILES = "files"
 
@@ -40,7 +40,12 @@ def load_inbox(
     Refused files are quarantined and stop nothing. Returns the `contributions` of all files.
     """
     warehouse = Warehouse(spark, target)
-    workbooks = stage_workbooks(Inbox(spark, inbox, order), warehouse, rules)
+    load_traced(stage_workbooks(Inbox(spark, inbox, order), warehouse, rules), warehouse, rules)
+    return contributions(warehouse)
+
+
+def load_traced(workbooks: Workbooks, warehouse: Warehouse, rules: Rules = DEFAULT_RULES) -> None:
+    """Replace the star schema and its lineage from staged workbooks."""
     load_star(workbooks, warehouse, rules)
 
     drawn_from = origins(workbooks, rules)
@@ -51,7 +56,6 @@ def load_inbox(
         if traced != stored:
             raise WarehouseError(f"{table} has {stored} rows, but {traced} were traced")
     warehouse.record_basis("lineage", TRACED)
-    return contributions(warehouse)
 
 
 def trace(warehouse: Warehouse, table: str) -> DataFrame:

@@ -255,10 +255,14 @@ class Warehouse:
         """Note that a job's output rests on these tables as they are now."""
         self.set_status(job, basis={name: self.tables.version(name) for name in tables})
 
-    def require_basis(self, job: str) -> None:
-        """Raise `WarehouseError` unless the job has run since its tables last changed."""
+    def is_current(self, job: str) -> bool:
+        """Whether the job has run since its tables last changed."""
         basis = self.status(job).get("basis")
-        if not basis or any(self.tables.version(name) != version for name, version in basis.items()):
+        return bool(basis) and all(self.tables.version(name) == version for name, version in basis.items())
+
+    def require_basis(self, job: str) -> None:
+        """Raise `WarehouseError` unless the job is current."""
+        if not self.is_current(job):
             raise WarehouseError(f"The {job} in {self.folder} is missing or older than the tables; build it again")
 
 

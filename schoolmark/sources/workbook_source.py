@@ -13,6 +13,8 @@ passes through the driver or a shuffle.
     order           how files get their `file_id`: "modified" (the default) or "name", see `number_files`
     min_tasks       the least number of tasks to aim for
     bytes_per_task  the most zipped bytes of a task that has more than one file
+
+The source `workbook_listing` gives the same files without opening any, so that a job can choose which to unpack.
 """
 
 import json
@@ -21,6 +23,7 @@ import re
 import sys
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import cache
 from itertools import count
 from typing import NamedTuple
 
@@ -43,6 +46,7 @@ BY_MODIFICATION, BY_NAME = ORDERS = ("modified", "name")
 # A zipped megabyte takes seconds to unpack, and opening a file costs as much as unpacking a few kilobytes.
 BYTES_PER_TASK = 16 << 20
 OPENING_BYTES = 4 << 10
+LISTED_PER_TASK = 10_000
 
 _FILE = pa.schema(
     [
@@ -53,6 +57,7 @@ _FILE = pa.schema(
         ("n_bytes", pa.int32()),
     ]
 )
+_LISTED = pa.schema([*map(_FILE.field, ("file_id", "file_path", "modified_at")), ("n_bytes", pa.int64())])
 # The last number in a name. A hyphen is a sign unless it follows a word.
 _NUMBER = re.compile(r"((?:(?<![A-Za-z0-9])-)?[0-9]+)[^0-9]*\Z")
 
@@ -103,16 +108,59 @@ class _InboxReader(DataSourceReader):
         return list(map(InputPartition, deal_files(files, self.min_tasks, self.bytes_per_task)))
 
     def read(self, partition: InputPartition) -> Iterator[pa.RecordBatch]:
-        return unpack_batches(self._contents(partition.value), self.header_rows, self.rows_of, self.columns)
+        return unpack_listed([_listed(self.folder, partition.value)], self.header_rows, self.rows_of, self.columns)
+
+
+class ListingSource(DataSource):
+    """Gives each file's id, path, time and size. Its one option is `order`."""
+
+    @classmethod
+    def name(cls) -> str:
+        return "workbook_listing"
+
+    def schema(self) -> StructType:
+        return from_arrow_schema(_LISTED)
+
+    def reader(self, schema: StructType) -> DataSourceReader:
+        return _ListingReader(self.options["path"].rstrip("/"), self.options.get("order", BY_MODIFICATION))
+
+
+@dataclass
+class _ListingReader(DataSourceReader):
+    folder: str
+    order: str
+
+    def partitions(self) -> list[InputPartition]:
+        files = list(number_files(list_files(self.folder), self.order).items())
+        n_tasks = 1 + len(files) // LISTED_PER_TASK
+        return [InputPartition(dict(files[task::n_tasks])) for task in range(n_tasks)]
+
+    def read(self, partition: InputPartition) -> Iterator[pa.RecordBatch]:
+        if partition.value:
+            yield _listed(self.folder, partition.value)
+
 
-    def _contents(self, files: dict[int, InboxFile]) -> Iterator[pa.RecordBatch]:
-        """A file that cannot be fetched fails the task, which Spark retries. Only its bytes can get it refused."""
-        file_system, root = locate(self.folder)
-        for file_id, file in files.items():
-            with file_system.open_input_file(f"{root}/{file.name}") as stream:
+def unpack_listed(
+    listing: Iterable[pa.RecordBatch], header_rows: dict[str, int], rows_of: list[str], headers: list[str]
+) -> Iterator[pa.RecordBatch]:
+    """For `mapInArrow`: fetch the files in rows of the listing, and give the records of the source `workbooks`."""
+    return unpack_batches(_fetch(listing), header_rows, rows_of, headers)
+
+
+def _fetch(listing: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Listed files with their content, one at a time.
+
+    A file that cannot be fetched fails the task, which Spark retries. Only its bytes can get it refused.
+    """
+    located = cache(locate)
+    for batch in listing:
+        columns = batch["file_id"], batch["file_path"], batch["modified_at"].cast(pa.int64())
+        for file_id, path, modified in zip(*(column.to_pylist() for column in columns), strict=True):
+            folder, name = path.rsplit("/", 1)
+            file_system, root = located(folder)
+            with file_system.open_input_file(f"{root}/{name}") as stream:
                 content = stream.read()
-            values = file_id, f"{self.folder}/{file.name}", file.modified, content, len(content)
-            yield pa.record_batch([[value] for value in values], schema=_FILE)
+            yield pa.record_batch([[file_id], [path], [modified], [content], [len(content)]], schema=_FILE)
 
 
 def list_files(folder: str) -> list[InboxFile]:
@@ -156,3 +204,8 @@ def deal_files(files: dict[int, InboxFile], min_tasks: int, bytes_per_task: int)
         tasks[-1][file_id] = files[file_id]
         load += costs[file_id]
     return tasks
+
+
+def _listed(folder: str, files: dict[int, InboxFile]) -> pa.RecordBatch:
+    rows = [(file_id, f"{folder}/{file.name}", file.modified, file.n_bytes) for file_id, file in files.items()]
+    return pa.RecordBatch.from_struct_array(pa.array(rows, pa.struct(_LISTED)))

@@ -23,7 +23,14 @@ from schoolmark.session import cut_lineage
 from schoolmark.sources import layouts, xlsx
 from schoolmark.sources.files import Folder
 from schoolmark.sources.inputs import dated_ratings
-from schoolmark.sources.workbook_source import BY_MODIFICATION, WorkbookSource
+from schoolmark.sources.workbook_source import (
+    BY_MODIFICATION,
+    BYTES_PER_TASK,
+    OPENING_BYTES,
+    ListingSource,
+    WorkbookSource,
+    unpack_listed,
+)
 
 SheetLayouts = Mapping[str, layouts.SheetLayout]
 
@@ -52,8 +59,27 @@ class Inbox:
         options |= {"order": self.order, "min_tasks": self.spark.sparkContext.defaultParallelism}
         return self.spark.read.load(Folder(self.spark, self.folder).uri, WorkbookSource.name(), **options)
 
+    def listing(self) -> DataFrame:
+        """Each file's `file_id`, `file_path`, `modified_at` and `n_bytes` as of now. No file is opened."""
+        self.spark.dataSource.register(ListingSource)
+        folder = Folder(self.spark, self.folder).uri
+        return cut_lineage(self.spark.read.load(folder, ListingSource.name(), order=self.order))
 
-Files = DataFrame | Inbox
+
+@dataclass(frozen=True)
+class ListedFiles:
+    """The files in some rows of an inbox's listing. Only their names are shuffled; each task opens its own."""
+
+    listing: DataFrame
+
+    def unpacked(self, header_rows: Mapping[str, int], rows_of: list[str], headers: list[str]) -> DataFrame:
+        work = self.listing.agg(F.sum(F.col("n_bytes") + OPENING_BYTES)).first()[0] or 0
+        n_tasks = max(work // BYTES_PER_TASK + 1, self.listing.sparkSession.sparkContext.defaultParallelism)
+        unpack = partial(unpack_listed, header_rows=header_rows, rows_of=rows_of, headers=headers)
+        return self.listing.repartition(n_tasks, "file_id").mapInArrow(unpack, WorkbookSource({}).schema())
+
+
+Files = DataFrame | Inbox | ListedFiles
 
 
 def copied_files(files: DataFrame) -> DataFrame:
@@ -165,7 +191,7 @@ def _unpack(
     files: Files, sheets: SheetLayouts, headers: Collection[str], tables: Collection[str] | None = None
 ) -> DataFrame:
     """Unpack and judge the files. Refused ones keep their bytes and lose their rows; accepted ones the reverse."""
-    unpacked = files.unpacked if isinstance(files, Inbox) else partial(_unpacked_table, files)
+    unpacked = partial(_unpacked_table, files) if isinstance(files, DataFrame) else files.unpacked
     header_rows = {sheet.sheet_name: sheet.header_row for sheet in sheets.values()}
     rows_of = [sheets[table].sheet_name for table in (sheets if tables is None else tables)]
 
