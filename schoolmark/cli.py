@@ -7,6 +7,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from schoolmark.jobs import analysis, feeds, ingest, lineage, routing, views
+from schoolmark.jobs.audit import require_sound
 from schoolmark.jobs.csv_intake import load_export
 from schoolmark.jobs.dashboard import publish_dashboard
 from schoolmark.jobs.intake import stage_workbooks
@@ -98,6 +99,11 @@ def _reconcile(spark: SparkSession, options: Namespace, rules: Rules) -> DataFra
     return reconcile(InputFolder(spark, options.source, rules), Warehouse(spark, options.target), rules)
 
 
+def _audit(spark: SparkSession, options: Namespace, rules: Rules) -> DataFrame:
+    """Compare every stored dataset with the rows that were written to it, and fail if any is damaged."""
+    return require_sound(Warehouse(spark, options.warehouse))
+
+
 def _load_csv(spark: SparkSession, options: Namespace, rules: Rules) -> DataFrame:
     """Store the sound records of a CSV export, quarantine the damaged ones, and count both."""
     records = load_export(options.export, options.schema, Warehouse(spark, options.target), options.name)
@@ -220,6 +226,7 @@ def _parser() -> argparse.ArgumentParser:
     tracing.add_argument("table", choices=lineage.TRACED)
     tracing.add_argument("--where", default="true", help="a SQL condition on the table's key")
     command("reconcile", _reconcile, "source", "target")
+    command("audit", _audit, "warehouse")
     screening = command("load-csv", _load_csv, "export", "target")
     screening.add_argument("name", help="the table to replace")
     screening.add_argument("--schema", required=True, help="the export's columns, as in 'code string, score int'")

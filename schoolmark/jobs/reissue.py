@@ -30,6 +30,7 @@ def apply_reissue(sheets: Sheets, warehouse: Warehouse, rules: Rules = DEFAULT_R
 
     Returns the number of rows per star table and merge action. Run the analysis again to renew the exports. If
     the job is stopped, the tables disagree with each other, and no job reads them until this one is run again.
+    It finishes only if each table then holds the rows that the load and all merges since add up to.
     """
     reissued = SheetStar(sheets, rules)
     batches = {name: getattr(reissued, name) for name in _MERGES}
@@ -40,6 +41,7 @@ def apply_reissue(sheets: Sheets, warehouse: Warehouse, rules: Rules = DEFAULT_R
 
     with reissuing(warehouse, rules) as stored:
         merged = dict(zip(batches, concurrently(warehouse.spark, merge_into, batches), strict=True))
+        concurrently(warehouse.spark, warehouse.tables.verify, batches)
     views.publish(warehouse, stored.names)
     actions = union_all(merged[name] for name in merged if name in STAR_TABLES)
     return actions.groupBy("table_name", ACTION).agg(F.count("*").alias("row_count"))

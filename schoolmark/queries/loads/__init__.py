@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from schoolmark.jobs import ingest, merge, routing, views
 from schoolmark.jobs.analysis import analyze, export_charts, score_anomalies
+from schoolmark.jobs.audit import require_sound
 from schoolmark.jobs.dashboard import publish_dashboard
 from schoolmark.jobs.lookup import look_up, store_lookup
 from schoolmark.jobs.rebuild import rebuild
@@ -126,6 +127,14 @@ def load_reconciliation(spark: SparkSession, folder: str, rules: Rules = DEFAULT
     return load_and_reconcile(InputFolder(spark, folder, rules), scratch_warehouse(spark), rules)
 
 
+def warehouse_audit(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Audit a warehouse after a load and a reissue, and give each star table's rows written and rows found."""
+    warehouse = _loaded_warehouse(spark, folder, rules)
+    apply_reissue(ReissueFolder(spark, folder, rules), warehouse, rules)
+    findings = require_sound(warehouse)
+    return findings.where(findings.dataset.isin(*STAR_TABLES))
+
+
 def _loaded_warehouse(spark: SparkSession, folder: str, rules: Rules) -> Warehouse:
     warehouse = scratch_warehouse(spark)
     ingest.load_star(InputFolder(spark, folder, rules), warehouse, rules)

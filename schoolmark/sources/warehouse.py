@@ -55,9 +55,8 @@ class Store(ABC):
             raise WarehouseError(f"{self.path(name)} exists, but was not written by this library")
         self._describe(name, {})
         self._notes.clear_note(f"{name}.change")
-        # Rows are counted in the stage that writes them, where Spark counts a retried task only once.
-        written, arranged = Observation(), layout.arrange(rows) if layout else rows
-        self._write(arranged.observe(written, F.count("*").alias("rows")), self.path(name), layout=layout)
+        arranged, written = _counted(rows, layout)
+        self._write(arranged, self.path(name), layout=layout)
         buckets = {"buckets": asdict(layout)} if isinstance(layout, Buckets) else {}
         self._describe(name, rows.schema.toNullable().jsonValue() | buckets | {"rows": written.get["rows"]})
         if run_id:
@@ -69,16 +68,29 @@ class Store(ABC):
         return self._read(name, self._description(name))
 
     def rows_written(self, name: str) -> int | None:
-        """The number of rows that Spark saw while it wrote the dataset, unless that has been changed since."""
-        return self._description(name).get("rows")
+        """The rows that Spark saw while it wrote and changed the dataset. Unknown once an append has been stopped."""
+        counted = self._description(name).get("rows")
+        return None if self._notes.read_note(f"{name}.change").get("uncounted") else counted
+
+    def rows_found(self, name: str) -> int:
+        """The rows in the dataset's files as they are now."""
+        return self.read(name).count()
 
     def verify(self, name: str) -> int:
         """Count the rows that reading the dataset gives, and raise `WarehouseError` if others were written."""
-        written, found = self.rows_written(name), self.read(name).count()
+        written, found = self.rows_written(name), self.rows_found(name)
         if written not in (None, found):
             raise WarehouseError(f"{written} rows were written to {name}, but {found} are in {self.path(name)}")
         return found
 
+    def names(self) -> list[str]:
+        """Every dataset that was ever begun here, whole or not."""
+        return [note.removesuffix(".schema.json") for note in self._notes.names() if note.endswith(".schema.json")]
+
+    def is_settled(self, name: str) -> bool:
+        """Whether no replacement of partitions is under way or was stopped."""
+        return "pending" not in self._notes.read_note(f"{name}.change")
+
     def version(self, name: str) -> str | None:
         return self._notes.read_note(f"{name}.schema").get("version")
 
@@ -109,7 +121,7 @@ class Store(ABC):
         self._notes.write_note(f"{name}.schema", description and description | {"version": uuid.uuid4().hex})
 
     def _require_settled(self, name: str) -> None:
-        if "pending" in self._notes.read_note(f"{name}.change"):
+        if not self.is_settled(name):
             raise WarehouseError(f"A change to {self.path(name)} was stopped midway; run it again")
 
 
@@ -140,47 +152,69 @@ class TableStore(Store):
         self._require_settled(name)
         self._point_name(name, self._description(name))
 
+    def rows_found(self, name: str) -> int:
+        """Counted by path, since a session remembers a catalog table's files and would overlook one that was added."""
+        self._require_settled(name)
+        return self._rows_in([self.path(name)], self._description(name))
+
     def append(self, name: str, rows: DataFrame) -> None:
         """Add rows as new files."""
         rows, description = rows.to(self.read(name).schema), self._description(name)
-        self._notes.clear_note(f"{name}.change")
-        if buckets := _buckets(description):
-            writer = self._writer(buckets.arrange(rows), buckets)
-            writer.saveAsTable(self._entered(name, description), "parquet", "append")
+        before, buckets = self.rows_written(name), _buckets(description)
+        # After a stop, nobody can tell whether the new files were committed.
+        self._notes.write_note(f"{name}.change", {"uncounted": True})
+        arranged, written = _counted(rows, buckets)
+        if buckets:
+            self._writer(arranged, buckets).saveAsTable(self._entered(name, description), "parquet", "append")
         else:
-            self._writer(rows, None).mode("append").parquet(self.path(name))
-        self._describe(name, description | {"rows": None})
+            self._writer(arranged, None).mode("append").parquet(self.path(name))
+        self._describe(name, description | {"rows": _plus(before, written.get["rows"])})
+        self._notes.clear_note(f"{name}.change")
 
     def replace_partitions(self, name: str, rows: DataFrame, emptied: Iterable[int] = ()) -> None:
         """Replace the partitions that occur in `rows` or in `emptied`; the files of all others stay as they are.
 
         The rows may be computed from the table itself, so they are written beside it, once, and their
-        directories are then moved into place. All that `recover` needs after a stop is in the store.
+        directories are then moved into place. All that `recover` needs after a stop is in the store. If the new
+        directories give back other rows than were written, `WarehouseError` is raised and the table stays as it was.
         """
         self.recover(name)
         change, description = f"{name}-{uuid.uuid4().hex}", self._description(name)
         new, buckets = self._change_folder(change, "new").path, _buckets(description)
-        rows = rows.to(StructType.fromJson(description))
-        self._write(buckets.arrange(rows) if buckets else rows, new, layout=buckets)
+        arranged, observed = _counted(rows.to(StructType.fromJson(description)), buckets)
+        self._write(arranged, new, layout=buckets)
+        written, found = observed.get["rows"], self._rows_in([new], description)
+        if written != found:
+            raise WarehouseError(f"{written} rows were written for {name}, but {found} are in {new}")
         for value in emptied:
             Folder(self.spark, os.path.join(new, f"{self.partition_by}={value}")).create()
-        self._notes.write_note(f"{name}.change", {"pending": change})
+
+        replaced = set(self._partitions(new)) & set(self._partitions(self.path(name)))
+        leaving = self._rows_in([os.path.join(self.path(name), partition) for partition in replaced], description)
+        total = _plus(self.rows_written(name), written - leaving)
+        self._notes.write_note(f"{name}.change", {"pending": change, "rows": total})
         self.recover(name)
 
     def recover(self, name: str) -> None:
         """Finish a replacement of partitions that was stopped, if there is one."""
-        if change := self._notes.read_note(f"{name}.change").get("pending"):
+        note = self._notes.read_note(f"{name}.change")
+        if change := note.get("pending"):
             table = Folder(self.spark, self.path(name))
             new, superseded = self._change_folder(change, "new"), self._change_folder(change, "superseded")
             superseded.create()
-            for partition in new.names():
-                if partition.startswith(f"{self.partition_by}="):
-                    if table.contains(partition):
-                        table.move(partition, superseded)
-                    new.move(partition, table)
-            self._describe(name, self._description(name) | {"rows": None})
+            for partition in self._partitions(new.path):
+                if table.contains(partition):
+                    table.move(partition, superseded)
+                new.move(partition, table)
+            self._describe(name, self._description(name) | {"rows": note.get("rows")})
             self._notes.clear_note(f"{name}.change")
 
+    def _partitions(self, folder: str) -> list[str]:
+        return [name for name in Folder(self.spark, folder).names() if name.startswith(f"{self.partition_by}=")]
+
+    def _rows_in(self, folders: list[str], description: dict) -> int:
+        return self.spark.read.schema(StructType.fromJson(description)).parquet(*folders).count() if folders else 0
+
     def _change_folder(self, change: str, part: str) -> Folder:
         return Folder(self.spark, os.path.join(self.folder, "_changes", change, part))
 
@@ -268,3 +302,13 @@ class Warehouse:
 
 def _buckets(description: dict) -> Buckets | None:
     return Buckets(**description["buckets"]) if "buckets" in description else None
+
+
+def _counted(rows: DataFrame, layout: FileLayout | None) -> tuple[DataFrame, Observation]:
+    """Arrange the rows, and count them in the stage that writes them, where Spark counts a retried task only once."""
+    written, arranged = Observation(), layout.arrange(rows) if layout else rows
+    return arranged.observe(written, F.count("*").alias("rows")), written
+
+
+def _plus(count: int | None, gain: int) -> int | None:
+    return None if count is None else count + gain
