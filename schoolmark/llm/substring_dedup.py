@@ -6,7 +6,7 @@
    its own first place of a window, so a passage that any number of documents share shrinks before it is shuffled.
 3. What a document repeats is its suspects less those that are first, so no window is ever joined to its group.
 
-Suspects are grouped by a 128-bit hash of their words.
+Suspects are grouped by 128 bits: the hash that the sketch counted, and a second one from other hashes of their words.
 """
 
 from functools import partial
@@ -15,19 +15,19 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from schoolmark.llm.batches import flat_bytes, list_array, opens_group, spread
+from schoolmark.llm.batches import list_array, opens_group, spread
 from schoolmark.llm.columns import NON_SPACE, SPANS, let, merge_spans, whole_text
 from schoolmark.llm.count_min import DEFAULT_SKETCHING, Sketching, map_with_estimates
 from schoolmark.llm.frames import settle, spare_name
-from schoolmark.llm.words import Words, split_words, window_hashes
+from schoolmark.llm.words import GOLDEN_RATIO, Words, split_words, window_hashes
 
 _SUSPECTS = """
     doc_id long, text_hash long, starts array<int>, ends array<int>, high array<long>, low array<long>, start array<int>
 """
+_SECOND_SEED = int(GOLDEN_RATIO)
 _WORD_WITH_SPACE = rf"\G\s*+{NON_SPACE}++\s*+"
 
 
@@ -83,7 +83,8 @@ def _list_suspects(width: int, rows: pa.RecordBatch, windows: Windows, suspected
     opens = opens_group(text) | opens_group(start - np.arange(len(start)))
     n_runs = np.bincount(text[opens], minlength=rows.num_rows)
 
-    high, low = _fingerprints(windows.words, windows.words.offsets[text] + start, width)
+    high = windows.keys[suspected].view(np.int64)
+    low = window_hashes(windows.words.hashes(_SECOND_SEED), width)[windows.words.offsets[text] + start].view(np.int64)
     precedence = np.argsort(pc.sort_indices(rows, [("doc_id", "ascending"), ("text_hash", "ascending")]).to_numpy())
     order = np.lexsort((precedence[text], low, high))
     first = np.sort(order[opens_group(high[order]) | opens_group(low[order])])
@@ -98,15 +99,6 @@ def _list_suspects(width: int, rows: pa.RecordBatch, windows: Windows, suspected
     ).filter(n_runs > 0)
 
 
-def _fingerprints(words: Words, positions: np.ndarray, width: int) -> np.ndarray:
-    """Both halves of a hash of the words, joined by spaces, of the window at each position."""
-    spaced = words._replace(vocabulary=pc.binary_join_element_wise(words.vocabulary, b"", b" "))
-    content, offsets = flat_bytes(spaced.spelled(np.arange(len(words.ids))))
-    content, bounds = content.tobytes(), zip(offsets[positions].data, offsets[positions + width].data, strict=True)
-    digests = (xxhash.xxh3_128_digest(content[first:last]) for first, last in bounds)
-    return np.fromiter(digests, "V16", len(positions)).view(np.int64).reshape(-1, 2).T
-
-
 def _document(doc_id: Column, text_hash: Column) -> Column:
     """A key that identifies a document and sorts in the order of precedence."""
     return F.struct(doc_id.isNull().alias("unnamed"), doc_id.alias("doc_id"), text_hash.alias("text_hash"))

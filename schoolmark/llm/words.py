@@ -1,6 +1,7 @@
 """Words and word shingles of many texts at once."""
 
 import re
+from itertools import repeat
 from typing import NamedTuple
 
 import numpy as np
@@ -29,9 +30,10 @@ class Words(NamedTuple):
     def spelled(self, positions: np.ndarray) -> pa.Array:
         return self.vocabulary.take(self.ids[positions])
 
-    def hashes(self) -> np.ndarray:
+    def hashes(self, seed: int = 0) -> np.ndarray:
         """A 64-bit hash of every word, the same in every task."""
-        return np.fromiter(map(xxhash.xxh3_64_intdigest, self.vocabulary.to_numpy(False)), np.uint64)[self.ids]
+        hashes = map(xxhash.xxh3_64_intdigest, self.vocabulary.to_numpy(False), repeat(seed))
+        return np.fromiter(hashes, np.uint64)[self.ids]
 
 
 def split_words(texts: pa.Array, letter: str, fold_case: bool = True) -> Words:
