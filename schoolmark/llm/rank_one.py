@@ -8,6 +8,8 @@ import numpy as np
 
 EPSILON = np.finfo(np.float64).eps
 MAX_STEPS = 100
+# Roots are sought in groups with about so many distances to poles, which stay in the processor's cache.
+GROUP_CELLS = 1 << 15
 
 
 def add_outer_product(values: np.ndarray, vectors: np.ndarray, update: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -15,44 +17,57 @@ def add_outer_product(values: np.ndarray, vectors: np.ndarray, update: np.ndarra
     scale = max(values[-1], update @ update)
     if not scale:
         return values, vectors
-    poles, vectors = values / scale, vectors.copy()
+    # Stored by columns, eigenvectors are picked and reordered as whole runs of memory.
+    poles, vectors = values / scale, vectors.copy(order="F")
     z = update @ vectors / np.sqrt(scale)
     if len(moving := _deflate(poles, vectors, z)):
         roots, distances = secular_roots(poles[moving], z[moving] ** 2)
-        vectors[:, moving] = vectors[:, moving] @ _eigenvectors(poles[moving], z[moving], distances)
+        vectors.T[moving] = _eigenvectors(poles[moving], z[moving], distances).T @ vectors.T[moving]
         poles[moving] = roots
     order = np.argsort(poles)
     return poles[order] * scale, vectors[:, order]
 
 
 def secular_roots(poles: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """All roots for ascending, distinct poles and positive weights, and a row per root of the poles less the root.
+    """All roots for ascending, distinct poles and positive weights, and a row per root of the poles less the root."""
+    size = len(poles)
+    # The last root lies within the sum of the weights, so a pole without weight can close its interval.
+    gaps = np.append(np.diff(poles), 4 * weights.sum())
+    roots, distances = np.empty(size), np.empty((size, size))
+    for group in np.array_split(np.arange(size), 1 + size * size // GROUP_CELLS):
+        roots[group], distances[group] = _roots_above(group, gaps[group], poles, weights)
+    return roots, distances
+
+
+def _roots_above(
+    group: np.ndarray, gaps: np.ndarray, poles: np.ndarray, weights: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The same for the roots in the gaps above a group of the poles.
 
     A root is sought as a shift from its nearer pole, which keeps tiny distances exact. Each step solves a model with
     the two neighbouring poles only (Li, LAPACK Working Note 89), and bisects where that would leave the bracket.
     """
-    each = np.arange(len(poles))
-    # The last root lies within the sum of the weights, so a pole without weight can close its interval.
-    gaps = np.append(np.diff(poles), 4 * weights.sum())
-    apart = poles - poles[:, None]
-    nearer_next = (weights / (apart - gaps[:, None] / 2)).sum(axis=1) < -1
-    origins, apart = poles[each + nearer_next], apart[each + nearer_next]
+    nearer_next = np.reciprocal(poles - poles[group, None] - gaps[:, None] / 2) @ weights < -1
+    origins = poles[group + nearer_next]
+    apart = poles - origins[:, None]
     left, right = np.where(nearer_next, -gaps, 0), np.where(nearer_next, 0, gaps)
-    low, high, on_left = left / 2, right / 2, np.tri(len(poles))
+    low, high = left / 2, right / 2
+    # The inverse distances of the poles below each root and of those above it, each zero where the other is not.
+    below, above = np.empty_like(apart), np.empty_like(apart)
 
     shifts = (low + high) / 2
     for _ in range(MAX_STEPS):
-        distances = apart - shifts[:, None]
-        terms = weights / distances
-        excess = 1 + terms.sum(axis=1)
-        found = np.abs(excess) <= 8 * EPSILON * (1 + np.abs(terms).sum(axis=1))
+        np.reciprocal(np.subtract(apart, shifts[:, None], out=above), out=above)
+        above -= np.minimum(above, 0, out=below)
+        negative, positive = below @ weights, above @ weights
+        excess = 1 + negative + positive
+        found = np.abs(excess) <= 8 * EPSILON * (1 - negative + positive)
         if found.all():
             break
         low, high = np.where(excess < 0, shifts, low), np.where(excess > 0, shifts, high)
 
-        slopes = terms / distances
-        left_weight = (slopes * on_left).sum(axis=1) * (left - shifts) ** 2
-        right_weight = (slopes * (1 - on_left)).sum(axis=1) * (right - shifts) ** 2
+        left_weight = np.square(below, out=below) @ weights * (left - shifts) ** 2
+        right_weight = np.square(above, out=above) @ weights * (right - shifts) ** 2
         level = excess - left_weight / (left - shifts) - right_weight / (right - shifts)
         linear = level * (left + right) + left_weight + right_weight
         constant = left_weight * right + right_weight * left

@@ -1,7 +1,8 @@
 """Whiten embeddings by an incremental eigendecomposition of their covariance.
 
 1. Each partition keeps the spectrum of its centred scatter, and takes in its rows by updates of rank one. A block of
-   rows is first rotated into at most as many as there are dimensions, which have the same scatter.
+   rows is first rotated into at most as many as there are dimensions, which have the same scatter. Blocks grow with
+   the square of the dimensions, so that the updates cost a row no more than its rotation, up to a constant factor.
 2. Spectra are combined in a tree, again by updates of rank one: one per eigenpair, and one for the differing means.
 3. A Rayleigh-Ritz pass over all rows measures the covariance within the leading eigenvectors and diagonalises it,
    which removes the rounding errors that the updates have gathered.
@@ -25,7 +26,8 @@ from schoolmark.llm.frames import with_fields
 from schoolmark.llm.rank_one import EPSILON, add_outer_product
 from schoolmark.session import cut_lineage
 
-FAN_IN = 16
+# A task combines its spectra one after another, so a narrow tree ends sooner than a flat one.
+FAN_IN = 4
 # The refinement looks this many eigenvectors beyond the wanted ones, in case close eigenvalues have changed places.
 SPARE_VECTORS = 8
 # Sums of squares of larger entries could overflow.
@@ -34,6 +36,29 @@ MAX_ENTRY = 1e100
 _SPECTRA = "part long, n long, mean array<double>, values array<double>, vectors array<double>"
 
 
+class Scatter(NamedTuple):
+    """Some vectors' number and mean, and rows whose outer products add up to their scatter about that mean."""
+
+    n: int
+    mean: np.ndarray
+    factors: np.ndarray
+
+    @classmethod
+    def of(cls, rows: np.ndarray) -> "Scatter":
+        mean = rows[0] + (rows - rows[0]).mean(axis=0)
+        return cls(len(rows), mean, np.linalg.qr(rows - mean, mode="r"))
+
+    def added_to(self, n: int, mean: np.ndarray) -> "Scatter":
+        """The number and mean once these have joined `n` other vectors, and the factors of what the scatter gains."""
+        total, shift = n + self.n, self.mean - mean
+        factors = np.vstack([self.factors, shift * np.sqrt(n * self.n / total)])
+        return Scatter(total, mean + shift * (self.n / total), factors)
+
+    def combined(self, other: "Scatter") -> "Scatter":
+        gain = other.added_to(self.n, self.mean)
+        return gain._replace(factors=np.linalg.qr(np.vstack([self.factors, gain.factors]), mode="r"))
+
+
 class Spectrum(NamedTuple):
     """Some vectors' number and mean, and the ascending eigenvalues and the eigenvectors of their centred scatter."""
 
@@ -42,19 +67,14 @@ class Spectrum(NamedTuple):
     values: np.ndarray
     vectors: np.ndarray
 
-    def with_rows(self, rows: np.ndarray) -> "Spectrum":
-        mean = rows[0] + (rows - rows[0]).mean(axis=0)
-        return self._with_scatter(len(rows), mean, np.linalg.qr(rows - mean, mode="r"))
+    def updated(self, scatter: Scatter) -> "Spectrum":
+        gain, values, vectors = scatter.added_to(self.n, self.mean), self.values, self.vectors
+        for update in gain.factors:
+            values, vectors = add_outer_product(values, vectors, update)
+        return Spectrum(gain.n, gain.mean, values, vectors)
 
     def combined(self, other: "Spectrum") -> "Spectrum":
-        return self._with_scatter(other.n, other.mean, (other.vectors * np.sqrt(other.values)).T)
-
-    def _with_scatter(self, n: int, mean: np.ndarray, factors: np.ndarray) -> "Spectrum":
-        """Take in `n` vectors whose scatter about their own mean is the sum of the factors' outer products."""
-        total, shift, values, vectors = self.n + n, mean - self.mean, self.values, self.vectors
-        for update in (*factors, shift * np.sqrt(self.n * n / total)):
-            values, vectors = add_outer_product(values, vectors, update)
-        return Spectrum(total, self.mean + shift * (n / total), values, vectors)
+        return self.updated(Scatter(other.n, other.mean, (other.vectors * np.sqrt(other.values)).T))
 
 
 class Whitening(NamedTuple):
@@ -151,14 +171,25 @@ def _usable(vectors: pa.Array, dimensions: int) -> tuple[np.ndarray, np.ndarray]
 
 
 def _partition_spectrum(dimensions: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    spectrum = Spectrum(0, np.zeros(dimensions), np.zeros(dimensions), np.eye(dimensions))
-    for batch in batches:
-        if len(matrix := _usable(batch["vector"], dimensions)[1]):
-            spectrum = spectrum.with_rows(matrix)
+    empty = Spectrum(0, np.zeros(dimensions), np.zeros(dimensions), np.eye(dimensions))
+    spectrum = reduce(Spectrum.updated, _blocks(dimensions, batches), empty)
     if spectrum.n:
         yield _as_row(TaskContext.get().partitionId(), spectrum)
 
 
+def _blocks(dimensions: int, batches: Iterator[pa.RecordBatch]) -> Iterator[Scatter]:
+    """The usable vectors in blocks of at least the dimensions squared, but for the last. One batch is held at a time."""
+    block = None
+    for batch in batches:
+        if len(matrix := _usable(batch["vector"], dimensions)[1]):
+            block = block.combined(Scatter.of(matrix)) if block else Scatter.of(matrix)
+            if block.n >= dimensions**2:
+                yield block
+                block = None
+    if block:
+        yield block
+
+
 def _combine(spectra: DataFrame) -> Spectrum:
     """Combine `FAN_IN` neighbouring spectra at a time, always in the same order, until one is left."""
 

@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from schoolmark.llm import whitening
+from schoolmark.llm import rank_one, whitening
 from schoolmark.llm.rank_one import add_outer_product, secular_roots
 from schoolmark.llm.whitening import fit_whitening, identity_error, whiten
 from tests.helpers import frame, rows_of
@@ -26,8 +26,10 @@ def embeddings(spark, vectors):
     return corpus(spark, [(None, None, vector) for vector in vectors], "embedding array<double>")
 
 
+@pytest.mark.parametrize("group_cells", [rank_one.GROUP_CELLS, 100])
 @pytest.mark.parametrize("case", UPDATES)
-def test_every_update_keeps_an_exact_decomposition(case):
+def test_every_update_keeps_an_exact_decomposition(monkeypatch, case, group_cells):
+    monkeypatch.setattr(rank_one, "GROUP_CELLS", group_cells)
     size = UPDATES[case].shape[1]
     values, vectors, matrix = np.zeros(size), np.eye(size), np.zeros((size, size))
     for update in UPDATES[case]:
@@ -67,6 +69,20 @@ def test_the_fit_is_that_of_the_whole_covariance(spark, configure, monkeypatch,
     assert identity_error(embeddings(spark, (2 * matrix).tolist()), fitted) == pytest.approx(3, rel=1e-3)
 
 
+@pytest.mark.parametrize("dimensions", [3, 200])
+def test_blocks_of_one_batch_or_of_many_give_the_whole_covariance(spark, configure, dimensions):
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": 40})
+    random = np.random.default_rng(2)
+    # The mean drifts from batch to batch.
+    matrix = random.normal(size=(500, dimensions)) + np.linspace(0, 3, 500)[:, None]
+    variances, components = np.linalg.eigh(np.cov(matrix.T, bias=True))
+
+    fitted = fit_whitening(embeddings(spark, matrix.tolist()).coalesce(2), n_components=3)
+
+    assert np.allclose(fitted.variances, variances[:-4:-1], rtol=1e-12, atol=0)
+    assert np.allclose(np.abs(fitted.components.T @ components[:, :-4:-1]), np.eye(3), rtol=0, atol=1e-9)
+
+
 def test_unusable_vectors_stay_but_are_not_fitted(spark):
     square = [[1.0, 0.0], [-1.0, 0.0], [0.0, 2.0], [0.0, -2.0]]
     odd = [None, [], [1.0], [1.0] * 100_000, [1.0, None], [float("nan"), 1.0], [float("inf"), 1.0], [1e300, 1.0]]
