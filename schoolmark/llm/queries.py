@@ -5,6 +5,7 @@ long texts and lists. To get those, or to choose other parameters, call the oper
 """
 
 import os
+from importlib import resources
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -45,6 +46,11 @@ def read_table(spark: SparkSession, folder: str, name: str = "documents") -> Dat
     return spark.read.parquet(os.path.join(folder, f"{name}.parquet"))
 
 
+def sql_definition(report: str) -> str:
+    """A DuckDB statement over the inputs that gives the report's rows, for those that have a `.sql` file here."""
+    return resources.files(__package__).joinpath(f"{report}.sql").read_text(encoding="utf-8")
+
+
 def secret_report(spark: SparkSession, folder: str) -> DataFrame:
     """Count each document's secrets by kind and list their spans; `base_sha256` digests those of the signatures."""
 
