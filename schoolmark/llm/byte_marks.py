@@ -21,9 +21,14 @@ def as_words(content: np.ndarray) -> np.ndarray:
 
 
 def line_ends(words: np.ndarray) -> np.ndarray:
-    """Mark the line feeds. Adding 127 to a byte's lower bits sets its top bit unless they are 0, and never carries."""
-    differences = words ^ ONES * np.uint64(ord("\n"))
-    return ~((differences & ~TOP_BITS) + ~TOP_BITS | differences) & TOP_BITS
+    """Mark the line feeds."""
+    return _between(words, "\n", "\n")
+
+
+def space_ends(words: np.ndarray) -> np.ndarray:
+    """Mark the last byte of every run of ASCII white space."""
+    spaces = _between(words, " ", " ") | _between(words, "\t", "\r")
+    return spaces & ~_of_next_byte(spaces)
 
 
 def character_starts(words: np.ndarray) -> np.ndarray:
@@ -33,8 +38,7 @@ def character_starts(words: np.ndarray) -> np.ndarray:
 
 def character_ends(words: np.ndarray) -> np.ndarray:
     """Mark the last byte of every code point."""
-    starts = character_starts(words)
-    return starts >> 8 | np.append(starts[1:], np.uint64(0)) << 56
+    return _of_next_byte(character_starts(words))
 
 
 def marking_also(marks: np.ndarray, positions: np.ndarray) -> np.ndarray:
@@ -63,3 +67,15 @@ class MarkIndex:
         # Each byte of the product counts the marks up to it. The wanted byte follows all that count too few.
         running = (self._marks[word] >> 7) * ONES
         return 8 * word + np.bitwise_count((in_word * ONES | TOP_BITS) - running & TOP_BITS)
+
+
+def _between(words: np.ndarray, first: str, last: str) -> np.ndarray:
+    """Mark a range of ASCII. Adding 128 - n to a byte's lower bits sets its top bit from n on, and never carries."""
+    lower = words & ~TOP_BITS
+    reached, passed = (lower + ONES * np.uint64(128 - code) for code in (ord(first), ord(last) + 1))
+    return reached & ~(passed | words) & TOP_BITS
+
+
+def _of_next_byte(marks: np.ndarray) -> np.ndarray:
+    """Move every mark to the byte before it."""
+    return marks >> 8 | np.append(marks[1:], np.uint64(0)) << 56

@@ -16,12 +16,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from schoolmark.llm.batches import flat_bytes, map_texts
-from schoolmark.llm.byte_marks import MarkIndex, as_words, character_ends, character_starts, line_ends, marking_also
+from schoolmark.llm.byte_marks import (
+    MarkIndex,
+    as_words,
+    character_ends,
+    character_starts,
+    line_ends,
+    marking_also,
+    space_ends,
+)
 from schoolmark.llm.columns import whole_text
 from schoolmark.llm.frames import with_fields
 
 PLAIN, PSM, SPM = "plain", "psm", "spm"
-UNITS = {"line": line_ends, "character": character_ends}
+UNITS = {"line": line_ends, "word": space_ends, "character": character_ends}
 
 _PREFIX, _SUFFIX, _MIDDLE = range(3)
 _PART_ORDER = {PSM: (_PREFIX, _SUFFIX, _MIDDLE), SPM: (_SUFFIX, _PREFIX, _MIDDLE)}
@@ -58,7 +66,8 @@ def rearrange(docs: DataFrame, infilling: Infilling = DEFAULT_INFILLING) -> Data
     """Add `n_units`, `form`, the lengths `prefix_chars` and `middle_chars` in code points, and the `output`.
 
     The form "psm" is prefix, suffix and middle, each after its sentinel, and "spm" has the suffix first. A line
-    includes its line feed, and the last one need not have any. Cuts that tie give an empty middle.
+    includes its line feed, and a word the ASCII white space after it; the last one need not have any. White space
+    that opens a text counts as a word. Cuts that tie give an empty middle.
 
     A text that is not drawn, is null or empty, or holds a sentinel is "plain": its output is the text, and its
     lengths are null. Texts of any length are cut whole, and bytes that are not UTF-8 become U+FFFD. Repeated ids

@@ -148,7 +148,8 @@ def seen_before(texts: Iterable[str | None], width: int) -> list[tuple[list, lis
 def infilled(doc_id: int | None, text: str | None, unit: str, seed: int, percent: int) -> tuple:
     """The number of units, the form, the lengths of prefix and middle, and the output."""
     text = text or ""
-    units = re.findall(r"[^\n]*\n|[^\n]+", text) if unit == "line" else list(text)
+    patterns = {"line": r"[^\n]*\n|[^\n]+", "word": r"\S+\s*|\s+", "character": "."}
+    units = re.findall(patterns[unit], text, re.ASCII | re.DOTALL)
     hashed = hashlib.sha256(f"{seed}:{'' if doc_id is None else doc_id}".encode()).hexdigest()
     *draws, chosen, order = (int(hashed[at : at + 8], 16) for at in range(0, 32, 8))
     if not text or re.search("<[PSM]>", text) or chosen % 100 >= percent:

@@ -33,7 +33,14 @@ def test_marks_are_counted_and_found_like_single_bytes(values):
         assert index.select(np.arange(marked.sum())).tolist() == np.flatnonzero(marked).tolist()
 
 
-@pytest.mark.parametrize(("unit", "percent"), [("line", 100), ("character", 100), ("line", 50)])
+def test_every_pair_of_bytes_is_marked_without_a_carry_between_them():
+    content = np.arange(1 << 16, dtype="<u2").view(np.uint8)
+    is_space = np.isin(np.append(content, 0), list(b" \t\n\v\f\r"))
+    for mark, marked in [(byte_marks.line_ends, content == 10), (byte_marks.space_ends, is_space[:-1] & ~is_space[1:])]:
+        assert (mark(byte_marks.as_words(content)).view(np.uint8)[: len(content)] == 128 * marked).all()
+
+
+@pytest.mark.parametrize(("unit", "percent"), [("line", 100), ("word", 100), ("character", 100), ("line", 50)])
 def test_texts_are_cut_as_by_slicing_and_can_be_restored(spark, unit, percent):
     rng, pieces = random.Random(0), ["a", "é", "🦉", "\n", "\n", "\r", " ", "<", "P>", "<M", "\x00"]
     rows = [(doc_id, "".join(rng.choices(pieces, k=rng.randrange(25)))) for doc_id in range(-50, 400)]
