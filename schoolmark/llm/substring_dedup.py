@@ -19,9 +19,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from schoolmark.llm.batches import list_array, opens_group, spread
-from schoolmark.llm.columns import NON_SPACE, SPANS, let, merge_spans, whole_text
+from schoolmark.llm.columns import NON_SPACE, SPANS, covered, let, merge_spans, whole_text, word_count
 from schoolmark.llm.count_min import DEFAULT_SKETCHING, Sketching, map_with_estimates
-from schoolmark.llm.frames import settle, spare_name
+from schoolmark.llm.frames import settle, spare_name, with_text
 from schoolmark.llm.words import GOLDEN_RATIO, Words, split_words, window_hashes
 
 _SUSPECTS = """
@@ -55,6 +55,23 @@ def remove_seen_passages(
     whole. Rows that agree in id and text are one document and share its result. Null ids come last, and a hash of
     the text breaks ties between equal ids. An empty corpus gives no rows. Columns with the added names are replaced.
     """
+    docs, spans = _with_repeats(docs, window_words, sketching)
+    added = {"removed": F.coalesce(spans, F.array().cast(SPANS)), "kept_text": F.coalesce(_cut(spans), whole_text())}
+    return docs.withColumns(added).drop(spans)
+
+
+def drop_seen_passages(docs: DataFrame, window_words: int = 20, sketching: Sketching = DEFAULT_SKETCHING) -> DataFrame:
+    """The corpus in its own columns, with `text` and any `n_chars` cut as `remove_seen_passages` says.
+
+    A document that loses all its words goes. One that loses none stays as it is, even if it is null or empty.
+    """
+    docs, spans = _with_repeats(docs, window_words, sketching)
+    keeps_words = F.isnull(spans) | (covered(F.col(spans)) < word_count(whole_text()))
+    return with_text(docs.where(keeps_words), _cut(spans)).drop(spans)
+
+
+def _with_repeats(docs: DataFrame, window_words: int, sketching: Sketching) -> tuple[DataFrame, str]:
+    """Add the spans of words that each row loses, or null for none, under a spare name, which is returned too."""
     if window_words < 1:
         raise ValueError("window_words must be positive")
     identity = [F.col("doc_id").cast("long"), F.xxhash64(whole_text()).alias("text_hash")]
@@ -64,11 +81,7 @@ def remove_seen_passages(
 
     key, spans = spare_name(docs, "_identity"), spare_name(docs, "_spans")
     repeats = settle(_repeats(suspects, window_words)).toDF(key, spans)
-    added = {
-        "removed": F.coalesce(spans, F.array().cast(SPANS)),
-        "kept_text": F.when(F.isnull(spans), whole_text()).otherwise(_without_words(whole_text(), F.col(spans))),
-    }
-    return docs.withColumn(key, _document(*identity)).join(repeats, key, "left").withColumns(added).drop(key, spans)
+    return docs.withColumn(key, _document(*identity)).join(repeats, key, "left").drop(key), spans
 
 
 def windows_of(contents: pa.Array, width: int) -> Windows:
@@ -127,6 +140,11 @@ def _repeats(suspects: DataFrame, width: int) -> DataFrame:
     return runs.join(firsts, "document", "left").select("document", spans).where(F.size("spans") > 0)
 
 
+def _cut(spans: str) -> Column:
+    """What is left of the text, or null if it loses nothing."""
+    return F.when(F.isnotnull(spans), _without_words(whole_text(), F.col(spans)))
+
+
 def _without_words(text: Column, spans: Column) -> Column:
     def join_kept(words: Column) -> Column:
         starts = F.array_prepend(spans["end"].cast("array<int>"), 0)
