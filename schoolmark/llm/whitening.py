@@ -18,7 +18,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from schoolmark.llm.batches import offsets_of
@@ -97,6 +97,17 @@ class Whitening(NamedTuple):
     def apply(self, rows: np.ndarray) -> np.ndarray:
         return (rows - self.origin - self.excess / self.n) @ self.components / np.sqrt(self.variances)
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the fit to a new folder, so that vectors which come later can be whitened exactly alike."""
+        fields = self._replace(components=self.components.ravel())._asdict()
+        spark.createDataFrame(pa.table({name: [value] for name, value in fields.items()})).write.parquet(path)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "Whitening":
+        n, *arrays, total_variance = spark.read.parquet(path).select(*cls._fields).first()
+        origin, excess, components, variances = map(np.array, arrays)
+        return cls(n, origin, excess, components.reshape(len(origin), len(variances)), variances, total_variance)
+
 
 def fit_whitening(rows: DataFrame, n_components: int = 32, column: str = "embedding") -> Whitening:
     """Find the leading components of all usable vectors in a column of numeric arrays. Variances have divisor n.

@@ -5,7 +5,7 @@ import pytest
 
 from schoolmark.llm import rank_one, whitening
 from schoolmark.llm.rank_one import add_outer_product, secular_roots
-from schoolmark.llm.whitening import fit_whitening, identity_error, whiten
+from schoolmark.llm.whitening import Whitening, fit_whitening, identity_error, whiten
 from tests.helpers import frame, rows_of
 from tests.llm.corpora import corpus
 
@@ -123,3 +123,15 @@ def test_integers_are_summed_exactly(spark):
 
     sums = [101 * int(origin) + int(excess) for origin, excess in zip(fitted.origin, fitted.excess, strict=True)]
     assert sums == [sum(entries) for entries in zip(*vectors, strict=True)]
+
+
+@pytest.mark.parametrize("vectors", [UPDATES["generic"].tolist(), [[1.0] * 24] * 2, []])
+def test_a_saved_fit_whitens_later_vectors_exactly_alike(spark, tmp_path, vectors):
+    fitted = fit_whitening(embeddings(spark, vectors), n_components=5)
+    later = embeddings(spark, [None, [1.0], *UPDATES["low rank"][:1].tolist()])
+
+    fitted.save(spark, str(tmp_path / "fit"))
+    loaded = Whitening.load(spark, str(tmp_path / "fit"))
+
+    assert all(map(np.array_equal, loaded, fitted))
+    assert rows_of(whiten(later, loaded), "whitened") == rows_of(whiten(later, fitted), "whitened")
