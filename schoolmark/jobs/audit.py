@@ -2,6 +2,7 @@
 
 Files get lost, doubled or cut off after a job has ended, by a copy, a restore or a retention rule. Readers of Parquet
 and CSV do not notice the first two. The audit needs no raw sheet, and of Parquet files it reads only the footers.
+On request it reads their values too, which finds a file that was exchanged for another with as many rows.
 """
 
 from functools import partial
@@ -12,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from schoolmark.session import concurrently
+from schoolmark.sources.tally import Tally
 from schoolmark.sources.warehouse import Store, Warehouse, WarehouseError
 
 AREAS = ("tables", "lookups", "lineage", "exports", "quarantine")
@@ -22,22 +24,24 @@ _FINDINGS = "area string, dataset string, state string, rows_written long, rows_
 _FILE_FAULTS = ("FAILED_READ_FILE", "PATH_NOT_FOUND")
 
 
-def audit(warehouse: Warehouse) -> DataFrame:
+def audit(warehouse: Warehouse, values: bool = False) -> DataFrame:
     """A row per dataset with its `rows_written`, merges included, the `rows_found` by reading it, and its `state`.
 
     That is the first that applies of 'half_written', 'change_stopped', 'unreadable', 'uncounted' (an append was
-    stopped), 'rows_differ' and 'ok'. A count that cannot be had is null. Damage to one dataset hides no other's.
+    stopped), 'rows_differ', 'values_differ' and 'ok'. Checksums are compared only if `values` is set, and not for CSV.
+    A count that cannot be had is null. Damage to one dataset hides no other's.
     """
     findings = []
     for area in AREAS:
         store = getattr(warehouse, area)
-        findings += [(area, *found) for found in concurrently(warehouse.spark, partial(_examine, store), store.names())]
+        examine = partial(_examine, store, values and store.is_lossless)
+        findings += [(area, *found) for found in concurrently(warehouse.spark, examine, store.names())]
     return warehouse.spark.createDataFrame(findings, _FINDINGS)
 
 
-def require_sound(warehouse: Warehouse) -> DataFrame:
+def require_sound(warehouse: Warehouse, values: bool = False) -> DataFrame:
     """The audit, or a `WarehouseError` that names every damaged dataset. A folder without datasets fails too."""
-    findings = audit(warehouse)
+    findings = audit(warehouse, values)
     if findings.isEmpty():
         raise WarehouseError(f"{warehouse.folder} holds no dataset")
     complaint = F.when(~F.col("state").isin(*SOUND_STATES), F.format_string("%s/%s: %s", "area", "dataset", "state"))
@@ -46,16 +50,18 @@ def require_sound(warehouse: Warehouse) -> DataFrame:
     return findings
 
 
-def _examine(store: Store, name: str) -> tuple[str, str, int | None, int | None]:
+def _examine(store: Store, values: bool, name: str) -> tuple[str, str, int | None, int | None]:
     if not store.holds(name):
         return name, "half_written", None, None
     if not store.is_settled(name):
         return name, "change_stopped", None, None
     written = store.rows_written(name)
     try:
-        found = store.rows_found(name)
+        found = Tally.of(store.as_found(name)) if values else Tally(store.rows_found(name))
     except (PySparkException, Py4JJavaError) as error:
         if not any(fault in str(error) for fault in _FILE_FAULTS):
             raise
         return name, "unreadable", written, None
-    return name, {None: "uncounted", found: "ok"}.get(written, "rows_differ"), written, found
+    if written != found.rows:
+        return name, "uncounted" if written is None else "rows_differ", written, found.rows
+    return name, "values_differ" if values and found != store.tally_written(name) else "ok", written, found.rows

@@ -128,10 +128,10 @@ def load_reconciliation(spark: SparkSession, folder: str, rules: Rules = DEFAULT
 
 
 def warehouse_audit(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Audit a warehouse after a load and a reissue, and give each star table's rows written and rows found."""
+    """Audit a warehouse's rows and values after a load and a reissue, and give each star table's counts."""
     warehouse = _loaded_warehouse(spark, folder, rules)
     apply_reissue(ReissueFolder(spark, folder, rules), warehouse, rules)
-    findings = require_sound(warehouse)
+    findings = require_sound(warehouse, values=True)
     return findings.where(findings.dataset.isin(*STAR_TABLES))
 
 

@@ -14,11 +14,10 @@ which a stopped job left half-written is never taken for a whole one.
 import os
 import uuid
 from abc import ABC, abstractmethod
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from dataclasses import asdict
 
-from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
 from schoolmark.operators.reshape import quoted, table_sizes
@@ -26,6 +25,7 @@ from schoolmark.sources.csv_files import csv_export, csv_scan
 from schoolmark.sources.database import Database
 from schoolmark.sources.file_layouts import Buckets, FileLayout
 from schoolmark.sources.files import Folder
+from schoolmark.sources.tally import Tally, tallied
 
 
 class WarehouseError(RuntimeError):
@@ -40,6 +40,9 @@ class Store(ABC):
     a change to it is under way.
     """
 
+    # Whether the format gives back exactly the values that it was given, so that a checksum of them means something.
+    is_lossless: bool
+
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
         self.folder = folder
@@ -55,10 +58,10 @@ class Store(ABC):
             raise WarehouseError(f"{self.path(name)} exists, but was not written by this library")
         self._describe(name, {})
         self._notes.clear_note(f"{name}.change")
-        arranged, written = _counted(rows, layout)
+        arranged, written = self._tallied(rows, layout)
         self._write(arranged, self.path(name), layout=layout)
         buckets = {"buckets": asdict(layout)} if isinstance(layout, Buckets) else {}
-        self._describe(name, rows.schema.toNullable().jsonValue() | buckets | {"rows": written.get["rows"]})
+        self._describe(name, rows.schema.toNullable().jsonValue() | buckets | {"tally": asdict(written())})
         if run_id:
             self._notes.write_note(f"{name}.change", {"run_id": run_id})
 
@@ -67,14 +70,20 @@ class Store(ABC):
         self._require_settled(name)
         return self._read(name, self._description(name))
 
+    def tally_written(self, name: str) -> Tally | None:
+        """What Spark saw while it wrote and changed the dataset. Unknown once an append has been stopped."""
+        noted = self._description(name).get("tally")
+        return Tally(**noted) if noted and not self._notes.read_note(f"{name}.change").get("uncounted") else None
+
     def rows_written(self, name: str) -> int | None:
-        """The rows that Spark saw while it wrote and changed the dataset. Unknown once an append has been stopped."""
-        counted = self._description(name).get("rows")
-        return None if self._notes.read_note(f"{name}.change").get("uncounted") else counted
+        return (tally := self.tally_written(name)) and tally.rows
+
+    def as_found(self, name: str) -> DataFrame:
+        """The dataset from its files as they are now, whatever the session remembers of them."""
+        return self.read(name)
 
     def rows_found(self, name: str) -> int:
-        """The rows in the dataset's files as they are now."""
-        return self.read(name).count()
+        return self.as_found(name).count()
 
     def verify(self, name: str) -> int:
         """Count the rows that reading the dataset gives, and raise `WarehouseError` if others were written."""
@@ -112,6 +121,10 @@ class Store(ABC):
     @abstractmethod
     def _read(self, name: str, description: dict) -> DataFrame: ...
 
+    def _tallied(self, rows: DataFrame, layout: FileLayout | None) -> tuple[DataFrame, Callable[[], Tally]]:
+        """Arrange the rows, and tally them in the stage that writes them, where Spark counts a retried task once."""
+        return tallied(layout.arrange(rows) if layout else rows, values=self.is_lossless)
+
     def _description(self, name: str) -> dict:
         if not (description := self._notes.read_note(f"{name}.schema")):
             raise WarehouseError(f"{self.path(name)} is missing or half-written")
@@ -126,7 +139,9 @@ class Store(ABC):
 
 
 class CsvStore(Store):
-    """Named CSV exports."""
+    """Named CSV exports, in which empty text becomes null."""
+
+    is_lossless = False
 
     def _write(self, rows: DataFrame, path: str, layout: FileLayout | None) -> None:
         csv_export(rows, path, mode="overwrite")
@@ -142,6 +157,8 @@ class TableStore(Store):
     is entered into the store's `database`. A session remembers a catalog table's files, hence a name per version.
     """
 
+    is_lossless = True
+
     def __init__(self, spark: SparkSession, folder: str, partition_by: str | None = None) -> None:
         super().__init__(spark, folder)
         self.partition_by = partition_by
@@ -152,23 +169,23 @@ class TableStore(Store):
         self._require_settled(name)
         self._point_name(name, self._description(name))
 
-    def rows_found(self, name: str) -> int:
-        """Counted by path, since a session remembers a catalog table's files and would overlook one that was added."""
+    def as_found(self, name: str) -> DataFrame:
+        """Read by path, since a session remembers a catalog table's files and would overlook one that was added."""
         self._require_settled(name)
         return self._rows_in([self.path(name)], self._description(name))
 
     def append(self, name: str, rows: DataFrame) -> None:
         """Add rows as new files."""
         rows, description = rows.to(self.read(name).schema), self._description(name)
-        before, buckets = self.rows_written(name), _buckets(description)
+        before, buckets = self.tally_written(name), _buckets(description)
         # After a stop, nobody can tell whether the new files were committed.
         self._notes.write_note(f"{name}.change", {"uncounted": True})
-        arranged, written = _counted(rows, buckets)
+        arranged, written = self._tallied(rows, buckets)
         if buckets:
             self._writer(arranged, buckets).saveAsTable(self._entered(name, description), "parquet", "append")
         else:
             self._writer(arranged, None).mode("append").parquet(self.path(name))
-        self._describe(name, description | {"rows": _plus(before, written.get["rows"])})
+        self._describe(name, description | {"tally": _plus(before, written())})
         self._notes.clear_note(f"{name}.change")
 
     def replace_partitions(self, name: str, rows: DataFrame, emptied: Iterable[int] = ()) -> None:
@@ -181,18 +198,19 @@ class TableStore(Store):
         self.recover(name)
         change, description = f"{name}-{uuid.uuid4().hex}", self._description(name)
         new, buckets = self._change_folder(change, "new").path, _buckets(description)
-        arranged, observed = _counted(rows.to(StructType.fromJson(description)), buckets)
+        arranged, observed = self._tallied(rows.to(StructType.fromJson(description)), buckets)
         self._write(arranged, new, layout=buckets)
-        written, found = observed.get["rows"], self._rows_in([new], description)
-        if written != found:
-            raise WarehouseError(f"{written} rows were written for {name}, but {found} are in {new}")
+        written, found = observed(), self._rows_in([new], description).count()
+        if written.rows != found:
+            raise WarehouseError(f"{written.rows} rows were written for {name}, but {found} are in {new}")
         for value in emptied:
             Folder(self.spark, os.path.join(new, f"{self.partition_by}={value}")).create()
 
         replaced = set(self._partitions(new)) & set(self._partitions(self.path(name)))
-        leaving = self._rows_in([os.path.join(self.path(name), partition) for partition in replaced], description)
-        total = _plus(self.rows_written(name), written - leaving)
-        self._notes.write_note(f"{name}.change", {"pending": change, "rows": total})
+        folders = [os.path.join(self.path(name), partition) for partition in replaced]
+        leaving = Tally.of(self._rows_in(folders, description, basePath=self.path(name))) if folders else Tally()
+        total = _plus(self.tally_written(name), written - leaving)
+        self._notes.write_note(f"{name}.change", {"pending": change, "tally": total})
         self.recover(name)
 
     def recover(self, name: str) -> None:
@@ -206,14 +224,15 @@ class TableStore(Store):
                 if table.contains(partition):
                     table.move(partition, superseded)
                 new.move(partition, table)
-            self._describe(name, self._description(name) | {"rows": note.get("rows")})
+            self._describe(name, self._description(name) | {"tally": note.get("tally")})
             self._notes.clear_note(f"{name}.change")
 
     def _partitions(self, folder: str) -> list[str]:
         return [name for name in Folder(self.spark, folder).names() if name.startswith(f"{self.partition_by}=")]
 
-    def _rows_in(self, folders: list[str], description: dict) -> int:
-        return self.spark.read.schema(StructType.fromJson(description)).parquet(*folders).count() if folders else 0
+    def _rows_in(self, folders: list[str], description: dict, **options: str) -> DataFrame:
+        schema = StructType.fromJson(description)
+        return self.spark.read.schema(schema).options(**options).parquet(*folders).to(schema)
 
     def _change_folder(self, change: str, part: str) -> Folder:
         return Folder(self.spark, os.path.join(self.folder, "_changes", change, part))
@@ -304,11 +323,6 @@ def _buckets(description: dict) -> Buckets | None:
     return Buckets(**description["buckets"]) if "buckets" in description else None
 
 
-def _counted(rows: DataFrame, layout: FileLayout | None) -> tuple[DataFrame, Observation]:
-    """Arrange the rows, and count them in the stage that writes them, where Spark counts a retried task only once."""
-    written, arranged = Observation(), layout.arrange(rows) if layout else rows
-    return arranged.observe(written, F.count("*").alias("rows")), written
-
-
-def _plus(count: int | None, gain: int) -> int | None:
-    return None if count is None else count + gain
+def _plus(tally: Tally | None, gain: Tally) -> dict | None:
+    """The sum as it is noted. What was unknown stays so."""
+    return None if tally is None else asdict(tally + gain)

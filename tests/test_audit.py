@@ -6,8 +6,9 @@ import pytest
 from schoolmark.jobs.audit import audit, require_sound
 from schoolmark.sources.file_layouts import Buckets
 from schoolmark.sources.files import Folder
+from schoolmark.sources.tally import Tally
 from schoolmark.sources.warehouse import TableStore, WarehouseError
-from tests.helpers import data_files, rows_of
+from tests.helpers import data_files, frame, rows_of
 
 BUCKETS = Buckets("id", 4)
 
@@ -43,6 +44,7 @@ def test_the_count_follows_appends_and_replaced_years(spark, warehouse, monkeypa
     stopped_at(monkeypatch, Folder, "move", lambda: tables.replace_partitions("facts", later, emptied=[2022]))
     tables.recover("facts")
     assert tables.rows_written("facts") == tables.verify("facts") == 4 + 2
+    assert tables.tally_written("facts") == Tally.of(tables.read("facts"))
 
 
 def test_years_that_are_written_wrongly_never_enter_the_table(spark, warehouse, monkeypatch):
@@ -93,3 +95,40 @@ def test_each_kind_of_damage_is_named_and_hides_no_other(spark, warehouse, monke
 def test_a_folder_without_datasets_is_not_taken_for_a_sound_one(warehouse):
     with pytest.raises(WarehouseError, match="holds no dataset"):
         require_sound(warehouse)
+
+
+def test_a_file_with_other_values_is_found_by_its_checksum_alone(spark, warehouse):
+    for name in ("sound", "exchanged"):
+        warehouse.tables.replace(name, years(spark, 3))
+    warehouse.exports.replace("report", frame(spark, "id int, name string", [(1, "")]))
+    file = min(data_files(warehouse.tables.path("exchanged")))
+    pq.write_table(pq.ParquetFile(file).read().set_column(0, "id", [[99]]), file.with_name("restored.parquet"))
+    file.unlink()
+    warehouse.tables.replace_partitions("exchanged", years(spark, 2, first=2024, n_years=1))
+
+    assert require_sound(warehouse).count() == 3
+    with pytest.raises(WarehouseError, match="damaged: tables/exchanged: values_differ$"):
+        require_sound(warehouse, values=True)
+
+
+def test_checksums_survive_storage_of_any_type_and_of_a_null_year(spark, warehouse):
+    rows = spark.sql(
+        """SELECT * FROM VALUES
+            (2024, double('NaN'), map('a', 1), array(named_struct('b', 'é')), X'00', timestamp'2024-01-02 03:04:05.6'),
+            (NULL, -0d, NULL, array(), NULL, NULL)
+        AS rows(academic_year, `a.b`, pairs, nested, content, moment)"""
+    )
+    warehouse.tables.replace("facts", rows)
+    warehouse.tables.replace_partitions("facts", rows.where("academic_year IS NULL"))
+
+    assert rows_of(audit(warehouse, values=True)) == [("tables", "facts", "ok", 2, 2)]
+
+
+def test_checksums_ignore_order_but_not_moved_values_or_pairs_of_copies(spark):
+    def tally(*rows):
+        return Tally.of(frame(spark, "a string, b string", rows))
+
+    assert tally(("x", None), ("", "y")) == tally(("", "y"), ("x", None)) == tally(("x", None)) + tally(("", "y"))
+    assert tally(("x", None)) != tally((None, "x"))
+    assert tally(("x", "x"), ("x", "x")) != tally(("y", "y"), ("y", "y"))
+    assert tally() == Tally()
