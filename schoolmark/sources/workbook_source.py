@@ -13,6 +13,11 @@ passes through the driver or a shuffle.
     order           how files get their `file_id`: "modified" (the default) or "name", see `number_files`
     min_tasks       the least number of tasks to aim for
     bytes_per_task  the most zipped bytes of a task that has more than one file
+    ledger          for `readStream` only: a folder outside the inbox, to be kept as long as the checkpoint
+
+A stream takes each file once, however old its modification time, and again if its size or that time changes. Its ids
+count from 1 in order of arrival, and `order` decides only among files that arrive together. A file must stay in the
+inbox until its batch has ended.
 
 The source `workbook_listing` gives the same files without opening any, so that a job can choose which to unpack.
 """
@@ -30,12 +35,13 @@ from typing import NamedTuple
 import pyarrow as pa
 from pyarrow.fs import FileSelector
 from pyspark import cloudpickle
-from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
+from pyspark.sql.datasource import DataSource, DataSourceReader, DataSourceStreamReader, InputPartition
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
 from schoolmark.sources import xlsx
 from schoolmark.sources.arrow_files import locate
+from schoolmark.sources.ledger import Ledger
 from schoolmark.sources.xlsx import RECORD, unpack_batches
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -92,6 +98,9 @@ class WorkbookSource(DataSource):
             bytes_per_task=int(options.get("bytes_per_task", BYTES_PER_TASK)),
         )
 
+    def streamReader(self, schema: StructType) -> DataSourceStreamReader:
+        return _ArrivalReader(self.reader(schema), Ledger(self.options["ledger"]))
+
 
 @dataclass
 class _InboxReader(DataSourceReader):
@@ -104,13 +113,48 @@ class _InboxReader(DataSourceReader):
     bytes_per_task: int
 
     def partitions(self) -> list[InputPartition]:
-        files = number_files(list_files(self.folder), self.order)
+        return self.tasks_for(number_files(list_files(self.folder), self.order))
+
+    def tasks_for(self, files: dict[int, InboxFile]) -> list[InputPartition]:
         return list(map(InputPartition, deal_files(files, self.min_tasks, self.bytes_per_task)))
 
     def read(self, partition: InputPartition) -> Iterator[pa.RecordBatch]:
         return unpack_listed([_listed(self.folder, partition.value)], self.header_rows, self.rows_of, self.columns)
 
 
+class _ArrivalReader(DataSourceStreamReader):
+    """Enters the new files of each listing in the ledger as one delivery. An offset is a number of deliveries."""
+
+    def __init__(self, inbox: _InboxReader, ledger: Ledger) -> None:
+        self._inbox = inbox
+        self._ledger = ledger
+        self._n_deliveries = 0
+        self._taken: set[InboxFile] = set()
+
+    def initialOffset(self) -> dict:
+        return {"deliveries": 0}
+
+    def latestOffset(self) -> dict:
+        if not self._taken:
+            self._n_deliveries = self._ledger.count()
+            self._taken = set(self._delivered(0, self._n_deliveries).values())
+        if arrived := number_files(set(list_files(self._inbox.folder)) - self._taken, self._inbox.order):
+            files = [arrived[place] for place in sorted(arrived)]
+            self._ledger.write(self._n_deliveries, list(enumerate(files, len(self._taken) + 1)))
+            self._n_deliveries += 1
+            self._taken.update(files)
+        return {"deliveries": self._n_deliveries}
+
+    def partitions(self, start: dict, end: dict) -> list[InputPartition]:
+        return self._inbox.tasks_for(self._delivered(start["deliveries"], end["deliveries"]))
+
+    def read(self, partition: InputPartition) -> Iterator[pa.RecordBatch]:
+        return self._inbox.read(partition)
+
+    def _delivered(self, start: int, end: int) -> dict[int, InboxFile]:
+        return {file_id: InboxFile(*file) for number in range(start, end) for file_id, file in self._ledger.read(number)}
+
+
 class ListingSource(DataSource):
     """Gives each file's id, path, time and size. Its one option is `order`."""
 

@@ -53,11 +53,15 @@ class Inbox:
     order: str = BY_MODIFICATION
 
     def unpacked(self, header_rows: Mapping[str, int], rows_of: list[str], headers: list[str]) -> DataFrame:
+        return self.spark.read.load(**self.source(header_rows, rows_of, headers))
+
+    def source(self, header_rows: Mapping[str, int], rows_of: list[str], headers: list[str]) -> dict:
+        """Register the data source, and give the arguments with which a batch or a stream loads it."""
         self.spark.dataSource.register(WorkbookSource)
         wanted = {"sheets": header_rows, "rows_of": rows_of, "columns": headers}
         options = {name: json.dumps(value) for name, value in wanted.items()}
         options |= {"order": self.order, "min_tasks": self.spark.sparkContext.defaultParallelism}
-        return self.spark.read.load(Folder(self.spark, self.folder).uri, WorkbookSource.name(), **options)
+        return options | {"path": Folder(self.spark, self.folder).uri, "format": WorkbookSource.name()}
 
     def listing(self) -> DataFrame:
         """Each file's `file_id`, `file_path`, `modified_at` and `n_bytes` as of now. No file is opened."""
@@ -79,7 +83,22 @@ class ListedFiles:
         return self.listing.repartition(n_tasks, "file_id").mapInArrow(unpack, WorkbookSource({}).schema())
 
 
-Files = DataFrame | Inbox | ListedFiles
+@dataclass(frozen=True)
+class ArrivingFiles:
+    """An inbox as a stream. The folder `ledger` records which files it has taken, and belongs with its checkpoint."""
+
+    inbox: Inbox
+    ledger: str
+
+    def unpacked(self, header_rows: Mapping[str, int], rows_of: list[str], headers: list[str]) -> DataFrame:
+        spark, source = self.inbox.spark, self.inbox.source(header_rows, rows_of, headers)
+        ledger = Folder(spark, self.ledger).uri
+        if f"{ledger}/".startswith(f"{source['path']}/"):
+            raise ValueError(f"{ledger} lies in the inbox, so the stream would take its own files for arrivals")
+        return spark.readStream.load(**source, ledger=ledger)
+
+
+Files = DataFrame | Inbox | ListedFiles | ArrivingFiles
 
 
 def copied_files(files: DataFrame) -> DataFrame:

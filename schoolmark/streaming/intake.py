@@ -7,7 +7,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from schoolmark.operators.reshape import empty_frame
 from schoolmark.sources import layouts
 from schoolmark.sources.files import Folder
-from schoolmark.sources.workbooks import SECTION, Workbooks, tabulate
+from schoolmark.sources.workbooks import SECTION, ArrivingFiles, Files, Inbox, Workbooks, tabulate
 from schoolmark.streaming.job import StreamJob
 
 _SECONDS_PER_DAY = 24 * 60 * 60
@@ -22,7 +22,7 @@ class WorkbookIntakeStream(StreamJob):
 
     source = layouts.WORKBOOK_FILES
 
-    def writer(self, rows: DataFrame) -> DataStreamWriter:
+    def writer(self, rows: Files) -> DataStreamWriter:
         records = tabulate(rows, self.rules)
         return records.writeStream.format("parquet").partitionBy(SECTION).option("path", self.path("staged"))
 
@@ -46,3 +46,20 @@ class WorkbookIntakeStream(StreamJob):
                 F.coalesce(F.sum("data_rows"), F.lit(0)).alias("data_rows"),
             )
         )
+
+
+class InboxIntakeStream(WorkbookIntakeStream):
+    """The same on an inbox of the XLSX files themselves, which the tasks open where they lie.
+
+    A file that is written again arrives again, so one that was caught in mid-upload is refused and later accepted.
+    Nothing is ever taken back; `refresh_inbox` is the job for that. Started without an interval, the stream runs one
+    batch: that which failed before, or else one with all new files.
+    """
+
+    def backfill(self, rows: DataFrame, deliveries: int = 3) -> DataFrame:
+        raise ValueError("A table of workbooks is backfilled by WorkbookIntakeStream")
+
+    def _arrivals(self, files_per_batch: int | None) -> ArrivingFiles:
+        if files_per_batch:
+            raise ValueError("A batch takes all workbooks that have arrived")
+        return ArrivingFiles(Inbox(self.spark, self.inbox), self.path("ledger"))

@@ -73,8 +73,11 @@ class StreamJob(ABC):
 
     def _checkpointed_writer(self, files_per_batch: int | None = None) -> DataStreamWriter:
         Folder(self.spark, self.inbox).create()
+        return self.writer(self._arrivals(files_per_batch)).option("checkpointLocation", self.path("checkpoint"))
+
+    def _arrivals(self, files_per_batch: int | None) -> DataFrame:
         # By default, the file source skips files that are a week older than the newest it has seen.
         reader = self.spark.readStream.schema(self.schema).options(recursiveFileLookup=True, maxFileAge="36500d")
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        return self.writer(reader.parquet(self.inbox)).option("checkpointLocation", self.path("checkpoint"))
+        return reader.parquet(self.inbox)
