@@ -30,10 +30,11 @@ from schoolmark.sources.workbook_source import BY_NAME, ORDERS
 from schoolmark.sources.workbooks import Inbox
 from schoolmark.streaming.history import AchievementChangeStream, TierDistributionStream
 from schoolmark.streaming.indicators import DistrictTotalsStream, EquityAlertStream, PerformanceStream
-from schoolmark.streaming.intake import WorkbookIntakeStream
+from schoolmark.streaming.intake import InboxIntakeStream, WorkbookIntakeStream
 
 STREAMS = {
     "workbook-intake": WorkbookIntakeStream,
+    "inbox-intake": InboxIntakeStream,
     "performance": PerformanceStream,
     "district-totals": DistrictTotalsStream,
     "equity-alerts": EquityAlertStream,
@@ -101,7 +102,7 @@ def _reconcile(spark: SparkSession, options: Namespace, rules: Rules) -> DataFra
 
 def _audit(spark: SparkSession, options: Namespace, rules: Rules) -> DataFrame:
     """Compare every stored dataset with the rows that were written to it, and fail if any is damaged."""
-    return require_sound(Warehouse(spark, options.warehouse))
+    return require_sound(Warehouse(spark, options.warehouse), options.values)
 
 
 def _load_csv(spark: SparkSession, options: Namespace, rules: Rules) -> DataFrame:
@@ -187,7 +188,7 @@ def _sql(spark: SparkSession, options: Namespace, rules: Rules) -> DataFrame:
 
 
 def _stream(spark: SparkSession, options: Namespace, rules: Rules) -> DataFrame:
-    """Keep a result current from an inbox of Parquet files."""
+    """Keep a result current from an inbox of Parquet files, or for inbox-intake of XLSX files."""
     job = STREAMS[options.name](spark, options.inbox, options.target, rules)
     job.start(options.interval, options.files_per_batch).awaitTermination()
     return job.result()
@@ -226,7 +227,8 @@ def _parser() -> argparse.ArgumentParser:
     tracing.add_argument("table", choices=lineage.TRACED)
     tracing.add_argument("--where", default="true", help="a SQL condition on the table's key")
     command("reconcile", _reconcile, "source", "target")
-    command("audit", _audit, "warehouse")
+    auditing = command("audit", _audit, "warehouse")
+    auditing.add_argument("--values", action="store_true", help="also read all Parquet values and compare checksums")
     screening = command("load-csv", _load_csv, "export", "target")
     screening.add_argument("name", help="the table to replace")
     screening.add_argument("--schema", required=True, help="the export's columns, as in 'code string, score int'")
