@@ -51,14 +51,18 @@ class StreamJob(ABC):
         """Feed a stored table to a new job in several deliveries, and return the result.
 
         Rows are dealt out by hash, which gives even batches. The job is started for each delivery and
-        stops after it, just as it does when a scheduler runs it.
+        stops after it, just as it does when a scheduler runs it. Each delivery is a scan of its own, so the table
+        must not change meanwhile. One partitioned write would make every task sort, and so hold, all that it reads.
         """
         waiting, inbox = Folder(self.spark, self.path("backfill")), Folder(self.spark, self.inbox)
-        delivery = F.pmod(F.xxhash64(self.columns[0]), F.lit(deliveries)).alias("delivery")
-        rows.select(*self.columns, delivery).write.partitionBy("delivery").parquet(waiting.path)
+        dealt_to = F.pmod(F.xxhash64(self.columns[0]), F.lit(deliveries))
+        if waiting.contains("."):
+            raise FileExistsError(f"{self.folder} has been backfilled before")
         writer = self._checkpointed_writer().trigger(availableNow=True)
-        for name in waiting.names():
-            if name.startswith("delivery="):
+        for number in range(deliveries):
+            name, delivery = f"delivery={number}", rows.select(*self.columns).where(dealt_to == number)
+            if not delivery.isEmpty():
+                delivery.write.parquet(os.path.join(waiting.path, name))
                 waiting.move(name, inbox)
                 writer.start().awaitTermination()
         return self.result()

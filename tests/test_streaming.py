@@ -18,7 +18,7 @@ from schoolmark.streaming.history import AchievementChangeStream, TierDistributi
 from schoolmark.streaming.indicators import DistrictTotalsStream, EquityAlertStream, PerformanceStream
 from schoolmark.streaming.intake import WorkbookIntakeStream
 from schoolmark.streaming.live_table import LiveTable
-from tests.helpers import assert_same_rows, cell, defined, frame, input_table, rows_of
+from tests.helpers import assert_same_rows, cell, defined, frame, input_table, rows_of, sheet
 from tests.workbook_builder import workbook
 
 
@@ -68,6 +68,31 @@ def test_performance_follows_row_order_and_not_arrival(follow):
     assert deliver(detail(6)) == [("s", 2024, None, None, None, 48, None, 1)]
 
 
+def test_a_backfill_delivers_every_row_once_without_sorting_it(spark, tmp_path):
+    job = PerformanceStream(spark, str(tmp_path / "inbox"), str(tmp_path / "job"))
+    rows = sheet(spark, job.source, [detail(position, score=position) for position in range(1, 61)])
+
+    assert rows_of(job.backfill(rows), "school_code", "ach_pct_pts_earned") == [("s", 60)]
+    assert sorted(os.listdir(job.inbox)) == ["delivery=0", "delivery=1", "delivery=2"]
+    assert_same_rows(spark.read.parquet(job.inbox).select(*job.columns), rows.select(*job.columns))
+
+    spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+    executions = spark._jsparkSession.sharedState().statusStore().executionsList().takeRight(40)
+    plans = [executions.apply(index).physicalPlanDescription() for index in range(executions.size())]
+    copies = [plan for plan in plans if job.path("backfill") in plan]
+    assert copies and not re.search(r"\bSort\b|Exchange", "".join(copies))
+
+
+def test_a_backfill_makes_no_empty_delivery_and_is_not_repeated(spark, tmp_path):
+    job = PerformanceStream(spark, str(tmp_path / "inbox"), str(tmp_path / "job"))
+    rows = sheet(spark, job.source, [detail(1, score=60)])
+
+    assert rows_of(job.backfill(rows), "ach_pct_pts_earned") == [(60,)]
+    assert len(os.listdir(job.inbox)) == 1
+    with pytest.raises(FileExistsError):
+        job.backfill(rows)
+
+
 def test_district_totals_count_every_row_once(follow):
     _, deliver = follow(DistrictTotalsStream)
     row = {"dist_number": "d", "sch_number": "ALL", "subindicator": "TOTAL", "pts_earn_weighted": "2"}
