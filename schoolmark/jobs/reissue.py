@@ -9,7 +9,7 @@ from schoolmark.jobs.merge import ACTION, insert_ignore, upsert
 from schoolmark.operators.reshape import union_all
 from schoolmark.plans.errata import errata
 from schoolmark.plans.facts import PERFORMANCE_KEY, SUBGROUP_KEY
-from schoolmark.plans.star import STAR_TABLES, SheetStar
+from schoolmark.plans.star import STAR_TABLES, LoadingStar
 from schoolmark.rules import DEFAULT_RULES, Rules
 from schoolmark.session import concurrently
 from schoolmark.sources.inputs import Sheets
@@ -32,7 +32,7 @@ def apply_reissue(sheets: Sheets, warehouse: Warehouse, rules: Rules = DEFAULT_R
     the job is stopped, the tables disagree with each other, and no job reads them until this one is run again.
     It finishes only if each table then holds the rows that the load and all merges since add up to.
     """
-    reissued = SheetStar(sheets, rules)
+    reissued = LoadingStar(sheets, rules)
     batches = {name: getattr(reissued, name) for name in _MERGES}
 
     def merge_into(name: str) -> DataFrame:

@@ -17,7 +17,7 @@ from schoolmark.plans import facts
 from schoolmark.plans.star import STAR_TABLES, SheetStar
 from schoolmark.queries.support import scratch_warehouse
 from schoolmark.rules import DEFAULT_RULES, Rules
-from schoolmark.session import fresh_session
+from schoolmark.session import concurrently, fresh_session
 from schoolmark.sources import layouts
 from schoolmark.sources.inputs import InputFolder, ReissueFolder
 from schoolmark.sources.warehouse import Warehouse
@@ -97,7 +97,7 @@ def reissue_load(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES)
 
 def reissue_errata(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Every published school figure that the reissued detail sheet adds, withdraws or revises."""
-    before, after = _loaded_warehouse(spark, folder, rules), _loaded_warehouse(spark, folder, rules)
+    before, after = concurrently(spark, lambda _: _loaded_warehouse(spark, folder, rules), ["before", "after"])
     apply_reissue(ReissueFolder(spark, folder, rules), after, rules)
     return compare_loads(spark, before.folder, after.folder, rules)
 

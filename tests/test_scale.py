@@ -3,20 +3,25 @@
 import re
 from threading import Lock
 from types import SimpleNamespace
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
 
 from schoolmark.jobs.analysis import analyze
 from schoolmark.jobs.ingest import load_star
+from schoolmark.operators.cleaning import clean_count, clean_number, clean_percent, rescale_fraction
+from schoolmark.operators.dedup import keep_first
 from schoolmark.operators.joins import fan_out, lookup
 from schoolmark.operators.ordered import with_row_numbers
+from schoolmark.plans import facts
+from schoolmark.plans.star import SheetStar
 from schoolmark.plans.trends import school_trend
 from schoolmark.queries import anomalies, dashboard, equity, feeds, reports, scorecards, star, trends, workbooks
 from schoolmark.session import fresh_folder, shared_folder
 from schoolmark.sources.inputs import InputFolder
 from schoolmark.sources.warehouse import Store
-from tests.helpers import NO_BROADCASTS, NO_COALESCING, assert_same_rows, largest_share
+from tests.helpers import NO_BROADCASTS, NO_COALESCING, assert_same_rows, frame, largest_share, rows_of
 
 DIGITS = "0123456789"
 
@@ -78,6 +83,50 @@ def test_the_ingest_reads_no_measures_for_the_dimensions_and_the_analysis_parses
     assert "FileScan csv" not in "".join(plans.values())
 
 
+def test_a_load_picks_the_school_cells_once_and_compares_whole_rows(spark, hostile, warehouse, plan_of, monkeypatch):
+    replace, written, picking = Store.replace, {}, Mock(wraps=facts.latest)
+
+    def noting(store, name, rows, *others):
+        written[name] = rows
+        replace(store, name, rows, *others)
+
+    monkeypatch.setattr(Store, "replace", noting)
+    monkeypatch.setattr(facts, "latest", picking)
+    stored, derived = load_star(InputFolder(spark, hostile), warehouse), SheetStar.open(spark, hostile)
+
+    assert [call.args[0] for call in picking.call_args_list].count("pct_pts_earn") == 1
+    for name in ("fact_performance", "fact_performance_repaired"):
+        assert not re.search("indicator_(detail|totals).parquet", plan_of(written[name]))
+        assert_same_rows(getattr(stored, name), getattr(derived, name))
+    for name in ("fact_subgroup", "fact_ratings_over_time"):
+        assert plan_of(written[name]).count("partial_min_by") == 1
+        assert_same_rows(getattr(stored, name), getattr(derived, name))
+
+
+def test_a_packed_first_row_keeps_its_nulls(spark):
+    rows = [(2, "a", "late", 1.0), (1, "a", None, None), (4, None, "late", 2.0), (3, None, "first", None)]
+    table = frame(spark, "row_order bigint, key string, name string, score double", rows * 2)
+
+    assert rows_of(keep_first(table, ["key"], packed=True)) == [rows[1], rows[3]]
+
+
+@pytest.mark.parametrize(
+    ("clean", "cell", "value"),
+    [
+        (clean_number, "text", 0.5),
+        (clean_count, "text", 0),
+        (clean_percent, "struct(text, 'text' AS kind)", 50),
+        (rescale_fraction, "struct(text, 'float' AS kind)", 50),
+    ],
+)
+def test_cleaning_matches_each_cell_once(spark, plan_of, clean, cell, value):
+    texts = frame(spark, "text string", [(" 0.5\n",), ("1e999",), ("-",), (None,)])
+    cleaned = clean(texts.selectExpr(f"{cell} AS cell").localCheckpoint(), ["cell"])
+
+    assert plan_of(cleaned).count("[eE]") == 1
+    assert rows_of(cleaned) == [(None,), (None,), (None,), (value,)]
+
+
 @pytest.mark.parametrize("query", [scorecards.school_performance, scorecards.district_summary, equity.equity_gaps])
 def test_scorecards_need_no_windows_loops_or_python(spark, small, plan_of, query):
     assert not re.search("Window|NestedLoop|Cartesian|Python|Arrow", plan_of(query(spark, small)))
